@@ -54,14 +54,16 @@ def probability_percentiles(records: DataFrame, percentiles: tuple[int, ...] = (
 
 def frequent_images(events: DataFrame, min_share: float = 0.0004) -> DataFrame:
     """The files named by at least `min_share` of all events, and perhaps some named by over half of that share."""
-    # With m counters the sketch overestimates a count by at most 3.5 / m of all events, and never underestimates it.
-    counters = math.ceil(3.5 / (min_share / 2))
+    # With m counters an estimate is off by at most 3.5 / m of all events; here that is a quarter of the share.
+    counters = math.ceil(3.5 / (min_share / 4))
     sketches = events.groupBy(F.expr(f"pmod(spark_partition_id(), {_MERGE_GROUPS})")).agg(
         F.expr(f"approx_top_k_accumulate(source_file, {counters}) AS sketch"), F.expr("count(*) AS n_events")
     )
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / min_share)})"
     return (
-        sketches.selectExpr(f"{leaders} AS leaders", "sum(n_events) AS total_events")
+        # This is one group. Without any grouping, Spark 4.1 fails to combine sketches if a partition is empty.
+        sketches.groupBy(F.expr("n_events > 0"))
+        .agg(F.expr(f"{leaders} AS leaders"), F.expr("sum(n_events) AS total_events"))
         .selectExpr("inline(leaders) AS (source_file, approx_events)", "total_events")
-        .where(f"approx_events >= {min_share}BD * total_events")
+        .where(f"approx_events >= {0.75 * min_share}D * total_events")
     )

@@ -48,9 +48,12 @@ class _BatchReader:
         self._position, self._end = borders[:-1] + FRAME_BYTES, borders[1:]
         self._found = {path: [(np.empty(0, np.int64), pa.array([], kind))] for path, kind in kinds.items()}
         self._kinds = kinds
+        self._named_types = {}
         self.intact = intact
 
     def read(self, kind: str | list | dict, rows: np.ndarray, path: str) -> None:
+        if isinstance(kind, dict) and "name" in kind:
+            self._named_types[kind["name"].rpartition(".")[2]] = kind
         match kind:
             case "string" | "bytes":
                 self._keep(path, *self._slices(*self._longs(rows)))
@@ -72,10 +75,16 @@ class _BatchReader:
             case {"type": "record", "fields": fields}:
                 for field in fields:
                     self.read(field["type"], rows[self.intact[rows]], f"{path}.{field['name']}".lstrip("."))
+            case {"type": "fixed", "size": size}:
+                self._keep(path, *self._slices(rows, size))
+            case {"type": "array", "items": item}:
+                self._skip_blocks([item], rows)
+            case {"type": "map", "values": item}:
+                self._skip_blocks(["string", item], rows)
             case {"type": annotated}:
                 self.read(annotated, rows, path)
-            case _:
-                raise ValueError(f"The Avro field {path} has the type {kind!r}, which cannot be read")
+            case str(name) if len(rows):
+                self.read(self._named_types[name.rpartition(".")[2]], rows, path)
 
     def result(self) -> pa.Array:
         columns = []
@@ -116,7 +125,25 @@ class _BatchReader:
         self.intact[rows[~known]] = False
         return rows[known], chosen[known]
 
-    def _slices(self, rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    def _skip_blocks(self, item_parts: list, rows: np.ndarray) -> None:
+        """Step over an array or map: counted blocks of items, up to an empty one."""
+        left = np.zeros(len(self.intact), np.int64)
+        while True:
+            opening, counts = self._longs(rows[left[rows] == 0])
+            left[opening] = counts.clip(0)
+            # A negative count is followed by the block's size in bytes.
+            self._advance(*self._longs(opening[counts < 0]))
+            rows = np.setdiff1d(rows[self.intact[rows]], opening[counts == 0])
+            inside = rows[left[rows] > 0]
+            before = self._position[inside]
+            for part in item_parts:
+                self.read(part, inside[self.intact[inside]], "[]")
+            # Items may take no bytes at all, and then a whole block is done.
+            left[inside] = np.where(self._position[inside] > before, left[inside] - 1, 0)
+            if len(rows) == 0:
+                return
+
+    def _slices(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, pa.Array]:
         rows, starts = self._advance(rows, sizes)
         # Cut the batch's buffer at both ends of every slice; each second piece is then a wanted one.
         borders = np.concatenate([[0], np.column_stack([starts, self._position[rows]]).ravel()])

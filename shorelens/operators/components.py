@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.session import checkpoint
+from shorelens.session import checkpoint, saved
 
 # Once contraction has shrunk a graph to this many links, one task finishes it in about a second.
 MAX_LINKS_PER_TASK = 500_000
@@ -28,11 +28,11 @@ def with_component(
         if links.count() <= max_links_per_task:
             break
         merges.append(checkpoint(_leaders(links, seed)))
-        links = checkpoint(_undirected(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
+        links = saved(_undirected(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
 
     leaders = links.coalesce(1).mapInArrow(_finish, links.toDF("member", "leader").schema)
     for merge in reversed(merges):
-        leaders = checkpoint(_follow(merge.toDF("a", "b"), "b", leaders).toDF("member", "leader"))
+        leaders = saved(_follow(merge.toDF("a", "b"), "b", leaders).toDF("member", "leader"))
     return _follow(rows.withColumn("component", F.expr(node)), "component", leaders)
 
 

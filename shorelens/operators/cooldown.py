@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.times import micros
-from shorelens.session import checkpoint
+from shorelens.session import checkpoint, saved
 
 _PERIODS_PER_BLOCK = 6
 
@@ -22,7 +22,7 @@ def throttle(messages: DataFrame, period: timedelta) -> DataFrame:
     while not (frontier := nodes.where("passes AND next_at IS NOT NULL")).isEmpty():
         reached = frontier.selectExpr("message_key", "next_at AS at", "true AS is_reached")
         jumps = nodes.where("next_at IS NOT NULL").selectExpr("message_key", "at AS via", "next_at AS jump_to")
-        nodes = checkpoint(
+        nodes = saved(
             # An instant without a successor looks itself up and finds nothing; null keys would meet in one task.
             nodes.selectExpr("* EXCEPT (next_at)", "coalesce(next_at, at) AS via")
             .join(reached, ["message_key", "at"], "left")

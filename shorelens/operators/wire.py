@@ -10,6 +10,7 @@ from shorelens.schemas import EVENT_FIELDS, TRACKING_FIELDS
 EVENT_SUBJECT = "camera-events-value"
 TRACKING_SUBJECT = "tracking-value"
 IMAGE_SUBJECT = "image-value"
+ALERT_SUBJECT = "alerts-value"
 
 
 def _record(title: str, /, **fields) -> dict:
@@ -19,7 +20,7 @@ def _record(title: str, /, **fields) -> dict:
 # A whole alert. Register it, or the chat connector's own schema with these field names, to get a schema id.
 ALERT_DEFINITION = _record(
     "ChatMessage",
-    messageType={"type": "enum", "name": "MessageType", "symbols": ["PHOTO"]},
+    messageType="string",
     photoMessage=[
         "null",
         _record(

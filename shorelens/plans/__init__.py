@@ -3,3 +3,22 @@
 A query that writes tables puts them in a new folder of shared scratch space and returns what it wrote. To keep the
 tables, or to change a threshold or date, use the job or report that the query calls.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shorelens.plans import alerts, dashboard, detection, feeds, health, images, learning
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query, by the name of its function."""
+    return {
+        name: function
+        for module in (detection, images, feeds, dashboard, health, alerts, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -13,7 +13,6 @@ from shorelens.plans.inputs import MAX_BATCH_BYTES, alert_events, classified_eve
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
-from shorelens.sources.images import ImageTable
 from shorelens.storage.tables import SnapshotTable
 from shorelens.streaming.detection import TopicDetectionJob
 
@@ -24,9 +23,9 @@ WIDE_WATCH_LIST = (SPEEDBOAT, "water scooter", "tender")
 def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic through the detector, and return the alerts and tracking records that it wrote."""
     catalog = Catalog(spark, data_dir)
-    detector = Detector(ImageTable(catalog.spread("image_files")), catalog.model())
+    detector = Detector(catalog.images(), catalog.model())
     messages = catalog.stream("event_messages", MAX_BATCH_BYTES)
-    job = TopicDetectionJob(messages, catalog.registry().schemas, detector, work_folder(spark, "detection")).run()
+    job = TopicDetectionJob(messages, catalog.registry, detector, work_folder(spark, "detection")).run()
     alerts = job.alerts.read().selectExpr(
         *MESSAGE_ID,
         "message_key",
@@ -42,7 +41,7 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify and route the stored history of events in one batch, and return the outcome of each."""
     catalog = Catalog(spark, data_dir)
-    detector = Detector(ImageTable(catalog.spread("image_files")), catalog.model())
+    detector = Detector(catalog.images(), catalog.model())
     return Backfill(spark, work_folder(spark, "backfill")).run(catalog.table("camera_events"), detector)
 
 

@@ -59,6 +59,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a Parquet table, for the steps of a loop.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply those estimates, so in a loop they soon have
+    millions of digits and planning never ends. A table starts again from its true size.
+    """
+    folder = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions inside the block. Lineage is kept, so lost partitions are rebuilt."""

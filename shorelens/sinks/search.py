@@ -38,7 +38,7 @@ def bulk_requests(records: DataFrame, index: str = INDEX_NAME) -> DataFrame:
     target = F.struct(F.lit(index).alias("_index"), F.lit(index).alias("_type"), document_id(index).alias("_id"))
     document = F.to_json(F.struct(*TRACKING_FIELDS))
     # JSON allows these inside a string, but some readers of lines break at them.
-    for separator in "\x85  ":
+    for separator in "\x85\u2028\u2029":
         document = F.replace(document, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
     request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document)
     return distinct_messages(records, *TRACKING_FIELDS).select(request.alias("request"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shorelens.models.linear import LinearModel
 from shorelens.schemas import TABLES
+from shorelens.sources.images import ImageTable
 from shorelens.sources.registry import SchemaRegistry
 from shorelens.storage.folders import Folder
 
@@ -39,6 +40,9 @@ class Catalog:
         # A file stream refuses a single file as its path, but takes a pattern that matches one.
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
+    def images(self) -> ImageTable:
+        return ImageTable(lambda: self.spread("image_files"))
+
     def model(self, name: str = "current") -> LinearModel:
         return LinearModel.from_table(self.table("classifier_models"), name)
 

@@ -1,5 +1,6 @@
 """The photo store: a table of files for bulk work, or a folder of real files for live streams."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -24,12 +25,15 @@ class ImageStore(Protocol):
 
 @dataclass(frozen=True)
 class ImageTable:
-    """Photos held in a table of (`path`, `content`). Every fetch scans it, so it suits few, large batches."""
+    """Photos held in a table of (`path`, `content`). Every fetch scans it, so it suits few, large batches.
 
-    files: DataFrame
+    A DataFrame keeps the list of files that it was made with, so `read` is called anew each time to see later uploads.
+    """
+
+    read: Callable[[], DataFrame]
 
     def fetch(self, paths: DataFrame) -> DataFrame:
-        return self.files.select("path", "content").join(paths, "path", "left_semi")
+        return self.read().select("path", "content").join(paths, "path", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,9 @@ class _BatchFolders:
         self._spark = spark
         self._folder = Folder(spark, path).create()
         self._schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        fields = StructType.fromDDL(schema)
+        self.columns = fields.names
+        self._as_declared = [f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields]
 
     def batch_ids(self) -> list[int]:
         return self._folder.numbered("batch_id")
@@ -73,7 +75,7 @@ class BatchTable(_BatchFolders):
         if self.has(batch_id):
             return
         with self._folder.staged(f"batch_id={batch_id}") as staging:
-            rows.selectExpr(*self.columns).write.partitionBy(*split_by).parquet(staging.uri)
+            rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(staging.uri)
             if note is not None:
                 staging.write(NOTE_FILE, json.dumps(note).encode())
 
@@ -145,7 +147,7 @@ class ShardedTable(_BatchFolders):
         if last is not None and batch_id < last:
             raise ValueError(f"Batch {batch_id} comes too late: {self._folder.uri} already holds batch {last}")
         kept = {shard: holder for shard, holder in self.shards().items() if shard not in shards}
-        sharded = rows.selectExpr(*self.columns, f"{self._shard} AS shard").hint("rebalance", "shard")
+        sharded = rows.selectExpr(*self._as_declared, f"{self._shard} AS shard").hint("rebalance", "shard")
         with self._folder.staged(f"batch_id={batch_id}") as staging:
             sharded.write.partitionBy("shard").parquet(staging.uri)
             staging.write(NOTE_FILE, json.dumps(kept | dict.fromkeys(staging.numbered("shard"), batch_id)).encode())
@@ -160,7 +162,7 @@ class ShardedTable(_BatchFolders):
         if self.last_batch() is None:
             self.rewrite((), changes, batch_id)
             return
-        with cached(changes.selectExpr(*self.columns)) as changes:
+        with cached(changes.selectExpr(*self._as_declared)) as changes:
             touched = {row[0] for row in changes.selectExpr(self._shard).distinct().collect()}
             self.rewrite(touched, combine(self.read(touched), changes), batch_id)
 

@@ -1,12 +1,14 @@
 """The main application: classify each event's photo as it arrives, and route it to the alerts or tracking topic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from shorelens.functions.avro import WriterSchema
 from shorelens.operators.detection import Detector
 from shorelens.operators.wire import decode_events
 from shorelens.schemas import ALERT, ENCODED, ENVELOPE, EVENT, TRACKING
 from shorelens.session import cached, in_parallel
+from shorelens.sources.registry import SchemaRegistry
 from shorelens.sources.topics import Topic
 from shorelens.storage.tables import BatchTable
 from shorelens.streaming.job import StreamJob
@@ -49,19 +51,21 @@ class DetectionJob(StreamJob):
 class TopicDetectionJob(DetectionJob):
     """Detects on a topic of framed Avro values, taking each message once.
 
-    Values that give no event are kept in `unreadable` with their bytes and a reason, so that they can be replayed
-    once, say, their schema is known.
+    `registry` is asked for every batch, so a new schema version needs no restart. Values that give no event are kept
+    in `unreadable` with their bytes and a reason.
     """
 
-    def __init__(self, messages: DataFrame, schemas: list[WriterSchema], detector: Detector, folder: str, **topics):
+    def __init__(
+        self, messages: DataFrame, registry: Callable[[], SchemaRegistry], detector: Detector, folder: str, **topics
+    ):
         super().__init__(messages, detector, folder, **topics)
-        self._schemas = schemas
+        self._registry = registry
         self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
         self.unreadable = BatchTable(self.spark, f"{folder}/unreadable", f"{ENVELOPE}, reason string, {ENCODED}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         detect = super().process
-        decoded = decode_events(self._ledger.unseen(batch, batch_id), self._schemas).selectExpr(
+        decoded = decode_events(self._ledger.unseen(batch, batch_id), self._registry().schemas).selectExpr(
             "* EXCEPT (schema_id, message_value)", "if(status = 'ok', NULL, message_value) AS message_value"
         )
         with cached(decoded) as messages:
