@@ -14,7 +14,7 @@ def share_by_hour(alerts: DataFrame, tracking: DataFrame) -> DataFrame:
 
     def detections(rows: DataFrame, is_alert: bool) -> DataFrame:
         camera, hour = F.expr("message_key AS camera_id"), utc_hour_of_day("appended_at").alias("hour_of_day")
-        return distinct_messages(rows.dropna(subset="message_key"), camera, hour).withColumn("is_alert", F.lit(is_alert))
+        return distinct_messages(rows.dropna(subset="message_key"), camera, hour, F.lit(is_alert).alias("is_alert"))
 
     return (
         detections(alerts, True)

@@ -50,7 +50,7 @@ def unusual_labels(records: DataFrame, min_records: int = 5, min_lift: int = 2)
 
 
 def label_drift(records: DataFrame, cutoff: datetime) -> DataFrame:
-    """How far each camera's mix of labels moved at `cutoff`: the total variation distance, and the label that rose most."""
+    """The total variation distance between each camera's labels before and after `cutoff`, and the one rising most."""
     is_before = (F.col("appended_at") < cutoff).alias("is_before")
     keyed = records.dropna(subset="message_key")
     return (

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.times import utc_date
+from shorelens.operators import spool
+from shorelens.operators.joins import look_up
 from shorelens.operators.messages import OFFSET_BIT, OFFSET_WORD
 from shorelens.operators.routing import is_suspicious
 from shorelens.schemas import MESSAGE_ID
+from shorelens.session import checkpoint
 
 
 def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,7 +35,9 @@ def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     extremes = [F.expr("min(first_offset) AS first_offset"), F.expr("max(last_offset) AS last_offset")]
     offsets = (
         borders.agg(
-            F.expr("sum(if(border = word, n_rows, 0)) AS n_rows"), F.expr(f"{runs} - int({is_crossed}) AS n_runs"), *extremes
+            F.expr("sum(if(border = word, n_rows, 0)) AS n_rows"),
+            F.expr(f"{runs} - int({is_crossed}) AS n_runs"),
+            *extremes,
         )
         .groupBy(*partition)
         .agg(F.expr("sum(n_rows) AS n_rows"), *extremes, F.expr("sum(n_runs) - 1 AS n_gaps"))
@@ -67,7 +72,8 @@ def reconcile_events(events: DataFrame, files: DataFrame, scored: DataFrame) ->
 
     `n_image_late` counts the events that a live run would have dropped, because their photo came after them.
     """
-    stored = files.select("path", "modified_at").join(scored.selectExpr("path", "label", "true AS is_scored"), "path", "left")
+    stored = files.join(scored.selectExpr("path", "label", "true AS is_scored"), "path", "left")
+    outcomes = ("unscored", "rejected", "alerts", "tracked")
     verdicts = stored.withColumn("suspicious", is_suspicious("label")).selectExpr(
         "path AS source_file",
         "modified_at",
@@ -77,12 +83,12 @@ def reconcile_events(events: DataFrame, files: DataFrame, scored: DataFrame) ->
                 ELSE 'tracked' END AS outcome""",
     )
     return (
-        events.join(verdicts, "source_file", "left")
+        look_up(events, verdicts, "source_file", how="left")
         .groupBy("camera_id", utc_date("received_at").alias("day"))
         .agg(
             F.expr("count(*) AS n_events"),
             F.expr("count_if(outcome IS NULL) AS n_missing"),
-            *(F.expr(f"count_if(outcome = '{name}') AS n_{name}") for name in ("unscored", "rejected", "alerts", "tracked")),
+            *(F.expr(f"count_if(outcome = '{outcome}') AS n_{outcome}") for outcome in outcomes),
             F.expr("count_if(modified_at > received_at) AS n_image_late"),
         )
     )
@@ -93,3 +99,24 @@ def orphan_images(files: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     named = reduce(DataFrame.union, [events.selectExpr("source_file AS path") for events in feeds]).distinct()
     sizes = files.selectExpr("path", "modified_at", "bigint(length(content)) AS size_bytes")
     return sizes.join(named, "path", "left_anti")
+
+
+def schema_usage(decoded: DataFrame) -> DataFrame:
+    """For each day, writer schema and decoding status, the messages and the cameras that sent them.
+
+    This shows when an old version can be retired, and whether a new firmware sends what nobody can read.
+    """
+    by_day = decoded.groupBy(utc_date("appended_at").alias("day"), "schema_id", "status")
+    return by_day.agg(F.expr("count(*) AS n_messages"), F.expr("count(DISTINCT message_key) AS n_cameras"))
+
+
+def repeated_uploads(files: DataFrame) -> DataFrame:
+    """The sound CSV files whose content came before under another name, so that their events are published twice."""
+    judged = spool.judge_files(files.withColumn("digest", F.sha2("content", 256)))
+    uploads = checkpoint(spool.dispositions(judged).where("n_events > 0"))
+    originals = uploads.groupBy("digest").agg(F.expr("min(struct(modified_at, file_name)) AS original"))
+    return (
+        look_up(uploads, originals, "digest")
+        .where("file_name <> original.file_name")
+        .selectExpr("file_name", "modified_at", "original.file_name AS original_name", "n_events")
+    )

@@ -11,7 +11,6 @@ from shorelens.functions.text import place_name
 from shorelens.functions.times import DAY, elapsed, micros, parse_time, slot
 from shorelens.operators.ordering import KeyedOrder, max_before, sum_before
 from shorelens.schemas import EVENT_FIELDS
-from shorelens.session import checkpoint
 
 
 def field_quality(events: DataFrame) -> DataFrame:
@@ -46,18 +45,20 @@ def arrival_lag(events: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_events"), F.expr("count_if(event_time < newest_before) AS n_out_of_order"))
     )
 
+    # A camera's totals have no lag, so they sort first and are carried along its rising lags.
     by_lag = KeyedOrder(["camera_id"], ["lag"])
     lag = elapsed("event_time", "received_at", timedelta(milliseconds=1)).alias("lag")
-    lags = by_lag.accumulate(by_lag.slice(arrivals.groupBy("camera_id", lag).count()), n_lower=sum_before("count"))
+    lags = by_lag.slice(arrivals.groupBy("camera_id", lag).count().unionByName(cameras, allowMissingColumns=True))
     return (
-        lags.join(checkpoint(cameras), "camera_id")
-        .groupBy("camera_id", "n_events", "n_out_of_order")
+        by_lag.accumulate(lags, n_lower=sum_before("count"), n_all=max_before("n_events"))
+        .groupBy("camera_id")
         .agg(
-            F.expr("min(lag) FILTER (WHERE 100 * (n_lower + count) >= 50 * n_events) AS median_lag_ms"),
-            F.expr("min(lag) FILTER (WHERE 100 * (n_lower + count) >= 95 * n_events) AS p95_lag_ms"),
+            F.expr("max(n_events) AS n_events"),
+            F.expr("min(lag) FILTER (WHERE 100 * (n_lower + count) >= 50 * n_all) AS median_lag_ms"),
+            F.expr("min(lag) FILTER (WHERE 100 * (n_lower + count) >= 95 * n_all) AS p95_lag_ms"),
             F.expr("max(lag) AS max_lag_ms"),
+            F.expr("max(n_out_of_order) AS n_out_of_order"),
         )
-        .selectExpr("* EXCEPT (n_out_of_order)", "n_out_of_order")
     )
 
 

@@ -63,7 +63,8 @@ def hourly_histogram(records: DataFrame) -> DataFrame:
     in_time = "PARTITION BY predictionlabel ORDER BY hour"
     hour = slot("event_time", HOUR).alias("hour")
     return (
-        distinct_messages(with_typed_fields(records).dropna(subset="event_time"), "predictionlabel", hour, "probability")
+        distinct_messages(with_typed_fields(records), "predictionlabel", hour, "probability")
+        .dropna(subset="hour")
         .groupBy("predictionlabel", "hour")
         .agg(F.expr("count(*) AS n"), F.expr("avg(probability) AS mean"))
         .selectExpr("*", f"coalesce(lead(hour) OVER ({in_time}) - 1, hour) AS last_empty_hour")
@@ -89,7 +90,8 @@ def geohash_grid(records: DataFrame, zooms: Sequence[int] = (3, 5, 7)) -> DataFr
         .groupBy("lat", "lon", "predictionlabel")
         .agg(F.expr("count(*) AS n"))
         .withColumn("finest", geohash("lat", "lon", max(zooms)))
-        .selectExpr(f"explode(array({prefixes})) AS geohash", "predictionlabel", "n", "n * lat AS lat", "n * lon AS lon")
+        .withColumns({"lat": F.expr("n * lat"), "lon": F.expr("n * lon")})
+        .selectExpr("*", f"explode(array({prefixes})) AS geohash")
         .groupBy("geohash", "predictionlabel")
         .agg(*totals)
         .groupBy("geohash")

@@ -1,8 +1,10 @@
-"""Judging the classifier against what people saw in the photos."""
+"""Judging the classifier against what people saw in the photos, and against its successor."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shorelens.models.base import Model
+from shorelens.operators.inference import classify
 from shorelens.operators.routing import is_suspicious
 
 
@@ -50,3 +52,20 @@ def threshold_curve(judged: DataFrame, step: int = 5) -> DataFrame:
             "try_divide(n_true, n_real) AS alert_recall",
         )
     )
+
+
+def rollout_impact(events: DataFrame, files: DataFrame, current: Model, candidate: Model) -> DataFrame:
+    """What a new model would have changed: photos, events and alerts gained for each pair of old and new label.
+
+    A label is null where a model gives no prediction. Photos are scored where they are stored and are not shuffled.
+    """
+    first = classify(files, current).selectExpr("path", "content", "label AS current_label")
+    labels = classify(first, candidate).selectExpr("path", "current_label", "label AS candidate_label")
+    traffic = events.groupBy(F.expr("source_file AS path")).count()
+    gain = is_suspicious("candidate_label").cast("int") - is_suspicious("current_label").cast("int")
+    return (
+        labels.join(traffic, "path")
+        .groupBy("current_label", "candidate_label")
+        .agg(F.expr("count(*) AS n_images"), F.expr("sum(count) AS n_events"))
+        .withColumn("alerts_gained", gain * F.col("n_events"))
+    )

@@ -12,6 +12,7 @@ from shorelens.functions.geo import distance_km, parse_position
 from shorelens.functions.once import computed_once
 from shorelens.functions.times import elapsed, micros, parse_time, slot
 from shorelens.operators.components import with_component
+from shorelens.operators.joins import look_up
 from shorelens.operators.ordering import KeyedOrder, last_before
 from shorelens.operators.proximity import Neighbourhoods
 from shorelens.session import checkpoint
@@ -33,7 +34,10 @@ def handoffs(alert_events: DataFrame, radius_km: float = 10, within: timedelta =
     """For each sighting, the latest earlier one by another camera nearby; on ties, the one with the lowest id."""
     area = Neighbourhoods(radius_km, by=["slot"])
     sightings = area.locate(_sightings(alert_events, within))
-    summaries = {"first_time": "min(event_time)", "only_camera": "if(min(camera_id) = max(camera_id), min(camera_id), NULL)"}
+    summaries = {
+        "first_time": "min(event_time)",
+        "only_camera": "if(min(camera_id) = max(camera_id), min(camera_id), NULL)",
+    }
     asking = sightings.selectExpr("* EXCEPT (slot, groups)", "explode(array(slot - 1, slot)) AS slot")
     questions = checkpoint(
         area.near(asking, area.summarise(sightings, summaries))
@@ -46,7 +50,8 @@ def handoffs(alert_events: DataFrame, radius_km: float = 10, within: timedelta =
         "event_time",
         "~event_id AS precedence",
         "struct(event_time, ~event_id AS precedence, event_id, camera_id, lat, lon) AS member",
-    ).join(questions.select("slot", "id").distinct(), ["slot", "id"], "left_semi")
+    )
+    members = look_up(members, questions.select("slot", "id").distinct(), "slot", "id", how="left_semi")
 
     # A question has no precedence, so in its group's timeline it stands before the members of its own instant. Its
     # answer is the last member or, if that is from its own camera, the one before that camera took over.
@@ -118,7 +123,8 @@ def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 10
     cells = cores.groupBy("cell").agg(F.expr("min(spot_id) AS first_spot"))
     cells = _with_totals(cells, reached.where("spot_id IS NULL"), "min(first_spot) AS hotspot_id")
 
-    memberships = reached.dropna(subset="spot_id").selectExpr("spot_id", "b AS cell").union(cores.select("spot_id", "cell"))
+    borders = reached.dropna(subset="spot_id").selectExpr("spot_id", "b AS cell")
+    memberships = borders.union(cores.select("spot_id", "cell"))
     chosen = memberships.join(cells, "cell").groupBy("spot_id").agg(F.expr("min(hotspot_id) AS hotspot_id"))
     kind = "CASE WHEN is_core THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS kind"
     return counted.join(chosen, "spot_id", "left").selectExpr(*columns, "n_nearby", kind, "hotspot_id")
@@ -127,7 +133,8 @@ def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 10
 def coverage_zones(events: DataFrame, radius_km: float = 5) -> DataFrame:
     """Each camera at its last reported position, with the zone of cameras that chains of short links connect it to."""
     area = Neighbourhoods(radius_km)
-    last_reports = positioned(events).groupBy("camera_id").agg(F.expr("max(struct(received_at, event_id, lat, lon)) AS last"))
+    last = F.expr("max(struct(received_at, event_id, lat, lon)) AS last")
+    last_reports = positioned(events).groupBy("camera_id").agg(last)
     cameras = area.locate(checkpoint(last_reports.select("camera_id", "last.lat", "last.lon")))
     sites = cameras.select("cell", "x", "y", "z").distinct()
     links = area.near(sites, area.summarise(cameras)).selectExpr("cell AS a", "near.cell AS b")
@@ -137,7 +144,8 @@ def coverage_zones(events: DataFrame, radius_km: float = 5) -> DataFrame:
 
 
 def _sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
-    timed = positioned(events).withColumn("event_time", computed_once(parse_time("timestamp"))).dropna(subset="event_time")
+    event_time = computed_once(parse_time("timestamp"))
+    timed = positioned(events).withColumn("event_time", event_time).dropna(subset="event_time")
     in_slot = slot("event_time", slot_length).alias("slot")
     return checkpoint(timed.select("event_id", "camera_id", "event_time", "lat", "lon", in_slot))
 
@@ -145,4 +153,4 @@ def _sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
 def _with_totals(cells: DataFrame, links: DataFrame, *aggregates: str) -> DataFrame:
     """Give each cell the `aggregates` over all cells that `links` connect it to."""
     connected = checkpoint(with_component(cells, "cell", links))
-    return connected.join(connected.groupBy("component").agg(*map(F.expr, aggregates)), "component")
+    return look_up(connected, connected.groupBy("component").agg(*map(F.expr, aggregates)), "component")

@@ -6,14 +6,16 @@ import os
 import signal
 import threading
 from collections.abc import Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shorelens.analytics.evaluation import truths
 from shorelens.functions.jpeg import build_jar
 from shorelens.jobs.backfill import Backfill
+from shorelens.learning.classifier import train_classifier
+from shorelens.models.linear import LinearModel
 from shorelens.models.onnx import OnnxModel
 from shorelens.operators import wire
 from shorelens.operators.detection import Detector
@@ -25,8 +27,8 @@ from shorelens.sinks.chat import Chat, FolderTransport, TelegramTransport, Trans
 from shorelens.sinks.search import SearchService
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder
+from shorelens.sources.kafka import KafkaTopics
 from shorelens.sources.spool import SpoolFolders
-from shorelens.sources.topics import KafkaTopic
 from shorelens.storage.folders import Folder
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
 from shorelens.streaming.delivery import AlertDeliveryJob
@@ -98,47 +100,52 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    _run(SpoolIngestJob(spark, SpoolFolders.under(options.spool), options.state), options)
+    topic = _kafka(spark, options).events if options.kafka else None
+    _run(SpoolIngestJob(spark, SpoolFolders.under(options.spool), options.state, topic), options)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog = Catalog(spark, options.data)
-    registry = catalog.registry()
+    catalog = _catalog(spark, options)
     if options.kafka:
-        topic = partial(KafkaTopic, spark, options={"kafka.bootstrap.servers": options.kafka})
-        events, alerts, tracking = options.topics
-        source = topic(events).stream()
-        outputs = {
-            "alerts": topic(alerts, encode=partial(wire.encode_alerts, schema=registry.find(wire.ALERT_SUBJECT))),
-            "tracking": topic(
-                tracking, encode=partial(wire.encode_tracking, schema=registry.find(wire.TRACKING_SUBJECT))
-            ),
-        }
+        topics = _kafka(spark, options)
+        messages, outputs = topics.events.stream(), {"alerts": topics.alerts, "tracking": topics.tracking}
     else:
-        source, outputs = catalog.stream("event_messages"), {}
-    _run(TopicDetectionJob(source, catalog.registry, _detector(spark, options), options.state, **outputs), options)
+        messages, outputs = catalog.stream("event_messages"), {}
+    _run(TopicDetectionJob(messages, catalog.registry, _detector(spark, options), options.state, **outputs), options)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
-    alerts = Catalog(spark, options.data).stream("alert_records")
+    catalog = _catalog(spark, options)
+    alerts = _kafka(spark, options).alerts.stream() if options.kafka else catalog.stream("alert_records")
     _run(AlertDeliveryJob(alerts, *_chat(spark, options), options.state), options)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    records = Catalog(spark, options.data).stream("tracking_records")
+    catalog = _catalog(spark, options)
+    records = _kafka(spark, options).tracking.stream() if options.kafka else catalog.stream("tracking_records")
     _run(SearchIndexJob(records, options.state, service=_search_service(options)), options)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     job, tables = MONITORS[options.name]
-    _run(job(*map(Catalog(spark, options.data).stream, tables), options.state), options)
+    _run(job(*map(_catalog(spark, options).stream, tables), options.state), options)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    events = Catalog(spark, options.data).table("camera_events")
+    events = _catalog(spark, options).table("camera_events")
     Backfill(spark, options.output).run(events, _detector(spark, options)).groupBy("outcome").count().show()
 
 
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog = _catalog(spark, options)
+    examples = catalog.spread("image_files").join(truths(catalog.table("image_reviews")), "path")
+    model, n_train = train_classifier(examples, options.model)
+    if model is None:
+        raise SystemExit("No decodable photo has been reviewed")
+    model.to_table(spark).write.parquet(options.output)
+    print(f"Trained {model.name!r} on {n_train} photos of {len(model.labels)} classes")
+
+
 def _build_jar(spark: SparkSession, options: argparse.Namespace) -> None:
     jar = build_jar(spark)
     with Path(options.path).open("xb") as file:
@@ -152,12 +159,25 @@ def _run(job: StreamJob, options: argparse.Namespace) -> None:
         serve([job.start(options.interval)])
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+    if not options.data:
+        raise SystemExit("These options need --data, the folder of the stored tables")
+    return Catalog(spark, options.data)
+
+
+def _kafka(spark: SparkSession, options: argparse.Namespace) -> KafkaTopics:
+    settings = {"kafka.bootstrap.servers": options.kafka}
+    return KafkaTopics.connect(spark, options.topics, settings, _catalog(spark, options).registry())
+
+
 def _detector(spark: SparkSession, options: argparse.Namespace) -> Detector:
-    if not options.data and not (options.onnx and options.photos):
-        raise SystemExit("Give --data, or both --onnx and --photos")
-    catalog = Catalog(spark, options.data)
-    model = OnnxModel.from_files(spark, *options.onnx) if options.onnx else catalog.model(options.model)
-    images = ImageFolder(options.photos, options.photo_root) if options.photos else catalog.images()
+    if options.onnx:
+        model = OnnxModel.from_files(spark, *options.onnx)
+    elif options.models:
+        model = LinearModel.from_table(spark.read.parquet(options.models), options.model)
+    else:
+        model = _catalog(spark, options).model(options.model)
+    images = ImageFolder(options.photos, options.photo_root) if options.photos else _catalog(spark, options).images()
     return Detector(images, model, options.watch_list, options.fail_on_undecodable)
 
 
@@ -174,13 +194,19 @@ def _search_service(options: argparse.Namespace) -> SearchService | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, spool, streaming, detector, chat, search = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data, extra_data, spool, streaming, kafka, detector, chat, search = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     data.add_argument("--data", required=True, help="folder of the stored tables")
+    extra_data.add_argument("--data", help="folder of the stored tables, if models, photos or schemas come from there")
     spool.add_argument("--spool", required=True, help="folder whose subfolders are input, finished and error")
     streaming.add_argument("--state", required=True, help="folder for the job's progress and tables")
     streaming.add_argument("--interval", default="1 minute", help="how often to look for input")
     streaming.add_argument("--once", action="store_true", help="work off the present input and stop")
+    kafka.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of tables")
+    kafka.add_argument("--topics", nargs=3, default=KafkaTopics._fields, metavar=("EVENTS", "ALERTS", "TRACKING"))
     detector.add_argument("--model", default="current", help="name of a model in the table classifier_models")
+    detector.add_argument("--models", help="look for that name in this Parquet table instead, as `train` writes it")
     detector.add_argument("--onnx", nargs=2, metavar=("NETWORK", "LABELS"), help="use this network instead")
     detector.add_argument("--photos", help="folder of photo files, instead of the table image_files")
     detector.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
@@ -201,16 +227,16 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query", data)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
-    watch = command("watch", _watch, "run the whole system", spool, streaming, detector, chat, search)
-    watch.add_argument("--data", help="folder of the stored tables, if the model or the photos come from there")
-    command("ingest", _ingest, "publish dropped CSV files as events", spool, streaming)
-    detect = command("detect", _detect, "classify and route the input topic", data, streaming, detector)
-    detect.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of tables")
-    detect.add_argument("--topics", nargs=3, default=["camera-events", "alerts", "tracking"], help="their names")
-    command("deliver", _deliver, "send the alerts topic to the chat", data, streaming, chat)
-    command("index", _index, "load the tracking topic into the search index", data, streaming, search)
+    command("watch", _watch, "run the whole system", spool, extra_data, streaming, detector, chat, search)
+    command("ingest", _ingest, "publish dropped CSV files as events", spool, extra_data, streaming, kafka)
+    command("detect", _detect, "classify and route the input topic", data, streaming, kafka, detector)
+    command("deliver", _deliver, "send the alerts topic to the chat", data, streaming, kafka, chat)
+    command("index", _index, "load the tracking topic into the search index", data, streaming, kafka, search)
     command("monitor", _monitor, "keep a derived table current", data, streaming).add_argument("name", choices=MONITORS)
     backfill = command("backfill", _backfill, "classify and route the stored events", data, detector)
     backfill.add_argument("--output", required=True, help="folder for the tables")
+    train = command("train", _train, "learn a classifier from all reviewed photos", data)
+    train.add_argument("--model", default="current", help="name for the new model")
+    train.add_argument("--output", required=True, help="new Parquet folder for it")
     command("build-jar", _build_jar, "compile the JPEG decoder for machines without a JDK").add_argument("path")
     return parser

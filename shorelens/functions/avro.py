@@ -53,9 +53,9 @@ def _encode_fields(record: dict, prefix: str, values: Mapping[str, str]) -> str:
 def _encode(kind: str | list | dict, value: str, path: str, values: Mapping[str, str]) -> str:
     match kind:
         case "string" | "bytes":
-            return f"concat({_varint(f'(2L * octet_length({value}))', 5)}, CAST({value} AS binary))"
+            return f"concat({_varint(f'(2L * octet_length({value}))')}, CAST({value} AS binary))"
         case "int" | "long":
-            return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))", 10)
+            return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")
         case "float":
             bits = f"int(reflect('java.lang.Float', 'floatToRawIntBits', float({value})))"
             little_endian = f"int(reflect('java.lang.Integer', 'reverseBytes', {bits})) & 4294967295"
@@ -74,13 +74,12 @@ def _encode(kind: str | list | dict, value: str, path: str, values: Mapping[str,
 
 
 def _branch(index: int) -> str:
-    return _varint(f"{2 * index}L", 5)
+    return _varint(f"{2 * index}L")
 
 
-def _varint(unsigned: str, max_bytes: int) -> str:
+def _varint(unsigned: str) -> str:
     """Seven bits per byte, lowest first, with the top bit set on all bytes but the last."""
-    encoded = "X''"
-    for shift in reversed(range(0, 7 * max_bytes, 7)):
-        rest = f"shiftrightunsigned({unsigned}, {shift})"
-        encoded = f"if(({rest} & -128) = 0, unhex(hex({rest})), concat(unhex(hex({rest} & 127 | 128)), {encoded}))"
-    return encoded
+    rests = f"filter(transform(sequence(0, 63, 7), shift -> shiftrightunsigned({unsigned}, shift)), rest -> rest <> 0)"
+    byte = "unhex(hex(if(rest BETWEEN 0 AND 127, rest, rest & 127 | 128)))"
+    several = f"aggregate({rests}, X'', (encoded, rest) -> concat(encoded, {byte}))"
+    return f"if({unsigned} & -128 = 0, binary(chr({unsigned})), {several})"

@@ -1,6 +1,5 @@
 """Reading a classifier's score vector, in which a score's position is its class id."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,4 +24,4 @@ def percent(score: str) -> Column:
 
 def class_label(class_id: str, labels: Sequence[str]) -> Column:
     """The name of a class, or null if the vocabulary is too short to name it."""
-    return F.get(F.from_json(F.lit(json.dumps(list(labels))), "array<string>"), F.expr(class_id))
+    return F.get(F.lit(list(labels)).cast("array<string>"), F.expr(class_id))

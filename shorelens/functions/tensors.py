@@ -4,8 +4,10 @@ A default tensor takes 600 kB, far more than most files. So tensors are made a f
 consumes them, and only what the consumer returns goes back to Spark.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Takes float32 tensors of shape (n, height, width, 3) and returns one value for each.
+# Takes a batch of float32 tensors and returns one value for each.
 TensorConsumer = Callable[[np.ndarray], pa.Array]
 
-_OUTPUT_BATCH_BYTES = 8 << 20
+# The tensors that a consumer gets at a time, which is eight of the default size, and the results sent back at a time.
+BATCH_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """The input that a model expects: RGB at a fixed size, as `(value - mean) / scale`."""
+    """The input that a model expects: RGB at a fixed size, as `(value - mean) / scale`.
+
+    Resizing is bilinear, without half-pixel shift, smoothing or cropping: output index d reads at d * input / output.
+    """
 
     height: int = 224
     width: int = 224
@@ -33,34 +39,58 @@ class Preprocessing:
         if self.height < 1 or self.width < 1 or self.scale == 0:
             raise ValueError(f"{self} needs a positive size and a scale other than 0")
 
-    def fill(self, tensor: np.ndarray, pixels: np.ndarray) -> None:
-        """Resize and normalise `pixels`, of shape (height, width, 3), into `tensor`.
-
-        The resize is bilinear without half-pixel shift or smoothing: output index d reads at d * input / output.
-        """
-        top, bottom, down = _sample_points(pixels.shape[0], self.height)
-        left, right, across = _sample_points(pixels.shape[1], self.width)
-        if len(pixels) > 2 * self.height:
-            pixels = pixels[np.concatenate([top, bottom])]
-            top, bottom = np.arange(2 * self.height).reshape(2, -1)
-        start = pixels.take(left, axis=1).astype(np.float32)
-        rows = start + (pixels.take(right, axis=1).astype(np.float32) - start) * across[:, None]
-        upper = rows.take(top, axis=0)
-        rows.take(bottom, axis=0, out=tensor, mode="clip")
-        tensor -= upper
-        tensor *= down[:, None, None]
-        tensor += upper
-        tensor -= np.float32(self.mean)
-        if self.scale != 1:
-            tensor /= np.float32(self.scale)
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return self.height, self.width, 3
+
+    def converter(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from pictures, none of them null, to their tensors. It keeps what it learns about their sizes."""
+        points = lru_cache(sample_points)
+        upper = np.empty((self.height, self.width * 3), np.float32)
+
+        @lru_cache
+        def columns(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            left, right, weight = sample_points(width, self.width)
+            return *((3 * side[:, None] + np.arange(3)).ravel() for side in (left, right)), weight.repeat(3)
+
+        def fill(tensor: np.ndarray, pixels: np.ndarray) -> None:
+            (top, bottom, down), (left, right, across) = points(len(pixels), self.height), columns(pixels.shape[1])
+            lines = pixels.reshape(len(pixels), -1)
+            if len(lines) > 2 * self.height:
+                lines, top = lines[np.column_stack([top, bottom]).ravel()], 2 * np.arange(self.height)
+            rows = lines.take(left, axis=1).astype(np.float32)
+            rows += (lines.take(right, axis=1) - rows) * across
+            rows = (rows - np.float32(self.mean)) / np.float32(self.scale)
+            # Only these last steps touch the whole tensor, so they work in place.
+            np.diff(rows, axis=0, append=rows[-1:]).take(top, axis=0, out=tensor, mode="clip")
+            tensor *= down[:, None]
+            tensor += rows.take(top, axis=0, out=upper, mode="clip")
+
+        def convert(pictures: pa.Array) -> np.ndarray:
+            tensors = np.empty((len(pictures), *upper.shape), np.float32)
+            for tensor, pixels in zip(tensors, pixel_arrays(pictures)):
+                fill(tensor, pixels)
+            return tensors.reshape(-1, *self.shape)
+
+        return convert
+
+
+def sample_points(size: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each output index of a resize, the two input indexes that it blends and the weight of the second."""
+    low, remainder = np.divmod(np.arange(target) * size, target)
+    return low, np.minimum(low + 1, size - 1), (remainder / target).astype(np.float32)
+
+
+def pixel_arrays(pictures: pa.Array) -> Iterator[np.ndarray]:
+    """Each picture's pixels, of shape (height, width, 3), without copying them."""
+    sizes = zip(pictures.field("height").to_pylist(), pictures.field("width").to_pylist())
+    for size, pixels in zip(sizes, pictures.field("pixels")):
+        is_list = isinstance(pixels, pa.ListScalar)
+        yield (pixels.values.to_numpy() if is_list else np.frombuffer(pixels.as_buffer(), np.uint8)).reshape(*size, 3)
 
 
 def map_tensors(
-    picture: str,
-    preprocessing: Preprocessing,
-    open_consumer: Callable[[], TensorConsumer],
-    returns: str,
-    batch_size: int = 8,
+    picture: str, preprocessing: Preprocessing, open_consumer: Callable[[], TensorConsumer], returns: str
 ) -> Column:
     """What a consumer makes of each picture's tensor; null for a null picture.
 
@@ -69,16 +99,26 @@ def map_tensors(
     """
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
+    batch_size = max(1, BATCH_BYTES // (4 * math.prod(preprocessing.shape)))
 
     @F.arrow_udf(result_type)
     def consume_tensors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        consume = open_consumer()
+        convert, consume = preprocessing.converter(), open_consumer()
+
+        def results_for(pictures: pa.Array) -> pa.Array:
+            if pictures.null_count == 0:
+                return consume(convert(pictures)).cast(arrow_type)
+            if pictures.null_count == len(pictures):
+                return pa.nulls(len(pictures), arrow_type)
+            valid = pictures.is_valid().to_numpy(zero_copy_only=False)
+            return results_for(pictures.drop_null()).take(pa.array(np.cumsum(valid) - 1, mask=~valid))
+
         for pictures in batches:
             results, size = [], 0
             for start in range(0, len(pictures), batch_size):
-                results.append(_consume(pictures.slice(start, batch_size), preprocessing, consume, arrow_type))
+                results.append(results_for(pictures.slice(start, batch_size)))
                 size += results[-1].nbytes
-                if size >= _OUTPUT_BATCH_BYTES or start + batch_size >= len(pictures):
+                if size >= BATCH_BYTES or start + batch_size >= len(pictures):
                     yield pa.concat_arrays(results)
                     results, size = [], 0
 
@@ -86,34 +126,12 @@ def map_tensors(
     return consume_tensors.asNondeterministic()(F.expr(picture))
 
 
-def tensor(picture: str, preprocessing: Preprocessing = Preprocessing()) -> Column:
-    """A picture's whole tensor as a flat `array<float>`, row by row, with R, G and B for each pixel."""
+def whole_tensor(picture: str, preprocessing: Preprocessing = Preprocessing()) -> Column:
+    """A picture's tensor as a flat `array<float>`, row by row, with R, G and B for each pixel."""
     return map_tensors(picture, preprocessing, lambda: as_lists, "array<float>")
 
 
 def as_lists(values: np.ndarray) -> pa.Array:
     """One flat Arrow list for each entry along the first axis."""
-    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values[0].size, values.ravel())
-
-
-def _consume(pictures: pa.Array, preprocessing: Preprocessing, consume: TensorConsumer, kind: pa.DataType) -> pa.Array:
-    present = pictures.drop_null()
-    if len(present) == 0:
-        return pa.nulls(len(pictures), kind)
-    tensors = np.empty((len(present), preprocessing.height, preprocessing.width, 3), np.float32)
-    sizes = zip(present.field("height").to_pylist(), present.field("width").to_pylist())
-    for target, size, pixels in zip(tensors, sizes, present.field("pixels")):
-        is_list = isinstance(pixels, pa.ListScalar)
-        values = pixels.values.to_numpy() if is_list else np.frombuffer(pixels.as_buffer(), np.uint8)
-        preprocessing.fill(target, values.reshape(*size, 3))
-    results = consume(tensors).cast(kind)
-    if pictures.null_count == 0:
-        return results
-    valid = pictures.is_valid().to_numpy(zero_copy_only=False)
-    return results.take(pa.array(np.cumsum(valid) - 1, mask=~valid))
-
-
-def _sample_points(size: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each output index, the two input indexes that it blends and the weight of the second."""
-    low, remainder = np.divmod(np.arange(target) * size, target)
-    return low, np.minimum(low + 1, size - 1), (remainder / target).astype(np.float32)
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * math.prod(values.shape[1:])
+    return pa.ListArray.from_arrays(offsets, values.ravel())

@@ -34,6 +34,7 @@ def write_audit_trail(events: DataFrame, files: DataFrame, predicted: DataFrame,
     )
     counts = Observation()
     per_stage = [F.expr(f"count_if(stage = '{stage}') AS n_{stage}") for stage in ("started", "matched")]
-    trail = AuditTrail(SnapshotTable(events.sparkSession, path).replace(entries.observe(counts, *per_stage)), **counts.get)
+    stored = SnapshotTable(events.sparkSession, path).replace(entries.observe(counts, *per_stage))
+    trail = AuditTrail(stored, **counts.get)
     log.info("%d events were started and %d matched", trail.n_started, trail.n_matched)
     return trail

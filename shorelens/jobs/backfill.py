@@ -10,7 +10,7 @@ from shorelens.storage.tables import SnapshotTable
 
 
 class Backfill:
-    """Writes `alerts`, `tracking` and `rejects`, and accounts for every event, missing photos included, in `outcomes`."""
+    """Writes `alerts`, `tracking` and `rejects`, and accounts in `outcomes` for every event, with a photo or not."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

@@ -50,7 +50,7 @@ class PredictionTable:
             " string(NULL) AS previous_label, false AS new_alert)"
         )
         merged = (
-            F.when(F.expr("label IS NOT NULL AND label IS DISTINCT FROM stored.label"), F.expr(_changed("stored.label")))
+            F.when(F.expr("nullif(label, stored.label) IS NOT NULL"), F.expr(_changed("stored.label")))
             .when(F.col("stored.model_name") == model_name, F.col("stored"))
             .otherwise(kept)
         )

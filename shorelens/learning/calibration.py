@@ -18,5 +18,7 @@ def calibrate(judged: DataFrame) -> DataFrame:
     points = checkpoint(bands).selectExpr("*", "double(band) AS reported", "100 * n_correct / n_images AS observed")
     if points.isEmpty():
         return points.selectExpr(*bands.columns, "observed AS calibrated")
-    fit = IsotonicRegression(featuresCol="reported", labelCol="observed", weightCol="n_images", predictionCol="calibrated")
+    fit = IsotonicRegression(
+        featuresCol="reported", labelCol="observed", weightCol="n_images", predictionCol="calibrated"
+    )
     return fit.fit(points).transform(points).select(*bands.columns, "calibrated")

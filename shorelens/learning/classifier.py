@@ -13,8 +13,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors
-from shorelens.models.linear import N_FEATURES, LinearModel, cell_means
+from shorelens.functions.tensors import as_lists
+from shorelens.models.linear import N_FEATURES, CellMeans, LinearModel
 from shorelens.operators.images import with_picture
 
 # The model holds one row of weights per class and travels with every task.
@@ -26,9 +26,8 @@ def train_classifier(examples: DataFrame, name: str, shrinkage: float = 0.3) ->
 
     `shrinkage`, from 0 to 1, pulls the features' covariance towards a sphere, which steadies it on few examples.
     """
-    features = map_tensors("picture", Preprocessing(), lambda: _features, "array<double>")
-    described = with_picture(examples).select("true_label", features.alias("features")).dropna()
-    partial_sums = described.mapInArrow(_partial_sums, "label string, feature int, n bigint, sums array<double>")
+    pictures = with_picture(examples).select("true_label", "picture")
+    partial_sums = pictures.mapInArrow(_partial_sums, "label string, feature int, n bigint, sums array<double>")
     totals = (
         partial_sums.groupBy("label", "feature")
         .agg(F.expr("sum(n) AS n"), Summarizer.sum(array_to_vector("sums")).alias("sums"))
@@ -52,15 +51,11 @@ def train_classifier(examples: DataFrame, name: str, shrinkage: float = 0.3) ->
     return LinearModel(name, tuple(row.label for row in classes), weights, biases), int(sizes.sum())
 
 
-def _features(tensors: np.ndarray) -> pa.Array:
-    return as_lists(cell_means(tensors))
-
-
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's share of the statistics: one row per `label`, and one per `feature` for its products with all others."""
-    products = np.zeros((N_FEATURES, N_FEATURES))
-    for batch in batches:
-        features = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+    convert, products = CellMeans().converter(), np.zeros((N_FEATURES, N_FEATURES))
+    for batch in filter(len, map(pa.RecordBatch.drop_null, batches)):
+        features = convert(batch["picture"]).astype(np.float64)
         products += features.T @ features
         labels = batch["true_label"].dictionary_encode()
         sums = np.zeros((len(labels.dictionary), N_FEATURES))

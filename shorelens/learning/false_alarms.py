@@ -29,7 +29,8 @@ class FalseAlarmFilter:
     def train(cls, examples: DataFrame, n_classes: int, penalty: float = 0.05) -> "FalseAlarmFilter":
         """Fit to rows of `scores` and `is_real`. Without both outcomes among them, every alert is rated 0.5."""
         described = _with_features(examples, n_classes)
-        with cached(described.select(array_to_vector("features").alias("features"), F.expr("int(is_real) label"))) as rows:
+        labelled = described.select(array_to_vector("features").alias("features"), F.expr("int(is_real) AS label"))
+        with cached(labelled) as rows:
             if rows.select("label").distinct().count() < 2:
                 return cls(0.0, (0.0,) * (_LEADING_SCORES + n_classes))
             fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(rows)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shorelens.functions.tensors import Preprocessing
 from shorelens.functions.text import lines
 
-# Maps float32 tensors of shape (n, height, width, 3) to scores of shape (n, classes).
+# Maps float32 tensors, by default of shape (n, 224, 224, 3), to scores of shape (n, classes).
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 

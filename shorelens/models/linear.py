@@ -1,13 +1,16 @@
 """A softmax classifier over an image's coarse colour layout, stored as one row of a table."""
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.functions.tensors import Preprocessing
+from shorelens.functions.tensors import Preprocessing, pixel_arrays, sample_points
 from shorelens.functions.text import lines
 from shorelens.models.base import Scorer, softmax
 from shorelens.schemas import MODEL
@@ -16,12 +19,33 @@ GRID = 8
 N_FEATURES = GRID * GRID * 3
 
 
-def cell_means(tensors: np.ndarray) -> np.ndarray:
-    """For each tensor, the mean of every channel over every cell of an 8 x 8 grid, row by row."""
-    count, height, width, channels = tensors.shape
-    bands = tensors.reshape(count, GRID, height // GRID, width * channels).sum(axis=2)
-    cells = bands.reshape(count, GRID, GRID, width // GRID, channels).sum(axis=3, dtype=np.float64)
-    return cells.reshape(count, N_FEATURES) * (GRID * GRID / (height * width))
+class CellMeans(Preprocessing):
+    """The tensor's mean for every channel over every cell of an 8 x 8 grid, row by row.
+
+    Resizing and averaging are both linear, so on each axis they merge into one small matrix that is applied to the
+    pixels directly. That gives the same numbers as making the whole tensor first, at a fraction of the cost.
+    """
+
+    shape = (N_FEATURES,)
+
+    def converter(self) -> Callable[[pa.Array], np.ndarray]:
+        @lru_cache
+        def pooling(size: int, target: int) -> np.ndarray:
+            low, high, weight = sample_points(size, target)
+            cell, shares = np.arange(target) * GRID // target, np.zeros((GRID, size))
+            np.add.at(shares, (cell, low), 1 - weight)
+            np.add.at(shares, (cell, high), weight)
+            return (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+
+        def convert(pictures: pa.Array) -> np.ndarray:
+            means = np.empty((len(pictures), GRID, GRID, 3), np.float32)
+            for cells, pixels in zip(means, pixel_arrays(pictures)):
+                height, width, _ = pixels.shape
+                bands = pooling(height, self.height) @ pixels.reshape(height, -1)
+                cells[:] = pooling(width, self.width) @ bands.reshape(GRID, width, 3)
+            return (means.reshape(-1, N_FEATURES) - self.mean) / self.scale
+
+        return convert
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,11 +56,12 @@ class LinearModel:
     labels: tuple[str, ...]
     weights: np.ndarray
     biases: np.ndarray
-    preprocessing: Preprocessing = Preprocessing()
+    preprocessing: CellMeans = CellMeans()
 
     @classmethod
     def from_table(cls, models: DataFrame, name: str) -> "LinearModel":
-        row = models.where(F.col("model_name") == name).select(lines("label_text"), "weights", "biases").first()
+        names = "labels" if "labels" in models.columns else lines("label_text")
+        row = models.where(F.col("model_name") == name).select(names, "weights", "biases").first()
         if row is None:
             raise LookupError(f"There is no model called {name!r}")
         labels, weights, biases = row
@@ -45,16 +70,15 @@ class LinearModel:
         return cls(name, tuple(labels), np.array(weights, float).reshape(-1, N_FEATURES), np.array(biases, float))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The row from which `from_table` reads this model back."""
-        if any("\n" in label or label.endswith("\r") for label in self.labels):
-            raise ValueError("A label with a line break cannot be stored in a vocabulary file")
+        """A row for the table of models. Its extra column `labels` keeps line breaks, which `label_text` cannot."""
         row = {
             "model_name": [self.name],
-            "label_text": ["".join(f"{label}\n" for label in self.labels)],
+            "label_text": ["".join(re.sub("[\r\n]", " ", label) + "\n" for label in self.labels)],
             "weights": [self.weights.astype(np.float32).ravel()],
             "biases": [self.biases.astype(np.float32)],
+            "labels": [self.labels],
         }
-        return spark.createDataFrame(pa.table(row), MODEL)
+        return spark.createDataFrame(pa.table(row), f"{MODEL}, labels array<string>")
 
     def load(self) -> Scorer:
-        return lambda tensors: softmax(cell_means(tensors) @ self.weights.T + self.biases)
+        return lambda cell_means: softmax(cell_means @ self.weights.T + self.biases)

@@ -27,7 +27,8 @@ def throttle(messages: DataFrame, period: timedelta) -> DataFrame:
             nodes.selectExpr("* EXCEPT (next_at)", "coalesce(next_at, at) AS via")
             .join(reached, ["message_key", "at"], "left")
             .join(jumps, ["message_key", "via"], "left")
-            .selectExpr("message_key", "at", "first", "n_held", "passes OR is_reached <=> true passes", "jump_to next_at")
+            .withColumns({"passes": F.expr("passes OR is_reached IS NOT NULL"), "next_at": F.col("jump_to")})
+            .drop("via", "is_reached", "jump_to")
         )
     return nodes.where("passes").selectExpr("first.*", "message_key", "timestamp_micros(at) AS appended_at", "n_held")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shorelens.models.base import Model
 from shorelens.operators.inference import classify
+from shorelens.operators.joins import look_up
 from shorelens.operators.messages import with_alert, with_tracking_record
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
 from shorelens.session import cached
@@ -31,7 +32,7 @@ class Detections:
     photos: DataFrame
 
     def alerts(self) -> DataFrame:
-        return with_alert(self.outcomes.where("outcome = 'alert'").join(self.photos, "source_file"))
+        return with_alert(look_up(self.outcomes.where("outcome = 'alert'"), self.photos, "source_file"))
 
     def tracking(self) -> DataFrame:
         return with_tracking_record(self.outcomes.where("outcome = 'tracked'"))
@@ -42,7 +43,7 @@ class Detections:
 
 @dataclass(frozen=True)
 class Detector:
-    """Classifies the photos that events name. With `fail_on_undecodable`, a bad photo stops the job before it writes."""
+    """Classifies the photos that events name. With `fail_on_undecodable`, a bad photo stops a job before it writes."""
 
     images: ImageStore
     model: Model
@@ -63,7 +64,7 @@ class Detector:
         ):
             if self.fail_on_undecodable and (bad := verdicts.where("outcome = 'undecodable'").first()):
                 raise UndecodableImage(f"{bad.source_file} is not a whole JPEG")
-            joined = events.join(verdicts.drop("image_bytes"), "source_file", "left")
+            joined = look_up(events, verdicts.drop("image_bytes"), "source_file", how="left")
             with cached(joined.fillna({"outcome": "missing"})) as outcomes:
                 yield Detections(outcomes, verdicts.where("outcome = 'alert'").select("source_file", "image_bytes"))
 

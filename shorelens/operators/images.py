@@ -1,8 +1,4 @@
-"""Matching events to image files, and turning files and raw frames into pixels and tensors.
-
-Many events may name one file, such as a placeholder. Those joins are many-to-one on a plain key, which is the shape
-whose oversized partitions Spark's adaptive execution splits.
-"""
+"""Matching events to image files, and turning files and raw frames into pixels and tensors."""
 
 from collections.abc import Callable, Mapping
 
@@ -13,18 +9,19 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.jpeg import decode_jpeg
 from shorelens.functions.paths import is_below, resolve_path
-from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors, tensor
+from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors, whole_tensor
+from shorelens.operators.joins import look_up
 
 
 def keep_existing(events: DataFrame, files: DataFrame) -> DataFrame:
     """The events whose `source_file` is exactly the `path` of a file, whatever that file holds."""
-    existing = events.join(files.selectExpr("path AS source_file"), "source_file", "left_semi")
+    existing = look_up(events, files.selectExpr("path AS source_file"), "source_file", how="left_semi")
     return existing.select(*events.columns)
 
 
 def attach_bytes(events: DataFrame, files: DataFrame) -> DataFrame:
     """The events whose file exists, each with the file's whole content as `image_bytes`."""
-    return events.join(files.selectExpr("path AS source_file", "content AS image_bytes"), "source_file")
+    return look_up(events, files.selectExpr("path AS source_file", "content AS image_bytes"), "source_file")
 
 
 def check_paths(events: DataFrame, root: str) -> DataFrame:
@@ -53,19 +50,20 @@ def normalize(pixels: str, mean: float = Preprocessing.mean, scale: float = Prep
 
 def with_tensor(pictures: DataFrame, preprocessing: Preprocessing = Preprocessing()) -> DataFrame:
     """Add each `picture`'s whole `tensor`. Steps that only consume it are much faster through `map_tensors`."""
-    return pictures.withColumn("tensor", tensor("picture", preprocessing))
+    return pictures.withColumn("tensor", whole_tensor("picture", preprocessing))
 
 
 def channel_ranges(picture: str, preprocessing: Preprocessing = Preprocessing()) -> Column:
     """For each channel of a picture's tensor, its size, mean, extremes and main diagonal."""
 
-    def describe(planes: np.ndarray) -> dict[str, np.ndarray]:
+    def describe(tensors: np.ndarray) -> dict[str, np.ndarray]:
+        count, height, width, channels = tensors.shape
         return {
-            "n_values": np.full(len(planes), planes[0].size),
-            "mean_value": planes.sum(axis=1).sum(axis=1, dtype=np.float64) / planes[0].size,
-            "min_value": planes.min(axis=(1, 2)),
-            "max_value": planes.max(axis=(1, 2)),
-            "diagonal": planes.diagonal(axis1=1, axis2=2),
+            "n_values": np.full((count, channels), height * width),
+            "mean_value": tensors.sum(axis=1).sum(axis=1, dtype=np.float64) / (height * width),
+            "min_value": tensors.min(axis=1).min(axis=1),
+            "max_value": tensors.max(axis=1).max(axis=1),
+            "diagonal": tensors.diagonal(axis1=1, axis2=2),
         }
 
     fields = "n_values bigint, mean_value double, min_value float, max_value float, diagonal array<float>"
@@ -75,16 +73,16 @@ def channel_ranges(picture: str, preprocessing: Preprocessing = Preprocessing())
 def channel_moments(picture: str, preprocessing: Preprocessing, probe_x: int, probe_y: int) -> Column:
     """For each channel of a picture's tensor, its brightness, contrast and balance, and the value at one point."""
 
-    def describe(planes: np.ndarray) -> dict[str, np.ndarray]:
-        planes = planes.astype(np.float64)
-        _, height, width = planes.shape
-        by_row, by_column = planes.sum(axis=2), planes.sum(axis=1)
+    def describe(tensors: np.ndarray) -> dict[str, np.ndarray]:
+        planes = tensors.transpose(0, 3, 1, 2).astype(np.float64, order="C")
+        *_, height, width = planes.shape
+        by_row, by_column = planes.sum(axis=3), planes.sum(axis=2)
         return {
-            "mean_value": by_row.sum(axis=1) / (height * width),
-            "mean_square": np.einsum("nyx,nyx->n", planes, planes) / (height * width),
+            "mean_value": by_row.sum(axis=2) / (height * width),
+            "mean_square": np.einsum("ncyx,ncyx->nc", planes, planes) / (height * width),
             "x_moment": by_column @ np.arange(width) / (height * width),
             "y_moment": by_row @ np.arange(height) / (height * width),
-            "probe_value": planes[:, probe_y, probe_x],
+            "probe_value": planes[..., probe_y, probe_x],
         }
 
     fields = "mean_value double, mean_square double, x_moment double, y_moment double, probe_value double"
@@ -94,13 +92,12 @@ def channel_moments(picture: str, preprocessing: Preprocessing, probe_x: int, pr
 def _per_channel(
     picture: str, preprocessing: Preprocessing, describe: Callable[[np.ndarray], Mapping[str, np.ndarray]], fields: str
 ) -> Column:
-    """An array of three structs per picture, from a function that describes planes of shape (n, height, width)."""
+    """An array of three structs per picture, from a function whose measures have the shape (pictures, 3, ...)."""
 
     def consume(tensors: np.ndarray) -> pa.Array:
-        planes = tensors.transpose(0, 3, 1, 2).reshape(-1, *tensors.shape[1:3])
-        measures = describe(planes)
+        measures = {name: np.concatenate(values) for name, values in describe(tensors).items()}
         columns = [pa.array(values) if values.ndim == 1 else as_lists(values) for values in measures.values()]
         structs = pa.StructArray.from_arrays(columns, list(measures))
-        return pa.ListArray.from_arrays(np.arange(0, len(planes) + 1, 3, dtype=np.int32), structs)
+        return pa.ListArray.from_arrays(np.arange(0, len(structs) + 1, 3, dtype=np.int32), structs)
 
-    return map_tensors(picture, preprocessing, lambda: consume, f"array<struct<{fields}>>", batch_size=4)
+    return map_tensors(picture, preprocessing, lambda: consume, f"array<struct<{fields}>>")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions import scores
+from shorelens.functions.once import computed_once
 from shorelens.functions.tensors import TensorConsumer, as_lists, map_tensors
 from shorelens.models.base import Model
 from shorelens.operators.images import with_picture
+from shorelens.operators.joins import look_up
 
 
-def with_scores(files: DataFrame, model: Model, batch_size: int = 8) -> DataFrame:
+def with_scores(files: DataFrame, model: Model) -> DataFrame:
     """Add the model's `scores` for each file's `content`; they are null if it cannot be decoded."""
 
     def open_model() -> TensorConsumer:
@@ -30,7 +32,7 @@ def with_scores(files: DataFrame, model: Model, batch_size: int = 8) -> DataFram
 
         return consume
 
-    vector = map_tensors("picture", model.preprocessing, open_model, "array<float>", batch_size)
+    vector = map_tensors("picture", model.preprocessing, open_model, "array<float>")
     return with_picture(files).withColumn("scores", vector).drop("picture")
 
 
@@ -41,11 +43,11 @@ def with_prediction(scored: DataFrame, labels: Sequence[str]) -> DataFrame:
     """
     winner = F.when(scores.is_usable("scores"), scores.best_class("scores"))
     status = f"CASE WHEN label_id IS NULL THEN 'bad_scores' WHEN label_id < {len(labels)} THEN 'ok' ELSE 'no_label' END"
-    return scored.withColumn("label_id", winner).withColumns(
+    return scored.withColumn("label_id", computed_once(winner)).withColumns(
         {
             "status": F.expr(status),
             "label": scores.class_label("label_id", labels),
-            "probability": scores.percent("if(label_id IS NULL, NULL, array_max(scores))"),
+            "probability": scores.percent("get(scores, label_id)"),
         }
     )
 
@@ -73,6 +75,6 @@ def top_classes(scored: DataFrame, labels: Sequence[str], count: int) -> DataFra
     )
 
 
-def label_events(events: DataFrame, predicted: DataFrame, how: str = "inner") -> DataFrame:
-    """Give events the `label` and `probability` of the `path` that they name."""
-    return events.join(predicted.selectExpr("path AS source_file", "label", "probability"), "source_file", how)
+def label_events(events: DataFrame, predicted: DataFrame, *more: str) -> DataFrame:
+    """The events that name a predicted `path`, with its `label`, its `probability` and any `more` of its columns."""
+    return look_up(events, predicted.selectExpr("path AS source_file", "label", "probability", *more), "source_file")

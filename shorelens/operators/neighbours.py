@@ -90,6 +90,7 @@ def _search(seekers: DataFrame, members: DataFrame, size: int, block_rows: int)
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
 
+    # At most one row per pivot.
     layout = F.broadcast(parts(seekers, "n_across").join(parts(members, "n_down"), "cell"))
 
     def blocks(rows: DataFrame, own: str, other: str):

@@ -7,9 +7,10 @@ from shorelens.jobs.audit_trail import write_audit_trail
 from shorelens.jobs.backfill import Backfill
 from shorelens.operators import images
 from shorelens.operators.detection import Detector
+from shorelens.operators.inference import label_events
 from shorelens.operators.messages import key_by_camera, with_alert, with_tracking_record
-from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious
-from shorelens.plans.inputs import MAX_BATCH_BYTES, alert_events, classified_events, recorded_predictions
+from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious, with_route
+from shorelens.plans.inputs import MAX_BATCH_BYTES, classified_events, recorded_predictions
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
@@ -69,18 +70,19 @@ def image_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both routes of the classified events under a widened watch list, marked where the default list matches too."""
-    routes = branch(key_by_camera(classified_events(Catalog(spark, data_dir))), WIDE_WATCH_LIST)
+    """Write the classified events to one folder per route under a widened watch list, marking the default's hits."""
+    routed = with_route(key_by_camera(classified_events(Catalog(spark, data_dir))), WIDE_WATCH_LIST)
     suspicious = is_suspicious("label").alias("suspicious")
-    return routes.alerts.union(routes.tracking).select(
-        "event_id", "message_key", "label", "probability", suspicious, "route"
-    )
+    rows = routed.select("event_id", "message_key", "label", "probability", suspicious, "route")
+    return SnapshotTable(spark, work_folder(spark, "routes")).replace(rows, split_by=["route"])
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photo alert, with caption and original image, for each speedboat event."""
     catalog = Catalog(spark, data_dir)
-    with_photos = images.attach_bytes(alert_events(catalog), catalog.table("image_files").dropna(subset="content"))
+    photos = catalog.table("image_files").dropna(subset="content")
+    speedboats = branch(recorded_predictions(catalog)).alerts.join(photos, "path")
+    with_photos = label_events(catalog.table("camera_events"), speedboats, "content AS image_bytes")
     return with_alert(key_by_camera(with_photos)).select("event_id", "message_key", "message_type", "photo_message")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shorelens.analytics import audits, cameras, estimates
 from shorelens.operators import spool, wire
 from shorelens.operators.inference import with_prediction
+from shorelens.operators.messages import distinct_messages
 from shorelens.plans.inputs import MAX_BATCH_BYTES
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
@@ -37,6 +38,18 @@ def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_images(catalog.table("image_files"), feeds)
 
 
+def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input topic's messages and cameras per day, writer schema and decoding status."""
+    catalog = Catalog(spark, data_dir)
+    messages = distinct_messages(catalog.table("event_messages"), "appended_at", "message_key", "message_value")
+    return audits.schema_usage(wire.decode_events(messages, catalog.registry().schemas))
+
+
+def repeated_spool_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped files that repeat an earlier one under a new name, and so publish its events again."""
+    return audits.repeated_uploads(Catalog(spark, data_dir).table("spool_files"))
+
+
 def event_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each camera, how many events carry values that the index cannot use."""
     return cameras.field_quality(_events(spark, data_dir))

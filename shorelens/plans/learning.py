@@ -34,6 +34,13 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(_judged(Catalog(spark, data_dir)))
 
 
+def model_rollout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many past events, and how many alerts, the candidate model would have labelled differently."""
+    catalog = Catalog(spark, data_dir)
+    models = catalog.model("current"), catalog.model("candidate")
+    return evaluation.rollout_impact(catalog.table("camera_events"), catalog.spread("image_files"), *models)
+
+
 def retrain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a classifier from the older reviewed photos, save it, and label the newer photos with the saved model."""
     catalog = Catalog(spark, data_dir)

@@ -20,6 +20,12 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For rows that are read a few times and dropped, compressing costs more than it saves, and so do tiny partitions.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,9 +79,9 @@ def saved(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions inside the block. Lineage is kept, so lost partitions are rebuilt."""
-    rows.persist()
     try:
-        rows.count()
+        with overridden(rows.sparkSession, _BRIEF_CACHE):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

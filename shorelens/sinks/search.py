@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shorelens.functions.once import computed_once
 from shorelens.operators.messages import distinct_messages, with_typed_fields
 from shorelens.schemas import TRACKING_FIELDS
 from shorelens.sinks import http
@@ -57,8 +58,12 @@ def read_bulk_files(spark: SparkSession, export: str) -> DataFrame:
     """The (`doc_id`, `action_line`, `document_line`) of an export."""
     return (
         spark.read.text(export, wholetext=True)
-        .selectExpr(r"explode(regexp_extract_all(value, r'([^\n]++\n[^\n]++)\n', 1)) AS request")
-        .selectExpr(r"substring_index(request, '\n', 1) action_line", r"substring_index(request, '\n', -1) document_line")
+        .select(computed_once(F.split("value", "\n")).alias("lines"))
+        .selectExpr(
+            "filter(lines, (line, index) -> index % 2 = 0 AND line <> '') AS action_line",
+            "filter(lines, (line, index) -> index % 2 = 1) AS document_line",
+        )
+        .selectExpr("inline(arrays_zip(action_line, document_line))")
         .selectExpr("get_json_object(action_line, '$.index._id') AS doc_id", "*")
     )
 

@@ -1,14 +1,13 @@
-"""Keyed, partitioned message logs: Parquet tables, or Kafka where its Spark connector is installed."""
+"""Keyed, partitioned message logs, and their form as Parquet tables. `kafka` has the other form."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators.ordering import KeyedOrder
-from shorelens.schemas import ENVELOPE, MESSAGE_ID
+from shorelens.schemas import ENVELOPE
 from shorelens.storage.tables import BatchTable
 
 
@@ -53,45 +52,3 @@ class TableTopic(BatchTable):
         )
         next_offsets = [start + added.get(partition, 0) for partition, start in enumerate(starts)]
         self.append(messages, batch_id, note={"next_offsets": next_offsets})
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
-@dataclass(frozen=True)
-class KafkaTopic:
-    """A Kafka topic. Writes are at least once, since a replayed batch is sent again.
-
-    `options` go to the connector and must name `kafka.bootstrap.servers`. `encode` adds `message_value` to rows on
-    their way in and `decode` turns it back into columns; `operators.wire` has a pair for each kind of record.
-    """
-
-    spark: SparkSession
-    name: str
-    options: Mapping[str, str] = field(repr=False)
-    encode: Callable[[DataFrame], DataFrame] = _unchanged
-    decode: Callable[[DataFrame], DataFrame] = _unchanged
-
-    def stream(self) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
-        return self.decode(
-            self.spark.readStream.load(format="kafka", **options).selectExpr(
-                "partition AS partition_no",
-                "offset AS log_offset",
-                "timestamp AS appended_at",
-                "CAST(key AS string) AS message_key",
-                "value AS message_value",
-            )
-        )
-
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        # The broker numbers messages as they come, so each key needs one sender. Keyless records have no order.
-        sender = F.coalesce("message_key", F.xxhash64(*order).cast("string"))
-        in_order = self.encode(records).repartition(sender).sortWithinPartitions(*order)
-        in_order.selectExpr("message_key AS key", "message_value AS value").write.save(
-            format="kafka", mode="append", topic=self.name, **self.options
-        )
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.publish(rows, MESSAGE_ID, batch_id)

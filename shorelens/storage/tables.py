@@ -27,11 +27,11 @@ class SnapshotTable:
     def exists(self) -> bool:
         return bool(self._folder.numbered("version"))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Store `rows` as the current version, and return them as stored."""
         name = self._folder.next_version()
         with self._folder.staged(name) as staging:
-            rows.write.parquet(staging.uri)
+            rows.write.partitionBy(*split_by).parquet(staging.uri)
         return self._spark.read.schema(rows.schema).parquet(f"{self._folder.uri}/{name}")
 
     def read(self) -> DataFrame:
@@ -139,6 +139,11 @@ class ShardedTable(_BatchFolders):
             return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self._schema}>>")))
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def superseded(self) -> list[str]:
+        """The batch folders that hold no current rows, which a retention job may clear once their readers are done."""
+        needed = {*self.shards().values(), self.last_batch()}
+        return [f"{self._folder.uri}/batch_id={found}" for found in self.batch_ids() if found not in needed]
+
     def rewrite(self, shards: Collection[int], rows: DataFrame, batch_id: int) -> None:
         """Replace the content of `shards` with `rows`, which may also open new shards."""
         if self.has(batch_id):
@@ -171,7 +176,7 @@ class ShardedTable(_BatchFolders):
         self.merge(changes, batch_id, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
     def add(self, changes: DataFrame, batch_id: int, measures: Mapping[str, str]) -> None:
-        """Fold partial totals into the stored ones. `measures` maps columns to `sum`, `min` or `max`; the rest are keys."""
+        """Fold partial totals into the stored ones. `measures` maps each non-key column to `sum`, `min` or `max`."""
         keys = [name for name in self.columns if name not in measures]
         totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
         self.merge(changes, batch_id, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*totals))

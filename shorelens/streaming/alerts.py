@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.times import WEEK, micros, slot, slot_sql
 from shorelens.operators.cooldown import throttle
+from shorelens.operators.joins import look_up
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
-from shorelens.session import checkpoint
 from shorelens.sources.topics import TableTopic
 from shorelens.storage.tables import BatchTable, ShardedTable
 from shorelens.streaming.job import TopicJob
@@ -63,7 +63,9 @@ class AlertIncidentJob(TopicJob):
         if earliest is None or self.incidents.has(batch_id):
             return
         bursts = messages.groupBy("camera_id", slot("appended_at", self._gap).alias("slot"), "photo").agg(
-            F.expr("min(appended_at) AS first_at"), F.expr("max(appended_at) AS last_at"), F.expr("count(*) AS n_alerts")
+            F.expr("min(appended_at) AS first_at"),
+            F.expr("max(appended_at) AS last_at"),
+            F.expr("count(*) AS n_alerts"),
         )
         self._bursts.append(bursts, batch_id)
 
@@ -86,7 +88,7 @@ class AlertIncidentJob(TopicJob):
             .selectExpr("camera_id", "slot", f"max(opened_at) OVER {in_time} AS started_at")
         )
         return (
-            bursts.join(starts, ["camera_id", "slot"])
+            look_up(bursts, starts, "camera_id", "slot")
             .groupBy("camera_id", "started_at")
             .agg(
                 F.expr("max(last_at) AS ended_at"),
@@ -124,10 +126,16 @@ class AlertCooldownJob(TopicJob):
         keyed = messages.where("message_key IS NOT NULL")
         decided = messages.where("message_key IS NULL").selectExpr("*", "0L AS n_held")
         if self._waits.last_batch() is not None:
-            newest = F.expr("max(struct(appended_at, partition_no, log_offset)) AS last_pass")
-            compared = keyed.join(checkpoint(self._waits.read().groupBy("message_key").agg(newest)), "message_key", "left")
+            compared = look_up(keyed, self._last_passes(keyed), "message_key", how="left")
             too_soon = f"unix_micros(appended_at) - unix_micros(last_pass.appended_at) < {micros(self._period)}"
-            held = compared.where(too_soon).groupBy("message_key", "last_pass").count()
-            decided = decided.unionByName(held.selectExpr("message_key", "last_pass.*", "count AS n_held"))
+            held = compared.where(too_soon).groupBy("last_pass").count()
+            decided = decided.unionByName(held.selectExpr("last_pass.*", "count AS n_held"))
             keyed = compared.where(f"({too_soon}) IS NOT TRUE")
         return decided.unionByName(throttle(keyed, self._period))
+
+    def _last_passes(self, messages: DataFrame) -> DataFrame:
+        """Each camera's last pass, if that is recent enough to hold back any of the `messages`."""
+        since = messages.selectExpr(f"coalesce(min(unix_micros(appended_at)), 0) - {micros(self._period)}").first()[0]
+        recent = self._waits.read().where(f"appended_at > timestamp_micros({since})")
+        newest = F.expr("max(struct(appended_at, partition_no, log_offset, message_key)) AS last_pass")
+        return recent.groupBy("message_key").agg(newest)

@@ -31,7 +31,7 @@ class AlertDeliveryJob(TopicJob):
     partition, which bounds what one task sends, and what is sent twice when an executor is lost.
     """
 
-    def __init__(self, alerts: DataFrame, chat: Chat, transport: Transport, folder: str, wave_size: int = 100_000):
+    def __init__(self, alerts: DataFrame, chat: Chat, transport: Transport, folder: str, wave_size: int = 20_000):
         super().__init__(alerts, folder)
         self._chat = chat
         self._transport = transport
@@ -57,7 +57,8 @@ class AlertDeliveryJob(TopicJob):
         sent_now = Counter(dict(requests.groupBy("partition_no").count().collect()))
 
         waves = self._waves(in_partition.numbered(requests, "place"), max(sent_now.values(), default=0))
-        receipts = reduce(DataFrame.union, [checkpoint(send_photos(wave, self._chat, self._transport)) for wave in waves])
+        sent = [checkpoint(send_photos(wave, self._chat, self._transport)) for wave in waves]
+        receipts = reduce(DataFrame.union, sent)
 
         earlier = ", ".join(f"{partition}, {count}L" for partition, count in sent_before.items())
         send_no = F.expr(f"place + coalesce(try_element_at(CAST(map({earlier}) AS map<int, bigint>), partition_no), 0)")

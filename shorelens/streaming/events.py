@@ -47,7 +47,8 @@ class CameraRegistryJob(AggregationJob):
     def __init__(self, events: DataFrame, folder: str, shards: int = 1):
         report = "struct(reported_at, event_id, location, point.lat, point.lon)"
         cameras = (
-            events.withColumns({"reported_at": parse_time("timestamp"), "point": parse_position("latitude", "longitude")})
+            events.withColumn("reported_at", parse_time("timestamp"))
+            .withColumn("point", parse_position("latitude", "longitude"))
             .groupBy("camera_id")
             .agg(
                 F.expr("count(*) AS n_events"),

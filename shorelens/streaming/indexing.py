@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from shorelens.operators.messages import distinct_messages
 from shorelens.schemas import TRACKING_FIELDS
-from shorelens.session import cached, in_parallel
 from shorelens.sinks.search import DOCUMENT, INDEX_NAME, SearchService, bulk_requests, typed_documents
 from shorelens.storage.tables import BatchTable, UpsertTable
 from shorelens.streaming.job import StreamJob
@@ -31,15 +30,13 @@ class SearchIndexJob(StreamJob):
         self.quality = BatchTable(self.spark, f"{folder}/quality", QUALITY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(typed_documents(distinct_messages(batch, *TRACKING_FIELDS), self._name)) as documents:
-            counts = documents.selectExpr(
-                "count(*) AS n_documents",
-                "count_if(event_time IS NULL) AS n_invalid_time",
-                "count_if(lat IS NULL) AS n_invalid_position",
-            )
-            in_parallel(
-                self.spark, lambda: self.index.append(documents, batch_id), lambda: self.quality.append(counts, batch_id)
-            )
-            if self._service:
-                taken = self._service.load(bulk_requests(documents, self._name))
-                log.info("Batch %d: the search service took %d documents", batch_id, taken)
+        self.index.append(typed_documents(distinct_messages(batch, *TRACKING_FIELDS), self._name), batch_id)
+        counts = self.index.read_batch(batch_id).selectExpr(
+            "count(*) AS n_documents",
+            "count_if(event_time IS NULL) AS n_invalid_time",
+            "count_if(lat IS NULL) AS n_invalid_position",
+        )
+        self.quality.append(counts, batch_id)
+        if self._service:
+            taken = self._service.load(bulk_requests(batch, self._name))
+            log.info("Batch %d: the search service took %d documents", batch_id, taken)

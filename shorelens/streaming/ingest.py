@@ -54,8 +54,8 @@ class SpoolSortJob(StreamJob):
 
     def report(self) -> DataFrame:
         """Where every file is now: those set aside so far, and those still in the input folder."""
-        files = list_files(self._input)
-        listing = pa.table({"file_name": [file.base_name for file in files], "size_bytes": [file.size for file in files]})
+        sizes = {file.base_name: file.size for file in list_files(self._input)}
+        listing = pa.table({"file_name": list(sizes), "size_bytes": list(sizes.values())})
         waiting = self.spark.createDataFrame(listing, "file_name string, size_bytes bigint").selectExpr(
             "*", "'input' AS folder", "string(NULL) AS reason", "0L AS n_events"
         )

@@ -5,6 +5,9 @@ import pytest
 from shorelens.session import build_session
 from tests.support.awkward import write_awkward_catalog
 
+# The tests run thousands of short jobs, which gain nothing from a large heap or from the optimising compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

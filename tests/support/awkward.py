@@ -15,9 +15,12 @@ from tests.support.formats import avro_frame
 from tests.support.rows import add_to_table, at, read_table
 
 CAMERAS = ["busy"] * 5 + ["a", "A", "a ", "", "é", "e\u0301", "\U0001f6a4", "\uffee", "far", "quiet"]
-LOCATIONS = ["Mole", "Mole", " MOLE ", "Cádiz", "Ca\u0301diz", "", "  ", 'a,"b"', "x\ny\r\n", "100% \\", "\u2028\U0001f6a4", "z" * 9000]
+LOCATIONS = ["Mole", "Mole", " MOLE ", "Cádiz", "Cádiz", "", "  "]
+LOCATIONS += ['a,"b"', "x\ny\r\n", "100% \\", " \U0001f6a4", "z" * 9000]
 LABELS = ["trawler"] * 4 + ["ferry", "ferry", "sloop", "Speedboat", "", "goélette", "\U0001f6a4"]
-BAD_TIMES = ["", "null", "2024-02-30T10:00:00Z", "2024-02-05T24:00:00Z", "2024-02-05T10:00:00Z\n", "2024-02-05 10:00:00"]
+BORDER_PERCENTAGES = [0.0, 10.0, 50.0, 100.0, 49.999996]
+BAD_TIMES = ["", "null", "2024-02-30T10:00:00Z", "2024-02-05T24:00:00Z"]
+BAD_TIMES += ["2024-02-05T10:00:00Z\n", "2024-02-05 10:00:00"]
 ODD_POSITIONS = [
     ("0.0", "0.0"),
     ("-0", "-0.0"),
@@ -32,7 +35,8 @@ ODD_POSITIONS = [
     ("1e1", "1"),
     ("", ""),
 ]
-ODD_PATHS = ["", " ", "/", "..", "a.jpg", "/srv/shots", "/srv/shots-old/a.jpg", "../../../x", "./b//c/../d/", "\0", "y" * 300]
+ODD_PATHS = ["", " ", "/", "..", "a.jpg", "/srv/shots", "/srv/shots-old/a.jpg"]
+ODD_PATHS += ["../../../x", "./b//c/../d/", "\0", "y" * 300]
 HEADER = ",".join(EVENT_FIELDS)
 RECORD = "c,l,1,2,t,f"
 ODD_FILES = {
@@ -75,7 +79,8 @@ class _Maker:
         self.files = [file | {"modified_at": self.time()} for file in read_table(sample_folder, "image_files")]
         photo = next(file["content"] for file in self.files if (file["content"] or b"").endswith(b"\xff\xd9"))
         for number, content in enumerate([None, b"", b"no photo", b"no photo", photo[:-2], *[photo] * 12]):
-            self.files.append({"path": f"/srv/shots/odd/{number} é%20[1].jpg", "modified_at": self.time(), "content": content})
+            path = f"/srv/shots/odd/{number} é%20[1].jpg"
+            self.files.append({"path": path, "modified_at": self.time(), "content": content})
         self.paths = [file["path"] for file in self.files]
 
     def tables(self) -> dict[str, list[dict]]:
@@ -109,23 +114,26 @@ class _Maker:
 
     def time(self) -> datetime:
         minutes = self.pick([0, 0, 1, 4]) + 5 * self.random.randrange(-6, 12)
-        return at(days=self.pick([0, 1, 7, 9, 14, 14, 14, 14, 14, 21, 22]), minutes=minutes, microseconds=self.pick([0, 0, 0, 1]))
+        days = self.pick([0, 1, 7, 9, 14, 14, 14, 14, 14, 21, 22])
+        return at(days=days, minutes=minutes, microseconds=self.pick([0, 0, 0, 1]))
 
     def clock(self) -> str:
         time = self.time()
         text = f"{time:%Y-%m-%dT%H:%M:%S}"
         shifted = f"{time - timedelta(hours=3, minutes=30):%Y-%m-%dT%H:%M:%S}-03:30"
-        return self.pick([f"{text}Z"] * 5 + [text, f"{text}.5Z", f"{text}.001+19:00", shifted, f"{time.timestamp():.0f}000", self.pick(BAD_TIMES)])
+        spellings = [text, f"{text}.5Z", f"{text}.001+19:00", shifted, f"{time.timestamp():.0f}000"]
+        return self.pick([f"{text}Z"] * 5 + spellings + [self.pick(BAD_TIMES)])
 
     def position(self) -> tuple[str, str]:
         drifting = f"{self.random.gauss(41.2, 0.03):.4f}", f"{self.random.gauss(-33.6, 0.1):.4f}"
-        return self.pick([("41.2", "-33.6"), ("41.200", "-33.60"), drifting, drifting, drifting, self.pick(ODD_POSITIONS)])
+        return self.pick([("41.2", "-33.6"), ("41.200", "-33.60"), *[drifting] * 3, self.pick(ODD_POSITIONS)])
 
     def event(self) -> dict:
         path = self.pick(self.paths)
         odd_path = self.pick([*ODD_PATHS, path.upper(), path.replace("/shots/", "/shots//"), f"{path}/"])
         source_file = self.pick([self.paths[-1], self.paths[-1], path, path, path, odd_path])
-        return dict(zip(EVENT_FIELDS, [self.pick(CAMERAS), self.pick(LOCATIONS), *self.position(), self.clock(), source_file]))
+        values = [self.pick(CAMERAS), self.pick(LOCATIONS), *self.position(), self.clock(), source_file]
+        return dict(zip(EVENT_FIELDS, values))
 
     def topic(self, count: int, payload) -> list[dict]:
         offsets, messages = {0: -1, 1: 60, 7: 2**33}, []
@@ -143,7 +151,8 @@ class _Maker:
         if self.random.random() < 0.1:
             record["location"] = None if isinstance(definition["fields"][0]["type"], list) else b"\xff\xfe"
         value = avro_frame(schema["schema_id"], definition, record)
-        damaged = [None, b"", value[:4], value[:5], value[:-1], b"\x01" + value[1:], b"\0\xff\xff\xff\xff", value[:5] + b"\xff" * 12, value[:5] + b"\x09" + value[6:]]
+        damaged = [None, b"", value[:4], value[:5], value[:-1], b"\x01" + value[1:], b"\0\xff\xff\xff\xff"]
+        damaged += [value[:5] + b"\xff" * 12, value[:5] + b"\x09" + value[6:]]
         return self.pick([value, value, value, value + b"rest", self.pick(damaged)])
 
     def tracking_record(self) -> dict:
@@ -153,13 +162,15 @@ class _Maker:
             "latitudelongitude": ",".join(self.position()),
             "timestamp": self.clock(),
             "predictionlabel": self.pick(LABELS + ["tug"] * 4 * (location == "")),
-            "probability": self.pick([0.0, 10.0, 50.0, 100.0, 49.999996, self.random.uniform(0, 100), self.random.uniform(0, 100)]),
+            "probability": self.pick([*BORDER_PERCENTAGES, self.random.uniform(0, 100), self.random.uniform(0, 100)]),
         }
 
     def alert(self) -> dict:
-        photo = {"name": self.pick(["speedboat", "", None]), "contents": self.pick([b"a", b"b", b"\xff" * 9000, b"", None])}
+        name = self.pick(["speedboat", "", None])
+        photo = {"name": name, "contents": self.pick([b"a", b"b", b"\xff" * 9000, b"", None])}
         message = {"caption": self.pick([*LOCATIONS, None]), "photo": self.pick([photo] * 9 + [None])}
-        return {"message_type": self.pick(["PHOTO"] * 9 + ["photo"]), "photo_message": self.pick([message] * 9 + [None])}
+        message_type = self.pick(["PHOTO"] * 9 + ["photo"])
+        return {"message_type": message_type, "photo_message": self.pick([message] * 9 + [None])}
 
     def scores(self) -> list | None:
         vector = [self.random.uniform(0, 0.02) for _ in range(32)]
@@ -170,8 +181,12 @@ class _Maker:
     def frames(self) -> list[dict]:
         shapes = [(1, 1), (1, 2), (5, 3), (7, 230), (460, 2)]
         frames = [(height, width, self.random.choices(range(256), k=3 * height * width)) for height, width in shapes]
-        frames += [(0, 0, []), (-1, -1, [1, 2, 3]), (1, 1, None), (1, 1, [1, None, 3]), (1, 1, [None] * 3), (2**31 - 1, 2**31 - 1, [1, 2, 3])]
-        return [dict(zip(("frame_id", "height", "width", "pixels"), (number, *frame))) for number, frame in enumerate(frames)]
+        frames += [(0, 0, []), (-1, -1, [1, 2, 3]), (1, 1, None), (1, 1, [1, None, 3]), (1, 1, [None] * 3)]
+        frames.append((2**31 - 1, 2**31 - 1, [1, 2, 3]))
+        return [
+            {"frame_id": number, "height": height, "width": width, "pixels": pixels}
+            for number, (height, width, pixels) in enumerate(frames)
+        ]
 
     def spool_files(self) -> list[dict]:
         def field(value: str) -> str:
@@ -182,6 +197,7 @@ class _Maker:
             names = self.random.sample(EVENT_FIELDS, len(EVENT_FIELDS))
             events = [self.event() for _ in range(100 if number == 0 else 10)]
             records = [names, *([event[name] for name in names] for event in events)]
-            contents[f"{number}.csv"] = self.pick(["\n", "\r\n"]).join(",".join(map(field, record)) for record in records)
+            line_end = self.pick(["\n", "\r\n"])
+            contents[f"{number}.csv"] = line_end.join(",".join(map(field, record)) for record in records)
         contents["again.csv"] = contents["1.csv"]
         return [{"file_name": name, "modified_at": self.time(), "content": text} for name, text in contents.items()]

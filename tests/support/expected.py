@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shorelens.schemas import EVENT_FIELDS
+from shorelens.schemas import EVENT_FIELDS, MESSAGE_ID
 from tests.support.formats import avro_record, csv_records, jpeg_pixels, resized
 from tests.support.rows import read_table
 
@@ -71,7 +71,7 @@ def decoded_messages(folder: str) -> list[dict]:
         return {"status": "ok", "schema_id": schema_id, **pick(record, *EVENT_FIELDS)}
 
     return [
-        pick(row, "partition_no", "log_offset", "message_key") | dict.fromkeys(EVENT_FIELDS) | decode(row["message_value"])
+        pick(row, *MESSAGE_ID, "message_key") | dict.fromkeys(EVENT_FIELDS) | decode(row["message_value"])
         for row in messages(folder, "event_messages")
     ]
 

@@ -16,7 +16,7 @@ def convolutional_weights(n_classes: int, seed: int = 0) -> dict[str, np.ndarray
     }
 
 
-def convolutional_network(weights: dict[str, np.ndarray], batch: int | str = "n", channels_first: bool = False) -> bytes:
+def convolutional_network(weights: dict, batch: int | str = "n", channels_first: bool = False) -> bytes:
     """Two strided convolutions, global pooling and a softmax over the classes, for 224 x 224 images."""
     nodes = [
         _node("Transpose", ["input"], "planes", perm=[0, 1, 2, 3] if channels_first else [0, 3, 1, 2]),

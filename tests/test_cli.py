@@ -41,7 +41,8 @@ def test_the_running_system_alerts_on_a_dropped_file_and_stops_on_sigterm(spark,
     finished = threading.Event()
     threading.Thread(target=drop_wait_and_stop).start()
     try:
-        main(["watch", "--spool", str(tmp_path), "--data", tiny_dir, "--state", f"{tmp_path}/state", "--interval", "1 second"])
+        folders = ["--spool", str(tmp_path), "--data", tiny_dir, "--state", f"{tmp_path}/state"]
+        main(["watch", *folders, "--interval", "1 second"])
     finally:
         finished.set()
     (transcript,) = (tmp_path / "state/chat").iterdir()
@@ -50,7 +51,8 @@ def test_the_running_system_alerts_on_a_dropped_file_and_stops_on_sigterm(spark,
 
 
 @pytest.mark.parametrize(
-    ("command", "table"), [(["detect"], "alerts"), (["deliver"], "log"), (["index"], "index"), (["monitor", "surges"], "periods")]
+    ("command", "table"),
+    [(["detect"], "alerts"), (["deliver"], "log"), (["index"], "index"), (["monitor", "surges"], "periods")],
 )
 def test_single_jobs_work_off_their_backlog(spark, tiny_dir, tmp_path, command, table):
     main([*command, "--data", tiny_dir, "--state", str(tmp_path), "--once"])

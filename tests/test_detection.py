@@ -113,7 +113,7 @@ def test_a_stop_between_the_two_writes_loses_and_repeats_no_message(spark, catal
     ]
     wanted = [
         pick(row, *MESSAGE_ID)
-        | {"outcome": expected.verdict(awkward_dir, row["source_file"]).outcome if row["status"] == "ok" else row["status"]}
+        | {"outcome": expected.verdict(awkward_dir, row["source_file"])[0] if row["status"] == "ok" else row["status"]}
         for row in expected.decoded_messages(awkward_dir)
     ]
     assert_same_rows(found, [row for row in wanted if row["outcome"] != "missing"])
@@ -146,7 +146,8 @@ def test_whole_system_from_files_to_chat_and_index_across_a_crash(spark, catalog
     def run() -> CoastWatch:
         detector = Detector(ImageFolder(f"{tmp_path}/photos", "/srv/shots"), catalog.model())
         chat, transport = Chat("watch"), FolderTransport(f"{tmp_path}/chat")
-        return CoastWatch(spark, SpoolFolders.under(str(tmp_path)), detector, chat, transport, f"{tmp_path}/state").run()
+        spool = SpoolFolders.under(str(tmp_path))
+        return CoastWatch(spark, spool, detector, chat, transport, f"{tmp_path}/state").run()
 
     write_files(catalog.table("image_files").selectExpr("substr(path, 12) file_name", "content"), f"{tmp_path}/photos")
     write_files(catalog.table("spool_files").where("file_name < '2'"), f"{tmp_path}/input")

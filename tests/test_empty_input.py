@@ -13,7 +13,8 @@ ROWS_WITHOUT_INPUT = {"alert_threshold_curve": 21, "load_labels": 63}
 def empty_dir(spark, tiny_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
-        add_to_table(folder, name, read_table(tiny_dir, name) if name in ("classifier_models", "writer_schemas") else [])
+        is_feed = name not in ("classifier_models", "writer_schemas")
+        add_to_table(folder, name, [] if is_feed else read_table(tiny_dir, name))
     return str(folder)
 
 

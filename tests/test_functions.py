@@ -52,7 +52,8 @@ def test_calendar_is_utc_also_before_1970(evaluate):
 def test_negative_spans_are_floored(evaluate):
     start = datetime(2024, 2, 5, tzinfo=UTC)
     pairs = [(start, start + timedelta(microseconds=span)) for span in (1999, -1, -1000)]
-    assert evaluate(times.elapsed("a", "b", timedelta(milliseconds=1)), pairs, "a timestamp, b timestamp") == [1, -1, -1]
+    milliseconds = times.elapsed("a", "b", timedelta(milliseconds=1))
+    assert evaluate(milliseconds, pairs, "a timestamp, b timestamp") == [1, -1, -1]
 
 
 def test_positions_are_plain_decimals_in_range(evaluate):

@@ -28,7 +28,8 @@ def decode(spark, contents: list[bytes]) -> list[dict | None]:
 
 def test_decoding_is_close_to_exact_arithmetic(spark, data_dir):
     rows, exact = rows_of(plans.decode_images(spark, data_dir)), expected.pictures(data_dir)
-    assert {row["path"]: row["decodable"] for row in rows} == {path: path in exact for path in expected.photos(data_dir)}
+    assert sorted(row["path"] for row in rows) == sorted(expected.photos(data_dir))
+    assert {row["path"] for row in rows if row["decodable"]} == exact.keys()
     errors = np.concatenate([abs(pixels_of(row) - exact[row["path"]]).ravel() for row in rows if row["decodable"]])
     assert errors.max() <= 3 and errors.mean() <= 1
     assert {row["source_channels"] for row in rows} == {None, 1, 3}
@@ -43,12 +44,22 @@ def test_subsampled_progressive_and_grey_files_decode(spark):
     assert grey["source_channels"] == 1 and abs(pixels_of(grey) - (100 + x)[..., None]).max() < 3
 
 
+def test_an_embedded_colour_profile_is_ignored(spark):
+    photo = jpeg_file(spark, np.full((8, 8, 3), (200, 100, 50)))
+    colours = spark._jvm.java.awt.color
+    profile = b"ICC_PROFILE\0\1\1" + colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData()
+    segment = b"\xff\xe2" + (len(profile) + 2).to_bytes(2) + profile
+    plain, profiled = decode(spark, [photo, photo[:20] + segment + photo[20:]])
+    assert plain == profiled
+
+
 def test_damaged_files_are_undecodable_and_do_not_affect_the_next(spark):
     photo = jpeg_file(spark, np.full((8, 8, 3), (200, 100, 50)))
     size_at = photo.index(b"\xff\xc0") + 5
     # Made-up damage: other formats, cuts, markers around nothing, and a header that claims 65,000 x 65,000 pixels.
     damaged = [None, b"", b"text", jpeg_file(spark, np.zeros((8, 8)), kind="png"), photo[:-2], b"\xff\xd8\xff\xd9"]
     damaged += [b"\xff\xd8 no image \xff\xd9", photo[:size_at] + b"\xfd\xe8\xfd\xe8" + photo[size_at + 4 :]]
+    damaged.append(jpeg_file(spark, np.arange(64 * 64).reshape(64, 64))[:-200] + b"\xff\xd9")
     first, *rest, last = decode(spark, [photo, *damaged, photo])
     assert rest == [None] * len(damaged)
     assert first == last and pixels_of(first)[0, 0].tolist() == [200, 100, 50]
@@ -59,7 +70,8 @@ def test_damaged_files_are_undecodable_and_do_not_affect_the_next(spark):
 )
 def test_whole_tensors_take_their_size_mean_and_scale_as_parameters(spark, row, wanted):
     frames = spark.createDataFrame([(1, 1, len(row), np.repeat(row, 3).tolist())], TABLES["pixel_frames"])
-    tensor = images.with_tensor(images.sound_frames(frames), Preprocessing(2, len(wanted), mean=10, scale=2)).first().tensor
+    preprocessing = Preprocessing(2, len(wanted), mean=10, scale=2)
+    tensor = images.with_tensor(images.sound_frames(frames), preprocessing).first().tensor
     assert tensor == np.repeat([(value - 10) / 2 for value in wanted * 2], 3).tolist()
 
 
@@ -107,7 +119,8 @@ def test_classified_store(spark, data_dir):
             return dict(path=path, status="undecodable", label_id=None, label=None, probability=None)
         label = expected.verdict(data_dir, path).label
         status = "no_label" if label is None else "ok"
-        return dict(path=path, status=status, label_id=int(vector.argmax()), label=label, probability=100 * vector.max())
+        best = int(vector.argmax())
+        return dict(path=path, status=status, label_id=best, label=label, probability=100 * vector[best])
 
     wanted = map(classified, expected.photos(data_dir))
     assert_same_rows(plans.classify_images(spark, data_dir), wanted, DECODER_TOLERANCE)

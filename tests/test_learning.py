@@ -29,7 +29,8 @@ def test_retrained_classifier_labels_unseen_photos(spark, request, folder, accur
     truths = expected.truths(read_table(folder, "image_reviews"))
     whole = [file for file in read_table(folder, "image_files") if (file["content"] or b"").endswith(b"\xff\xd9")]
     rows = rows_of(learning.retrain_classifier(spark, folder))
-    assert sorted(row["path"] for row in rows) == sorted(file["path"] for file in whole if file["modified_at"] >= CUTOFF)
+    new_paths = [file["path"] for file in whole if file["modified_at"] >= CUTOFF]
+    assert sorted(row["path"] for row in rows) == sorted(new_paths)
     n_train = sum(file["modified_at"] < CUTOFF and file["path"] in truths for file in whole)
     assert all(row["n_train"] == n_train and 0 < row["probability"] <= 100 for row in rows)
     assert np.mean([row["label"] == truths[row["path"]] for row in rows if row["path"] in truths]) >= accuracy
@@ -42,6 +43,19 @@ def test_reviews_of_new_photos_do_not_reach_the_classifier(spark, sample_dir, tm
     assert_same_rows(learning.retrain_classifier(spark, blind), rows, tolerance=1e-4)
 
 
+def test_rollout_impact(spark, data_dir):
+    paths = defaultdict(list)
+    for path in (event["source_file"] for event in read_table(data_dir, "camera_events")):
+        if path in expected.photos(data_dir):
+            paths[tuple(expected.verdict(data_dir, path, name).label for name in ("current", "candidate"))].append(path)
+    result = learning.model_rollout_impact(spark, data_dir)
+    wanted = [
+        (old, new, len(set(named)), len(named), len(named) * ((new == "speedboat") - (old == "speedboat")))
+        for (old, new), named in paths.items()
+    ]
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in wanted])
+
+
 def test_one_example_is_enough_to_train(spark, tiny_dir):
     photo = expected.photos(tiny_dir)[next(iter(expected.pictures(tiny_dir)))]
     examples = spark.createDataFrame([(photo, "tug"), (None, "ferry")], "content binary, true_label string")
@@ -80,7 +94,8 @@ def test_a_saved_filter_rates_vectors_of_any_length(spark):
 
 def test_calibration_is_the_isotonic_fit(spark, data_dir):
     counts = "least(floor(greatest(probability, 0)), 100)::INT band, count(*) n_images"
-    bands = run_sql(data_dir, with_views(f"SELECT {counts}, count(*) FILTER (label = true_label) n_correct FROM judged GROUP BY 1"))
+    correct = "count(*) FILTER (label = true_label) n_correct"
+    bands = run_sql(data_dir, with_views(f"SELECT {counts}, {correct} FROM judged GROUP BY 1"))
     bands.sort(key=lambda band: band["band"])
 
     def share(first: int, last: int) -> float:
@@ -88,14 +103,16 @@ def test_calibration_is_the_isotonic_fit(spark, data_dir):
         return 100 * sum(band["n_correct"] for band in pooled) / sum(band["n_images"] for band in pooled)
 
     for index, band in enumerate(bands):
-        band["calibrated"] = max(min(share(first, last) for last in range(index, len(bands))) for first in range(index + 1))
+        firsts, lasts = range(index + 1), range(index, len(bands))
+        band["calibrated"] = max(min(share(first, last) for last in lasts) for first in firsts)
     assert_same_rows(learning.calibrate_probabilities(spark, data_dir), bands)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_forecast_beats_last_week_without_seeing_the_future(spark, request, tmp_path, folder):
     folder = request.getfixturevalue(folder)
-    counts = Counter((row["locationname"], row["appended_at"].date()) for row in expected.messages(folder, "tracking_records"))
+    messages = expected.messages(folder, "tracking_records")
+    counts = Counter((row["locationname"], row["appended_at"].date()) for row in messages)
     rows, week = rows_of(learning.traffic_forecast(spark, folder)), timedelta(weeks=1)
     assert_same_rows(
         [pick(row, "locationname", "day", "n_actual", "n_week_before") for row in rows],
@@ -105,7 +122,8 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, request, tmp_
             for day in (CUTOFF.date() + timedelta(days) for days in range(7))
         ],
     )
-    error, naive_error = (sum(abs(row[name] - row["n_actual"]) for row in rows) for name in ("forecast", "n_week_before"))
+    error = sum(abs(row["forecast"] - row["n_actual"]) for row in rows)
+    naive_error = sum(abs(row["n_week_before"] - row["n_actual"]) for row in rows)
     assert error <= 0.8 * naive_error
 
     blind = copy_catalog(folder, tmp_path, tracking_records=lambda row: row["appended_at"] < CUTOFF)
@@ -114,9 +132,10 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, request, tmp_
 
 
 def test_few_positions_each_get_their_own_base(spark):
-    spots = spark.createDataFrame([(10.0, 179.0, 3), (-5.0, 1.0, 1), (10.0, -179.0, 2)], "lat double, lon double, n_alerts long")
+    rows = [(10.0, 179.0, 3), (-5.0, 1.0, 1), (10.0, -179.0, 2)]
+    spots = spark.createDataFrame(rows, "lat double, lon double, n_alerts long")
     bases = place_bases(spots).orderBy("base_no").collect()
-    assert np.array(bases) == pytest.approx(np.array([(1, -5, 1, 1, 0), (2, 10, -179, 2, 0), (3, 10, 179, 3, 0)]), abs=1e-6)
+    assert np.allclose(bases, [(1, -5, 1, 1, 0), (2, 10, -179, 2, 0), (3, 10, 179, 3, 0)], rtol=0, atol=1e-6)
 
 
 def test_bases_converge_from_a_poor_start(spark):

@@ -60,7 +60,8 @@ def test_tracks(spark, data_dir):
 
 def test_coverage_zones(spark, data_dir):
     last = "row_number() OVER (PARTITION BY camera_id ORDER BY received_at DESC, event_id DESC) = 1"
-    cameras = run_sql(data_dir, with_views(f"SELECT camera_id, lat, lon FROM typed_events WHERE lat NOTNULL QUALIFY {last}"))
+    positions = f"SELECT camera_id, lat, lon FROM typed_events WHERE lat IS NOT NULL QUALIFY {last}"
+    cameras = run_sql(data_dir, with_views(positions))
     wanted = [
         camera | {"zone_id": min(member["camera_id"] for member in zone), "zone_size": len(zone)}
         for zone in components(cameras, are_near(cameras, 5))
@@ -70,7 +71,8 @@ def test_coverage_zones(spark, data_dir):
 
 
 def hotspots_by_pairs(folder: str, min_alerts: int) -> list[dict]:
-    spots = run_sql(folder, with_views("SELECT min(event_id) spot_id, lat, lon, count(*) n_alerts FROM sightings GROUP BY ALL"))
+    by_position = "SELECT min(event_id) spot_id, lat, lon, count(*) n_alerts FROM sightings GROUP BY ALL"
+    spots = run_sql(folder, with_views(by_position))
     near = are_near(spots, 3)
     n_nearby = near @ [spot["n_alerts"] for spot in spots]
     is_core = n_nearby >= min_alerts
@@ -114,9 +116,11 @@ def test_a_crowd_is_counted_exactly_with_far_fewer_rows_than_pairs(spark):
 def test_components_of_long_chains_and_a_star(spark, max_links_per_task):
     nodes = random.Random(0).sample(range(10_000), 1500)
     groups = [nodes[:700], nodes[700:1000], nodes[1000:1499], nodes[1499:]]
-    links = [*zip(groups[0], groups[0][1:]), *zip(groups[1][1:], groups[1]), *((groups[2][0], node) for node in groups[2])]
+    chain, reversed_chain, star, _ = groups
+    links = [*zip(chain, chain[1:]), *zip(reversed_chain[1:], reversed_chain), *((star[0], node) for node in star)]
     rows = spark.createDataFrame([(node,) for node in nodes], "node bigint")
-    found = with_component(rows, "node", spark.createDataFrame(links, "a bigint, b bigint"), max_links_per_task).toPandas()
+    graph = spark.createDataFrame(links, "a bigint, b bigint")
+    found = with_component(rows, "node", graph, max_links_per_task).toPandas()
     assert sorted(found.groupby("component")["node"].apply(sorted)) == sorted(map(sorted, groups))
 
 

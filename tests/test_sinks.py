@@ -11,13 +11,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from shorelens.operators import wire
 from shorelens.plans import feeds
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.sinks import http, search
 from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, TelegramTransport
 from shorelens.sources.catalog import Catalog
-from shorelens.sources.topics import KafkaTopic
+from shorelens.sources.kafka import KafkaTopics
 from shorelens.streaming.delivery import AlertDeliveryJob
 from tests.support import expected
 from tests.support.rows import assert_same_rows, rows_of
@@ -46,12 +45,14 @@ def test_alerts_go_out_in_order_per_camera_across_waves_and_after_an_outage(spar
     requests = [json.loads(line) for file in transcripts for line in file.read_text().splitlines()]
     sent = [log.pop(request["request_id"]) for request in requests]
     assert max(row["send_no"] for row in sent) > 30
-    assert [(request["chat_id"], request["caption"]) for request in requests] == [("-100", row["caption"]) for row in sent]
+    assert [request["caption"] for request in requests] == [row["caption"] for row in sent]
+    assert {request["chat_id"] for request in requests} == {CHAT.chat_id}
     for lane in {(row["partition_no"], row["message_key"]) for row in sent}:
         offsets = [row["log_offset"] for row in sent if (row["partition_no"], row["message_key"]) == lane]
         assert offsets == sorted(offsets)
     assert {row["status"] for row in log.values()} == {"rejected"}
-    assert_same_rows(job.quarantine.read().select(*MESSAGE_ID), [expected.pick(row, *MESSAGE_ID) for row in log.values()])
+    rejected = [expected.pick(row, *MESSAGE_ID) for row in log.values()]
+    assert_same_rows(job.quarantine.read().select(*MESSAGE_ID), rejected)
 
 
 def test_telegram_gets_the_whole_photo_and_the_whole_caption():
@@ -129,14 +130,8 @@ def test_kafka_topics_map_to_the_connectors_columns_and_options(spark, tiny_dir,
     monkeypatch.setattr(DataFrameWriter, "save", save)
     monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: calls.append(options) or broker[0])
     catalog, servers = Catalog(spark, tiny_dir), {"kafka.bootstrap.servers": "broker.example:9092"}
-    schema, records = catalog.registry().find(wire.TRACKING_SUBJECT), catalog.table("tracking_records")
-    topic = KafkaTopic(
-        spark,
-        "tracking",
-        servers,
-        encode=lambda rows: wire.encode_tracking(rows, schema),
-        decode=lambda rows: wire.decode_tracking(rows, [schema]),
-    )
+    records = catalog.table("tracking_records")
+    topic = KafkaTopics.connect(spark, ["events", "alerts", "tracking"], servers, catalog.registry()).tracking
     topic.append(records, batch_id=0)
     kept = ("message_key", *TRACKING_FIELDS)
     assert_same_rows(topic.stream().select(*records.columns).select(*kept), rows_of(records.select(*kept)))

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -108,6 +110,17 @@ def test_orphans_are_named_by_no_feed(spark, sample_dir):
     )
 
 
+def test_repeated_uploads_point_to_the_first(spark, data_dir):
+    n_events = Counter(event["file_name"] for event in expected.spooled_events(data_dir))
+    originals, wanted = {}, []
+    for file in sorted(read_table(data_dir, "spool_files"), key=itemgetter("modified_at", "file_name")):
+        name = file["file_name"]
+        if n_events[name] and (original := originals.setdefault(file.pop("content"), name)) != name:
+            wanted.append(file | {"original_name": original, "n_events": n_events[name]})
+    assert wanted
+    assert_same_rows(health.repeated_spool_uploads(spark, data_dir), wanted)
+
+
 def test_ingest_publishes_sound_files_and_sets_every_file_aside(spark, data_dir, tmp_path):
     files = {file["file_name"]: file["content"] for file in read_table(data_dir, "spool_files")}
     job = SpoolIngestJob(spark, drop(tmp_path, files), str(tmp_path / "job"), max_batch_files=120).run()

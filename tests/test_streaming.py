@@ -37,17 +37,23 @@ def delivery(alerts: DataFrame, folder: str) -> AlertDeliveryJob:
 CASES = {
     "alert_delivery_job": Case(["alert_records"], delivery, lambda job: job.log.read(), "log", ("log_offset",)),
     "search_index_job": Case(["tracking_records"], SearchIndexJob, lambda job: job.index.read(), "quality"),
-    "stream_hourly_statistics": Case(["tracking_records"], HourlyStatisticsJob, HourlyStatisticsJob.statistics, "ledger"),
+    "stream_hourly_statistics": Case(["tracking_records"], HourlyStatisticsJob, lambda job: job.statistics(), "ledger"),
     "stream_alert_surges": Case(["alert_records"], AlertSurgeJob, AlertSurgeJob.surges, "periods"),
     "stream_alert_incidents": Case(["alert_records"], AlertIncidentJob, lambda job: job.incidents.read(), "incidents"),
     "stream_alert_cooldown": Case(
         ["alert_records"], AlertCooldownJob, AlertCooldownJob.passes, "passed", ("appended_at", *MESSAGE_ID)
     ),
     "stream_distinct_events": Case(
-        ["camera_events"], DistinctEventsJob, lambda job: job.table.read(), "first_arrivals", ("received_at", "event_id")
+        ["camera_events"],
+        DistinctEventsJob,
+        lambda job: job.table.read(),
+        "first_arrivals",
+        ("received_at", "event_id"),
     ),
     "stream_camera_registry": Case(["camera_events"], CameraRegistryJob, lambda job: job.table.read(), "cameras"),
-    "stream_wait_for_image": Case(["camera_events", "image_files"], ImageWaitJob, ImageWaitJob.final_outcomes, "outcomes"),
+    "stream_wait_for_image": Case(
+        ["camera_events", "image_files"], ImageWaitJob, ImageWaitJob.final_outcomes, "outcomes"
+    ),
 }
 
 

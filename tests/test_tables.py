@@ -62,6 +62,8 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, pairs, tmp_path
         table.add(pairs((11, 5), (25, 5)), 2, {"value": "sum"})
     assert content(table) == [(-1, 1), (11, 6), (12, 1), (25, 5)]
     assert table.shards() == {-1: 0, 1: 2, 2: 2}
+    table.upsert(pairs((-1, 7)), 3, ["key"])
+    assert content(table)[0] == (-1, 7) and table.superseded() == [f"file:{tmp_path}/batch_id=0"]
     with pytest.raises(ValueError, match="too late"):
         table.upsert(pairs((1, 1)), 1, ["key"])
 
@@ -69,7 +71,8 @@ def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, pairs, tmp_path
 def test_offsets_continue_from_batch_to_batch(spark, tmp_path):
     topic = TableTopic(spark, str(tmp_path), "id bigint", partitions=2)
     for batch_id in (0, 1, 1):
-        topic.publish(spark.range(50 * batch_id, 50 * batch_id + 50).selectExpr("id", "'c' message_key"), ["id"], batch_id)
+        records = spark.range(50 * batch_id, 50 * batch_id + 50).selectExpr("id", "'c' AS message_key")
+        topic.publish(records, ["id"], batch_id)
     assert sorted(topic.read().select("log_offset", "id").collect()) == [(number, number) for number in range(100)]
 
 
