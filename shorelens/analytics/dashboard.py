@@ -68,13 +68,15 @@ def hourly_histogram(records: DataFrame) -> DataFrame:
         .groupBy("predictionlabel", "hour")
         .agg(F.expr("count(*) AS n"), F.expr("avg(probability) AS mean"))
         .selectExpr("*", f"coalesce(lead(hour) OVER ({in_time}) - 1, hour) AS last_empty_hour")
-        .selectExpr("* EXCEPT (hour)", "posexplode(sequence(hour, last_empty_hour)) AS (hours_since, hour)")
-        .selectExpr("*", "if(hours_since = 0, n, 0) AS n_records")
+        # A wrong clock can open a gap of centuries, so it is filled a thousand hours at a time.
+        .selectExpr("* EXCEPT (hour)", "hour AS busy_hour", "explode(sequence(hour, last_empty_hour, 1000)) AS start")
+        .selectExpr("*", "explode(sequence(start, least(start + 999, last_empty_hour))) AS hour")
+        .selectExpr("*", "if(hour = busy_hour, n, 0) AS n_records")
         .selectExpr(
             "predictionlabel",
             "timestamp_seconds(hour * 3600) AS hour_start",
             "n_records",
-            "if(hours_since = 0, mean, NULL) AS mean_probability",
+            "if(hour = busy_hour, mean, NULL) AS mean_probability",
             f"sum(n_records) OVER ({in_time} ROWS 23 PRECEDING) AS n_last_24h",
         )
     )

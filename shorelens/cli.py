@@ -149,7 +149,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build_jar(spark: SparkSession, options: argparse.Namespace) -> None:
     jar = build_jar(spark)
     with Path(options.path).open("xb") as file:
-        file.write(jar)
+        file.write(jar.read_bytes())
 
 
 def _run(job: StreamJob, options: argparse.Namespace) -> None:

@@ -4,10 +4,7 @@ Spark's image source uses the JDK's codec, but only on files named by path. `Jpe
 for a binary column. It is compiled on first use, unless a jar from `build_jar` is already on the class path.
 """
 
-import io
 import os
-import shutil
-import subprocess
 import threading
 import uuid
 import zipfile
@@ -19,9 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.session import work_folder
-from shorelens.storage.folders import Folder
-
 PICTURE = "struct<height: int, width: int, source_channels: int, pixels: binary>"
 
 _FUNCTION = "shorelens_decode_jpeg"
@@ -44,33 +38,36 @@ def decode_jpeg(spark: SparkSession, content: str) -> Column:
     return F.expr(f"{_FUNCTION}({content})")
 
 
-def build_jar(spark: SparkSession) -> bytes:
-    """Compile the decoder against the running Spark. Only this machine needs a JDK; executors do not."""
-    java_home = spark._jvm.System.getProperty("java.home")
-    compiler = shutil.which("javac", path=f"{java_home}/bin") or shutil.which("javac")
-    if compiler is None:
-        raise RuntimeError("Decoding JPEG needs javac, or the jar from `shorelens build-jar` passed with --jars")
-    class_path = spark._jvm.System.getProperty("java.class.path").split(os.pathsep)
-    needed = [entry for entry in class_path if "spark-sql-api" in entry or "scala-library" in entry] or class_path
+def build_jar(spark: SparkSession) -> Path:
+    """Compile the decoder against the running Spark. Only this machine needs a JDK; executors do not.
 
+    The jar lies among the application's own files, from where Spark serves it to executors for as long as it runs.
+    """
+    java = spark._jvm
+    if java.javax.tools.ToolProvider.getSystemJavaCompiler() is None:
+        raise RuntimeError("Decoding JPEG needs a JDK, or the jar from `shorelens build-jar` passed with --jars")
     build = Path(SparkFiles.getRootDirectory(), f"jpeg-{uuid.uuid4().hex}")
     build.mkdir()
-    (build / _SOURCE).write_bytes(resources.files(__package__).joinpath(_SOURCE).read_bytes())
-    options = ["-J-XX:TieredStopAtLevel=1", "-proc:none", "-cp", os.pathsep.join(needed), "-d", "."]
-    subprocess.run([compiler, *options, _SOURCE], cwd=build, check=True)
+    source, jar = build / _SOURCE, build / f"shorelens-{build.name}.jar"
+    source.write_bytes(resources.files(__package__).joinpath(_SOURCE).read_bytes())
+
+    class_path = java.System.getProperty("java.class.path").split(os.pathsep)
+    needed = [entry for entry in class_path if "spark-sql-api" in entry or "scala-library" in entry] or class_path
+    options = ["-proc:none", "-cp", os.pathsep.join(needed), "-d", str(build), str(source)]
+    arguments = spark.sparkContext._gateway.new_array(java.String, len(options))
+    arguments[:] = options
+    if java.com.sun.tools.javac.Main.compile(arguments) != 0:
+        raise RuntimeError(f"Could not compile {_SOURCE}; the compiler's messages are on standard error")
 
-    jar = io.BytesIO()
-    with zipfile.ZipFile(jar, "w") as archive:
+    with zipfile.ZipFile(jar, "x") as archive:
         for compiled in build.rglob("*.class"):
             archive.write(compiled, compiled.relative_to(build))
-    return jar.getvalue()
+    return jar
 
 
 def _register(spark: SparkSession) -> None:
     try:
         spark.udf.registerJavaFunction(_FUNCTION, _CLASS, PICTURE)
     except AnalysisException:
-        folder = Folder(spark, work_folder(spark, "jpeg"))
-        folder.write("shorelens-jpeg.jar", build_jar(spark))
-        spark.sql(f'ADD JAR "{folder.uri}/shorelens-jpeg.jar"')
+        spark.sql(f'ADD JAR "{build_jar(spark).as_uri()}"')
         spark.udf.registerJavaFunction(_FUNCTION, _CLASS, PICTURE)

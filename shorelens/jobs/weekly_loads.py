@@ -83,7 +83,8 @@ class DailyRollup(WeeklyLoaded):
     """Totals per day of event time, location and label. A load rewrites only the weeks that its records fall in."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = ShardedTable(spark, path, DAILY_TOTALS, shard="unix_date(trunc(day, 'week'))")
+        # Camera clocks may name any week, so shards wrap around.
+        self.table = ShardedTable(spark, path, DAILY_TOTALS, shard="pmod(unix_date(trunc(day, 'week')), 256)")
 
     def totals(self) -> DataFrame:
         totals = self.table.read().withColumn("sum_probability", F.expr("sum_probability / n_records"))

@@ -30,19 +30,21 @@ class CellMeans(Preprocessing):
 
     def converter(self) -> Callable[[pa.Array], np.ndarray]:
         @lru_cache
-        def pooling(size: int, target: int) -> np.ndarray:
+        def pooling(size: int, target: int) -> tuple[np.ndarray, np.ndarray]:
+            """The indexes that the resize reads on one axis, and their share in each cell."""
             low, high, weight = sample_points(size, target)
             cell, shares = np.arange(target) * GRID // target, np.zeros((GRID, size))
             np.add.at(shares, (cell, low), 1 - weight)
             np.add.at(shares, (cell, high), weight)
-            return (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+            read = np.union1d(low, high)
+            return read, (shares[:, read] / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
         def convert(pictures: pa.Array) -> np.ndarray:
             means = np.empty((len(pictures), GRID, GRID, 3), np.float32)
             for cells, pixels in zip(means, pixel_arrays(pictures)):
-                height, width, _ = pixels.shape
-                bands = pooling(height, self.height) @ pixels.reshape(height, -1)
-                cells[:] = pooling(width, self.width) @ bands.reshape(GRID, width, 3)
+                (rows, down), (columns, across) = map(pooling, pixels.shape, (self.height, self.width))
+                bands = down @ pixels.take(rows, axis=0).take(columns, axis=1).reshape(len(rows), -1)
+                cells[:] = across @ bands.reshape(GRID, -1, 3)
             return (means.reshape(-1, N_FEATURES) - self.mean) / self.scale
 
         return convert

@@ -19,20 +19,29 @@ _PERIODS_PER_BLOCK = 6
 def throttle(messages: DataFrame, period: timedelta) -> DataFrame:
     """The keyed messages that come at least `period` after the last passed one, each with `n_held` on its account."""
     nodes = checkpoint(_successors(messages, micros(period)))
-    while not (frontier := nodes.where("passes AND next_at IS NOT NULL")).isEmpty():
-        reached = frontier.selectExpr("message_key", "next_at AS at", "true AS is_reached")
-        jumps = nodes.where("next_at IS NOT NULL").selectExpr("message_key", "at AS via", "next_at AS jump_to")
-        nodes = saved(
-            # An instant without a successor looks itself up and finds nothing; null keys would meet in one task.
-            nodes.selectExpr("* EXCEPT (next_at)", "coalesce(next_at, at) AS via")
-            .join(reached, ["message_key", "at"], "left")
-            .join(jumps, ["message_key", "via"], "left")
-            .withColumns({"passes": F.expr("passes OR is_reached IS NOT NULL"), "next_at": F.col("jump_to")})
-            .drop("via", "is_reached", "jump_to")
-        )
+    while not nodes.where("passes AND next_at IS NOT NULL").isEmpty():
+        nodes = saved(_double(nodes))
     return nodes.where("passes").selectExpr("first.*", "message_key", "timestamp_micros(at) AS appended_at", "n_held")
 
 
+def _double(nodes: DataFrame) -> DataFrame:
+    """Let the instants that a pass points to pass too, and make every pointer reach twice as far.
+
+    An instant that nothing points to can no longer pass and is dropped, so each step is cheaper than the last.
+    """
+    pointing = nodes.where("next_at IS NOT NULL")
+    targets = pointing.groupBy("message_key", F.expr("next_at AS at")).agg(F.expr("bool_or(passes) AS is_reached"))
+    jumps = pointing.selectExpr("message_key", "at AS via", "next_at AS jump_to")
+    return (
+        nodes.join(targets, ["message_key", "at"], "left")
+        .where("passes OR is_reached IS NOT NULL")
+        # An instant without a successor looks itself up and finds nothing; null keys would all meet in one task.
+        .withColumn("via", F.coalesce("next_at", "at"))
+        .join(jumps, ["message_key", "via"], "left")
+        .selectExpr("message_key", "at", "first", "n_held", "passes OR is_reached AS passes", "jump_to AS next_at")
+    )
+
+
 def _successors(messages: DataFrame, period: int) -> DataFrame:
     """For each key's distinct instants: what passing there would hold back, and the instant that would pass next.
 

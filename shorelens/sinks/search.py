@@ -14,6 +14,7 @@ from shorelens.schemas import TRACKING_FIELDS
 from shorelens.sinks import http
 from shorelens.storage.folders import Folder
 
+# The name of the index, of its document type, and of the topic from which document ids derive.
 INDEX_NAME = "image-events-elasticsearch"
 DOCUMENT = (
     "doc_id string, locationname string, predictionlabel string, probability float,"
@@ -70,7 +71,10 @@ def read_bulk_files(spark: SparkSession, export: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SearchService:
-    """An Elasticsearch-compatible bulk endpoint. `headers` carry the credentials, if any."""
+    """An Elasticsearch-compatible bulk endpoint. `headers` carry the credentials, if any.
+
+    Create its index first, with the two names as keywords, `latitudelongitude` as a geo point and `timestamp` as a date.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)

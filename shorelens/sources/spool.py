@@ -5,8 +5,8 @@ and it ignores a name that it has seen before. Here the folder itself is the que
 and the consumer must move those files away before the batch ends.
 """
 
-import uuid
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -34,11 +34,15 @@ class SpoolFolders:
         return cls(f"{root}/input", f"{root}/finished", f"{root}/error")
 
 
-def watch_spool(spark: SparkSession, folder: str, max_batch_files: int = 100_000) -> DataFrame:
-    """A stream of (`file_name`, `modified_ns`, `content`) for the CSV files in `folder`, oldest first."""
+def watch_spool(spark: SparkSession, folder: str, listings: str, max_batch_files: int = 100_000) -> DataFrame:
+    """A stream of (`file_name`, `modified_ns`, `content`) for the CSV files in `folder`, oldest first.
+
+    Each batch's file names are kept in the folder `listings`, so a replay reads the same files whatever came since.
+    """
     spark.dataSource.register(SpoolSource)
     options = {
         "folder": Folder(spark, folder).uri,
+        "listings": Folder(spark, listings).create().uri,
         "max_batch_files": max_batch_files,
         "min_tasks": spark.sparkContext.defaultParallelism,
     }
@@ -55,35 +59,40 @@ class SpoolSource(DataSource):
         return "file_name string, modified_ns bigint, content binary"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        options = self.options
-        return _SpoolReader(options["folder"], int(options["max_batch_files"]), int(options["min_tasks"]))
+        return _SpoolReader(self.options)
 
 
 class _SpoolReader(DataSourceStreamReader):
-    """An offset lists the files of its batch, so a replay reads the same ones whatever has arrived since."""
+    """An offset is the number of a saved listing."""
 
-    def __init__(self, folder: str, max_batch_files: int, min_tasks: int):
-        self._folder = folder
-        self._max_batch_files = max_batch_files
-        self._min_tasks = min_tasks
-        self._latest = self.initialOffset()
+    def __init__(self, options: Mapping[str, str]):
+        self._folder = options["folder"]
+        self._listings = options["listings"]
+        self._max_batch_files = int(options["max_batch_files"])
+        self._min_tasks = int(options["min_tasks"])
+        self._latest = None
 
     def initialOffset(self) -> dict:
-        return {"listing": "", "files": [], "bytes": 0}
+        return {"listing": 0}
 
     def latestOffset(self) -> dict:
+        if self._latest is None:
+            names = (file.base_name for file in list_files(self._listings))
+            self._latest = max(map(int, filter(str.isdigit, names)), default=0)
         found = [file for file in list_files(self._folder) if file.base_name.endswith(SUFFIX)][: self._max_batch_files]
         if found:
-            self._latest = {
-                "listing": uuid.uuid4().hex,
-                "files": [(file.base_name, file.mtime_ns) for file in found],
-                "bytes": sum(file.size for file in found),
-            }
-        return self._latest
+            self._latest += 1
+            system, root = open_folder(self._listings)
+            with system.open_output_stream(f"{root}/{self._latest}.partial") as listing:
+                listing.write(json.dumps([(file.base_name, file.mtime_ns, file.size) for file in found]).encode())
+            system.move(f"{root}/{self._latest}.partial", f"{root}/{self._latest}")
+        return {"listing": self._latest}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        files = end["files"]
-        tasks = max(1, min(len(files), max(self._min_tasks, end["bytes"] // _BYTES_PER_TASK)))
+        system, root = open_folder(self._listings)
+        files = json.loads(read_file(system, f"{root}/{end['listing']}")) if end["listing"] else []
+        wanted = max(self._min_tasks, sum(size for *_, size in files) // _BYTES_PER_TASK)
+        tasks = max(1, min(len(files), wanted))
         return [InputPartition(files[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
@@ -91,7 +100,7 @@ class _SpoolReader(DataSourceStreamReader):
         for start in range(0, len(partition.value), FILES_PER_BATCH):
             rows = [
                 {"file_name": name, "modified_ns": modified_ns, "content": read_file(system, f"{root}/{name}")}
-                for name, modified_ns in partition.value[start : start + FILES_PER_BATCH]
+                for name, modified_ns, _ in partition.value[start : start + FILES_PER_BATCH]
             ]
             # A file is gone if the batch is a replay of one that had already begun to set its files aside.
             yield pa.RecordBatch.from_pylist(rows, _COLUMNS).drop_null()

@@ -105,7 +105,7 @@ class ImageWaitJob(StreamJob):
             f"if({in_time}, greatest(received_at, modified_at), NULL) AS released_at",
             "modified_at IS NOT NULL AS has_photo",
         )
-        self.outcomes.append(decided, batch_id)
+        self.outcomes.append(decided, batch_id, split_by=["has_photo"])
 
     def final_outcomes(self) -> DataFrame:
         """The outcomes as they stand if no more uploads come, which expires the events that are still waiting."""

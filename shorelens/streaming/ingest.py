@@ -30,7 +30,7 @@ class SpoolSortJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, max_batch_files: int = 100_000):
-        super().__init__(watch_spool(spark, folders.input, max_batch_files), folder)
+        super().__init__(watch_spool(spark, folders.input, f"{folder}/listings", max_batch_files), folder)
         self._input, self._finished, self._error = (
             Folder(spark, path).create().uri for path in (folders.input, folders.finished, folders.error)
         )

@@ -25,7 +25,9 @@ class HourlyStatisticsJob(TopicJob):
     def __init__(self, records: DataFrame, folder: str):
         needed = records.select(*MESSAGE_ID, "timestamp", "locationname", "predictionlabel", "probability")
         super().__init__(needed, folder)
-        self.totals = ShardedTable(self.spark, f"{folder}/totals", HOURLY_TOTALS, shard=slot_sql("hour_start", WEEK))
+        # Camera clocks may name any week, so shards wrap around.
+        shard = f"pmod({slot_sql('hour_start', WEEK)}, 256)"
+        self.totals = ShardedTable(self.spark, f"{folder}/totals", HOURLY_TOTALS, shard)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
         changes = (

@@ -57,3 +57,9 @@ def test_the_running_system_alerts_on_a_dropped_file_and_stops_on_sigterm(spark,
 def test_single_jobs_work_off_their_backlog(spark, tiny_dir, tmp_path, command, table):
     main([*command, "--data", tiny_dir, "--state", str(tmp_path), "--once"])
     assert not spark.read.parquet(f"{tmp_path}/{table}").isEmpty()
+
+
+def test_a_trained_model_can_drive_a_backfill(spark, tiny_dir, tmp_path):
+    main(["train", "--data", tiny_dir, "--output", f"{tmp_path}/model"])
+    main(["backfill", "--data", tiny_dir, "--models", f"{tmp_path}/model", "--output", f"{tmp_path}/found"])
+    assert not spark.read.parquet(f"{tmp_path}/found/tracking").isEmpty()

@@ -143,6 +143,11 @@ def test_ingest_publishes_sound_files_and_sets_every_file_aside(spark, data_dir,
     assert sum(len(list((tmp_path / folder).iterdir())) for folder in ("input", "finished", "error")) == len(files)
 
 
+def test_an_empty_drop_folder_gives_nothing(spark, tmp_path):
+    job = SpoolIngestJob(spark, drop(tmp_path, {}), str(tmp_path / "job")).run()
+    assert job.topic.read().isEmpty() and job.report().isEmpty()
+
+
 def test_restarts_publish_each_file_once_even_under_a_used_name(spark, tmp_path):
     def run() -> SpoolIngestJob:
         return SpoolIngestJob(spark, folders, str(tmp_path / "job")).run()
@@ -160,8 +165,10 @@ def test_restarts_publish_each_file_once_even_under_a_used_name(spark, tmp_path)
         run()
 
     drop(tmp_path, {"a.csv": events_of("x")})
-    run()
-    published = rows_of(run().topic.read().where("camera_id = 'x'").orderBy("log_offset"))
+    batches = run().dispositions.batch_ids()
+    job = run()
+    assert job.dispositions.batch_ids() == batches
+    published = rows_of(job.topic.read().where("camera_id = 'x'").orderBy("log_offset"))
     assert [row["row_no"] for row in published] == [1, 2, 1]
     assert [file.read_text() for file in sorted((tmp_path / "finished").rglob("a.csv"))] == [
         events_of("x", "x", "y"),

@@ -1,12 +1,16 @@
 """Streaming jobs give the result of one batch over everything, however the input is cut and wherever they stop."""
 
+import itertools
+import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
 from pyspark.sql import DataFrame
 
+from shorelens.operators.cooldown import throttle
 from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sinks.chat import Chat, FolderTransport
@@ -127,6 +131,20 @@ def test_cooldown_follows_a_long_unbroken_chain(run, tmp_path):
     assert [row.photo_message.photo.contents for row in job.passed.read().collect()] == [b"photo"] * 100
 
 
+def test_cooldown_of_irregular_dense_traffic_equals_a_plain_walk(spark):
+    gaps = random.Random(5).choices([0, 1, 7, 45, 200, 599, 600, 1300], [9, 9, 40, 40, 20, 2, 0.1, 0.1], k=4000)
+    seconds, wanted = list(itertools.accumulate(gaps, initial=-90_000)), []
+    for offset, second in enumerate(seconds):
+        if wanted and second - seconds[wanted[-1]["log_offset"]] < 600:
+            wanted[-1]["n_held"] += 1
+        else:
+            wanted.append({"log_offset": offset, "n_held": 0})
+    messages = spark.createDataFrame(list(enumerate(seconds)), "log_offset bigint, second bigint").selectExpr(
+        "0 AS partition_no", "log_offset", "'c' AS message_key", "timestamp_seconds(second) AS appended_at"
+    )
+    assert_same_rows(throttle(messages, timedelta(minutes=10)).select("log_offset", "n_held"), wanted)
+
+
 def test_an_event_waits_then_expires_and_is_still_released_by_a_timely_upload(run, tmp_path):
     def status_after(**upload) -> str:
         add_to_table(tmp_path, "image_files", [upload])
