@@ -38,30 +38,15 @@ def handoffs(alert_events: DataFrame, radius_km: float = 10, within: timedelta =
         "first_time": "min(event_time)",
         "only_camera": "if(min(camera_id) = max(camera_id), min(camera_id), NULL)",
     }
+    # Each sighting asks every group in reach, in its own time slot and the one before, for its best candidate.
     asking = sightings.selectExpr("* EXCEPT (slot, groups)", "explode(array(slot - 1, slot)) AS slot")
     questions = checkpoint(
         area.near(asking, area.summarise(sightings, summaries))
         .where("near.first_time < event_time AND near.only_camera IS DISTINCT FROM camera_id")
         .selectExpr("slot", "near.id", "event_time", "event_id", "camera_id")
     )
-    members = sightings.selectExpr(
-        "slot",
-        "explode(groups) AS id",
-        "event_time",
-        "~event_id AS precedence",
-        "struct(event_time, ~event_id AS precedence, event_id, camera_id, lat, lon) AS member",
-    )
-    members = look_up(members, questions.select("slot", "id").distinct(), "slot", "id", how="left_semi")
-
-    # A question has no precedence, so in its group's timeline it stands before the members of its own instant. Its
-    # answer is the last member or, if that is from its own camera, the one before that camera took over.
-    timeline = KeyedOrder(["slot", "id"], ["event_time", "precedence"])
-    rows = timeline.slice(members.unionByName(questions, allowMissingColumns=True))
-    rows = timeline.accumulate(rows, latest=last_before("member"))
-    rows = timeline.accumulate(rows, relieved=last_before("if(member.camera_id <> latest.camera_id, latest, NULL)"))
     answers = (
-        rows.where("member IS NULL")
-        .selectExpr("event_id", "event_time", "if(latest.camera_id = camera_id, relieved, latest) AS previous")
+        _latest_by_another_camera(questions, sightings)
         .where(elapsed("previous.event_time", "event_time") <= micros(within))
         .groupBy("event_id")
         .agg(F.expr("max(previous) AS previous"))
@@ -115,6 +100,7 @@ def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 10
     counted = area.locate(checkpoint(around.agg(F.expr("sum(near.n_alerts) AS n_nearby"))))
     counted = counted.withColumn("is_core", F.expr(f"n_nearby >= {min_alerts}"))
 
+    # The cores of one cell are all near each other, so cores link whole cells. Only other spots need their own rows.
     cores = counted.where("is_core")
     reached = area.near(counted, area.summarise(cores)).selectExpr(
         "if(is_core, NULL, spot_id) AS spot_id", "cell AS a", "near.cell AS b"
@@ -125,7 +111,7 @@ def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 10
 
     borders = reached.dropna(subset="spot_id").selectExpr("spot_id", "b AS cell")
     memberships = borders.union(cores.select("spot_id", "cell"))
-    chosen = memberships.join(cells, "cell").groupBy("spot_id").agg(F.expr("min(hotspot_id) AS hotspot_id"))
+    chosen = look_up(memberships, cells, "cell").groupBy("spot_id").agg(F.expr("min(hotspot_id) AS hotspot_id"))
     kind = "CASE WHEN is_core THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS kind"
     return counted.join(chosen, "spot_id", "left").selectExpr(*columns, "n_nearby", kind, "hotspot_id")
 
@@ -140,7 +126,7 @@ def coverage_zones(events: DataFrame, radius_km: float = 5) -> DataFrame:
     links = area.near(sites, area.summarise(cameras)).selectExpr("cell AS a", "near.cell AS b")
     cells = cameras.groupBy("cell").agg(F.expr("min(camera_id) AS first_camera"), F.expr("count(*) AS n_cameras"))
     cells = _with_totals(cells, links, "min(first_camera) AS zone_id", "sum(n_cameras) AS zone_size")
-    return cameras.join(cells, "cell").select("camera_id", "lat", "lon", "zone_id", "zone_size")
+    return look_up(cameras, cells, "cell").select("camera_id", "lat", "lon", "zone_id", "zone_size")
 
 
 def _sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
@@ -150,6 +136,26 @@ def _sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
     return checkpoint(timed.select("event_id", "camera_id", "event_time", "lat", "lon", in_slot))
 
 
+def _latest_by_another_camera(questions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each question to a group, the group's last member before it from another camera, as the struct `previous`.
+
+    In the group's timeline that is the last member or, if that one is from the asking camera, the member before that
+    camera took over. Of two `previous` values, the greater is the better candidate.
+    """
+    # Lower ids come later within an instant. Questions have no precedence, so they stand before all of its members.
+    precedence = "~event_id AS precedence"
+    member = f"struct(event_time, {precedence}, event_id, camera_id, lat, lon) AS member"
+    members = sightings.selectExpr("slot", "explode(groups) AS id", "event_time", precedence, member)
+    asked = look_up(members, questions.select("slot", "id").distinct(), "slot", "id", how="left_semi")
+
+    timeline = KeyedOrder(["slot", "id"], ["event_time", "precedence"])
+    rows = timeline.slice(asked.unionByName(questions, allowMissingColumns=True))
+    rows = timeline.accumulate(rows, latest=last_before("member"))
+    rows = timeline.accumulate(rows, relieved=last_before("if(member.camera_id <> latest.camera_id, latest, NULL)"))
+    previous = "if(latest.camera_id = camera_id, relieved, latest) AS previous"
+    return rows.where("member IS NULL").selectExpr("event_id", "event_time", previous)
+
+
 def _with_totals(cells: DataFrame, links: DataFrame, *aggregates: str) -> DataFrame:
     """Give each cell the `aggregates` over all cells that `links` connect it to."""
     connected = checkpoint(with_component(cells, "cell", links))

@@ -17,7 +17,6 @@ from shorelens.jobs.backfill import Backfill
 from shorelens.learning.classifier import train_classifier
 from shorelens.models.linear import LinearModel
 from shorelens.models.onnx import OnnxModel
-from shorelens.operators import wire
 from shorelens.operators.detection import Detector
 from shorelens.operators.routing import DEFAULT_WATCH_LIST
 from shorelens.plans import all_queries

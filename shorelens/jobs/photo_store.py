@@ -1,6 +1,6 @@
 """Jobs over the whole photo store: classifying it, and rolling out a new model."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.models.base import Model
@@ -39,26 +39,32 @@ class PredictionTable:
         All other rows are `kept` with their stored prediction. Rows that this same model wrote keep their marks, so
         repeating a merge changes nothing.
         """
-        offered = classify(files, model).where("status = 'ok'").select("path", "label", "probability")
-        changes = offered.withColumns({"model_name": F.lit(model_name), "new_alert": is_suspicious("label")})
+        offered = classify(files, model).where("status = 'ok'")
+        changes = offered.select(
+            "path",
+            F.lit("inserted").alias("action"),
+            F.lit(model_name).alias("model_name"),
+            "label",
+            "probability",
+            F.expr("string(NULL) AS previous_label"),
+            is_suspicious("label").alias("new_alert"),
+        )
         if not self._table.exists():
-            return self._table.replace(changes.selectExpr("path", f"inline(array({_changed('string(NULL)')}))"))
+            return self._table.replace(changes)
 
-        stored = self.read().select("path", F.expr("struct(* EXCEPT (path)) AS stored"))
-        kept = F.expr(
-            "struct('kept' AS action, stored.model_name, stored.label, stored.probability,"
-            " string(NULL) AS previous_label, false AS new_alert)"
-        )
+        old, new = F.col("old"), F.col("new")
         merged = (
-            F.when(F.expr("nullif(label, stored.label) IS NOT NULL"), F.expr(_changed("stored.label")))
-            .when(F.col("stored.model_name") == model_name, F.col("stored"))
-            .otherwise(kept)
+            F.when(old.isNull(), new)
+            .when(new["label"] != old["label"], _with_fields(new, action="relabelled", previous_label=old["label"]))
+            .when(old["model_name"] == model_name, old)
+            .otherwise(_with_fields(old, action="kept", previous_label=None, new_alert=False))
         )
-        return self._table.replace(stored.join(changes, "path", "full").select("path", F.inline(F.array(merged))))
+        stored = self.read().selectExpr("path", "struct(* EXCEPT (path)) AS old")
+        paired = stored.join(changes.selectExpr("path", "struct(* EXCEPT (path)) AS new"), "path", "full")
+        return self._table.replace(paired.select("path", merged.alias("row")).select("path", "row.*"))
 
 
-def _changed(previous_label: str) -> str:
-    return (
-        f"struct(if({previous_label} IS NULL, 'inserted', 'relabelled') AS action, model_name, label, probability,"
-        f" {previous_label} AS previous_label, new_alert)"
-    )
+def _with_fields(row: Column, **values) -> Column:
+    for name, value in values.items():
+        row = row.withField(name, F.lit(value))
+    return row

@@ -6,7 +6,6 @@ within the radius, and only a cell that the circle's edge cuts is opened into it
 positions. So a crowd costs one row per origin, not one per member.
 """
 
-import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -69,19 +68,17 @@ class Neighbourhoods:
         farthest = " + ".join(f"pow(greatest({a} - near.min_{a}, near.max_{a} - {a}), 2)" for a in AXES)
         is_touched, is_cut = f"{nearest} <= {reach**2}D", f"{farthest} > {reach**2}D"
 
-        def block(prefix: str, shift: Sequence[int] = (0, 0, 0)) -> str:
-            places = (f"floor({prefix}{axis} / {reach}D) + {step} AS {axis}" for axis, step in zip(AXES, shift))
-            return f"struct({', '.join(places)})"
+        # Space is cut into blocks, and each of the largest cells is offered in every block that it can be reached from.
+        blocks, side = [f"block_{axis}" for axis in AXES], f"{2 * reach}D"
+        largest = groups.where("level = 0").selectExpr(*self.by, "child AS near")
+        for block, axis in zip(blocks, AXES):
+            first, last = f"(near.min_{axis} - {reach}D) / {side}", f"(near.max_{axis} + {reach}D) / {side}"
+            largest = largest.selectExpr("*", f"explode(sequence(floor({first}), floor({last}))) AS {block}")
+            origins = origins.selectExpr("*", f"floor({axis} / {side}) AS {block}")
 
-        # Blocks are one radius wide, so an origin reaches only into its own block and the 26 around it.
-        shifts = ", ".join(f"array{shift}" for shift in itertools.product((-1, 0, 1), repeat=3))
-        largest = (
-            groups.where("level = 0")
-            .selectExpr(*self.by, "child AS near", f"explode(array({shifts})) AS shift")
-            .selectExpr(*self.by, "near", f"{block('near.min_', ['shift[0]', 'shift[1]', 'shift[2]'])} AS block")
-        )
-        pairs = origins.selectExpr("*", f"{block('')} AS block").join(largest, [*self.by, "block"]).drop("block")
+        pairs = origins.join(largest, [*self.by, *blocks]).drop(*blocks)
         for level in range(1, len(CELLS_PER_RADIUS) + 1):
+            # Only a pair whose cell is cut finds children; the others pass through the outer join unchanged.
             children = groups.where(f"level = {level}").selectExpr(*self.by, "parent", "true AS is_cut", "child")
             pairs = (
                 pairs.where(is_touched)

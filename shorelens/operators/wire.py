@@ -1,7 +1,6 @@
 """Converting between record columns and the framed Avro values that topics carry."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shorelens.functions.avro import WriterSchema, encode_record, frame_schema_id
 from shorelens.functions.avro_reader import decode_record

@@ -1,5 +1,6 @@
 WITH pauses AS (
-    SELECT *, appended_at >= lag(appended_at) OVER (PARTITION BY message_key ORDER BY appended_at) + INTERVAL 15 MINUTES AS opens
+    SELECT *, appended_at
+        >= lag(appended_at) OVER (PARTITION BY message_key ORDER BY appended_at) + INTERVAL 15 MINUTES AS opens
     FROM alerted WHERE message_key IS NOT NULL
 ), incidents AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY message_key ORDER BY appended_at) AS incident FROM pauses

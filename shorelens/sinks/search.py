@@ -73,7 +73,8 @@ def read_bulk_files(spark: SparkSession, export: str) -> DataFrame:
 class SearchService:
     """An Elasticsearch-compatible bulk endpoint. `headers` carry the credentials, if any.
 
-    Create its index first, with the two names as keywords, `latitudelongitude` as a geo point and `timestamp` as a date.
+    Create its index first, mapping both names to keywords, `latitudelongitude` to a geo point and `timestamp` to
+    a date.
     """
 
     url: str

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.geo import parse_position
 from shorelens.functions.times import micros, parse_time
+from shorelens.operators.joins import look_up
 from shorelens.schemas import EVENT_FIELDS, TABLES
 from shorelens.storage.tables import BatchTable, ShardedTable, UpsertTable
 from shorelens.streaming.job import AggregationJob, StreamJob
@@ -44,7 +45,10 @@ class DistinctEventsJob(AggregationJob):
 class CameraRegistryJob(AggregationJob):
     """Keeps one row per camera in `table`: its activity, and the place of its newest valid report."""
 
-    def __init__(self, events: DataFrame, folder: str, shards: int = 1):
+    # Events are combined before the shuffle, and the state is one row per camera.
+    state_partitions = 8
+
+    def __init__(self, events: DataFrame, folder: str):
         report = "struct(reported_at, event_id, location, point.lat, point.lon)"
         cameras = (
             events.withColumn("reported_at", parse_time("timestamp"))
@@ -57,7 +61,7 @@ class CameraRegistryJob(AggregationJob):
                 F.expr(f"max(if(reported_at IS NULL OR point IS NULL, NULL, {report})) AS newest"),
             )
         )
-        table = ShardedTable(events.sparkSession, f"{folder}/cameras", CAMERA, f"pmod(xxhash64(camera_id), {shards})")
+        table = ShardedTable(events.sparkSession, f"{folder}/cameras", CAMERA, shard="pmod(xxhash64(camera_id), 4)")
         super().__init__(cameras.select("*", "newest.*").drop("newest", "event_id"), folder, table)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
@@ -96,7 +100,7 @@ class ImageWaitJob(StreamJob):
             events = events.unionByName(overdue.unionByName(matched).distinct())
 
         in_time = f"unix_micros(modified_at) <= {self._deadline}"
-        decided = events.join(self._uploads.read(), "source_file", "left").selectExpr(
+        decided = look_up(events, self._uploads.read(), "source_file", how="left").selectExpr(
             "*",
             f"""CASE WHEN modified_at <= received_at THEN 'ready'
                      WHEN {in_time} THEN 'waited'

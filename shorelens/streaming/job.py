@@ -51,6 +51,8 @@ class AggregationJob(StreamJob):
     """A job whose source is a streaming aggregation. `store` puts the rows that a batch changed into `table`."""
 
     output_mode = "update"
+    # Fixed at the first start; by default the session's number of shuffle partitions.
+    state_partitions: int | None = None
 
     def __init__(self, aggregation: DataFrame, folder: str, table: BatchTable | ShardedTable):
         super().__init__(aggregation, folder)
@@ -67,7 +69,8 @@ class AggregationJob(StreamJob):
             self.store(batch, batch_id)
 
     def start(self, interval: str | None = "1 minute") -> StreamingQuery:
-        with overridden(self.spark, DISK_BACKED_STATE):
+        layout = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with overridden(self.spark, DISK_BACKED_STATE | layout):
             return super().start(interval)
 
 

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,8 +15,8 @@ from tests.support.formats import avro_frame
 from tests.support.rows import add_to_table, at, read_table
 
 CAMERAS = ["busy"] * 5 + ["a", "A", "a ", "", "é", "e\u0301", "\U0001f6a4", "\uffee", "far", "quiet"]
-LOCATIONS = ["Mole", "Mole", " MOLE ", "Cádiz", "Cádiz", "", "  "]
-LOCATIONS += ['a,"b"', "x\ny\r\n", "100% \\", " \U0001f6a4", "z" * 9000]
+LOCATIONS = ["Mole", "Mole", " MOLE ", "Cádiz", "Ca\u0301diz", "", "  "]
+LOCATIONS += ['a,"b"', "x\ny\r\n", "100% \\", "\u2028\U0001f6a4", "z" * 9000]
 LABELS = ["trawler"] * 4 + ["ferry", "ferry", "sloop", "Speedboat", "", "goélette", "\U0001f6a4"]
 BORDER_PERCENTAGES = [0.0, 10.0, 50.0, 100.0, 49.999996]
 BAD_TIMES = ["", "null", "2024-02-30T10:00:00Z", "2024-02-05T24:00:00Z"]

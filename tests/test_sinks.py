@@ -8,10 +8,12 @@ from urllib.error import HTTPError
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from shorelens.plans import feeds
+from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.sinks import http, search
 from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, TelegramTransport
@@ -19,7 +21,7 @@ from shorelens.sources.catalog import Catalog
 from shorelens.sources.kafka import KafkaTopics
 from shorelens.streaming.delivery import AlertDeliveryJob
 from tests.support import expected
-from tests.support.rows import assert_same_rows, rows_of
+from tests.support.rows import assert_same_rows, rows_of, run_sql
 
 # A made-up chat and token.
 CHAT = Chat("-100", "0:made-up-token")
@@ -55,6 +57,22 @@ def test_alerts_go_out_in_order_per_camera_across_waves_and_after_an_outage(spar
     assert_same_rows(job.quarantine.read().select(*MESSAGE_ID), rejected)
 
 
+def test_a_task_lost_while_sending_repeats_alerts_but_logs_each_once(spark, awkward_dir, tmp_path):
+    class LostOnce:
+        @contextmanager
+        def connect(self, chat):
+            with FolderTransport(f"{tmp_path}/chat").connect(chat) as send:
+                yield send
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    job = AlertDeliveryJob(Catalog(spark, awkward_dir).stream("alert_records"), CHAT, LostOnce(), f"{tmp_path}/job")
+    log = rows_of(job.run().log.read())
+    assert_same_rows(log, run_sql(awkward_dir, statements()["alert_delivery_job"]))
+    lines = [line for file in (tmp_path / "chat").iterdir() for line in file.read_text().splitlines()]
+    assert len(lines) > len(set(lines)) == sum(row["status"] == "sent" for row in log)
+
+
 def test_telegram_gets_the_whole_photo_and_the_whole_caption():
     calls = []
 
