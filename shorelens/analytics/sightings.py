@@ -8,13 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.functions.geo import distance_km, parse_position
+from shorelens.functions.geo import parse_position
 from shorelens.functions.once import computed_once
 from shorelens.functions.times import elapsed, micros, parse_time, slot
 from shorelens.operators.components import with_component
 from shorelens.operators.joins import look_up
-from shorelens.operators.ordering import KeyedOrder, last_before
-from shorelens.operators.proximity import Neighbourhoods
+from shorelens.operators.proximity import Grid, locate
 from shorelens.session import checkpoint
 
 
@@ -30,49 +29,29 @@ def spots(events: DataFrame) -> DataFrame:
     return by_position.agg(F.expr("min(event_id) AS spot_id"), F.expr("count(*) AS n_alerts"))
 
 
-def handoffs(alert_events: DataFrame, radius_km: float = 10, within: timedelta = timedelta(minutes=30)) -> DataFrame:
-    """For each sighting, the latest earlier one by another camera nearby; on ties, the one with the lowest id."""
-    area = Neighbourhoods(radius_km, by=["slot"])
-    sightings = area.locate(_sightings(alert_events, within))
-    summaries = {
-        "first_time": "min(event_time)",
-        "only_camera": "if(min(camera_id) = max(camera_id), min(camera_id), NULL)",
-    }
-    # Each sighting asks every group in reach, in its own time slot and the one before, for its best candidate.
-    asking = sightings.selectExpr("* EXCEPT (slot, groups)", "explode(array(slot - 1, slot)) AS slot")
-    questions = checkpoint(
-        area.near(asking, area.summarise(sightings, summaries))
-        .where("near.first_time < event_time AND near.only_camera IS DISTINCT FROM camera_id")
-        .selectExpr("slot", "near.id", "event_time", "event_id", "camera_id")
-    )
-    answers = (
-        _latest_by_another_camera(questions, sightings)
-        .where(elapsed("previous.event_time", "event_time") <= micros(within))
-        .groupBy("event_id")
-        .agg(F.expr("max(previous) AS previous"))
-    )
-    return sightings.join(answers, "event_id", "left").select(
-        "event_id",
-        "camera_id",
-        "event_time",
-        F.expr("previous.event_id AS previous_event_id"),
-        F.expr("previous.camera_id AS previous_camera_id"),
-        elapsed("previous.event_time", "event_time", timedelta(milliseconds=1)).alias("gap_ms"),
-        distance_km("lat", "lon", "previous.lat", "previous.lon").alias("distance_km"),
-    )
+def timed_sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
+    """The events with a valid time and position, reduced to who, when and where, and numbered by time `slot`."""
+    event_time = computed_once(parse_time("timestamp"))
+    timed = positioned(events).withColumn("event_time", event_time).dropna(subset="event_time")
+    in_slot = slot("event_time", slot_length).alias("slot")
+    return checkpoint(timed.select("event_id", "camera_id", "event_time", "lat", "lon", in_slot))
 
 
 def tracks(alert_events: DataFrame, radius_km: float = 5, within: timedelta = timedelta(minutes=15)) -> DataFrame:
     """One row per chain of sightings whose links are close in both time and place."""
-    area = Neighbourhoods(radius_km, by=["slot"])
     # Sightings that share a cell and a time slot are all linked, so together they are one node of the graph.
-    sightings = area.locate(_sightings(alert_events, within)).selectExpr("*", "concat_ws('@', cell, slot) AS node")
+    node = F.expr("concat_ws('@', cell, slot)")
+    sightings = locate(timed_sightings(alert_events, within), radius_km).withColumn("node", node)
+    # A position links to a group of its own or the next slot if its last sighting links to the group's first.
     asking = sightings.selectExpr("node", "event_time", "x", "y", "z", "explode(array(slot, slot + 1)) AS slot")
     latest = asking.groupBy("node", "x", "y", "z", "slot").agg(F.expr("max(event_time) AS last_time"))
     links = (
-        area.near(latest, area.summarise(sightings, {"first_time": "min(event_time)"}))
-        .where(elapsed("last_time", "near.first_time") <= micros(within))
-        .selectExpr("node AS a", "concat_ws('@', near.cell, slot) AS b")
+        Grid(sightings, radius_km, ["min(event_time) AS first_time"], by=["slot"])
+        .near(latest)
+        .where(elapsed("last_time", "first_time") <= micros(within))
+        .select("node", "group_cell", "slot")
+        .distinct()
+        .selectExpr("node AS a", "concat_ws('@', group_cell, slot) AS b")
     )
     first, last = (f"{bound}(struct(event_time, event_id, camera_id))" for bound in ("min", "max"))
     return (
@@ -93,19 +72,17 @@ def tracks(alert_events: DataFrame, radius_km: float = 5, within: timedelta = ti
 
 def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 100) -> DataFrame:
     """Density clusters (DBSCAN) of the sightings' positions: each spot is `core`, `border` or `noise`."""
-    area = Neighbourhoods(radius_km)
-    columns = ("spot_id", "lat", "lon", "n_alerts")
-    located = area.locate(checkpoint(spots(alert_events)))
-    around = area.near(located, area.summarise(located, {"n_alerts": "sum(n_alerts)"})).groupBy(*columns)
-    counted = area.locate(checkpoint(around.agg(F.expr("sum(near.n_alerts) AS n_nearby"))))
+    places = checkpoint(spots(alert_events))
+    located = locate(places, radius_km)
+    around = Grid(located, radius_km, ["sum(n_alerts) AS n_in_group"]).near(located)
+    densities = around.groupBy("spot_id").agg(F.expr("sum(n_in_group) AS n_nearby"))
+    counted = locate(checkpoint(places.join(densities, "spot_id")), radius_km)
     counted = counted.withColumn("is_core", F.expr(f"n_nearby >= {min_alerts}"))
 
     # The cores of one cell are all near each other, so cores link whole cells. Only other spots need their own rows.
     cores = counted.where("is_core")
-    reached = area.near(counted, area.summarise(cores)).selectExpr(
-        "if(is_core, NULL, spot_id) AS spot_id", "cell AS a", "near.cell AS b"
-    )
-    reached = checkpoint(reached.distinct())
+    asking = counted.selectExpr("if(is_core, NULL, spot_id) AS spot_id", "cell AS a", "x", "y", "z")
+    reached = checkpoint(Grid(cores, radius_km).near(asking).selectExpr("spot_id", "a", "group_cell AS b").distinct())
     cells = cores.groupBy("cell").agg(F.expr("min(spot_id) AS first_spot"))
     cells = _with_totals(cells, reached.where("spot_id IS NULL"), "min(first_spot) AS hotspot_id")
 
@@ -113,49 +90,23 @@ def hotspots(alert_events: DataFrame, radius_km: float = 3, min_alerts: int = 10
     memberships = borders.union(cores.select("spot_id", "cell"))
     chosen = look_up(memberships, cells, "cell").groupBy("spot_id").agg(F.expr("min(hotspot_id) AS hotspot_id"))
     kind = "CASE WHEN is_core THEN 'core' WHEN hotspot_id IS NULL THEN 'noise' ELSE 'border' END AS kind"
-    return counted.join(chosen, "spot_id", "left").selectExpr(*columns, "n_nearby", kind, "hotspot_id")
+    return counted.join(chosen, "spot_id", "left").selectExpr(
+        "spot_id", "lat", "lon", "n_alerts", "n_nearby", kind, "hotspot_id"
+    )
 
 
 def coverage_zones(events: DataFrame, radius_km: float = 5) -> DataFrame:
     """Each camera at its last reported position, with the zone of cameras that chains of short links connect it to."""
-    area = Neighbourhoods(radius_km)
     last = F.expr("max(struct(received_at, event_id, lat, lon)) AS last")
     last_reports = positioned(events).groupBy("camera_id").agg(last)
-    cameras = area.locate(checkpoint(last_reports.select("camera_id", "last.lat", "last.lon")))
+    cameras = locate(checkpoint(last_reports.select("camera_id", "last.lat", "last.lon")), radius_km)
     sites = cameras.select("cell", "x", "y", "z").distinct()
-    links = area.near(sites, area.summarise(cameras)).selectExpr("cell AS a", "near.cell AS b")
+    links = Grid(cameras, radius_km).near(sites).selectExpr("cell AS a", "group_cell AS b")
     cells = cameras.groupBy("cell").agg(F.expr("min(camera_id) AS first_camera"), F.expr("count(*) AS n_cameras"))
     cells = _with_totals(cells, links, "min(first_camera) AS zone_id", "sum(n_cameras) AS zone_size")
     return look_up(cameras, cells, "cell").select("camera_id", "lat", "lon", "zone_id", "zone_size")
 
 
-def _sightings(events: DataFrame, slot_length: timedelta) -> DataFrame:
-    event_time = computed_once(parse_time("timestamp"))
-    timed = positioned(events).withColumn("event_time", event_time).dropna(subset="event_time")
-    in_slot = slot("event_time", slot_length).alias("slot")
-    return checkpoint(timed.select("event_id", "camera_id", "event_time", "lat", "lon", in_slot))
-
-
-def _latest_by_another_camera(questions: DataFrame, sightings: DataFrame) -> DataFrame:
-    """For each question to a group, the group's last member before it from another camera, as the struct `previous`.
-
-    In the group's timeline that is the last member or, if that one is from the asking camera, the member before that
-    camera took over. Of two `previous` values, the greater is the better candidate.
-    """
-    # Lower ids come later within an instant. Questions have no precedence, so they stand before all of its members.
-    precedence = "~event_id AS precedence"
-    member = f"struct(event_time, {precedence}, event_id, camera_id, lat, lon) AS member"
-    members = sightings.selectExpr("slot", "explode(groups) AS id", "event_time", precedence, member)
-    asked = look_up(members, questions.select("slot", "id").distinct(), "slot", "id", how="left_semi")
-
-    timeline = KeyedOrder(["slot", "id"], ["event_time", "precedence"])
-    rows = timeline.slice(asked.unionByName(questions, allowMissingColumns=True))
-    rows = timeline.accumulate(rows, latest=last_before("member"))
-    rows = timeline.accumulate(rows, relieved=last_before("if(member.camera_id <> latest.camera_id, latest, NULL)"))
-    previous = "if(latest.camera_id = camera_id, relieved, latest) AS previous"
-    return rows.where("member IS NULL").selectExpr("event_id", "event_time", previous)
-
-
 def _with_totals(cells: DataFrame, links: DataFrame, *aggregates: str) -> DataFrame:
     """Give each cell the `aggregates` over all cells that `links` connect it to."""
     connected = checkpoint(with_component(cells, "cell", links))

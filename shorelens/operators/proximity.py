@@ -6,84 +6,110 @@ within the radius, and only a cell that the circle's edge cuts is opened into it
 positions. So a crowd costs one row per origin, not one per member.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.geo import cartesian, chord_km
-from shorelens.session import checkpoint
+from shorelens.session import checkpoint, task_count
 
 AXES = ("x", "y", "z")
 
 # Cells per radius at each grid level. At two per radius, any two points of one cell are within reach of each other.
 CELLS_PER_RADIUS = (2, 16, 128)
-
-
-@dataclass(frozen=True)
-class Neighbourhoods:
-    """Finds what lies within `radius_km` along the surface, among rows that also agree in the columns `by`."""
-
-    radius_km: float
-    by: Sequence[str] = ()
-
-    def __post_init__(self):
-        if self.radius_km <= 0:
-            raise ValueError(f"The radius must be positive, not {self.radius_km}")
-
-    def locate(self, points: DataFrame) -> DataFrame:
-        """Prepare rows with `lat` and `lon` for `near`.
-
-        Adds `x`, `y` and `z`; `groups`, the ids of the point's cells from the largest down to its exact position; and
-        `cell`, the first of these.
-        """
-        sides = [chord_km(self.radius_km) / count for count in CELLS_PER_RADIUS]
-        cells = [
-            f"concat_ws(':', {level}, floor(x / {side}D), floor(y / {side}D), floor(z / {side}D))"
-            for level, side in enumerate(sides)
-        ]
-        return points.withColumns(cartesian("lat", "lon")).selectExpr(
-            "*", f"{cells[0]} AS cell", f"array({', '.join(cells)}, concat_ws(',', lat, lon)) AS groups"
+_POSITION_LEVEL = len(CELLS_PER_RADIUS)
+
+# Where no cell holds more targets than this, a finer grid saves nothing and cells open straight into positions.
+CROWD = 256
+# A level is broadcast only up to this many rows; beyond that it is joined by a shuffle.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def locate(points: DataFrame, radius_km: float) -> DataFrame:
+    """Prepare rows with `lat` and `lon` for a `Grid` of the same radius.
+
+    Adds `x`, `y` and `z`; `groups`, the ids of the point's cells from the largest down to its exact position; and
+    `cell`, the first of these.
+    """
+    if radius_km <= 0:
+        raise ValueError(f"The radius must be positive, not {radius_km}")
+    sides = [chord_km(radius_km) / count for count in CELLS_PER_RADIUS]
+    cells = [
+        f"concat_ws(':', {level}, floor(x / {side}D), floor(y / {side}D), floor(z / {side}D))"
+        for level, side in enumerate(sides)
+    ]
+    return points.withColumns(cartesian("lat", "lon")).selectExpr(
+        "*", f"{cells[0]} AS cell", f"array({', '.join(cells)}, concat_ws(',', lat, lon)) AS groups"
+    )
+
+
+class Grid:
+    """The groups of some located targets, for origins within `radius_km` that also agree in the columns `by`.
+
+    A pair of origin and group has the origin's columns, and the group's `group_id`, `group_cell`, `group_size` and
+    `summaries`, which are named SQL aggregates of bounded size over its targets.
+    """
+
+    def __init__(self, targets: DataFrame, radius_km: float, summaries: Sequence[str] = (), by: Sequence[str] = ()):
+        self._reach = chord_km(radius_km)
+        self._by = list(by)
+        box = [f"{bound}({axis}) AS {bound}_{axis}" for axis in AXES for bound in ("min", "max")]
+        self._groups = checkpoint(
+            targets.selectExpr("*", "posexplode(groups) AS (level, group_id)")
+            .groupBy(*by, "level", F.expr("slice(groups, 1, level) AS parents"), "group_id", F.expr("cell group_cell"))
+            .agg(*map(F.expr, ["count(*) AS group_size", *box, *summaries]))
         )
-
-    def summarise(self, targets: DataFrame, summaries: Mapping[str, str] | None = None) -> DataFrame:
-        """Describe each group of located targets by its bounding box and by the SQL aggregates in `summaries`."""
-        box = {f"{bound}_{axis}": f"{bound}({axis})" for axis in AXES for bound in ("min", "max")}
-        measures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in {**box, **(summaries or {})}.items())
-        return checkpoint(
-            targets.selectExpr("*", "posexplode(groups) AS (level, id)")
-            .groupBy(*self.by, "level", "id", "cell", F.expr("get(groups, level - 1) AS parent"))
-            .agg(F.expr(f"struct(id, cell, {measures}) AS child"))
-            .drop("id", "cell")
-        )
-
-    def near(self, origins: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pair each located origin with groups from `summarise` that hold every target in reach exactly once.
-
-        Adds the struct `near`, with the group's `id`, its `cell` and its summaries.
-        """
-        reach = chord_km(self.radius_km)
-        nearest = " + ".join(f"pow(greatest(near.min_{a} - {a}, {a} - near.max_{a}, 0), 2)" for a in AXES)
-        farthest = " + ".join(f"pow(greatest({a} - near.min_{a}, near.max_{a} - {a}), 2)" for a in AXES)
-        is_touched, is_cut = f"{nearest} <= {reach**2}D", f"{farthest} > {reach**2}D"
-
-        # Space is cut into blocks, and each of the largest cells is offered in every block that it can be reached from.
-        blocks, side = [f"block_{axis}" for axis in AXES], f"{2 * reach}D"
-        largest = groups.where("level = 0").selectExpr(*self.by, "child AS near")
+        self._columns = self._groups.drop(*by, "level", "parents").columns
+
+        is_crowd = f"group_size > {CROWD} AND ({' OR '.join(f'min_{axis} < max_{axis}' for axis in AXES)})"
+        census = ["count(*) AS count", "max(group_size) AS largest", f"bool_or({is_crowd}) AS has_crowd"]
+        levels = self._groups.groupBy("level").agg(*map(F.expr, census)).collect()
+        self._counts = {row.level: row["count"] for row in levels}
+        self._largest = {row.level: row.largest for row in levels}
+        self.levels = sorted({0, _POSITION_LEVEL, *(row.level + 1 for row in levels if row.has_crowd)})
+
+    def largest_group(self, level: int) -> int:
+        return self._largest.get(level, 0)
+
+    def near(self, origins: DataFrame) -> DataFrame:
+        """Pair each located origin with groups that hold every target in its reach exactly once, and no other."""
+        pairs, whole = self.touched(origins), []
+        for level in self.levels[1:]:
+            whole.append(pairs.where("NOT is_cut"))
+            pairs = self.opened(pairs.where("is_cut"), level)
+        return reduce(DataFrame.unionByName, whole, pairs)
+
+    def touched(self, origins: DataFrame) -> DataFrame:
+        """Pair each origin with the largest cells that it reaches into; `is_cut` tells if not wholly."""
+        # Origins multiply in the joins that follow, so their small size must not decide the number of tasks.
+        origins = origins.repartition(task_count(origins.sparkSession))
+        # Space is cut into blocks, and each cell is offered in the 8 to 27 blocks that it can be reached from.
+        blocks, side = [f"block_{axis}" for axis in AXES], f"{2 * self._reach}D"
+        cells = self._groups.where("level = 0").select(*self._by, *self._columns)
         for block, axis in zip(blocks, AXES):
-            first, last = f"(near.min_{axis} - {reach}D) / {side}", f"(near.max_{axis} + {reach}D) / {side}"
-            largest = largest.selectExpr("*", f"explode(sequence(floor({first}), floor({last}))) AS {block}")
+            first, last = f"(min_{axis} - {self._reach}D) / {side}", f"(max_{axis} + {self._reach}D) / {side}"
+            cells = cells.selectExpr("*", f"explode(sequence(floor({first}), floor({last}))) AS {block}")
             origins = origins.selectExpr("*", f"floor({axis} / {side}) AS {block}")
-
-        pairs = origins.join(largest, [*self.by, *blocks]).drop(*blocks)
-        for level in range(1, len(CELLS_PER_RADIUS) + 1):
-            # Only a pair whose cell is cut finds children; the others pass through the outer join unchanged.
-            children = groups.where(f"level = {level}").selectExpr(*self.by, "parent", "true AS is_cut", "child")
-            pairs = (
-                pairs.where(is_touched)
-                .selectExpr("*", "near.id AS parent", f"{is_cut} AS is_cut")
-                .join(children, [*self.by, "parent", "is_cut"], "left")
-                .selectExpr("* EXCEPT (parent, is_cut, child, near)", "coalesce(child, near) AS near")
-            )
-        return pairs.where(is_touched)
+        return self._pair(origins, cells, blocks, 27 * self._counts.get(0, 0))
+
+    def opened(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Replace each pair's group with those of its parts, at the next of `levels`, that the origin reaches into."""
+        above = self.levels[self.levels.index(level) - 1]
+        parts = self._groups.where(f"level = {level}").selectExpr(*self._by, f"parents[{above}] parent", *self._columns)
+        origins = pairs.withColumnRenamed("group_id", "parent").drop(*self._columns)
+        return self._pair(origins, parts, ["parent"], self._counts.get(level, 0))
+
+    def _pair(self, origins: DataFrame, groups: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
+        def squared(gap: str) -> str:
+            return " + ".join(f"{gap} * {gap}".format(axis) for axis in AXES)
+
+        nearest = squared("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
+        farthest = squared("greatest({0} - min_{0}, max_{0} - {0})")
+        return (
+            origins.join(F.broadcast(groups) if max_rows <= MAX_BROADCAST_ROWS else groups, [*self._by, *keys])
+            .drop(*keys)
+            .where(f"{nearest} <= {self._reach**2}D")
+            .withColumn("is_cut", F.expr(f"{farthest} > {self._reach**2}D"))
+        )

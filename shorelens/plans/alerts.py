@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shorelens.analytics import alerts, sightings
+from shorelens.analytics.handoffs import handoffs
 from shorelens.operators.neighbours import nearest_neighbours
 from shorelens.operators.routing import branch
 from shorelens.plans.inputs import MAX_BATCH_BYTES, RECORDED_CLASSES, alert_events, recorded_predictions
@@ -43,7 +44,7 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each speedboat sighting with the latest one by another camera nearby, which shows where the boat came from."""
-    return sightings.handoffs(alert_events(Catalog(spark, data_dir)))
+    return handoffs(alert_events(Catalog(spark, data_dir)))
 
 
 def alert_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}").uri
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for work that is far greater than its input's size suggests."""
+    # A cluster that allocates executors on demand may have few at first, but its shuffle setting shows its scale.
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in shared scratch space, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.functions.once import computed_once
 from shorelens.operators.messages import distinct_messages, with_typed_fields
 from shorelens.schemas import TRACKING_FIELDS
 from shorelens.sinks import http
@@ -57,14 +56,12 @@ def write_bulk_files(requests: DataFrame, path: str) -> str:
 
 def read_bulk_files(spark: SparkSession, export: str) -> DataFrame:
     """The (`doc_id`, `action_line`, `document_line`) of an export."""
+    # Cutting the files where an action starts keeps each document with its action, and the files splittable.
+    opening = '{"index":'
     return (
-        spark.read.text(export, wholetext=True)
-        .select(computed_once(F.split("value", "\n")).alias("lines"))
-        .selectExpr(
-            "filter(lines, (line, index) -> index % 2 = 0 AND line <> '') AS action_line",
-            "filter(lines, (line, index) -> index % 2 = 1) AS document_line",
-        )
-        .selectExpr("inline(arrays_zip(action_line, document_line))")
+        spark.read.text(export, lineSep=f"\n{opening}")
+        .selectExpr(f"if(startswith(value, '{opening}'), value, '{opening}' || value) AS request")
+        .selectExpr(r"substring_index(request, '\n', 1) AS action_line", r"split_part(request, '\n', 2) document_line")
         .selectExpr("get_json_object(action_line, '$.index._id') AS doc_id", "*")
     )
 

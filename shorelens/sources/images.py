@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.paths import is_below, resolve_path
+from shorelens.session import task_count
 from shorelens.storage.files import file_content
 from shorelens.storage.folders import Folder
 
@@ -50,7 +51,7 @@ class ImageFolder:
     def fetch(self, paths: DataFrame) -> DataFrame:
         spark, root = paths.sparkSession, self.root.rstrip("/")
         is_safe = is_below("path", root) & (resolve_path("path", root) == F.col("path")) & F.expr(_IS_LEGAL_PATH)
-        # A path is tiny and its file is not, so the task count must not follow the size of the shuffle.
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         content = file_content(Folder(spark, self.folder).uri, f"substr(path, {len(root) + 2})")
-        return paths.where(is_safe).repartition(tasks, "path").withColumn("content", content).dropna(subset="content")
+        # A path is tiny and its file is not, so the size of the paths must not decide the number of tasks.
+        dealt_out = paths.where(is_safe).repartition(task_count(spark), "path")
+        return dealt_out.withColumn("content", content).dropna(subset="content")

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from shorelens.analytics import sightings
+from shorelens.analytics.handoffs import handoffs
+from shorelens.operators import proximity
 from shorelens.operators.components import with_component
-from shorelens.operators.proximity import Neighbourhoods
 from shorelens.plans import alerts, learning
 from shorelens.plans.inputs import alert_events
 from shorelens.plans.sql import with_views
@@ -98,18 +99,48 @@ def test_hotspots_with_borders(spark, awkward_dir):
     assert_same_rows(sightings.hotspots(alert_events(Catalog(spark, awkward_dir)), min_alerts=15), wanted)
 
 
-def test_a_crowd_is_counted_exactly_with_far_fewer_rows_than_pairs(spark):
-    generator = random.Random(3)
-    points = [
-        {"id": number, "lat": generator.gauss(0, 0.004), "lon": generator.gauss(generator.choice([0, 0.015]), 0.004)}
-        for number in range(3000)
-    ]
-    area = Neighbourhoods(radius_km=3)
-    located = area.locate(spark.createDataFrame(points).withColumnRenamed("id", "number"))
-    pairs = area.near(located, area.summarise(located, {"size": "count(*)"})).select("number", "near.size").toPandas()
-    near = are_near(points, 3)
-    assert pairs.groupby("number")["size"].sum().tolist() == near.sum(axis=1).tolist()
-    assert len(pairs) < near.sum() / 20
+@pytest.fixture(scope="module")
+def crowd() -> list[dict]:
+    """Made-up sightings within one hour: a wide scatter, and two tight clusters about 3 km apart."""
+    generator, events = random.Random(3), []
+    for event_id in generator.sample(range(10**6), 3000):
+        middle, spread = generator.choice([(0, 0.01), (0.0003, 0.0002), (0.0272, 0.0002)])
+        lat, lon = (float(f"{generator.gauss(mean, spread):.6f}") for mean in (0.0008, middle))
+        camera_id, second = generator.choice("aaaaaabc"), generator.randrange(3600)
+        events.append({"event_id": event_id, "camera_id": camera_id, "second": second, "lat": lat, "lon": lon})
+    return events
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10**6])
+def test_a_crowd_is_counted_exactly_with_far_fewer_rows_than_pairs(spark, crowd, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    located = proximity.locate(spark.createDataFrame(crowd), radius_km=3)
+    grid = proximity.Grid(located, radius_km=3)
+    assert grid.levels == [0, 1, 2, 3]
+    pairs, near = grid.near(located).select("event_id", "group_size").toPandas(), are_near(crowd, 3)
+    wanted = {event["event_id"]: count for event, count in zip(crowd, near.sum(axis=1))}
+    assert pairs.groupby("event_id")["group_size"].sum().to_dict() == wanted
+    assert len(pairs) < near.sum() / 5
+
+
+@pytest.mark.parametrize("few", [0, 20])
+def test_handoffs_in_a_crowd(spark, crowd, few):
+    events = spark.createDataFrame(crowd).selectExpr(
+        "event_id",
+        "camera_id",
+        "string(1707127200000 + 1000 * second) AS timestamp",
+        "format_string('%f', lat) AS latitude",
+        "format_string('%f', lon) AS longitude",
+    )
+    in_order = sorted(crowd, key=lambda event: (-event["second"], event["event_id"]))
+    seconds, cameras = (np.array([event[name] for event in in_order]) for name in ("second", "camera_id"))
+    gaps = seconds[:, None] - seconds
+    is_candidate = are_near(in_order, 3) & (gaps > 0) & (gaps <= 1800) & (cameras[:, None] != cameras)
+    wanted = {
+        event["event_id"]: in_order[candidates.argmax()]["event_id"] if candidates.any() else None
+        for event, candidates in zip(in_order, is_candidate)
+    }
+    assert dict(handoffs(events, radius_km=3, few=few).select("event_id", "previous_event_id").collect()) == wanted
 
 
 @pytest.mark.parametrize("max_links_per_task", [0, 200, 10_000])
