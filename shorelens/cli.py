@@ -21,6 +21,7 @@ from shorelens.operators.detection import Detector
 from shorelens.operators.routing import DEFAULT_WATCH_LIST
 from shorelens.plans import all_queries
 from shorelens.plans.detection import IMAGE_ROOT
+from shorelens.plans.inputs import MAX_BATCH_BYTES
 from shorelens.session import build_session
 from shorelens.sinks.chat import Chat, FolderTransport, TelegramTransport, Transport
 from shorelens.sinks.search import SearchService
@@ -109,7 +110,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
         topics = _kafka(spark, options)
         messages, outputs = topics.events.stream(), {"alerts": topics.alerts, "tracking": topics.tracking}
     else:
-        messages, outputs = catalog.stream("event_messages"), {}
+        messages, outputs = catalog.stream("event_messages", MAX_BATCH_BYTES), {}
     _run(TopicDetectionJob(messages, catalog.registry, _detector(spark, options), options.state, **outputs), options)
 
 
@@ -120,8 +121,10 @@ def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog = _catalog(spark, options)
-    records = _kafka(spark, options).tracking.stream() if options.kafka else catalog.stream("tracking_records")
+    if options.kafka:
+        records = _kafka(spark, options).tracking.stream()
+    else:
+        records = _catalog(spark, options).stream("tracking_records", MAX_BATCH_BYTES)
     _run(SearchIndexJob(records, options.state, service=_search_service(options)), options)
 
 

@@ -56,15 +56,14 @@ class Detector:
         Each file is read and scored once, however many events name it. Pixels never leave their task, and the
         original bytes are kept only for files that raise an alert.
         """
-        # With the paths cached, Spark knows their size. If they are few it broadcasts them, and no photo is shuffled.
         with (
             cached(events.selectExpr("source_file AS path").distinct()) as paths,
             cached(self._judge(self.images.fetch(paths))) as verdicts,
         ):
-            if self.fail_on_undecodable and (bad := verdicts.where("outcome = 'undecodable'").first()):
-                raise UndecodableImage(f"{bad.source_file} is not a whole JPEG")
             joined = look_up(events, verdicts.drop("image_bytes"), "source_file", how="left")
             with cached(joined.fillna({"outcome": "missing"})) as outcomes:
+                if self.fail_on_undecodable and (bad := outcomes.where("outcome = 'undecodable'").first()):
+                    raise UndecodableImage(f"{bad.source_file} is not a whole JPEG")
                 yield Detections(outcomes, verdicts.where("outcome = 'alert'").select("source_file", "image_bytes"))
 
     def _judge(self, files: DataFrame) -> DataFrame:

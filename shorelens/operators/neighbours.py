@@ -107,7 +107,9 @@ def _search(seekers: DataFrame, members: DataFrame, size: int, block_rows: int)
             ours, theirs = _matrix(left["vector"].combine_chunks()), _matrix(right["vector"].combine_chunks())
             kept = min(size, len(theirs))
             row = np.arange(len(ours)).repeat(kept)
-            column = _squared_distances(ours, theirs).argpartition(kept - 1, axis=1)[:, :kept].ravel()
+            pieces = np.array_split(ours, math.ceil(len(ours) / _ROWS_PER_PRODUCT))
+            closest = (_squared_distances(piece, theirs).argpartition(kept - 1, axis=1) for piece in pieces)
+            column = np.concatenate([order[:, :kept].flatten() for order in closest])
             distances = np.linalg.norm(ours[row] - theirs[column], axis=1)
         return pa.table({"id": left["id"].take(row), "distance": distances, "neighbour": right["id"].take(column)})
 

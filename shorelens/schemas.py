@@ -18,15 +18,24 @@ ENVELOPE = "partition_no int, log_offset bigint, appended_at timestamp, message_
 MODEL = "model_name string, label_text string, weights array<float>, biases array<float>"
 
 TABLES = {
+    # The stored history of events. They arrived in the order of `received_at`, then of the unique `event_id`.
     "camera_events": f"event_id bigint, received_at timestamp, {EVENT}",
+    # An archive of the CSV files that cameras dropped, each whole.
     "spool_files": "file_name string, modified_at timestamp, content string",
+    # The three topics. A redelivered message is an exact copy of its row, and offsets may have gaps.
     "event_messages": f"{ENVELOPE}, {ENCODED}",
     "tracking_records": f"{ENVELOPE}, {TRACKING}",
     "alert_records": f"{ENVELOPE}, {ALERT}",
+    # Avro record schemas as JSON, by the id that frames a value.
     "writer_schemas": "schema_id bigint, subject string, version_no int, definition string",
+    # The photo store, by unique path. `modified_at` is the end of the upload.
     "image_files": "path string, modified_at timestamp, content binary",
+    # Pictures that come already decoded, row by row with R, G and B for each pixel.
     "pixel_frames": "frame_id bigint, height int, width int, pixels array<int>",
+    # Linear models, as `models.linear` reads them. Line k of `label_text` names class k.
     "classifier_models": MODEL,
+    # What an outside network gave for each photo, in the class order of the model called `current`.
     "recorded_scores": "path string, scores array<float>",
+    # What people saw in photos; `true_label` is null if they could not tell.
     "image_reviews": "review_id bigint, path string, reviewed_at timestamp, true_label string",
 }

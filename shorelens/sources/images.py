@@ -21,7 +21,7 @@ _IS_LEGAL_PATH = (
 
 class ImageStore(Protocol):
     def fetch(self, paths: DataFrame) -> DataFrame:
-        """(`path`, `content`) for those of the distinct values of `path` that name a stored file exactly."""
+        """(`path`, `content`) of each stored file that one of the distinct paths names exactly, and maybe more."""
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,15 @@ class ImageTable:
     """
 
     read: Callable[[], DataFrame]
+    max_broadcast_bytes: int = 64 << 20
 
     def fetch(self, paths: DataFrame) -> DataFrame:
-        return self.read().select("path", "content").join(paths, "path", "left_semi")
+        """Photos dwarf everything else, so they stay where they are if few are wanted, and also if most are."""
+        files = self.read().select("path", "content")
+        count, size = paths.selectExpr("count(*)", "coalesce(sum(octet_length(path) + 32), 0)").first()
+        if size <= self.max_broadcast_bytes:
+            return files.join(F.broadcast(paths), "path", "left_semi")
+        return files if 2 * count >= files.count() else files.join(paths, "path", "left_semi")
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,9 @@
-"""Reading, writing and moving many single files from inside tasks.
+"""Listing, reading and moving many single files from inside tasks.
 
 Folders are full addresses such as `file:/data` or `s3a://bucket/data`, as `Folder.uri` gives them. File names are
 plain text: nothing in them is unescaped or taken as a pattern.
 """
 
-import posixpath
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -62,22 +61,6 @@ def file_content(folder: str, name: str) -> Column:
     return read_files.asNondeterministic()(F.expr(name))
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Store rows of (`file_name`, `content`) as files below `folder`. Null content makes an empty file."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(folder)
-        for batch in batches:
-            for name, content in zip(*batch.to_pydict().values()):
-                path = _inside(root, name)
-                system.create_dir(posixpath.dirname(path))
-                with system.open_output_stream(path, compression=None) as file:
-                    file.write(content or b"")
-        return iter(())
-
-    _run(files.selectExpr("file_name", "CAST(content AS binary)"), write)
-
-
 def move_files(moves: DataFrame, folder: str, spare: str) -> None:
     """Move each `file_name` from `folder` into its `destination`, a folder on the same file system.
 
@@ -99,11 +82,8 @@ def move_files(moves: DataFrame, folder: str, spare: str) -> None:
                 system.move(source.path, f"{parent}/{name}")
         return iter(())
 
-    _run(moves.select("file_name", "modified_ns", "destination"), move)
-
-
-def _run(rows: DataFrame, action) -> None:
-    rows.mapInArrow(action, "done boolean").write.format("noop").mode("append").save()
+    moving = moves.select("file_name", "modified_ns", "destination").mapInArrow(move, "done boolean")
+    moving.write.format("noop").mode("append").save()
 
 
 def _inside(root: str, name: str) -> str:

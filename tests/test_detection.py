@@ -14,7 +14,6 @@ from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder
 from shorelens.sources.spool import SpoolFolders
-from shorelens.storage.files import write_files
 from shorelens.streaming.detection import TopicDetectionJob
 from shorelens.streaming.system import CoastWatch
 from tests.support import expected
@@ -149,11 +148,19 @@ def test_whole_system_from_files_to_chat_and_index_across_a_crash(spark, catalog
         spool = SpoolFolders.under(str(tmp_path))
         return CoastWatch(spark, spool, detector, chat, transport, f"{tmp_path}/state").run()
 
-    write_files(catalog.table("image_files").selectExpr("substr(path, 12) file_name", "content"), f"{tmp_path}/photos")
-    write_files(catalog.table("spool_files").where("file_name < '2'"), f"{tmp_path}/input")
+    def put(name: str, content: bytes) -> None:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    for path, content in expected.photos(awkward_dir).items():
+        put(path.replace("/srv/shots", "photos"), content or b"")
+    files = sorted((file["file_name"], file["content"]) for file in read_table(awkward_dir, "spool_files"))
+    for name, text in files[:3]:
+        put(f"input/{name}", text.encode())
     with crash_before_commit("index"):
         run()
-    write_files(catalog.table("spool_files").where("file_name >= '2'"), f"{tmp_path}/input")
+    for name, text in files[3:]:
+        put(f"input/{name}", text.encode())
     arrivals = run().arrivals()
 
     wanted, photos = [], []

@@ -11,6 +11,7 @@ from shorelens.operators.ordering import KeyedOrder, last_before, max_before, su
 from shorelens.plans import dashboard, detection, feeds, health, images
 from shorelens.session import overridden
 from shorelens.sources.catalog import Catalog
+from shorelens.sources.images import ImageTable
 from tests.support.rows import assert_same_rows, rows_of
 
 # Thresholds scaled down until the test data is as far over them as production data is over the defaults.
@@ -60,6 +61,17 @@ def test_photos_are_decoded_and_scored_once_and_pixels_are_not_shuffled(spark, t
     assert "Exchange" not in after and scoring.count("UDF(content") + scoring.count("decode_jpeg(content") == 1
 
 
+@pytest.mark.parametrize(
+    ("wanted", "max_broadcast_bytes", "fetched", "is_shuffled"),
+    [(10, 1000, 10, False), (60, 1000, 100, False), (10, 100, 10, True)],
+)
+def test_photos_are_shuffled_only_as_a_last_resort(spark, plan_of, wanted, max_broadcast_bytes, fetched, is_shuffled):
+    store = ImageTable(lambda: spark.range(100).selectExpr("string(id) path", "X'00' content"), max_broadcast_bytes)
+    with overridden(spark, AS_IF_HUGE):
+        files = store.fetch(spark.range(wanted).selectExpr("string(id) AS path"))
+        assert (files.count(), "hashpartitioning" in plan_of(files)) == (fetched, is_shuffled)
+
+
 def test_later_filters_do_not_repeat_the_parsing(spark, tiny_dir, plan_of):
     judged = spool.judge_files(Catalog(spark, tiny_dir).table("spool_files"))
     for rows in (spool.events(judged).where("camera_id <> ''"), spool.quarantined_records(judged)):
