@@ -1,7 +1,7 @@
 """JPEG decoding inside the executors' JVMs.
 
 Spark's image source uses the JDK's codec, but only on files named by path. `JpegDecoder.java` offers the same codec
-for a binary column. It is compiled on first use, unless a jar from `build_jar` is already on the class path.
+for a binary column. It is compiled on first use. Without a JDK, a jar from `build_jar` must be on the class path.
 """
 
 import os
@@ -43,9 +43,9 @@ def build_jar(spark: SparkSession) -> Path:
 
     The jar lies among the application's own files, from where Spark serves it to executors for as long as it runs.
     """
+    if not _has_compiler(spark):
+        raise RuntimeError("Compiling the JPEG decoder needs Spark to run on a JDK")
     java = spark._jvm
-    if java.javax.tools.ToolProvider.getSystemJavaCompiler() is None:
-        raise RuntimeError("Decoding JPEG needs a JDK, or the jar from `shorelens build-jar` passed with --jars")
     build = Path(SparkFiles.getRootDirectory(), f"jpeg-{uuid.uuid4().hex}")
     build.mkdir()
     source, jar = build / _SOURCE, build / f"shorelens-{build.name}.jar"
@@ -66,8 +66,13 @@ def build_jar(spark: SparkSession) -> Path:
 
 
 def _register(spark: SparkSession) -> None:
-    try:
-        spark.udf.registerJavaFunction(_FUNCTION, _CLASS, PICTURE)
-    except AnalysisException:
+    if _has_compiler(spark):
         spark.sql(f'ADD JAR "{build_jar(spark).as_uri()}"')
+    try:
         spark.udf.registerJavaFunction(_FUNCTION, _CLASS, PICTURE)
+    except AnalysisException as missing:
+        raise RuntimeError("Decoding JPEG needs a JDK, or the jar from `shorelens build-jar` in --jars") from missing
+
+
+def _has_compiler(spark: SparkSession) -> bool:
+    return spark._jvm.javax.tools.ToolProvider.getSystemJavaCompiler() is not None
