@@ -110,7 +110,7 @@ def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
         topics = _kafka(spark, options)
         messages, outputs = topics.events.stream(), {"alerts": topics.alerts, "tracking": topics.tracking}
     else:
-        messages, outputs = catalog.stream("event_messages", MAX_BATCH_BYTES), {}
+        messages, outputs = catalog.stream("event_messages", MAX_BATCH_BYTES if options.photos else None), {}
     _run(TopicDetectionJob(messages, catalog.registry, _detector(spark, options), options.state, **outputs), options)
 
 

@@ -49,7 +49,9 @@ def unquote(field: str) -> Column:
 
 def all_have_width(raw_records: str, width: str) -> Column:
     """Whether every one of the soundly quoted records has `width` fields."""
-    return F.expr(f"forall({raw_records}, record -> size({_raw_fields('record')}) = {width})")
+    without_quotes = "octet_length(record) - octet_length(replace(record, ',')) + 1"
+    count = f"""if(contains(record, '"'), size({_raw_fields("record")}), {without_quotes})"""
+    return F.expr(f"forall({raw_records}, record -> {count} = {width})")
 
 
 def _raw_fields(record: str) -> str:

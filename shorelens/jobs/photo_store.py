@@ -1,15 +1,32 @@
-"""Jobs over the whole photo store: classifying it, and rolling out a new model."""
+"""Jobs around the photo store: guarding it, checking and classifying its files, and rolling out a new model."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shorelens.functions.tensors import Preprocessing
 from shorelens.models.base import Model
+from shorelens.operators.images import channel_ranges, check_paths, with_picture
 from shorelens.operators.inference import classify
 from shorelens.operators.routing import is_suspicious
-from shorelens.session import cached, in_parallel
+from shorelens.session import cached, checkpoint, in_parallel
 from shorelens.storage.tables import SnapshotTable
 
 
+def screen_paths(events: DataFrame, root: str, rejects: SnapshotTable) -> DataFrame:
+    """Store the events that name a file outside `root` in `rejects`; return each distinct path with its verdict."""
+    rejects.replace(check_paths(events, root).where("NOT allowed").drop("allowed"))
+    paths = events.groupBy("source_file").agg(F.expr("count(*) AS n_events"))
+    return check_paths(paths, root).select("source_file", "resolved_path", "allowed", "n_events")
+
+
+def describe_tensors(files: DataFrame, preprocessing: Preprocessing, rejects: SnapshotTable) -> DataFrame:
+    """Make each file's tensor and return its `path` and `channel_ranges`; list undecodable files in `rejects`."""
+    ranges = channel_ranges("picture", preprocessing).alias("channel_ranges")
+    described = checkpoint(with_picture(files).select("path", ranges))
+    rejects.replace(described.where("channel_ranges IS NULL").selectExpr("path", "'undecodable' AS reason"))
+    return described.dropna()
+
+
 def classify_store(files: DataFrame, model: Model, folder: str) -> DataFrame:
     """Write labelled files to `predictions` and the others, with a `reason`, to `rejects`; return both as stored."""
     spark = files.sparkSession

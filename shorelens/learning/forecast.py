@@ -29,7 +29,7 @@ def forecast_week(records: DataFrame, first_day: date) -> DataFrame:
     coast = history.groupBy("day").agg(F.expr("sum(n) AS n_coast"))
 
     weekdays = ", ".join(
-        f"coalesce(avg(n_coast) FILTER (WHERE pmod(datediff(day, {start}), 7) = {offset}), avg(n_coast), 0D)"
+        f"coalesce(median(n_coast) FILTER (WHERE pmod(datediff(day, {start}), 7) = {offset}), median(n_coast), 0D)"
         for offset in range(7)
     )
     usual_totals = coast.where(f"day >= {start} - {7 * RECENT_WEEKS}").selectExpr(f"array({weekdays})")

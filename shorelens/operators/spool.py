@@ -1,7 +1,7 @@
 """Turning dropped CSV files, as rows of (`file_name`, `content`), into events.
 
 A file is faulty as a whole if its quoting is broken, if its header lacks an event field or repeats a name, or if a
-record's width differs from the header's. Each file is judged within its own row, so nothing here shuffles.
+record's width differs from the header's. Each file is judged within its own row, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shorelens.functions import csv
 from shorelens.functions.once import computed_once
 from shorelens.schemas import EVENT_FIELDS
+from shorelens.session import task_count
 
 SUFFIX = ".csv"
 KEY_FIELD = "camera_id"
@@ -57,14 +58,23 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
 
 
-def events(judged: DataFrame) -> DataFrame:
-    """One row per data record of the sound files, with the event fields matched by name and `row_no` from 1."""
+def events(judged: DataFrame, large_file_bytes: int | None = None) -> DataFrame:
+    """One row per data record of the sound files, with the event fields matched by name and `row_no` from 1.
+
+    Only one task can tell where a file's records end. With `large_file_bytes`, the records of larger files are then
+    dealt out to all tasks; `judged` is read twice in that case, so it should be cached.
+    """
     places = f"transform({_EVENT_NAMES}, name -> int(array_position(header, name)) - 1)"
-    return (
+    records = (
         judged.selectExpr("*", f"{places} AS places", "if(fault IS NULL, records, NULL) AS sound_records")
         .selectExpr("* EXCEPT (records, sound_records)", "posexplode(sound_records) AS (position, record)")
         .where("position > 0")
-        .withColumns({"row_no": F.expr("bigint(position)"), "cells": csv.raw_fields("record")})
+    )
+    if large_file_bytes is not None:
+        is_large = F.expr(f"size_bytes > {large_file_bytes}")
+        records = records.where(~is_large).union(records.where(is_large).repartition(task_count(judged.sparkSession)))
+    return (
+        records.withColumns({"row_no": F.expr("bigint(position)"), "cells": csv.raw_fields("record")})
         .withColumns({name: csv.unquote(f"cells[places[{index}]]") for index, name in enumerate(EVENT_FIELDS)})
         .drop("header", "ends_broken", "has_bad_header", "fault", "size_bytes", "places", "position", "record", "cells")
     )

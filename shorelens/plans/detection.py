@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shorelens.jobs.audit_trail import write_audit_trail
 from shorelens.jobs.backfill import Backfill
+from shorelens.jobs.photo_store import screen_paths
 from shorelens.operators import images
 from shorelens.operators.detection import Detector
 from shorelens.operators.inference import label_events
 from shorelens.operators.messages import key_by_camera, with_alert, with_tracking_record
 from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious, with_route
-from shorelens.plans.inputs import MAX_BATCH_BYTES, classified_events, recorded_predictions
+from shorelens.plans.inputs import classified_events, recorded_predictions
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
@@ -25,7 +26,8 @@ def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic through the detector, and return the alerts and tracking records that it wrote."""
     catalog = Catalog(spark, data_dir)
     detector = Detector(catalog.images(), catalog.model())
-    messages = catalog.stream("event_messages", MAX_BATCH_BYTES)
+    # Every batch scans the photo table, so the backlog is taken as one.
+    messages = catalog.stream("event_messages")
     job = TopicDetectionJob(messages, catalog.registry, detector, work_folder(spark, "detection")).run()
     alerts = job.alerts.read().selectExpr(
         *MESSAGE_ID,
@@ -62,11 +64,8 @@ def attach_image_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_path_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each path that events name, resolved and judged. Events that point outside the image root are set aside."""
-    events = Catalog(spark, data_dir).table("camera_events")
-    rejects = images.check_paths(events, IMAGE_ROOT).where("NOT allowed").drop("allowed")
-    SnapshotTable(spark, work_folder(spark, "path-rejects")).replace(rejects)
-    paths = events.groupBy("source_file").agg(F.expr("count(*) AS n_events"))
-    return images.check_paths(paths, IMAGE_ROOT).select("source_file", "resolved_path", "allowed", "n_events")
+    rejects = SnapshotTable(spark, work_folder(spark, "path-rejects"))
+    return screen_paths(Catalog(spark, data_dir).table("camera_events"), IMAGE_ROOT, rejects)
 
 
 def route_by_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:

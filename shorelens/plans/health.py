@@ -94,7 +94,8 @@ def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_wait_for_image(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events and uploads, and tell for each event whether its photo was there, came in time, or did not."""
     catalog = Catalog(spark, data_dir)
-    events, uploads = (catalog.stream(name, MAX_BATCH_BYTES) for name in ("camera_events", "image_files"))
+    # Only the names and times of uploads are read, so the size of their files must not hold them back.
+    events, uploads = catalog.stream("camera_events", MAX_BATCH_BYTES), catalog.stream("image_files")
     return ImageWaitJob(events, uploads, work_folder(spark, "image-wait")).run().final_outcomes()
 
 

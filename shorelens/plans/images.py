@@ -1,14 +1,18 @@
-"""The classifier's steps over the photo store: decoding, preprocessing, scoring and labelling."""
+"""The classifier's steps over the photo store: decoding, preprocessing, scoring and labelling.
+
+Tensors are large, so the queries that make them return a description of each. Later steps get the whole tensor from
+`operators.images.with_tensor` or, within the same task, from `functions.tensors.map_tensors`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions.tensors import Preprocessing
-from shorelens.jobs.photo_store import PredictionTable, classify_store
+from shorelens.jobs.photo_store import PredictionTable, classify_store, describe_tensors
 from shorelens.models.base import label_table
 from shorelens.operators import images, inference
 from shorelens.plans.inputs import CUTOFF
-from shorelens.session import checkpoint, work_folder
+from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
 from shorelens.storage.tables import SnapshotTable
 
@@ -34,11 +38,9 @@ def normalize_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each stored image's tensor and describe its channels. Undecodable files are listed in a rejects table."""
-    pictures = images.with_picture(Catalog(spark, data_dir).spread("image_files"))
-    described = checkpoint(pictures.select("path", images.channel_ranges("picture").alias("ranges")))
-    rejects = described.where("ranges IS NULL").selectExpr("path", "'undecodable' AS reason")
-    SnapshotTable(spark, work_folder(spark, "image-rejects")).replace(rejects)
-    return _by_channel(described, "path", F.col("ranges"))
+    rejects = SnapshotTable(spark, work_folder(spark, "image-rejects"))
+    described = describe_tensors(Catalog(spark, data_dir).spread("image_files"), Preprocessing(), rejects)
+    return _by_channel(described, "path", F.col("channel_ranges"))
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,9 @@ INCIDENT = "camera_id string, started_at timestamp, ended_at timestamp, n_alerts
 
 
 class AlertSurgeJob(TopicJob):
-    """Counts each camera's alerts in sliding periods; a period with at least `min_alerts` is a surge.
+    """Counts each camera's alerts in sliding periods; those with at least `min_alerts` are kept in `surges`.
 
-    Periods below the limit are stored too, since a late alert can still lift them over it.
+    The counts of all periods are stored as well, since a late alert can still lift one over the limit.
     """
 
     def __init__(
@@ -31,15 +31,16 @@ class AlertSurgeJob(TopicJob):
         super().__init__(keyed, folder)
         self._min_alerts = min_alerts
         self._period = F.window("appended_at", length, step)
-        self.periods = ShardedTable(self.spark, f"{folder}/periods", PERIOD_COUNT, shard=slot_sql("period_start", WEEK))
+        week = slot_sql("period_start", WEEK)
+        self._periods = ShardedTable(self.spark, f"{folder}/periods", PERIOD_COUNT, shard=week)
+        self.surges = ShardedTable(self.spark, f"{folder}/surges", PERIOD_COUNT, shard=week)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
         counts = messages.groupBy("message_key", self._period).count()
-        changes = counts.select("message_key", "window.start", "window.end", "count").toDF(*self.periods.columns)
-        self.periods.add(changes, batch_id, {"n_alerts": "sum"})
-
-    def surges(self) -> DataFrame:
-        return self.periods.read().where(f"n_alerts >= {self._min_alerts}")
+        changes = counts.select("message_key", "window.start", "window.end", "count").toDF(*self._periods.columns)
+        self._periods.add(changes, batch_id, {"n_alerts": "sum"})
+        changed = [shard for shard, holder in self._periods.shards().items() if holder == batch_id]
+        self.surges.rewrite(changed, self._periods.read(changed).where(f"n_alerts >= {self._min_alerts}"), batch_id)
 
 
 class AlertIncidentJob(TopicJob):

@@ -22,6 +22,8 @@ DISPOSITION = "file_name string, modified_ns bigint, folder string, reason strin
 QUARANTINED = "file_name string, row_no bigint, raw_record string, n_fields int, problem string"
 SPOOLED_EVENT = f"file_name string, row_no bigint, {EVENT}"
 
+LARGE_FILE_BYTES = 4 << 20
+
 
 class SpoolSortJob(StreamJob):
     """Moves each dropped CSV file to the finished or the error folder, and logs why in `dispositions`.
@@ -75,8 +77,9 @@ class SpoolIngestJob(SpoolSortJob):
 
     def _writes(self, judged: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         arrival_order = ["modified_ns", "file_name", "row_no"]
+        events = key_by_camera(spool.events(judged, LARGE_FILE_BYTES))
         return [
-            lambda: self.topic.publish(key_by_camera(spool.events(judged)), arrival_order, batch_id),
+            lambda: self.topic.publish(events, arrival_order, batch_id),
             lambda: self.quarantine.append(spool.quarantined_records(judged), batch_id),
             *super()._writes(judged, batch_id),
         ]

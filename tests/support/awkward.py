@@ -39,6 +39,8 @@ ODD_PATHS = ["", " ", "/", "..", "a.jpg", "/srv/shots", "/srv/shots-old/a.jpg"]
 ODD_PATHS += ["../../../x", "./b//c/../d/", "\0", "y" * 300]
 HEADER = ",".join(EVENT_FIELDS)
 RECORD = "c,l,1,2,t,f"
+# A stored photo that only ignored and faulty files name.
+ORPHAN = "/srv/shots/orphan.jpg"
 ODD_FILES = {
     "empty.csv": "",
     "mark only.csv": "\ufeff",
@@ -57,7 +59,8 @@ ODD_FILES = {
     "after.csv": f'{HEADER}\n{RECORD}\nc,"l" ,1,2,t,f\n',
     "broken header.csv": f'"a"b,{HEADER}\n{RECORD}\n',
     "upload.csv.tmp": f"{HEADER}\n{RECORD}\n",
-    "LOUD.CSV": f"{HEADER}\n{RECORD}\n",
+    "LOUD.CSV": f"{HEADER}\nc,l,1,2,t,{ORPHAN}\n",
+    "short.csv": f"{HEADER}\nc,l,1,2,t,{ORPHAN}\nc\n",
     "nothing.txt": "",
 }
 
@@ -96,7 +99,7 @@ class _Maker:
             "tracking_records": self.topic(700, self.tracking_record),
             "alert_records": self.topic(350, self.alert),
             "writer_schemas": self.schemas,
-            "image_files": self.files,
+            "image_files": [*self.files, {"path": ORPHAN, "modified_at": at(), "content": None}],
             "pixel_frames": self.frames(),
             "classifier_models": self.models,
             "recorded_scores": [{"path": self.paths[-1], "scores": [0.01] * 7 + [0.7] + [0.0] * 24}]

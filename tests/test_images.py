@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 
 from shorelens.functions.tensors import Preprocessing
-from shorelens.jobs.photo_store import PredictionTable
+from shorelens.jobs.photo_store import PredictionTable, describe_tensors, screen_paths
 from shorelens.models.onnx import OnnxModel
 from shorelens.operators import images, inference
 from shorelens.plans import images as plans
 from shorelens.plans.inputs import CUTOFF
 from shorelens.schemas import TABLES
 from shorelens.sources.catalog import Catalog
+from shorelens.storage.tables import SnapshotTable
 from tests.support import expected, networks
 from tests.support.expected import DECODER_TOLERANCE
 from tests.support.formats import jpeg_file, resized
@@ -105,6 +106,17 @@ def test_preprocessed_images(spark, data_dir):
             assert -117 <= row["min_value"] <= row["mean_value"] <= row["max_value"] <= 138
 
 
+def test_undecodable_files_and_outside_paths_are_listed_as_rejects(spark, awkward_dir, tmp_path):
+    catalog, rejects = Catalog(spark, awkward_dir), SnapshotTable(spark, str(tmp_path))
+    describe_tensors(catalog.table("image_files"), Preprocessing(8, 8), rejects)
+    undecodable = expected.photos(awkward_dir).keys() - expected.pictures(awkward_dir).keys()
+    assert_same_rows(rejects.read(), [{"path": path, "reason": "undecodable"} for path in undecodable])
+
+    outside = screen_paths(catalog.table("camera_events"), "/srv/shots", rejects).where("NOT allowed")
+    counts = dict(outside.select("source_file", "n_events").collect())
+    assert counts and dict(rejects.read().groupBy("source_file").count().collect()) == counts
+
+
 def test_scores(spark, data_dir):
     rows, exact = rows_of(plans.score_images(spark, data_dir)), expected.scores(data_dir)
     assert sorted(row["path"] for row in rows) == sorted(exact)

@@ -14,7 +14,8 @@ from shorelens.plans.inputs import CUTOFF
 from shorelens.plans.sql import with_views
 from tests.support import expected
 from tests.support.expected import pick
-from tests.support.rows import add_to_table, assert_same_rows, read_table, rows_of, run_sql
+from tests.support.formats import jpeg_file
+from tests.support.rows import add_to_table, assert_same_rows, at, read_table, rows_of, run_sql
 
 
 def copy_catalog(source: str, target, **kept_rows) -> str:
@@ -131,6 +132,42 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, request, tmp_
     assert_same_rows(learning.traffic_forecast(spark, blind).select(*columns), [pick(row, *columns) for row in rows])
 
 
+def test_forecast_follows_the_week_and_shrugs_off_spikes_strays_and_redeliveries(spark, tmp_path):
+    usual = {"Mole": [40] * 5 + [80] * 2, "": [20] * 5 + [40] * 2}
+    days = [(place, day, week[day % 7]) for place, week in usual.items() for day in range(21)]
+    days += [("", 9, 60), ("Mole", -3, 1), ("opened later", 22, 500)]
+    messages = [
+        {"partition_no": number, "log_offset": offset, "appended_at": at(days=day), "locationname": place}
+        for number, (place, day, count) in enumerate(days)
+        for offset in range(count)
+    ]
+    add_to_table(tmp_path, "tracking_records", messages + messages[:300])
+    rows = rows_of(learning.traffic_forecast(spark, str(tmp_path)).orderBy("locationname", "day"))
+    assert [row["forecast"] for row in rows] == pytest.approx(usual[""] + usual["Mole"], rel=0.07)
+
+
+def test_made_up_photos_are_learnt_despite_odd_files_and_reviews(spark, tmp_path):
+    noise, colours = np.random.default_rng(0), {"tug": (200, 60, 60), "": (60, 200, 60), "two\nlines": (60, 60, 200)}
+    labels = {f"{number}.jpg": label for number, label in enumerate(list(colours) * 6)}
+    files = [
+        {"path": path, "modified_at": at(days=2 * number), "content": jpeg_file(spark, pixels)}
+        for number, (path, label) in enumerate(labels.items())
+        for pixels in [colours[label] + noise.integers(-40, 40, (number + 1, 9, 3))]
+    ]
+    files += [{"path": "broken", "modified_at": at(), "content": b""}, {"path": "lost", "modified_at": CUTOFF}]
+    verdicts = [("0.jpg", "overruled"), *labels.items(), ("1.jpg", None), ("broken", "ferry"), ("deleted", "ferry")]
+    reviews = [
+        {"review_id": number, "path": path, "reviewed_at": at(), "true_label": label}
+        for number, (path, label) in enumerate(verdicts)
+    ]
+    add_to_table(tmp_path, "image_files", files)
+    add_to_table(tmp_path, "image_reviews", reviews)
+    assert_same_rows(
+        learning.retrain_classifier(spark, str(tmp_path)).drop("probability"),
+        [{"path": path, "label": label, "n_train": 11} for path, label in list(labels.items())[11:]],
+    )
+
+
 def test_few_positions_each_get_their_own_base(spark):
     rows = [(10.0, 179.0, 3), (-5.0, 1.0, 1), (10.0, -179.0, 2)]
     spots = spark.createDataFrame(rows, "lat double, lon double, n_alerts long")
@@ -158,11 +195,13 @@ def test_full_reach_finds_the_exact_neighbours_among_many_copies(spark, count):
     assert_same_rows(nearest_neighbours(items, count=5, block_rows=15), wanted)
 
 
-def test_similar_sightings_are_nearly_all_among_the_true_five(spark, large_dir):
-    recorded = expected.recorded(large_dir).items()
+@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
+def test_similar_sightings_are_nearly_all_among_the_true_five(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    recorded = expected.recorded(folder).items()
     vectors = {path: vector for path, (label, vector) in recorded if label == "speedboat" and len(vector) == 32}
     matrix, lists = np.array(list(vectors.values())), defaultdict(list)
-    for row in rows_of(alerts.similar_sightings(spark, large_dir).orderBy("rank_no")):
+    for row in rows_of(alerts.similar_sightings(spark, folder).orderBy("rank_no")):
         lists[row["path"]].append((row["distance"], row["similar_path"]))
     assert lists.keys() == vectors.keys()
     hits = []

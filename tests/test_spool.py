@@ -50,9 +50,10 @@ def test_random_texts_split_as_a_character_by_character_reader_splits_them(spark
 
 def test_a_huge_field_and_a_huge_file_are_read_whole(spark):
     content = events_of('"' + 'a""\n' * 200_000 + '"', *["c"] * 50_000)
-    files = spark.createDataFrame([("big.csv", content)], "file_name string, content string")
-    totals = spool.events(spool.judge_files(files)).selectExpr("count(*)", "max(length(camera_id))")
-    assert tuple(totals.first()) == (50_001, 600_000)
+    files = spark.createDataFrame([("big.csv", content), ("small.csv", events_of("c"))], ["file_name", "content"])
+    events = spool.events(spool.judge_files(files), large_file_bytes=1000).selectExpr("*", "spark_partition_id() task")
+    measures = ("count(*)", "max(length(camera_id))", "count(DISTINCT task) FILTER (WHERE file_name = 'big.csv')")
+    assert tuple(events.selectExpr(*measures).first()) == (50_002, 600_000, 4)
 
 
 def test_header_schemas(spark, data_dir):
@@ -96,14 +97,14 @@ def test_quarantine_keeps_and_marks_every_record_of_faulty_files(spark, data_dir
     assert_same_rows(feeds.spool_quarantine(spark, data_dir), wanted)
 
 
-def test_orphans_are_named_by_no_feed(spark, sample_dir):
-    events = read_table(sample_dir, "camera_events") + expected.decoded_messages(sample_dir)
-    named = {event["source_file"] for event in events + expected.spooled_events(sample_dir)}
+def test_orphans_are_named_by_no_feed(spark, data_dir):
+    events = read_table(data_dir, "camera_events") + expected.decoded_messages(data_dir)
+    named = {event["source_file"] for event in events + expected.spooled_events(data_dir)}
     assert_same_rows(
-        health.orphan_images(spark, sample_dir),
+        health.orphan_images(spark, data_dir),
         [
             {**expected.pick(file, "path", "modified_at"), "size_bytes": None if content is None else len(content)}
-            for file in read_table(sample_dir, "image_files")
+            for file in read_table(data_dir, "image_files")
             if file["path"] not in named
             for content in [file["content"]]
         ],

@@ -42,7 +42,7 @@ CASES = {
     "alert_delivery_job": Case(["alert_records"], delivery, lambda job: job.log.read(), "log", ("log_offset",)),
     "search_index_job": Case(["tracking_records"], SearchIndexJob, lambda job: job.index.read(), "quality"),
     "stream_hourly_statistics": Case(["tracking_records"], HourlyStatisticsJob, lambda job: job.statistics(), "ledger"),
-    "stream_alert_surges": Case(["alert_records"], AlertSurgeJob, AlertSurgeJob.surges, "periods"),
+    "stream_alert_surges": Case(["alert_records"], AlertSurgeJob, lambda job: job.surges.read(), "surges"),
     "stream_alert_incidents": Case(["alert_records"], AlertIncidentJob, lambda job: job.incidents.read(), "incidents"),
     "stream_alert_cooldown": Case(
         ["alert_records"], AlertCooldownJob, AlertCooldownJob.passes, "passed", ("appended_at", *MESSAGE_ID)
