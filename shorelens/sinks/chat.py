@@ -94,7 +94,7 @@ class TelegramTransport:
         yield send
 
 
-def rejection_reason(alerts: DataFrame) -> DataFrame:
+def with_rejection_reason(alerts: DataFrame) -> DataFrame:
     """Add `reason`, which says why an alert cannot be sent and is null if it can."""
     return alerts.selectExpr(
         "*",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shorelens.operators.ordering import KeyedOrder
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
 from shorelens.session import checkpoint, in_parallel, work_folder
-from shorelens.sinks.chat import Chat, Transport, rejection_reason, send_photos
+from shorelens.sinks.chat import Chat, Transport, send_photos, with_rejection_reason
 from shorelens.storage.tables import BatchTable
 from shorelens.streaming.job import TopicJob
 
@@ -40,7 +40,7 @@ class AlertDeliveryJob(TopicJob):
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"{ENVELOPE}, reason string, {ALERT}")
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
-        judged = rejection_reason(messages)
+        judged = with_rejection_reason(messages)
         sendable, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         in_parallel(
             self.spark,
