@@ -1,36 +1,28 @@
-"""Connected components of a graph that may hold very long chains."""
+"""Connected components of a graph that may hold very long chains and very large stars."""
 
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.session import checkpoint, saved
+from shorelens.session import saved
 
-# Once contraction has shrunk a graph to this many links, one task finishes it in about a second.
-MAX_LINKS_PER_TASK = 500_000
+# A star collapses in two passes under one order of the nodes, while a chain needs fresh orders to keep shrinking.
+PASSES_PER_ORDER = 3
 
 
-def with_component(
-    rows: DataFrame, node: str, links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`, which is equal for rows whose `node` values are connected by `links` of (`a`, `b`).
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the least
-    hash. Each pass removes a constant share of the nodes, so even one long chain takes only logarithmically many.
+    hash, until no link is left. Each order of the hashes removes a constant share of the nodes, so even one long chain
+    takes only logarithmically many passes.
     """
-    links = checkpoint(_undirected(links))
+    links = saved(_undirected(links))
     merges = []
-    for seed in itertools.count():
-        if links.count() <= max_links_per_task:
-            break
-        merges.append(checkpoint(_leaders(links, seed)))
+    while not links.isEmpty():
+        merges.append(saved(_leaders(links, seed=len(merges) // PASSES_PER_ORDER)))
         links = saved(_undirected(_follow(_follow(links, "a", merges[-1]), "b", merges[-1])))
 
-    leaders = links.coalesce(1).mapInArrow(_finish, links.toDF("member", "leader").schema)
+    leaders = merges.pop() if merges else links.toDF("member", "leader")
     for merge in reversed(merges):
         leaders = saved(_follow(merge.toDF("a", "b"), "b", leaders).toDF("member", "leader"))
     return _follow(rows.withColumn("component", F.expr(node)), "component", leaders)
@@ -45,24 +37,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     offers = links.selectExpr(
         "explode(array(a, b)) AS member", f"if(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS leader"
     )
-    return offers.groupBy("member").agg(F.expr(f"min(struct(xxhash64(leader, {seed}), leader)).leader AS leader"))
+    return offers.groupBy("member").agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` with their leaders, where they have one."""
     joined = rows.join(leaders, F.expr(f"{column} = member"), "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("member", "leader")
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    leader = np.arange(len(ends.dictionary))
-    while (leader[a] != leader[b]).any():
-        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-    yield pa.record_batch({"member": ends.dictionary, "leader": ends.dictionary.take(leader)})

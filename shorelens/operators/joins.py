@@ -1,10 +1,13 @@
-"""Many-to-one joins in which one key, such as a placeholder photo, may hold a large share of the rows."""
+"""Joins in which one key, such as a placeholder photo, holds a large share of the rows, or one side is very wide."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.once import computed_once
 
+# The 64-bit words of a key filter. Its broadcast has at most this many rows, however many keys there are.
+FILTER_WORDS = 1 << 21
+
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has one row per key, in a shape whose hot keys Spark can split.
@@ -14,3 +17,30 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
     by the same key would skip that shuffle, so its key is passed through a generator, which hides its partitioning.
     """
     return rows.join(table.withColumn(keys[0], computed_once(F.col(keys[0]))), list(keys), how)
+
+
+def possibly_among(rows: DataFrame, key: Column | str, keys: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the only column of `keys`, and a few others, found without shuffling `rows`.
+
+    Put it before a join to leave most of a wide table where it lies. The test is a Bloom filter of fixed size, which
+    lets 1% of the other rows through at a million keys and half of them at a hundred million.
+    """
+    return _filtered(rows, key, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, key: Column | str, keys: DataFrame) -> DataFrame:
+    """The rows that `possibly_among` leaves out."""
+    return _filtered(rows, key, keys, "left_anti")
+
+
+def _filtered(rows: DataFrame, key: Column | str, keys: DataFrame, how: str) -> DataFrame:
+    def place(value: Column | str) -> tuple[Column, Column]:
+        code = F.xxhash64(value)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+        return F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS)), bit
+
+    word, bit = place(keys[0])
+    words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bit).alias("_filter_bits"))
+    word, bit = place(key)
+    is_set = (word == F.col("_filter_word")) & (bit.bitwiseAND(F.col("_filter_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, how)

@@ -143,15 +143,14 @@ def test_handoffs_in_a_crowd(spark, crowd, few):
     assert dict(handoffs(events, radius_km=3, few=few).select("event_id", "previous_event_id").collect()) == wanted
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 200, 10_000])
-def test_components_of_long_chains_and_a_star(spark, max_links_per_task):
+def test_components_of_long_chains_and_a_star(spark):
     nodes = random.Random(0).sample(range(10_000), 1500)
     groups = [nodes[:700], nodes[700:1000], nodes[1000:1499], nodes[1499:]]
     chain, reversed_chain, star, _ = groups
     links = [*zip(chain, chain[1:]), *zip(reversed_chain[1:], reversed_chain), *((star[0], node) for node in star)]
     rows = spark.createDataFrame([(node,) for node in nodes], "node bigint")
     graph = spark.createDataFrame(links, "a bigint, b bigint")
-    found = with_component(rows, "node", graph, max_links_per_task).toPandas()
+    found = with_component(rows, "node", graph).toPandas()
     assert sorted(found.groupby("component")["node"].apply(sorted)) == sorted(map(sorted, groups))
 
 
