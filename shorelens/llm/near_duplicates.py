@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shorelens.llm.batches import as_bytes, bounded_slices, expand_ranges, map_texts
+from shorelens.llm.expressions import identity, restored, set_aside
 from shorelens.llm.words import spaced_words
 from shorelens.operators.components import with_component
 from shorelens.operators.joins import look_up, possibly_among, surely_not_among
@@ -119,19 +120,18 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
     It is the one with the least id, null ids last. A hash of the text breaks ties, and of repeated rows one stays.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = saved(docs.select(identity.alias("identity"), simhash.fingerprint().alias("fingerprint")))
+    rows = saved(docs.select(identity(), simhash.fingerprint().alias("fingerprint")))
     groups = saved(_groups(rows, F.col("identity"), simhash))
     contested = saved(look_up(rows, groups.where("size > 1"), "fingerprint").select("identity"))
 
     # Only documents that may have a copy are shuffled.
-    whole = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    whole = docs.select(identity(), *set_aside(docs))
     winners = (
         possibly_among(whole, "identity", contested)
         .dropDuplicates(["identity"])
         .join(groups.selectExpr("first AS identity"), "identity", "left_semi")
     )
-    return surely_not_among(whole, "identity", contested).unionByName(winners).select("row.*")
+    return restored(surely_not_among(whole, "identity", contested).unionByName(winners), docs)
 
 
 def _groups(rows: DataFrame, rank: Column, simhash: SimHash) -> DataFrame:

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from shorelens.llm.decontamination import find_leaks
 from shorelens.llm.language_model import train_language_model
+from shorelens.llm.license_templates import BASE_PHRASES
+from shorelens.llm.licenses import find_licenses
 from shorelens.llm.near_duplicates import near_duplicate_groups
 from shorelens.llm.packing import pack, pieces_of
+from shorelens.llm.quality import judge_quality, language_references
+from shorelens.llm.secret_scan import RULES, find_secrets, labelled_samples, train_randomness_model
 from shorelens.llm.token_counts import length_histogram, with_suffix_sums
 from shorelens.llm.token_store import read_token_store, write_token_store
 from shorelens.llm.tokenizer import load_encoder
+from shorelens.llm.toxicity import train_toxicity_model
 from shorelens.session import work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -37,6 +42,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the patterns alone find."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_secrets(docs, train_randomness_model(labelled_samples(docs)))
+    listed = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')".format
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, one -> one.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in RULES),
+        "sha2({}, 256) AS base_sha256".format(listed("filter(secrets, one -> one.kind <> 'random')")),
+        f"{listed('secrets')} AS spans",
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and report each document's place and checksum as read back from them."""
     folder = work_folder(spark, "tokens")
@@ -44,12 +62,42 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, against references drawn from the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, language_references(docs))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels and the similarity of its best match, with the base phrases counted apart."""
+    found = find_licenses(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("matches", lambda one: one["template"] < len(BASE_PHRASES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "coalesce(array_max(matches.similarity), 0) AS score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with the labels of one fold held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages")
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document length in tokens: its frequency, its quantile, and what a context limit there would keep."""
     docs = read_table(spark, data_dir, "documents")
