@@ -17,6 +17,9 @@ from shorelens.session import saved
 CHARACTER_CLASSES = ["small letter", "white space", "capital", "digit", "punctuation", "other"]
 WINDOW_WORDS = 5
 _AFTER_WORD = ".,;:!?"
+# The text with all ASCII white space as spaces. Plain searches are several times faster than regular expressions.
+_SPACED = r"""if(contains(text, '\t') OR contains(text, '\r') OR contains(text, char(11)) OR contains(text, char(12)),
+    regexp_replace(text, r'\s', ' '), replace(text, '\n', ' '))"""
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
         .where(F.col("n_docs") >= min_documents)
     )
     counts = saved(
-        texts.selectExpr("lang", r"explode(regexp_extract_all(lower(text), r'\S+', 0)) AS word")
+        texts.selectExpr("lang", f"explode(split(lower({_SPACED}), ' ')) AS word")
+        .where("word <> ''")
         .groupBy("lang", F.expr(f"trim(TRAILING '{_AFTER_WORD}' FROM word) AS word"))
         .count()
     )
@@ -115,10 +119,10 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     odd_chars = too_far("char_distance", n_chars, rules.min_chars_compared, rules.max_char_distance, rules.char_noise)
     odd_words = too_far("word_distance", n_words, rules.min_words_compared, rules.max_word_distance, rules.word_noise)
-    pattern = rf"concat(r'(?<!\S)(', array_join(common, '|'), r')[{_AFTER_WORD}]*+(?!\S)')"
+    pattern = f"concat(' (', array_join(common, '|'), ')[{_AFTER_WORD}]*+(?= )')"
     return with_steps(
-        _with_classes(_with_measures(look_up(rows, references, "lang", how="left"))),
-        found=f"regexp_extract_all(lower(text), {pattern}, 1)",
+        _with_measures(_with_classes(look_up(rows, references, "lang", how="left"))),
+        found=f"regexp_extract_all(concat(' ', lower(spaced), ' '), {pattern}, 1)",
         word_counts="""array_append(
             transform(common, word -> bigint(size(found) - size(array_remove(found, word)))), n_words - size(found))""",
         char_distance=jensen_shannon_distance(F.col("classes"), F.col("char_shares")),
@@ -131,12 +135,12 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
+    window = ", ".join(f"hashes[at + {shift}]" for shift in range(WINDOW_WORDS))
     steps = with_steps(
         rows,
-        words=r"regexp_extract_all(text, r'\S+', 0)",
-        windows=f"""if(size(words) < {WINDOW_WORDS}, array(), transform(
-            sequence(1, size(words) - {WINDOW_WORDS - 1}), at -> xxhash64(slice(words, at, {WINDOW_WORDS}))))""",
-        sizes="struct(bigint(size(words)) AS n_words, bigint(length(array_join(words, ''))) AS word_chars)",
+        hashes="transform(array_remove(split(spaced, ' '), ''), word -> xxhash64(binary(word)))",
+        windows=f"""if(size(hashes) < {WINDOW_WORDS}, array(),
+            transform(sequence(0, size(hashes) - {WINDOW_WORDS}), at -> xxhash64({window})))""",
         # Most texts repeat no window, and a set shows that sooner than a sort.
         by_hash="""if(size(array_distinct(windows)) = size(windows), array(),
             sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at))))""",
@@ -147,25 +151,30 @@ def _with_measures(rows: DataFrame) -> DataFrame:
     newly_covered = F.expr(f"transform(repeated, (at, i) -> least({WINDOW_WORDS}, get(repeated, i + 1) - at))")
     return steps.select(
         *rows.columns,
-        "sizes.*",
-        F.expr("bigint(regexp_count(text, '[#*$%&|<>]')) AS n_symbols"),
+        F.expr("bigint(size(hashes)) AS n_words"),
+        F.expr("bigint(length(text) - classes[1]) AS word_chars"),
+        F.expr("bigint(regexp_count(rest, '[#*$%&|<>]')) AS n_symbols"),
         F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
         total(newly_covered).alias("n_repeat_words"),
     )
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add `classes`, the text's counts of `CHARACTER_CLASSES`. Letters of scripts without case count as small."""
+    """Add `classes`, the text's counts of `CHARACTER_CLASSES`, with the `spaced` text and the `rest` on the way.
+
+    Letters of scripts without case count as small.
+    """
     return with_steps(
         rows,
-        # The two largest classes go in one pass, which leaves little to read for the others.
-        rest=r"regexp_replace(text, r'[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
+        spaced=_SPACED,
+        # Without the two largest classes, little is left to read for the others.
+        rest=r"regexp_replace(regexp_replace(spaced, '[a-z ]+', ''), r'[\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
         counted=r"""struct(
-            regexp_count(text, r'\s') AS spaces,
+            octet_length(spaced) - octet_length(replace(spaced, ' ', '')) AS spaces,
             regexp_count(rest, r'[\p{Lu}\p{Lt}]') AS capitals,
             regexp_count(rest, r'\p{N}') AS digits,
             regexp_count(rest, r'[\p{P}&&[^!#%&*/@\\_]]') AS marks)""",
         classes="""array(
             length(text) - length(rest) - counted.spaces, counted.spaces, counted.capitals, counted.digits,
             counted.marks, length(rest) - counted.capitals - counted.digits - counted.marks)""",
-    ).drop("rest", "counted")
+    ).drop("counted")
