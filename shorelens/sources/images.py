@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.paths import is_below, resolve_path
+from shorelens.operators.joins import possibly_among
 from shorelens.session import task_count
 from shorelens.storage.files import file_content
 from shorelens.storage.folders import Folder
 
-# What file systems and object stores accept as a name. Asking for anything else is an error, not a missing file.
-_IS_LEGAL_PATH = (
-    "octet_length(path) <= 1024 AND NOT contains(path, char(0))"
-    " AND forall(split(path, '/'), segment -> octet_length(segment) <= 255)"
-)
-
 
 class ImageStore(Protocol):
     def fetch(self, paths: DataFrame) -> DataFrame:
-        """(`path`, `content`) of each stored file that one of the distinct paths names exactly, and maybe more."""
+        """(`path`, `content`) of each stored file that one of the distinct paths names exactly."""
 
 
 @dataclass(frozen=True)
@@ -35,12 +30,12 @@ class ImageTable:
     max_broadcast_bytes: int = 64 << 20
 
     def fetch(self, paths: DataFrame) -> DataFrame:
-        """Photos dwarf everything else, so they stay where they are if few are wanted, and also if most are."""
+        """Photos dwarf everything else, so they stay where they are while the paths can be sent to them."""
         files = self.read().select("path", "content")
-        count, size = paths.selectExpr("count(*)", "coalesce(sum(octet_length(path) + 32), 0)").first()
+        (size,) = paths.selectExpr("coalesce(sum(octet_length(path) + 32), 0)").first()
         if size <= self.max_broadcast_bytes:
             return files.join(F.broadcast(paths), "path", "left_semi")
-        return files if 2 * count >= files.count() else files.join(paths, "path", "left_semi")
+        return possibly_among(files, "path", paths).join(paths, "path", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -56,7 +51,7 @@ class ImageFolder:
 
     def fetch(self, paths: DataFrame) -> DataFrame:
         spark, root = paths.sparkSession, self.root.rstrip("/")
-        is_safe = is_below("path", root) & (resolve_path("path", root) == F.col("path")) & F.expr(_IS_LEGAL_PATH)
+        is_safe = is_below("path", root) & (resolve_path("path", root) == F.col("path")) & ~F.col("path").contains("\0")
         content = file_content(Folder(spark, self.folder).uri, f"substr(path, {len(root) + 2})")
         # A path is tiny and its file is not, so the size of the paths must not decide the number of tasks.
         dealt_out = paths.where(is_safe).repartition(task_count(spark), "path")

@@ -4,6 +4,7 @@ Folders are full addresses such as `file:/data` or `s3a://bucket/data`, as `Fold
 plain text: nothing in them is unescaped or taken as a pattern.
 """
 
+import errno
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -35,12 +36,17 @@ def list_files(folder: str) -> list[fs.FileInfo]:
 
 
 def read_file(system: fs.FileSystem, path: str) -> bytes | None:
-    """A file's bytes, or None if there is no such file.
+    """A file's bytes, or None if there is no such file or the storage finds its name too long.
 
     Other storage errors are raised, so that an outage is retried and not mistaken for missing files.
     """
-    if not system.get_file_info(path).is_file:
-        return None
+    try:
+        if not system.get_file_info(path).is_file:
+            return None
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG or "KeyTooLong" in str(error):
+            return None
+        raise
     with system.open_input_file(path) as file:
         return file.read()
 

@@ -164,3 +164,34 @@ def jpeg_file(spark, pixels: np.ndarray, progressive: bool = False, kind: str =
     writer.write(None, java.javax.imageio.IIOImage(image, None, None), settings)
     stream.close()
     return bytes(buffer.toByteArray())
+
+
+def flat_jpeg(height: int, width: int, samples: list[int], adobe_transform: int | None = None) -> bytes:
+    """A baseline file in which each channel has one value everywhere, at two bits for each further block."""
+
+    def segment(marker: int, body: bytes) -> bytes:
+        return bytes([0xFF, marker]) + (len(body) + 2).to_bytes(2) + body
+
+    def block(difference: int) -> str:
+        size = abs(difference).bit_length()
+        value = f"{difference if difference > 0 else difference + 2**size - 1:0{size}b}" if size else ""
+        return f"{'1' * size}0{value}0"
+
+    channels = range(1, len(samples) + 1)
+    bits = "".join(block(sample - 128) for sample in samples)
+    bits += block(0) * len(samples) * (-(-height // 8) * -(-width // 8) - 1)
+    bits += "1" * (-len(bits) % 8)
+    size = b"\x08" + height.to_bytes(2) + width.to_bytes(2)
+    return b"".join(
+        [
+            b"\xff\xd8",
+            b"" if adobe_transform is None else segment(0xEE, b"Adobe\0\x64\0\0\0\0" + bytes([adobe_transform])),
+            segment(0xDB, b"\0" + b"\x08" * 64),
+            segment(0xC0, size + bytes([len(samples), *(byte for at in channels for byte in (at, 0x11, 0))])),
+            segment(0xC4, b"\x00" + b"\1" * 9 + bytes(7) + bytes(range(9))),
+            segment(0xC4, b"\x10\1" + bytes(16)),
+            segment(0xDA, bytes([len(samples), *(byte for at in channels for byte in (at, 0)), 0, 63, 0])),
+            int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0"),
+            b"\xff\xd9",
+        ]
+    )

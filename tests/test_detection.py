@@ -134,9 +134,12 @@ def test_a_photo_folder_opens_nothing_but_plain_paths_below_its_root(spark, tmp_
     (tmp_path / "photos/day/a [1]%20.jpg").write_bytes(b"photo")
     (tmp_path / "photos/empty.jpg").touch()
     (tmp_path / "private").write_bytes(b"not for cameras")
-    wanted = {"/shots/day/a [1]%20.jpg": b"photo", "/shots/empty.jpg": b""}
+    deep = "/".join(["d" * 200] * 6)
+    (tmp_path / "photos" / deep).parent.mkdir(parents=True)
+    (tmp_path / "photos" / deep).write_bytes(b"deep")
+    wanted = {"/shots/day/a [1]%20.jpg": b"photo", "/shots/empty.jpg": b"", f"/shots/{deep}": b"deep"}
     others = ["/shots/../private", f"{tmp_path}/private", "/shots//empty.jpg", "empty.jpg", "/shots/day", "/shots/\0"]
-    others += ["/shots/empty.jpg/x", "/shots/" + "x" * 300, "/shots/lost.jpg", ""]
+    others += ["/shots/empty.jpg/x", "/shots/" + "x" * 300, "/shots" + "/x" * 3000, "/shots/lost.jpg", ""]
     paths = spark.createDataFrame([(path,) for path in [*wanted, *others]], "path string")
     assert dict(ImageFolder(f"{tmp_path}/photos", "/shots").fetch(paths).collect()) == wanted
 

@@ -63,13 +63,13 @@ def test_photos_are_decoded_and_scored_once_and_pixels_are_not_shuffled(spark, t
 
 @pytest.mark.parametrize(
     ("wanted", "max_broadcast_bytes", "fetched", "is_shuffled"),
-    [(10, 1000, 10, False), (60, 1000, 100, False), (10, 100, 10, True)],
+    [(10, 1000, 10, False), (60, 1000, 60, True), (10, 100, 10, True)],
 )
-def test_photos_are_shuffled_only_as_a_last_resort(spark, plan_of, wanted, max_broadcast_bytes, fetched, is_shuffled):
+def test_only_named_photos_are_fetched(spark, plan_of, wanted, max_broadcast_bytes, fetched, is_shuffled):
     store = ImageTable(lambda: spark.range(100).selectExpr("string(id) path", "X'00' content"), max_broadcast_bytes)
     with overridden(spark, AS_IF_HUGE):
         files = store.fetch(spark.range(wanted).selectExpr("string(id) AS path"))
-        assert (files.count(), "hashpartitioning" in plan_of(files)) == (fetched, is_shuffled)
+        assert (files.count(), "hashpartitioning(path" in plan_of(files)) == (fetched, is_shuffled)
 
 
 def test_later_filters_do_not_repeat_the_parsing(spark, tiny_dir, plan_of):
