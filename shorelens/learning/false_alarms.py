@@ -19,7 +19,8 @@ class FalseAlarmFilter:
     """A logistic model of the chance that an alert is real.
 
     It sees how far the three best scores stand out, and how the score that the winner leaves over is shared among the
-    other classes: a false alarm tends to give much of it to a craft that looks alike.
+    other classes: a false alarm tends to give much of it to a craft that looks alike. Classes beyond the expected
+    number have one share together.
     """
 
     intercept: float
@@ -32,7 +33,7 @@ class FalseAlarmFilter:
         labelled = described.select(array_to_vector("features").alias("features"), F.expr("int(is_real) AS label"))
         with cached(labelled) as rows:
             if rows.select("label").distinct().count() < 2:
-                return cls(0.0, (0.0,) * (_LEADING_SCORES + n_classes))
+                return cls(0.0, (0.0,) * (_LEADING_SCORES + n_classes + 1))
             fitted = LogisticRegression(regParam=penalty, tol=1e-5).fit(rows)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
@@ -49,17 +50,21 @@ class FalseAlarmFilter:
         weights = ", ".join(f"{weight!r}D" for weight in self.weights)
         terms = f"zip_with(features, array({weights}), (feature, weight) -> feature * weight)"
         logit = f"aggregate({terms}, {self.intercept!r}D, (total, term) -> total + term)"
-        described = _with_features(alerts, len(self.weights) - _LEADING_SCORES)
+        described = _with_features(alerts, len(self.weights) - _LEADING_SCORES - 1)
         return described.selectExpr("* EXCEPT (features)", f"1 / (1 + exp(-{logit})) AS p_real")
 
 
 def _with_features(rows: DataFrame, n_classes: int) -> DataFrame:
-    fractions = f"transform(sequence(0, {n_classes - 1}), k -> least(greatest(get(scores, k), {_FLOOR}), 1D))"
-    mean_log = f"aggregate(fractions, 0D, (total, score) -> total + ln(score)) / {n_classes}"
+    classes = f"sequence(0, greatest(size(scores), {n_classes}) - 1)"
+    fractions = f"transform({classes}, k -> least(greatest(get(scores, k), {_FLOOR}), 1D))"
+    mean_log = "aggregate(fractions, 0D, (total, score) -> total + ln(score)) / size(fractions)"
     leads = ", ".join(f"ln(coalesce(get(ranked, {k}), {_FLOOR})) - mean_log" for k in range(_LEADING_SCORES))
     shares = f"transform(fractions, score -> if(score = ranked[0], 0D, least(score / (1 - ranked[0] + {_FLOOR}), 1D)))"
+    beyond = f"least(aggregate(slice(shares, {n_classes + 1}, size(shares)), 0D, (total, share) -> total + share), 1D)"
+    features = f"concat(array({leads}), slice(shares, 1, {n_classes}), array({beyond})) AS features"
     return (
         rows.selectExpr("*", f"{fractions} AS fractions")
         .selectExpr("*", "sort_array(fractions, false) AS ranked", f"{mean_log} AS mean_log")
-        .selectExpr("* EXCEPT (fractions, ranked, mean_log)", f"concat(array({leads}), {shares}) AS features")
+        .selectExpr("*", f"{shares} AS shares")
+        .selectExpr("* EXCEPT (fractions, ranked, mean_log, shares)", features)
     )

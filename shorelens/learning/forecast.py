@@ -9,8 +9,8 @@ from shorelens.functions.times import utc_date
 from shorelens.operators.messages import distinct_messages
 from shorelens.session import checkpoint
 
-# The weeks whose coast-wide totals set the level of each weekday.
-RECENT_WEEKS = 4
+# In the level of its weekday, a day weighs half as much as one that is so much younger.
+HALF_LIFE_DAYS = 28
 # A day counts only up to this many Poisson deviations above what was to be expected, so that a spike does not linger.
 SPIKE_DEVIATIONS = 3
 
@@ -28,11 +28,14 @@ def forecast_week(records: DataFrame, first_day: date) -> DataFrame:
     history = daily.where(f"day < {start}")
     coast = history.groupBy("day").agg(F.expr("sum(n) AS n_coast"))
 
+    weight = f"ceil(1e6 * pow(0.5, datediff(last_day, day) / {HALF_LIFE_DAYS}))"
+    median = f"percentile(n_coast, 0.5, {weight})"
     weekdays = ", ".join(
-        f"coalesce(median(n_coast) FILTER (WHERE pmod(datediff(day, {start}), 7) = {offset}), median(n_coast), 0D)"
+        f"coalesce({median} FILTER (WHERE pmod(datediff(day, {start}), 7) = {offset}), {median}, 0D)"
         for offset in range(7)
     )
-    usual_totals = coast.where(f"day >= {start} - {7 * RECENT_WEEKS}").selectExpr(f"array({weekdays})")
+    aged = coast.withColumn("last_day", history.selectExpr("max(day)").scalar())
+    usual_totals = aged.selectExpr(f"array({weekdays})")
     shares = (
         history.join(coast, "day")
         .withColumn("n_history", history.selectExpr("sum(n)").scalar())

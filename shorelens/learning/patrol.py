@@ -1,9 +1,11 @@
 """Placing patrol bases close to the sightings: weighted k-means on the sphere, by straight distance.
 
-A sample of fixed size suggests where to start, and Lloyd's method then runs over all sightings. MLlib's `KMeans`
+The start is drawn from all sightings as in k-means++, and Lloyd's method runs over all of them too. MLlib's `KMeans`
 starts from a sample that depends on the partitioning and may leave bases empty; here reruns agree and none is empty.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +15,16 @@ from shorelens.session import checkpoint
 
 # Stop once moving every base to the middle of its sightings would save less than this share of the cost.
 TOLERANCE = 0.001
-_STARTS = 10
-_STEPS_PER_START = 30
+# Several starts are drawn in the same passes over the points, and the cheapest is taken.
+_STARTS = 8
 # Square km. Closer than this, two positions are one point, as all longitudes are at a pole.
 _SAME_POINT = 1e-14
 
 
-def place_bases(spots: DataFrame, count: int = 8, sample_size: int = 2_000) -> DataFrame:
+def place_bases(spots: DataFrame, count: int = 8) -> DataFrame:
     """Up to `count` bases for distinct (`lat`, `lon`, `n_alerts`), each with its alerts and their mean distance."""
     points = checkpoint(spots.withColumns(cartesian("lat", "lon")))
-    bases = _first_guess(points, count, max(sample_size, count))
+    bases = _first_guess(points, count)
     while len(bases):
         bases = bases[np.lexsort(_degrees(bases).T[::-1])]
         improved = _improve(points, bases)
@@ -70,34 +72,30 @@ def _improve(points: DataFrame, bases: np.ndarray) -> np.ndarray | None:
     return moved if saving > TOLERANCE * sum(row.cost for row in served) + 1e-6 else None
 
 
-def _first_guess(points: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means++ runs on a priority sample (Duffield, Lund and Thorup, 2007) of the points."""
-    priority = "n_alerts / ((pmod(xxhash64(lat, lon), 1000000007) + 1) / 1000000007) AS priority"
-    ranked = points.selectExpr("x", "y", "z", "n_alerts", priority).orderBy(F.desc("priority"), "x", "y", "z")
-    rows = np.array(ranked.take(sample_size + 1), np.float64).reshape(-1, 5)
-    threshold = rows[sample_size, 4] if len(rows) > sample_size else 0
-    sample, weights = rows[:sample_size, :3], np.maximum(rows[:sample_size, 3], threshold)
-    if len(sample) <= count:
-        return sample
-
-    def costs(bases: np.ndarray) -> np.ndarray:
-        return np.square(sample[:, None] - bases).sum(axis=2)
-
-    def attempt(random: np.random.Generator) -> np.ndarray:
-        bases, odds = np.empty((0, 3)), weights
-        while len(bases) < count and odds.any():
-            bases = np.vstack([bases, random.choice(sample, p=odds / odds.sum())])
-            odds = weights * costs(bases).min(axis=1)
-        for _ in range(_STEPS_PER_START):
-            totals = np.zeros_like(bases)
-            np.add.at(totals, costs(bases).argmin(axis=1), sample * weights[:, None])
-            bases, previous = _onto_sphere(totals, bases), bases
-            if np.array_equal(bases, previous):
-                break
-        return bases
-
-    attempts = (attempt(np.random.default_rng(seed)) for seed in range(_STARTS))
-    return min(attempts, key=lambda bases: weights @ costs(bases).min(axis=1))
+def _first_guess(points: DataFrame, count: int) -> np.ndarray:
+    """The best of several k-means++ draws. Each base takes one pass: a race that favours points by their cost."""
+    starts = [[] for _ in range(_STARTS)]
+    for turn in range(count + 1):
+        given = f"from_json('{json.dumps(starts)}', 'array<array<array<double>>>')"
+        squared = "pow(x - base[0], 2) + pow(y - base[1], 2) + pow(z - base[2], 2)"
+        costs = f"transform({given}, bases -> coalesce(array_min(transform(bases, base -> {squared})), 1D))"
+        delay = f"-ln((pmod(xxhash64(lat, lon, start, {turn}), {1 << 52}) + 1D) / {1 << 52}) / (n_alerts * cost)"
+        races = (
+            points.selectExpr("*", f"posexplode({costs}) AS (start, cost)")
+            .groupBy("start")
+            .agg(
+                F.expr("sum(n_alerts * cost) AS total"),
+                F.expr(f"min(if(cost > {_SAME_POINT}, array({delay}, x, y, z), NULL)) AS winner"),
+            )
+            .collect()
+        )
+        if turn == count or not any(race.winner for race in races):
+            break
+        for race in (race for race in races if race.winner):
+            starts[race.start].append(race.winner[1:])
+    # Sums vary in their last digits with the order of their terms, which must not decide between equal starts.
+    _, best = min(((np.float32(race.total), race.start) for race in races), default=(0, 0))
+    return np.array(starts[best]).reshape(-1, 3)
 
 
 def _onto_sphere(directions: np.ndarray, fallback: np.ndarray) -> np.ndarray:

@@ -93,6 +93,13 @@ def test_a_saved_filter_rates_vectors_of_any_length(spark):
     assert {row.p_real for row in one_sided.rate(examples).collect()} == {0.5}
 
 
+def test_a_score_beyond_the_expected_classes_moves_a_rating(spark):
+    vectors = [([0.6] + [0.0] * 31 + [last], last == 0) for last in (0.0, 0.4)]
+    examples = spark.createDataFrame(vectors, "scores array<float>, is_real boolean")
+    ratings = dict(FalseAlarmFilter.train(examples, n_classes=32).rate(examples).select("is_real", "p_real").collect())
+    assert ratings[False] < 0.2 < 0.8 < ratings[True]
+
+
 def test_calibration_is_the_isotonic_fit(spark, data_dir):
     counts = "least(floor(greatest(probability, 0)), 100)::INT band, count(*) n_images"
     correct = "count(*) FILTER (label = true_label) n_correct"
@@ -146,6 +153,15 @@ def test_forecast_follows_the_week_and_shrugs_off_spikes_strays_and_redeliveries
     assert [row["forecast"] for row in rows] == pytest.approx(usual[""] + usual["Mole"], rel=0.07)
 
 
+def test_history_that_ended_long_ago_still_gives_a_forecast(spark, tmp_path):
+    messages = [
+        {"partition_no": 0, "log_offset": offset, "appended_at": at(days=offset // 3 - 4000), "locationname": "Mole"}
+        for offset in range(21)
+    ]
+    add_to_table(tmp_path, "tracking_records", messages)
+    assert [row.forecast for row in learning.traffic_forecast(spark, str(tmp_path)).collect()] == pytest.approx([3] * 7)
+
+
 def test_made_up_photos_are_learnt_despite_odd_files_and_reviews(spark, tmp_path):
     noise, colours = np.random.default_rng(0), {"tug": (200, 60, 60), "": (60, 200, 60), "two\nlines": (60, 60, 200)}
     labels = {f"{number}.jpg": label for number, label in enumerate(list(colours) * 6)}
@@ -177,7 +193,7 @@ def test_few_positions_each_get_their_own_base(spark):
 
 def test_bases_converge_from_a_poor_start(spark):
     spots = spark.range(200).selectExpr("0D AS lat", "id / 100 AS lon", "1L AS n_alerts")
-    bases = place_bases(spots, count=2, sample_size=2).orderBy("base_no").collect()
+    bases = place_bases(spots, count=2).orderBy("base_no").collect()
     assert [base.lon for base in bases] == pytest.approx([0.5, 1.5], abs=0.03)
 
 
