@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shorelens.functions.geo import distance_km, geohash
 from shorelens.functions.times import HOUR, slot, utc_date
 from shorelens.operators.messages import distinct_messages, with_typed_fields
+from shorelens.session import checkpoint, task_count
 
 
 def statistics_cube(records: DataFrame, cells_per_degree: int = 4) -> DataFrame:
@@ -60,25 +61,27 @@ def statistics_cube(records: DataFrame, cells_per_degree: int = 4) -> DataFrame:
 
 def hourly_histogram(records: DataFrame) -> DataFrame:
     """Messages per label and hour of event time, with empty hours filled in and a rolling total of 24 hours."""
-    in_time = "PARTITION BY predictionlabel ORDER BY hour"
+    # A wrong clock can open a gap of centuries, so each block of hours is filled and summed on its own.
+    block, earlier = 1000, 23
     hour = slot("event_time", HOUR).alias("hour")
-    return (
+    busy = checkpoint(
         distinct_messages(with_typed_fields(records), "predictionlabel", hour, "probability")
         .dropna(subset="hour")
         .groupBy("predictionlabel", "hour")
-        .agg(F.expr("count(*) AS n"), F.expr("avg(probability) AS mean"))
-        .selectExpr("*", f"coalesce(lead(hour) OVER ({in_time}) - 1, hour) AS last_empty_hour")
-        # A wrong clock can open a gap of centuries, so it is filled a thousand hours at a time.
-        .selectExpr("* EXCEPT (hour)", "hour AS busy_hour", "explode(sequence(hour, last_empty_hour, 1000)) AS start")
-        .selectExpr("*", "explode(sequence(start, least(start + 999, last_empty_hour))) AS hour")
-        .selectExpr("*", "if(hour = busy_hour, n, 0) AS n_records")
-        .selectExpr(
-            "predictionlabel",
-            "timestamp_seconds(hour * 3600) AS hour_start",
-            "n_records",
-            "if(hour = busy_hour, mean, NULL) AS mean_probability",
-            f"sum(n_records) OVER ({in_time} ROWS 23 PRECEDING) AS n_last_24h",
-        )
+        .agg(F.expr("count(*) AS n"), F.expr("avg(probability) AS mean_probability"))
+    )
+    rolling = f"sum(n_records) OVER (PARTITION BY predictionlabel, start ORDER BY hour ROWS {earlier} PRECEDING)"
+    return (
+        busy.groupBy("predictionlabel")
+        .agg(F.expr("min(hour) AS first"), F.expr("max(hour) AS last"))
+        .selectExpr("*", f"explode(sequence(first, last, {block})) AS start")
+        .repartition(task_count(records.sparkSession), "predictionlabel", "start")
+        .selectExpr("*", f"explode(sequence(start - {earlier}, least(start + {block - 1}, last))) AS hour")
+        .join(busy, ["predictionlabel", "hour"], "left")
+        .selectExpr("*", "coalesce(n, 0) AS n_records", "timestamp_seconds(hour * 3600) AS hour_start")
+        .withColumn("n_last_24h", F.expr(rolling))
+        .where("hour >= start")
+        .select("predictionlabel", "hour_start", "n_records", "mean_probability", "n_last_24h")
     )
 
 

@@ -58,8 +58,9 @@ def _encode(kind: str | list | dict, value: str, path: str, values: Mapping[str,
             return _varint(f"(shiftleft(bigint({value}), 1) ^ shiftright(bigint({value}), 63))")
         case "float":
             bits = f"int(reflect('java.lang.Float', 'floatToRawIntBits', float({value})))"
-            little_endian = f"int(reflect('java.lang.Integer', 'reverseBytes', {bits})) & 4294967295"
-            return f"CASE WHEN {value} IS NOT NULL THEN unhex(lpad(hex({little_endian}), 8, '0')) END"
+            # Spark reverses only text, and in Latin-1 each byte is one character.
+            big_endian = f"decode(unhex(lpad(hex({bits} & 4294967295), 8, '0')), 'ISO-8859-1')"
+            return f"CASE WHEN {value} IS NOT NULL THEN encode(reverse({big_endian}), 'ISO-8859-1') END"
         case ["null", other] | [other, "null"]:
             present = f"concat({_branch(kind.index(other))}, {_encode(other, value, path, values)})"
             return f"if({value} IS NULL, {_branch(kind.index('null'))}, {present})"
