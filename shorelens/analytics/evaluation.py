@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.models.base import Model
-from shorelens.operators.inference import classify
+from shorelens.operators.images import with_picture
+from shorelens.operators.inference import picture_scores, with_prediction
 from shorelens.operators.routing import is_suspicious
 
 
@@ -57,10 +58,11 @@ def threshold_curve(judged: DataFrame, step: int = 5) -> DataFrame:
 def rollout_impact(events: DataFrame, files: DataFrame, current: Model, candidate: Model) -> DataFrame:
     """What a new model would have changed: photos, events and alerts gained for each pair of old and new label.
 
-    A label is null where a model gives no prediction. Photos are scored where they are stored and are not shuffled.
+    A label is null where a model gives no prediction. Photos are decoded once, where they are stored, for both models.
     """
-    first = classify(files, current).selectExpr("path", "content", "label AS current_label")
-    labels = classify(first, candidate).selectExpr("path", "current_label", "label AS candidate_label")
+    scored = with_picture(files).withColumns({"scores": picture_scores(current), "others": picture_scores(candidate)})
+    first = with_prediction(scored, current.labels).selectExpr("path", "label AS current_label", "others AS scores")
+    labels = with_prediction(first, candidate.labels).selectExpr("path", "current_label", "label AS candidate_label")
     traffic = events.groupBy(F.expr("source_file AS path")).count()
     gain = is_suspicious("candidate_label").cast("int") - is_suspicious("current_label").cast("int")
     return (

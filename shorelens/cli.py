@@ -140,7 +140,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     catalog = _catalog(spark, options)
-    examples = catalog.spread("image_files").join(truths(catalog.table("image_reviews")), "path")
+    examples = catalog.table("image_files").join(truths(catalog.table("image_reviews")), "path")
     model, n_train = train_classifier(examples, options.model)
     if model is None:
         raise SystemExit("No decodable photo has been reviewed")

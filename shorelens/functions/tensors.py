@@ -27,17 +27,20 @@ BATCH_BYTES = 5 << 20
 class Preprocessing:
     """The input that a model expects: RGB at a fixed size, as `(value - mean) / scale`.
 
+    `mean` and `scale` are one number for all channels, or three for R, G and B.
     Resizing is bilinear, without half-pixel shift, smoothing or cropping: output index d reads at d * input / output.
     """
 
     height: int = 224
     width: int = 224
-    mean: float = 117.0
-    scale: float = 1.0
+    mean: float | tuple[float, ...] = 117.0
+    scale: float | tuple[float, ...] = 1.0
 
     def __post_init__(self):
-        if self.height < 1 or self.width < 1 or self.scale == 0:
+        if self.height < 1 or self.width < 1 or not np.all(self.scale):
             raise ValueError(f"{self} needs a positive size and a scale other than 0")
+        if not {np.size(self.mean), np.size(self.scale)} <= {1, 3}:
+            raise ValueError(f"{self} needs one or three values each for its mean and its scale")
 
     @property
     def shape(self) -> tuple[int, ...]:
@@ -47,6 +50,7 @@ class Preprocessing:
         """A function from pictures, none of them null, to their tensors. It keeps what it learns about their sizes."""
         points = lru_cache(sample_points)
         upper = np.empty((self.height, self.width * 3), np.float32)
+        mean, scale = (np.resize(np.float32(values), self.width * 3) for values in (self.mean, self.scale))
 
         @lru_cache
         def columns(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +64,7 @@ class Preprocessing:
                 lines, top = lines[np.column_stack([top, bottom]).ravel()], 2 * np.arange(self.height)
             rows = lines.take(left, axis=1).astype(np.float32)
             rows += (lines.take(right, axis=1) - rows) * across
-            rows = (rows - np.float32(self.mean)) / np.float32(self.scale)
+            rows = (rows - mean) / scale
             # Only these last steps touch the whole tensor, so they work in place.
             np.diff(rows, axis=0, append=rows[-1:]).take(top, axis=0, out=tensor, mode="clip")
             tensor *= down[:, None]

@@ -45,7 +45,7 @@ class CellMeans(Preprocessing):
                 (rows, down), (columns, across) = map(pooling, pixels.shape, (self.height, self.width))
                 bands = down @ pixels.take(rows, axis=0).take(columns, axis=1).reshape(len(rows), -1)
                 cells[:] = across @ bands.reshape(GRID, -1, 3)
-            return (means.reshape(-1, N_FEATURES) - self.mean) / self.scale
+            return ((means - np.float32(self.mean)) / np.float32(self.scale)).reshape(-1, N_FEATURES)
 
         return convert
 

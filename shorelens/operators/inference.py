@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions import scores
@@ -17,6 +17,11 @@ from shorelens.operators.joins import look_up
 
 def with_scores(files: DataFrame, model: Model) -> DataFrame:
     """Add the model's `scores` for each file's `content`; they are null if it cannot be decoded."""
+    return with_picture(files).withColumn("scores", picture_scores(model)).drop("picture")
+
+
+def picture_scores(model: Model) -> Column:
+    """The model's scores for the decoded `picture`. The job fails unless they are one vector of fractions."""
 
     def open_model() -> TensorConsumer:
         score = model.load()
@@ -28,12 +33,16 @@ def with_scores(files: DataFrame, model: Model) -> DataFrame:
                     f"The model must return one score vector per image, but gave shape {vectors.shape}"
                     f" for {len(tensors)} images"
                 )
+            if len(outside := vectors[(vectors < 0) | (vectors > 1.0001)]):
+                raise ValueError(
+                    f"The model's scores must lie from 0 to 1, but one is {outside[0]}."
+                    " If a network ends without a softmax, set gives_logits (--logits)."
+                )
             return as_lists(vectors)
 
         return consume
 
-    vector = map_tensors("picture", model.preprocessing, open_model, "array<float>")
-    return with_picture(files).withColumn("scores", vector).drop("picture")
+    return map_tensors("picture", model.preprocessing, open_model, "array<float>")
 
 
 def with_prediction(scored: DataFrame, labels: Sequence[str]) -> DataFrame:

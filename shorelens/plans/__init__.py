@@ -15,10 +15,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query, by the name of its function."""
+    """Every query that needs no further arguments, by the name of its function."""
     return {
         name: function
         for module in (detection, images, feeds, dashboard, health, alerts, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if len(inspect.signature(function).parameters) == 2
     }

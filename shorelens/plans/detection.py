@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shorelens.jobs.audit_trail import write_audit_trail
 from shorelens.jobs.backfill import Backfill
 from shorelens.jobs.photo_store import screen_paths
+from shorelens.models.onnx import OnnxModel
 from shorelens.operators import images
 from shorelens.operators.detection import Detector
 from shorelens.operators.inference import label_events
@@ -48,6 +49,13 @@ def detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return Backfill(spark, work_folder(spark, "backfill")).run(catalog.table("camera_events"), detector)
 
 
+def network_detection(spark: SparkSession, data_dir: str, network: str, labels: str, **settings) -> DataFrame:
+    """The backfill with the ONNX file `network`, its vocabulary file `labels`, and any `settings` of `OnnxModel`."""
+    catalog = Catalog(spark, data_dir)
+    detector = Detector(catalog.images(), OnnxModel.from_files(spark, network, labels, **settings))
+    return Backfill(spark, work_folder(spark, "backfill")).run(catalog.table("camera_events"), detector)
+
+
 def filter_existing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose image file exists."""
     catalog = Catalog(spark, data_dir)

@@ -19,13 +19,13 @@ from shorelens.storage.tables import SnapshotTable
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored file as RGB pixels, or as not decodable."""
-    pictures = images.with_picture(Catalog(spark, data_dir).spread("image_files"))
+    pictures = images.with_picture(Catalog(spark, data_dir).table("image_files"))
     return pictures.selectExpr("path", "picture IS NOT NULL AS decodable", "picture.*")
 
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resize each sound frame to 224 x 224, and describe every channel of the result."""
-    frames = images.sound_frames(Catalog(spark, data_dir).spread("pixel_frames"))
+    frames = images.sound_frames(Catalog(spark, data_dir).table("pixel_frames"))
     moments = images.channel_moments("picture", Preprocessing(mean=0), probe_x=101, probe_y=131)
     return _by_channel(frames, "frame_id", moments)
 
@@ -39,14 +39,14 @@ def normalize_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make each stored image's tensor and describe its channels. Undecodable files are listed in a rejects table."""
     rejects = SnapshotTable(spark, work_folder(spark, "image-rejects"))
-    described = describe_tensors(Catalog(spark, data_dir).spread("image_files"), Preprocessing(), rejects)
+    described = describe_tensors(Catalog(spark, data_dir).table("image_files"), Preprocessing(), rejects)
     return _by_channel(described, "path", F.col("channel_ranges"))
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current model's whole score vector for each decodable image."""
     catalog = Catalog(spark, data_dir)
-    scored = inference.with_scores(catalog.spread("image_files"), catalog.model()).dropna(subset="scores")
+    scored = inference.with_scores(catalog.table("image_files"), catalog.model()).dropna(subset="scores")
     return scored.selectExpr("path", "size(scores) AS n_scores", "scores")
 
 
@@ -58,7 +58,7 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every file of the photo store with its best class and that class's percentage."""
     catalog = Catalog(spark, data_dir)
-    return classify_store(catalog.spread("image_files"), catalog.model(), work_folder(spark, "classified"))
+    return classify_store(catalog.table("image_files"), catalog.model(), work_folder(spark, "classified"))
 
 
 def top_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def top_five_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclassify_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current model's labels for the older photos, then merge in the candidate model's for all photos."""
     catalog = Catalog(spark, data_dir)
-    files = catalog.spread("image_files")
+    files = catalog.table("image_files")
     table = PredictionTable(spark, work_folder(spark, "predictions"))
     table.merge(files.where(F.col("modified_at") < CUTOFF), catalog.model("current"), "current")
     return table.merge(files, catalog.model("candidate"), "candidate")

@@ -38,13 +38,13 @@ def model_rollout_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many past events, and how many alerts, the candidate model would have labelled differently."""
     catalog = Catalog(spark, data_dir)
     models = catalog.model("current"), catalog.model("candidate")
-    return evaluation.rollout_impact(catalog.table("camera_events"), catalog.spread("image_files"), *models)
+    return evaluation.rollout_impact(catalog.table("camera_events"), catalog.table("image_files"), *models)
 
 
 def retrain_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a classifier from the older reviewed photos, save it, and label the newer photos with the saved model."""
     catalog = Catalog(spark, data_dir)
-    files, is_new = catalog.spread("image_files"), F.col("modified_at") >= CUTOFF
+    files, is_new = catalog.table("image_files"), F.col("modified_at") >= CUTOFF
     examples = files.where(~is_new).join(evaluation.truths(catalog.table("image_reviews")), "path")
     model, n_train = train_classifier(examples, "retrained")
     if model is None:

@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few compressed photos are a lot of work, so even small tables are split among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,10 +6,6 @@ from shorelens.models.linear import LinearModel
 from shorelens.schemas import TABLES
 from shorelens.sources.images import ImageTable
 from shorelens.sources.registry import SchemaRegistry
-from shorelens.storage.folders import Folder
-
-# Spark's default size for the input of one task.
-SPLIT_BYTES = 128 << 20
 
 
 class Catalog:
@@ -22,12 +18,6 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return self._spark.read.schema(TABLES[name]).parquet(f"{self._folder}/{name}.parquet")
 
-    def spread(self, name: str) -> DataFrame:
-        """A table for costly per-row work. It is dealt out to all cores only if it is too small to occupy them."""
-        cores = self._spark.sparkContext.defaultParallelism
-        is_small = Folder(self._spark, self._folder).size(f"{name}.parquet") < cores * SPLIT_BYTES
-        return self.table(name).repartition(cores) if is_small else self.table(name)
-
     def stream(self, name: str, max_batch_bytes: int | None = None) -> DataFrame:
         """A table's present and future files as a stream.
 
@@ -41,7 +31,7 @@ class Catalog:
         return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
 
     def images(self) -> ImageTable:
-        return ImageTable(lambda: self.spread("image_files"))
+        return ImageTable(lambda: self.table("image_files"))
 
     def model(self, name: str = "current") -> LinearModel:
         return LinearModel.from_table(self.table("classifier_models"), name)

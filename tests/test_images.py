@@ -14,7 +14,7 @@ from shorelens.sources.catalog import Catalog
 from shorelens.storage.tables import SnapshotTable
 from tests.support import expected, networks
 from tests.support.expected import DECODER_TOLERANCE
-from tests.support.formats import jpeg_file, resized
+from tests.support.formats import flat_jpeg, jpeg_file, resized
 from tests.support.rows import assert_same_rows, read_table, rows_of
 
 
@@ -45,6 +45,28 @@ def test_subsampled_progressive_and_grey_files_decode(spark):
     assert grey["source_channels"] == 1 and abs(pixels_of(grey) - (100 + x)[..., None]).max() < 3
 
 
+def test_four_channel_files_decode(spark):
+    plain, inverted = flat_jpeg(9, 20, [0, 127, 255, 51]), flat_jpeg(9, 20, [255, 128, 0, 204], adobe_transform=0)
+    for picture in decode(spark, [plain, inverted, flat_jpeg(9, 20, [104, 213, 54, 204], adobe_transform=2)]):
+        assert picture["source_channels"] == 3 and abs(pixels_of(picture) - (204, 102, 0)).max() <= 1
+
+
+def test_a_photo_of_over_134_million_pixels_decodes_and_one_too_large_to_hold_fails_loudly(spark):
+    def size_of(side: int) -> tuple:
+        files = spark.createDataFrame([(flat_jpeg(side, side, [77]),)], "content binary")
+        return tuple(images.with_picture(files).select("picture.height", "picture.width").first())
+
+    assert size_of(11_600) == (11_600, 11_600)
+    with pytest.raises(Exception, match="exceeds the 2 GiB"):
+        size_of(27_000)
+
+
+def test_each_channel_may_have_its_own_mean_and_scale(spark):
+    frames = spark.createDataFrame([(1, 1, 1, [10, 20, 30])], TABLES["pixel_frames"])
+    preprocessing = Preprocessing(1, 2, mean=(0, 10, 0), scale=(1, 2, 10))
+    assert images.with_tensor(images.sound_frames(frames), preprocessing).first().tensor == [10, 5, 3] * 2
+
+
 def test_an_embedded_colour_profile_is_ignored(spark):
     photo = jpeg_file(spark, np.full((8, 8, 3), (200, 100, 50)))
     colours = spark._jvm.java.awt.color
@@ -161,16 +183,17 @@ def test_repeating_a_merge_changes_nothing(spark, sample_dir, tmp_path):
     assert_same_rows(table.merge(files, catalog.model("candidate"), "candidate"), merged)
 
 
-def test_a_model_must_return_one_vector_per_image(spark, tiny_dir):
+@pytest.mark.parametrize(("score", "complaint"), [(0, "one score vector per image"), ([8.5, 0], "from 0 to 1")])
+def test_a_model_must_return_one_vector_of_fractions_per_image(spark, tiny_dir, score, complaint):
     @dataclass
     class FlatModel:
         labels: tuple = ()
         preprocessing: Preprocessing = Preprocessing()
 
         def load(self):
-            return lambda tensors: np.zeros(len(tensors))
+            return lambda tensors: np.array([score] * len(tensors))
 
-    with pytest.raises(Exception, match="one score vector per image"):
+    with pytest.raises(Exception, match=complaint):
         inference.with_scores(Catalog(spark, tiny_dir).table("image_files"), FlatModel()).collect()
 
 
