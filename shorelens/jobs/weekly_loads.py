@@ -1,7 +1,8 @@
 """Tables that are loaded from the tracking topic one UTC week of `appended_at` at a time.
 
-A redelivery has the same `appended_at` as its original, so each message belongs to exactly one load. A load is
-committed whole and once: running again skips the weeks that are there and goes on with the next.
+A redelivery has the same `appended_at` as its original, so each message belongs to exactly one week. A load first
+notes which messages it takes, and is then committed whole and once. Running again takes only messages that no load has
+noted, so a week that was still open, or that got messages late, is topped up.
 """
 
 from abc import ABC, abstractmethod
@@ -12,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions.times import parse_time, utc_date, utc_week
-from shorelens.operators.messages import distinct_messages, with_typed_fields
+from shorelens.operators.messages import (
+    OFFSET_SET,
+    distinct_messages,
+    offset_set,
+    outside_offsets,
+    with_typed_fields,
+    within_offsets,
+)
 from shorelens.schemas import TRACKING_FIELDS
-from shorelens.storage.tables import BatchTable, ShardedTable
+from shorelens.storage.tables import BatchTable, FoldedTable
 
 TYPED_RECORD = (
     "partition_no int, log_offset bigint, locationname string, predictionlabel string, probability float,"
-    " position struct<lat: double, lon: double>, event_time timestamp, event_date string"
+    " position struct<lat: double, lon: double>, event_time timestamp, load_week date, event_date string"
 )
 DAILY_TOTALS = (
     "day date, locationname string, predictionlabel string, n_records bigint, sum_probability double,"
@@ -34,63 +42,80 @@ _MEASURES = {
 
 
 class WeeklyLoaded(ABC):
-    table: BatchTable | ShardedTable
+    def __init__(self, spark: SparkSession, path: str, table: BatchTable | FoldedTable):
+        self.table = table
+        self._loads = BatchTable(spark, f"{path}/loads", OFFSET_SET)
 
     @abstractmethod
-    def _apply(self, records: DataFrame, monday: date) -> None: ...
+    def _apply(self, records: DataFrame, monday: date, load_no: int) -> None: ...
 
     def load(self, records: DataFrame, until: date | None = None) -> Self:
-        """Apply the weeks of `records` that are not loaded yet, oldest first.
+        """Apply the messages of `records` that are not loaded yet, oldest week first.
 
-        While the topic still grows, pass today as `until`: only weeks that have ended by then are taken.
+        With `until`, only weeks that have ended by then are taken. After a stop, pass at least the same records again.
         """
-        for (monday,) in sorted(records.select(utc_week("appended_at")).distinct().collect()):
-            end = monday + timedelta(weeks=1)
-            if not self.table.has(monday.toordinal()) and (until is None or end <= until):
-                in_week = f"appended_at >= TIMESTAMP '{monday}T00:00:00Z' AND appended_at < TIMESTAMP '{end}T00:00:00Z'"
-                self._apply(records.where(in_week), monday)
+        load_no, new = self._loads.last_batch() or 0, records
+        if load_no:
+            if not self.table.has(load_no):
+                self._complete(records, load_no)
+            noted = self._loads.read().groupBy("partition_no", "word").agg(F.bit_or("bits").alias("bits"))
+            new = outside_offsets(records, noted)
+        for (monday,) in sorted(new.select(utc_week("appended_at")).distinct().collect()):
+            if until is None or monday + timedelta(weeks=1) <= until:
+                load_no += 1
+                self._loads.append(offset_set(_in_week(new, monday)), load_no, note={"monday": monday.isoformat()})
+                self._apply(_in_week(new, monday), monday, load_no)
         return self
 
+    def _complete(self, records: DataFrame, load_no: int) -> None:
+        monday = date.fromisoformat(self._loads.last_note()["monday"])
+        self._apply(within_offsets(_in_week(records, monday), self._loads.read_batch(load_no)), monday, load_no)
+
+
+def _in_week(records: DataFrame, monday: date) -> DataFrame:
+    start, end = (f"TIMESTAMP '{day}T00:00:00Z'" for day in (monday, monday + timedelta(weeks=1)))
+    return records.where(f"appended_at >= {start} AND appended_at < {end}")
+
 
 class TypedTrackingTable(WeeklyLoaded):
     """Every tracking message with typed fields, in folders by `event_date`, so late records land in their own day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, TYPED_RECORD)
+        super().__init__(spark, path, BatchTable(spark, f"{path}/table", TYPED_RECORD))
 
     def summary(self) -> DataFrame:
-        """What each date holds, and how many loads added to it. Invalid times fall under the date `unknown`."""
-        by_date = self.table.with_batch_ids().groupBy("event_date")
+        """What each date holds, and how many weeks added to it. Invalid times fall under the date `unknown`."""
+        by_date = self.table.read().groupBy("event_date")
         return by_date.agg(
             F.expr("count(*) AS n_records"),
             F.expr("count(position) AS n_positions"),
-            F.expr("count(DISTINCT batch_id) AS n_loads"),
+            F.expr("count(DISTINCT load_week) AS n_loads"),
             F.expr("min(event_time) AS first_time"),
             F.expr("max(event_time) AS last_time"),
         )
 
-    def _apply(self, records: DataFrame, monday: date) -> None:
+    def _apply(self, records: DataFrame, monday: date, load_no: int) -> None:
         typed = with_typed_fields(distinct_messages(records, *TRACKING_FIELDS)).withColumns(
             {
                 "position": F.expr("if(lat IS NULL, NULL, struct(lat, lon))"),
+                "load_week": F.lit(monday),
                 "event_date": F.coalesce(utc_date("event_time").cast("string"), F.lit("unknown")),
             }
         )
-        self.table.append(typed.hint("rebalance", "event_date"), monday.toordinal(), split_by=["event_date"])
+        self.table.append(typed.hint("rebalance", "event_date"), load_no, split_by=["event_date"])
 
 
 class DailyRollup(WeeklyLoaded):
-    """Totals per day of event time, location and label. A load rewrites only the weeks that its records fall in."""
+    """Totals per day of event time, location and label."""
 
     def __init__(self, spark: SparkSession, path: str):
-        # Camera clocks may name any week, so shards wrap around.
-        self.table = ShardedTable(spark, path, DAILY_TOTALS, shard="pmod(unix_date(trunc(day, 'week')), 256)")
+        super().__init__(spark, path, FoldedTable(spark, f"{path}/table", DAILY_TOTALS, _MEASURES))
 
     def totals(self) -> DataFrame:
         totals = self.table.read().withColumn("sum_probability", F.expr("sum_probability / n_records"))
         return totals.withColumnRenamed("sum_probability", "mean_probability")
 
-    def _apply(self, records: DataFrame, monday: date) -> None:
+    def _apply(self, records: DataFrame, monday: date, load_no: int) -> None:
         event_time = parse_time("timestamp").alias("event_time")
         changes = (
             distinct_messages(records, event_time, "locationname", "predictionlabel", "probability")
@@ -103,4 +128,4 @@ class DailyRollup(WeeklyLoaded):
             )
             .selectExpr("*", f"DATE '{monday}' AS first_load", f"DATE '{monday}' AS last_load")
         )
-        self.table.add(changes, monday.toordinal(), _MEASURES)
+        self.table.add(changes, load_no)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.geo import geo_point_text, parse_geo_point
 from shorelens.functions.times import parse_time
+from shorelens.operators.joins import possibly_among
 from shorelens.schemas import MESSAGE_ID
 
 # Sets of offsets are kept as 64-bit words. This is an offset's word, and its bit in that word.
 OFFSET_WORD = "shiftright(log_offset, 6)"
 OFFSET_BIT = "shiftleft(1L, int(log_offset & 63))"
+OFFSET_SET = "partition_no int, word bigint, bits bigint"
 
 
 def key_by_camera(events: DataFrame) -> DataFrame:
@@ -26,6 +28,30 @@ def distinct_messages(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*MESSAGE_ID, *columns).distinct()
 
 
+def whole_messages(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One copy from `rows` of each `chosen` message, with the columns of both. Only these are shuffled, and once."""
+    place = F.struct(*MESSAGE_ID)
+    return possibly_among(rows, place, chosen.select(place)).dropDuplicates(MESSAGE_ID).join(chosen, list(MESSAGE_ID))
+
+
+def offset_set(messages: DataFrame) -> DataFrame:
+    """Which messages there are, as an `OFFSET_SET`."""
+    words = messages.groupBy("partition_no", F.expr(f"{OFFSET_WORD} AS word"))
+    return words.agg(F.expr(f"bit_or({OFFSET_BIT}) AS bits"))
+
+
+def within_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    return _with_bits(messages, offsets).where(f"bits & {OFFSET_BIT} <> 0").select(*messages.columns)
+
+
+def outside_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    return _with_bits(messages, offsets).where(f"coalesce(bits, 0) & {OFFSET_BIT} = 0").select(*messages.columns)
+
+
+def _with_bits(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    return messages.withColumn("word", F.expr(OFFSET_WORD)).join(offsets, ["partition_no", "word"], "left")
+
+
 def alert_caption(label: str, location: str, timestamp: str) -> Column:
     return F.expr(
         f"concat('This ', {label}, ' has been detected by the camera installed in ', {location}, ' at ', {timestamp})"

@@ -27,13 +27,13 @@ def alert_traffic_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alerts and flag the half hours in which a camera raised five or more."""
     records = Catalog(spark, data_dir).stream("alert_records", MAX_BATCH_BYTES)
-    return AlertSurgeJob(records, work_folder(spark, "surges")).run().surges.read()
+    return AlertSurgeJob(records, work_folder(spark, "surges")).run().surges()
 
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alerts and fold each camera's bursts into incidents."""
     records = Catalog(spark, data_dir).stream("alert_records", MAX_BATCH_BYTES)
-    return AlertIncidentJob(records, work_folder(spark, "incidents")).run().incidents.read()
+    return AlertIncidentJob(records, work_folder(spark, "incidents")).run().incidents()
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

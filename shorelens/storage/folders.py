@@ -1,5 +1,6 @@
 """Folder bookkeeping through the file systems that Spark itself is configured with."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,9 +31,13 @@ class Folder:
 
     def numbered(self, prefix: str) -> list[int]:
         """The numbers of the entries called `prefix=number`, in rising order."""
-        entries = self._system.listStatus(self._entry("")) if self.has("") else []
-        names = (entry.getPath().getName().partition("=") for entry in entries)
-        return sorted(int(number) for head, _, number in names if head == prefix)
+        if not self.has(""):
+            return []
+        # As one text, since each entry would cost several calls into the JVM.
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._entry("")))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths).replace(self.uri, "")
+        return sorted(map(int, re.findall(rf"/{prefix}=(\d+)[,}}]", listing)))
 
     def next_version(self) -> str:
         """The name of the first `version=N` entry above all present ones."""

@@ -5,13 +5,12 @@ downstream streams never see half a write. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shorelens.session import cached
 from shorelens.storage.folders import Folder
 
 NOTE_FILE = "_note.json"
@@ -60,6 +59,8 @@ class _BatchFolders:
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The highest committed batch id, optionally among those below `before`."""
+        if before is not None and self.has(before - 1):
+            return before - 1
         return max((found for found in self.batch_ids() if before is None or found < before), default=None)
 
     def last_note(self, before: int | None = None) -> dict:
@@ -67,17 +68,19 @@ class _BatchFolders:
         last = self.last_batch(before)
         return {} if last is None else json.loads(self._folder.read(f"batch_id={last}/{NOTE_FILE}"))
 
+    def _commit(self, rows: DataFrame, batch_id: int, split_by: Sequence[str] = (), note: dict | None = None) -> None:
+        with self._folder.staged(f"batch_id={batch_id}") as staging:
+            rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(staging.uri)
+            if note is not None:
+                staging.write(NOTE_FILE, json.dumps(note).encode())
+
 
 class BatchTable(_BatchFolders):
     """A table that grows by whole batches. Appending a batch that is already there does nothing."""
 
     def append(self, rows: DataFrame, batch_id: int, split_by: Sequence[str] = (), note: dict | None = None) -> None:
-        if self.has(batch_id):
-            return
-        with self._folder.staged(f"batch_id={batch_id}") as staging:
-            rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(staging.uri)
-            if note is not None:
-                staging.write(NOTE_FILE, json.dumps(note).encode())
+        if not self.has(batch_id):
+            self._commit(rows, batch_id, split_by, note)
 
     def with_batch_ids(self) -> DataFrame:
         """All rows, each with the `batch_id` that wrote it."""
@@ -115,68 +118,85 @@ class UpsertTable(BatchTable):
         return rows.groupBy(self._key).agg(F.max_by(F.struct(*self.columns), "batch_id").alias("row")).select("row.*")
 
 
-class ShardedTable(_BatchFolders):
-    """A table of often-updated rows, split by the integer expression `shard`; a batch rewrites only its own shards.
+class FoldedTable(_BatchFolders):
+    """A table of often-updated totals, in which an ordinary batch writes only its own rows.
 
-    Each batch's note says which batch holds the current rows of every shard. Repeating a batch does nothing.
+    `measures` maps each column that is no key to the aggregate that folds its parts, such as `sum` or `max`. A batch
+    adds a run of partial totals, and reading folds the runs. Every `RUNS_PER_FOLD` runs of one generation become one of
+    the next, so a row is written again, and a reader opens runs, only logarithmically often. Folded runs are sorted by
+    their keys, so a filter on the first key skips most of history. Repeating a batch does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, shard: str):
-        super().__init__(spark, path, schema)
-        self._shard = shard
+    RUNS_PER_FOLD = 8
 
-    def shards(self) -> dict[int, int]:
-        """For each shard with rows, the batch that holds them."""
-        return {int(shard): batch_id for shard, batch_id in self.last_note().items()}
-
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        paths = [
-            f"{self._folder.uri}/batch_id={batch_id}/shard={shard}"
-            for shard, batch_id in self.shards().items()
-            if shards is None or shard in shards
+    def __init__(self, spark: SparkSession, path: str, schema: str, measures: Mapping[str, str]):
+        super().__init__(spark, path, schema)
+        self.keys = [name for name in self.columns if name not in measures]
+        self._totals = [
+            F.expr(f"max_by({name}, batch_id) AS {name}" if how == "newest" else f"{how}({name}) AS {name}")
+            for name, how in measures.items()
         ]
-        if not paths:
-            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self._schema}>>")))
-        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def superseded(self) -> list[str]:
-        """The batch folders that hold no current rows, which a retention job may clear once their readers are done."""
-        needed = {*self.shards().values(), self.last_batch()}
-        return [f"{self._folder.uri}/batch_id={found}" for found in self.batch_ids() if found not in needed]
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals, optionally as they stood before a batch."""
+        runs = self._runs(before)
+        return self._folded(self._rows(runs)) if len(runs) > 1 else self._rows(runs).drop("batch_id")
 
-    def rewrite(self, shards: Collection[int], rows: DataFrame, batch_id: int) -> None:
-        """Replace the content of `shards` with `rows`, which may also open new shards."""
+    def add(self, changes: DataFrame, batch_id: int, note: dict | None = None) -> None:
+        """Fold in `changes`, which hold one row per key."""
         if self.has(batch_id):
             return
-        last = self.last_batch()
-        if last is not None and batch_id < last:
+        if (last := self.last_batch()) is not None and batch_id < last:
             raise ValueError(f"Batch {batch_id} comes too late: {self._folder.uri} already holds batch {last}")
-        kept = {shard: holder for shard, holder in self.shards().items() if shard not in shards}
-        sharded = rows.selectExpr(*self._as_declared, f"{self._shard} AS shard").hint("rebalance", "shard")
-        with self._folder.staged(f"batch_id={batch_id}") as staging:
-            sharded.write.partitionBy("shard").parquet(staging.uri)
-            staging.write(NOTE_FILE, json.dumps(kept | dict.fromkeys(staging.numbered("shard"), batch_id)).encode())
-
-    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the shards that `changes` touch with `combine(their stored rows, changes)`.
+        runs, absorbed, generation = self._runs(before=batch_id), {}, 0
+        while list(runs.values()).count(generation) == self.RUNS_PER_FOLD - 1:
+            absorbed |= {run: runs.pop(run) for run, own in list(runs.items()) if own == generation}
+            generation += 1
+        if absorbed:
+            own_rows = changes.selectExpr(*self._as_declared, f"{batch_id}L AS batch_id")
+            changes = self._folded(self._rows(absorbed).union(own_rows), is_whole=not runs)
+            changes = changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+        self._commit(changes, batch_id, note={**(note or {}), "runs": runs | {batch_id: generation}})
 
-        The first batch is stored as it is, so `changes` must already hold one row per key.
-        """
-        if self.has(batch_id):
-            return
-        if self.last_batch() is None:
-            self.rewrite((), changes, batch_id)
-            return
-        with cached(changes.selectExpr(*self._as_declared)) as changes:
-            touched = {row[0] for row in changes.selectExpr(self._shard).distinct().collect()}
-            self.rewrite(touched, combine(self.read(touched), changes), batch_id)
-
-    def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Insert `changes`, replacing the stored rows that have the same `keys`."""
-        self.merge(changes, batch_id, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
-
-    def add(self, changes: DataFrame, batch_id: int, measures: Mapping[str, str]) -> None:
-        """Fold partial totals into the stored ones. `measures` maps each non-key column to `sum`, `min` or `max`."""
-        keys = [name for name in self.columns if name not in measures]
-        totals = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in measures.items()]
-        self.merge(changes, batch_id, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(*totals))
+    def superseded(self) -> list[str]:
+        """The batch folders that hold no current rows, which a retention job may clear once their readers are done."""
+        runs = self._runs()
+        return [f"{self._folder.uri}/batch_id={found}" for found in self.batch_ids() if found not in runs]
+
+    def _runs(self, before: int | None = None) -> dict[int, int]:
+        """The batches that hold current rows, each with its generation."""
+        return {int(run): generation for run, generation in self.last_note(before).get("runs", {}).items()}
+
+    def _rows(self, runs: Mapping[int, int]) -> DataFrame:
+        schema = f"{self._schema}, batch_id bigint"
+        if not runs:
+            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+        paths = [f"{self._folder.uri}/batch_id={run}" for run in runs]
+        return self._spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths)
+
+    def _folded(self, rows: DataFrame, is_whole: bool = True) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self._totals).select(*self.columns)
+
+
+class KeyedTable(FoldedTable):
+    """A folded table whose rows are replaced or removed by key."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        schema = f"{schema}, is_removed boolean"
+        values = [name for name in StructType.fromDDL(schema).names if name not in keys]
+        super().__init__(spark, path, schema, dict.fromkeys(values, "newest"))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return super().read(before).where("NOT is_removed").drop("is_removed")
+
+    def change(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Store `rows`, one for each key, and remove those keys of `removed` that they do not bring back."""
+        changes = rows.withColumn("is_removed", F.lit(False)).selectExpr(*self._as_declared)
+        if removed is not None:
+            gone = removed.select(*self.keys).subtract(changes.select(*self.keys)).withColumn("is_removed", F.lit(True))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self.add(changes, batch_id)
+
+    def _folded(self, rows: DataFrame, is_whole: bool = True) -> DataFrame:
+        # The mark of a removal is needed only while an older run may still hold the row.
+        return super()._folded(rows).where("NOT is_removed" if is_whole else "true")

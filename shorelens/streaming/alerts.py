@@ -5,17 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.functions.times import WEEK, micros, slot, slot_sql
+from shorelens.functions.times import micros, slot
 from shorelens.operators.cooldown import throttle
 from shorelens.operators.joins import look_up
+from shorelens.operators.messages import whole_messages
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
+from shorelens.session import cached
 from shorelens.sources.topics import TableTopic
-from shorelens.storage.tables import BatchTable, ShardedTable
-from shorelens.streaming.job import TopicJob
+from shorelens.storage.tables import FoldedTable, KeyedTable
+from shorelens.streaming.job import StreamJob, TopicJob
+from shorelens.streaming.ledger import OffsetLedger
 
-PERIOD_COUNT = "camera_id string, period_start timestamp, period_end timestamp, n_alerts bigint"
-BURST = "camera_id string, slot bigint, photo string, first_at timestamp, last_at timestamp, n_alerts bigint"
-INCIDENT = "camera_id string, started_at timestamp, ended_at timestamp, n_alerts bigint, n_photos bigint"
+# Times come first, so that a batch reads only the recent part of each table.
+PERIOD_COUNT = "period_start timestamp, period_end timestamp, camera_id string, n_alerts bigint"
+BURST = "slot bigint, camera_id string, photo string, first_at timestamp, last_at timestamp, n_alerts bigint"
+INCIDENT = "ended_at timestamp, camera_id string, started_at timestamp, n_alerts bigint, n_photos bigint"
 
 
 class AlertSurgeJob(TopicJob):
@@ -31,24 +35,30 @@ class AlertSurgeJob(TopicJob):
         super().__init__(keyed, folder)
         self._min_alerts = min_alerts
         self._period = F.window("appended_at", length, step)
-        week = slot_sql("period_start", WEEK)
-        self._periods = ShardedTable(self.spark, f"{folder}/periods", PERIOD_COUNT, shard=week)
-        self.surges = ShardedTable(self.spark, f"{folder}/surges", PERIOD_COUNT, shard=week)
+        self._periods = FoldedTable(self.spark, f"{folder}/periods", PERIOD_COUNT, {"n_alerts": "sum"})
+        self._surges = FoldedTable(self.spark, f"{folder}/surges", PERIOD_COUNT, {"n_alerts": "max"})
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
         counts = messages.groupBy("message_key", self._period).count()
-        changes = counts.select("message_key", "window.start", "window.end", "count").toDF(*self._periods.columns)
-        self._periods.add(changes, batch_id, {"n_alerts": "sum"})
-        changed = [shard for shard, holder in self._periods.shards().items() if holder == batch_id]
-        self.surges.rewrite(changed, self._periods.read(changed).where(f"n_alerts >= {self._min_alerts}"), batch_id)
+        changed = counts.select("window.start", "window.end", "message_key", "count").toDF(*self._periods.columns)
+        self._periods.add(changed, batch_id)
+        if self._periods.last_batch(before=batch_id) is not None:
+            span = changed.selectExpr("min(unix_micros(period_start))", "max(unix_micros(period_start))").first()
+            is_near = F.col("period_start").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+            totals = self._periods.read(before=batch_id + 1).where(is_near)
+            changed = totals.join(changed, self._periods.keys, "left_semi")
+        self._surges.add(changed.where(f"n_alerts >= {self._min_alerts}"), batch_id)
+
+    def surges(self) -> DataFrame:
+        return self._surges.read().select("camera_id", "period_start", "period_end", "n_alerts")
 
 
 class AlertIncidentJob(TopicJob):
     """Folds each camera's alerts into `incidents`; a pause of at least `gap` starts a new one.
 
     Alerts are first reduced to bursts: one row per camera, distinct photo and time slot as long as the gap, within
-    which no incident can end. A batch then rebuilds only the incidents that end after its earliest alert could reach
-    back to, so a late alert may still extend or unite old ones.
+    which no incident can end. A batch then rebuilds for each of its cameras only the incidents that this camera's
+    earliest alert could reach back to, so a late alert may still extend or unite old ones.
     """
 
     def __init__(self, alerts: DataFrame, folder: str, gap: timedelta = timedelta(minutes=15)):
@@ -56,27 +66,34 @@ class AlertIncidentJob(TopicJob):
         keyed = alerts.where("message_key IS NOT NULL")
         super().__init__(keyed.selectExpr(*MESSAGE_ID, "message_key AS camera_id", "appended_at", photo), folder)
         self._gap = gap
-        self._bursts = BatchTable(self.spark, f"{folder}/bursts", BURST)
-        self.incidents = ShardedTable(self.spark, f"{folder}/incidents", INCIDENT, shard=slot_sql("ended_at", WEEK))
+        measures = {"first_at": "min", "last_at": "max", "n_alerts": "sum"}
+        self._bursts = FoldedTable(self.spark, f"{folder}/bursts", BURST, measures)
+        self._incidents = KeyedTable(self.spark, f"{folder}/incidents", INCIDENT, keys=["ended_at", "camera_id"])
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
-        earliest = messages.selectExpr("min(unix_micros(appended_at))").first()[0]
-        if earliest is None or self.incidents.has(batch_id):
-            return
         bursts = messages.groupBy("camera_id", slot("appended_at", self._gap).alias("slot"), "photo").agg(
             F.expr("min(appended_at) AS first_at"),
             F.expr("max(appended_at) AS last_at"),
             F.expr("count(*) AS n_alerts"),
         )
-        self._bursts.append(bursts, batch_id)
+        self._bursts.add(bursts, batch_id)
+        all_bursts = self._bursts.read(before=batch_id + 1)
+        if self._incidents.last_batch(before=batch_id) is None:
+            self._incidents.change(self._fold(all_bursts), batch_id)
+            return
 
-        horizon = earliest - micros(self._gap)
-        is_open = f"ended_at > timestamp_micros({horizon})"
-        shards = [shard for shard in self.incidents.shards() if shard >= horizon // micros(WEEK)]
-        stored = self.incidents.read(shards)
-        since = stored.where(is_open).selectExpr(f"least(min(unix_micros(started_at)), {earliest})").first()[0]
-        rebuilt = self._fold(self._bursts.read().where(f"slot >= {since // micros(self._gap)}")).where(is_open)
-        self.incidents.rewrite(shards, stored.where(f"NOT {is_open}").unionByName(rebuilt), batch_id)
+        gap, earliest = micros(self._gap), "coalesce(min(unix_micros(since)), 0)"
+        news = messages.groupBy("camera_id").agg(F.expr("min(appended_at) AS since"))
+        horizon = news.selectExpr(earliest).first()[0] - gap
+        recent = self._incidents.read(before=batch_id).where(f"ended_at > timestamp_micros({horizon})")
+        stale = look_up(recent, news, "camera_id").where(f"unix_micros(ended_at) > unix_micros(since) - {gap}")
+        reach = news.union(stale.select("camera_id", "started_at")).groupBy("camera_id").agg(F.expr("min(since) since"))
+        near = all_bursts.where(f"slot >= {reach.selectExpr(earliest).first()[0] // gap}")
+        with cached(self._fold(look_up(near, reach, "camera_id").where("first_at >= since"))) as rebuilt:
+            self._incidents.change(rebuilt, batch_id, removed=stale)
+
+    def incidents(self) -> DataFrame:
+        return self._incidents.read().select("camera_id", "started_at", "ended_at", "n_alerts", "n_photos")
 
     def _fold(self, bursts: DataFrame) -> DataFrame:
         # These windows see one row per slot, so the calendar bounds them, not the camera's traffic.
@@ -99,7 +116,7 @@ class AlertIncidentJob(TopicJob):
         )
 
 
-class AlertCooldownJob(TopicJob):
+class AlertCooldownJob(StreamJob):
     """Lets at most one alert per camera through in any `period`, into the topic `passed`; keyless alerts always pass.
 
     Batches must follow each other in time, as those of a live topic do; within a batch any order will do. An alert
@@ -109,34 +126,38 @@ class AlertCooldownJob(TopicJob):
     def __init__(self, alerts: DataFrame, folder: str, period: timedelta = timedelta(minutes=10)):
         super().__init__(alerts, folder)
         self._period = period
-        self._waits = BatchTable(self.spark, f"{folder}/waits", f"{ENVELOPE}, n_held bigint")
+        self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
+        self._waits = FoldedTable(self.spark, f"{folder}/waits", f"{ENVELOPE}, n_held bigint", {"n_held": "sum"})
         self.passed = TableTopic(self.spark, f"{folder}/passed", ALERT)
 
-    def handle(self, messages: DataFrame, batch_id: int) -> None:
-        if not self._waits.has(batch_id):
-            self._waits.append(self._decide(messages.select(*MESSAGE_ID, "message_key", "appended_at")), batch_id)
-        self.passed.append(messages.join(self._waits.read_batch(batch_id), list(MESSAGE_ID), "left_semi"), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def handle(messages: DataFrame) -> None:
+            with cached(self._decide(messages, batch_id)) as decided:
+                self._waits.add(decided, batch_id)
+                passing = decided.select(*MESSAGE_ID).join(messages, list(MESSAGE_ID), "left_semi")
+                self.passed.append(whole_messages(batch, passing), batch_id)
+
+        self._ledger.take(batch.select(*MESSAGE_ID, "message_key", "appended_at"), batch_id, handle)
 
     def passes(self) -> DataFrame:
         """Each passed message, with the number of those held back on its account so far."""
-        by_message = self._waits.read().groupBy(*MESSAGE_ID, "message_key", "appended_at")
-        return by_message.agg(F.expr("sum(n_held) AS n_held"))
+        return self._waits.read().select(*MESSAGE_ID, "message_key", "appended_at", "n_held")
 
-    def _decide(self, messages: DataFrame) -> DataFrame:
+    def _decide(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """The batch's passes, and the earlier passes that hold back some of its messages."""
         keyed = messages.where("message_key IS NOT NULL")
         decided = messages.where("message_key IS NULL").selectExpr("*", "0L AS n_held")
-        if self._waits.last_batch() is not None:
-            compared = look_up(keyed, self._last_passes(keyed), "message_key", how="left")
+        if self._waits.last_batch(before=batch_id) is not None:
+            compared = look_up(keyed, self._last_passes(keyed, batch_id), "message_key", how="left")
             too_soon = f"unix_micros(appended_at) - unix_micros(last_pass.appended_at) < {micros(self._period)}"
             held = compared.where(too_soon).groupBy("last_pass").count()
             decided = decided.unionByName(held.selectExpr("last_pass.*", "count AS n_held"))
             keyed = compared.where(f"({too_soon}) IS NOT TRUE")
         return decided.unionByName(throttle(keyed, self._period))
 
-    def _last_passes(self, messages: DataFrame) -> DataFrame:
+    def _last_passes(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Each camera's last pass, if that is recent enough to hold back any of the `messages`."""
         since = messages.selectExpr(f"coalesce(min(unix_micros(appended_at)), 0) - {micros(self._period)}").first()[0]
-        recent = self._waits.read().where(f"appended_at > timestamp_micros({since})")
+        recent = self._waits.read(before=batch_id).where(f"appended_at > timestamp_micros({since})")
         newest = F.expr("max(struct(appended_at, partition_no, log_offset, message_key)) AS last_pass")
         return recent.groupBy("message_key").agg(newest)

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.geo import parse_position
 from shorelens.functions.times import micros, parse_time
-from shorelens.operators.joins import look_up
+from shorelens.operators.joins import look_up, possibly_among
 from shorelens.schemas import EVENT_FIELDS, TABLES
-from shorelens.storage.tables import BatchTable, ShardedTable, UpsertTable
+from shorelens.storage.tables import BatchTable, FoldedTable, KeyedTable, UpsertTable
 from shorelens.streaming.job import AggregationJob, StreamJob
 
 RELEASE = (
     "event_id bigint, source_file string, status string, released_at timestamp,"
     " received_at timestamp, has_photo boolean"
 )
+UPLOAD = "source_file string, modified_at timestamp"
+UNMATCHED = "deadline bigint, event_id bigint, source_file string, received_at timestamp"
 CAMERA = (
     "camera_id string, n_events bigint, first_received timestamp, last_received timestamp,"
     " reported_at timestamp, location string, lat double, lon double"
@@ -61,12 +63,11 @@ class CameraRegistryJob(AggregationJob):
                 F.expr(f"max(if(reported_at IS NULL OR point IS NULL, NULL, {report})) AS newest"),
             )
         )
-        table = ShardedTable(events.sparkSession, f"{folder}/cameras", CAMERA, shard="pmod(xxhash64(camera_id), 4)")
+        table = KeyedTable(events.sparkSession, f"{folder}/cameras", CAMERA, keys=["camera_id"])
         super().__init__(cameras.select("*", "newest.*").drop("newest", "event_id"), folder, table)
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 fails to cache a batch that still carries the aggregation's sort order; the shuffle drops it.
-        self.table.upsert(changes.repartition("camera_id"), batch_id, ["camera_id"])
+        self.table.change(changes, batch_id)
 
 
 class ImageWaitJob(StreamJob):
@@ -83,40 +84,42 @@ class ImageWaitJob(StreamJob):
             uploads.selectExpr("path AS source_file", "modified_at"), allowMissingColumns=True
         )
         super().__init__(both, folder)
-        self._deadline = f"unix_micros(received_at) + {micros(patience)}"
-        self._uploads = BatchTable(self.spark, f"{folder}/uploads", "source_file string, modified_at timestamp")
+        self._patience = micros(patience)
+        self._uploads = FoldedTable(self.spark, f"{folder}/uploads", UPLOAD, {"modified_at": "min"})
+        self._unmatched = KeyedTable(self.spark, f"{folder}/unmatched", UNMATCHED, keys=["deadline", "event_id"])
         self.outcomes = UpsertTable(self.spark, f"{folder}/outcomes", RELEASE, key="event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reported = batch.where("event_id IS NULL").groupBy("source_file").agg(F.expr("min(modified_at) AS modified_at"))
-        self._uploads.append(reported.join(self._uploads.read_before(batch_id), "source_file", "left_anti"), batch_id)
-
-        clock_before, clock = self._upload_clocks(batch_id)
-        events = batch.where("event_id IS NOT NULL").drop("modified_at")
-        if self.outcomes.last_batch(before=batch_id) is not None:
-            unmatched = self.outcomes.read_before(batch_id).where("NOT has_photo").select(*events.columns)
-            overdue = unmatched.where(f"{self._deadline} >= {clock_before} AND {self._deadline} < {clock}")
-            matched = unmatched.join(self._uploads.read_batch(batch_id), "source_file", "left_semi")
+        # The clock is the latest upload time, in microseconds.
+        clock_before = self._uploads.last_note(before=batch_id).get("clock", -(2**62))
+        (clock,) = batch.selectExpr(f"greatest(max(unix_micros(modified_at)), {clock_before})").first()
+        self._uploads.add(reported, batch_id, note={"clock": clock})
+
+        deadline = F.expr(f"unix_micros(received_at) + {self._patience}")
+        events, matched = batch.where("event_id IS NOT NULL").drop("modified_at").withColumn("deadline", deadline), None
+        if self._unmatched.last_batch(before=batch_id) is not None:
+            unmatched = self._unmatched.read(before=batch_id)
+            overdue = unmatched.where(f"deadline >= {clock_before} AND deadline < {clock}")
+            matched = unmatched.join(reported, "source_file", "left_semi")
             events = events.unionByName(overdue.unionByName(matched).distinct())
 
-        in_time = f"unix_micros(modified_at) <= {self._deadline}"
-        decided = look_up(events, self._uploads.read(), "source_file", how="left").selectExpr(
+        uploads = possibly_among(self._uploads.read(before=batch_id + 1), "source_file", events.select("source_file"))
+        in_time = "unix_micros(modified_at) <= deadline"
+        decided = look_up(events, uploads, "source_file", how="left").selectExpr(
             "*",
             f"""CASE WHEN modified_at <= received_at THEN 'ready'
                      WHEN {in_time} THEN 'waited'
-                     WHEN {self._deadline} < {clock} THEN 'expired'
+                     WHEN deadline < {clock} THEN 'expired'
                      ELSE 'waiting' END AS status""",
             f"if({in_time}, greatest(received_at, modified_at), NULL) AS released_at",
             "modified_at IS NOT NULL AS has_photo",
         )
-        self.outcomes.append(decided, batch_id, split_by=["has_photo"])
+        self.outcomes.append(decided, batch_id)
+        left_over = self.outcomes.read_batch(batch_id).where("NOT has_photo").withColumn("deadline", deadline)
+        self._unmatched.change(left_over, batch_id, removed=matched)
 
     def final_outcomes(self) -> DataFrame:
         """The outcomes as they stand if no more uploads come, which expires the events that are still waiting."""
         outcomes = self.outcomes.read().select("event_id", "source_file", "status", "released_at")
         return outcomes.replace("waiting", "expired", "status")
-
-    def _upload_clocks(self, batch_id: int) -> tuple[int, int]:
-        """The latest upload time, in microseconds, before this batch and with it."""
-        latest = "coalesce(max(unix_micros(modified_at)) FILTER (WHERE batch_id <= {}), -9223372036854775807)"
-        return self._uploads.with_batch_ids().selectExpr(latest.format(batch_id - 1), latest.format(batch_id)).first()

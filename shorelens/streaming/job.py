@@ -6,8 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shorelens.session import DISK_BACKED_STATE, cached, in_parallel, overridden
-from shorelens.storage.tables import BatchTable, ShardedTable
+from shorelens.session import DISK_BACKED_STATE, overridden
+from shorelens.storage.tables import BatchTable, KeyedTable
 from shorelens.streaming.ledger import OffsetLedger
 
 
@@ -54,7 +54,7 @@ class AggregationJob(StreamJob):
     # Fixed at the first start; by default the session's number of shuffle partitions.
     state_partitions: int | None = None
 
-    def __init__(self, aggregation: DataFrame, folder: str, table: BatchTable | ShardedTable):
+    def __init__(self, aggregation: DataFrame, folder: str, table: BatchTable | KeyedTable):
         super().__init__(aggregation, folder)
         self.table = table
 
@@ -85,7 +85,4 @@ class TopicJob(StreamJob):
     def handle(self, messages: DataFrame, batch_id: int) -> None: ...
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._ledger.unseen(batch, batch_id)) as messages:
-            in_parallel(
-                self.spark, lambda: self.handle(messages, batch_id), lambda: self._ledger.record(messages, batch_id)
-            )
+        self._ledger.take(batch, batch_id, lambda messages: self.handle(messages, batch_id))

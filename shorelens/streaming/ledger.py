@@ -4,37 +4,33 @@ A redelivery may come at any time, so no watermark can bound this memory, and `d
 per message for ever. Offsets are nearly consecutive, so 64 of them share one row here.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.operators.messages import OFFSET_BIT, OFFSET_WORD
-from shorelens.storage.tables import BatchTable
+from shorelens.operators.messages import OFFSET_SET, OFFSET_WORD, offset_set, outside_offsets
+from shorelens.session import cached, in_parallel
+from shorelens.storage.tables import FoldedTable
 
 
 class OffsetLedger:
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, "partition_no int, word bigint, bits bigint")
+        self._table = FoldedTable(spark, path, OFFSET_SET, {"bits": "bit_or"})
+
+    def take(self, rows: DataFrame, batch_id: int, handle: Callable[[DataFrame], None]) -> None:
+        """Hand the `unseen` messages to `handle`, and record them. They are shuffled, so leave photos out."""
+        with cached(self.unseen(rows, batch_id)) as messages:
+            in_parallel(rows.sparkSession, lambda: handle(messages), lambda: self.record(messages, batch_id))
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each message that no earlier batch recorded."""
-        messages = rows.distinct()
         if self._table.last_batch(before=batch_id) is None:
-            return messages
-        # A live batch holds recent offsets, and Parquet skips the ledger's older files.
-        lowest = rows.selectExpr(f"coalesce(min({OFFSET_WORD}), 0)").first()[0]
-        seen = (
-            self._table.read_before(batch_id)
-            .where(f"word >= {lowest}")
-            .groupBy("partition_no", "word")
-            .agg(F.bit_or("bits").alias("bits"))
-        )
-        return (
-            messages.withColumn("word", F.expr(OFFSET_WORD))
-            .join(seen, ["partition_no", "word"], "left")
-            .where(f"coalesce(bits, 0) & {OFFSET_BIT} = 0")
-            .select(*rows.columns)
-        )
+            return rows.distinct()
+        # A live batch holds a short stretch of each partition, and Parquet skips the rest of the ledger.
+        spans = rows.groupBy("partition_no").agg(F.expr(f"min({OFFSET_WORD})"), F.expr(f"max({OFFSET_WORD})"))
+        near = " OR ".join("partition_no = {} AND word BETWEEN {} AND {}".format(*span) for span in spans.collect())
+        return outside_offsets(rows.distinct(), self._table.read(before=batch_id).where(near or "false"))
 
     def record(self, messages: DataFrame, batch_id: int) -> None:
-        words = messages.groupBy("partition_no", F.expr(f"{OFFSET_WORD} AS word"))
-        self._table.append(words.agg(F.expr(f"bit_or({OFFSET_BIT}) AS bits")), batch_id)
+        self._table.add(offset_set(messages), batch_id)

@@ -15,6 +15,7 @@ from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
+from shorelens.storage.tables import FoldedTable
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
 from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, ImageWaitJob
@@ -42,8 +43,8 @@ CASES = {
     "alert_delivery_job": Case(["alert_records"], delivery, lambda job: job.log.read(), "log", ("log_offset",)),
     "search_index_job": Case(["tracking_records"], SearchIndexJob, lambda job: job.index.read(), "quality"),
     "stream_hourly_statistics": Case(["tracking_records"], HourlyStatisticsJob, lambda job: job.statistics(), "ledger"),
-    "stream_alert_surges": Case(["alert_records"], AlertSurgeJob, lambda job: job.surges.read(), "surges"),
-    "stream_alert_incidents": Case(["alert_records"], AlertIncidentJob, lambda job: job.incidents.read(), "incidents"),
+    "stream_alert_surges": Case(["alert_records"], AlertSurgeJob, AlertSurgeJob.surges, "surges"),
+    "stream_alert_incidents": Case(["alert_records"], AlertIncidentJob, AlertIncidentJob.incidents, "incidents"),
     "stream_alert_cooldown": Case(
         ["alert_records"], AlertCooldownJob, AlertCooldownJob.passes, "passed", ("appended_at", *MESSAGE_ID)
     ),
@@ -77,7 +78,8 @@ def alert(offset: int, minutes: float, photo: bytes = b"photo") -> dict:
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_batches_restarts_and_a_crash_do_not_change_the_result(run, awkward_dir, tmp_path, name):
+def test_batches_restarts_and_a_crash_do_not_change_the_result(run, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(FoldedTable, "RUNS_PER_FOLD", 2)
     case = CASES[name]
 
     def arrive(part: int) -> None:
@@ -112,10 +114,9 @@ def test_state_survives_a_crash_after_the_table_was_written(run, awkward_dir, tm
 
 def test_a_late_alert_unites_two_incidents(run, tmp_path):
     def incidents() -> list[tuple]:
-        table = run(AlertIncidentJob, "alert_records").incidents.read()
+        table = run(AlertIncidentJob, "alert_records").incidents()
         return [tuple(row.values())[1:] for row in rows_of(table.orderBy("started_at"))]
 
-    # The table's shards change on Thursdays, so the two incidents start out in different ones.
     midnight = 3 * 24 * 60
     add_to_table(tmp_path, "alert_records", [alert(0, midnight - 5), alert(1, midnight + 10, b"other")])
     assert len(incidents()) == 2

@@ -10,9 +10,9 @@ from shorelens.plans.sql import statements
 from shorelens.session import overridden, shared_folder
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.topics import TableTopic
-from shorelens.storage.tables import BatchTable, ShardedTable, SnapshotTable, UpsertTable
+from shorelens.storage.tables import BatchTable, FoldedTable, KeyedTable, SnapshotTable, UpsertTable
 from tests.support.crashes import crash_before_commit
-from tests.support.rows import assert_same_rows, run_sql
+from tests.support.rows import assert_same_rows, at, run_sql
 
 PAIRS = "key int, value int"
 
@@ -54,18 +54,27 @@ def test_later_batches_replace_rows_by_key(spark, pairs, tmp_path):
     assert content(table) == [(1, 9), (2, 1), (3, 1)]
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, pairs, tmp_path):
-    table = ShardedTable(spark, str(tmp_path), PAIRS, shard="floor(key / 10)")
+def test_an_ordinary_batch_writes_only_its_own_rows_however_long_the_history(spark, pairs, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), PAIRS, {"value": "sum"})
     assert content(table) == []
-    table.add(pairs((-1, 1), (11, 1), (12, 1)), 0, {"value": "sum"})
-    for _ in range(2):
-        table.add(pairs((11, 5), (25, 5)), 2, {"value": "sum"})
-    assert content(table) == [(-1, 1), (11, 6), (12, 1), (25, 5)]
-    assert table.shards() == {-1: 0, 1: 2, 2: 2}
-    table.upsert(pairs((-1, 7)), 3, ["key"])
-    assert content(table)[0] == (-1, 7) and table.superseded() == [f"file:{tmp_path}/batch_id=0"]
+    for batch_id in [*range(30), 29, 7]:
+        table.add(pairs((-1, 1), (batch_id, 5)), batch_id)
+    assert content(table) == [(-1, 30), *((key, 5) for key in range(30))]
+    written = dict(spark.read.parquet(str(tmp_path)).groupBy("batch_id").count().collect())
+    assert written == {batch_id: 9 if batch_id % 8 == 7 else 2 for batch_id in range(30)}
+    assert len(table.superseded()) == 21 and table.read(before=10).count() == 11
     with pytest.raises(ValueError, match="too late"):
-        table.upsert(pairs((1, 1)), 1, ["key"])
+        table.add(pairs((1, 1)), -1)
+
+
+def test_replaced_and_removed_rows_stay_so_through_all_generations(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedTable, "RUNS_PER_FOLD", 2)
+    table, wanted = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"]), {}
+    for batch_id, (stored, removed) in enumerate([(1, 9), (2, 9), (1, 1), (3, 9), (4, 2), (5, 3), (2, 4), (6, 1)]):
+        table.change(pairs((stored, batch_id)), batch_id, removed=pairs((removed, 0)))
+        wanted = {key: value for key, value in wanted.items() if key != removed} | {stored: batch_id}
+        assert content(table) == sorted(wanted.items())
+    assert spark.read.parquet(f"{tmp_path}/batch_id=7").count() == len(wanted)
 
 
 def test_offsets_continue_from_batch_to_batch(spark, tmp_path):
@@ -83,11 +92,12 @@ def test_offsets_continue_from_batch_to_batch(spark, tmp_path):
         ("daily_rollup_merge", DailyRollup, DailyRollup.totals),
     ],
 )
-def test_weekly_loads_go_on_after_a_stop_and_can_be_repeated(spark, awkward_dir, tmp_path, name, kind, result):
+def test_weekly_loads_top_up_open_weeks_and_go_on_after_a_stop(spark, awkward_dir, tmp_path, name, kind, result):
     records, path = Catalog(spark, awkward_dir).table("tracking_records"), f"{tmp_path}/table"
     assert len(kind(spark, path).load(records, until=date(2024, 2, 18)).table.batch_ids()) == 2
+    kind(spark, path).load(records.where(records["appended_at"] < at(days=8)))
     with crash_before_commit("table"):
-        kind(spark, path).load(records)
+        kind(spark, path).load(records.where("log_offset % 2 = 0"))
     assert_same_rows(result(kind(spark, path).load(records).load(records)), run_sql(awkward_dir, statements()[name]))
 
 
