@@ -2,23 +2,30 @@
 
 import base64
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple, Protocol
+from urllib.error import HTTPError
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sinks import http
 from shorelens.storage.files import open_folder
 
+RECEIPT = "partition_no int, log_offset bigint, refusal string, photo_bytes bigint, photo_sha256 string"
+
 
 @dataclass(frozen=True)
 class Chat:
@@ -40,7 +47,10 @@ class PhotoRequest(NamedTuple):
 
 class Transport(Protocol):
     def connect(self, chat: Chat) -> AbstractContextManager[Callable[[PhotoRequest], None]]:
-        """Open a connection for one task. Its function sends one request, and raises if that fails."""
+        """Open a connection for one task. Its function sends one request, and raises if that fails.
+
+        An error that `http.is_refusal` recognises sets that alert aside. Any other stops the job.
+        """
 
 
 @dataclass(frozen=True)
@@ -81,7 +91,13 @@ class TelegramTransport:
                 for name, value in {'name="chat_id"': chat.chat_id.encode(), **parts}.items()
             )
             headers = {"Content-Type": f"multipart/form-data; boundary={boundary}"}
-            self.post(f"{self.url}/bot{chat.token}/{method}", body + f"--{boundary}--\r\n".encode(), headers)
+            try:
+                self.post(f"{self.url}/bot{chat.token}/{method}", body + f"--{boundary}--\r\n".encode(), headers)
+            except HTTPError as error:
+                # The service reports a wrong chat or missing rights like a bad photo, but they would hit every alert.
+                if http.is_refusal(error) and re.search(rb"chat|rights", answer := error.read(), re.IGNORECASE):
+                    raise PermissionError(f"Chat {chat.chat_id} takes no alerts: {answer!r}") from None
+                raise
 
         def send(request: PhotoRequest) -> None:
             caption, step = request.caption or "", self.PART_LENGTH
@@ -104,28 +120,36 @@ def with_rejection_reason(alerts: DataFrame) -> DataFrame:
 
 
 def send_photos(requests: DataFrame, chat: Chat, transport: Transport) -> DataFrame:
-    """Send rows with `caption`, `photo_name` and `photo`; replace `photo` with the size and digest of what was sent.
+    """Send messages with `caption`, `photo_name` and `photo`, copies only once, and give a `RECEIPT` for each.
 
-    Cameras are served in parallel, each by one sender in offset order. Sending happens whenever the result is
-    computed, so store it at once.
+    It holds the size and digest of what was sent, or why the service refused it for good. Cameras are served in
+    parallel, each by one sender in offset order. Sending happens whenever the result is computed, so store it at once.
     """
+    schema, needed = to_arrow_schema(StructType.fromDDL(RECEIPT)), (*MESSAGE_ID, "caption", "photo_name", "photo")
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = next(batches, None)
-        if batch is None:
+        first, last_id = next(batches, None), None
+        if first is None:
             return
         with transport.connect(chat) as send:
-            while batch is not None:
-                sizes, digests = [], []
-                columns = batch.select([*MESSAGE_ID, "caption", "photo_name", "photo"]).to_pydict().values()
-                for partition_no, log_offset, caption, photo_name, photo in zip(*columns):
-                    send(PhotoRequest(f"{partition_no}+{log_offset}", chat.chat_id, caption, photo_name, photo))
-                    sizes.append(len(photo))
-                    digests.append(sha256(photo).hexdigest())
-                receipts = batch.drop_columns("photo").append_column("photo_bytes", pa.array(sizes, pa.int64()))
-                yield receipts.append_column("photo_sha256", pa.array(digests, pa.string()))
-                batch = next(batches, None)
-
-    receipt = requests.selectExpr("* EXCEPT (photo)", "bigint(NULL) AS photo_bytes", "string(NULL) AS photo_sha256")
-    in_order = requests.repartition(F.expr("coalesce(message_key, string(partition_no))"))
-    return in_order.sortWithinPartitions(*MESSAGE_ID).mapInArrow(send_all, receipt.schema)
+            for batch in chain([first], batches):
+                receipts = []
+                for partition_no, log_offset, *content in zip(*batch.to_pydict().values()):
+                    request = PhotoRequest(f"{partition_no}+{log_offset}", chat.chat_id, *content)
+                    if request.request_id != last_id:
+                        receipts.append({"partition_no": partition_no, "log_offset": log_offset, **_try(send, request)})
+                    last_id = request.request_id
+                yield pa.RecordBatch.from_pylist(receipts, schema)
+
+    by_camera = requests.repartition(F.expr("coalesce(message_key, string(partition_no))"))
+    return by_camera.select(*needed).sortWithinPartitions(*MESSAGE_ID).mapInArrow(send_all, RECEIPT)
+
+
+def _try(send: Callable[[PhotoRequest], None], request: PhotoRequest) -> dict:
+    try:
+        send(request)
+    except HTTPError as error:
+        if not http.is_refusal(error):
+            raise
+        return {"refusal": f"refused_{error.code}"}
+    return {"photo_bytes": len(request.photo), "photo_sha256": sha256(request.photo).hexdigest()}

@@ -14,6 +14,17 @@ ATTEMPTS = 6
 TIMEOUT_SECONDS = 60
 
 
+def is_refusal(error: Exception) -> bool:
+    """Whether a service objects to what one request holds, rather than to its sender or the time."""
+    about_content = (
+        HTTPStatus.BAD_REQUEST,
+        HTTPStatus.REQUEST_ENTITY_TOO_LARGE,
+        HTTPStatus.UNSUPPORTED_MEDIA_TYPE,
+        HTTPStatus.UNPROCESSABLE_ENTITY,
+    )
+    return isinstance(error, HTTPError) and error.code in about_content
+
+
 def post(url: str, body: bytes, headers: Mapping[str, str]) -> bytes:
     """POST `body`. Outages and rate limits are retried with growing pauses; any other refusal is raised at once."""
     request = urllib.request.Request(url, body, dict(headers))

@@ -36,13 +36,29 @@ def typed_documents(messages: DataFrame, index: str = INDEX_NAME) -> DataFrame:
 
 def bulk_requests(records: DataFrame, index: str = INDEX_NAME) -> DataFrame:
     """One `request` per message: its action line, a line feed, and its document line with the texts verbatim."""
-    target = F.struct(F.lit(index).alias("_index"), F.lit(index).alias("_type"), document_id(index).alias("_id"))
-    document = F.to_json(F.struct(*TRACKING_FIELDS))
+    request = _request(index, document_id(index), F.struct(*TRACKING_FIELDS))
+    return distinct_messages(records, *TRACKING_FIELDS).select(request)
+
+
+def typed_requests(documents: DataFrame, index: str = INDEX_NAME) -> DataFrame:
+    """The `doc_id` and `request` of typed documents. An index refuses an invalid time or position, but takes a null."""
+    fields = F.struct(
+        "locationname",
+        F.expr("if(lat IS NULL, NULL, struct(lat, lon))").alias("latitudelongitude"),
+        F.unix_millis("event_time").alias("timestamp"),
+        "predictionlabel",
+        "probability",
+    )
+    return documents.select("doc_id", _request(index, F.col("doc_id"), fields))
+
+
+def _request(index: str, doc_id: Column, fields: Column) -> Column:
+    target = F.struct(F.lit(index).alias("_index"), F.lit(index).alias("_type"), doc_id.alias("_id"))
+    document = F.to_json(fields, {"ignoreNullFields": "false"})
     # JSON allows these inside a string, but some readers of lines break at them.
     for separator in "\x85\u2028\u2029":
         document = F.replace(document, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
-    request = F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document)
-    return distinct_messages(records, *TRACKING_FIELDS).select(request.alias("request"))
+    return F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document).alias("request")
 
 
 def write_bulk_files(requests: DataFrame, path: str) -> str:
@@ -78,18 +94,24 @@ class SearchService:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     post: http.Post = http.post
 
-    def load(self, requests: DataFrame) -> int:
-        """Post `bulk_requests` from the executors; return how many were taken. Stable ids make repeats harmless."""
+    def load(self, requests: DataFrame) -> DataFrame:
+        """Post `typed_requests` from the executors, and give the `doc_id` and `reason` of each that is refused.
+
+        Posting happens whenever the result is computed. Stable ids make repeats harmless.
+        """
 
         def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             headers = {"Content-Type": "application/x-ndjson", **self.headers}
             for batch in batches:
                 body = "".join(f"{request}\n" for request in batch["request"].to_pylist())
                 answer = json.loads(self.post(f"{self.url}/_bulk", body.encode(), headers))
-                # Status 400 refuses one document for good, for an invalid time, say. Anything else is worth a retry.
-                failed = [item["index"] for item in answer["items"] if item["index"]["status"] >= 300]
-                if blocked := [item for item in failed if item["status"] != 400]:
+                results = zip(batch["doc_id"].to_pylist(), (item["index"] for item in answer["items"]), strict=True)
+                failed = {doc_id: result for doc_id, result in results if result["status"] >= 300}
+                # Status 400 refuses one document for good. Anything else is worth a retry.
+                if blocked := [result for result in failed.values() if result["status"] != 400]:
                     raise OSError(f"The index did not take {len(blocked)} documents, such as {blocked[0]}")
-                yield pa.record_batch({"n_indexed": [len(batch) - len(failed)]})
+                if failed:
+                    reasons = [f"refused: {json.dumps(result.get('error'))}" for result in failed.values()]
+                    yield pa.record_batch({"doc_id": list(failed), "reason": reasons})
 
-        return requests.mapInArrow(post_all, "n_indexed bigint").selectExpr("coalesce(sum(n_indexed), 0)").first()[0]
+        return requests.mapInArrow(post_all, "doc_id string, reason string")

@@ -11,6 +11,9 @@ from shorelens.operators import wire
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sources.registry import SchemaRegistry
 
+# A backlog is taken in batches of this size. That also bounds what one camera's sender gets from a detection batch.
+MAX_BATCH_MESSAGES = 1_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -27,7 +30,8 @@ class KafkaTopic:
     decode: Callable[[DataFrame], DataFrame]
 
     def stream(self) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
+        defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES)}
+        options = {"subscribe": self.name, **defaults, **self.options}
         return self.decode(
             self.spark.readStream.load(format="kafka", **options).selectExpr(
                 "partition AS partition_no",
@@ -64,7 +68,7 @@ class KafkaTopics(NamedTuple):
         """Write with each subject's highest version and read any.
 
         Events are read undecoded, since the detection job sets unreadable ones aside itself. An unreadable alert is
-        rejected on delivery, and an unreadable tracking value gives no record.
+        rejected on delivery, and an unreadable tracking value on indexing.
         """
         codecs = [
             (lambda rows: wire.encode_events(rows, registry.find(wire.EVENT_SUBJECT)), lambda rows: rows),
@@ -74,7 +78,7 @@ class KafkaTopics(NamedTuple):
             ),
             (
                 lambda rows: wire.encode_tracking(rows, registry.find(wire.TRACKING_SUBJECT)),
-                lambda rows: wire.decode_tracking(rows, registry.schemas).dropna(subset="predictionlabel"),
+                lambda rows: wire.decode_tracking(rows, registry.schemas),
             ),
         ]
         return cls(*(KafkaTopic(spark, name, options, *codec) for name, codec in zip(names, codecs, strict=True)))

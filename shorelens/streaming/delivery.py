@@ -2,33 +2,37 @@
 
 import math
 from collections import Counter
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shorelens.operators.messages import whole_messages
 from shorelens.operators.ordering import KeyedOrder
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
-from shorelens.session import checkpoint, in_parallel, work_folder
-from shorelens.sinks.chat import Chat, Transport, send_photos, with_rejection_reason
+from shorelens.session import in_parallel, saved, work_folder
+from shorelens.sinks.chat import RECEIPT, Chat, Transport, send_photos, with_rejection_reason
 from shorelens.storage.tables import BatchTable
-from shorelens.streaming.job import TopicJob
+from shorelens.streaming.job import StreamJob
+from shorelens.streaming.ledger import OffsetLedger
 
 DELIVERY = (
     "partition_no int, log_offset bigint, message_key string, status string, send_no bigint,"
     " caption string, photo_name string, photo_bytes bigint, photo_sha256 string"
 )
 _DESCRIPTION = (*MESSAGE_ID, "message_key", "photo_message.caption", "photo_message.photo.name AS photo_name")
+_IN_PARTITION = KeyedOrder(["partition_no"], ["log_offset"])
 
 
-class AlertDeliveryJob(TopicJob):
+class AlertDeliveryJob(StreamJob):
     """Sends every photo alert at least once, each camera's in offset order.
 
-    `log` gets one row per message, and `quarantine` the alerts that cannot be sent. A batch is sent again only if
-    the job stopped before logging it.
+    `log` gets one row per message. `quarantine` gets the alerts that have no photo or that the service refuses for
+    good; those after them still go out. An outage or a bad credential stops the job.
 
     Order makes sending serial for each camera. So a backlog goes out in waves of at most `wave_size` alerts per
-    partition, which bounds what one task sends, and what is sent twice when an executor is lost.
+    partition, whose receipts are committed one by one: after a stop, at most one wave is sent again. Messages are
+    compared and numbered without their photos, which are shuffled just once, to their sender.
     """
 
     def __init__(self, alerts: DataFrame, chat: Chat, transport: Transport, folder: str, wave_size: int = 20_000):
@@ -36,41 +40,62 @@ class AlertDeliveryJob(TopicJob):
         self._chat = chat
         self._transport = transport
         self._wave_size = wave_size
+        self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
         self.log = BatchTable(self.spark, f"{folder}/log", DELIVERY)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"{ENVELOPE}, reason string, {ALERT}")
 
-    def handle(self, messages: DataFrame, batch_id: int) -> None:
-        judged = with_rejection_reason(messages)
-        sendable, rejected = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
-        in_parallel(
-            self.spark,
-            lambda: self._deliver(sendable, rejected, batch_id),
-            lambda: self.quarantine.append(rejected, batch_id),
-        )
-
-    def _deliver(self, sendable: DataFrame, rejected: DataFrame, batch_id: int) -> None:
-        if self.log.has(batch_id):
-            return
-        in_partition = KeyedOrder(["partition_no"], ["log_offset"])
-        requests = in_partition.slice(sendable.selectExpr(*_DESCRIPTION, "photo_message.photo.contents AS photo"))
-        sent_before = Counter({int(partition): count for partition, count in self.log.last_note().items()})
-        sent_now = Counter(dict(requests.groupBy("partition_no").count().collect()))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def handle(messages: DataFrame) -> None:
+            receipts = self._send(messages.where("reason IS NULL").select(*MESSAGE_ID), batch, batch_id)
+            ended = messages.join(receipts, list(MESSAGE_ID), "left")
+            rejected = ended.select(*MESSAGE_ID, F.coalesce("reason", "refusal").alias("reason")).dropna()
+            in_parallel(
+                self.spark,
+                lambda: self._write_log(messages, receipts.where("refusal IS NULL"), batch_id),
+                lambda: self.quarantine.append(whole_messages(batch, rejected), batch_id),
+            )
 
-        waves = self._waves(in_partition.numbered(requests, "place"), max(sent_now.values(), default=0))
-        sent = [checkpoint(send_photos(wave, self._chat, self._transport)) for wave in waves]
-        receipts = reduce(DataFrame.union, sent)
+        self._ledger.take(with_rejection_reason(batch).selectExpr(*_DESCRIPTION, "reason"), batch_id, handle)
 
-        earlier = ", ".join(f"{partition}, {count}L" for partition, count in sent_before.items())
-        send_no = F.expr(f"place + coalesce(try_element_at(CAST(map({earlier}) AS map<int, bigint>), partition_no), 0)")
-        entries = receipts.withColumns({"status": F.lit("sent"), "send_no": send_no}).unionByName(
-            rejected.selectExpr(*_DESCRIPTION, "'rejected' AS status"), allowMissingColumns=True
-        )
-        self.log.append(entries, batch_id, note=sent_before + sent_now)
+    def _send(self, due: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Send those `due` messages that no earlier attempt has a receipt for, and return all receipts."""
+        receipts = BatchTable(self.spark, f"{self._folder}/receipts/{batch_id}", RECEIPT)
+        if n_done := len(receipts.batch_ids()):
+            due = due.join(receipts.read(), list(MESSAGE_ID), "left_anti")
+        requests = batch.selectExpr(*_DESCRIPTION, "photo_message.photo.contents AS photo")
+        for wave_no, (ids, candidates) in enumerate(self._waves(due, requests), start=n_done):
+            # The size of a wave bounds this broadcast.
+            wave = candidates.join(F.broadcast(ids), list(MESSAGE_ID), "left_semi")
+            receipts.append(send_photos(wave, self._chat, self._transport), wave_no)
+        return receipts.read()
 
-    def _waves(self, requests: DataFrame, longest_queue: int) -> list[DataFrame]:
+    def _waves(self, due: DataFrame, requests: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The ids of each wave, and requests among which to find them."""
+        (longest_queue,) = due.groupBy("partition_no").count().selectExpr("coalesce(max(count), 0)").first()
         count = math.ceil(longest_queue / self._wave_size)
         if count <= 1:
-            return [requests]
+            yield from [(due, requests)] * count
+            return
+        numbered = _IN_PARTITION.numbered(_IN_PARTITION.slice(due), "place")
+        planned = saved(numbered.selectExpr(*MESSAGE_ID, f"(place - 1) DIV {self._wave_size} AS wave"))
+        # With one row per wave and partition, the photos are filed by wave where they lie, so none is read twice.
+        spans = planned.groupBy("partition_no", "wave").agg(F.expr("min(log_offset) a"), F.expr("max(log_offset) z"))
+        filed = requests.join(F.broadcast(spans), "partition_no").where("log_offset BETWEEN a AND z").drop("a", "z")
         outbox = work_folder(self.spark, "outbox")
-        requests.selectExpr("*", f"(place - 1) DIV {self._wave_size} AS wave").write.partitionBy("wave").parquet(outbox)
-        return [self.spark.read.schema(requests.schema).parquet(f"{outbox}/wave={wave}") for wave in range(count)]
+        filed.write.partitionBy("wave").parquet(outbox)
+        for wave in range(count):
+            ids = planned.where(f"wave = {wave}").drop("wave")
+            yield ids, self.spark.read.schema(requests.schema).parquet(f"{outbox}/wave={wave}")
+
+    def _write_log(self, messages: DataFrame, sent: DataFrame, batch_id: int) -> None:
+        noted = self.log.last_note(before=batch_id)
+        sent_before = Counter({int(partition): count for partition, count in noted.items()})
+        sent_now = Counter(dict(sent.groupBy("partition_no").count().collect()))
+        earlier = ", ".join(f"{partition}, {count}L" for partition, count in sent_before.items())
+        numbered = _IN_PARTITION.numbered(_IN_PARTITION.slice(sent), "place")
+        entries = messages.join(numbered, list(MESSAGE_ID), "left").selectExpr(
+            "*",
+            "if(place IS NULL, 'rejected', 'sent') AS status",
+            f"place + coalesce(try_element_at(CAST(map({earlier}) AS map<int, bigint>), partition_no), 0) AS send_no",
+        )
+        self.log.append(entries, batch_id, note=sent_before + sent_now)

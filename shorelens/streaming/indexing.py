@@ -1,17 +1,14 @@
 """From the tracking topic to the search index."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from shorelens.operators.messages import distinct_messages
 from shorelens.schemas import TRACKING_FIELDS
-from shorelens.sinks.search import DOCUMENT, INDEX_NAME, SearchService, bulk_requests, typed_documents
+from shorelens.session import in_parallel
+from shorelens.sinks.search import DOCUMENT, INDEX_NAME, SearchService, typed_documents, typed_requests
 from shorelens.storage.tables import BatchTable, UpsertTable
 from shorelens.streaming.job import StreamJob
 
-log = logging.getLogger(__name__)
-
 QUALITY = "n_documents bigint, n_invalid_time bigint, n_invalid_position bigint"
 
 
@@ -20,6 +17,8 @@ class SearchIndexJob(StreamJob):
 
     A document's id is its message's place in the topic, so replaying any part of the topic changes nothing. No
     message is dropped for a bad value; `quality` counts each batch's documents with an invalid time or position.
+    `rejects` names the documents of the table that the service lacks: those that it refused for good, and those whose
+    message could not be decoded, which hold only nulls.
     """
 
     def __init__(self, records: DataFrame, folder: str, name: str = INDEX_NAME, service: SearchService | None = None):
@@ -28,15 +27,20 @@ class SearchIndexJob(StreamJob):
         self._service = service
         self.index = UpsertTable(self.spark, f"{folder}/index", DOCUMENT, key="doc_id")
         self.quality = BatchTable(self.spark, f"{folder}/quality", QUALITY)
+        self.rejects = BatchTable(self.spark, f"{folder}/rejects", "doc_id string, reason string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.index.append(typed_documents(distinct_messages(batch, *TRACKING_FIELDS), self._name), batch_id)
-        counts = self.index.read_batch(batch_id).selectExpr(
+        documents = self.index.read_batch(batch_id)
+        counts = documents.selectExpr(
             "count(*) AS n_documents",
             "count_if(event_time IS NULL) AS n_invalid_time",
             "count_if(lat IS NULL) AS n_invalid_position",
         )
-        self.quality.append(counts, batch_id)
+        rejects = documents.where("predictionlabel IS NULL").selectExpr("doc_id", "'unreadable' AS reason")
         if self._service:
-            taken = self._service.load(bulk_requests(batch, self._name))
-            log.info("Batch %d: the search service took %d documents", batch_id, taken)
+            readable = documents.dropna(subset="predictionlabel")
+            rejects = rejects.union(self._service.load(typed_requests(readable, self._name)))
+        in_parallel(
+            self.spark, lambda: self.quality.append(counts, batch_id), lambda: self.rejects.append(rejects, batch_id)
+        )

@@ -20,8 +20,9 @@ from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, TelegramTr
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.kafka import KafkaTopics
 from shorelens.streaming.delivery import AlertDeliveryJob
+from shorelens.streaming.indexing import SearchIndexJob
 from tests.support import expected
-from tests.support.rows import assert_same_rows, rows_of, run_sql
+from tests.support.rows import add_to_table, assert_same_rows, read_table, rows_of, run_sql
 
 # A made-up chat and token.
 CHAT = Chat("-100", "0:made-up-token")
@@ -73,6 +74,57 @@ def test_a_task_lost_while_sending_repeats_alerts_but_logs_each_once(spark, awkw
     assert len(lines) > len(set(lines)) == sum(row["status"] == "sent" for row in log)
 
 
+def deliver_six(spark, folder, status_of_third: int | None) -> AlertDeliveryJob:
+    """Deliver six alerts of one camera in waves of two, to a chat that may answer number 3 with an error."""
+
+    class Choosy:
+        @contextmanager
+        def connect(self, chat):
+            def send_or_fail(request):
+                if status_of_third and request.request_id == "0+3":
+                    raise HTTPError("https://chat.example", status_of_third, "", {}, None)
+                send(request)
+
+            with FolderTransport(f"{folder}/chat").connect(chat) as send:
+                yield send_or_fail
+
+    alert = {"partition_no": 0, "message_type": "PHOTO", "photo_message": {"photo": {"contents": b"photo"}}}
+    add_to_table(folder, "alert_records", [alert | {"log_offset": offset, "message_key": "c"} for offset in range(6)])
+    alerts = Catalog(spark, str(folder)).stream("alert_records")
+    return AlertDeliveryJob(alerts, CHAT, Choosy(), f"{folder}/job", wave_size=2).run()
+
+
+def offsets_in_chat(folder) -> list[int]:
+    lines = [line for file in sorted((folder / "chat").iterdir()) for line in file.read_text().splitlines()]
+    return [int(json.loads(line)["request_id"][2:]) for line in lines]
+
+
+def test_after_a_stop_only_the_unfinished_wave_is_sent_again(spark, tmp_path):
+    with pytest.raises(Exception, match="401"):
+        deliver_six(spark, tmp_path, 401)
+    before = offsets_in_chat(tmp_path)
+    job = deliver_six(spark, tmp_path, None)
+    assert set(before) == {0, 1, 2} and offsets_in_chat(tmp_path) == [*before, 2, 3, 4, 5]
+    assert sorted(job.log.read().select("log_offset", "send_no").collect()) == [(at, at + 1) for at in range(6)]
+
+
+def test_a_refused_alert_is_quarantined_and_the_later_ones_go_out(spark, tmp_path):
+    job = deliver_six(spark, tmp_path, 400)
+    assert offsets_in_chat(tmp_path) == [0, 1, 2, 4, 5]
+    assert [row.send_no for row in sorted(job.log.read().collect())] == [1, 2, 3, None, 4, 5]
+    (refused,) = job.quarantine.read().collect()
+    assert (refused.log_offset, refused.reason, refused.photo_message.photo.contents) == (3, "refused_400", b"photo")
+
+
+@pytest.mark.parametrize(("answer", "error"), [(b"chat not found", PermissionError), (b"PHOTO_INVALID", HTTPError)])
+def test_a_wrong_chat_is_not_taken_for_a_bad_photo(answer, error):
+    def post(url, body, headers):
+        raise HTTPError(url, 400, "", {}, io.BytesIO(answer))
+
+    with TelegramTransport(post=post).connect(CHAT) as send, pytest.raises(error):
+        send(PhotoRequest("0+1", CHAT.chat_id, None, None, b"photo"))
+
+
 def test_telegram_gets_the_whole_photo_and_the_whole_caption():
     calls = []
 
@@ -121,20 +173,34 @@ def test_bulk_export_gives_every_value_back(spark, data_dir):
     assert_same_rows(found, wanted, tolerance=0)
 
 
-def test_search_service_skips_refused_documents_but_fails_when_blocked(spark, awkward_dir):
-    def answering(status_without_time: int) -> search.SearchService:
+def test_each_message_reaches_the_search_service_or_the_rejects_also_after_an_outage(spark, awkward_dir, tmp_path):
+    def run(status_of_ferries: int) -> SearchIndexJob:
         def post(url, body, headers):
-            documents = map(json.loads, body.splitlines()[1::2])
-            statuses = [201 if document["timestamp"] else status_without_time for document in documents]
-            return json.dumps({"items": [{"index": {"status": status}} for status in statuses]})
-
-        return search.SearchService("https://search.example", post=post)
-
-    requests = search.bulk_requests(Catalog(spark, awkward_dir).table("tracking_records"))
-    records = expected.messages(awkward_dir, "tracking_records")
-    assert answering(400).load(requests) == sum(row["timestamp"] != "" for row in records) < len(records)
+            lines = list(map(json.loads, body.splitlines()))
+            statuses = [status_of_ferries if line["predictionlabel"] == "ferry" else 201 for line in lines[1::2]]
+            for action, document, status in zip(lines[::2], lines[1::2], statuses):
+                if status == 201:
+                    (tmp_path / "taken" / action["index"]["_id"]).write_text(json.dumps(document))
+            return json.dumps({"items": [{"index": {"status": status, "error": "no"}} for status in statuses]})
+
+        records = Catalog(spark, str(tmp_path)).stream("tracking_records")
+        return SearchIndexJob(records, f"{tmp_path}/job", service=search.SearchService("", post=post)).run()
+
+    (tmp_path / "taken").mkdir()
+    unreadable = {"partition_no": 99, "log_offset": 0}
+    add_to_table(tmp_path, "tracking_records", [*read_table(awkward_dir, "tracking_records"), unreadable])
     with pytest.raises(Exception, match="did not take"):
-        answering(429).load(requests)
+        run(429)
+    job = run(400)
+
+    rejects, documents = dict(job.rejects.read().collect()), rows_of(job.index.read())
+    taken = {file.name: json.loads(file.read_text()) for file in (tmp_path / "taken").iterdir()}
+    assert len(taken) + len(rejects) == len(documents) == len(expected.messages(awkward_dir, "tracking_records")) + 1
+    for row in documents:
+        assert rejects.get(row["doc_id"]) == {"ferry": 'refused: "no"', None: "unreadable"}.get(row["predictionlabel"])
+        if sent := taken.get(row["doc_id"]):
+            assert sent["latitudelongitude"] == (None if row["lat"] is None else expected.pick(row, "lat", "lon"))
+            assert sent["timestamp"] == (row["event_time"] and round(1000 * row["event_time"].timestamp()))
 
 
 def test_kafka_topics_map_to_the_connectors_columns_and_options(spark, tiny_dir, monkeypatch):
@@ -153,7 +219,8 @@ def test_kafka_topics_map_to_the_connectors_columns_and_options(spark, tiny_dir,
     topic.append(records, batch_id=0)
     kept = ("message_key", *TRACKING_FIELDS)
     assert_same_rows(topic.stream().select(*records.columns).select(*kept), rows_of(records.select(*kept)))
+    reading = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000"}
     assert calls == [
         {"format": "kafka", "mode": "append", "topic": "tracking", **servers},
-        {"format": "kafka", "subscribe": "tracking", "startingOffsets": "earliest", **servers},
+        {"format": "kafka", "subscribe": "tracking", **reading, **servers},
     ]
