@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, verbatim or lightly edited, by SimHash over item-sized windows.
 
 Texts are read as shingles of words, regardless of case and punctuation. A shingle weighs as much as its words have
-bytes, so runs of short function words count for little. For each length that an item has, the windows of that length are
-fingerprinted and looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): a fingerprint within r bits of an
-item's is within r // m bits of it in one of m blocks, so none is missed. The exact weighted Jaccard similarity of the two
-bags of shingles then decides.
+bytes, so runs of short function words count for little. For each length that an item has, the windows of that length
+are fingerprinted and looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): a fingerprint within r bits
+of an item's is within r // m bits of it in one of m blocks, so none is missed. The exact weighted Jaccard similarity of
+the two bags of shingles then decides.
 
 The index goes to the workers, and the documents are not shuffled.
 """
@@ -12,7 +12,7 @@ The index goes to the workers, and the documents are not shuffled.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -67,10 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     it. Long texts are searched whole. Repeated items count once, and repeated documents each time. Ids may be null.
     Other columns are ignored, and if either table is empty so is the result.
     """
-    first, *others = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, search))
-    for other in others:
-        first = first.unionByName(other)
-    return first.select("doc_id", F.inline("leaks"))
+    parts = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, search))
+    return reduce(DataFrame.union, parts).select("doc_id", F.inline("leaks"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -166,7 +164,8 @@ class _ItemIndex:
             windows, items, distances = self._index.search(fingerprints, lengths)
             starts, lengths = starts[windows], lengths[windows]
             owners = np.searchsorted(shingles.borders, starts, side="right") - 1
-            for owner, start, length, item, distance in np.stack([owners, starts, lengths, items, distances], 1).tolist():
+            candidates = np.stack([owners, starts, lengths, items, distances], axis=1)
+            for owner, start, length, item, distance in candidates.tolist():
                 if item not in item_bags:
                     item_bags[item] = self._shingles.bag(self._starts[item], length)
                 similarity = weighted_jaccard(shingles.bag(start, length), item_bags[item])

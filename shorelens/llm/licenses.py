@@ -2,8 +2,8 @@
 
 Every word k-gram of a text is joined to the places where the templates have it. A match votes for a diagonal: its place
 in the text minus its place in the template. A copy of a template puts all votes on one diagonal, and each inserted or
-dropped word moves the rest to a neighbouring one. So neighbouring diagonals are merged into bands, and a band with enough
-votes is verified by the edit distance between its words and the template's.
+dropped word moves the rest to a neighbouring one. So neighbouring diagonals are merged into bands, and a band with
+enough votes is verified by the edit distance between its words and the template's.
 """
 
 from collections.abc import Sequence
@@ -23,11 +23,11 @@ _WORDS = f"regexp_extract_all(lower(text), {_WORD}, 0)"
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
     """One row per row of `docs`, with its `n_words` and its `matches` in order of their `first_word`, from 0.
 
-    A match also has its `template` (an index), `label`, `n_words` and `similarity`: 1 minus the word edits as a share of
-    the longer of span and template. Words are runs of ASCII letters, digits and any characters beyond ASCII, in either
-    case. A null or empty text has no words and no matches, and a long one is searched whole. Matches of different
-    templates may overlap. Null and repeated ids are carried along, other columns are ignored, and an empty table
-    gives no rows.
+    A match also has its `template` (an index), `label`, `n_words` and `similarity`: 1 minus the word edits as a share
+    of the longer of span and template. Words are runs of ASCII letters, digits and any characters beyond ASCII, in
+    either case. A null or empty text has no words and no matches, and a long one is searched whole. Matches of
+    different templates may overlap. Null and repeated ids are carried along, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = docs.select(identity(), whole_text())
     known = _template_table(docs.sparkSession, templates, gram_words)
@@ -36,10 +36,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     # Only texts with a band are shuffled to it.
     voted = bands.select("identity")
     candidates = look_up(possibly_among(texts, "identity", voted), bands, "identity", how="left")
-    others = surely_not_among(texts, "identity", voted).selectExpr("identity", f"regexp_count(text, {_WORD}) AS n_words")
+    others = surely_not_among(texts, "identity", voted)
     return (
         _verified(candidates)
-        .unionByName(others, allowMissingColumns=True)
+        .unionByName(others.selectExpr("identity", f"regexp_count(text, {_WORD}) AS n_words"), allowMissingColumns=True)
         .selectExpr("identity.doc_id", "bigint(n_words) AS n_words", "coalesce(matches, array()) AS matches")
     )
 
@@ -65,7 +65,7 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_wor
 def _votes(texts: DataFrame, known: DataFrame) -> DataFrame:
     """For each text, template and diagonal: the k-grams that match on it, and the first and last of their places."""
     sizes = sorted(row.k for row in known.select("k").distinct().collect()) or [1]
-    places = known.selectExpr("template", "wording", "k", "explode(sequence(0, size(wording) - k)) AS place").selectExpr(
+    places = known.selectExpr("*", "explode(sequence(0, size(wording) - k)) AS place").selectExpr(
         "template", "place", "xxhash64(k, slice(wording, place + 1, k)) AS gram"
     )
     following = ", ".join(f"slice(words, {shift + 1}, size(words))" for shift in range(sizes[-1]))

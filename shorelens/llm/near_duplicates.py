@@ -5,8 +5,8 @@ fingerprints that have each byte at each position. Walking the lists tallies the
 reach 8 - d are kept, and their bits are then counted.
 
 One index for a whole corpus would have only 2,048 lists, each with a 256th of all fingerprints. So it is partitioned:
-Spark groups the fingerprints by a few of their bytes, in as many ways as it takes for every close pair to meet, and each
-group is indexed by its other bytes.
+Spark groups the fingerprints by a few of their bytes, in as many ways as it takes for every close pair to meet, and
+each group is indexed by its other bytes.
 """
 
 from collections.abc import Iterator

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shorelens.llm.batches import PerWorker, as_bytes, borders_of, bounded_slices
+from shorelens.llm.batches import PerWorker, as_bytes, bounded_slices
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -101,7 +101,8 @@ def _encodes_word_by_word(definition: dict) -> bool:
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
         all(step in local_normalizers for step in steps("normalizer", "normalizers"))
-        and all(step == by_word_rule or step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters)
+        and all(step == by_word_rule or step["type"] == "ByteLevel" for step in splitters)
+        and not any(step.get("add_prefix_space") for step in splitters)
         and any(step == by_word_rule or step.get("use_regex", True) for step in splitters[:1])
         and not definition["model"].get("dropout")
         and not any(

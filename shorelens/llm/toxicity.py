@@ -19,6 +19,7 @@ from shorelens.llm.batches import as_bytes, map_texts, struct_of
 from shorelens.llm.expressions import bounded_sample, total
 from shorelens.llm.segments import ExtremeValueLaw, maximal_segments
 from shorelens.llm.words import hash_rows, hash_words, plain_words, shifted, split_texts
+from shorelens.operators.joins import look_up
 from shorelens.session import saved
 
 # The law and the probabilities are fitted to texts that their lexicon has not seen, in so many turns.
@@ -154,8 +155,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("sketch", sketches))
 
     marks = texts.select("doc_id", F.explode("sketch").alias("mark"))
-    weights = marks.join(marks.groupBy("mark").count(), "mark").groupBy("doc_id").agg(F.expr("1 / median(count) weight"))
-    return texts.join(F.broadcast(saved(weights)), "doc_id").withColumn("fold", F.expr(f"pmod(hash(sketch[0]), {FOLDS})"))
+    crowds = look_up(marks, marks.groupBy("mark").count(), "mark")
+    weights = saved(crowds.groupBy("doc_id").agg(F.expr("1 / median(count) AS weight")))
+    return texts.join(F.broadcast(weights), "doc_id").withColumn("fold", F.expr(f"pmod(hash(sketch[0]), {FOLDS})"))
 
 
 def _lexicons(examples: DataFrame, training: ToxicityTraining) -> list[Lexicon]:

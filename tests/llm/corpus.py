@@ -48,8 +48,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "One",
     "two WORDS",
-    "a\x00b \x1c c\u0085d e   f  \n\n g　\nh  ",
-    "Ünï ÉCOLE İstanbul STRASSE straße ΣΊΣΥΦΟΣ é ́x 漢字かな 🚤🚤, it's 'll 12,345.6 <|endoftext|> end.\n",
+    "a\x00b \x1c c\u0085d\u00a0e \u2003 f\u00a0 \n\n g\u3000\nh \u2028",
+    "Ünï ÉCOLE İstanbul STRASSE straße ΣΊΣΥΦΟΣ e\u0301 \u0301x 漢字かな 🚤🚤, it's 'll 12,345.6 <|endoftext|> end.\n",
     "same line\nsame line\n \n \nsame line\r\nother\nsame line",
     "x" * 5000,
     "ha " * 400,

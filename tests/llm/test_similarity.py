@@ -110,7 +110,7 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(
 
 def test_case_punctuation_and_unicode_form_hide_no_leak(spark):
     item = f"Straße école {ITEM}"
-    disguised = item.upper().replace("É", "É").replace(" ", "** —\n")
+    disguised = item.upper().replace("É", "E\u0301").replace(" ", "** —\n")
     benchmark = documents(spark, [item]).withColumnRenamed("doc_id", "item_id")
     (leak,) = find_leaks(documents(spark, [prose(1, 99), f"Read: {disguised}"]), benchmark).collect()
     assert tuple(leak) == (1, 0, 1.0, 0, 1, 32)
