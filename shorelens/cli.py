@@ -8,20 +8,22 @@ import threading
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shorelens.analytics.evaluation import truths
 from shorelens.functions.jpeg import build_jar
+from shorelens.functions.tensors import Preprocessing
 from shorelens.jobs.backfill import Backfill
 from shorelens.learning.classifier import train_classifier
 from shorelens.models.linear import LinearModel
 from shorelens.models.onnx import OnnxModel
 from shorelens.operators.detection import Detector
 from shorelens.operators.routing import DEFAULT_WATCH_LIST
+from shorelens.operators.spool import FILE_PATTERN
 from shorelens.plans import all_queries
 from shorelens.plans.detection import IMAGE_ROOT
-from shorelens.plans.inputs import MAX_BATCH_BYTES
+from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES
 from shorelens.session import build_session
 from shorelens.sinks.chat import Chat, FolderTransport, TelegramTransport, Transport
 from shorelens.sinks.search import SearchService
@@ -29,18 +31,20 @@ from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder
 from shorelens.sources.kafka import KafkaTopics
 from shorelens.sources.spool import SpoolFolders
+from shorelens.sources.topics import TableTopics, Topic
 from shorelens.storage.folders import Folder
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
 from shorelens.streaming.delivery import AlertDeliveryJob
-from shorelens.streaming.detection import TopicDetectionJob
+from shorelens.streaming.detection import DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, ImageWaitJob
 from shorelens.streaming.indexing import SearchIndexJob
 from shorelens.streaming.ingest import SpoolIngestJob
 from shorelens.streaming.job import StreamJob
-from shorelens.streaming.statistics import HourlyStatisticsJob
+from shorelens.streaming.statistics import DetectionMonitorJob, HourlyStatisticsJob
 from shorelens.streaming.system import CoastWatch
 
 TOKEN_VARIABLE = "SHORELENS_CHAT_TOKEN"
+TOPIC_OF_TABLE = {"event_messages": "events", "alert_records": "alerts", "tracking_records": "tracking"}
 
 # The streaming jobs that need nothing but their input tables.
 MONITORS = {
@@ -91,8 +95,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    spool, detector = SpoolFolders.under(options.spool), _detector(spark, options)
-    system = CoastWatch(spark, spool, detector, *_chat(spark, options), options.state, _search_service(options))
+    spool, detector, chat = SpoolFolders.under(options.spool), _detector(spark, options), _chat(spark, options)
+    system = CoastWatch(spark, spool, detector, *chat, options.state, _search_service(options), options.pattern)
     if options.once:
         system.run()
     else:
@@ -100,37 +104,35 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    topic = _kafka(spark, options).events if options.kafka else None
-    _run(SpoolIngestJob(spark, SpoolFolders.under(options.spool), options.state, topic), options)
+    spool, topics = SpoolFolders.under(options.spool), _topics(spark, options)
+    _run(SpoolIngestJob(spark, spool, options.state, topics and topics.events, pattern=options.pattern), options)
 
 
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog = _catalog(spark, options)
-    if options.kafka:
-        topics = _kafka(spark, options)
-        messages, outputs = topics.events.stream(), {"alerts": topics.alerts, "tracking": topics.tracking}
-    else:
-        messages, outputs = catalog.stream("event_messages", MAX_BATCH_BYTES if options.photos else None), {}
-    _run(TopicDetectionJob(messages, catalog.registry, _detector(spark, options), options.state, **outputs), options)
+    messages = _stream(spark, options, "event_messages", DETECTION_BATCH_BYTES)
+    settings = {"remember_verdicts": options.remember_verdicts, **_output_topics(spark, options)}
+    registry, detector = _catalog(spark, options).registry, _detector(spark, options)
+    _run(TopicDetectionJob(messages, registry, detector, options.state, **settings), options)
 
 
 def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog = _catalog(spark, options)
-    alerts = _kafka(spark, options).alerts.stream() if options.kafka else catalog.stream("alert_records")
-    _run(AlertDeliveryJob(alerts, *_chat(spark, options), options.state), options)
+    _run(AlertDeliveryJob(_stream(spark, options, "alert_records"), *_chat(spark, options), options.state), options)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.kafka:
-        records = _kafka(spark, options).tracking.stream()
-    else:
-        records = _catalog(spark, options).stream("tracking_records", MAX_BATCH_BYTES)
+    records = _stream(spark, options, "tracking_records", MAX_BATCH_BYTES)
     _run(SearchIndexJob(records, options.state, service=_search_service(options)), options)
 
 
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, tables = MONITORS[options.name]
-    _run(job(*map(_catalog(spark, options).stream, tables), options.state), options)
+    if options.name in MONITORS:
+        job, tables = MONITORS[options.name]
+        _run(job(*(_stream(spark, options, table) for table in tables), options.state), options)
+    elif options.detection and not options.kafka:
+        outputs = DetectionOutputs(spark, options.detection, **_output_topics(spark, options))
+        _run(DetectionMonitorJob(outputs, options.state), options)
+    else:
+        raise SystemExit("This monitor needs --detection, the state folder of a detector that writes topic tables")
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -167,14 +169,33 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     return Catalog(spark, options.data)
 
 
-def _kafka(spark: SparkSession, options: argparse.Namespace) -> KafkaTopics:
-    settings = {"kafka.bootstrap.servers": options.kafka}
-    return KafkaTopics.connect(spark, options.topics, settings, _catalog(spark, options).registry())
+def _topics(spark: SparkSession, options: argparse.Namespace) -> KafkaTopics | TableTopics | None:
+    if options.kafka:
+        settings = {"kafka.bootstrap.servers": options.kafka}
+        return KafkaTopics.connect(spark, options.topics, settings, _catalog(spark, options).registry())
+    if options.topic_folder:
+        paths = [f"{options.topic_folder}/{name}" for name in options.topics]
+        return TableTopics.open(spark, paths, lambda: _catalog(spark, options).registry())
+    return None
+
+
+def _output_topics(spark: SparkSession, options: argparse.Namespace) -> dict[str, Topic]:
+    topics = _topics(spark, options)
+    return {"alerts": topics.alerts, "tracking": topics.tracking} if topics else {}
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """The live topic that the options name in place of a stored table, or else that table."""
+    if table in TOPIC_OF_TABLE and (topics := _topics(spark, options)):
+        return getattr(topics, TOPIC_OF_TABLE[table]).stream()
+    return _catalog(spark, options).stream(table, batch_bytes)
 
 
 def _detector(spark: SparkSession, options: argparse.Namespace) -> Detector:
     if options.onnx:
-        model = OnnxModel.from_files(spark, *options.onnx)
+        preprocessing = Preprocessing(*options.size, tuple(options.mean), tuple(options.scale))
+        settings = {"preprocessing": preprocessing, "output": options.onnx_output, "gives_logits": options.logits}
+        model = OnnxModel.from_files(spark, *options.onnx, **settings)
     elif options.models:
         model = LinearModel.from_table(spark.read.parquet(options.models), options.model)
     else:
@@ -196,20 +217,29 @@ def _search_service(options: argparse.Namespace) -> SearchService | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, extra_data, spool, streaming, kafka, detector, chat, search = (
+    data, extra_data, spool, streaming, topics, detector, chat, search = (
         argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     data.add_argument("--data", required=True, help="folder of the stored tables")
     extra_data.add_argument("--data", help="folder of the stored tables, if models, photos or schemas come from there")
     spool.add_argument("--spool", required=True, help="folder whose subfolders are input, finished and error")
+    spool.add_argument("--pattern", default=FILE_PATTERN, help="regular expression for the names of files to take")
     streaming.add_argument("--state", required=True, help="folder for the job's progress and tables")
     streaming.add_argument("--interval", default="1 minute", help="how often to look for input")
     streaming.add_argument("--once", action="store_true", help="work off the present input and stop")
-    kafka.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of tables")
-    kafka.add_argument("--topics", nargs=3, default=KafkaTopics._fields, metavar=("EVENTS", "ALERTS", "TRACKING"))
+    topics.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of the stored tables")
+    topics.add_argument("--topic-folder", help="use topic tables in this folder instead of the stored tables")
+    topics.add_argument("--topics", nargs=3, default=KafkaTopics._fields, metavar=("EVENTS", "ALERTS", "TRACKING"))
     detector.add_argument("--model", default="current", help="name of a model in the table classifier_models")
     detector.add_argument("--models", help="look for that name in this Parquet table instead, as `train` writes it")
     detector.add_argument("--onnx", nargs=2, metavar=("NETWORK", "LABELS"), help="use this network instead")
+    detector.add_argument("--onnx-output", help="name of the network's output, if it is not the first")
+    detector.add_argument("--logits", action="store_true", help="the network ends without a softmax")
+    size = Preprocessing.height, Preprocessing.width
+    detector.add_argument("--size", nargs=2, type=int, default=size, help="height and width of the network's input")
+    for name, role in (("mean", "subtracted from"), ("scale", "that then divides")):
+        summary = f"number {role} the network's input, which is from 0 to 255; or three for R, G and B"
+        detector.add_argument(f"--{name}", nargs="+", type=float, default=[getattr(Preprocessing, name)], help=summary)
     detector.add_argument("--photos", help="folder of photo files, instead of the table image_files")
     detector.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
     detector.add_argument("--watch-list", nargs="+", default=DEFAULT_WATCH_LIST, help="labels that raise an alert")
@@ -230,11 +260,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
     command("watch", _watch, "run the whole system", spool, extra_data, streaming, detector, chat, search)
-    command("ingest", _ingest, "publish dropped CSV files as events", spool, extra_data, streaming, kafka)
-    command("detect", _detect, "classify and route the input topic", data, streaming, kafka, detector)
-    command("deliver", _deliver, "send the alerts topic to the chat", data, streaming, kafka, chat)
-    command("index", _index, "load the tracking topic into the search index", data, streaming, kafka, search)
-    command("monitor", _monitor, "keep a derived table current", data, streaming).add_argument("name", choices=MONITORS)
+    command("ingest", _ingest, "publish dropped CSV files as events", spool, extra_data, streaming, topics)
+    detect = command("detect", _detect, "classify and route the input topic", data, streaming, topics, detector)
+    detect.add_argument("--remember-verdicts", action="store_true", help="score no path twice; photos must not change")
+    command("deliver", _deliver, "send the alerts topic to the chat", extra_data, streaming, topics, chat)
+    command("index", _index, "load the tracking topic into the search index", extra_data, streaming, topics, search)
+    monitor = command("monitor", _monitor, "keep a derived table current", extra_data, streaming, topics)
+    monitor.add_argument("name", choices=[*MONITORS, "detections"])
+    monitor.add_argument("--detection", help="for `detections`: the state folder of the detector to follow")
     backfill = command("backfill", _backfill, "classify and route the stored events", data, detector)
     backfill.add_argument("--output", required=True, help="folder for the tables")
     train = command("train", _train, "learn a classifier from all reviewed photos", data)

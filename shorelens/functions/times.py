@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
-WEEK = timedelta(weeks=1)
 
 # The spellings of an ISO 8601 time and of its offset from UTC that the search index accepts.
 _CLOCK = r"^(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,3})?"

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shorelens.operators.inference import label_events
+from shorelens.operators.inference import label_events, log_entries
 from shorelens.storage.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -20,18 +20,8 @@ class AuditTrail(NamedTuple):
 
 def write_audit_trail(events: DataFrame, files: DataFrame, predicted: DataFrame, path: str) -> AuditTrail:
     """Store a `started` entry for each event whose file exists, and a `matched` one if it has a prediction too."""
-    stages = """explode(if(label IS NULL, array('started'), array('started', 'matched'))) AS stage"""
-    entries = (
-        label_events(events.select("event_id", "source_file"), files.select("path").join(predicted, "path", "left"))
-        .selectExpr("*", stages)
-        .selectExpr(
-            "event_id",
-            "stage",
-            "source_file",
-            "if(stage = 'matched', label, NULL) AS label",
-            "if(stage = 'matched', probability, NULL) AS probability",
-        )
-    )
+    labelled = label_events(events, files.select("path").join(predicted, "path", "left"))
+    entries = log_entries(labelled).select("event_id", "stage", "source_file", "label", "probability")
     counts = Observation()
     per_stage = [F.expr(f"count_if(stage = '{stage}') AS n_{stage}") for stage in ("started", "matched")]
     stored = SnapshotTable(events.sparkSession, path).replace(entries.observe(counts, *per_stage))

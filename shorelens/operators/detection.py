@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shorelens.models.base import Model
-from shorelens.operators.inference import classify
-from shorelens.operators.joins import look_up
+from shorelens.operators.inference import classify, log_entries
+from shorelens.operators.joins import look_up, possibly_among
 from shorelens.operators.messages import with_alert, with_tracking_record
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
 from shorelens.session import cached
 from shorelens.sources.images import ImageStore
 
+VERDICT = "source_file string, outcome string, label string, probability float, image_bytes binary"
+
 
 class UndecodableImage(ValueError):
     """An event names a file that is no whole JPEG, and the detector was asked not to tolerate that."""
@@ -24,11 +26,13 @@ class Detections:
     """What became of a batch of events.
 
     `outcomes` holds every event once, with its `label`, `probability` and `outcome`: `missing`, `undecodable`,
-    `no_prediction`, `alert` or `tracked`. `photos` holds the bytes of each file that raised an alert.
+    `no_prediction`, `alert` or `tracked`. `photos` holds the bytes of each file that raised an alert, and
+    `new_verdicts` the `VERDICT` on each file that was scored for this batch.
     """
 
     outcomes: DataFrame
     photos: DataFrame
+    new_verdicts: DataFrame
 
     def alerts(self) -> DataFrame:
         return with_alert(look_up(self.outcomes.where("outcome = 'alert'"), self.photos, "source_file"))
@@ -39,6 +43,12 @@ class Detections:
     def rejects(self) -> DataFrame:
         return self.outcomes.where("outcome IN ('undecodable', 'no_prediction')").withColumnRenamed("outcome", "reason")
 
+    def dropped(self) -> DataFrame:
+        return self.outcomes.where("outcome = 'missing'")
+
+    def log(self) -> DataFrame:
+        return log_entries(self.outcomes.where("outcome <> 'missing'"))
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -50,21 +60,24 @@ class Detector:
     fail_on_undecodable: bool = False
 
     @contextmanager
-    def detect(self, events: DataFrame) -> Iterator[Detections]:
+    def detect(self, events: DataFrame, known: DataFrame | None = None) -> Iterator[Detections]:
         """Classify a batch of events and keep the result at hand until the block ends.
 
         Each file is read and scored once, however many events name it. Pixels never leave their task, and the
-        original bytes are kept only for files that raise an alert.
+        original bytes are kept only for files that raise an alert. Files with a `known` verdict are not read at all.
         """
-        with (
-            cached(events.selectExpr("source_file AS path").distinct()) as paths,
-            cached(self._judge(self.images.fetch(paths))) as verdicts,
-        ):
+        named = events.select("source_file").distinct()
+        if known is not None:
+            known = possibly_among(known, "source_file", named)
+            named = named.join(known, "source_file", "left_anti")
+        with cached(named.toDF("path")) as paths, cached(self._judge(self.images.fetch(paths))) as new_verdicts:
+            verdicts = new_verdicts if known is None else new_verdicts.unionByName(known)
             joined = look_up(events, verdicts.drop("image_bytes"), "source_file", how="left")
             with cached(joined.fillna({"outcome": "missing"})) as outcomes:
                 if self.fail_on_undecodable and (bad := outcomes.where("outcome = 'undecodable'").first()):
                     raise UndecodableImage(f"{bad.source_file} is not a whole JPEG")
-                yield Detections(outcomes, verdicts.where("outcome = 'alert'").select("source_file", "image_bytes"))
+                photos = verdicts.where("outcome = 'alert'").select("source_file", "image_bytes")
+                yield Detections(outcomes, photos, new_verdicts)
 
     def _judge(self, files: DataFrame) -> DataFrame:
         return (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.functions.jpeg import decode_jpeg
+from shorelens.functions.once import computed_once
 from shorelens.functions.paths import is_below, resolve_path
 from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors, whole_tensor
 from shorelens.operators.joins import look_up
@@ -19,9 +20,11 @@ def keep_existing(events: DataFrame, files: DataFrame) -> DataFrame:
     return existing.select(*events.columns)
 
 
-def attach_bytes(events: DataFrame, files: DataFrame) -> DataFrame:
-    """The events whose file exists, each with the file's whole content as `image_bytes`."""
-    return look_up(events, files.selectExpr("path AS source_file", "content AS image_bytes"), "source_file")
+def attach_bytes(events: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """The events whose file exists, each with its whole content as `image_bytes`; with `how` left, all events."""
+    # Events that were just joined by their file must be dealt anew, or a hot file could not be split.
+    events = events.withColumn("source_file", computed_once(F.col("source_file")))
+    return look_up(events, files.selectExpr("path AS source_file", "content AS image_bytes"), "source_file", how=how)
 
 
 def check_paths(events: DataFrame, root: str) -> DataFrame:

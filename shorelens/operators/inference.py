@@ -84,6 +84,13 @@ def top_classes(scored: DataFrame, labels: Sequence[str], count: int) -> DataFra
     )
 
 
-def label_events(events: DataFrame, predicted: DataFrame, *more: str) -> DataFrame:
-    """The events that name a predicted `path`, with its `label`, its `probability` and any `more` of its columns."""
-    return look_up(events, predicted.selectExpr("path AS source_file", "label", "probability", *more), "source_file")
+def label_events(events: DataFrame, predicted: DataFrame) -> DataFrame:
+    """The events that name a predicted `path`, with its `label` and its `probability`."""
+    return look_up(events, predicted.selectExpr("path AS source_file", "label", "probability"), "source_file")
+
+
+def log_entries(events: DataFrame) -> DataFrame:
+    """For each event a row of `stage` `started`, without its prediction, and one of `matched` if it has a `label`."""
+    stages = "explode(if(label IS NULL, array('started'), array('started', 'matched')))"
+    matched_only = {name: F.expr(f"if(stage = 'matched', {name}, NULL)") for name in ("label", "probability")}
+    return events.withColumn("stage", F.expr(stages)).withColumns(matched_only)

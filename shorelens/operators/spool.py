@@ -12,15 +12,17 @@ from shorelens.functions.once import computed_once
 from shorelens.schemas import EVENT_FIELDS
 from shorelens.session import task_count
 
-SUFFIX = ".csv"
+# The whole name of a file that is ready to be read. Uploads in progress carry another suffix.
+FILE_PATTERN = r".*\.csv"
 KEY_FIELD = "camera_id"
 
 _EVENT_NAMES = f"array({', '.join(map(repr, EVENT_FIELDS))})"
+HAS_BAD_HEADER = f"""header IS NULL OR size(array_except({_EVENT_NAMES}, header)) > 0
+                     OR size(array_distinct(header)) < size(header)"""
 
 
-def csv_files(files: DataFrame) -> DataFrame:
-    """The files that are ready to be read. Uploads in progress carry another suffix."""
-    return files.where(f"endswith(file_name, '{SUFFIX}')")
+def csv_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
+    return files.where(F.col("file_name").rlike(rf"(?s)\A(?:{pattern})\z"))
 
 
 def header_schemas(files: DataFrame) -> DataFrame:
@@ -37,10 +39,8 @@ def header_schemas(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def judge_files(files: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
     """Replace each CSV file's content with its `records`, `header` and `size_bytes`, and add its `fault`, if any."""
-    has_bad_header = f"""header IS NULL OR size(array_except({_EVENT_NAMES}, header)) > 0
-                         OR size(array_distinct(header)) < size(header)"""
     ends_broken = ~csv.is_quoted_soundly("coalesce(try_element_at(records, -1), '')")
     fault = (
         F.when(F.col("ends_broken"), "bad_quoting")
@@ -48,12 +48,12 @@ def judge_files(files: DataFrame) -> DataFrame:
         .when(~csv.all_have_width("records", "size(header)"), "field_count")
     )
     return (
-        csv_files(files)
+        csv_files(files, pattern)
         .withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
         .withColumn("records", computed_once(csv.records("content")))
         .drop("content")
         .withColumn("header", computed_once(csv.fields("get(records, 0)")))
-        .withColumns({"ends_broken": ends_broken, "has_bad_header": F.expr(has_bad_header)})
+        .withColumns({"ends_broken": ends_broken, "has_bad_header": F.expr(HAS_BAD_HEADER)})
         .withColumn("fault", computed_once(fault))
     )
 

@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from shorelens.jobs.audit_trail import write_audit_trail
 from shorelens.jobs.backfill import Backfill
 from shorelens.jobs.photo_store import screen_paths
+from shorelens.jobs.retention import archivable_photos
 from shorelens.models.onnx import OnnxModel
 from shorelens.operators import images
 from shorelens.operators.detection import Detector
 from shorelens.operators.inference import label_events
+from shorelens.operators.joins import possibly_among
 from shorelens.operators.messages import key_by_camera, with_alert, with_tracking_record
 from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious, with_route
-from shorelens.plans.inputs import classified_events, recorded_predictions
+from shorelens.plans.inputs import DETECTION_BATCH_BYTES, classified_events, recorded_predictions
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
 from shorelens.storage.tables import SnapshotTable
-from shorelens.streaming.detection import TopicDetectionJob
+from shorelens.streaming.corrections import ReviewCorrectionJob
+from shorelens.streaming.detection import DetectionOutputs, TopicDetectionJob
+from shorelens.streaming.statistics import DetectionMonitorJob
 
 IMAGE_ROOT = "/srv/shots"
 WIDE_WATCH_LIST = (SPEEDBOAT, "water scooter", "tender")
@@ -25,11 +29,7 @@ WIDE_WATCH_LIST = (SPEEDBOAT, "water scooter", "tender")
 
 def detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the input topic through the detector, and return the alerts and tracking records that it wrote."""
-    catalog = Catalog(spark, data_dir)
-    detector = Detector(catalog.images(), catalog.model())
-    # Every batch scans the photo table, so the backlog is taken as one.
-    messages = catalog.stream("event_messages")
-    job = TopicDetectionJob(messages, catalog.registry, detector, work_folder(spark, "detection")).run()
+    job = _topic_detection(Catalog(spark, data_dir), work_folder(spark, "detection")).run()
     alerts = job.alerts.read().selectExpr(
         *MESSAGE_ID,
         "message_key",
@@ -87,9 +87,9 @@ def route_by_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photo alert, with caption and original image, for each speedboat event."""
     catalog = Catalog(spark, data_dir)
-    photos = catalog.table("image_files").dropna(subset="content")
-    speedboats = branch(recorded_predictions(catalog)).alerts.join(photos, "path")
-    with_photos = label_events(catalog.table("camera_events"), speedboats, "content AS image_bytes")
+    speedboats = branch(recorded_predictions(catalog)).alerts
+    photos = possibly_among(catalog.table("image_files").dropna(subset="content"), "path", speedboats.select("path"))
+    with_photos = images.attach_bytes(label_events(catalog.table("camera_events"), speedboats), photos)
     return with_alert(key_by_camera(with_photos)).select("event_id", "message_key", "message_type", "photo_message")
 
 
@@ -104,3 +104,34 @@ def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     events, files = catalog.table("camera_events"), catalog.table("image_files")
     return write_audit_trail(events, files, recorded_predictions(catalog), work_folder(spark, "audit-trail")).entries
+
+
+def live_detection_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the detector and a monitor of its outputs, and return the statistics of all messages, dropped ones too."""
+    folder = work_folder(spark, "monitored")
+    _topic_detection(Catalog(spark, data_dir), f"{folder}/detection").run()
+    return DetectionMonitorJob(DetectionOutputs(spark, f"{folder}/detection"), f"{folder}/monitor").run().statistics()
+
+
+def review_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reviews into the alerts and tracking tables, and return the corrections that are in force."""
+    catalog = Catalog(spark, data_dir)
+    classified = images.keep_existing(classified_events(catalog), catalog.table("image_files"))
+    reviews = catalog.stream("image_reviews", MAX_BATCH_BYTES)
+    job = ReviewCorrectionJob(reviews, catalog.images(), work_folder(spark, "corrections"))
+    return job.load(classified).run().corrections()
+
+
+def photo_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the photos that may be archived because no alert, open incident or review refers to them."""
+    catalog = Catalog(spark, data_dir)
+    files, events = catalog.table("image_files"), catalog.table("camera_events")
+    cases, reviews = catalog.table("incident_cases"), catalog.table("image_reviews")
+    archivable = archivable_photos(files, events, branch(recorded_predictions(catalog)).alerts, cases, reviews)
+    return SnapshotTable(spark, work_folder(spark, "retention")).replace(archivable)
+
+
+def _topic_detection(catalog: Catalog, folder: str) -> TopicDetectionJob:
+    messages = catalog.stream("event_messages", DETECTION_BATCH_BYTES)
+    detector = Detector(catalog.images(), catalog.model())
+    return TopicDetectionJob(messages, catalog.registry, detector, folder, remember_verdicts=True)

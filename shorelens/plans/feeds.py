@@ -1,8 +1,12 @@
 """Reading and writing the feeds: CSV files, Avro values, topics, the chat and the search index."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shorelens.functions.avro import WriterSchema
+from shorelens.jobs.replay import QuarantineReplay
 from shorelens.jobs.weekly_loads import TypedTrackingTable
 from shorelens.operators import spool, wire
 from shorelens.operators.messages import distinct_messages, key_by_camera
@@ -12,6 +16,7 @@ from shorelens.session import work_folder
 from shorelens.sinks import search
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
+from shorelens.sources.registry import SchemaRegistry
 from shorelens.sources.topics import TableTopic
 from shorelens.storage.tables import SnapshotTable
 from shorelens.streaming.delivery import AlertDeliveryJob
@@ -19,6 +24,7 @@ from shorelens.streaming.indexing import SearchIndexJob
 
 # The stored registry has no subject for whole alerts, so their schema gets an id of its own.
 ALERT_SCHEMA = WriterSchema(1000, wire.ALERT_DEFINITION)
+FIRST_REPLAY = datetime(2024, 2, 19, tzinfo=UTC)
 
 
 def spool_header_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +38,22 @@ def spool_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return SnapshotTable(spark, work_folder(spark, "quarantine")).replace(records)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish repaired records and recovered messages in two runs, as of a past day and as of now, each only once."""
+    catalog = Catalog(spark, data_dir)
+    replay = QuarantineReplay(spark, work_folder(spark, "replay"), catalog.registry)
+    for moment in (FIRST_REPLAY, None):
+
+        def known(table: str, time: str) -> DataFrame:
+            return catalog.table(table).where(F.col(time) < moment if moment else "true")
+
+        records = spool.quarantined_records(spool.judge_files(known("spool_files", "modified_at")))
+        messages = wire.decode_events(known("event_messages", "appended_at"), catalog.registry().schemas)
+        replay.admit(records, messages.where("status <> 'ok'"))
+        replay.run(known("spool_repairs", "repaired_at"), SchemaRegistry(known("late_schemas", "registered_at")))
+    return replay.published()
+
+
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the input topic as event columns, or with the reason why it gives none."""
     catalog = Catalog(spark, data_dir)

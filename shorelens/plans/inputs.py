@@ -16,6 +16,8 @@ RECORDED_CLASSES = 32
 
 # A backlog is taken in batches of this size, so that a failure costs one batch and not the whole run.
 MAX_BATCH_BYTES = 256 << 30
+# An event is tiny beside its photo, so the detector takes far fewer bytes at a time.
+DETECTION_BATCH_BYTES = 4 << 30
 
 
 def recorded_predictions(catalog: Catalog) -> DataFrame:

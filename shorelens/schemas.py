@@ -10,6 +10,8 @@ MESSAGE_ID = ("partition_no", "log_offset")
 EVENT = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 TRACKING = "locationname string, latitudelongitude string, timestamp string, predictionlabel string, probability float"
 ALERT = "message_type string, photo_message struct<caption: string, photo: struct<name: string, contents: binary>>"
+# In a table, the detector adds what the dashboard needs.
+DETECTED_ALERT = f"{ALERT}, location string, probability float"
 ENCODED = "message_value binary"
 
 # What a topic adds to each record.
@@ -38,4 +40,12 @@ TABLES = {
     "recorded_scores": "path string, scores array<float>",
     # What people saw in photos; `true_label` is null if they could not tell.
     "image_reviews": "review_id bigint, path string, reviewed_at timestamp, true_label string",
+    # Schemas that were registered only after messages had used their ids.
+    "late_schemas": "schema_id bigint, subject string, version_no int, definition string, registered_at timestamp",
+    # Operators' new texts for records of quarantined files, where row 0 is the header. Null withdraws a record.
+    "spool_repairs": "repair_id bigint, file_name string, row_no bigint, repaired_at timestamp, new_record string",
+    # What the watch desk follows up: a camera's events in a period, whose end may be null. Open until `closed_at`.
+    "incident_cases": (
+        "case_id bigint, camera_id string, covers_from timestamp, covers_until timestamp, closed_at timestamp"
+    ),
 }

@@ -1,13 +1,15 @@
 """Keyed, partitioned message logs, and their form as Parquet tables. `kafka` has the other form."""
 
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shorelens.operators import wire
 from shorelens.operators.ordering import KeyedOrder
-from shorelens.schemas import ENVELOPE
+from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, TRACKING
+from shorelens.sources.registry import SchemaRegistry
 from shorelens.storage.tables import BatchTable
 
 
@@ -52,3 +54,40 @@ class TableTopic(BatchTable):
         )
         next_offsets = [start + added.get(partition, 0) for partition, start in enumerate(starts)]
         self.append(messages, batch_id, note={"next_offsets": next_offsets})
+
+
+class EventTopic(TableTopic):
+    """The input topic as a table. Events are published as framed Avro values, beside the columns of their `origin`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        registry: Callable[[], SchemaRegistry],
+        origin: str = "file_name string, row_no bigint",
+        version_no: int = 1,
+    ):
+        super().__init__(spark, path, f"{origin}, {ENCODED}")
+        self._registry = registry
+        self._version_no = version_no
+
+    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
+        schema = self._registry().find(wire.EVENT_SUBJECT, self._version_no)
+        super().publish(wire.encode_events(records, schema), order, batch_id)
+
+
+class TableTopics(NamedTuple):
+    """The system's three topics, through which its stages can run as separate jobs."""
+
+    events: EventTopic
+    alerts: TableTopic
+    tracking: TableTopic
+
+    @classmethod
+    def open(cls, spark: SparkSession, paths: Sequence[str], registry: Callable[[], SchemaRegistry]) -> "TableTopics":
+        events, alerts, tracking = paths
+        return cls(
+            EventTopic(spark, events, registry),
+            TableTopic(spark, alerts, DETECTED_ALERT),
+            TableTopic(spark, tracking, TRACKING),
+        )

@@ -1,12 +1,13 @@
 """The main application: classify each event's photo as it arrives, and route it to the alerts or tracking topic."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shorelens.operators.detection import Detector
+from shorelens.operators.detection import VERDICT, Detector
 from shorelens.operators.wire import decode_events
-from shorelens.schemas import ALERT, ENCODED, ENVELOPE, EVENT, TRACKING
+from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, EVENT, TRACKING
 from shorelens.session import cached, in_parallel
 from shorelens.sources.registry import SchemaRegistry
 from shorelens.sources.topics import Topic
@@ -15,53 +16,73 @@ from shorelens.streaming.job import StreamJob
 from shorelens.streaming.ledger import OffsetLedger
 
 
-class DetectionJob(StreamJob):
-    """Detects on a stream of event columns, and writes `alerts`, `tracking` and `rejects`.
+class DetectionOutputs:
+    """Where a detection job writes: tables below its `folder`, unless other topics are given.
 
-    `carried` declares the columns that identify an event and go with it to every output, its key among them. Events
-    whose photo does not exist are dropped. Each output commits a batch on its own and at most once, so a stop
-    between two writes loses and repeats nothing.
+    `carried` declares the columns that identify an event and go with it to every output, its key among them. Each event
+    ends in one of `alerts`, `tracking`, `rejects` and, if its photo does not exist, `dropped`. A message that gives no
+    event ends in `unreadable`, with its bytes. `log` has each file about to be scored, and then its best match.
     """
 
     def __init__(
         self,
-        events: DataFrame,
-        detector: Detector,
+        spark: SparkSession,
         folder: str,
         carried: str = ENVELOPE,
         alerts: Topic | None = None,
         tracking: Topic | None = None,
     ):
-        super().__init__(events, folder)
+        def table(name: str, columns: str) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", f"{carried}, {columns}")
+
+        self.alerts = alerts or table("alerts", DETECTED_ALERT)
+        self.tracking = tracking or table("tracking", TRACKING)
+        self.rejects = table("rejects", f"reason string, {EVENT}")
+        self.dropped = table("dropped", EVENT)
+        self.unreadable = table("unreadable", f"reason string, {ENCODED}")
+        self.log = table("log", "stage string, source_file string, location string, label string, probability float")
+
+
+class DetectionJob(StreamJob, DetectionOutputs):
+    """Detects on a stream of event columns. `outputs` are the settings of `DetectionOutputs`.
+
+    Each output commits a batch on its own and at most once, so a stop between two writes loses and repeats nothing.
+    With `remember_verdicts`, no photo is fetched or scored in two batches. Use that only while the model stays the
+    same and no camera stores a new photo under an old name.
+    """
+
+    def __init__(self, events: DataFrame, detector: Detector, folder: str, remember_verdicts: bool = False, **outputs):
+        StreamJob.__init__(self, events, folder)
+        DetectionOutputs.__init__(self, self.spark, folder, **outputs)
         self._detector = detector
-        self.alerts = alerts or BatchTable(self.spark, f"{folder}/alerts", f"{carried}, {ALERT}, probability float")
-        self.tracking = tracking or BatchTable(self.spark, f"{folder}/tracking", f"{carried}, {TRACKING}")
-        self.rejects = BatchTable(self.spark, f"{folder}/rejects", f"{carried}, reason string, {EVENT}")
+        self._verdicts = BatchTable(self.spark, f"{folder}/verdicts", VERDICT) if remember_verdicts else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._detector.detect(batch) as detections:
-            in_parallel(
-                self.spark,
-                lambda: self.alerts.append(detections.alerts(), batch_id),
-                lambda: self.tracking.append(detections.tracking(), batch_id),
-                lambda: self.rejects.append(detections.rejects(), batch_id),
-            )
+        known = self._verdicts.read_before(batch_id) if self._verdicts and batch_id else None
+        with self._detector.detect(batch, known) as found:
+            writes = [
+                (self.alerts, found.alerts()),
+                (self.tracking, found.tracking()),
+                (self.rejects, found.rejects()),
+                (self.dropped, found.dropped()),
+                (self.log, found.log()),
+                (self._verdicts, found.new_verdicts),
+            ]
+            in_parallel(self.spark, *(partial(table.append, rows, batch_id) for table, rows in writes if table))
 
 
 class TopicDetectionJob(DetectionJob):
     """Detects on a topic of framed Avro values, taking each message once.
 
-    `registry` is asked for every batch, so a new schema version needs no restart. Values that give no event are kept
-    in `unreadable` with their bytes and a reason.
+    `registry` is asked for every batch, so a new schema version needs no restart.
     """
 
     def __init__(
-        self, messages: DataFrame, registry: Callable[[], SchemaRegistry], detector: Detector, folder: str, **topics
+        self, messages: DataFrame, registry: Callable[[], SchemaRegistry], detector: Detector, folder: str, **settings
     ):
-        super().__init__(messages, detector, folder, **topics)
+        super().__init__(messages, detector, folder, **settings)
         self._registry = registry
         self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
-        self.unreadable = BatchTable(self.spark, f"{folder}/unreadable", f"{ENVELOPE}, reason string, {ENCODED}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         detect = super().process

@@ -3,17 +3,16 @@
 from collections.abc import Callable
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators import spool
 from shorelens.operators.messages import key_by_camera
 from shorelens.schemas import EVENT
-from shorelens.session import cached, in_parallel
-from shorelens.sources.spool import SpoolFolders, watch_spool
+from shorelens.session import cached, in_parallel, saved
+from shorelens.sources.spool import SpoolFolders, waiting_files, watch_spool
 from shorelens.sources.topics import TableTopic, Topic
-from shorelens.storage.files import list_files, move_files
+from shorelens.storage.files import move_files
 from shorelens.storage.folders import Folder
 from shorelens.storage.tables import BatchTable
 from shorelens.streaming.job import StreamJob
@@ -28,18 +27,19 @@ LARGE_FILE_BYTES = 4 << 20
 class SpoolSortJob(StreamJob):
     """Moves each dropped CSV file to the finished or the error folder, and logs why in `dispositions`.
 
-    Files are moved only after everything that comes from them is committed. Other names are left alone.
+    Files are moved only after everything that comes from them is committed. `watching` may set the `pattern` and
+    `max_batch_files` of `watch_spool`; files with other names are left alone.
     """
 
-    def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, max_batch_files: int = 100_000):
-        super().__init__(watch_spool(spark, folders.input, f"{folder}/listings", max_batch_files), folder)
+    def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, **watching):
+        super().__init__(watch_spool(spark, folders.input, f"{folder}/listings", **watching), folder)
         self._input, self._finished, self._error = (
             Folder(spark, path).create().uri for path in (folders.input, folders.finished, folders.error)
         )
         self.dispositions = BatchTable(spark, f"{folder}/dispositions", DISPOSITION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(spool.judge_files(batch)) as judged:
+        with cached(spool.judge_files(batch, pattern=".*")) as judged:
             in_parallel(self.spark, *self._writes(judged, batch_id))
         destination = F.when(F.expr("folder = 'finished'"), self._finished).otherwise(self._error)
         moves = self.dispositions.read_batch(batch_id).withColumn("destination", destination)
@@ -56,9 +56,7 @@ class SpoolSortJob(StreamJob):
 
     def report(self) -> DataFrame:
         """Where every file is now: those set aside so far, and those still in the input folder."""
-        sizes = {file.base_name: file.size for file in list_files(self._input)}
-        listing = pa.table({"file_name": list(sizes), "size_bytes": list(sizes.values())})
-        waiting = self.spark.createDataFrame(listing, "file_name string, size_bytes bigint").selectExpr(
+        waiting = saved(waiting_files(self.spark, self._input)).selectExpr(
             "*", "'input' AS folder", "string(NULL) AS reason", "0L AS n_events"
         )
         return self.dispositions.read().drop("modified_ns").unionByName(waiting)
@@ -70,8 +68,8 @@ class SpoolSortJob(StreamJob):
 class SpoolIngestJob(SpoolSortJob):
     """Also publishes the events of sound files to `topic`, keyed by camera, and keeps faulty ones in `quarantine`."""
 
-    def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, topic: Topic | None = None, **limits):
-        super().__init__(spark, folders, folder, **limits)
+    def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, topic: Topic | None = None, **watching):
+        super().__init__(spark, folders, folder, **watching)
         self.topic = topic or TableTopic(spark, f"{folder}/events", SPOOLED_EVENT)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED)
 

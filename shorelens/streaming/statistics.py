@@ -1,51 +1,91 @@
-"""Dashboard figures that stay current while tracking records stream in."""
+"""Dashboard figures that stay current while messages stream in."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.functions.times import WEEK, parse_time, slot_sql, utc_hour_start
+from shorelens.functions.times import parse_time, utc_hour_start
 from shorelens.schemas import MESSAGE_ID
-from shorelens.storage.tables import ShardedTable
-from shorelens.streaming.job import TopicJob
+from shorelens.storage.tables import FoldedTable
+from shorelens.streaming.detection import DetectionOutputs
+from shorelens.streaming.job import StreamJob, TopicJob
 
 HOURLY_TOTALS = (
     "hour_start timestamp, locationname string, predictionlabel string,"
     " n_records bigint, min_probability float, sum_probability double, max_probability float"
 )
+OUTCOME_TOTALS = (
+    "hour_start timestamp, location string, outcome string, label string,"
+    " n_records bigint, min_probability float, sum_probability double, max_probability float"
+)
 _MEASURES = {"n_records": "sum", "min_probability": "min", "sum_probability": "sum", "max_probability": "max"}
 
 
 class HourlyStatisticsJob(TopicJob):
     """Counts and probabilities per hour of event time, location and label.
 
-    A camera may report days late, so no hour is ever closed. Totals are therefore merged into a table, where only
-    the weeks that a batch touches cost anything, instead of being held as streaming state.
+    A camera may report days late, so no hour is ever closed. Totals are therefore folded into a table, where a batch
+    costs only its own rows, instead of being held as streaming state.
     """
 
     def __init__(self, records: DataFrame, folder: str):
         needed = records.select(*MESSAGE_ID, "timestamp", "locationname", "predictionlabel", "probability")
         super().__init__(needed, folder)
-        # Camera clocks may name any week, so shards wrap around.
-        shard = f"pmod({slot_sql('hour_start', WEEK)}, 256)"
-        self.totals = ShardedTable(self.spark, f"{folder}/totals", HOURLY_TOTALS, shard)
+        self.totals = FoldedTable(self.spark, f"{folder}/totals", HOURLY_TOTALS, _MEASURES)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
-        changes = (
-            messages.withColumn("event_time", parse_time("timestamp"))
-            .where("event_time IS NOT NULL")
-            .groupBy(utc_hour_start("event_time").alias("hour_start"), "locationname", "predictionlabel")
-            .agg(
-                F.expr("count(*) AS n_records"),
-                F.expr("min(probability) AS min_probability"),
-                F.expr("sum(probability) AS sum_probability"),
-                F.expr("max(probability) AS max_probability"),
-            )
-        )
-        self.totals.add(changes, batch_id, _MEASURES)
+        timed = messages.withColumn("event_time", parse_time("timestamp")).where("event_time IS NOT NULL")
+        self.totals.add(_hourly_totals(timed, "event_time", "locationname", "predictionlabel"), batch_id)
 
     def statistics(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "* EXCEPT (sum_probability, max_probability)",
-            "sum_probability / n_records AS mean_probability",
-            "max_probability",
-        )
+        return _with_mean(self.totals.read())
+
+
+class DetectionMonitorJob(StreamJob):
+    """Counts all messages that a detector has received, per hour of arrival, location, outcome and label.
+
+    It follows the detector's tables, which hold each message once, and needs nothing else of it.
+    """
+
+    def __init__(self, detection: DetectionOutputs, folder: str):
+        def follow(table, outcome: str, location: str, label: str = "NULL", probability: str = "NULL") -> DataFrame:
+            texts = {"outcome": outcome, "location": location, "label": label}
+            columns = [f"string({value}) AS {name}" for name, value in texts.items()]
+            return table.stream().selectExpr("appended_at", *columns, f"float({probability}) AS probability")
+
+        streams = [
+            follow(detection.unreadable, "'unreadable'", "NULL"),
+            follow(detection.dropped, "'missing'", "location"),
+            follow(detection.rejects, "reason", "location"),
+            follow(detection.alerts, "'alert'", "location", "photo_message.photo.name", "probability"),
+            follow(detection.tracking, "'tracked'", "locationname", "predictionlabel", "probability"),
+            follow(detection.log, "stage", "location", "label", "probability").where("outcome = 'matched'"),
+        ]
+        super().__init__(reduce(DataFrame.union, streams), folder)
+        self.totals = FoldedTable(self.spark, f"{folder}/totals", OUTCOME_TOTALS, _MEASURES)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.add(_hourly_totals(batch, "appended_at", "location", "outcome", "label"), batch_id)
+
+    def statistics(self) -> DataFrame:
+        return _with_mean(self.totals.read().where("outcome <> 'matched'")).withColumnRenamed("n_records", "n_messages")
+
+    def unrouted(self) -> DataFrame:
+        """Where the prediction log and the two topics disagree. Rows that stay here mean that the detector is stuck."""
+        predicted = self.totals.read().dropna(subset="label").groupBy("hour_start", "location", "label")
+        return predicted.agg(F.expr("sum(if(outcome = 'matched', 1, -1) * n_records) AS n_open")).where("n_open <> 0")
+
+
+def _hourly_totals(rows: DataFrame, time: str, *keys: str) -> DataFrame:
+    return rows.groupBy(utc_hour_start(time).alias("hour_start"), *keys).agg(
+        F.expr("count(*) AS n_records"),
+        F.expr("min(probability) AS min_probability"),
+        F.expr("sum(probability) AS sum_probability"),
+        F.expr("max(probability) AS max_probability"),
+    )
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    mean = totals.withColumn("sum_probability", F.expr("sum_probability / n_records"))
+    return mean.withColumnRenamed("sum_probability", "mean_probability")

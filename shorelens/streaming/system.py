@@ -1,17 +1,20 @@
 """The whole system: dropped CSV files in, chat alerts and search documents out."""
 
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shorelens.operators.detection import Detector
+from shorelens.operators.spool import FILE_PATTERN
 from shorelens.session import in_parallel
 from shorelens.sinks.chat import Chat, Transport
 from shorelens.sinks.search import SearchService, document_id
 from shorelens.sources.spool import SpoolFolders
 from shorelens.streaming.delivery import AlertDeliveryJob
-from shorelens.streaming.detection import DetectionJob
+from shorelens.streaming.detection import DetectionJob, DetectionOutputs
 from shorelens.streaming.indexing import SearchIndexJob
 from shorelens.streaming.ingest import SpoolIngestJob
 
@@ -28,9 +31,10 @@ class CoastWatch:
         transport: Transport,
         folder: str,
         search_service: SearchService | None = None,
+        pattern: str = FILE_PATTERN,
     ):
         self._spark = spark
-        self.ingest = SpoolIngestJob(spark, spool, f"{folder}/ingest")
+        self.ingest = SpoolIngestJob(spark, spool, f"{folder}/ingest", pattern=pattern)
         self.detection = DetectionJob(self.ingest.topic.stream(), detector, f"{folder}/detection")
         self.delivery = AlertDeliveryJob(self.detection.alerts.stream(), chat, transport, f"{folder}/delivery")
         self.indexing = SearchIndexJob(self.detection.tracking.stream(), f"{folder}/indexing", service=search_service)
@@ -60,3 +64,27 @@ class CoastWatch:
             document_id().alias("doc_id"), "file_name", "row_no", "camera_id", "location"
         )
         return origins.join(in_chat.unionByName(in_index, allowMissingColumns=True), "doc_id").drop("doc_id")
+
+
+def file_receipts(
+    ingest: SpoolIngestJob, detection: DetectionOutputs, delivery: AlertDeliveryJob, indexing: SearchIndexJob
+) -> DataFrame:
+    """For each dropped file, its `folder` and where its events have ended so far, counted from the stages' tables."""
+    sent = delivery.log.read().where("status = 'sent'")
+    ends = {
+        "missing": detection.dropped.read().select(document_id()),
+        "rejected": detection.rejects.read().select(document_id()),
+        "delivered": sent.select(document_id()),
+        "indexed": indexing.index.read().select("doc_id"),
+    }
+    ends["rejected"] = ends["rejected"].union(delivery.quarantine.read().select(document_id()))
+    ended = reduce(DataFrame.union, (ids.toDF("doc_id").withColumn("end", F.lit(end)) for end, ids in ends.items()))
+    counts = (
+        ingest.topic.read()
+        .select(document_id().alias("doc_id"), "file_name", F.lit("finished").alias("folder"))
+        .join(ended, "doc_id", "left")
+        .groupBy("file_name", "folder")
+        .agg(F.count("*").alias("n_published"), *(F.count_if(F.col("end") == end).alias(f"n_{end}") for end in ends))
+    )
+    files = ingest.report().select("file_name", "folder").distinct()
+    return files.join(counts, ["file_name", "folder"], "left").fillna(0)

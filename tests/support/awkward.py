@@ -113,6 +113,32 @@ class _Maker:
                 }
                 for review_id in range(150)
             ],
+            "late_schemas": [],
+            "spool_repairs": [self.repair(repair_id) for repair_id in range(160)],
+            "incident_cases": [
+                {
+                    "case_id": case_id,
+                    "camera_id": self.pick(CAMERAS),
+                    "covers_from": (start := self.time()),
+                    "covers_until": self.pick([start, start + timedelta(minutes=5), start - timedelta(days=1)]),
+                    "closed_at": self.pick([None, None, at()]),
+                }
+                for case_id in range(40)
+            ]
+            + [{"case_id": 40, "camera_id": "a", "covers_from": at(days=21)}],
+        }
+
+    def repair(self, repair_id: int) -> dict:
+        headers = [HEADER, HEADER, f"\ufeff\n{HEADER}\r\n", ",".join(reversed(EVENT_FIELDS)), f"{HEADER},x", None]
+        records = [RECORD, f'\r\n"{repair_id}\n""",l,1,2,t,\n\n', f"\ufeff{RECORD}", f"{RECORD},x"]
+        records += [None, "", f"{RECORD}\n{RECORD}", f'"{RECORD}']
+        row_no = self.pick([-1, 0, 1, 1, 2, 3, 9])
+        return {
+            "repair_id": repair_id,
+            "file_name": self.pick([*ODD_FILES, "unknown.csv"]),
+            "row_no": row_no,
+            "repaired_at": at(days=self.pick([1, 1, 14, 20])),
+            "new_record": self.pick(records if row_no else headers),
         }
 
     def time(self) -> datetime:

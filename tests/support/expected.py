@@ -45,10 +45,10 @@ def file_fault(content: str) -> str | None:
     return "field_count" if any(len(values) != len(records[0]) for values in records) else None
 
 
-def spooled_events(folder: str) -> list[dict]:
+def spooled_events(folder: str, suffixes: tuple[str, ...] = (".csv",)) -> list[dict]:
     events = []
     for file in read_table(folder, "spool_files"):
-        if file["file_name"].endswith(".csv") and file_fault(file["content"]) is None:
+        if file["file_name"].endswith(suffixes) and file_fault(file["content"]) is None:
             header, *records = (values for _, values in csv_records(file["content"]))
             for row_no, values in enumerate(records, start=1):
                 fields = pick(dict(zip(header, values)), *EVENT_FIELDS)
@@ -56,8 +56,8 @@ def spooled_events(folder: str) -> list[dict]:
     return events
 
 
-def decoded_messages(folder: str) -> list[dict]:
-    definitions = {row["schema_id"]: json.loads(row["definition"]) for row in read_table(folder, "writer_schemas")}
+def decoded_messages(folder: str, registry: str = "writer_schemas") -> list[dict]:
+    definitions = {row["schema_id"]: json.loads(row["definition"]) for row in read_table(folder, registry)}
 
     def decode(value: bytes | None) -> dict:
         if value is None or len(value) < 5 or value[0] != 0:

@@ -3,12 +3,15 @@ import signal
 import threading
 import time
 
+import numpy as np
 import pytest
 
 from shorelens.cli import main
 from shorelens.plans import all_queries
-from tests.support import expected
+from tests.support import expected, networks
 from tests.support.awkward import HEADER
+from tests.support.formats import flat_jpeg
+from tests.support.rows import add_to_table
 
 
 def test_list_describes_every_query(capsys):
@@ -63,3 +66,36 @@ def test_a_trained_model_can_drive_a_backfill(spark, tiny_dir, tmp_path):
     main(["train", "--data", tiny_dir, "--output", f"{tmp_path}/model"])
     main(["backfill", "--data", tiny_dir, "--models", f"{tmp_path}/model", "--output", f"{tmp_path}/found"])
     assert not spark.read.parquet(f"{tmp_path}/found/tracking").isEmpty()
+
+
+def test_the_stages_and_monitors_chain_through_topic_tables(spark, tiny_dir, tmp_path):
+    paths = {expected.verdict(tiny_dir, path).outcome: path for path in [*expected.photos(tiny_dir), "lost.jpg"]}
+    records = [f"c1,Mole,41.2,-33.6,2024-02-05T10:00:00Z,{paths[kind]}" for kind in ("alert", "tracked", "missing")]
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input/new.txt").write_text("\n".join([HEADER, *records]))
+    commands = {
+        "ingest": ["ingest", "--spool", str(tmp_path), "--pattern", r".*\.txt", "--data", tiny_dir],
+        "detect": ["detect", "--data", tiny_dir],
+        "deliver": ["deliver"],
+        "index": ["index"],
+        "hourly": ["monitor", "hourly-statistics"],
+        "outcomes": ["monitor", "detections", "--detection", f"{tmp_path}/detect"],
+    }
+    for name, command in commands.items():
+        main([*command, "--topic-folder", f"{tmp_path}/topics", "--state", f"{tmp_path}/{name}", "--once"])
+    sizes = {"deliver/log": 1, "index/index": 1, "hourly/totals": 1, "detect/log": 4, "outcomes/totals": 5}
+    assert {table: spark.read.parquet(f"{tmp_path}/{table}").count() for table in sizes} == sizes
+
+
+def test_a_network_runs_with_its_own_output_and_preprocessing(spark, tmp_path):
+    weights = networks.convolutional_weights(n_classes=9)
+    (tmp_path / "network.onnx").write_bytes(networks.convolutional_network(weights))
+    (tmp_path / "labels.txt").write_text("\n".join(map(str, range(9))))
+    add_to_table(tmp_path, "image_files", [{"path": "grey", "content": flat_jpeg(8, 8, [200])}])
+    add_to_table(tmp_path, "camera_events", [{"event_id": 1, "source_file": "grey"}])
+    options = "--onnx-output logits --logits --mean 100 120 250 --scale 1 2 0.5".split()
+    options += ["--onnx", f"{tmp_path}/network.onnx", f"{tmp_path}/labels.txt"]
+    main(["backfill", "--data", str(tmp_path), "--output", f"{tmp_path}/found", *options])
+    scores = networks.convolutional_scores(weights, np.full((224, 224, 3), (100, 40, -100)))
+    (row,) = spark.read.parquet(f"{tmp_path}/found/outcomes").collect()
+    assert (row.label, row.probability) == (str(scores.argmax()), pytest.approx(100 * scores.max(), rel=1e-3))

@@ -1,5 +1,6 @@
 import base64
 import json
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -14,7 +15,8 @@ from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder
 from shorelens.sources.spool import SpoolFolders
-from shorelens.streaming.detection import TopicDetectionJob
+from shorelens.streaming.detection import DetectionJob, DetectionOutputs, TopicDetectionJob
+from shorelens.streaming.statistics import DetectionMonitorJob
 from shorelens.streaming.system import CoastWatch
 from tests.support import expected
 from tests.support.crashes import crash_before_commit
@@ -73,6 +75,13 @@ def test_each_named_photo_is_scored_once(spark, catalog, awkward_dir, tmp_path):
     assert scored.value == len(named & expected.pictures(awkward_dir).keys())
     assert job.tracking.read().isEmpty() and not job.alerts.read().isEmpty()
 
+    once, events = scored.value, catalog.stream("camera_events", max_batch_bytes=1)
+    detector = Detector(catalog.images(), CountingModel(), watch_list=["kayak"])
+    streamed = DetectionJob(events, detector, f"{tmp_path}/job", remember_verdicts=True, carried="event_id long").run()
+    assert len(streamed.alerts.batch_ids()) == 3 and scored.value == 2 * once
+    kept = ("event_id", "photo_message")
+    assert_same_rows(streamed.alerts.read().select(*kept), rows_of(job.alerts.read().select(*kept)))
+
 
 def test_streamed_messages_take_one_route_each(spark, data_dir):
     result, wanted = detection.detection_job(spark, data_dir), []
@@ -99,6 +108,8 @@ def test_a_stop_between_the_two_writes_loses_and_repeats_no_message(spark, catal
     with crash_before_commit("tracking"):
         run()
     assert (tmp_path / "job/alerts/batch_id=0").exists()
+    stuck = DetectionOutputs(spark, f"{tmp_path}/job")
+    assert not DetectionMonitorJob(stuck, f"{tmp_path}/monitor").run().unrouted().isEmpty()
     add_to_table(tmp_path, "event_messages", rows[100:])
     batches = run().tracking.batch_ids()
     job = run()
@@ -117,6 +128,29 @@ def test_a_stop_between_the_two_writes_loses_and_repeats_no_message(spark, catal
     ]
     assert_same_rows(found, [row for row in wanted if row["outcome"] != "missing"])
 
+    outcomes = Counter(row["outcome"] for row in wanted)
+    n_matched = outcomes["alert"] + outcomes["tracked"]
+    n_started = n_matched + outcomes["undecodable"] + outcomes["no_prediction"]
+    assert dict(job.log.read().groupBy("stage").count().collect()) == {"started": n_started, "matched": n_matched}
+    assert job.dropped.read().count() == outcomes["missing"]
+    monitor = DetectionMonitorJob(job, f"{tmp_path}/monitor").run()
+    assert monitor.statistics().selectExpr("sum(n_messages)").first() == (len(wanted),) and monitor.unrouted().isEmpty()
+
+
+def test_the_monitor_counts_every_message_by_its_outcome(spark, data_dir):
+    groups = defaultdict(list)
+    for raw, row in zip(expected.messages(data_dir, "event_messages"), expected.decoded_messages(data_dir)):
+        is_readable = row["status"] == "ok"
+        verdict = expected.verdict(data_dir, row["source_file"]) if is_readable else expected.Verdict("unreadable")
+        hour_start = raw["appended_at"].replace(minute=0, second=0, microsecond=0)
+        groups[hour_start, row["location"], verdict.outcome, verdict.label].append(verdict.probability)
+    result = detection.live_detection_monitor(spark, data_dir)
+    wanted = [
+        (*key, len(values), *(None if None in values else float(measure(values)) for measure in (min, np.mean, max)))
+        for key, values in groups.items()
+    ]
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in wanted], DECODER_TOLERANCE)
+
 
 def test_a_running_job_sees_new_photos_and_new_schemas(spark, catalog, awkward_dir, tmp_path):
     live = Catalog(spark, str(tmp_path))

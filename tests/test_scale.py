@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shorelens.operators import spool
-from shorelens.operators.joins import look_up
+from shorelens.operators.joins import look_up, possibly_among, surely_not_among
 from shorelens.operators.ordering import KeyedOrder, last_before, max_before, sum_before
-from shorelens.plans import dashboard, detection, feeds, health, images
+from shorelens.plans import alerts, dashboard, detection, feeds, health, images
 from shorelens.session import overridden
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageTable
+from shorelens.storage.tables import BatchTable
 from tests.support.rows import assert_same_rows, rows_of
 
 # Thresholds scaled down until the test data is as far over them as production data is over the defaults.
@@ -72,6 +73,39 @@ def test_only_named_photos_are_fetched(spark, plan_of, wanted, max_broadcast_byt
         assert (files.count(), "hashpartitioning(path" in plan_of(files)) == (fetched, is_shuffled)
 
 
+def exchanges_with_bytes(formatted_plan: str) -> int:
+    inputs = re.findall(r"\) Exchange\nInput.*", formatted_plan)
+    return sum(bool(re.search(r"\b(content|image_bytes|photo|photo_message)#|\bfirst#", line)) for line in inputs)
+
+
+def test_alert_photos_are_pruned_and_then_shuffled_once(spark, tiny_dir, plan_of):
+    with overridden(spark, AS_IF_HUGE):
+        plan = plan_of(detection.alert_messages(spark, tiny_dir), "formatted")
+    assert exchanges_with_bytes(plan) == 1 and "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "wanted"), [(feeds.alert_delivery_job, [0, 1, 1]), (alerts.stream_alert_cooldown, [1])]
+)
+def test_a_streamed_photo_is_shuffled_once_on_its_way_out(spark, tiny_dir, plan_of, monkeypatch, query, wanted):
+    def note_and_append(table, rows, *arguments, **options):
+        written.append(rows)
+        append(table, rows, *arguments, **options)
+
+    written, append = [], BatchTable.append
+    monkeypatch.setattr(BatchTable, "append", note_and_append)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query(spark, tiny_dir)
+    assert sorted(exchanges_with_bytes(plan_of(rows, "formatted")) for rows in written) == wanted
+
+
+def test_the_key_filter_keeps_every_key_and_few_others(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 10)
+    kept = possibly_among(rows, "id", keys)
+    assert keys.subtract(kept).isEmpty() and kept.count() < 10_100
+    assert kept.count() + surely_not_among(rows, "id", keys).count() == 100_000
+
+
 def test_later_filters_do_not_repeat_the_parsing(spark, tiny_dir, plan_of):
     judged = spool.judge_files(Catalog(spark, tiny_dir).table("spool_files"))
     for rows in (spool.events(judged).where("camera_id <> ''"), spool.quarantined_records(judged)):
