@@ -118,9 +118,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """One row per row of `docs`, with its `secrets` as (`kind`, `start`, `value_start`, `end`) in code points.
+    """One row per row of `docs`, with its `secrets` as (`start`, `kind`, `end`) in code points.
 
-    A span covers a rule's whole match, and the secret itself starts at `value_start`. The model's spans are of kind
+    A span covers the secret itself, without the name that it is assigned to. The model's spans are of kind
     `random`. Kinds may overlap; spans are in order of their start, then of the rules, with the model last. A null or
     empty text has none, and a long one is scanned whole. Null and repeated ids are carried along, other columns are
     ignored, and an empty table gives no rows.
@@ -138,7 +138,7 @@ def mask_secrets(
     found = _with_secrets(docs.select(*set_aside(docs), F.isnull("text").alias("is_null"), whole_text()), model, rules)
     masked = with_steps(
         found.withColumn("mask", F.lit(mask)),
-        places="sort_array(transform(secrets, secret -> struct(secret.value_start AS start, secret.end AS end)))",
+        places="sort_array(transform(secrets, secret -> struct(secret.start AS start, secret.end AS end)))",
         reached=f"concat(array(0), {running('places.end', 'greatest({}, {})')})",
         masked="""if(is_null, NULL, concat(
             array_join(transform(places, (place, i) -> if(place.start < reached[i], '',
@@ -157,8 +157,7 @@ def _with_secrets(rows: DataFrame, model: RandomnessModel, rules: Sequence[Rule]
             value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
             counts = model.bits(value) >= model.min_bits if rule is long_runs else F.length(value) >= rule.min_length
             end = F.col("ends")[at]
-            fields = {"start": end - F.length(match), "rank": F.lit(rank), "kind": F.lit(rule.kind)}
-            fields |= {"value_start": end - F.length(value), "end": end}
+            fields = {"start": end - F.length(value), "rank": F.lit(rank), "kind": F.lit(rule.kind), "end": end}
             return F.when(counts, F.struct(*(field.alias(name) for name, field in fields.items())))
 
         # Spark gives no positions of matches, but they follow from the lengths of the matches and the gaps.

@@ -28,7 +28,7 @@ PLAIN_RULES = {
 
 def plain_secrets(doc_id: int | None, text: str) -> dict:
     spans = sorted(
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
