@@ -129,7 +129,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     winners = (
         possibly_among(whole, "identity", contested)
         .dropDuplicates(["identity"])
-        .join(groups.selectExpr("first AS identity"), "identity", "left_semi")
+        .join(groups.selectExpr("first AS identity").distinct(), "identity", "left_semi")
     )
     return restored(surely_not_among(whole, "identity", contested).unionByName(winners), docs)
 
