@@ -16,7 +16,7 @@ from shorelens.functions.geo import distance_km
 from shorelens.functions.times import elapsed, micros
 from shorelens.operators.joins import look_up
 from shorelens.operators.ordering import KeyedOrder, last_before
-from shorelens.operators.proximity import AXES, CROWD, Grid, locate
+from shorelens.operators.proximity import AXES, Grid, locate
 from shorelens.session import checkpoint
 
 _SIGHTING = ("event_id", "camera_id", "event_time", "lat", "lon", *AXES)
@@ -34,7 +34,7 @@ _MAY_HOLD_CANDIDATE = "first_time < event_time AND only_camera IS DISTINCT FROM
 
 
 def handoffs(
-    alert_events: DataFrame, radius_km: float = 10, within: timedelta = timedelta(minutes=30), few: int = CROWD
+    alert_events: DataFrame, radius_km: float = 10, within: timedelta = timedelta(minutes=30), few: int = 256
 ) -> DataFrame:
     """Each sighting with its predecessor, if any. `few` sets the size of a crowd, which affects only the speed."""
     sightings = locate(timed_sightings(alert_events, within), radius_km)

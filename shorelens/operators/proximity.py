@@ -3,7 +3,7 @@
 Sightings crowd around cameras, so the pairs within a radius grow with the square of the traffic. Instead, targets are
 summarised in nested grid cells. An origin is matched with a whole cell when the cell's bounding box lies entirely
 within the radius, and only a cell that the circle's edge cuts is opened into its smaller cells, down to single
-positions. So a crowd costs one row per origin, not one per member.
+positions. So a crowd costs one row per origin, and n targets all over the circle cost about the root of n.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,12 @@ from shorelens.session import checkpoint, task_count
 AXES = ("x", "y", "z")
 
 # Cells per radius at each grid level. At two per radius, any two points of one cell are within reach of each other.
-CELLS_PER_RADIUS = (2, 16, 128)
+# The last level is finer than any camera knows its position.
+CELLS_PER_RADIUS = (2, 8, 32, 128, 512, 2048, 8192)
 _POSITION_LEVEL = len(CELLS_PER_RADIUS)
 
-# Where no cell holds more targets than this, a finer grid saves nothing and cells open straight into positions.
-CROWD = 256
+# Once a position's cell holds no more positions than this on average, cells open straight into positions.
+CROWD = 5
 # A level is broadcast only up to this many rows; beyond that it is joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -63,12 +64,19 @@ class Grid:
         )
         self._columns = self._groups.drop(*by, "level", "parents").columns
 
-        is_crowd = f"group_size > {CROWD} AND ({' OR '.join(f'min_{axis} < max_{axis}' for axis in AXES)})"
-        census = ["count(*) AS count", "max(group_size) AS largest", f"bool_or({is_crowd}) AS has_crowd"]
-        levels = self._groups.groupBy("level").agg(*map(F.expr, census)).collect()
+        sizes = self._groups.groupBy("level").agg(F.expr("count(*) AS count"), F.expr("max(group_size) AS largest"))
+        crowding = (
+            self._groups.where(f"level = {_POSITION_LEVEL}")
+            .selectExpr(*by, "posexplode(parents) AS (level, group_id)")
+            .groupBy(*by, "level", "group_id")
+            .count()
+            .groupBy("level")
+            .agg(F.expr(f"sum(pow(count, 2)) / sum(count) > {CROWD} AS is_crowded"))
+        )
+        levels = sizes.join(crowding, "level", "left").collect()
         self._counts = {row.level: row["count"] for row in levels}
         self._largest = {row.level: row.largest for row in levels}
-        self.levels = sorted({0, _POSITION_LEVEL, *(row.level + 1 for row in levels if row.has_crowd)})
+        self.levels = sorted({0, _POSITION_LEVEL, *(row.level + 1 for row in levels if row.is_crowded)})
 
     def largest_group(self, level: int) -> int:
         return self._largest.get(level, 0)

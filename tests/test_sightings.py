@@ -116,13 +116,22 @@ def test_a_crowd_is_counted_exactly_with_far_fewer_rows_than_pairs(spark, crowd,
     monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     located = proximity.locate(spark.createDataFrame(crowd), radius_km=3)
     grid = proximity.Grid(located, radius_km=3)
-    assert grid.levels == [0, 1, 2, 3]
+    assert grid.levels[:5] == [0, 1, 2, 3, 4]
     pairs, near = grid.near(located).select("event_id", "group_size").toPandas(), are_near(crowd, 3)
     wanted = {event["event_id"]: count for event, count in zip(crowd, near.sum(axis=1))}
     assert pairs.groupby("event_id")["group_size"].sum().to_dict() == wanted
     assert len(pairs) < near.sum() / 5
 
 
+def test_rows_grow_far_slower_than_the_square_of_the_points_in_one_area(spark):
+    def rows_for(count: int) -> int:
+        places = [f"pmod(xxhash64(id, '{axis}'), 90000) / 1e6 AS {axis}" for axis in ("lat", "lon")]
+        located = proximity.locate(spark.range(count).selectExpr(*places), radius_km=3)
+        return proximity.Grid(located, radius_km=3).near(located).count()
+
+    assert rows_for(8000) < 4**1.6 * rows_for(2000)
+
+
 @pytest.mark.parametrize("few", [0, 20])
 def test_handoffs_in_a_crowd(spark, crowd, few):
     events = spark.createDataFrame(crowd).selectExpr(
