@@ -14,7 +14,7 @@ from shorelens.operators.inference import label_events
 from shorelens.operators.joins import possibly_among
 from shorelens.operators.messages import key_by_camera, with_alert, with_tracking_record
 from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious, with_route
-from shorelens.plans.inputs import DETECTION_BATCH_BYTES, classified_events, recorded_predictions
+from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES, classified_events, recorded_predictions
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
 from shorelens.sources.catalog import Catalog
