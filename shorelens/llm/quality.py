@@ -58,11 +58,14 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
     counts = saved(
         texts.selectExpr("lang", f"explode(split(lower({_SPACED}), ' ')) AS word")
         .where("word <> ''")
-        .groupBy("lang", F.expr(f"trim(TRAILING '{_AFTER_WORD}' FROM word) AS word"))
+        .groupBy("lang", "word")
         .count()
     )
     commonest = (
-        counts.where(r"word RLIKE r'^[\p{L}\p{M}]+\z'")
+        counts.withColumn("word", F.regexp_extract("word", rf"^([\p{{L}}\p{{M}}]++)[{_AFTER_WORD}]*+\z", 1))
+        .where("word <> ''")
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("count"))
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY lang ORDER BY count DESC, word)"))
         .where(F.col("place") <= common_words)
         .groupBy("lang")
@@ -138,9 +141,12 @@ def _with_measures(rows: DataFrame) -> DataFrame:
     window = ", ".join(f"hashes[at + {shift}]" for shift in range(WINDOW_WORDS))
     steps = with_steps(
         rows,
-        hashes="transform(array_remove(split(spaced, ' '), ''), word -> xxhash64(binary(word)))",
-        windows=f"""if(size(hashes) < {WINDOW_WORDS}, array(),
-            transform(sequence(0, size(hashes) - {WINDOW_WORDS}), at -> xxhash64({window})))""",
+        words="array_remove(split(spaced, ' '), '')",
+        # As a lambda's variable, the words' hashes are not unpacked from the row again for every window.
+        windows=f"""if(size(words) < {WINDOW_WORDS}, array(), transform(
+            array(transform(words, word -> xxhash64(binary(word)))),
+            hashes -> transform(sequence(0, size(words) - {WINDOW_WORDS}), at -> xxhash64({window})))[0])""",
+        n_words="bigint(size(words))",
         # Most texts repeat no window, and a set shows that sooner than a sort.
         by_hash="""if(size(array_distinct(windows)) = size(windows), array(),
             sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at))))""",
@@ -151,30 +157,28 @@ def _with_measures(rows: DataFrame) -> DataFrame:
     newly_covered = F.expr(f"transform(repeated, (at, i) -> least({WINDOW_WORDS}, get(repeated, i + 1) - at))")
     return steps.select(
         *rows.columns,
-        F.expr("bigint(size(hashes)) AS n_words"),
+        "n_words",
         F.expr("bigint(length(text) - classes[1]) AS word_chars"),
-        F.expr("bigint(regexp_count(rest, '[#*$%&|<>]')) AS n_symbols"),
+        F.expr("bigint(length(regexp_replace(others, '[^#*$%&|<>]+', ''))) AS n_symbols"),
         F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
         total(newly_covered).alias("n_repeat_words"),
     )
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add `classes`, the text's counts of `CHARACTER_CLASSES`, with the `spaced` text and the `rest` on the way.
+    """Add `classes`, the text's counts of `CHARACTER_CLASSES`, with the `spaced` text and its last class, `others`.
 
-    Letters of scripts without case count as small.
+    Class after class is cut out, the largest first, so little is left to read. Letters without case count as small.
     """
     return with_steps(
         rows,
         spaced=_SPACED,
-        # Without the two largest classes, little is left to read for the others.
-        rest=r"regexp_replace(regexp_replace(spaced, '[a-z ]+', ''), r'[\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
-        counted=r"""struct(
-            octet_length(spaced) - octet_length(replace(spaced, ' ', '')) AS spaces,
-            regexp_count(rest, r'[\p{Lu}\p{Lt}]') AS capitals,
-            regexp_count(rest, r'\p{N}') AS digits,
-            regexp_count(rest, r'[\p{P}&&[^!#%&*/@\\_]]') AS marks)""",
+        rest=r"regexp_replace(regexp_replace(spaced, '[a-z ß-öø-ÿ]+', ''), r'[\p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')",
+        no_letters=r"regexp_replace(rest, r'\p{L}+', '')",
+        signs=r"regexp_replace(no_letters, r'\p{N}+', '')",
+        others=r"regexp_replace(signs, r'[.,\p{P}&&[^!#%&*/@\\_]]+', '')",
+        n_spaces="octet_length(spaced) - octet_length(replace(spaced, ' ', ''))",
         classes="""array(
-            length(text) - length(rest) - counted.spaces, counted.spaces, counted.capitals, counted.digits,
-            counted.marks, length(rest) - counted.capitals - counted.digits - counted.marks)""",
-    ).drop("counted")
+            length(text) - length(rest) - n_spaces, n_spaces, length(rest) - length(no_letters),
+            length(no_letters) - length(signs), length(signs) - length(others), length(others))""",
+    ).drop("rest", "no_letters", "signs", "n_spaces")
