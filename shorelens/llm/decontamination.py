@@ -182,12 +182,12 @@ class _ItemIndex:
         """
         if not len(self._lengths):
             return
-        longest = int(self._lengths[-1])
         weight = borders_of(shingles.weights)
         known = borders_of(shingles.weights * self._may_be_known[(shingles.hashes >> self._slot_shift).view(np.int64)])
         text_ends = np.repeat(shingles.borders[1:], np.diff(shingles.borders))
-        reaches = np.minimum(np.arange(len(text_ends)) + longest, text_ends)
-        hopeful = np.flatnonzero(known[reaches] > known[:-1])
+        shortest, reaches = (np.minimum(np.arange(len(text_ends)) + self._lengths[end], text_ends) for end in (0, -1))
+        least = (weight[shortest] - weight[:-1]) * (self._search.min_similarity - 1e-9)
+        hopeful = np.flatnonzero(known[reaches] - known[:-1] >= least)
 
         for part in bounded_slices(np.ones(len(hopeful), int), _WINDOWS_PER_STEP):
             starts, ends = hopeful[part], reaches[hopeful[part]]
