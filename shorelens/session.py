@@ -32,6 +32,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few compressed photos are a lot of work, so even small tables are split among the cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # Every batch of a stream runs the same several hundred generated classes, and Spark would keep only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
