@@ -3,11 +3,13 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,9 +17,10 @@ from shorelens.llm.batches import PerWorker, as_bytes, bounded_slices
 
 TOKEN_ID = np.dtype("<u4")
 
-# The memory in which one worker remembers encoded words, and what Python needs for each besides its bytes.
-MEMO_BYTES = 128 << 20
-_ENTRY_BYTES = 130
+# The memory in which one worker remembers encoded words, enough for about 800,000.
+MEMO_BYTES = 32 << 20
+_MEMO = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
+_MAX_MEMO_CHUNKS = 64
 _BYTES_PER_CALL = 4096
 
 # The split rule of the word-end vocabularies. Like the byte-level rule, it never looks back.
@@ -39,8 +42,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self._may_cut = _encodes_word_by_word(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
         self.max_id = max(*self._tokenizer.get_vocab().values(), end_id or 0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,27 +53,33 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = _cut(content, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(as_bytes(pieces.dictionary)), pa.large_binary())
-        id_bytes, piece_borders = _flat(encoded.take(pieces.indices))
+        id_bytes, piece_borders = _flat(self._recall(pieces.dictionary).take(pieces.indices))
         ids = id_bytes.view(TOKEN_ID)
         borders = piece_borders[np.searchsorted(cuts, text_borders)] // TOKEN_ID.itemsize
         if self._end_id is None:
             return ids, borders
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._memo]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
-        for part in bounded_slices(sizes, _BYTES_PER_CALL):
-            words = [piece.decode(errors="replace") for piece in new[part]]
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. A table holds them in a quarter of a dictionary's memory."""
+        if self._memo.nbytes > MEMO_BYTES:
+            # The words that came first are mostly the frequent ones.
+            self._memo = self._memo.take(np.arange(len(self._memo) // 2))
+        elif self._memo["piece"].num_chunks > _MAX_MEMO_CHUNKS:
+            self._memo = self._memo.combine_chunks()
+        known = self._memo.filter(pc.is_in(self._memo["piece"], pieces))
+        unknown = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"])))
+        new = pa.Table.from_batches(self._encode_anew(unknown), _MEMO).combine_chunks()
+        self._memo, both = pa.concat_tables([self._memo, new]), pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _encode_anew(self, pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+        for part in bounded_slices(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
+            words = [piece.decode(errors="replace") for piece in as_bytes(pieces[part])]
             encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID)
             borders = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-            self._memo.update(zip(new[part], as_bytes(_cut(ids, borders * TOKEN_ID.itemsize))))
-            self._memo_bytes += int(sizes[part].sum()) + ids.nbytes + _ENTRY_BYTES * len(words)
-        return [self._memo[piece] for piece in pieces]
+            ids = _cut(np.array(encoding.ids, TOKEN_ID), borders * TOKEN_ID.itemsize)
+            yield pa.record_batch([pieces[part], ids], schema=_MEMO)
 
 
 def load_encoder(
