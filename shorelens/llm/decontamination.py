@@ -63,9 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) that it holds.
 
     The row describes the most similar window, the first of them on a tie; words count from 0. Null, empty and other
-    texts shorter than one shingle match nothing, on either side, and a document shorter than an item does not hold
-    it. Long texts are searched whole. Repeated items count once, and repeated documents each time. Ids may be null.
-    Other columns are ignored, and if either table is empty so is the result.
+    texts shorter than one shingle match nothing, on either side. A document shorter than an item is compared with it
+    whole, and long texts are searched to their end. Repeated items count once, and repeated documents each time. Ids
+    may be null. Other columns are ignored, and if either table is empty so is the result.
     """
     parts = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, search))
     return reduce(DataFrame.union, parts).select("doc_id", F.inline("leaks"))
@@ -160,22 +160,22 @@ class _ItemIndex:
         shingles = Shingles.of(texts, self._search.shingle_words)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         item_bags: dict[int, Counter] = {}
-        for starts, lengths, fingerprints in self._windows(shingles):
-            windows, items, distances = self._index.search(fingerprints, lengths)
-            starts, lengths = starts[windows], lengths[windows]
+        for length, starts, sizes, fingerprints in self._windows(shingles):
+            windows, items, distances = self._index.search(fingerprints, np.full(len(starts), length))
+            starts, sizes = starts[windows], sizes[windows]
             owners = np.searchsorted(shingles.borders, starts, side="right") - 1
-            candidates = np.stack([owners, starts, lengths, items, distances], axis=1)
-            for owner, start, length, item, distance in candidates.tolist():
+            candidates = np.stack([owners, starts, sizes, items, distances], axis=1)
+            for owner, start, size, item, distance in candidates.tolist():
                 if item not in item_bags:
                     item_bags[item] = self._shingles.bag(self._starts[item], length)
-                similarity = weighted_jaccard(shingles.bag(start, length), item_bags[item])
+                similarity = weighted_jaccard(shingles.bag(start, size), item_bags[item])
                 if similarity >= self._search.min_similarity and similarity > best[owner].get(item, (None, 0))[1]:
-                    place = (start - int(shingles.borders[owner]), length + self._search.shingle_words - 1)
+                    place = (start - int(shingles.borders[owner]), size + self._search.shingle_words - 1)
                     best[owner][item] = (self._ids[item], similarity, distance, *place)
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Starts, lengths and fingerprints of the item-sized windows, those of one length in rising order.
+    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """An item length, with the rising starts, the sizes and the fingerprints of some of the windows for it.
 
         A window is no more similar to any item than the share of its weight that the benchmark knows at all. Windows
         that this bound rules out are not fingerprinted, which changes no result.
@@ -194,14 +194,15 @@ class _ItemIndex:
             # Running sums over just the shingles within reach give any window's votes by one subtraction.
             covered = expand_ranges(starts, np.minimum(ends, np.append(starts[1:], ends[-1])) - starts)[1]
             sums = np.vstack([np.zeros(64, np.int64), np.cumsum(shingles.votes(covered), axis=0)])
-            rows = np.searchsorted(covered, starts)
+            rows, opens_text = np.searchsorted(covered, starts), np.isin(starts, shingles.borders)
             for length in self._lengths.tolist():
-                fits = np.flatnonzero(starts + length <= ends)
-                first, stop = starts[fits], starts[fits] + length
+                sizes = np.minimum(ends - starts, length)
+                fits = np.flatnonzero((sizes == length) | opens_text)
+                first, stop = starts[fits], starts[fits] + sizes[fits]
                 bound = (known[stop] - known[first]) / (weight[stop] - weight[first])
                 if len(chosen := fits[bound >= self._search.min_similarity]):
-                    votes = sums[rows[chosen] + length] - sums[rows[chosen]]
-                    yield starts[chosen], np.full(len(chosen), length), _fingerprints(votes)
+                    votes = sums[rows[chosen] + sizes[chosen]] - sums[rows[chosen]]
+                    yield length, starts[chosen], sizes[chosen], _fingerprints(votes)
 
 
 def weighted_jaccard(one: Counter, other: Counter) -> float:

@@ -88,17 +88,18 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(
             words[draw.randrange(len(words))] = draw.choice(["", "other", "two more"])
         texts.append(" ".join([prose(at, at % 3 * 4), *words, prose(-at, at % 2 * 6)]))
     texts += [" ".join(items[3].split()[:20]), " ".join(items[3].split()[20:])]
+    texts += [" ".join(item.split()[lost:]) for item in items for lost in (1, 4)]
 
     wanted = {}
     for doc_id, own in enumerate(map(shingles, texts)):
         for item_id, item in enumerate(map(shingles, items)):
-            for start in range(len(own) - len(item) + 1):
+            for start in range(max(len(own) - len(item), 0) + 1):
                 window = own[start : start + len(item)]
                 similarity = weight(Counter(window) & Counter(item)) / weight(Counter(window) | Counter(item))
                 if similarity >= 0.6 and similarity > wanted.get((doc_id, item_id), [0])[0]:
                     if (distance := (majority(window) ^ majority(item)).bit_count()) <= 14:
-                        wanted[doc_id, item_id] = (similarity, distance, start, len(item) + 2)
-    assert 12 < len(wanted) < 24
+                        wanted[doc_id, item_id] = (similarity, distance, start, len(window) + 2)
+    assert 12 < sum(doc_id < 26 for doc_id, _ in wanted) < 24 and sum(doc_id >= 26 for doc_id, _ in wanted) >= 4
 
     docs, benchmark = documents(spark, texts), documents(spark, items).withColumnRenamed("doc_id", "item_id")
     in_parts = LeakSearch(max_index_bytes=12_000)
@@ -116,6 +117,14 @@ def test_case_punctuation_and_unicode_form_hide_no_leak(spark):
     assert tuple(leak) == (1, 0, 1.0, 0, 1, 32)
 
 
+def test_a_document_that_is_an_item_short_of_a_word_is_a_leak(spark):
+    words = ITEM.split()
+    texts = [" ".join(words[1:]), None, " ".join(words[:-1]), " ".join(words[:5]), ""]
+    benchmark = documents(spark, [ITEM]).withColumnRenamed("doc_id", "item_id")
+    leaks = find_leaks(documents(spark, texts), benchmark).select("doc_id", "first_word", "n_words")
+    assert sorted(leaks.collect()) == [(0, 0, 29), (2, 0, 29)]
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_found_once_per_distinct_item(spark, odd_dir):
     leak = dict(doc_id=41, similarity=1.0, bit_distance=0, first_word=30_000, n_words=30)
     assert_same_rows(queries.benchmark_leaks(spark, odd_dir), [leak | {"item_id": 7}, leak | {"item_id": None}])
