@@ -3,8 +3,12 @@
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the `documents` and `benchmark` tables. All but
 the last return the columns that they were given, whatever those are called, and an empty table stays empty. Texts of
 any length are read whole.
+
+As a script, this writes every stage below `--output`, and a second start goes on after the last finished stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from shorelens.llm.packing import HarmonicPacking, pack, pieces_of
 from shorelens.llm.quality import drop_low_quality, language_references
 from shorelens.llm.queries import BYTE_VOCABULARY, read_table
 from shorelens.llm.secret_scan import labelled_samples, mask_secrets, train_randomness_model
+from shorelens.llm.stages import run_stages
 from shorelens.llm.tokenizer import load_encoder
-from shorelens.session import saved
+from shorelens.session import build_session, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +60,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads what the one before wrote as Parquet to shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return run_stages(spark, STAGES, sf_dir, work_folder(spark, "corpus"))["packing"]
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a shared folder that gets one table for each stage")
+    options = parser.parse_args()
+    for name, table in run_stages(build_session(), STAGES, options.data, options.output).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
