@@ -44,14 +44,14 @@ _WINDOWS_PER_STEP = 1 << 13
 class LeakSearch:
     """A window leaks an item of its length if it is within `radius` bits and at least `min_similarity` alike.
 
-    The default radius admits about 95% of the windows that are 0.8 alike, and half of those that are 0.6 alike.
+    The default radius admits about 99% of the windows that are 0.8 alike, and 80% of those that are 0.6 alike.
     A benchmark whose index would exceed `max_index_bytes` is searched in parts, with the same result.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.6
-    radius: int = 14
-    blocks: int = 5
+    radius: int = 17
+    blocks: int = 6
     max_index_bytes: int = 128 << 20
 
     def __post_init__(self):

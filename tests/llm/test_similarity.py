@@ -62,7 +62,7 @@ def test_no_link_is_lost_or_invented_in_crowds_that_span_many_blocks(spark, dist
     assert components(nodes, links) == components(nodes, close_pairs(nodes, distance))
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (9, 3), (20, 21)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (17, 6), (9, 3), (20, 21)])
 def test_the_hamming_index_finds_exactly_what_lies_within_its_radius(radius, blocks):
     draw = np.random.default_rng(radius)
     stored, groups = draw.integers(0, 2**64, 200, np.uint64), draw.integers(1, 3, 200)
@@ -97,7 +97,7 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(
                 window = own[start : start + len(item)]
                 similarity = weight(Counter(window) & Counter(item)) / weight(Counter(window) | Counter(item))
                 if similarity >= 0.6 and similarity > wanted.get((doc_id, item_id), [0])[0]:
-                    if (distance := (majority(window) ^ majority(item)).bit_count()) <= 14:
+                    if (distance := (majority(window) ^ majority(item)).bit_count()) <= LeakSearch.radius:
                         wanted[doc_id, item_id] = (similarity, distance, start, len(window) + 2)
     assert 12 < sum(doc_id < 26 for doc_id, _ in wanted) < 24 and sum(doc_id >= 26 for doc_id, _ in wanted) >= 4
 
@@ -125,6 +125,14 @@ def test_a_document_that_is_an_item_short_of_a_word_is_a_leak(spark):
     assert sorted(leaks.collect()) == [(0, 0, 29), (2, 0, 29)]
 
 
+def test_nearly_all_items_with_one_word_replaced_are_found(spark):
+    items = [prose(1000 + at, 20 + at % 30).split() for at in range(200)]
+    texts = [" ".join([prose(at, 9), *words[:9], "other", *words[10:]]) for at, words in enumerate(items)]
+    benchmark = documents(spark, map(" ".join, items)).withColumnRenamed("doc_id", "item_id")
+    leaks = find_leaks(documents(spark, texts), benchmark).collect()
+    assert all(leak.doc_id == leak.item_id for leak in leaks) and len(leaks) >= 0.98 * len(items)
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_found_once_per_distinct_item(spark, odd_dir):
     leak = dict(doc_id=41, similarity=1.0, bit_distance=0, first_word=30_000, n_words=30)
     assert_same_rows(queries.benchmark_leaks(spark, odd_dir), [leak | {"item_id": 7}, leak | {"item_id": None}])
