@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shorelens.operators.joins import possibly_among, surely_not_among
 from shorelens.storage.folders import Folder
 
 NOTE_FILE = "_note.json"
@@ -104,7 +105,8 @@ class BatchTable(_BatchFolders):
 class UpsertTable(BatchTable):
     """A batch table in which a row replaces those of earlier batches with the same key.
 
-    Replacement happens on reading, so a write costs only its own rows. This suits huge tables with rare updates.
+    Replacement happens on reading, so a write costs only its own rows. A read shuffles a hash of each key, and whole
+    rows only where the key may have been written twice. This suits huge tables with rare updates.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
@@ -115,7 +117,11 @@ class UpsertTable(BatchTable):
         rows = self.with_batch_ids()
         if len(self.batch_ids()) < 2:
             return rows.drop("batch_id")
-        return rows.groupBy(self._key).agg(F.max_by(F.struct(*self.columns), "batch_id").alias("row")).select("row.*")
+        code = F.xxhash64(self._key)
+        rewritten = rows.groupBy(code.alias("code")).count().where("count > 1").select("code")
+        versions = possibly_among(rows, code, rewritten).groupBy(self._key)
+        newest = versions.agg(F.max_by(F.struct(*self.columns), "batch_id").alias("row")).select("row.*")
+        return surely_not_among(rows, code, rewritten).drop("batch_id").unionByName(newest)
 
 
 class FoldedTable(_BatchFolders):
@@ -137,10 +143,15 @@ class FoldedTable(_BatchFolders):
             for name, how in measures.items()
         ]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The totals, optionally as they stood before a batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The totals, optionally as they stood before a batch.
+
+        `among` holds values of one key column, and leaves out nearly all rows with other values before they are folded.
+        A join with the result would not: Spark applies it only after shuffling all runs.
+        """
         runs = self._runs(before)
-        return self._folded(self._rows(runs)) if len(runs) > 1 else self._rows(runs).drop("batch_id")
+        rows = self._rows(runs) if among is None else possibly_among(self._rows(runs), among.columns[0], among)
+        return self._folded(rows) if len(runs) > 1 else rows.drop("batch_id")
 
     def add(self, changes: DataFrame, batch_id: int, note: dict | None = None) -> None:
         """Fold in `changes`, which hold one row per key."""
@@ -186,8 +197,8 @@ class KeyedTable(FoldedTable):
         values = [name for name in StructType.fromDDL(schema).names if name not in keys]
         super().__init__(spark, path, schema, dict.fromkeys(values, "newest"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return super().read(before).where("NOT is_removed").drop("is_removed")
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        return super().read(before, among).where("NOT is_removed").drop("is_removed")
 
     def change(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Store `rows`, one for each key, and remove those keys of `removed` that they do not bring back."""

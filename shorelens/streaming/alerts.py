@@ -45,7 +45,7 @@ class AlertSurgeJob(TopicJob):
         if self._periods.last_batch(before=batch_id) is not None:
             span = changed.selectExpr("min(unix_micros(period_start))", "max(unix_micros(period_start))").first()
             is_near = F.col("period_start").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-            totals = self._periods.read(before=batch_id + 1).where(is_near)
+            totals = self._periods.read(before=batch_id + 1, among=changed.select("camera_id")).where(is_near)
             changed = totals.join(changed, self._periods.keys, "left_semi")
         self._surges.add(changed.where(f"n_alerts >= {self._min_alerts}"), batch_id)
 
@@ -77,18 +77,19 @@ class AlertIncidentJob(TopicJob):
             F.expr("count(*) AS n_alerts"),
         )
         self._bursts.add(bursts, batch_id)
-        all_bursts = self._bursts.read(before=batch_id + 1)
         if self._incidents.last_batch(before=batch_id) is None:
-            self._incidents.change(self._fold(all_bursts), batch_id)
+            self._incidents.change(self._fold(self._bursts.read(before=batch_id + 1)), batch_id)
             return
 
         gap, earliest = micros(self._gap), "coalesce(min(unix_micros(since)), 0)"
         news = messages.groupBy("camera_id").agg(F.expr("min(appended_at) AS since"))
         horizon = news.selectExpr(earliest).first()[0] - gap
-        recent = self._incidents.read(before=batch_id).where(f"ended_at > timestamp_micros({horizon})")
+        cameras = messages.select("camera_id")
+        recent = self._incidents.read(before=batch_id, among=cameras).where(f"ended_at > timestamp_micros({horizon})")
         stale = look_up(recent, news, "camera_id").where(f"unix_micros(ended_at) > unix_micros(since) - {gap}")
         reach = news.union(stale.select("camera_id", "started_at")).groupBy("camera_id").agg(F.expr("min(since) since"))
-        near = all_bursts.where(f"slot >= {reach.selectExpr(earliest).first()[0] // gap}")
+        first_slot = reach.selectExpr(earliest).first()[0] // gap
+        near = self._bursts.read(before=batch_id + 1, among=cameras).where(f"slot >= {first_slot}")
         with cached(self._fold(look_up(near, reach, "camera_id").where("first_at >= since"))) as rebuilt:
             self._incidents.change(rebuilt, batch_id, removed=stale)
 

@@ -54,7 +54,7 @@ class ReviewCorrectionJob(StreamJob):
         verdicts = batch.groupBy(F.expr("path AS source_file")).agg(latest)
         self._truths.add(verdicts, batch_id)
 
-        earlier = possibly_among(self._truths.read(before=batch_id), "source_file", batch.select("path"))
+        earlier = self._truths.read(before=batch_id, among=batch.selectExpr("path AS source_file"))
         compared = verdicts.join(earlier.withColumnRenamed("truth", "earlier"), "source_file", "left")
         events = possibly_among(self._events.read(), "source_file", batch.select("path"))
         changed = look_up(events, compared.where("earlier IS NULL OR truth > earlier"), "source_file").selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.geo import parse_position
 from shorelens.functions.times import micros, parse_time
-from shorelens.operators.joins import look_up, possibly_among
+from shorelens.operators.joins import look_up
 from shorelens.schemas import EVENT_FIELDS, TABLES
 from shorelens.storage.tables import BatchTable, FoldedTable, KeyedTable, UpsertTable
 from shorelens.streaming.job import AggregationJob, StreamJob
@@ -86,7 +86,9 @@ class ImageWaitJob(StreamJob):
         super().__init__(both, folder)
         self._patience = micros(patience)
         self._uploads = FoldedTable(self.spark, f"{folder}/uploads", UPLOAD, {"modified_at": "min"})
-        self._unmatched = KeyedTable(self.spark, f"{folder}/unmatched", UNMATCHED, keys=["deadline", "event_id"])
+        # Only a filter on keys reaches the stored runs before they are folded, so both ways of asking are keys.
+        keys = ["deadline", "source_file", "event_id"]
+        self._unmatched = KeyedTable(self.spark, f"{folder}/unmatched", UNMATCHED, keys)
         self.outcomes = UpsertTable(self.spark, f"{folder}/outcomes", RELEASE, key="event_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,12 +101,12 @@ class ImageWaitJob(StreamJob):
         deadline = F.expr(f"unix_micros(received_at) + {self._patience}")
         events, matched = batch.where("event_id IS NOT NULL").drop("modified_at").withColumn("deadline", deadline), None
         if self._unmatched.last_batch(before=batch_id) is not None:
-            unmatched = self._unmatched.read(before=batch_id)
-            overdue = unmatched.where(f"deadline >= {clock_before} AND deadline < {clock}")
-            matched = unmatched.join(reported, "source_file", "left_semi")
+            overdue = self._unmatched.read(before=batch_id).where(f"deadline >= {clock_before} AND deadline < {clock}")
+            hopeful = self._unmatched.read(before=batch_id, among=reported.select("source_file"))
+            matched = hopeful.join(reported, "source_file", "left_semi")
             events = events.unionByName(overdue.unionByName(matched).distinct())
 
-        uploads = possibly_among(self._uploads.read(before=batch_id + 1), "source_file", events.select("source_file"))
+        uploads = self._uploads.read(before=batch_id + 1, among=events.select("source_file"))
         in_time = "unix_micros(modified_at) <= deadline"
         decided = look_up(events, uploads, "source_file", how="left").selectExpr(
             "*",

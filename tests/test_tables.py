@@ -54,6 +54,24 @@ def test_later_batches_replace_rows_by_key(spark, pairs, tmp_path):
     assert content(table) == [(1, 9), (2, 1), (3, 1)]
 
 
+def test_rare_updates_and_null_keys_are_replaced_among_many_rows(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, key="key")
+    for batch_id, step in enumerate([1, 50, 500]):
+        table.append(spark.range(0, 5000, step).selectExpr("nullif(id, 0) AS key", f"{step} AS value"), batch_id)
+    rows = table.read().collect()
+    wanted = {key or None: max(step for step in (1, 50, 500) if key % step == 0) for key in range(5000)}
+    assert len(rows) == 5000 and dict(rows) == wanted
+
+
+def test_a_key_filter_prunes_the_runs_before_they_are_folded(spark, pairs, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, keys=["key"])
+    for batch_id in range(2):
+        table.change(pairs((1, batch_id), (2, batch_id)), batch_id)
+    found = table.read(among=pairs((1, 0)).select("key"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.collect() == [(1, 1)] and plan.index("max_by") < plan.index("Join LeftSemi")
+
+
 def test_an_ordinary_batch_writes_only_its_own_rows_however_long_the_history(spark, pairs, tmp_path):
     table = FoldedTable(spark, str(tmp_path), PAIRS, {"value": "sum"})
     assert content(table) == []
