@@ -74,6 +74,20 @@ def as_bytes(values: pa.Array) -> list[bytes]:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array, and the borders between its values."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    borders = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def cut_bytes(content: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The binary array that shares the memory of `content`, cut at `borders`, which count bytes."""
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

@@ -66,7 +66,7 @@ def write_token_store(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for chunk in text_chunks(batches):
             ids, borders = encoder.get().encode(chunk["text"])
-            yield _Encoded(chunk["doc_id"], np.diff(borders), ids.astype(np.min_scalar_type(encoder.get().max_id)))
+            yield _Encoded(chunk["doc_id"], np.diff(borders), ids.astype(encoder.get().id_type))
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_no = TaskContext.get().partitionId() << 32

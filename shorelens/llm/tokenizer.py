@@ -3,8 +3,8 @@
 import json
 import os
 import re
-from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,14 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shorelens.llm.batches import PerWorker, as_bytes, bounded_slices
+from shorelens.llm.batches import PerWorker, as_bytes, borders_of, bounded_slices, cut_bytes, flat_bytes
+from shorelens.llm.memo import Memo
 
 TOKEN_ID = np.dtype("<u4")
 
-# The memory in which one worker remembers encoded words, enough for about 800,000.
-MEMO_BYTES = 32 << 20
-_MEMO = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
-_MAX_MEMO_CHUNKS = 64
+# The memory in which one worker remembers encoded words, enough for about a million.
+MEMO_BYTES = 48 << 20
 _BYTES_PER_CALL = 4096
 
 # The split rule of the word-end vocabularies. Like the byte-level rule, it never looks back.
@@ -33,7 +32,8 @@ class Encoder:
     """Encodes texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does, then appends `end_id`.
 
     Where the vocabulary's rules allow it, texts are cut at places that no token can span, and only new pieces go to
-    the library. Natural text repeats its words so often that this is several times faster.
+    the library. Natural text repeats its words so often that this is several times faster. `id_type` is the
+    narrowest integer type that holds every id.
     """
 
     def __init__(self, definition: str, end_id: int | None = None):
@@ -42,44 +42,43 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self._may_cut = _encodes_word_by_word(json.loads(definition))
-        self._memo = _MEMO.empty_table()
-        self.max_id = max(*self._tokenizer.get_vocab().values(), end_id or 0)
+        self._memo = Memo(self._encode_anew, MEMO_BYTES)
+        self.id_type = np.min_scalar_type(max(*self._tokenizer.get_vocab().values(), end_id or 0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `texts` in one array, and the borders between the texts."""
-        content, text_borders = _flat(texts)
+        content, text_borders = flat_bytes(texts)
         is_cut = _safe_cuts(content) if self._may_cut else np.zeros(len(content) + 1, bool)
         is_cut[text_borders] = True
         cuts = np.flatnonzero(is_cut)
 
-        pieces = _cut(content, cuts).dictionary_encode()
-        id_bytes, piece_borders = _flat(self._recall(pieces.dictionary).take(pieces.indices))
-        ids = id_bytes.view(TOKEN_ID)
-        borders = piece_borders[np.searchsorted(cuts, text_borders)] // TOKEN_ID.itemsize
+        pieces = cut_bytes(content, cuts).dictionary_encode()
+        id_bytes, piece_borders = flat_bytes(self._memo(pieces.dictionary).take(pieces.indices))
+        ids = id_bytes.view(self.id_type).astype(TOKEN_ID)
+        borders = piece_borders[np.searchsorted(cuts, text_borders)] // self.id_type.itemsize
         if self._end_id is None:
             return ids, borders
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
-    def _recall(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as bytes. A table holds them in a quarter of a dictionary's memory."""
-        if self._memo.nbytes > MEMO_BYTES:
-            # The words that came first are mostly the frequent ones.
-            self._memo = self._memo.take(np.arange(len(self._memo) // 2))
-        elif self._memo["piece"].num_chunks > _MAX_MEMO_CHUNKS:
-            self._memo = self._memo.combine_chunks()
-        known = self._memo.filter(pc.is_in(self._memo["piece"], pieces))
-        unknown = pieces.filter(pc.invert(pc.is_in(pieces, known["piece"])))
-        new = pa.Table.from_batches(self._encode_anew(unknown), _MEMO).combine_chunks()
-        self._memo, both = pa.concat_tables([self._memo, new]), pa.concat_tables([known, new])
-        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
-
-    def _encode_anew(self, pieces: pa.Array) -> Iterator[pa.RecordBatch]:
-        for part in bounded_slices(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
-            words = [piece.decode(errors="replace") for piece in as_bytes(pieces[part])]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            borders = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-            ids = _cut(np.array(encoding.ids, TOKEN_ID), borders * TOKEN_ID.itemsize)
-            yield pa.record_batch([pieces[part], ids], schema=_MEMO)
+    def _encode_anew(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids, as bytes. Pieces are joined where that is safe, since every input has a fixed cost."""
+        joins = _joinable(pieces) & self._may_cut
+        joined, apart = np.flatnonzero(joins), np.flatnonzero(~joins)
+        results = []
+        for chosen, encode in ((pieces.take(joined), self._encode_joined), (pieces.take(apart), self._encode_apart)):
+            for part in bounded_slices(pc.binary_length(chosen).to_numpy(), _BYTES_PER_CALL):
+                ids, borders = encode([piece.decode(errors="replace") for piece in as_bytes(chosen[part])])
+                results.append(cut_bytes(np.array(ids, self.id_type), borders * self.id_type.itemsize))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate([joined, apart])))
+
+    def _encode_joined(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        return encoding.ids, np.searchsorted(starts, borders_of(list(map(len, words))))
+
+    def _encode_apart(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
 
 
 def load_encoder(
@@ -134,14 +133,9 @@ def _safe_cuts(content: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a binary array, and the borders between its values."""
-    values = values.cast(pa.large_binary())
-    _, offsets, content = values.buffers()
-    borders = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
-
-
-def _cut(content: np.ndarray, borders: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+def _joinable(pieces: pa.Array) -> np.ndarray:
+    """Marks the pieces that have a safe cut between them in whatever order they are joined."""
+    space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
+    content, borders = flat_bytes(pc.binary_join_element_wise(pieces, space, nothing))
+    opens_word = np.isin(content[borders[:-1]], list(b" \n"))
+    return opens_word & _safe_cuts(content)[borders[1:] - 1]
