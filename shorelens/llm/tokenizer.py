@@ -4,7 +4,6 @@ import json
 import os
 import re
 from functools import partial
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +23,10 @@ _BYTES_PER_CALL = 4096
 
 # The split rule of the word-end vocabularies. Like the byte-level rule, it never looks back.
 _WORD_RULE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_BY_WORD_RULE = {"type": "Split", "pattern": {"Regex": _WORD_RULE}, "behavior": "Removed", "invert": True}
+# One white space, then characters that keep their UTF-8 length under NFC and lower-casing: ASCII, Latin-1 letters,
+# small Greek, Cyrillic and CJK. However such pieces are joined, there is a safe cut between them.
+_PLAIN_PIECE = r"\A[ \n][!-~À-ÿα-ωЀ-џ一-鿿]+\z"
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -41,13 +44,19 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._end_id = end_id
-        self._may_cut = _encodes_word_by_word(json.loads(definition))
         self._memo = Memo(self._encode_anew, MEMO_BYTES)
-        self.id_type = np.min_scalar_type(max(*self._tokenizer.get_vocab().values(), end_id or 0))
+        rules, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self.id_type = np.min_scalar_type(max(*vocabulary.values(), end_id or 0))
+        self._may_cut = _encodes_word_by_word(rules)
+        self._drops_space = _steps(rules, "pre_tokenizer")[:1] == [_BY_WORD_RULE]
+        self._may_fold = self._may_cut and self._drops_space and _ignores_capitals(rules)
+        self._token_bytes = _token_bytes(rules["model"], vocabulary) if self._may_cut else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `texts` in one array, and the borders between the texts."""
         content, text_borders = flat_bytes(texts)
+        if self._may_fold:
+            content = _folded(content)
         is_cut = _safe_cuts(content) if self._may_cut else np.zeros(len(content) + 1, bool)
         is_cut[text_borders] = True
         cuts = np.flatnonzero(is_cut)
@@ -62,23 +71,30 @@ class Encoder:
 
     def _encode_anew(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids, as bytes. Pieces are joined where that is safe, since every input has a fixed cost."""
-        joins = _joinable(pieces) & self._may_cut
+        is_plain = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_PIECE)
+        joins = is_plain.to_numpy(zero_copy_only=False) & (self._token_bytes is not None)
         joined, apart = np.flatnonzero(joins), np.flatnonzero(~joins)
         results = []
         for chosen, encode in ((pieces.take(joined), self._encode_joined), (pieces.take(apart), self._encode_apart)):
             for part in bounded_slices(pc.binary_length(chosen).to_numpy(), _BYTES_PER_CALL):
-                ids, borders = encode([piece.decode(errors="replace") for piece in as_bytes(chosen[part])])
-                results.append(cut_bytes(np.array(ids, self.id_type), borders * self.id_type.itemsize))
-        return pa.concat_arrays(results).take(np.argsort(np.concatenate([joined, apart])))
-
-    def _encode_joined(self, words: list[str]) -> tuple[list[int], np.ndarray]:
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
-        return encoding.ids, np.searchsorted(starts, borders_of(list(map(len, words))))
-
-    def _encode_apart(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+                ids, borders = encode(chosen[part])
+                results.append(cut_bytes(ids, borders * self.id_type.itemsize))
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate([joined, apart]), kind="stable"))
+
+    def _encode_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode plain pieces as one text, and find their borders by the bytes that the tokens stand for."""
+        content, borders = flat_bytes(pieces)
+        (encoding,) = self._tokenizer.encode_batch_fast([content.tobytes().decode()], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        covered, wanted = borders_of(self._token_bytes[ids]), borders - self._drops_space * np.arange(len(borders))
+        # A vocabulary may lack some characters, and then leaves them out.
+        return (ids, np.searchsorted(covered, wanted)) if covered[-1] == wanted[-1] else self._encode_apart(pieces)
+
+    def _encode_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = [piece.decode(errors="replace") for piece in as_bytes(pieces)]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
+        borders = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
+        return np.array(encoding.ids, self.id_type), borders
 
 
 def load_encoder(
@@ -92,25 +108,25 @@ def load_encoder(
     return PerWorker(spark, partial(Encoder, path.read_text(encoding="utf-8"), end_id))
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether every step of a tokenizer is one of those known to act alike on a text and on its `_safe_cuts`."""
+def _steps(definition: dict, stage: str) -> list[dict]:
+    step = definition.get(stage)
+    return step.get("normalizers", step.get("pretokenizers", [step])) if step else []
 
-    def steps(name: str, members: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(members, [step]) if step else []
 
+def _encodes_word_by_word(definition: dict) -> bool:
+    """Whether every step of a tokenizer is one of those known to act alike on a text and on its `_safe_cuts`."""
     local_normalizers = [
         {"type": "NFC"},
         {"type": "Lowercase"},
         {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     ]
-    by_word_rule = {"type": "Split", "pattern": {"Regex": _WORD_RULE}, "behavior": "Removed", "invert": True}
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    splitters = _steps(definition, "pre_tokenizer")
     return (
-        all(step in local_normalizers for step in steps("normalizer", "normalizers"))
-        and all(step == by_word_rule or step["type"] == "ByteLevel" for step in splitters)
+        all(step in local_normalizers for step in _steps(definition, "normalizer"))
+        and all(step == _BY_WORD_RULE or step["type"] == "ByteLevel" for step in splitters)
+        and sum(step["type"] == "ByteLevel" for step in splitters) <= 1
         and not any(step.get("add_prefix_space") for step in splitters)
-        and any(step == by_word_rule or step.get("use_regex", True) for step in splitters[:1])
+        and any(step == _BY_WORD_RULE or step.get("use_regex", True) for step in splitters[:1])
         and not definition["model"].get("dropout")
         and not any(
             re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"] or token["single_word"]
@@ -119,6 +135,21 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
+def _ignores_capitals(definition: dict) -> bool:
+    """Whether the case of a word's first letter never changes an id."""
+    opens_with_letter = (token["content"][:1].isalpha() for token in definition.get("added_tokens", []))
+    return {"type": "Lowercase"} in _steps(definition, "normalizer") and not any(opens_with_letter)
+
+
+def _token_bytes(model: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """For each id, at most the bytes of text that it stands for; None if the tokens' spelling does not tell."""
+    if model["type"] != "BPE" or any(map(model.get, ("unk_token", "continuing_subword_prefix", "byte_fallback"))):
+        return None
+    suffix, lengths = model.get("end_of_word_suffix") or "", np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = [len(token.removesuffix(suffix)) for token in vocabulary]
+    return lengths
+
+
 def _safe_cuts(content: np.ndarray) -> np.ndarray:
     """Marks a space or line feed that follows no white space, and a full stop or comma that follows A to Z."""
     is_cut = np.zeros(len(content) + 1, bool)
@@ -133,9 +164,11 @@ def _safe_cuts(content: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def _joinable(pieces: pa.Array) -> np.ndarray:
-    """Marks the pieces that have a safe cut between them in whatever order they are joined."""
-    space, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
-    content, borders = flat_bytes(pc.binary_join_element_wise(pieces, space, nothing))
-    opens_word = np.isin(content[borders[:-1]], list(b" \n"))
-    return opens_word & _safe_cuts(content)[borders[1:] - 1]
+def _folded(content: np.ndarray) -> np.ndarray:
+    """Line feeds as spaces and A to Z in lower case after them, so that a word is remembered in one form only."""
+    content = content.copy()
+    content[content == ord("\n")] = ord(" ")
+    capitals = np.flatnonzero(content[1:-1] - np.uint8(ord("A")) < 26) + 1
+    # Combining marks start at the byte 0xCC, and some compose with only one case of a letter.
+    content[capitals[(content[capitals - 1] == ord(" ")) & (content[capitals + 1] < 0xCC)]] |= np.uint8(0x20)
+    return content
