@@ -48,7 +48,7 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
     """
     texts = docs.select("lang", whole_text()).where("lang IS NOT NULL AND text <> ''")
     # Rounded shares have few distinct values, which keeps the exact median's state small.
-    medians = [F.median(F.expr(f"round(classes[{at}] / length(text), 3)")) for at in range(len(CHARACTER_CLASSES))]
+    medians = [F.median(F.expr(f"round(classes[{at}] / n_chars, 3)")) for at in range(len(CHARACTER_CLASSES))]
     characters = (
         _with_classes(texts)
         .groupBy("lang")
@@ -117,7 +117,7 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
     def too_far(distance: str, size: Column, least: int, limit: float, noise: float) -> Column:
         return (size >= least) & (F.col(distance) ** 2 > limit**2 + F.try_divide(F.lit(noise), size))
 
-    n_words, n_chars = F.col("n_words"), F.length("text")
+    n_words, n_chars = F.col("n_words"), F.col("n_chars")
     too_short = n_words < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     odd_chars = too_far("char_distance", n_chars, rules.min_chars_compared, rules.max_char_distance, rules.char_noise)
@@ -126,8 +126,11 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
     return with_steps(
         _with_measures(_with_classes(look_up(rows, references, "lang", how="left"))),
         found=f"regexp_extract_all(concat(' ', lower(spaced), ' '), {pattern}, 1)",
-        word_counts="""array_append(
-            transform(common, word -> bigint(size(found) - size(array_remove(found, word)))), n_words - size(found))""",
+        # Cutting a word out of one string counts it much faster than comparing it with each element of an array.
+        listed="concat('<', array_join(found, '><'), '>')",
+        word_counts="""array_append(transform(common, word ->
+            (octet_length(listed) - octet_length(replace(listed, concat('<', word, '>')))) DIV (octet_length(word) + 2)
+        ), n_words - size(found))""",
         char_distance=jensen_shannon_distance(F.col("classes"), F.col("char_shares")),
         word_distance=jensen_shannon_distance(F.col("word_counts"), F.col("word_shares")),
         reason=F.when(too_short, "too_short")
@@ -138,18 +141,23 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
 
 
 def _with_measures(rows: DataFrame) -> DataFrame:
-    window = ", ".join(f"hashes[at + {shift}]" for shift in range(WINDOW_WORDS))
+    def followed(first: str, second: str, gap: int) -> str:
+        """Hashes of runs of `gap` words and the runs right after them. Shifting keeps the order of the words."""
+        return f"zip_with({first}, slice({second}, {gap + 1}, size({second})), (a, b) -> a ^ shiftleft(b, {gap}))"
+
+    # Spark interprets a whole step if it holds a lambda, so the set and the sort have steps of their own.
     steps = with_steps(
         rows,
         words="array_remove(split(spaced, ' '), '')",
-        # As a lambda's variable, the words' hashes are not unpacked from the row again for every window.
-        windows=f"""if(size(words) < {WINDOW_WORDS}, array(), transform(
-            array(transform(words, word -> xxhash64(binary(word)))),
-            hashes -> transform(sequence(0, size(words) - {WINDOW_WORDS}), at -> xxhash64({window})))[0])""",
         n_words="bigint(size(words))",
+        hashes="transform(words, word -> xxhash64(binary(word)))",
+        twos=followed("hashes", "hashes", 1),
+        fives=followed(followed("twos", "twos", 2), "hashes", 4),
+        windows=f"slice(fives, 1, greatest(size(fives) - {WINDOW_WORDS - 1}, 0))",
         # Most texts repeat no window, and a set shows that sooner than a sort.
-        by_hash="""if(size(array_distinct(windows)) = size(windows), array(),
-            sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at))))""",
+        repeats="size(array_distinct(windows)) < size(windows)",
+        numbered="if(repeats, transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at)), array())",
+        by_hash="sort_array(numbered)",
         repeated="""sort_array(
             filter(by_hash, (one, i) -> one.hash IN (get(by_hash, i - 1).hash, get(by_hash, i + 1).hash)).at)""",
         lines=r"filter(split(text, '\n'), line -> line RLIKE r'\S')",
@@ -158,7 +166,7 @@ def _with_measures(rows: DataFrame) -> DataFrame:
     return steps.select(
         *rows.columns,
         "n_words",
-        F.expr("bigint(length(text) - classes[1]) AS word_chars"),
+        F.expr("bigint(n_chars - classes[1]) AS word_chars"),
         F.expr("bigint(length(regexp_replace(others, '[^#*$%&|<>]+', ''))) AS n_symbols"),
         F.expr("bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"),
         total(newly_covered).alias("n_repeat_words"),
@@ -166,7 +174,7 @@ def _with_measures(rows: DataFrame) -> DataFrame:
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add `classes`, the text's counts of `CHARACTER_CLASSES`, with the `spaced` text and its last class, `others`.
+    """Add `classes`, the counts of `CHARACTER_CLASSES`, with `n_chars`, the `spaced` text and its `others`.
 
     Class after class is cut out, the largest first, so little is left to read. Letters without case count as small.
     """
@@ -178,7 +186,8 @@ def _with_classes(rows: DataFrame) -> DataFrame:
         signs=r"regexp_replace(no_letters, r'\p{N}+', '')",
         others=r"regexp_replace(signs, r'[.,\p{P}&&[^!#%&*/@\\_]]+', '')",
         n_spaces="octet_length(spaced) - octet_length(replace(spaced, ' ', ''))",
+        n_chars="length(text)",
         classes="""array(
-            length(text) - length(rest) - n_spaces, n_spaces, length(rest) - length(no_letters),
+            n_chars - length(rest) - n_spaces, n_spaces, length(rest) - length(no_letters),
             length(no_letters) - length(signs), length(signs) - length(others), length(others))""",
     ).drop("rest", "no_letters", "signs", "n_spaces")

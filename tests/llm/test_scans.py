@@ -55,6 +55,20 @@ def test_quality_measures(spark, corpus_dir, capsys):
     assert_native(verdicts, capsys)
 
 
+def test_a_repeated_window_has_five_equal_words_in_the_same_order(spark):
+    repeated_words = {
+        "a a a a a": 0,
+        "a a a a a a": 6,
+        "a b c d x a b c d y": 0,
+        "a b c d e x e d c b a x a c b d e": 0,
+        "a b c d e x a b c d e": 10,
+        "a b a b a b a": 7,
+    }
+    docs = documents(spark, list(repeated_words))
+    verdicts = sorted(judge_quality(docs, language_references(docs)).select("doc_id", "n_repeat_words").collect())
+    assert [row.n_repeat_words for row in verdicts] == list(repeated_words.values())
+
+
 def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     words, five = prose(99, 200).split(), "b c d e f"
     reasons = {
