@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filtering, scanning, scoring, tokenising and packing.
 
-Every operator takes a DataFrame with `doc_id` and `text`. Unless its docstring says otherwise:
+`vector_codes` and `whitening` take a DataFrame with `vec_id` and `embedding`. Every other operator takes one with
+`doc_id` and `text`, and unless its docstring says otherwise:
 
 - A null text counts as empty, and a text of any length is read whole.
 - `doc_id` is only carried along, so it may be null or repeated. Repeated rows give repeated results.

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of `documents`, `benchmark` and `labels` tables."""
+"""Ready-made queries over a folder of `documents`, `benchmark`, `labels` and `embeddings` tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,21 @@ from shorelens.llm.near_duplicates import near_duplicate_groups
 from shorelens.llm.packing import pack, pieces_of
 from shorelens.llm.quality import judge_quality, language_references
 from shorelens.llm.secret_scan import RULES, find_secrets, labelled_samples, train_randomness_model
+from shorelens.llm.sentence_pieces import load_piece_model, round_trip
 from shorelens.llm.token_counts import length_histogram, with_suffix_sums
 from shorelens.llm.token_store import read_token_store, write_token_store
 from shorelens.llm.tokenizer import load_encoder
 from shorelens.llm.toxicity import train_toxicity_model
+from shorelens.llm.vector_codes import compress_vectors, with_label_error
+from shorelens.llm.vectors import Grid
+from shorelens.llm.whitening import fit_whitening
 from shorelens.session import work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
+WHITENED_COMPONENTS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -110,3 +116,46 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out), work_folder(spark, "language-model"))
     scores = model.score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code in hexadecimal, with its squared error and that of all vectors of its label."""
+    codebooks, codes = compress_vectors(read_table(spark, data_dir, "embeddings"), carried=["vec_id", "label"])
+    return with_label_error(codes).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.digest()}' AS codebooks_sha256"
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of them and of the text that they decode to."""
+    return round_trip(read_table(spark, data_dir, "documents"), load_piece_model(spark, PIECE_MODEL)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each leading component, null where a component has no variance.
+
+    `deviation` outgrows 64 bits at some millions of vectors and is then null; `wide_deviation` always holds it.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, WHITENED_COMPONENTS, Grid(offset=100_000))
+    numbers = F.lit(list(range(1, min(WHITENED_COMPONENTS, len(model.sums)) + 1))).cast("array<int>")
+    place = F.col("component") - 1
+    return (
+        model.whiten(embeddings)
+        .withColumn("component", F.explode(numbers))
+        .select(
+            "vec_id",
+            "component",
+            F.lit(model.n).cast("long").alias("n"),
+            F.col("deviation").try_cast("long").alias("deviation"),
+            F.get("whitened", place).alias("whitened"),
+            F.coalesce(F.get(F.lit(model.explained), place), F.lit(0.0)).alias("explained"),
+            F.lit(model.identity_error(embeddings)).alias("identity_error"),
+            F.col("deviation").alias("wide_deviation"),
+        )
+    )

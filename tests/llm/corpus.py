@@ -20,11 +20,13 @@ SCHEMAS = {
     ),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
 }
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING = """
     words identity fingerprint component secrets matches reason kept count size first start length offset ids score
     scores scan toxic weight fold mask found classes common leaks item_id aside_0 n_words a.b back`tick
+    code error label_error _label carried vector cell total n deviation whitened new both decoded
 """.split()
 
 _FUNCTION_WORDS = "the of and to in a is that it was for on with as by this".split()

@@ -71,6 +71,9 @@ def test_masking_changes_only_secrets_and_lengths(spark, odd_dir):
         queries.toxicity_scores,
         queries.token_length_histogram,
         queries.language_model_scores,
+        queries.vector_codes,
+        queries.piece_round_trip,
+        queries.whitened_embeddings,
     ],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
