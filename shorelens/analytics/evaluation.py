@@ -60,7 +60,10 @@ def rollout_impact(events: DataFrame, files: DataFrame, current: Model, candidat
 
     A label is null where a model gives no prediction. Photos are decoded once, where they are stored, for both models.
     """
-    scored = with_picture(files).withColumns({"scores": picture_scores(current), "others": picture_scores(candidate)})
+    scored = with_picture(files, current.preprocessing).withColumn("scores", picture_scores(current))
+    if candidate.preprocessing.size != current.preprocessing.size:
+        scored = with_picture(scored, candidate.preprocessing)
+    scored = scored.withColumn("others", picture_scores(candidate))
     first = with_prediction(scored, current.labels).selectExpr("path", "label AS current_label", "others AS scores")
     labels = with_prediction(first, candidate.labels).selectExpr("path", "current_label", "label AS candidate_label")
     traffic = events.groupBy(F.expr("source_file AS path")).count()

@@ -17,25 +17,40 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PICTURE = "struct<height: int, width: int, source_channels: int, pixels: binary>"
+# What fits a Spark row beside a few small columns.
+MAX_VALUE_BYTES = (2 << 30) - (1 << 20)
 
-_FUNCTION = "shorelens_decode_jpeg"
+_MAX_HEIGHT = 0xFFFF
 _SOURCE = "JpegDecoder.java"
-_CLASS = "shorelens.JpegDecoder"
+_CLASSES = {
+    "shorelens_decode_jpeg": "shorelens.JpegDecoder$Rows",
+    "shorelens_thinly_decode_jpeg": "shorelens.JpegDecoder$ForResize",
+}
 # Session settings are copied together with session functions, as when a stream starts.
 _REGISTERED = "shorelens.jpeg.registered"
 _registering = threading.Lock()
 
 
-def decode_jpeg(spark: SparkSession, content: str) -> Column:
+def decode_jpeg(spark: SparkSession, content: str, max_bytes: int = MAX_VALUE_BYTES) -> Column:
     """The `PICTURE` in a whole JPEG file, or null for anything else.
 
-    Pixels run row by row from the top left, as three bytes each (R, G, B); a grey file gives three equal ones.
+    Pixels run row by row from the top left, as three bytes each (R, G, B); a grey file gives three equal ones. Where
+    they would exceed `max_bytes` they are null, and `decode_rows` gives them part by part.
+
+    A progressive file can only be decoded all at once. One whose coefficients take over 2 GiB, which needs at least
+    268 million pixels, counts as undecodable, so that no upload can bring an executor down.
     """
-    with _registering:
-        if spark.conf.get(_REGISTERED, None) is None:
-            _register(spark)
-            spark.conf.set(_REGISTERED, "true")
-    return F.expr(f"{_FUNCTION}({content})")
+    return _call(spark, f"shorelens_decode_jpeg({content}, 0, {_MAX_HEIGHT}, {min(max_bytes, MAX_VALUE_BYTES)})")
+
+
+def decode_rows(spark: SparkSession, content: str, top: str, bottom: str) -> Column:
+    """Like `decode_jpeg`, with the pixels of the rows from `top` up to `bottom`. What lies below them is not read."""
+    return _call(spark, f"shorelens_decode_jpeg({content}, int({top}), int({bottom}), {MAX_VALUE_BYTES})")
+
+
+def decode_for_resize(spark: SparkSession, content: str, height: int, width: int) -> Column:
+    """Like `decode_jpeg`, with only the pixels that a resize to that size reads; see `tensors.kept_indexes`."""
+    return _call(spark, f"shorelens_thinly_decode_jpeg({content}, {height}, {width})")
 
 
 def build_jar(spark: SparkSession) -> Path:
@@ -65,11 +80,20 @@ def build_jar(spark: SparkSession) -> Path:
     return jar
 
 
+def _call(spark: SparkSession, call: str) -> Column:
+    with _registering:
+        if spark.conf.get(_REGISTERED, None) is None:
+            _register(spark)
+            spark.conf.set(_REGISTERED, "true")
+    return F.expr(call)
+
+
 def _register(spark: SparkSession) -> None:
     if _has_compiler(spark):
         spark.sql(f'ADD JAR "{build_jar(spark).as_uri()}"')
     try:
-        spark.udf.registerJavaFunction(_FUNCTION, _CLASS, PICTURE)
+        for function, java_class in _CLASSES.items():
+            spark.udf.registerJavaFunction(function, java_class, PICTURE)
     except AnalysisException as missing:
         raise RuntimeError("Decoding JPEG needs a JDK, or the jar from `shorelens build-jar` in --jars") from missing
 

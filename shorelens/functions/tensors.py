@@ -42,6 +42,10 @@ class Preprocessing:
         if not {np.size(self.mean), np.size(self.scale)} <= {1, 3}:
             raise ValueError(f"{self} needs one or three values each for its mean and its scale")
 
+    @property
+    def size(self) -> tuple[int, int]:
+        return self.height, self.width
+
     @property
     def shape(self) -> tuple[int, ...]:
         return self.height, self.width, 3
@@ -57,11 +61,9 @@ class Preprocessing:
             left, right, weight = sample_points(width, self.width)
             return *((3 * side[:, None] + np.arange(3)).ravel() for side in (left, right)), weight.repeat(3)
 
-        def fill(tensor: np.ndarray, pixels: np.ndarray) -> None:
-            (top, bottom, down), (left, right, across) = points(len(pixels), self.height), columns(pixels.shape[1])
+        def fill(tensor: np.ndarray, size: tuple[int, int], pixels: np.ndarray) -> None:
+            (top, _, down), (left, right, across) = points(size[0], self.height), columns(size[1])
             lines = pixels.reshape(len(pixels), -1)
-            if len(lines) > 2 * self.height:
-                lines, top = lines[np.column_stack([top, bottom]).ravel()], 2 * np.arange(self.height)
             rows = lines.take(left, axis=1).astype(np.float32)
             rows += (lines.take(right, axis=1) - rows) * across
             rows = (rows - mean) / scale
@@ -72,25 +74,37 @@ class Preprocessing:
 
         def convert(pictures: pa.Array) -> np.ndarray:
             tensors = np.empty((len(pictures), *upper.shape), np.float32)
-            for tensor, pixels in zip(tensors, pixel_arrays(pictures)):
-                fill(tensor, pixels)
+            for tensor, (size, pixels) in zip(tensors, kept_pixels(pictures, self.size)):
+                fill(tensor, size, pixels)
             return tensors.reshape(-1, *self.shape)
 
         return convert
 
 
+def kept_indexes(size: int, target: int) -> np.ndarray:
+    """The indexes that are kept for a resize: all of a short axis, and of a long one the two behind each output."""
+    if size <= 2 * target:
+        return np.arange(size)
+    return ((np.arange(target) * size // target)[:, None] + (0, 1)).ravel()
+
+
 def sample_points(size: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each output index of a resize, the two input indexes that it blends and the weight of the second."""
+    """For each output index of a resize, which two of the `kept_indexes` it blends and the weight of the second."""
     low, remainder = np.divmod(np.arange(target) * size, target)
-    return low, np.minimum(low + 1, size - 1), (remainder / target).astype(np.float32)
+    first, second = np.searchsorted(kept_indexes(size, target), [low, np.minimum(low + 1, size - 1)])
+    return first, second, (remainder / target).astype(np.float32)
 
 
-def pixel_arrays(pictures: pa.Array) -> Iterator[np.ndarray]:
-    """Each picture's pixels, of shape (height, width, 3), without copying them."""
+def kept_pixels(pictures: pa.Array, target: tuple[int, int]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each picture's height and width, and its pixels at the `kept_indexes`, of shape (rows, columns, 3)."""
     sizes = zip(pictures.field("height").to_pylist(), pictures.field("width").to_pylist())
     for size, pixels in zip(sizes, pictures.field("pixels")):
         is_list = isinstance(pixels, pa.ListScalar)
-        yield (pixels.values.to_numpy() if is_list else np.frombuffer(pixels.as_buffer(), np.uint8)).reshape(*size, 3)
+        values = pixels.values.to_numpy() if is_list else np.frombuffer(pixels.as_buffer(), np.uint8)
+        rows, columns = min(size[0], 2 * target[0]), min(size[1], 2 * target[1])
+        if len(values) > 3 * rows * columns:
+            values = values.reshape(*size, 3)[np.ix_(*map(kept_indexes, size, target))]
+        yield size, values.reshape(rows, columns, 3)
 
 
 def map_tensors(
@@ -98,8 +112,8 @@ def map_tensors(
 ) -> Column:
     """What a consumer makes of each picture's tensor; null for a null picture.
 
-    A picture is a struct of `height`, `width` and `pixels`, as bytes or as an array. `open_consumer` is called once
-    per task, which is the place to load a model.
+    A picture is a struct of `height`, `width` and `pixels`, as bytes or as an array. They are all of its pixels, or
+    only those that this resize reads. `open_consumer` is called once per task.
     """
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)

@@ -22,7 +22,7 @@ def screen_paths(events: DataFrame, root: str, rejects: SnapshotTable) -> DataFr
 def describe_tensors(files: DataFrame, preprocessing: Preprocessing, rejects: SnapshotTable) -> DataFrame:
     """Make each file's tensor and return its `path` and `channel_ranges`; list undecodable files in `rejects`."""
     ranges = channel_ranges("picture", preprocessing).alias("channel_ranges")
-    described = checkpoint(with_picture(files).select("path", ranges))
+    described = checkpoint(with_picture(files, preprocessing).select("path", ranges))
     rejects.replace(described.where("channel_ranges IS NULL").selectExpr("path", "'undecodable' AS reason"))
     return described.dropna()
 

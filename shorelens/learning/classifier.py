@@ -26,7 +26,7 @@ def train_classifier(examples: DataFrame, name: str, shrinkage: float = 0.3) ->
 
     `shrinkage`, from 0 to 1, pulls the features' covariance towards a sphere, which steadies it on few examples.
     """
-    pictures = with_picture(examples).select("true_label", "picture")
+    pictures = with_picture(examples, CellMeans()).select("true_label", "picture")
     partial_sums = pictures.mapInArrow(_partial_sums, "label string, feature int, n bigint, sums array<double>")
     totals = (
         partial_sums.groupBy("label", "feature")

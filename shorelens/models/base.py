@@ -21,7 +21,7 @@ class Model(Protocol):
     preprocessing: Preprocessing
 
     def load(self) -> Scorer:
-        """Prepare for scoring. Called once per task, on the executor."""
+        """Prepare for scoring. Called once in each of the executors' Python workers, which keeps the result."""
 
 
 def label_table(models: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.functions.tensors import Preprocessing, pixel_arrays, sample_points
+from shorelens.functions.tensors import Preprocessing, kept_pixels, sample_points
 from shorelens.functions.text import lines
 from shorelens.models.base import Scorer, softmax
 from shorelens.schemas import MODEL
@@ -30,21 +30,19 @@ class CellMeans(Preprocessing):
 
     def converter(self) -> Callable[[pa.Array], np.ndarray]:
         @lru_cache
-        def pooling(size: int, target: int) -> tuple[np.ndarray, np.ndarray]:
-            """The indexes that the resize reads on one axis, and their share in each cell."""
+        def pooling(size: int, target: int) -> np.ndarray:
+            """The share of each kept index of one axis in each cell."""
             low, high, weight = sample_points(size, target)
-            cell, shares = np.arange(target) * GRID // target, np.zeros((GRID, size))
+            cell, shares = np.arange(target) * GRID // target, np.zeros((GRID, min(size, 2 * target)))
             np.add.at(shares, (cell, low), 1 - weight)
             np.add.at(shares, (cell, high), weight)
-            read = np.union1d(low, high)
-            return read, (shares[:, read] / shares.sum(axis=1, keepdims=True)).astype(np.float32)
+            return (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
         def convert(pictures: pa.Array) -> np.ndarray:
             means = np.empty((len(pictures), GRID, GRID, 3), np.float32)
-            for cells, pixels in zip(means, pixel_arrays(pictures)):
-                (rows, down), (columns, across) = map(pooling, pixels.shape, (self.height, self.width))
-                bands = down @ pixels.take(rows, axis=0).take(columns, axis=1).reshape(len(rows), -1)
-                cells[:] = across @ bands.reshape(GRID, -1, 3)
+            for cells, (size, pixels) in zip(means, kept_pixels(pictures, self.size)):
+                down, across = map(pooling, size, self.size)
+                cells[:] = across @ (down @ pixels.reshape(len(pixels), -1)).reshape(GRID, -1, 3)
             return ((means - np.float32(self.mean)) / np.float32(self.scale)).reshape(-1, N_FEATURES)
 
         return convert

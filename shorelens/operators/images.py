@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.functions.jpeg import decode_jpeg
+from shorelens.functions.jpeg import decode_for_resize, decode_jpeg, decode_rows
 from shorelens.functions.once import computed_once
 from shorelens.functions.paths import is_below, resolve_path
 from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors, whole_tensor
@@ -33,9 +33,27 @@ def check_paths(events: DataFrame, root: str) -> DataFrame:
     return resolved.withColumn("allowed", is_below("resolved_path", root))
 
 
-def with_picture(files: DataFrame) -> DataFrame:
-    """Add `picture`, the decoded `content`, which is null unless that is a whole JPEG."""
-    return files.withColumn("picture", decode_jpeg(files.sparkSession, "content"))
+def with_picture(files: DataFrame, only_for: Preprocessing | None = None) -> DataFrame:
+    """Add `picture`, the decoded `content`, which is null unless that is a whole JPEG.
+
+    With `only_for`, it holds just the pixels that this preprocessing reads. Its tensor is the same, and a photo of any
+    size then takes no more memory than that tensor.
+    """
+    spark = files.sparkSession
+    picture = decode_for_resize(spark, "content", *only_for.size) if only_for else decode_jpeg(spark, "content")
+    return files.withColumn("picture", picture)
+
+
+def picture_strips(files: DataFrame, strip_bytes: int = 256 << 20) -> DataFrame:
+    """All pixels of each decodable file, however large, as rows that hold the `pixels` from the picture's row `top` on.
+
+    A strip holds as many whole rows as fit `strip_bytes`, and at least one. Each costs a pass from the file's start.
+    """
+    spark, step = files.sparkSession, f"greatest({strip_bytes} DIV (3 * picture.width), 1)"
+    checked = files.withColumn("picture", computed_once(decode_jpeg(spark, "content", max_bytes=0)))
+    strips = checked.withColumn("top", F.expr(f"explode(sequence(0, picture.height - 1, int({step})))"))
+    pixels = decode_rows(spark, "content", "top", f"top + {step}")["pixels"].alias("pixels")
+    return strips.select("path", "picture.height", "picture.width", "top", pixels)
 
 
 def sound_frames(frames: DataFrame) -> DataFrame:

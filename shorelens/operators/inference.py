@@ -4,27 +4,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions import scores
 from shorelens.functions.once import computed_once
 from shorelens.functions.tensors import TensorConsumer, as_lists, map_tensors
 from shorelens.models.base import Model
+from shorelens.models.cache import cached_loader
 from shorelens.operators.images import with_picture
 from shorelens.operators.joins import look_up
 
 
 def with_scores(files: DataFrame, model: Model) -> DataFrame:
     """Add the model's `scores` for each file's `content`; they are null if it cannot be decoded."""
-    return with_picture(files).withColumn("scores", picture_scores(model)).drop("picture")
+    return with_picture(files, model.preprocessing).withColumn("scores", picture_scores(model)).drop("picture")
 
 
 def picture_scores(model: Model) -> Column:
     """The model's scores for the decoded `picture`. The job fails unless they are one vector of fractions."""
+    load = cached_loader(SparkSession.active(), model)
 
     def open_model() -> TensorConsumer:
-        score = model.load()
+        score = load()
 
         def consume(tensors: np.ndarray) -> pa.Array:
             vectors = np.asarray(score(tensors), np.float32)

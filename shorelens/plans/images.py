@@ -18,7 +18,7 @@ from shorelens.storage.tables import SnapshotTable
 
 
 def decode_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored file as RGB pixels, or as not decodable."""
+    """Every stored file as RGB pixels, or as not decodable. Pixels that fit no Spark value are null."""
     pictures = images.with_picture(Catalog(spark, data_dir).table("image_files"))
     return pictures.selectExpr("path", "picture IS NOT NULL AS decodable", "picture.*")
 

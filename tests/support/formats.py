@@ -195,3 +195,10 @@ def flat_jpeg(height: int, width: int, samples: list[int], adobe_transform: int
             b"\xff\xd9",
         ]
     )
+
+
+def damaged_giant(side: int, samples: list[int]) -> bytes:
+    """Made-up damage: a megabyte of sound data under a header that claims a larger square."""
+    photo = flat_jpeg(16_000, 16_000 // len(samples), samples)
+    size_at = photo.index(b"\xff\xc0") + 5
+    return photo[:size_at] + 2 * side.to_bytes(2) + photo[size_at + 4 :]

@@ -1,5 +1,6 @@
 import base64
 import json
+import uuid
 from collections import Counter, defaultdict
 from hashlib import sha256
 
@@ -21,6 +22,7 @@ from shorelens.streaming.system import CoastWatch
 from tests.support import expected
 from tests.support.crashes import crash_before_commit
 from tests.support.expected import DECODER_TOLERANCE, pick
+from tests.support.formats import damaged_giant
 from tests.support.rows import add_to_table, assert_same_rows, read_table, rows_of
 
 
@@ -61,28 +63,45 @@ def test_a_strict_backfill_fails_before_it_writes(spark, catalog, tmp_path):
 
 
 def test_each_named_photo_is_scored_once(spark, catalog, awkward_dir, tmp_path):
-    scored = spark.sparkContext.accumulator(0)
+    def score(tensors: np.ndarray) -> np.ndarray:
+        (tmp_path / f"{uuid.uuid4().hex}.scored").write_text(str(len(tensors)))
+        return np.ones((len(tensors), 1))
+
+    def n_scored() -> int:
+        return sum(int(file.read_text()) for file in tmp_path.glob("*.scored"))
 
     class CountingModel:
         labels, preprocessing = ("kayak",), Preprocessing(4, 4)
 
         def load(self):
-            return lambda tensors: scored.add(len(tensors)) or np.ones((len(tensors), 1))
+            return score
 
     job = Backfill(spark, str(tmp_path))
     job.run(catalog.table("camera_events"), Detector(catalog.images(), CountingModel(), watch_list=["kayak"]))
     named = {event["source_file"] for event in read_table(awkward_dir, "camera_events")}
-    assert scored.value == len(named & expected.pictures(awkward_dir).keys())
+    assert n_scored() == len(named & expected.pictures(awkward_dir).keys())
     assert job.tracking.read().isEmpty() and not job.alerts.read().isEmpty()
 
-    once, events = scored.value, catalog.stream("camera_events", max_batch_bytes=1)
+    once, events = n_scored(), catalog.stream("camera_events", max_batch_bytes=1)
     detector = Detector(catalog.images(), CountingModel(), watch_list=["kayak"])
     streamed = DetectionJob(events, detector, f"{tmp_path}/job", remember_verdicts=True, carried="event_id long").run()
-    assert len(streamed.alerts.batch_ids()) == 3 and scored.value == 2 * once
+    assert len(streamed.alerts.batch_ids()) == 3 and n_scored() == 2 * once
     kept = ("event_id", "photo_message")
     assert_same_rows(streamed.alerts.read().select(*kept), rows_of(job.alerts.read().select(*kept)))
 
 
+def test_a_large_damaged_photo_is_rejected_and_the_stream_goes_on(spark, catalog, awkward_dir, tmp_path):
+    sound = next(path for path in expected.photos(awkward_dir) if expected.verdict(awkward_dir, path)[0] == "tracked")
+    photos, live = [damaged_giant(30_000, [77] * 3), expected.photos(awkward_dir)[sound]], Catalog(spark, str(tmp_path))
+    for number, content in enumerate(photos):
+        add_to_table(tmp_path, "image_files", [{"path": str(number), "content": content}])
+        add_to_table(tmp_path, "camera_events", [{"event_id": number, "source_file": str(number)}])
+    events, detector = live.stream("camera_events", max_batch_bytes=1), Detector(live.images(), catalog.model())
+    job = DetectionJob(events, detector, f"{tmp_path}/job", carried="event_id long").run()
+    assert job.rejects.read().select("event_id", "reason").collect() == [(0, "undecodable")]
+    assert job.tracking.read().select("event_id").collect() == [(1,)]
+
+
 def test_streamed_messages_take_one_route_each(spark, data_dir):
     result, wanted = detection.detection_job(spark, data_dir), []
     for message in expected.decoded_messages(data_dir):

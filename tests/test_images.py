@@ -1,8 +1,12 @@
+import os
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pytest
 
+from shorelens.functions.jpeg import decode_rows
 from shorelens.functions.tensors import Preprocessing
 from shorelens.jobs.photo_store import PredictionTable, describe_tensors, screen_paths
 from shorelens.models.onnx import OnnxModel
@@ -14,7 +18,7 @@ from shorelens.sources.catalog import Catalog
 from shorelens.storage.tables import SnapshotTable
 from tests.support import expected, networks
 from tests.support.expected import DECODER_TOLERANCE
-from tests.support.formats import flat_jpeg, jpeg_file, resized
+from tests.support.formats import damaged_giant, flat_jpeg, jpeg_file, resized
 from tests.support.rows import assert_same_rows, read_table, rows_of
 
 
@@ -51,14 +55,49 @@ def test_four_channel_files_decode(spark):
         assert picture["source_channels"] == 3 and abs(pixels_of(picture) - (204, 102, 0)).max() <= 1
 
 
-def test_a_photo_of_over_134_million_pixels_decodes_and_one_too_large_to_hold_fails_loudly(spark):
-    def size_of(side: int) -> tuple:
-        files = spark.createDataFrame([(flat_jpeg(side, side, [77]),)], "content binary")
-        return tuple(images.with_picture(files).select("picture.height", "picture.width").first())
+def one_file(spark, content: bytes):
+    return spark.createDataFrame([("photo", content)], "path string, content binary")
 
-    assert size_of(11_600) == (11_600, 11_600)
-    with pytest.raises(Exception, match="exceeds the 2 GiB"):
-        size_of(27_000)
+
+@pytest.mark.parametrize(("side", "has_pixels"), [(11_600, True), (27_000, False)])
+def test_a_giant_photo_decodes_and_lacks_its_pixels_only_if_no_value_holds_them(spark, side, has_pixels):
+    decoded = images.with_picture(one_file(spark, flat_jpeg(side, side, [77])))
+    described = decoded.selectExpr("picture.height", "picture.width", "picture.pixels IS NOT NULL")
+    assert described.first() == (side, side, has_pixels)
+
+
+def test_a_photo_larger_than_the_heap_gets_the_prediction_of_its_small_copy(spark, tiny_dir):
+    files = one_file(spark, flat_jpeg(27_000, 27_000, [77])).union(one_file(spark, flat_jpeg(8, 8, [77])))
+    giant, small = inference.classify(files, Catalog(spark, tiny_dir).model()).drop("content").collect()
+    assert giant.label_id == small.label_id is not None and giant.probability == pytest.approx(small.probability, 1e-4)
+
+
+def test_rows_come_even_from_a_photo_that_the_codec_does_not_convert(spark):
+    files = one_file(spark, flat_jpeg(46_400, 46_400, [104, 213, 54]))
+    pixels = files.select(decode_rows(spark, "content", "20", "22")["pixels"]).first()[0]
+    assert pixels == decode(spark, [flat_jpeg(1, 1, [104, 213, 54])])[0]["pixels"] * 2 * 46_400
+
+
+@pytest.mark.parametrize("size", [(5, 7), (30, 9), (22, 35), (64, 64)])
+def test_decoding_only_what_a_resize_reads_gives_the_same_tensor(spark, size):
+    noise, preprocessing = np.random.default_rng(0).integers(0, 256, (45, 70, 3)), Preprocessing(*size)
+    contents = [jpeg_file(spark, noise), jpeg_file(spark, noise, progressive=True), jpeg_file(spark, noise[..., 0])]
+    contents.append(flat_jpeg(45, 70, [0, 127, 255, 51]))
+    files = spark.createDataFrame([(content,) for content in contents], "content binary")
+    thin, whole = (
+        rows_of(images.with_tensor(images.with_picture(files, only_for), preprocessing))
+        for only_for in (preprocessing, None)
+    )
+    for one, other in zip(thin, whole, strict=True):
+        assert one["tensor"] == other["tensor"] and len(one["picture"]["pixels"]) <= 4 * len(one["tensor"])
+        assert abs(one["tensor"] - (resized(pixels_of(other["picture"]), *size) - 117).ravel()).max() < 1e-3
+
+
+@pytest.mark.parametrize(("strip_bytes", "n_strips"), [(1, 45), (2200, 5), (10**6, 1)])
+def test_strips_add_up_to_the_whole_picture(spark, strip_bytes, n_strips):
+    photo = jpeg_file(spark, np.random.default_rng(0).integers(0, 256, (45, 70, 3)))
+    strips = sorted(images.picture_strips(one_file(spark, photo).union(one_file(spark, b"")), strip_bytes).collect())
+    assert len(strips) == n_strips and b"".join(row.pixels for row in strips) == decode(spark, [photo])[0]["pixels"]
 
 
 def test_each_channel_may_have_its_own_mean_and_scale(spark):
@@ -83,6 +122,8 @@ def test_damaged_files_are_undecodable_and_do_not_affect_the_next(spark):
     damaged = [None, b"", b"text", jpeg_file(spark, np.zeros((8, 8)), kind="png"), photo[:-2], b"\xff\xd8\xff\xd9"]
     damaged += [b"\xff\xd8 no image \xff\xd9", photo[:size_at] + b"\xfd\xe8\xfd\xe8" + photo[size_at + 4 :]]
     damaged.append(jpeg_file(spark, np.arange(64 * 64).reshape(64, 64))[:-200] + b"\xff\xd9")
+    damaged += [damaged_giant(side, samples) for side in (26_000, 30_000) for samples in ([77], [77] * 3, [77] * 4)]
+    damaged.append(damaged[7][:2] + (b"\xff\xfe\xff\xff" + bytes(0xFFFD)) * 80 + damaged[7][2:])
     first, *rest, last = decode(spark, [photo, *damaged, photo])
     assert rest == [None] * len(damaged)
     assert first == last and pixels_of(first)[0, 0].tolist() == [200, 100, 50]
@@ -214,3 +255,20 @@ def test_an_onnx_network_scores_as_numpy_does(spark, tiny_dir, tmp_path, layout,
     for row in rows:
         exact = networks.convolutional_scores(weights, resized(pixels_of(row["picture"])) - 117)
         assert abs(row["scores"] - exact).max() < 1e-4
+
+
+def test_each_worker_loads_a_model_once_over_many_tasks_and_jobs(spark, tiny_dir, tmp_path):
+    class NotingModel:
+        labels, preprocessing = ("kayak",), Preprocessing(4, 4)
+
+        def load(self):
+            (tmp_path / uuid.uuid4().hex).write_text(str(os.getpid()))
+            return lambda tensors: np.ones((len(tensors), 1))
+
+    files = Catalog(spark, tiny_dir).table("image_files").repartition(24)
+    for _ in range(3):
+        inference.with_scores(files, NotingModel()).select("scores").collect()
+        # Other work in between makes the workers drop their broadcasts.
+        files.mapInArrow(lambda batches: batches, files.schema).count()
+    loads = Counter(file.read_text() for file in tmp_path.iterdir())
+    assert set(loads.values()) == {1} and len(loads) < 24
