@@ -25,6 +25,12 @@ def is_refusal(error: Exception) -> bool:
     return isinstance(error, HTTPError) and error.code in about_content
 
 
+def asked_pause(error: Exception) -> int | None:
+    """The seconds for which a service asks to be left alone, if it says."""
+    asked = error.headers.get("Retry-After", "") if isinstance(error, HTTPError) and error.headers else ""
+    return int(asked) if asked.isdigit() else None
+
+
 def post(url: str, body: bytes, headers: Mapping[str, str]) -> bytes:
     """POST `body`. Outages and rate limits are retried with growing pauses; any other refusal is raised at once."""
     request = urllib.request.Request(url, body, dict(headers))
@@ -36,5 +42,4 @@ def post(url: str, body: bytes, headers: Mapping[str, str]) -> bytes:
             is_final = isinstance(error, HTTPError) and error.code < 500 and error.code != HTTPStatus.TOO_MANY_REQUESTS
             if is_final or attempt == ATTEMPTS:
                 raise
-            asked = error.headers.get("Retry-After", "") if isinstance(error, HTTPError) else ""
-            time.sleep(int(asked) if asked.isdigit() else 2**attempt)
+            time.sleep(asked_pause(error) or 2**attempt)

@@ -1,8 +1,12 @@
 """Tracking messages as search documents: typed rows, bulk request files, or requests to a live index."""
 
 import json
-from collections.abc import Iterator, Mapping
+import random
+import time
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from http import HTTPStatus
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +27,9 @@ DOCUMENT = (
 # About 6 MB, a size that bulk endpoints take well.
 DOCUMENTS_PER_REQUEST = 20_000
 
+# A document's id and the lines of its request.
+_Item = tuple[str, bytes]
+
 
 def document_id(index: str = INDEX_NAME) -> Column:
     """`index+partition+offset`: a redelivery replaces its own document, and equal records stay apart."""
@@ -52,13 +59,22 @@ def typed_requests(documents: DataFrame, index: str = INDEX_NAME) -> DataFrame:
     return documents.select("doc_id", _request(index, F.col("doc_id"), fields))
 
 
-def _request(index: str, doc_id: Column, fields: Column) -> Column:
+def delete_requests(documents: DataFrame, index: str = INDEX_NAME) -> DataFrame:
+    """The `doc_id` and the `request` that removes each document."""
+    return documents.select("doc_id", _action("delete", index, F.col("doc_id")).alias("request"))
+
+
+def _action(verb: str, index: str, doc_id: Column) -> Column:
     target = F.struct(F.lit(index).alias("_index"), F.lit(index).alias("_type"), doc_id.alias("_id"))
+    return F.to_json(F.struct(target.alias(verb)))
+
+
+def _request(index: str, doc_id: Column, fields: Column) -> Column:
     document = F.to_json(fields, {"ignoreNullFields": "false"})
     # JSON allows these inside a string, but some readers of lines break at them.
     for separator in "\x85\u2028\u2029":
         document = F.replace(document, F.lit(separator), F.lit(f"\\u{ord(separator):04x}"))
-    return F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), document).alias("request")
+    return F.concat_ws("\n", _action("index", index, doc_id), document).alias("request")
 
 
 def write_bulk_files(requests: DataFrame, path: str) -> str:
@@ -88,30 +104,80 @@ class SearchService:
 
     Create its index first, mapping both names to keywords, `latitudelongitude` to a geo point and `timestamp` to
     a date.
+
+    A call carries at most `max_call_bytes`, or one larger document. Documents that the index is too busy for are posted
+    again by themselves, after a pause that starts at `first_pause` seconds and doubles while none is taken. The job
+    stops after `max_attempts` such calls in a row.
     """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     post: http.Post = http.post
+    max_call_bytes: int = 5 << 20
+    first_pause: float = 0.5
+    max_attempts: int = 10
 
     def load(self, requests: DataFrame) -> DataFrame:
-        """Post `typed_requests` from the executors, and give the `doc_id` and `reason` of each that is refused.
+        """Post requests from the executors, and give the `doc_id` and `reason` of each that is refused.
 
         Posting happens whenever the result is computed. Stable ids make repeats harmless.
         """
 
         def post_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            headers = {"Content-Type": "application/x-ndjson", **self.headers}
-            for batch in batches:
-                body = "".join(f"{request}\n" for request in batch["request"].to_pylist())
-                answer = json.loads(self.post(f"{self.url}/_bulk", body.encode(), headers))
-                results = zip(batch["doc_id"].to_pylist(), (item["index"] for item in answer["items"]), strict=True)
-                failed = {doc_id: result for doc_id, result in results if result["status"] >= 300}
-                # Status 400 refuses one document for good. Anything else is worth a retry.
-                if blocked := [result for result in failed.values() if result["status"] != 400]:
-                    raise OSError(f"The index did not take {len(blocked)} documents, such as {blocked[0]}")
-                if failed:
-                    reasons = [f"refused: {json.dumps(result.get('error'))}" for result in failed.values()]
-                    yield pa.record_batch({"doc_id": list(failed), "reason": reasons})
+            items = (
+                (doc_id, f"{request}\n".encode())
+                for batch in batches
+                for doc_id, request in zip(batch["doc_id"].to_pylist(), batch["request"].to_pylist())
+            )
+            for call in _calls(items, self.max_call_bytes):
+                if refused := self._deliver(call):
+                    yield pa.record_batch({"doc_id": list(refused), "reason": list(refused.values())})
 
         return requests.mapInArrow(post_all, "doc_id string, reason string")
+
+    def _deliver(self, items: list[_Item]) -> dict[str, str]:
+        """Post `items` until each is taken or refused for good, and return the reasons of those that are refused."""
+        refused, fruitless = {}, 0
+        while True:
+            again = []
+            for item, result in zip(items, self._results(items), strict=True):
+                status = result["status"]
+                if status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR:
+                    again.append(item)
+                elif status in (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE):
+                    refused[item[0]] = f"refused: {json.dumps(result.get('error'))}"
+                # A delete that is repeated finds nothing.
+                elif status >= HTTPStatus.MULTIPLE_CHOICES and result.get("result") != "not_found":
+                    raise OSError(f"The index did not take {item[0]}: {result}")
+            if not again:
+                return refused
+            fruitless = fruitless + 1 if len(again) == len(items) else 0
+            if fruitless >= self.max_attempts:
+                raise OSError(f"The index did not take {len(again)} documents in {fruitless} attempts")
+            time.sleep(self.first_pause * 2**fruitless * random.uniform(0.5, 1))
+            items = again
+
+    def _results(self, items: list[_Item]) -> list[dict]:
+        """The index's answer to each item. A call that it finds too large is made again in halves."""
+        headers = {"Content-Type": "application/x-ndjson", **self.headers}
+        try:
+            answer = self.post(f"{self.url}/_bulk", b"".join(lines for _, lines in items), headers)
+        except HTTPError as error:
+            if error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE and (half := len(items) // 2):
+                return self._results(items[:half]) + self._results(items[half:])
+            if error.code in (HTTPStatus.REQUEST_ENTITY_TOO_LARGE, HTTPStatus.TOO_MANY_REQUESTS):
+                return [{"status": error.code, "error": f"HTTP {error.code}"}] * len(items)
+            raise
+        return [result for item in json.loads(answer)["items"] for result in item.values()]
+
+
+def _calls(items: Iterable[_Item], max_bytes: int) -> Iterator[list[_Item]]:
+    call, size = [], 0
+    for item in items:
+        if call and size + len(item[1]) > max_bytes:
+            yield call
+            call, size = [], 0
+        call.append(item)
+        size += len(item[1])
+    if call:
+        yield call
