@@ -21,6 +21,19 @@ class WriterSchema:
     definition: dict
 
 
+def value_types(kind: str | list | dict, path: str = "") -> dict[str, str]:
+    """The type of each field of a schema that holds a value, whether or not it may be null, by its dotted name."""
+    match kind:
+        case ["null", other] | [other, "null"]:
+            return value_types(other, path)
+        case {"type": "record", "fields": fields}:
+            inner = (value_types(field["type"], f"{path}.{field['name']}") for field in fields)
+            return {name: found for types in inner for name, found in types.items()}
+        case {"type": annotated}:
+            return value_types("string" if annotated == "enum" else annotated, path)
+    return {path.removeprefix("."): str(kind)}
+
+
 def frame_schema_id(value: str) -> Column:
     """The schema id at the start of a value; null if the value is not framed."""
     framed = f"length({value}) >= {FRAME_BYTES} AND substr({value}, 1, 1) = X'00'"

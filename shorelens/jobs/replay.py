@@ -12,34 +12,39 @@ from shorelens.operators.joins import look_up
 from shorelens.operators.messages import key_by_camera
 from shorelens.operators.spool import HAS_BAD_HEADER
 from shorelens.operators.wire import decode_events
-from shorelens.schemas import ENCODED, EVENT_FIELDS, MESSAGE_ID
+from shorelens.schemas import ENCODED, EVENT, EVENT_FIELDS, MESSAGE_ID
 from shorelens.session import cached, in_parallel
 from shorelens.sources.registry import SchemaRegistry
-from shorelens.sources.topics import EventTopic
+from shorelens.sources.topics import ORIGIN, Topic
+from shorelens.storage.folders import Folder
 from shorelens.storage.tables import BatchTable, SnapshotTable
 
 # A replayed event gets a new place in its topic, so its old one goes under other names.
 _OLD_PLACE = {"partition_no": "old_partition_no", "log_offset": "old_log_offset"}
 _RECORD_ID = ["file_name", "row_no"]
 _ORIGIN = [*_RECORD_ID, *_OLD_PLACE.values()]
+REPLAYED_ORIGIN = f"{ORIGIN}, old_partition_no int, old_log_offset bigint, run_no int"
 
 
 class QuarantineReplay:
     """Keeps faulty files' `records` and unreadable `messages`, and publishes each to `topic` once it gives an event.
 
-    The topic names each event's origin and a run's events are committed together, so the topic alone says what has been
-    published: no stop, repeated run or later repair publishes anything twice. `remaining` lists the rest with a reason.
+    `topic` is the input topic of the running system, in which the replay is a producer of its own. A run first commits
+    its events to `outbox` and then hands that batch to the topic, so no stop, repeated run or later repair changes or
+    repeats an event. Only a broker may get a batch twice, if a run stops while sending. `remaining` lists what is left,
+    with a reason.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, registry: Callable[[], SchemaRegistry]):
+    def __init__(self, spark: SparkSession, folder: str, registry: Callable[[], SchemaRegistry], topic: Topic):
         self._spark = spark
         self._registry = registry
         self.records = BatchTable(spark, f"{folder}/records", "file_name string, row_no bigint, raw_record string")
         self.messages = BatchTable(
             spark, f"{folder}/messages", f"partition_no int, log_offset bigint, message_key string, {ENCODED}"
         )
-        origin = "file_name string, row_no bigint, old_partition_no int, old_log_offset bigint"
-        self.topic = EventTopic(spark, f"{folder}/events", registry, origin)
+        self.outbox = BatchTable(spark, f"{folder}/outbox", f"{REPLAYED_ORIGIN}, message_key string, {EVENT}")
+        self.topic = topic.for_producer(Folder(spark, folder).identity())
+        self._handed_over = Folder(spark, f"{folder}/handed_over")
         self.remaining = SnapshotTable(spark, f"{folder}/remaining")
 
     def admit(self, records: DataFrame, messages: DataFrame) -> Self:
@@ -51,27 +56,37 @@ class QuarantineReplay:
         )
         return self
 
-    def run(self, repairs: DataFrame, late_schemas: SchemaRegistry) -> Self:
+    def run(self, repairs: DataFrame, late_schemas: SchemaRegistry | None = None) -> Self:
         """Publish what gives an event now, under all `repairs` so far and with the schemas that came late."""
-        schemas = {schema.schema_id: schema for schema in (*late_schemas.schemas, *self._registry().schemas)}
+        self._hand_over()
+        known = (*(late_schemas.schemas if late_schemas else ()), *self._registry().schemas)
+        schemas = {schema.schema_id: schema for schema in known}
         recovered = decode_events(self.messages.read(), list(schemas.values())).withColumnsRenamed(_OLD_PLACE)
         judged = (
             key_by_camera(mended_events(self.records.read(), repairs))
             .unionByName(recovered, allowMissingColumns=True)
             .select(*_ORIGIN, "message_key", "status", *EVENT_FIELDS)
         )
-        published = self.topic.read().select(F.struct(*_ORIGIN).alias("published"))
+        published, batch_id = self.outbox.read().select(F.struct(*_ORIGIN).alias("published")), self.outbox.next_batch()
         with cached(judged.join(published, F.struct(*_ORIGIN) == F.col("published"), "left_anti")) as waiting:
-            self.topic.publish(waiting.where("status = 'ok'"), _ORIGIN, (self.topic.last_batch() or 0) + 1)
+            ready = waiting.where("status = 'ok'").selectExpr("*", "'replay' AS producer", f"{batch_id + 1} AS run_no")
+            self.outbox.append(ready, batch_id)
+            self._hand_over()
             self.remaining.replace(waiting.where("status <> 'ok'").selectExpr(*_ORIGIN, "status AS reason"))
         return self
 
-    def published(self) -> DataFrame:
-        """Each published event as the detector will read it, with its origin and its `run_no` from 1."""
-        old_place = [f"{old} AS {name}" for name, old in _OLD_PLACE.items()]
-        return decode_events(self.topic.with_batch_ids(), self._registry().schemas).selectExpr(
-            *_RECORD_ID, *old_place, "int(batch_id) AS run_no", "message_key", *EVENT_FIELDS
-        )
+    def _hand_over(self) -> None:
+        batch_id = self.outbox.last_batch()
+        if batch_id is not None and not self._handed_over.has(str(batch_id)):
+            self.topic.publish(self.outbox.read_batch(batch_id), _ORIGIN, batch_id)
+            self._handed_over.write(str(batch_id), b"")
+
+
+def replayed_events(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
+    """The replayed events in a topic table that keeps their `REPLAYED_ORIGIN`, as the detector will read them."""
+    old_place = [f"{old} AS {name}" for name, old in _OLD_PLACE.items()]
+    events = decode_events(messages.where("producer = 'replay'"), registry.schemas)
+    return events.selectExpr(*_RECORD_ID, *old_place, "run_no", "message_key", *EVENT_FIELDS)
 
 
 def mended_events(records: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -112,4 +127,4 @@ def mended_events(records: DataFrame, repairs: DataFrame) -> DataFrame:
 
 def _add_new(table: BatchTable, rows: DataFrame, keys: Sequence[str]) -> None:
     new = rows.select(*table.columns).distinct().join(table.read(), list(keys), "left_anti")
-    table.append(new, len(table.batch_ids()))
+    table.append(new, table.next_batch())

@@ -47,7 +47,8 @@ class Detections:
         return self.outcomes.where("outcome = 'missing'")
 
     def log(self) -> DataFrame:
-        return log_entries(self.outcomes.where("outcome <> 'missing'"))
+        entries = log_entries(self.outcomes.where("outcome <> 'missing'"))
+        return entries.selectExpr("* EXCEPT (outcome)", "if(stage = 'matched', outcome, NULL) AS outcome")
 
 
 @dataclass(frozen=True)

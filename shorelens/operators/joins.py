@@ -7,6 +7,7 @@ from shorelens.functions.once import computed_once
 
 # The 64-bit words of a key filter. Its broadcast has at most this many rows, however many keys there are.
 FILTER_WORDS = 1 << 21
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -19,6 +20,14 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
     return rows.join(table.withColumn(keys[0], computed_once(F.col(keys[0]))), list(keys), how)
 
 
+def only_named(rows: DataFrame, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The wide `rows` that equal a row of `names` in its text columns. They are shuffled only if the names are many."""
+    (size,) = names.select(F.sum(sum(F.octet_length(name) + 32 for name in names.columns))).first()
+    if (size or 0) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(names), names.columns, "left_semi")
+    return possibly_among(rows, names.columns[0], names.select(names[0])).join(names, names.columns, "left_semi")
+
+
 def possibly_among(rows: DataFrame, key: Column | str, keys: DataFrame) -> DataFrame:
     """The rows whose `key` is in the only column of `keys`, and a few others, found without shuffling `rows`.
 

@@ -1,5 +1,7 @@
 """Converting between record columns and the framed Avro values that topics carry."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shorelens.functions.avro import WriterSchema, encode_record, frame_schema_id
@@ -37,24 +39,26 @@ _ALERT_VALUES = {
     "photoMessage.photo.name": "photo_message.photo.name",
     "photoMessage.photo.contents": "photo_message.photo.contents",
 }
+# The fields that the readers of each output topic need, so that every version of its schema must keep them.
+NEEDED_FIELDS = {ALERT_SUBJECT: tuple(_ALERT_VALUES), TRACKING_SUBJECT: TRACKING_FIELDS}
 
 
-def encode_events(events: DataFrame, schema: WriterSchema) -> DataFrame:
-    """Replace the six event fields with `message_value`."""
-    value = encode_record(schema, {name: name for name in EVENT_FIELDS})
+def encode_events(events: DataFrame, schema: WriterSchema, /, **extra: str) -> DataFrame:
+    """Replace the six event fields with `message_value`. `extra` gives SQL for any other fields of the schema."""
+    value = encode_record(schema, {name: name for name in EVENT_FIELDS} | extra)
     return events.withColumn("message_value", value).drop(*EVENT_FIELDS)
 
 
-def encode_tracking(records: DataFrame, schema: WriterSchema) -> DataFrame:
+def encode_tracking(records: DataFrame, schema: WriterSchema, /, **extra: str) -> DataFrame:
     """Replace the five tracking fields with `message_value`."""
-    value = encode_record(schema, {name: name for name in TRACKING_FIELDS})
+    value = encode_record(schema, {name: name for name in TRACKING_FIELDS} | extra)
     return records.withColumn("message_value", value).drop(*TRACKING_FIELDS)
 
 
-def encode_alerts(alerts: DataFrame, schema: WriterSchema) -> DataFrame:
+def encode_alerts(alerts: DataFrame, schema: WriterSchema, /, **extra: str) -> DataFrame:
     """Replace `message_type` and `photo_message` with `message_value`."""
     structs = {"photoMessage": "photo_message", "photoMessage.photo": "photo_message.photo"}
-    value = encode_record(schema, _ALERT_VALUES | structs)
+    value = encode_record(schema, _ALERT_VALUES | structs | extra)
     return alerts.withColumn("message_value", value).drop("message_type", "photo_message")
 
 
@@ -66,15 +70,7 @@ def encode_photos(photos: DataFrame, schema: WriterSchema) -> DataFrame:
 
 def decode_events(messages: DataFrame, schemas: list[WriterSchema]) -> DataFrame:
     """Add `status`, `schema_id` and the six event fields, which are null unless the status is `ok`."""
-    known_ids = ", ".join(f"{schema.schema_id}L" for schema in schemas) or "-1"
-    is_garbled = " OR ".join(f"NOT is_valid_utf8(record.{name})" for name in EVENT_FIELDS)
-    is_incomplete = " OR ".join(f"record.{name} IS NULL" for name in EVENT_FIELDS)
-    status = f"""CASE WHEN message_value IS NULL THEN 'null_value'
-                      WHEN schema_id IS NULL THEN 'bad_frame'
-                      WHEN schema_id NOT IN ({known_ids}) THEN 'unknown_schema'
-                      WHEN record IS NULL OR {is_garbled} THEN 'bad_body'
-                      WHEN {is_incomplete} THEN 'missing_field'
-                      ELSE 'ok' END"""
+    status = _status(schemas, texts=EVENT_FIELDS, required=EVENT_FIELDS)
     return (
         _decode(messages, schemas, dict.fromkeys(EVENT_FIELDS, "binary"))
         .selectExpr("* EXCEPT (schema_id)", f"{status} AS status", "schema_id")
@@ -85,26 +81,41 @@ def decode_events(messages: DataFrame, schemas: list[WriterSchema]) -> DataFrame
 
 
 def decode_tracking(messages: DataFrame, schemas: list[WriterSchema]) -> DataFrame:
-    """Replace `message_value` with the five tracking fields, which are null if it cannot be read."""
+    """Add `status`, `schema_id` and the five tracking fields, which are null where none was read."""
     *texts, probability = TRACKING_FIELDS
     return _decode(messages, schemas, dict.fromkeys(texts, "binary") | {probability: "float"}).selectExpr(
-        "* EXCEPT (message_value, schema_id, record)",
+        "* EXCEPT (record)",
+        f"{_status(schemas, texts, required=TRACKING_FIELDS)} AS status",
         *(f"string(record.{name}) AS {name}" for name in texts),
         f"record.{probability}",
     )
 
 
 def decode_alerts(messages: DataFrame, schemas: list[WriterSchema]) -> DataFrame:
-    """Replace `message_value` with `message_type` and `photo_message`, whose values are null where none was read."""
+    """Add `status`, `schema_id`, `message_type` and `photo_message`, whose values are null where none was read."""
+    *texts, _ = _ALERT_VALUES
     message_type, caption, name, contents = (f"record.`{path}`" for path in _ALERT_VALUES)
     photo = f"named_struct('name', string({name}), 'contents', {contents})"
     return _decode(messages, schemas, dict.fromkeys(_ALERT_VALUES, "binary")).selectExpr(
-        "* EXCEPT (message_value, schema_id, record)",
+        "* EXCEPT (record)",
+        f"{_status(schemas, texts, required=texts[:1])} AS status",
         f"string({message_type}) AS message_type",
         f"named_struct('caption', string({caption}), 'photo', {photo}) AS photo_message",
     )
 
 
+def _status(schemas: list[WriterSchema], texts: Sequence[str], required: Sequence[str]) -> str:
+    known_ids = ", ".join(f"{schema.schema_id}L" for schema in schemas) or "-1"
+    is_garbled = " OR ".join(f"NOT is_valid_utf8(record.`{name}`)" for name in texts)
+    is_incomplete = " OR ".join(f"record.`{name}` IS NULL" for name in required)
+    return f"""CASE WHEN message_value IS NULL THEN 'null_value'
+                    WHEN schema_id IS NULL THEN 'bad_frame'
+                    WHEN schema_id NOT IN ({known_ids}) THEN 'unknown_schema'
+                    WHEN record IS NULL OR {is_garbled} THEN 'bad_body'
+                    WHEN {is_incomplete} THEN 'missing_field'
+                    ELSE 'ok' END"""
+
+
 def _decode(messages: DataFrame, schemas: list[WriterSchema], wanted: dict[str, str]) -> DataFrame:
     framed = messages.withColumn("schema_id", frame_schema_id("message_value"))
     return framed.withColumn("record", decode_record("message_value", "schema_id", schemas, wanted))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions.avro import WriterSchema
-from shorelens.jobs.replay import QuarantineReplay
+from shorelens.jobs.replay import REPLAYED_ORIGIN, QuarantineReplay, replayed_events
 from shorelens.jobs.weekly_loads import TypedTrackingTable
 from shorelens.operators import spool, wire
 from shorelens.operators.messages import distinct_messages, key_by_camera
@@ -17,7 +17,7 @@ from shorelens.sinks import search
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.registry import SchemaRegistry
-from shorelens.sources.topics import TableTopic
+from shorelens.sources.topics import EventTopic, TableTopic
 from shorelens.storage.tables import SnapshotTable
 from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.indexing import SearchIndexJob
@@ -40,8 +40,11 @@ def spool_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish repaired records and recovered messages in two runs, as of a past day and as of now, each only once."""
-    catalog = Catalog(spark, data_dir)
-    replay = QuarantineReplay(spark, work_folder(spark, "replay"), catalog.registry)
+    catalog, folder = Catalog(spark, data_dir), work_folder(spark, "replay")
+    # The stored topic cannot be written to, so the replayed events get the partitions after its own.
+    (unused,) = catalog.table("event_messages").selectExpr("coalesce(max(partition_no) + 1, 0)").first()
+    topic = EventTopic(spark, f"{folder}/events", catalog.registry, REPLAYED_ORIGIN, first_partition=unused)
+    replay = QuarantineReplay(spark, folder, catalog.registry, topic)
     for moment in (FIRST_REPLAY, None):
 
         def known(table: str, time: str) -> DataFrame:
@@ -51,7 +54,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         messages = wire.decode_events(known("event_messages", "appended_at"), catalog.registry().schemas)
         replay.admit(records, messages.where("status <> 'ok'"))
         replay.run(known("spool_repairs", "repaired_at"), SchemaRegistry(known("late_schemas", "registered_at")))
-    return replay.published()
+    return replayed_events(topic.read(), catalog.registry())
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shorelens.storage.expiry import give_up
 from shorelens.storage.folders import Folder
 
 # Keeps streaming state on the executors' disks instead of their heaps.
@@ -59,8 +61,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The address of a new, unused folder in shared scratch space."""
-    return Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}").uri
+    """The address of a new, unused folder in shared scratch space. Within a batch, it is meant for that batch only."""
+    folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    give_up(folder.remove)
+    return folder.uri
 
 
 def task_count(spark: SparkSession) -> int:
@@ -116,5 +120,5 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side in the caller's job group, and wait for all of them."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,7 +1,8 @@
-"""Sending photo alerts to a chat from the executors, through a transport that the caller chooses."""
+"""Sending photo alerts and retractions to a chat from the executors, through a transport that the caller chooses."""
 
 import base64
 import json
+import math
 import re
 import time
 import uuid
@@ -21,7 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shorelens.schemas import MESSAGE_ID
+from shorelens.session import task_count
 from shorelens.sinks import http
+from shorelens.sinks.pacing import Pacer
 from shorelens.storage.files import open_folder
 
 RECEIPT = "partition_no int, log_offset bigint, refusal string, photo_bytes bigint, photo_sha256 string"
@@ -29,10 +32,16 @@ RECEIPT = "partition_no int, log_offset bigint, refusal string, photo_bytes bigi
 
 @dataclass(frozen=True)
 class Chat:
-    """The chat that receives all alerts, and the credential of the bot that posts them."""
+    """The chat that receives all alerts, and the credential of the bot that posts them.
+
+    All senders of a job together make at most `per_second` requests. With or without that limit they slow down while
+    the service answers 429, and give up only if it turns one request away for `patience` seconds.
+    """
 
     chat_id: str
     token: str = field(default="", repr=False)
+    per_second: float | None = None
+    patience: float = 3600
 
 
 class PhotoRequest(NamedTuple):
@@ -45,8 +54,20 @@ class PhotoRequest(NamedTuple):
     photo: bytes
 
 
+class Retraction(NamedTuple):
+    """A `text` that takes back the alert named by `withdraws`."""
+
+    request_id: str
+    chat_id: str
+    withdraws: str
+    text: str
+
+
+Request = PhotoRequest | Retraction
+
+
 class Transport(Protocol):
-    def connect(self, chat: Chat) -> AbstractContextManager[Callable[[PhotoRequest], None]]:
+    def connect(self, chat: Chat) -> AbstractContextManager[Callable[[Request], None]]:
         """Open a connection for one task. Its function sends one request, and raises if that fails.
 
         An error that `http.is_refusal` recognises sets that alert aside. Any other stops the job.
@@ -60,16 +81,32 @@ class FolderTransport:
     folder: str
 
     @contextmanager
-    def connect(self, chat: Chat) -> Iterator[Callable[[PhotoRequest], None]]:
+    def connect(self, chat: Chat) -> Iterator[Callable[[Request], None]]:
         system, root = open_folder(self.folder)
         system.create_dir(root)
         with system.open_output_stream(f"{root}/{time.time_ns()}-{uuid.uuid4().hex}.jsonl") as transcript:
+            yield lambda request: transcript.write(_as_json_line(request))
 
-            def send(request: PhotoRequest) -> None:
-                line = json.dumps(request._asdict() | {"photo": base64.b64encode(request.photo).decode()})
-                transcript.write(f"{line}\n".encode())
 
-            yield send
+@dataclass(frozen=True)
+class MailboxTransport:
+    """Stands in for a service that knows a repeat by its id: one JSON file per request, written whole and only once."""
+
+    folder: str
+
+    @contextmanager
+    def connect(self, chat: Chat) -> Iterator[Callable[[Request], None]]:
+        system, root = open_folder(self.folder)
+        system.create_dir(root)
+
+        def send(request: Request) -> None:
+            draft, target = f"{root}/_{uuid.uuid4().hex}", f"{root}/{quote(request.request_id, safe='+')}.json"
+            if not system.get_file_info(target).is_file:
+                with system.open_output_stream(draft) as file:
+                    file.write(_as_json_line(request, received_ns=time.time_ns()))
+                system.move(draft, target)
+
+        yield send
 
 
 @dataclass(frozen=True)
@@ -83,7 +120,7 @@ class TelegramTransport:
     PART_LENGTH = 512
 
     @contextmanager
-    def connect(self, chat: Chat) -> Iterator[Callable[[PhotoRequest], None]]:
+    def connect(self, chat: Chat) -> Iterator[Callable[[Request], None]]:
         def call(method: str, parts: dict[str, bytes]) -> None:
             boundary = uuid.uuid4().hex
             body = b"".join(
@@ -99,12 +136,15 @@ class TelegramTransport:
                     raise PermissionError(f"Chat {chat.chat_id} takes no alerts: {answer!r}") from None
                 raise
 
-        def send(request: PhotoRequest) -> None:
-            caption, step = request.caption or "", self.PART_LENGTH
-            attachment = f'name="photo"; filename="{quote(request.photo_name or "photo", safe=" ")}"'
-            call("sendPhoto", {'name="caption"': caption[:step].encode(), attachment: request.photo})
-            for start in range(step, len(caption), step):
-                if rest := caption[start : start + step].strip():
+        def send(request: Request) -> None:
+            step, sent = self.PART_LENGTH, 0
+            text = request.text if isinstance(request, Retraction) else request.caption or ""
+            if isinstance(request, PhotoRequest):
+                attachment = f'name="photo"; filename="{quote(request.photo_name or "photo", safe=" ")}"'
+                call("sendPhoto", {'name="caption"': text[:step].encode(), attachment: request.photo})
+                sent = step
+            for start in range(sent, len(text), step):
+                if rest := text[start : start + step].strip():
                     call("sendMessage", {'name="text"': rest.encode()})
 
         yield send
@@ -119,37 +159,67 @@ def with_rejection_reason(alerts: DataFrame) -> DataFrame:
     )
 
 
-def send_photos(requests: DataFrame, chat: Chat, transport: Transport) -> DataFrame:
-    """Send messages with `caption`, `photo_name` and `photo`, copies only once, and give a `RECEIPT` for each.
+def send_requests(requests: DataFrame, chat: Chat, transport: Transport) -> DataFrame:
+    """Send messages, copies only once, and give a `RECEIPT` for each.
 
-    It holds the size and digest of what was sent, or why the service refused it for good. Cameras are served in
+    A message has a `request_id`, a `caption`, and either a `photo_name` and `photo` or the alert that it `withdraws`.
+    Its receipt holds the size and digest of the photo, or why the service refused it for good. Cameras are served in
     parallel, each by one sender in offset order. Sending happens whenever the result is computed, so store it at once.
     """
-    schema, needed = to_arrow_schema(StructType.fromDDL(RECEIPT)), (*MESSAGE_ID, "caption", "photo_name", "photo")
+    schema = to_arrow_schema(StructType.fromDDL(RECEIPT))
+    needed = (*MESSAGE_ID, "sender", "request_id", "caption", "photo_name", "photo", "withdraws")
+    dealt_out, rates = _deal_out(requests, chat)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last_id = next(batches, None), None
         if first is None:
             return
+        pacer = Pacer(rates.get(first["sender"][0].as_py()), chat.patience)
         with transport.connect(chat) as send:
             for batch in chain([first], batches):
                 receipts = []
-                for partition_no, log_offset, *content in zip(*batch.to_pydict().values()):
-                    request = PhotoRequest(f"{partition_no}+{log_offset}", chat.chat_id, *content)
-                    if request.request_id != last_id:
-                        receipts.append({"partition_no": partition_no, "log_offset": log_offset, **_try(send, request)})
-                    last_id = request.request_id
+                for row in batch.to_pylist():
+                    if row["request_id"] != last_id:
+                        receipts.append(row | _try(pacer, send, _request(row, chat)))
+                    last_id = row["request_id"]
                 yield pa.RecordBatch.from_pylist(receipts, schema)
 
-    by_camera = requests.repartition(F.expr("coalesce(message_key, string(partition_no))"))
-    return by_camera.select(*needed).sortWithinPartitions(*MESSAGE_ID).mapInArrow(send_all, RECEIPT)
+    return dealt_out.select(*needed).sortWithinPartitions(*MESSAGE_ID).mapInArrow(send_all, RECEIPT)
+
 
+def _deal_out(requests: DataFrame, chat: Chat) -> tuple[DataFrame, dict[int, float]]:
+    """Give each camera to one `sender`, and each sender a share of the chat's rate by its share of the requests.
 
-def _try(send: Callable[[PhotoRequest], None], request: PhotoRequest) -> dict:
+    So all finish together, and a busy camera is not held up by the unused allowance of quiet ones.
+    """
+    camera = F.expr("coalesce(message_key, string(partition_no))")
+    if not chat.per_second:
+        return requests.repartition(camera).withColumn("sender", F.lit(0)), {}
+    # More senders than requests in a second would only hold cores while they wait.
+    n_senders = min(task_count(requests.sparkSession), math.ceil(chat.per_second))
+    assigned = requests.withColumn("sender", F.pmod(F.hash(camera), F.lit(n_senders)))
+    loads = dict(assigned.groupBy("sender").count().collect())
+    rates = {sender: chat.per_second * load / sum(loads.values()) for sender, load in loads.items()}
+    return assigned.repartitionById(n_senders, "sender"), rates
+
+
+def _request(row: dict, chat: Chat) -> Request:
+    if row["withdraws"] is None:
+        return PhotoRequest(row["request_id"], chat.chat_id, row["caption"], row["photo_name"], row["photo"])
+    return Retraction(row["request_id"], chat.chat_id, row["withdraws"], row["caption"])
+
+
+def _try(pacer: Pacer, send: Callable[[Request], None], request: Request) -> dict:
     try:
-        send(request)
+        pacer.call(lambda: send(request))
     except HTTPError as error:
         if not http.is_refusal(error):
             raise
         return {"refusal": f"refused_{error.code}"}
+    if isinstance(request, Retraction):
+        return {}
     return {"photo_bytes": len(request.photo), "photo_sha256": sha256(request.photo).hexdigest()}
+
+
+def _as_json_line(request: Request, **more) -> bytes:
+    return f"{json.dumps(request._asdict() | more, default=lambda photo: base64.b64encode(photo).decode())}\n".encode()

@@ -1,17 +1,20 @@
-"""The photo store: a table of files for bulk work, or a folder of real files for live streams."""
+"""The photo store: a plain table for bulk work, and an indexed table or a folder of real files for live streams."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions.paths import is_below, resolve_path
-from shorelens.operators.joins import possibly_among
+from shorelens.operators.joins import MAX_BROADCAST_BYTES, only_named
 from shorelens.session import task_count
 from shorelens.storage.files import file_content
 from shorelens.storage.folders import Folder
+from shorelens.storage.lookup import BlobTable
+
+PHOTO = "path string, modified_at timestamp, modified_ns bigint, size_bytes bigint, load_no bigint, content binary"
 
 
 class ImageStore(Protocol):
@@ -27,15 +30,23 @@ class ImageTable:
     """
 
     read: Callable[[], DataFrame]
-    max_broadcast_bytes: int = 64 << 20
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+
+    def fetch(self, paths: DataFrame) -> DataFrame:
+        return only_named(self.read().select("path", "content"), paths, self.max_broadcast_bytes)
+
+
+class PhotoTable(BlobTable):
+    """Photos as `streaming.photos` gathers them. A fetch opens only the files that hold the photos asked for.
+
+    `load_no` counts the batches that stored them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, PHOTO, key="path", blob="content")
 
     def fetch(self, paths: DataFrame) -> DataFrame:
-        """Photos dwarf everything else, so they stay where they are while the paths can be sent to them."""
-        files = self.read().select("path", "content")
-        (size,) = paths.selectExpr("coalesce(sum(octet_length(path) + 32), 0)").first()
-        if size <= self.max_broadcast_bytes:
-            return files.join(F.broadcast(paths), "path", "left_semi")
-        return possibly_among(files, "path", paths).join(paths, "path", "left_semi")
+        return self.find(paths).select("path", "content")
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators import wire
 from shorelens.schemas import MESSAGE_ID
+from shorelens.sources.codec import AvroCodec
 from shorelens.sources.registry import SchemaRegistry
+from shorelens.storage.feed import Feed
 
 # A backlog is taken in batches of this size. That also bounds what one camera's sender gets from a detection batch.
 MAX_BATCH_MESSAGES = 1_000_000
@@ -19,33 +21,34 @@ MAX_BATCH_MESSAGES = 1_000_000
 class KafkaTopic:
     """A Kafka topic. Writes are at least once, since a replayed batch is sent again.
 
-    `options` go to the connector and must name `kafka.bootstrap.servers`. `encode` adds `message_value` to rows on
-    their way in and `decode` turns it back into columns.
+    `options` go to the connector and must name `kafka.bootstrap.servers`.
     """
 
     spark: SparkSession
     name: str
     options: Mapping[str, str] = field(repr=False)
-    encode: Callable[[DataFrame], DataFrame]
-    decode: Callable[[DataFrame], DataFrame]
+    codec: AvroCodec
 
-    def stream(self) -> DataFrame:
+    def stream(self) -> Feed:
         defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES)}
         options = {"subscribe": self.name, **defaults, **self.options}
-        return self.decode(
-            self.spark.readStream.load(format="kafka", **options).selectExpr(
-                "partition AS partition_no",
-                "offset AS log_offset",
-                "timestamp AS appended_at",
-                "CAST(key AS string) AS message_key",
-                "value AS message_value",
-            )
+        messages = self.spark.readStream.load(format="kafka", **options).selectExpr(
+            "partition AS partition_no",
+            "offset AS log_offset",
+            "timestamp AS appended_at",
+            "CAST(key AS string) AS message_key",
+            "value AS message_value",
         )
+        return Feed.of(messages).transform(self.codec.decode)
+
+    def for_producer(self, name: str) -> Self:
+        """The broker gives every message a place of its own, whoever sends it."""
+        return self
 
     def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
         # The broker numbers messages as they come, so each key needs one sender. Keyless records have no order.
         sender = F.coalesce("message_key", F.xxhash64(*order).cast("string"))
-        in_order = self.encode(records).repartition(sender).sortWithinPartitions(*order)
+        in_order = self.codec.encode(records).repartition(sender).sortWithinPartitions(*order)
         in_order.selectExpr("message_key AS key", "message_value AS value").write.save(
             format="kafka", mode="append", topic=self.name, **self.options
         )
@@ -63,22 +66,11 @@ class KafkaTopics(NamedTuple):
 
     @classmethod
     def connect(
-        cls, spark: SparkSession, names: Sequence[str], options: Mapping[str, str], registry: SchemaRegistry
+        cls,
+        spark: SparkSession,
+        names: Sequence[str],
+        options: Mapping[str, str],
+        registry: Callable[[], SchemaRegistry],
     ) -> "KafkaTopics":
-        """Write with each subject's highest version and read any.
-
-        Events are read undecoded, since the detection job sets unreadable ones aside itself. An unreadable alert is
-        rejected on delivery, and an unreadable tracking value on indexing.
-        """
-        codecs = [
-            (lambda rows: wire.encode_events(rows, registry.find(wire.EVENT_SUBJECT)), lambda rows: rows),
-            (
-                lambda rows: wire.encode_alerts(rows, registry.find(wire.ALERT_SUBJECT)),
-                lambda rows: wire.decode_alerts(rows, registry.schemas),
-            ),
-            (
-                lambda rows: wire.encode_tracking(rows, registry.find(wire.TRACKING_SUBJECT)),
-                lambda rows: wire.decode_tracking(rows, registry.schemas),
-            ),
-        ]
-        return cls(*(KafkaTopic(spark, name, options, *codec) for name, codec in zip(names, codecs, strict=True)))
+        subjects = zip(names, (wire.EVENT_SUBJECT, wire.ALERT_SUBJECT, wire.TRACKING_SUBJECT), strict=True)
+        return cls(*(KafkaTopic(spark, name, options, AvroCodec(registry, subject)) for name, subject in subjects))

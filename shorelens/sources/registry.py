@@ -2,9 +2,13 @@
 
 import json
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shorelens.functions.avro import WriterSchema
+from shorelens.functions.avro import WriterSchema, value_types
+from shorelens.operators.wire import NEEDED_FIELDS
+from shorelens.schemas import TABLES
 
 # The registry travels with every decoding task, so its size is checked.
 MAX_SCHEMAS = 20_000
@@ -22,6 +26,14 @@ class SchemaRegistry:
     def schemas(self) -> list[WriterSchema]:
         return [WriterSchema(row.schema_id, json.loads(row.definition)) for row in self._rows]
 
+    def versions(self, subject: str) -> list[int]:
+        return sorted(row.version_no for row in self._rows if row.subject == subject)
+
+    def version_no(self, schema_id: str) -> Column:
+        """The version that the id in a column stands for within its subject; null for an unknown id."""
+        pairs = ", ".join(f"{row.schema_id}L, {row.version_no}" for row in self._rows)
+        return F.expr(f"try_element_at(CAST(map({pairs}) AS map<bigint, int>), {schema_id})")
+
     def find(self, subject: str, version_no: int | None = None) -> WriterSchema:
         """One version of a subject; by default the highest."""
         matches = [row for row in self._rows if row.subject == subject and version_no in (None, row.version_no)]
@@ -29,3 +41,35 @@ class SchemaRegistry:
             raise LookupError(f"The registry has no schema for subject {subject!r}, version {version_no or 'latest'}")
         newest = max(matches, key=lambda row: (row.version_no, row.schema_id))
         return WriterSchema(newest.schema_id, json.loads(newest.definition))
+
+
+class RegistryTable:
+    """A registry that can grow while jobs run: a Parquet table, of which each call takes a new snapshot."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def __call__(self) -> SchemaRegistry:
+        return SchemaRegistry(self._spark.read.schema(TABLES["writer_schemas"]).parquet(self._path))
+
+    def register(self, subject: str, definition: dict) -> int:
+        """Add the subject's next version, unless it has this one already, and return its number.
+
+        Fields may be reordered and added. A version that drops one that running readers need, or changes its type, is
+        refused. The table must be a folder, and only one caller may register at a time.
+        """
+        registry, offered = self(), value_types(definition)
+        known = {number: registry.find(subject, number).definition for number in registry.versions(subject)}
+        if repeated := [number for number, earlier in known.items() if earlier == definition]:
+            return repeated[-1]
+        expected = offered | (value_types(known[max(known)]) if known else {})
+        if lost := [name for name in NEEDED_FIELDS.get(subject, ()) if offered.get(name, "") != expected.get(name)]:
+            raise ValueError(f"Readers of {subject} need these fields, with their present types: {', '.join(lost)}")
+
+        schema_id = max((schema.schema_id for schema in registry.schemas), default=0) + 1
+        version_no = max(known, default=0) + 1
+        row = dict(schema_id=schema_id, subject=subject, version_no=version_no, definition=json.dumps(definition))
+        added = self._spark.createDataFrame(pa.Table.from_pylist([row]), TABLES["writer_schemas"])
+        added.coalesce(1).write.parquet(self._path, mode="append")
+        return version_no

@@ -1,28 +1,6 @@
-"""The folder into which cameras drop CSV files, as a stream of whole files.
+"""The folders through which the cameras' CSV files pass."""
 
-Spark's own file stream does not fit a drop folder: it never shows empty files or names that start with `_` or `.`,
-and it ignores a name that it has seen before. Here the folder itself is the queue. A batch is whatever lies in it,
-and the consumer must move those files away before the batch ends.
-"""
-
-import json
-import re
-import uuid
-from collections import deque
-from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-from shorelens.operators.spool import FILE_PATTERN
-from shorelens.storage.files import FILES_PER_BATCH, list_files, open_folder, read_file
-from shorelens.storage.folders import Folder
-
-_BYTES_PER_TASK = 32 << 20
-_COLUMNS = pa.schema({"file_name": pa.string(), "modified_ns": pa.int64(), "content": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -36,98 +14,3 @@ class SpoolFolders:
     @classmethod
     def under(cls, root: str) -> "SpoolFolders":
         return cls(f"{root}/input", f"{root}/finished", f"{root}/error")
-
-
-def watch_spool(
-    spark: SparkSession, folder: str, listings: str, max_batch_files: int = 100_000, pattern: str = FILE_PATTERN
-) -> DataFrame:
-    """A stream of (`file_name`, `modified_ns`, `content`) for the files in `folder` that match `pattern`, oldest first.
-
-    Each batch's file names are kept in the folder `listings`, so a replay reads the same files whatever came since.
-    A backlog is listed once and saved there in pages, one for each batch.
-    """
-    spark.dataSource.register(SpoolSource)
-    options = {
-        "folder": Folder(spark, folder).uri,
-        "listings": Folder(spark, listings).create().uri,
-        "max_batch_files": max_batch_files,
-        "pattern": pattern,
-        "min_tasks": spark.sparkContext.defaultParallelism,
-    }
-    files = spark.readStream.format(SpoolSource.name()).load(**options)
-    return files.selectExpr("file_name", "modified_ns", "CAST(content AS string)")
-
-
-def waiting_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `size_bytes` of everything in `folder`. A folder is listed in one piece, so by one task."""
-
-    def list_all(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batched(list_files(folder), 10_000):
-            yield pa.RecordBatch.from_pylist([{"file_name": file.base_name, "size_bytes": file.size} for file in files])
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_all, "file_name string, size_bytes bigint")
-
-
-class SpoolSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "shorelens_spool"
-
-    def schema(self) -> str:
-        return "file_name string, modified_ns bigint, content binary"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _SpoolReader(self.options)
-
-
-class _SpoolReader(DataSourceStreamReader):
-    """An offset is the number of a saved listing."""
-
-    def __init__(self, options: Mapping[str, str]):
-        self._folder = options["folder"]
-        self._listings = options["listings"]
-        self._max_batch_files = int(options["max_batch_files"])
-        self._min_tasks = int(options["min_tasks"])
-        self._pattern = re.compile(options["pattern"], re.DOTALL)
-        self._pages = deque()
-        self._latest = None
-
-    def initialOffset(self) -> dict:
-        return {"listing": 0}
-
-    def latestOffset(self) -> dict:
-        if self._latest is None:
-            names = (file.base_name for file in list_files(self._listings))
-            self._latest = max(map(int, filter(str.isdigit, names)), default=0)
-        if not self._pages:
-            self._save_pages()
-        if self._pages:
-            self._latest += 1
-            system, root = open_folder(self._listings)
-            system.move(self._pages.popleft(), f"{root}/{self._latest}")
-        return {"listing": self._latest}
-
-    def _save_pages(self) -> None:
-        system, root = open_folder(self._listings)
-        found = (file for file in list_files(self._folder) if self._pattern.fullmatch(file.base_name))
-        for files in batched(found, self._max_batch_files):
-            self._pages.append(f"{root}/page-{uuid.uuid4().hex}")
-            with system.open_output_stream(self._pages[-1]) as page:
-                page.write(json.dumps([(file.base_name, file.mtime_ns, file.size) for file in files]).encode())
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        system, root = open_folder(self._listings)
-        files = json.loads(read_file(system, f"{root}/{end['listing']}")) if end["listing"] else []
-        wanted = max(self._min_tasks, sum(size for *_, size in files) // _BYTES_PER_TASK)
-        tasks = max(1, min(len(files), wanted))
-        return [InputPartition(files[task::tasks]) for task in range(tasks)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        system, root = open_folder(self._folder)
-        for start in range(0, len(partition.value), FILES_PER_BATCH):
-            rows = [
-                {"file_name": name, "modified_ns": modified_ns, "content": read_file(system, f"{root}/{name}")}
-                for name, modified_ns, _ in partition.value[start : start + FILES_PER_BATCH]
-            ]
-            # A file is gone if the batch is a replay of one that had already begun to set its files aside.
-            yield pa.RecordBatch.from_pylist(rows, _COLUMNS).drop_null()

@@ -1,7 +1,10 @@
 """Keyed, partitioned message logs, and their form as Parquet tables. `kafka` has the other form."""
 
+import copy
+import itertools
+import json
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +12,24 @@ from pyspark.sql import functions as F
 from shorelens.operators import wire
 from shorelens.operators.ordering import KeyedOrder
 from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, TRACKING
+from shorelens.sources.codec import AvroCodec
 from shorelens.sources.registry import SchemaRegistry
-from shorelens.storage.tables import BatchTable
+from shorelens.storage.feed import MAX_BATCH_BYTES, Feed
+from shorelens.storage.folders import Folder
+from shorelens.storage.tables import NOTE_FILE, BatchTable
+
+# Which kind of job published an event, and from which record.
+ORIGIN = "producer string, file_name string, row_no bigint"
 
 
 class Topic(Protocol):
-    def stream(self) -> DataFrame:
-        """All messages from the earliest on, with the columns of `schemas.ENVELOPE`."""
+    codec: AvroCodec | None
+
+    def stream(self) -> Feed:
+        """All messages from the earliest on, in bounded batches, with the columns of `schemas.ENVELOPE`."""
+
+    def for_producer(self, name: str) -> Self:
+        """The same topic for one of several writers, each of which counts its own batches."""
 
     def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Add new records, so that those of one `message_key` follow each other by `order`."""
@@ -25,55 +39,101 @@ class Topic(Protocol):
 
 
 class TableTopic(BatchTable):
-    """A topic kept as a Parquet table, with the columns `payload`. Repeating a batch adds nothing.
+    """A topic kept as a Parquet table with the columns `payload`, which a `codec` may fill.
+
+    Any number of producers may write at once. Their batches take turns in one sequence, whose notes say how far each
+    producer has come, so repeating a batch adds nothing. Each publishes to `partitions` of its own, counted from
+    `first_partition`, so no two messages share a partition and offset.
 
     Appended rows keep the partition and offset of the message that they derive from. So a message has one identity
     all the way from the input topic to the chat and the index.
     """
 
-    def __init__(self, spark: SparkSession, path: str, payload: str, partitions: int = 12):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        payload: str,
+        partitions: int = 12,
+        first_partition: int = 0,
+        codec: AvroCodec | None = None,
+    ):
         super().__init__(spark, path, f"{ENVELOPE}, {payload}")
         self._partitions = partitions
+        self._first_partition = first_partition
+        self._producer = "default"
+        self.codec = codec
+
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> Feed:
+        messages = super().stream(max_batch_bytes)
+        return messages.transform(self.codec.decode) if self.codec else messages
+
+    def for_producer(self, name: str) -> Self:
+        own = copy.copy(self)
+        own._producer = name
+        return own
 
     def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        if self.has(batch_id):
+        progress = self._progress()
+        if batch_id <= progress["batch_id"]:
             return
-        in_partition = KeyedOrder(["partition_no"], order)
-        partition_no = F.expr(f"int(pmod(xxhash64(message_key), {self._partitions}))")
-        sliced = in_partition.slice(records.withColumn("partition_no", partition_no))
-
-        starts = self.last_note(before=batch_id).get("next_offsets", [0] * self._partitions)
+        starts = progress.get("next_offsets", [0] * self._partitions)
         if len(starts) != self._partitions:
             raise ValueError(f"The topic was created with {len(starts)} partitions, not {self._partitions}")
-        added = dict(sliced.groupBy("partition_no").count().collect())
-        messages = in_partition.numbered(sliced, "place").withColumns(
+        in_lane = KeyedOrder(["lane"], order)
+        lane = F.expr(f"int(pmod(xxhash64(message_key), {self._partitions}))")
+        sliced = in_lane.slice(self._encoded(records).withColumn("lane", lane))
+
+        added = dict(sliced.groupBy("lane").count().collect())
+        messages = in_lane.numbered(sliced, "place").withColumns(
             {
-                "log_offset": F.get(F.lit(starts), "partition_no") + F.expr("place - 1"),
+                "partition_no": F.col("lane") + self._claim_partitions(),
+                "log_offset": F.get(F.lit(starts), "lane") + F.expr("place - 1"),
                 "appended_at": F.current_timestamp(),
             }
         )
-        next_offsets = [start + added.get(partition, 0) for partition, start in enumerate(starts)]
-        self.append(messages, batch_id, note={"next_offsets": next_offsets})
+        next_offsets = [start + added.get(number, 0) for number, start in enumerate(starts)]
+        self._take_turn(messages, {"batch_id": batch_id, "next_offsets": next_offsets})
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id > (progress := self._progress())["batch_id"]:
+            self._take_turn(self._encoded(rows), progress | {"batch_id": batch_id})
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        return self.codec.encode(rows) if self.codec else rows
+
+    def _progress(self) -> dict:
+        return self.last_note().get(self._producer, {"batch_id": -1})
+
+    def _claim_partitions(self) -> int:
+        """The first of this producer's partitions. A newcomer gets those after all that are taken."""
+        claims, first = self._folder.child("_producers"), self._first_partition
+        for number in itertools.count():
+            wish = json.dumps([self._producer, first, self._partitions])
+            owner, first, count = json.loads(claims.settle(str(number), wish))
+            if owner == self._producer:
+                return first
+            first += count
+
+    def _take_turn(self, rows: DataFrame, progress: dict) -> None:
+        def as_next_batch(staging: Folder) -> str:
+            place = self.next_batch()
+            note = self.last_note(before=place) | {self._producer: progress}
+            staging.write(NOTE_FILE, json.dumps(note).encode(), replace=True)
+            return f"batch_id={place}"
+
+        with self._folder.staged(as_next_batch) as staging:
+            self._write(rows, staging.uri)
 
 
 class EventTopic(TableTopic):
     """The input topic as a table. Events are published as framed Avro values, beside the columns of their `origin`."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        registry: Callable[[], SchemaRegistry],
-        origin: str = "file_name string, row_no bigint",
-        version_no: int = 1,
+        self, spark: SparkSession, path: str, registry: Callable[[], SchemaRegistry], origin: str = ORIGIN, **layout
     ):
-        super().__init__(spark, path, f"{origin}, {ENCODED}")
-        self._registry = registry
-        self._version_no = version_no
-
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        schema = self._registry().find(wire.EVENT_SUBJECT, self._version_no)
-        super().publish(wire.encode_events(records, schema), order, batch_id)
+        codec = AvroCodec(registry, wire.EVENT_SUBJECT, version_no=1)
+        super().__init__(spark, path, f"{origin}, {ENCODED}", codec=codec, **layout)
 
 
 class TableTopics(NamedTuple):
@@ -84,10 +144,16 @@ class TableTopics(NamedTuple):
     tracking: TableTopic
 
     @classmethod
-    def open(cls, spark: SparkSession, paths: Sequence[str], registry: Callable[[], SchemaRegistry]) -> "TableTopics":
-        events, alerts, tracking = paths
-        return cls(
-            EventTopic(spark, events, registry),
-            TableTopic(spark, alerts, DETECTED_ALERT),
-            TableTopic(spark, tracking, TRACKING),
+    def open(
+        cls, spark: SparkSession, paths: Sequence[str], registry: Callable[[], SchemaRegistry], framed: bool = False
+    ) -> "TableTopics":
+        """The two output topics hold plain columns or, if `framed`, Avro values as on a broker."""
+        events, *outputs = paths
+        kinds = [(wire.ALERT_SUBJECT, DETECTED_ALERT), (wire.TRACKING_SUBJECT, TRACKING)]
+        alerts, tracking = (
+            TableTopic(spark, path, ENCODED, codec=AvroCodec(registry, subject))
+            if framed
+            else TableTopic(spark, path, columns)
+            for path, (subject, columns) in zip(outputs, kinds, strict=True)
         )
+        return cls(EventTopic(spark, events, registry), alerts, tracking)

@@ -5,10 +5,13 @@ plain text: nothing in them is unescaped or taken as a pattern.
 """
 
 import errno
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,17 +25,45 @@ REMOTE_READERS = 8
 FILES_PER_BATCH = 64
 
 
+class Entry(NamedTuple):
+    file_name: str
+    modified_ns: int
+    size_bytes: int
+    is_folder: bool
+
+
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system that holds `folder`, and the folder's path within it."""
-    system, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+    address = f"file:{folder}" if folder.startswith("/") else re.sub("^s3[an]:", "s3:", folder)
+    system, path = fs.FileSystem.from_uri(quote(address, safe=":/@"))
     return system, path.rstrip("/")
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    """The files directly in `folder`, oldest first. Unlike Spark's listings, this includes empty and hidden ones."""
+def folder_entries(folder: str) -> Iterator[Entry]:
+    """The files and folders directly in `folder`, empty and hidden ones included. A mounted one is read bit by bit.
+
+    Links to folders are not followed, and a name that is no valid UTF-8 is left out.
+    """
+    system, root = open_folder(folder)
+    if not isinstance(system, fs.LocalFileSystem):
+        for info in system.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+            yield Entry(info.base_name, info.mtime_ns or 0, info.size or 0, not info.is_file)
+        return
+    # The folder, or any entry, may be moved away while it is being listed.
+    with suppress(FileNotFoundError), os.scandir(root) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError, UnicodeEncodeError):
+                if entry.name.encode() and (entry.is_file() or entry.is_dir(follow_symlinks=False)):
+                    status = entry.stat()
+                    yield Entry(entry.name, status.st_mtime_ns, status.st_size, entry.is_dir())
+
+
+def folder_bytes(folder: str) -> int | None:
+    """The size of the files directly in `folder`, or None if there is no such folder."""
     system, root = open_folder(folder)
-    entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    return sorted((entry for entry in entries if entry.is_file), key=lambda entry: (entry.mtime_ns, entry.base_name))
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        return None
+    return sum(entry.size_bytes for entry in folder_entries(folder) if not entry.is_folder)
 
 
 def read_file(system: fs.FileSystem, path: str) -> bytes | None:
@@ -76,10 +107,12 @@ def move_files(moves: DataFrame, folder: str, spare: str) -> None:
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_folder(folder)
+        # The clients of a remote file system agree on a time only to the second.
+        unit = 1 if isinstance(system, fs.LocalFileSystem) else 10**9
         for batch in batches:
             for name, modified_ns, destination in zip(*batch.to_pydict().values()):
                 source = system.get_file_info(_inside(root, name))
-                if not source.is_file or source.mtime_ns != modified_ns:
+                if not source.is_file or source.mtime_ns // unit != modified_ns // unit:
                     continue
                 parent = open_folder(destination)[1]
                 while system.get_file_info(f"{parent}/{name}").type != fs.FileType.NotFound:

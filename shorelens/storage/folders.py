@@ -2,11 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
+from shorelens.storage.files import Entry
+
 
 class Folder:
     """A folder that need not exist yet. Meant for a few small control files, never for data."""
@@ -22,6 +24,9 @@ class Folder:
         self._system.mkdirs(self._entry(""))
         return self
 
+    def child(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.uri}/{name}")
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
@@ -39,6 +44,14 @@ class Folder:
         listing = apache.commons.lang3.ArrayUtils.toString(paths).replace(self.uri, "")
         return sorted(map(int, re.findall(rf"/{prefix}=(\d+)[,}}]", listing)))
 
+    def entries(self) -> Iterator[Entry]:
+        """All that lies directly in the folder, fetched from remote storage a page at a time."""
+        statuses = self._system.listStatusIterator(self._entry(""))
+        while statuses.hasNext():
+            found = statuses.next()
+            size = found.getLen()
+            yield Entry(found.getPath().getName(), found.getModificationTime() * 10**6, size, found.isDirectory())
+
     def next_version(self) -> str:
         """The name of the first `version=N` entry above all present ones."""
         return f"version={max(self.numbered('version'), default=0) + 1}"
@@ -50,24 +63,57 @@ class Folder:
         finally:
             stream.close()
 
-    def write(self, name: str, content: bytes) -> None:
-        """Write a new file; fail if the name is taken."""
-        stream = self._system.create(self._entry(name), False)
+    def write(self, name: str, content: bytes, replace: bool = False) -> None:
+        """Write a file; unless it may `replace` one, fail if the name is taken."""
+        stream = self._system.create(self._entry(name), replace)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def settle(self, name: str, proposal: str) -> str:
+        """The text that is kept as `name`. The first proposal ever made stands, also if several are made at once."""
+        if not self.has(name):
+            with suppress(FileExistsError), self.staged(name) as staging:
+                staging.write("value", proposal.encode())
+        return self.read(f"{name}/value").decode()
+
+    def identity(self) -> str:
+        """A name that no other folder has, and that this one keeps if it is moved."""
+        return self.settle("_identity", uuid.uuid4().hex)
+
     @contextmanager
-    def staged(self, name: str) -> Iterator["Folder"]:
+    def staged(self, name: str | Callable[["Folder"], str]) -> Iterator["Folder"]:
         """Give the block a hidden folder to fill, then reveal it as `name` by one rename.
 
-        Readers see all of it or nothing. What a failed attempt leaves behind stays hidden from Spark.
+        Readers see all of it or nothing. What a failed attempt leaves behind stays hidden from Spark. Where writers
+        take turns, `name` is a function of the hidden folder, which is asked again whenever another was faster.
         """
         hidden = f"_staging-{uuid.uuid4().hex}"
-        yield Folder(self._spark, f"{self.uri}/{hidden}")
+        staging = self.child(hidden)
+        yield staging
+        while not self._reveal(hidden, name(staging) if callable(name) else name):
+            if not callable(name):
+                raise FileExistsError(f"Could not commit {self.uri}/{name}; is another job writing there?")
+
+    def remove(self) -> None:
+        """Only for `expiry.give_up`, by the code that made this folder."""
+        self._system.delete(self._entry(""), True)
+
+    def empty(self) -> None:
+        """Like `remove`, but the folder itself stays as a mark."""
+        for entry in list(self.entries()):
+            self._system.delete(self._entry(entry.file_name), True)
+
+    def _reveal(self, hidden: str, name: str) -> bool:
         if self.has(name) or not self._system.rename(self._entry(hidden), self._entry(name)):
-            raise OSError(f"Could not commit {self.uri}/{name}; is another job writing there?")
+            if not self.has(name):
+                raise OSError(f"Could not rename {self.uri}/{hidden} to {name}")
+            return False
+        # If the name was taken at the last moment, Hadoop has moved the folder inside the one that took it.
+        if was_beaten := self.has(f"{name}/{hidden}"):
+            self._system.rename(self._entry(f"{name}/{hidden}"), self._entry(hidden))
+        return not was_beaten
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")

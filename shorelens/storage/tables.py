@@ -1,17 +1,19 @@
 """Parquet tables that a job can write again after a crash without losing or repeating rows.
 
-Every write becomes a new numbered folder, revealed by a rename. Nothing is overwritten or deleted, so readers and
-downstream streams never see half a write. Each table has one writer at a time.
+Every write becomes a new numbered folder, revealed by a rename. Nothing is overwritten, so readers and downstream
+streams never see half a write. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shorelens.operators.joins import possibly_among, surely_not_among
+from shorelens.storage import expiry
+from shorelens.storage.feed import MAX_BATCH_BYTES, Feed, FollowedTable
 from shorelens.storage.folders import Folder
 
 NOTE_FILE = "_note.json"
@@ -51,6 +53,8 @@ class _BatchFolders:
         fields = StructType.fromDDL(schema)
         self.columns = fields.names
         self._as_declared = [f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields]
+        self._newest: int | None = None
+        self._written: set[int] = set()
 
     def batch_ids(self) -> list[int]:
         return self._folder.numbered("batch_id")
@@ -59,21 +63,55 @@ class _BatchFolders:
         return self._folder.has(f"batch_id={batch_id}")
 
     def last_batch(self, before: int | None = None) -> int | None:
-        """The highest committed batch id, optionally among those below `before`."""
-        if before is not None and self.has(before - 1):
+        """The highest committed batch id, optionally among those below `before`.
+
+        The table is listed once. After that, batches of other writers are found by asking for the next id.
+        """
+        newest = max(self.batch_ids(), default=None) if self._newest is None else self._newest
+        while newest is not None and self.has(newest + 1):
+            newest += 1
+        self._newest = newest
+        if newest is None or before is None or newest < before:
+            return newest
+        if self.has(before - 1):
             return before - 1
-        return max((found for found in self.batch_ids() if before is None or found < before), default=None)
+        return max((found for found in self.batch_ids() if found < before), default=None)
+
+    def next_batch(self) -> int:
+        return 0 if (last := self.last_batch()) is None else last + 1
+
+    def note(self, batch_id: int) -> dict:
+        return json.loads(self._folder.read(f"batch_id={batch_id}/{NOTE_FILE}"))
 
     def last_note(self, before: int | None = None) -> dict:
         """The note of `last_batch`, or an empty one if there is no such batch."""
-        last = self.last_batch(before)
-        return {} if last is None else json.loads(self._folder.read(f"batch_id={last}/{NOTE_FILE}"))
+        return {} if (last := self.last_batch(before)) is None else self.note(last)
+
+    def give_up(self, batch_id: int) -> None:
+        """Let the job's `Expiry`, if it has one, empty a batch, provided that this very object wrote it."""
+        if batch_id in self._written:
+            self._written.remove(batch_id)
+            expiry.give_up(self._folder.child(f"batch_id={batch_id}").empty)
 
     def _commit(self, rows: DataFrame, batch_id: int, split_by: Sequence[str] = (), note: dict | None = None) -> None:
         with self._folder.staged(f"batch_id={batch_id}") as staging:
-            rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(staging.uri)
+            layout = self._write(rows, staging.uri, split_by)
             if note is not None:
-                staging.write(NOTE_FILE, json.dumps(note).encode())
+                staging.write(NOTE_FILE, json.dumps({**note, **layout}).encode())
+        self._written.add(batch_id)
+        if self._newest is not None:
+            self._newest = max(self._newest, batch_id)
+
+    def _write(self, rows: DataFrame, uri: str, split_by: Sequence[str] = ()) -> dict:
+        """Write a batch's files, and return what its note must say about their layout."""
+        rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(uri)
+        return {}
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of some folders or files within the table, with their `batch_id`. Nothing else is listed."""
+        schema, paths = f"{self._schema}, batch_id bigint", [f"{self._folder.uri}/{part}" for part in parts]
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
+        return reader.parquet(*paths).select(*self.columns, "batch_id")
 
 
 class BatchTable(_BatchFolders):
@@ -93,25 +131,29 @@ class BatchTable(_BatchFolders):
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{self._folder.uri}/batch_id={batch_id}")
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches only, so that a replayed batch sees what its first attempt saw."""
-        return self.with_batch_ids().where(f"batch_id < {batch_id}").drop("batch_id")
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of the named folders or files within the table."""
+        return self._scan(parts).drop("batch_id")
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        return self.read_parts(f"batch_id={batch_id}" for batch_id in batch_ids)
 
-    def stream(self) -> DataFrame:
-        """All batches, present and future, as a stream."""
-        return self._spark.readStream.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> Feed:
+        """All batches, present and future, in order. A job takes as many whole ones at a time as fit the size."""
+        return Feed.following(self._spark, FollowedTable(self._folder.uri, max_batch_bytes, self.read_batches))
 
 
 class UpsertTable(BatchTable):
-    """A batch table in which a row replaces those of earlier batches with the same key.
+    """A batch table in which a row replaces those with the same key and a lower `version`, by default its batch id.
 
     Replacement happens on reading, so a write costs only its own rows. A read shuffles a hash of each key, and whole
     rows only where the key may have been written twice. This suits huge tables with rare updates.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, version: str = "batch_id"):
         super().__init__(spark, path, schema)
         self._key = key
+        self._version = version
 
     def read(self) -> DataFrame:
         rows = self.with_batch_ids()
@@ -120,7 +162,7 @@ class UpsertTable(BatchTable):
         code = F.xxhash64(self._key)
         rewritten = rows.groupBy(code.alias("code")).count().where("count > 1").select("code")
         versions = possibly_among(rows, code, rewritten).groupBy(self._key)
-        newest = versions.agg(F.max_by(F.struct(*self.columns), "batch_id").alias("row")).select("row.*")
+        newest = versions.agg(F.max_by(F.struct(*self.columns), self._version).alias("row")).select("row.*")
         return surely_not_among(rows, code, rewritten).drop("batch_id").unionByName(newest)
 
 
@@ -150,7 +192,9 @@ class FoldedTable(_BatchFolders):
         A join with the result would not: Spark applies it only after shuffling all runs.
         """
         runs = self._runs(before)
-        rows = self._rows(runs) if among is None else possibly_among(self._rows(runs), among.columns[0], among)
+        rows = self._scan(self._parts(runs, among))
+        if among is not None:
+            rows = possibly_among(rows, among.columns[0], among)
         return self._folded(rows) if len(runs) > 1 else rows.drop("batch_id")
 
     def add(self, changes: DataFrame, batch_id: int, note: dict | None = None) -> None:
@@ -165,12 +209,14 @@ class FoldedTable(_BatchFolders):
             generation += 1
         if absorbed:
             own_rows = changes.selectExpr(*self._as_declared, f"{batch_id}L AS batch_id")
-            changes = self._folded(self._rows(absorbed).union(own_rows), is_whole=not runs)
+            changes = self._folded(self._scan(self._parts(absorbed)).union(own_rows), is_whole=not runs)
             changes = changes.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
         self._commit(changes, batch_id, note={**(note or {}), "runs": runs | {batch_id: generation}})
+        for run in absorbed:
+            self.give_up(run)
 
     def superseded(self) -> list[str]:
-        """The batch folders that hold no current rows, which a retention job may clear once their readers are done."""
+        """The batch folders that hold no current rows, which a retention job may empty once their readers are done."""
         runs = self._runs()
         return [f"{self._folder.uri}/batch_id={found}" for found in self.batch_ids() if found not in runs]
 
@@ -178,12 +224,8 @@ class FoldedTable(_BatchFolders):
         """The batches that hold current rows, each with its generation."""
         return {int(run): generation for run, generation in self.last_note(before).get("runs", {}).items()}
 
-    def _rows(self, runs: Mapping[int, int]) -> DataFrame:
-        schema = f"{self._schema}, batch_id bigint"
-        if not runs:
-            return self._spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
-        paths = [f"{self._folder.uri}/batch_id={run}" for run in runs]
-        return self._spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*paths)
+    def _parts(self, runs: Iterable[int], among: DataFrame | None = None) -> list[str]:
+        return [f"batch_id={run}" for run in runs]
 
     def _folded(self, rows: DataFrame, is_whole: bool = True) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*self._totals).select(*self.columns)

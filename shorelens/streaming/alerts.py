@@ -12,6 +12,7 @@ from shorelens.operators.messages import whole_messages
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
 from shorelens.session import cached
 from shorelens.sources.topics import TableTopic
+from shorelens.storage.feed import Feed
 from shorelens.storage.tables import FoldedTable, KeyedTable
 from shorelens.streaming.job import StreamJob, TopicJob
 from shorelens.streaming.ledger import OffsetLedger
@@ -29,10 +30,14 @@ class AlertSurgeJob(TopicJob):
     """
 
     def __init__(
-        self, alerts: DataFrame, folder: str, min_alerts: int = 5, length: str = "30 minutes", step: str = "10 minutes"
+        self,
+        alerts: DataFrame | Feed,
+        folder: str,
+        min_alerts: int = 5,
+        length: str = "30 minutes",
+        step: str = "10 minutes",
     ):
-        keyed = alerts.where("message_key IS NOT NULL").select(*MESSAGE_ID, "message_key", "appended_at")
-        super().__init__(keyed, folder)
+        super().__init__(_keyed(alerts, "message_key"), folder)
         self._min_alerts = min_alerts
         self._period = F.window("appended_at", length, step)
         self._periods = FoldedTable(self.spark, f"{folder}/periods", PERIOD_COUNT, {"n_alerts": "sum"})
@@ -61,10 +66,9 @@ class AlertIncidentJob(TopicJob):
     earliest alert could reach back to, so a late alert may still extend or unite old ones.
     """
 
-    def __init__(self, alerts: DataFrame, folder: str, gap: timedelta = timedelta(minutes=15)):
+    def __init__(self, alerts: DataFrame | Feed, folder: str, gap: timedelta = timedelta(minutes=15)):
         photo = "sha2(nullif(photo_message.photo.contents, X''), 256) AS photo"
-        keyed = alerts.where("message_key IS NOT NULL")
-        super().__init__(keyed.selectExpr(*MESSAGE_ID, "message_key AS camera_id", "appended_at", photo), folder)
+        super().__init__(_keyed(alerts, "message_key AS camera_id", photo), folder)
         self._gap = gap
         measures = {"first_at": "min", "last_at": "max", "n_alerts": "sum"}
         self._bursts = FoldedTable(self.spark, f"{folder}/bursts", BURST, measures)
@@ -124,7 +128,7 @@ class AlertCooldownJob(StreamJob):
     that is older than its camera's last pass is held back on that pass's account.
     """
 
-    def __init__(self, alerts: DataFrame, folder: str, period: timedelta = timedelta(minutes=10)):
+    def __init__(self, alerts: DataFrame | Feed, folder: str, period: timedelta = timedelta(minutes=10)):
         super().__init__(alerts, folder)
         self._period = period
         self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
@@ -162,3 +166,8 @@ class AlertCooldownJob(StreamJob):
         recent = self._waits.read(before=batch_id).where(f"appended_at > timestamp_micros({since})")
         newest = F.expr("max(struct(appended_at, partition_no, log_offset, message_key)) AS last_pass")
         return recent.groupBy("message_key").agg(newest)
+
+
+def _keyed(alerts: DataFrame | Feed, *columns: str) -> DataFrame | Feed:
+    kept = [*MESSAGE_ID, "appended_at", *columns]
+    return alerts.transform(lambda rows: rows.where("message_key IS NOT NULL").selectExpr(kept))

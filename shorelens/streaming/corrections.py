@@ -7,21 +7,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shorelens.operators.images import attach_bytes
-from shorelens.operators.joins import look_up, possibly_among
+from shorelens.operators.joins import look_up
 from shorelens.operators.messages import alert_caption, key_by_camera, with_tracking_record
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
-from shorelens.schemas import EVENT
+from shorelens.schemas import EVENT_FIELDS
 from shorelens.session import cached, in_parallel
 from shorelens.sources.images import ImageStore
-from shorelens.storage.tables import BatchTable, FoldedTable, KeyedTable
+from shorelens.storage.lookup import BucketedTable
+from shorelens.storage.tables import KeyedTable
 from shorelens.streaming.job import StreamJob
 
 # `label` is the one in force. `probability` is the network's, for `predicted_label`.
 _ROUTED = "event_id bigint, message_key string, label string, predicted_label string, probability float, review_id long"
 _TRUTH = "source_file string, truth struct<reviewed_at: timestamp, review_id: bigint, true_label: string>"
+_PREDICTED = ", ".join(
+    [
+        "source_file string, event_id bigint, predicted_label string, probability float",
+        *(f"{name} string" for name in EVENT_FIELDS if name != "source_file"),
+    ]
+)
 
 
-class ReviewCorrectionJob(StreamJob):
+class ReviewJob(StreamJob):
+    """A job on reviews. It keeps events and verdicts by their photo, so a batch reads only those it names."""
+
+    def __init__(self, reviews: DataFrame, images: ImageStore, folder: str, watch_list: Sequence[str]):
+        super().__init__(reviews.dropna(subset="true_label"), folder)
+        self._images = images
+        self._watch_list = watch_list
+        self._events = BucketedTable(self.spark, f"{folder}/events", _PREDICTED, {"predicted_label": "newest"})
+        self._truths = BucketedTable(self.spark, f"{folder}/truths", _TRUTH, {"truth": "max"})
+
+    def _store(self, classified: DataFrame) -> DataFrame:
+        self._events.add(classified.withColumnRenamed("label", "predicted_label"), 0)
+        return self._events.read()
+
+
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    latest = F.expr("max(struct(reviewed_at, review_id, true_label)) AS truth")
+    return reviews.groupBy(F.expr("path AS source_file")).agg(latest)
+
+
+class ReviewCorrectionJob(ReviewJob):
     """Keeps each event in exactly one of `alerts` and `tracking`, by its photo's latest review or else its prediction.
 
     Call `load` before the first start. Reviews may come in any order, and a batch writes only the events whose photo
@@ -31,32 +58,26 @@ class ReviewCorrectionJob(StreamJob):
     def __init__(
         self, reviews: DataFrame, images: ImageStore, folder: str, watch_list: Sequence[str] = DEFAULT_WATCH_LIST
     ):
-        super().__init__(reviews.dropna(subset="true_label"), folder)
-        self._images = images
-        self._watch_list = watch_list
-        predicted = f"event_id bigint, {EVENT}, predicted_label string, probability float"
+        super().__init__(reviews, images, folder, watch_list)
         tracked = f"{_ROUTED}, locationname string, latitudelongitude string, timestamp string"
         alerted = f"{_ROUTED}, caption string, image_bytes binary"
-        self._events = BatchTable(self.spark, f"{folder}/events", predicted)
-        self._truths = FoldedTable(self.spark, f"{folder}/truths", _TRUTH, {"truth": "max"})
         self._alerts = KeyedTable(self.spark, f"{folder}/alerts", alerted, keys=["event_id"])
         self._tracking = KeyedTable(self.spark, f"{folder}/tracking", tracked, keys=["event_id"])
 
     def load(self, classified: DataFrame) -> Self:
         """Route events whose photo exists by their `label`. Doing so again changes nothing."""
-        self._events.append(classified.withColumnRenamed("label", "predicted_label"), 0)
+        events = self._store(classified)
         if not (self._alerts.has(0) and self._tracking.has(0)):
-            self._route(self._events.read().selectExpr("*", "predicted_label AS label", "NULL AS review_id"), 0)
+            self._route(events.selectExpr("*", "predicted_label AS label", "NULL AS review_id"), 0)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = F.expr("max(struct(reviewed_at, review_id, true_label)) AS truth")
-        verdicts = batch.groupBy(F.expr("path AS source_file")).agg(latest)
+        verdicts, named = latest_verdicts(batch), batch.selectExpr("path AS source_file")
         self._truths.add(verdicts, batch_id)
 
-        earlier = self._truths.read(before=batch_id, among=batch.selectExpr("path AS source_file"))
+        earlier = self._truths.read(before=batch_id, among=named)
         compared = verdicts.join(earlier.withColumnRenamed("truth", "earlier"), "source_file", "left")
-        events = possibly_among(self._events.read(), "source_file", batch.select("path"))
+        events = self._events.read(among=named)
         changed = look_up(events, compared.where("earlier IS NULL OR truth > earlier"), "source_file").selectExpr(
             "*", "truth.true_label AS label", "truth.review_id", "coalesce(earlier.true_label, predicted_label) AS was"
         )

@@ -4,69 +4,56 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators.messages import whole_messages
 from shorelens.operators.ordering import KeyedOrder
 from shorelens.schemas import ALERT, ENVELOPE, MESSAGE_ID
 from shorelens.session import in_parallel, saved, work_folder
-from shorelens.sinks.chat import RECEIPT, Chat, Transport, send_photos, with_rejection_reason
+from shorelens.sinks.chat import RECEIPT, Chat, Transport, send_requests, with_rejection_reason
+from shorelens.storage.expiry import give_up
+from shorelens.storage.feed import Feed
+from shorelens.storage.folders import Folder
 from shorelens.storage.tables import BatchTable
-from shorelens.streaming.job import StreamJob
+from shorelens.streaming.consumer import OutputConsumer
 from shorelens.streaming.ledger import OffsetLedger
 
 DELIVERY = (
     "partition_no int, log_offset bigint, message_key string, status string, send_no bigint,"
     " caption string, photo_name string, photo_bytes bigint, photo_sha256 string"
 )
+WAVE_SIZE = 20_000
 _DESCRIPTION = (*MESSAGE_ID, "message_key", "photo_message.caption", "photo_message.photo.name AS photo_name")
 _IN_PARTITION = KeyedOrder(["partition_no"], ["log_offset"])
 
 
-class AlertDeliveryJob(StreamJob):
-    """Sends every photo alert at least once, each camera's in offset order.
+class WaveSender:
+    """Sends a batch's chat requests at least once, each camera's in offset order.
 
-    `log` gets one row per message. `quarantine` gets the alerts that have no photo or that the service refuses for
-    good; those after them still go out. An outage or a bad credential stops the job.
-
-    Order makes sending serial for each camera. So a backlog goes out in waves of at most `wave_size` alerts per
-    partition, whose receipts are committed one by one: after a stop, at most one wave is sent again. Messages are
-    compared and numbered without their photos, which are shuffled just once, to their sender.
+    Order makes sending serial for each camera. So a backlog goes out in waves of at most `wave_size` requests per
+    partition, whose receipts are committed one by one below `folder`: after a stop, at most one wave is sent again.
     """
 
-    def __init__(self, alerts: DataFrame, chat: Chat, transport: Transport, folder: str, wave_size: int = 20_000):
-        super().__init__(alerts, folder)
+    def __init__(self, spark: SparkSession, chat: Chat, transport: Transport, folder: str, wave_size: int = WAVE_SIZE):
+        self.spark = spark
         self._chat = chat
         self._transport = transport
+        self._folder = Folder(spark, folder)
         self._wave_size = wave_size
-        self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
-        self.log = BatchTable(self.spark, f"{folder}/log", DELIVERY)
-        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"{ENVELOPE}, reason string, {ALERT}")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        def handle(messages: DataFrame) -> None:
-            receipts = self._send(messages.where("reason IS NULL").select(*MESSAGE_ID), batch, batch_id)
-            ended = messages.join(receipts, list(MESSAGE_ID), "left")
-            rejected = ended.select(*MESSAGE_ID, F.coalesce("reason", "refusal").alias("reason")).dropna()
-            in_parallel(
-                self.spark,
-                lambda: self._write_log(messages, receipts.where("refusal IS NULL"), batch_id),
-                lambda: self.quarantine.append(whole_messages(batch, rejected), batch_id),
-            )
 
-        self._ledger.take(with_rejection_reason(batch).selectExpr(*_DESCRIPTION, "reason"), batch_id, handle)
-
-    def _send(self, due: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Send those `due` messages that no earlier attempt has a receipt for, and return all receipts."""
-        receipts = BatchTable(self.spark, f"{self._folder}/receipts/{batch_id}", RECEIPT)
-        if n_done := len(receipts.batch_ids()):
+    def send(self, due: DataFrame, requests: DataFrame, batch_id: int) -> DataFrame:
+        """Send those `requests` whose ids are `due` and have no receipt yet, and return all receipts of the batch."""
+        home = self._folder.child(str(batch_id))
+        if not home.has(""):
+            give_up(home.create().remove)
+        receipts = BatchTable(self.spark, home.uri, RECEIPT)
+        if n_done := receipts.next_batch():
             due = due.join(receipts.read(), list(MESSAGE_ID), "left_anti")
-        requests = batch.selectExpr(*_DESCRIPTION, "photo_message.photo.contents AS photo")
         for wave_no, (ids, candidates) in enumerate(self._waves(due, requests), start=n_done):
             # The size of a wave bounds this broadcast.
             wave = candidates.join(F.broadcast(ids), list(MESSAGE_ID), "left_semi")
-            receipts.append(send_photos(wave, self._chat, self._transport), wave_no)
+            receipts.append(send_requests(wave, self._chat, self._transport), wave_no)
         return receipts.read()
 
     def _waves(self, due: DataFrame, requests: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -87,6 +74,44 @@ class AlertDeliveryJob(StreamJob):
             ids = planned.where(f"wave = {wave}").drop("wave")
             yield ids, self.spark.read.schema(requests.schema).parquet(f"{outbox}/wave={wave}")
 
+
+class AlertDeliveryJob(OutputConsumer):
+    """Sends every photo alert at least once, each camera's in offset order, through a `WaveSender`.
+
+    `log` gets one row per message. `quarantine` gets the alerts that have no photo or that the service refuses for
+    good; those after them still go out. An outage or a bad credential stops the job, while a rate limit only slows it.
+    Messages are compared and numbered without their photos, which are shuffled just once, to their sender.
+    """
+
+    def __init__(
+        self, alerts: DataFrame | Feed, chat: Chat, transport: Transport, folder: str, wave_size: int = WAVE_SIZE
+    ):
+        super().__init__(alerts, folder)
+        self._sender = WaveSender(self.spark, chat, transport, f"{folder}/receipts", wave_size)
+        self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
+        self.log = BatchTable(self.spark, f"{folder}/log", DELIVERY)
+        self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"{ENVELOPE}, reason string, {ALERT}")
+
+    def consume(self, records: DataFrame, batch_id: int) -> None:
+        requests = records.selectExpr(
+            *_DESCRIPTION,
+            "concat(partition_no, '+', log_offset) AS request_id",
+            "photo_message.photo.contents AS photo",
+            "string(NULL) AS withdraws",
+        )
+
+        def handle(messages: DataFrame) -> None:
+            receipts = self._sender.send(messages.where("reason IS NULL").select(*MESSAGE_ID), requests, batch_id)
+            ended = messages.join(receipts, list(MESSAGE_ID), "left")
+            rejected = ended.select(*MESSAGE_ID, F.coalesce("reason", "refusal").alias("reason")).dropna()
+            in_parallel(
+                self.spark,
+                lambda: self._write_log(messages, receipts.where("refusal IS NULL"), batch_id),
+                lambda: self.quarantine.append(whole_messages(records, rejected), batch_id),
+            )
+
+        self._ledger.take(with_rejection_reason(records).selectExpr(*_DESCRIPTION, "reason"), batch_id, handle)
+
     def _write_log(self, messages: DataFrame, sent: DataFrame, batch_id: int) -> None:
         noted = self.log.last_note(before=batch_id)
         sent_before = Counter({int(partition): count for partition, count in noted.items()})

@@ -11,10 +11,15 @@ from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, EVENT, TRACKING
 from shorelens.session import cached, in_parallel
 from shorelens.sources.registry import SchemaRegistry
 from shorelens.sources.topics import Topic
+from shorelens.storage.feed import Feed
+from shorelens.storage.folders import Folder
+from shorelens.storage.lookup import BlobTable
 from shorelens.storage.tables import BatchTable
 from shorelens.streaming.job import StreamJob
 from shorelens.streaming.ledger import OffsetLedger
 
+LOG_ENTRY = "stage string, source_file string, location string, label string, probability float, outcome string"
+
 
 class DetectionOutputs:
     """Where a detection job writes: tables below its `folder`, unless other topics are given.
@@ -37,10 +42,11 @@ class DetectionOutputs:
 
         self.alerts = alerts or table("alerts", DETECTED_ALERT)
         self.tracking = tracking or table("tracking", TRACKING)
+        self.is_framed = any(topic and topic.codec for topic in (alerts, tracking))
         self.rejects = table("rejects", f"reason string, {EVENT}")
         self.dropped = table("dropped", EVENT)
         self.unreadable = table("unreadable", f"reason string, {ENCODED}")
-        self.log = table("log", "stage string, source_file string, location string, label string, probability float")
+        self.log = table("log", LOG_ENTRY)
 
 
 class DetectionJob(StreamJob, DetectionOutputs):
@@ -51,14 +57,21 @@ class DetectionJob(StreamJob, DetectionOutputs):
     same and no camera stores a new photo under an old name.
     """
 
-    def __init__(self, events: DataFrame, detector: Detector, folder: str, remember_verdicts: bool = False, **outputs):
+    def __init__(
+        self, events: DataFrame | Feed, detector: Detector, folder: str, remember_verdicts: bool = False, **outputs
+    ):
         StreamJob.__init__(self, events, folder)
+        for name in filter(outputs.get, ("alerts", "tracking")):
+            outputs[name] = outputs[name].for_producer(Folder(self.spark, folder).identity())
         DetectionOutputs.__init__(self, self.spark, folder, **outputs)
         self._detector = detector
-        self._verdicts = BatchTable(self.spark, f"{folder}/verdicts", VERDICT) if remember_verdicts else None
+        self._verdicts = None
+        if remember_verdicts:
+            self._verdicts = BlobTable(self.spark, f"{folder}/verdicts", VERDICT, "source_file", "image_bytes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._verdicts.read_before(batch_id) if self._verdicts and batch_id else None
+        named = batch.select("source_file").distinct()
+        known = self._verdicts.find(named, before=batch_id) if self._verdicts and batch_id else None
         with self._detector.detect(batch, known) as found:
             writes = [
                 (self.alerts, found.alerts()),
@@ -78,7 +91,12 @@ class TopicDetectionJob(DetectionJob):
     """
 
     def __init__(
-        self, messages: DataFrame, registry: Callable[[], SchemaRegistry], detector: Detector, folder: str, **settings
+        self,
+        messages: DataFrame | Feed,
+        registry: Callable[[], SchemaRegistry],
+        detector: Detector,
+        folder: str,
+        **settings,
     ):
         super().__init__(messages, detector, folder, **settings)
         self._registry = registry

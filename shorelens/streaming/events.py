@@ -9,7 +9,8 @@ from shorelens.functions.geo import parse_position
 from shorelens.functions.times import micros, parse_time
 from shorelens.operators.joins import look_up
 from shorelens.schemas import EVENT_FIELDS, TABLES
-from shorelens.storage.tables import BatchTable, FoldedTable, KeyedTable, UpsertTable
+from shorelens.storage.lookup import BucketedTable
+from shorelens.storage.tables import BatchTable, KeyedTable, UpsertTable
 from shorelens.streaming.job import AggregationJob, StreamJob
 
 RELEASE = (
@@ -85,7 +86,7 @@ class ImageWaitJob(StreamJob):
         )
         super().__init__(both, folder)
         self._patience = micros(patience)
-        self._uploads = FoldedTable(self.spark, f"{folder}/uploads", UPLOAD, {"modified_at": "min"})
+        self._uploads = BucketedTable(self.spark, f"{folder}/uploads", UPLOAD, {"modified_at": "min"})
         # Only a filter on keys reaches the stored runs before they are folded, so both ways of asking are keys.
         keys = ["deadline", "source_file", "event_id"]
         self._unmatched = KeyedTable(self.spark, f"{folder}/unmatched", UNMATCHED, keys)

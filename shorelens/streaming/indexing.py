@@ -6,31 +6,34 @@ from shorelens.operators.messages import distinct_messages
 from shorelens.schemas import TRACKING_FIELDS
 from shorelens.session import in_parallel
 from shorelens.sinks.search import DOCUMENT, INDEX_NAME, SearchService, typed_documents, typed_requests
+from shorelens.storage.feed import Feed
 from shorelens.storage.tables import BatchTable, UpsertTable
-from shorelens.streaming.job import StreamJob
+from shorelens.streaming.consumer import OutputConsumer
 
 QUALITY = "n_documents bigint, n_invalid_time bigint, n_invalid_position bigint"
 
 
-class SearchIndexJob(StreamJob):
+class SearchIndexJob(OutputConsumer):
     """Upserts one typed document per tracking message into the table `index`, and into `service` if one is given.
 
     A document's id is its message's place in the topic, so replaying any part of the topic changes nothing. No
     message is dropped for a bad value; `quality` counts each batch's documents with an invalid time or position.
-    `rejects` names the documents of the table that the service lacks: those that it refused for good, and those whose
-    message could not be decoded, which hold only nulls.
+    `rejects` names the documents of the table that the service lacks: those that it refused for good, and those of a
+    stored record that holds only nulls.
     """
 
-    def __init__(self, records: DataFrame, folder: str, name: str = INDEX_NAME, service: SearchService | None = None):
-        super().__init__(records.drop("appended_at", "message_key"), folder)
+    def __init__(
+        self, records: DataFrame | Feed, folder: str, name: str = INDEX_NAME, service: SearchService | None = None
+    ):
+        super().__init__(records, folder)
         self._name = name
         self._service = service
         self.index = UpsertTable(self.spark, f"{folder}/index", DOCUMENT, key="doc_id")
         self.quality = BatchTable(self.spark, f"{folder}/quality", QUALITY)
         self.rejects = BatchTable(self.spark, f"{folder}/rejects", "doc_id string, reason string")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.append(typed_documents(distinct_messages(batch, *TRACKING_FIELDS), self._name), batch_id)
+    def consume(self, records: DataFrame, batch_id: int) -> None:
+        self.index.append(typed_documents(distinct_messages(records, *TRACKING_FIELDS), self._name), batch_id)
         documents = self.index.read_batch(batch_id)
         counts = documents.selectExpr(
             "count(*) AS n_documents",

@@ -1,7 +1,6 @@
 """From the drop folder to the input topic."""
 
 from collections.abc import Callable
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,56 +9,53 @@ from shorelens.operators import spool
 from shorelens.operators.messages import key_by_camera
 from shorelens.schemas import EVENT
 from shorelens.session import cached, in_parallel, saved
-from shorelens.sources.spool import SpoolFolders, waiting_files, watch_spool
-from shorelens.sources.topics import TableTopic, Topic
+from shorelens.sources.listing import listed
+from shorelens.sources.spool import SpoolFolders
+from shorelens.sources.topics import ORIGIN, TableTopic, Topic
 from shorelens.storage.files import move_files
 from shorelens.storage.folders import Folder
 from shorelens.storage.tables import BatchTable
-from shorelens.streaming.job import StreamJob
+from shorelens.streaming.watching import FolderJob
 
 DISPOSITION = "file_name string, modified_ns bigint, folder string, reason string, n_events bigint, size_bytes bigint"
 QUARANTINED = "file_name string, row_no bigint, raw_record string, n_fields int, problem string"
-SPOOLED_EVENT = f"file_name string, row_no bigint, {EVENT}"
+SPOOLED_EVENT = f"{ORIGIN}, {EVENT}"
 
 LARGE_FILE_BYTES = 4 << 20
 
 
-class SpoolSortJob(StreamJob):
+class SpoolSortJob(FolderJob):
     """Moves each dropped CSV file to the finished or the error folder, and logs why in `dispositions`.
 
-    Files are moved only after everything that comes from them is committed. `watching` may set the `pattern` and
-    `max_batch_files` of `watch_spool`; files with other names are left alone.
+    The drop folder itself is the queue, so a name may be used again. Files are moved only after everything that comes
+    from them is committed. Those whose names do not match `pattern` are left alone. `limits` are the batch sizes of
+    `FolderJob`.
     """
 
-    def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, **watching):
-        super().__init__(watch_spool(spark, folders.input, f"{folder}/listings", **watching), folder)
-        self._input, self._finished, self._error = (
-            Folder(spark, path).create().uri for path in (folders.input, folders.finished, folders.error)
-        )
+    def __init__(
+        self, spark: SparkSession, folders: SpoolFolders, folder: str, pattern: str = spool.FILE_PATTERN, **limits
+    ):
+        super().__init__(spark, folders.input, folder, **limits)
+        self._pattern = pattern
+        self._finished, self._error = (Folder(spark, path).create().uri for path in (folders.finished, folders.error))
         self.dispositions = BatchTable(spark, f"{folder}/dispositions", DISPOSITION)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(spool.judge_files(batch, pattern=".*")) as judged:
-            in_parallel(self.spark, *self._writes(judged, batch_id))
+    def waiting(self, files: DataFrame) -> DataFrame:
+        return spool.csv_files(files, self._pattern)
+
+    def handle(self, files: DataFrame, page_no: int) -> None:
+        texts = files.selectExpr("file_name", "modified_ns", "CAST(content AS string)")
+        with cached(spool.judge_files(texts, pattern=".*")) as judged:
+            in_parallel(self.spark, *self._writes(judged, page_no))
         destination = F.when(F.expr("folder = 'finished'"), self._finished).otherwise(self._error)
-        moves = self.dispositions.read_batch(batch_id).withColumn("destination", destination)
-        move_files(moves, self._input, spare=f"batch-{batch_id}")
-
-    def run(self) -> Self:
-        # A Python source has no trigger that stops after several batches of backlog.
-        query = self.start(interval="0 seconds")
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        return self
+        moves = self.dispositions.read_batch(page_no).withColumn("destination", destination)
+        move_files(moves, self._watched, spare=f"batch-{page_no}")
 
     def report(self) -> DataFrame:
         """Where every file is now: those set aside so far, and those still in the input folder."""
-        waiting = saved(waiting_files(self.spark, self._input)).selectExpr(
-            "*", "'input' AS folder", "string(NULL) AS reason", "0L AS n_events"
-        )
-        return self.dispositions.read().drop("modified_ns").unionByName(waiting)
+        with listed(self.spark, self._watched) as files:
+            waiting = saved(files).selectExpr("*", "'input' AS folder", "string(NULL) AS reason", "0L AS n_events")
+        return self.dispositions.read().unionByName(waiting).drop("modified_ns")
 
     def _writes(self, judged: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         return [lambda: self.dispositions.append(spool.dispositions(judged), batch_id)]
@@ -70,14 +66,23 @@ class SpoolIngestJob(SpoolSortJob):
 
     def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, topic: Topic | None = None, **watching):
         super().__init__(spark, folders, folder, **watching)
-        self.topic = topic or TableTopic(spark, f"{folder}/events", SPOOLED_EVENT)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED)
+        self.topic = (topic or own_topic(spark, folder)).for_producer(Folder(spark, folder).identity())
+        self.quarantine = quarantine_of(spark, folder)
 
     def _writes(self, judged: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         arrival_order = ["modified_ns", "file_name", "row_no"]
-        events = key_by_camera(spool.events(judged, LARGE_FILE_BYTES))
+        events = key_by_camera(spool.events(judged, LARGE_FILE_BYTES)).withColumn("producer", F.lit("ingest"))
         return [
             lambda: self.topic.publish(events, arrival_order, batch_id),
             lambda: self.quarantine.append(spool.quarantined_records(judged), batch_id),
             *super()._writes(judged, batch_id),
         ]
+
+
+def own_topic(spark: SparkSession, folder: str) -> TableTopic:
+    """The topic of the ingest job in `folder`, if that was given none. It holds events as plain columns."""
+    return TableTopic(spark, f"{folder}/events", SPOOLED_EVENT)
+
+
+def quarantine_of(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/quarantine", QUARANTINED)

@@ -1,12 +1,16 @@
 """What all streaming jobs share: progress, starting and stopping, and taking each message once."""
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shorelens.session import DISK_BACKED_STATE, overridden
+from shorelens.storage.expiry import Expiry
+from shorelens.storage.feed import Feed
 from shorelens.storage.tables import BatchTable, KeyedTable
 from shorelens.streaming.ledger import OffsetLedger
 
@@ -20,18 +24,25 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, source: DataFrame, folder: str):
-        self.spark = source.sparkSession
-        self._source = source
+    def __init__(self, source: DataFrame | Feed, folder: str):
+        self._feed = Feed.of(source)
+        self._source = self._feed.open()
         self._folder = folder
+        self._expiry: Expiry | None = None
+        self.spark = self._feed.spark
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    def expiring(self, grace: timedelta) -> Self:
+        """Let the job clear the scratch data and superseded runs that it writes from now on, `grace` after use."""
+        self._expiry = Expiry(grace)
+        return self
+
     def start(self, interval: str | None = "1 minute") -> StreamingQuery:
         """Start in the background, looking for input at each `interval`. With none, stop after the backlog."""
         writer = (
-            self._source.writeStream.foreachBatch(self.process)
+            self._source.writeStream.foreachBatch(self._take)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._folder}/progress")
         )
@@ -39,13 +50,19 @@ class StreamJob(ABC):
 
     def run(self) -> Self:
         """Work off all input that is there now, then stop."""
-        query = self.start(interval=None)
+        # A Python source has no trigger that stops after several batches of backlog.
+        query = self.start(interval="0 seconds" if self._feed.tables else None)
+        finish = query.processAllAvailable if self._feed.tables else query.awaitTermination
         try:
-            query.awaitTermination()
+            finish()
         finally:
             query.stop()
         return self
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with self._expiry.batch(batch_id) if self._expiry else nullcontext():
+            self.process(self._feed.rows(batch), batch_id)
+
 
 class AggregationJob(StreamJob):
     """A job whose source is a streaming aggregation. `store` puts the rows that a batch changed into `table`."""
@@ -77,7 +94,7 @@ class AggregationJob(StreamJob):
 class TopicJob(StreamJob):
     """A job on a topic that hands each message to `handle` once, however often and however late it is redelivered."""
 
-    def __init__(self, source: DataFrame, folder: str):
+    def __init__(self, source: DataFrame | Feed, folder: str):
         super().__init__(source, folder)
         self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shorelens.functions.times import parse_time, utc_hour_start
 from shorelens.schemas import MESSAGE_ID
+from shorelens.storage.feed import Feed
 from shorelens.storage.tables import FoldedTable
 from shorelens.streaming.detection import DetectionOutputs
 from shorelens.streaming.job import StreamJob, TopicJob
@@ -29,9 +30,9 @@ class HourlyStatisticsJob(TopicJob):
     costs only its own rows, instead of being held as streaming state.
     """
 
-    def __init__(self, records: DataFrame, folder: str):
-        needed = records.select(*MESSAGE_ID, "timestamp", "locationname", "predictionlabel", "probability")
-        super().__init__(needed, folder)
+    def __init__(self, records: DataFrame | Feed, folder: str):
+        needed = [*MESSAGE_ID, "timestamp", "locationname", "predictionlabel", "probability"]
+        super().__init__(records.transform(lambda rows: rows.select(needed)), folder)
         self.totals = FoldedTable(self.spark, f"{folder}/totals", HOURLY_TOTALS, _MEASURES)
 
     def handle(self, messages: DataFrame, batch_id: int) -> None:
@@ -45,36 +46,55 @@ class HourlyStatisticsJob(TopicJob):
 class DetectionMonitorJob(StreamJob):
     """Counts all messages that a detector has received, per hour of arrival, location, outcome and label.
 
-    It follows the detector's tables, which hold each message once, and needs nothing else of it.
+    It follows the detector's tables and topics, and needs nothing else of it. Framed topics, as on a broker, lack the
+    time of arrival and an alert's location, and may repeat a message. Their messages are therefore counted from the
+    prediction log, and the topics only show whether they have arrived.
     """
 
     def __init__(self, detection: DetectionOutputs, folder: str):
-        def follow(table, outcome: str, location: str, label: str = "NULL", probability: str = "NULL") -> DataFrame:
+        def follow(table, outcome: str, location: str = "NULL", label: str = "NULL", probability: str = "NULL") -> Feed:
             texts = {"outcome": outcome, "location": location, "label": label}
             columns = [f"string({value}) AS {name}" for name, value in texts.items()]
-            return table.stream().selectExpr("appended_at", *columns, f"float({probability}) AS probability")
+            columns += ["appended_at", f"float({probability}) AS probability"]
+            return table.stream().transform(lambda rows: rows.selectExpr(columns).dropna(subset="outcome"))
 
-        streams = [
-            follow(detection.unreadable, "'unreadable'", "NULL"),
+        self._is_framed = detection.is_framed
+        feeds = [
+            follow(detection.unreadable, "'unreadable'"),
             follow(detection.dropped, "'missing'", "location"),
             follow(detection.rejects, "reason", "location"),
-            follow(detection.alerts, "'alert'", "location", "photo_message.photo.name", "probability"),
-            follow(detection.tracking, "'tracked'", "locationname", "predictionlabel", "probability"),
-            follow(detection.log, "stage", "location", "label", "probability").where("outcome = 'matched'"),
         ]
-        super().__init__(reduce(DataFrame.union, streams), folder)
+        if self._is_framed:
+            feeds += [
+                follow(detection.log, "outcome", "location", "label", "probability"),
+                follow(detection.alerts, "'arrived'", label="photo_message.photo.name"),
+                follow(detection.tracking, "'arrived'", label="predictionlabel"),
+            ]
+        else:
+            feeds += [
+                follow(detection.log, "nullif(stage, 'started')", "location", "label", "probability"),
+                follow(detection.alerts, "'alert'", "location", "photo_message.photo.name", "probability"),
+                follow(detection.tracking, "'tracked'", "locationname", "predictionlabel", "probability"),
+            ]
+        super().__init__(reduce(Feed.union, feeds), folder)
         self.totals = FoldedTable(self.spark, f"{folder}/totals", OUTCOME_TOTALS, _MEASURES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.add(_hourly_totals(batch, "appended_at", "location", "outcome", "label"), batch_id)
 
     def statistics(self) -> DataFrame:
-        return _with_mean(self.totals.read().where("outcome <> 'matched'")).withColumnRenamed("n_records", "n_messages")
+        ended = self.totals.read().where("outcome NOT IN ('matched', 'arrived')")
+        return _with_mean(ended).withColumnRenamed("n_records", "n_messages")
 
     def unrouted(self) -> DataFrame:
-        """Where the prediction log and the two topics disagree. Rows that stay here mean that the detector is stuck."""
-        predicted = self.totals.read().dropna(subset="label").groupBy("hour_start", "location", "label")
-        return predicted.agg(F.expr("sum(if(outcome = 'matched', 1, -1) * n_records) AS n_open")).where("n_open <> 0")
+        """Where the prediction log and the two topics disagree; on framed topics, only by label.
+
+        An `n_open` that stays above 0 means that the detector is stuck, and one below 0 that a broker got repeats.
+        """
+        keys = ["label"] if self._is_framed else ["hour_start", "location", "label"]
+        is_logged = "outcome <> 'arrived'" if self._is_framed else "outcome = 'matched'"
+        predicted = self.totals.read().dropna(subset="label").groupBy(keys)
+        return predicted.agg(F.expr(f"sum(if({is_logged}, 1, -1) * n_records) AS n_open")).where("n_open <> 0")
 
 
 def _hourly_totals(rows: DataFrame, time: str, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shorelens.operators.detection import Detector
 from shorelens.operators.spool import FILE_PATTERN
+from shorelens.schemas import MESSAGE_ID
 from shorelens.session import in_parallel
 from shorelens.sinks.chat import Chat, Transport
 from shorelens.sinks.search import SearchService, document_id
@@ -17,6 +18,7 @@ from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.detection import DetectionJob, DetectionOutputs
 from shorelens.streaming.indexing import SearchIndexJob
 from shorelens.streaming.ingest import SpoolIngestJob
+from shorelens.streaming.job import StreamJob
 
 
 class CoastWatch:
@@ -39,8 +41,12 @@ class CoastWatch:
         self.delivery = AlertDeliveryJob(self.detection.alerts.stream(), chat, transport, f"{folder}/delivery")
         self.indexing = SearchIndexJob(self.detection.tracking.stream(), f"{folder}/indexing", service=search_service)
 
+    @property
+    def jobs(self) -> list[StreamJob]:
+        return [self.ingest, self.detection, self.delivery, self.indexing]
+
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
-        return [job.start(interval) for job in (self.ingest, self.detection, self.delivery, self.indexing)]
+        return [job.start(interval) for job in self.jobs]
 
     def run(self) -> Self:
         """Take the files that are there now all the way through, then stop."""
@@ -66,25 +72,44 @@ class CoastWatch:
         return origins.join(in_chat.unionByName(in_index, allowMissingColumns=True), "doc_id").drop("doc_id")
 
 
+def with_outcome(
+    messages: DataFrame, detection: DetectionOutputs, delivery: AlertDeliveryJob, indexing: SearchIndexJob
+) -> DataFrame:
+    """Add to input messages where they have ended by the stages' tables, and under which `label`.
+
+    The `outcome` is `missing`, `rejected`, `chat` or `index`, and null for a message that is still on its way.
+    """
+    refused = delivery.quarantine.read().select(document_id(), "photo_message.photo.name")
+    ends = {
+        "missing": detection.dropped.read().select(document_id(), F.lit(None)),
+        "rejected": detection.rejects.read().select(document_id(), F.lit(None)).union(refused),
+        "chat": delivery.log.read().where("status = 'sent'").select(document_id(), "photo_name"),
+        "index": indexing.index.read().select("doc_id", "predictionlabel"),
+    }
+    named = (rows.select(F.lit(end), "*").toDF("outcome", "doc_id", "label") for end, rows in ends.items())
+    ended = reduce(DataFrame.union, named)
+    return messages.withColumn("doc_id", document_id()).join(ended, "doc_id", "left").drop("doc_id")
+
+
+def arrivals_by_version(delivery: AlertDeliveryJob, indexing: SearchIndexJob) -> DataFrame:
+    """What has reached the chat and the index from framed topics, with the schema version that each was written in."""
+    sent = delivery.versions().join(delivery.log.read().where("status = 'sent'"), list(MESSAGE_ID))
+    in_chat = sent.selectExpr("'chat' AS destination", *MESSAGE_ID, "version_no", "caption", "photo_sha256")
+    indexed = indexing.versions().withColumn("doc_id", document_id()).join(indexing.index.read(), "doc_id")
+    in_index = indexed.drop("doc_id").withColumn("destination", F.lit("index"))
+    return in_chat.unionByName(in_index, allowMissingColumns=True)
+
+
 def file_receipts(
     ingest: SpoolIngestJob, detection: DetectionOutputs, delivery: AlertDeliveryJob, indexing: SearchIndexJob
 ) -> DataFrame:
     """For each dropped file, its `folder` and where its events have ended so far, counted from the stages' tables."""
-    sent = delivery.log.read().where("status = 'sent'")
-    ends = {
-        "missing": detection.dropped.read().select(document_id()),
-        "rejected": detection.rejects.read().select(document_id()),
-        "delivered": sent.select(document_id()),
-        "indexed": indexing.index.read().select("doc_id"),
-    }
-    ends["rejected"] = ends["rejected"].union(delivery.quarantine.read().select(document_id()))
-    ended = reduce(DataFrame.union, (ids.toDF("doc_id").withColumn("end", F.lit(end)) for end, ids in ends.items()))
+    ends = {"missing": "n_missing", "rejected": "n_rejected", "chat": "n_delivered", "index": "n_indexed"}
+    tallies = (F.count_if(F.col("outcome") == end).alias(name) for end, name in ends.items())
     counts = (
-        ingest.topic.read()
-        .select(document_id().alias("doc_id"), "file_name", F.lit("finished").alias("folder"))
-        .join(ended, "doc_id", "left")
-        .groupBy("file_name", "folder")
-        .agg(F.count("*").alias("n_published"), *(F.count_if(F.col("end") == end).alias(f"n_{end}") for end in ends))
+        with_outcome(ingest.topic.read(), detection, delivery, indexing)
+        .groupBy("file_name", F.lit("finished").alias("folder"))
+        .agg(F.count("*").alias("n_published"), *tallies)
     )
     files = ingest.report().select("file_name", "folder").distinct()
     return files.join(counts, ["file_name", "folder"], "left").fillna(0)

@@ -88,12 +88,12 @@ def test_alert_photos_are_pruned_and_then_shuffled_once(spark, tiny_dir, plan_of
     ("query", "wanted"), [(feeds.alert_delivery_job, [0, 1, 1]), (alerts.stream_alert_cooldown, [1])]
 )
 def test_a_streamed_photo_is_shuffled_once_on_its_way_out(spark, tiny_dir, plan_of, monkeypatch, query, wanted):
-    def note_and_append(table, rows, *arguments, **options):
+    def note_and_write(table, rows, *arguments):
         written.append(rows)
-        append(table, rows, *arguments, **options)
+        return write(table, rows, *arguments)
 
-    written, append = [], BatchTable.append
-    monkeypatch.setattr(BatchTable, "append", note_and_append)
+    written, write = [], BatchTable._write
+    monkeypatch.setattr(BatchTable, "_write", note_and_write)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         query(spark, tiny_dir)
     assert sorted(exchanges_with_bytes(plan_of(rows, "formatted")) for rows in written) == wanted

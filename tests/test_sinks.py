@@ -16,7 +16,7 @@ from shorelens.plans import feeds
 from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.sinks import http, search
-from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, TelegramTransport
+from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, Retraction, TelegramTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.kafka import KafkaTopics
 from shorelens.streaming.delivery import AlertDeliveryJob
@@ -136,7 +136,9 @@ def test_telegram_gets_the_whole_photo_and_the_whole_caption():
     caption = "\U0001f6a4" * 700
     with TelegramTransport("https://chat.example", post).connect(CHAT) as send:
         send(PhotoRequest("0+1", CHAT.chat_id, caption, 'a"b', bytes(range(256))))
-    photo, rest = calls
+        send(Retraction("0+2", CHAT.chat_id, "0+1", "It was a ferry"))
+    photo, rest, retraction = calls
+    assert retraction["text"] == b"It was a ferry" and retraction["url"].endswith("/sendMessage")
     assert photo["url"] == f"https://chat.example/bot{CHAT.token}/sendPhoto" and rest["url"].endswith("/sendMessage")
     assert (photo["chat_id"], photo["photo"]) == (b"-100", bytes(range(256)))
     assert (photo["caption"] + rest["text"]).decode() == caption
@@ -184,7 +186,8 @@ def test_each_message_reaches_the_search_service_or_the_rejects_also_after_an_ou
             return json.dumps({"items": [{"index": {"status": status, "error": "no"}} for status in statuses]})
 
         records = Catalog(spark, str(tmp_path)).stream("tracking_records")
-        return SearchIndexJob(records, f"{tmp_path}/job", service=search.SearchService("", post=post)).run()
+        service = search.SearchService("", post=post, first_pause=0)
+        return SearchIndexJob(records, f"{tmp_path}/job", service=service).run()
 
     (tmp_path / "taken").mkdir()
     unreadable = {"partition_no": 99, "log_offset": 0}
@@ -215,10 +218,11 @@ def test_kafka_topics_map_to_the_connectors_columns_and_options(spark, tiny_dir,
     monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: calls.append(options) or broker[0])
     catalog, servers = Catalog(spark, tiny_dir), {"kafka.bootstrap.servers": "broker.example:9092"}
     records = catalog.table("tracking_records")
-    topic = KafkaTopics.connect(spark, ["events", "alerts", "tracking"], servers, catalog.registry()).tracking
+    topic = KafkaTopics.connect(spark, ["events", "alerts", "tracking"], servers, catalog.registry).tracking
     topic.append(records, batch_id=0)
     kept = ("message_key", *TRACKING_FIELDS)
-    assert_same_rows(topic.stream().select(*records.columns).select(*kept), rows_of(records.select(*kept)))
+    feed = topic.stream()
+    assert_same_rows(feed.rows(feed.open()).select(*records.columns).select(*kept), rows_of(records.select(*kept)))
     reading = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000000"}
     assert calls == [
         {"format": "kafka", "mode": "append", "topic": "tracking", **servers},

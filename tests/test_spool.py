@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 from operator import itemgetter
@@ -9,9 +10,10 @@ from shorelens.functions import csv
 from shorelens.operators import spool
 from shorelens.plans import feeds, health
 from shorelens.schemas import EVENT_FIELDS
+from shorelens.sources import listing
 from shorelens.sources.spool import SpoolFolders
 from shorelens.streaming import ingest
-from shorelens.streaming.ingest import SpoolIngestJob
+from shorelens.streaming.ingest import SpoolIngestJob, SpoolSortJob
 from tests.support import expected
 from tests.support.awkward import HEADER
 from tests.support.crashes import crash_before_commit
@@ -144,6 +146,31 @@ def test_ingest_publishes_sound_files_and_sets_every_file_aside(spark, data_dir,
     assert sum(len(list((tmp_path / folder).iterdir())) for folder in ("input", "finished", "error")) == len(files)
 
 
+@pytest.mark.parametrize("limits", [{"max_batch_files": 7}, {"max_batch_bytes": 7 * len(events_of("c"))}])
+def test_a_backlog_is_listed_in_pieces_and_taken_oldest_first_across_a_crash(spark, tmp_path, monkeypatch, limits):
+    def run() -> SpoolSortJob:
+        return SpoolSortJob(spark, folders, str(tmp_path / "job"), **limits).run()
+
+    monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 3)
+    names = [f"{number}.csv" for number in random.Random(0).sample(range(100), 20)]
+    folders = drop(tmp_path, dict.fromkeys(names, events_of("c")))
+    for age, name in enumerate(names):
+        os.utime(tmp_path / "input" / name, (age, age))
+    with crash_before_commit("dispositions"):
+        run()
+    drop(tmp_path, {"later.csv": events_of("c")})
+    pages = dict(run().dispositions.with_batch_ids().select("file_name", "batch_id").collect())
+    assert pages == {name: place // 7 for place, name in enumerate(names)} | {"later.csv": 3}
+
+
+def test_a_folder_that_is_not_mounted_is_listed_in_pages_through_hadoop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "ENTRIES_PER_PAGE", 2)
+    drop(tmp_path, files := {"a b.csv": "x", "_hidden": "xy", ".empty": ""})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.coast.link./spool", tmp_path.as_uri())
+    with listing.listed(spark, "viewfs://coast/spool/input") as found:
+        assert dict(found.select("file_name", "size_bytes").collect()) == {name: len(files[name]) for name in files}
+
+
 def test_an_empty_drop_folder_gives_nothing(spark, tmp_path):
     job = SpoolIngestJob(spark, drop(tmp_path, {}), str(tmp_path / "job")).run()
     assert job.topic.read().isEmpty() and job.report().isEmpty()

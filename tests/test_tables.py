@@ -44,7 +44,7 @@ def test_a_batch_is_appended_whole_and_once(spark, pairs, tmp_path):
     for batch_id in (0, 0, 1):
         table.append(pairs((1, batch_id)), batch_id)
     assert content(table) == [(1, 0), (1, 1)]
-    assert table.read_before(1).count() == 1
+    assert table.read_batches([0]).count() == 1 and table.read_batches([]).isEmpty()
 
 
 def test_later_batches_replace_rows_by_key(spark, pairs, tmp_path):
