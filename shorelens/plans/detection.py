@@ -17,8 +17,10 @@ from shorelens.operators.routing import SPEEDBOAT, branch, is_suspicious, with_r
 from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES, classified_events, recorded_predictions
 from shorelens.schemas import MESSAGE_ID, TRACKING_FIELDS
 from shorelens.session import work_folder
+from shorelens.sinks.chat import Chat, MailboxTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.storage.tables import SnapshotTable
+from shorelens.streaming.correction_delivery import CorrectionDeliveryJob
 from shorelens.streaming.corrections import ReviewCorrectionJob
 from shorelens.streaming.detection import DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.statistics import DetectionMonitorJob
@@ -122,6 +124,15 @@ def review_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.load(classified).run().corrections()
 
 
+def correction_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reviews to stand-ins for the chat and the index, and return the log of delivered corrections."""
+    catalog, folder = Catalog(spark, data_dir), work_folder(spark, "correction-delivery")
+    classified = images.keep_existing(classified_events(catalog), catalog.table("image_files"))
+    chat = Chat("coast-watch"), MailboxTransport(f"{folder}/chat")
+    job = CorrectionDeliveryJob(catalog.stream("image_reviews"), catalog.images(), *chat, folder)
+    return job.load(classified).run().deliveries()
+
+
 def photo_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the photos that may be archived because no alert, open incident or review refers to them."""
     catalog = Catalog(spark, data_dir)

@@ -1,57 +1,31 @@
 """Jobs that mend earlier results: replaying the quarantine, and applying reviews."""
 
-from datetime import datetime
+import json
 from operator import itemgetter
 
-from shorelens.jobs.replay import QuarantineReplay
+import pytest
+
+from shorelens.jobs.replay import REPLAYED_ORIGIN, QuarantineReplay
 from shorelens.operators.images import keep_existing
 from shorelens.plans import feeds
 from shorelens.plans.inputs import classified_events
 from shorelens.plans.sql import statements
-from shorelens.schemas import EVENT_FIELDS, MESSAGE_ID
+from shorelens.schemas import MESSAGE_ID
+from shorelens.sinks.chat import Chat, MailboxTransport
+from shorelens.sinks.search import SearchService
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.registry import SchemaRegistry
+from shorelens.sources.topics import EventTopic
+from shorelens.storage.lookup import BucketedTable
+from shorelens.streaming.correction_delivery import CorrectionDeliveryJob
 from shorelens.streaming.corrections import ReviewCorrectionJob
 from tests.support import expected
 from tests.support.awkward import HEADER
 from tests.support.crashes import crash_before_commit
-from tests.support.expected import pick
-from tests.support.formats import csv_records
+from tests.support.repairs import publishable
 from tests.support.rows import add_to_table, assert_same_rows, at, read_table, rows_of, run_sql
 
 
-def publishable(folder: str, moment: datetime) -> dict[tuple, dict]:
-    """By origin, the events that the quarantine gives with what is known before a moment."""
-
-    def only_record(text: str) -> list[str] | None:
-        records = csv_records(text)
-        return records[0][1] if len(records) == 1 else None
-
-    files = {
-        file["file_name"]: {row_no: raw for row_no, (raw, _) in enumerate(csv_records(file["content"]))}
-        for file in read_table(folder, "spool_files")
-        if file["modified_at"] < moment and file["file_name"].endswith(".csv") and expected.file_fault(file["content"])
-    }
-    for repair in sorted(read_table(folder, "spool_repairs"), key=itemgetter("repaired_at", "repair_id")):
-        if repair["repaired_at"] < moment and repair["file_name"] in files:
-            files[repair["file_name"]][repair["row_no"]] = repair["new_record"] or ""
-    events = {}
-    for name, texts in files.items():
-        header = only_record(texts.get(0, ""))
-        for row_no, text in texts.items():
-            values = only_record(f"\n{text}")
-            if row_no > 0 and header and values and not expected.is_bad_header(header) and len(values) == len(header):
-                fields = pick(dict(zip(header, values)), *EVENT_FIELDS)
-                events[name, row_no, None, None] = {"message_key": fields["camera_id"], **fields}
-
-    late = {row["schema_id"] for row in read_table(folder, "late_schemas") if row["registered_at"] < moment}
-    late -= {row["schema_id"] for row in read_table(folder, "writer_schemas")}
-    for raw, row in zip(expected.messages(folder, "event_messages"), expected.decoded_messages(folder, "late_schemas")):
-        if raw["appended_at"] < moment and row["schema_id"] in late and row["status"] == "ok":
-            events[None, None, row["partition_no"], row["log_offset"]] = pick(row, "message_key", *EVENT_FIELDS)
-    return events
-
-
 def test_two_replays_publish_each_mended_event_once_as_it_first_was(spark, data_dir):
     wanted = {}
     for run_no, moment in enumerate([feeds.FIRST_REPLAY, at(days=9999)], start=1):
@@ -64,14 +38,16 @@ def test_two_replays_publish_each_mended_event_once_as_it_first_was(spark, data_
 def test_a_stopped_or_needless_replay_repeats_nothing_and_the_rest_keeps_its_reason(spark, tiny_dir, tmp_path):
     catalog = Catalog(spark, tiny_dir)
     records = [("a.csv", *row) for row in enumerate([HEADER, "c,l,1,2,t,f", "short", '"open'])]
-    replay = QuarantineReplay(spark, str(tmp_path), catalog.registry).admit(
+    topic = EventTopic(spark, f"{tmp_path}/events", catalog.registry, REPLAYED_ORIGIN)
+    replay = QuarantineReplay(spark, str(tmp_path), catalog.registry, topic).admit(
         spark.createDataFrame(records, "file_name string, row_no long, raw_record string"),
         catalog.table("event_messages").where("false"),
     )
     knowledge = catalog.table("spool_repairs"), SchemaRegistry(catalog.table("late_schemas"))
-    with crash_before_commit("remaining"):
-        replay.run(*knowledge)
-    assert replay.run(*knowledge).published().select("row_no", "run_no").collect() == [(1, 1)]
+    for table in ("outbox", "events", "remaining"):
+        with crash_before_commit(table):
+            replay.run(*knowledge)
+    assert replay.run(*knowledge).topic.read().select("row_no", "run_no").collect() == [(1, 1)]
     assert dict(replay.remaining.read().select("row_no", "reason").collect()) == {2: "field_count", 3: "bad_quoting"}
 
 
@@ -98,3 +74,77 @@ def test_reviews_in_any_batches_leave_each_event_in_one_table_despite_a_crash(sp
     add_to_table(tmp_path, "image_reviews", reviews[60:])
     assert_each_event_once(job := build().run())
     assert_same_rows(job.corrections(), run_sql(awkward_dir, statements()["review_correction_job"]))
+
+
+def mailbox(folder) -> list[dict]:
+    return sorted((json.loads(file.read_text()) for file in folder.glob("*.json")), key=itemgetter("received_ns"))
+
+
+def test_corrections_arrive_once_and_in_order_across_batches_and_crashes(spark, awkward_dir, tmp_path, monkeypatch):
+    def run() -> CorrectionDeliveryJob:
+        stream, transport = Catalog(spark, str(tmp_path)).stream("image_reviews"), MailboxTransport(f"{tmp_path}/chat")
+        job = CorrectionDeliveryJob(stream, catalog.images(), Chat("watch"), transport, f"{tmp_path}/job")
+        return job.load(keep_existing(classified_events(catalog), catalog.table("image_files"))).run()
+
+    monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 40)
+    catalog = Catalog(spark, awkward_dir)
+    reviews = sorted(read_table(awkward_dir, "image_reviews"), key=itemgetter("reviewed_at", "review_id"))
+    add_to_table(tmp_path, "image_reviews", reviews[:80])
+    # The first crash comes after the chat has its requests but before their receipts are kept.
+    for table in ("receipts/0", "log"):
+        with crash_before_commit(table):
+            run()
+    add_to_table(tmp_path, "image_reviews", reviews[60:])
+    with crash_before_commit("index"):
+        run()
+
+    job, wanted = run(), run_sql(awkward_dir, statements()["correction_delivery"])
+    assert_same_rows(job.deliveries(), wanted)
+    documents = rows_of(job.documents())
+    assert len({row["event_id"] for row in documents}) == len(documents)
+    assert "speedboat" not in {row["predictionlabel"] for row in documents}
+
+    places = {review["review_id"]: place for place, review in enumerate(reviews)}
+    told = {"event-{event_id}+review-{review_id}".format(**row): row for row in wanted if row["chat_action"]}
+    received = [(told.pop(request["request_id"]), request) for request in mailbox(tmp_path / "chat")]
+    assert not told and {row["chat_action"] for row, _ in received} == {"alert", "retraction"}
+    last_place = {}
+    for row, request in received:
+        assert request.get("withdraws") == (f"event-{row['event_id']}" if row["chat_action"] == "retraction" else None)
+        assert last_place.get(row["event_id"], -1) < places[row["review_id"]]
+        last_place[row["event_id"]] = places[row["review_id"]]
+
+
+@pytest.mark.parametrize("content", [b"photo", b""])
+def test_one_events_corrections_worked_out_by_hand(spark, tmp_path, content):
+    def post(url, body, headers):
+        (verb,) = json.loads(body.splitlines()[0])
+        with (tmp_path / "posted").open("a") as posted:
+            posted.write(f"{verb} ")
+        result = {"status": 404, "result": "not_found"} if verb == "delete" else {"status": 400}
+        return json.dumps({"items": [{verb: result}]})
+
+    def review(*verdicts: tuple[int, str]) -> None:
+        rows = [dict(review_id=hour, path="a", reviewed_at=at(hours=hour), true_label=seen) for hour, seen in verdicts]
+        add_to_table(tmp_path, "image_reviews", rows)
+
+    event = dict(event_id=7, camera_id="c", location="Mole", latitude="41.2", longitude="2", timestamp="noon")
+    add_to_table(tmp_path, "camera_events", [event | {"source_file": "a"}])
+    add_to_table(tmp_path, "image_files", [{"path": "a", "content": content}])
+    review((1, "kayak"), (2, "ferry"), (3, None), (5, "speedboat"))
+    live, chat = Catalog(spark, str(tmp_path)), (Chat("watch"), MailboxTransport(f"{tmp_path}/chat"))
+    service = SearchService("", post=post)
+    job = CorrectionDeliveryJob(live.stream("image_reviews"), live.images(), *chat, f"{tmp_path}/job", service)
+    job.load(live.table("camera_events").selectExpr("*", "'kayak' AS label", "50F AS probability"))
+    assert job.run().documents().isEmpty()
+
+    review((4, "outdated"), (6, "yawl"))
+    alert, retraction = ("alert", "retraction") if content else (None, None)
+    assert sorted(job.run().log.read().select("review_id", "old_label", "index_action", "chat_action").collect()) == [
+        (2, "kayak", "update", None),
+        (5, "ferry", "delete", alert),
+        (6, "speedboat", "insert", retraction),
+    ]
+    assert job.documents().select("predictionlabel", "lat", "event_time").collect() == [("yawl", 41.2, None)]
+    assert len(mailbox(tmp_path / "chat")) == 2 * bool(content) and (tmp_path / "posted").read_text() == "delete index "
+    assert job.rejects.read().select("review_id", "destination").collect() == [(6, "index")]
