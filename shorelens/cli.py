@@ -1,11 +1,13 @@
 """The command line: `python -m shorelens`, or `spark-submit shorelens/__main__.py` on a cluster."""
 
 import argparse
+import json
 import logging
 import os
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +17,39 @@ from shorelens.analytics.evaluation import truths
 from shorelens.functions.jpeg import build_jar
 from shorelens.functions.tensors import Preprocessing
 from shorelens.jobs.backfill import Backfill
+from shorelens.jobs.replay import QuarantineReplay
 from shorelens.learning.classifier import train_classifier
 from shorelens.models.linear import LinearModel
 from shorelens.models.onnx import OnnxModel
 from shorelens.operators.detection import Detector
+from shorelens.operators.images import keep_existing
 from shorelens.operators.routing import DEFAULT_WATCH_LIST
 from shorelens.operators.spool import FILE_PATTERN
+from shorelens.operators.wire import ALERT_DEFINITION, ALERT_SUBJECT
 from shorelens.plans import all_queries
 from shorelens.plans.detection import IMAGE_ROOT
-from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES
+from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES, classified_events
+from shorelens.schemas import TABLES
 from shorelens.session import build_session
 from shorelens.sinks.chat import Chat, FolderTransport, TelegramTransport, Transport
 from shorelens.sinks.search import SearchService
 from shorelens.sources.catalog import Catalog
-from shorelens.sources.images import ImageFolder
+from shorelens.sources.images import ImageFolder, ImageStore, PhotoTable
 from shorelens.sources.kafka import KafkaTopics
+from shorelens.sources.registry import RegistryTable, SchemaRegistry
 from shorelens.sources.spool import SpoolFolders
 from shorelens.sources.topics import TableTopics, Topic
+from shorelens.storage.feed import Feed
 from shorelens.storage.folders import Folder
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
+from shorelens.streaming.correction_delivery import CorrectionDeliveryJob
 from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.detection import DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, ImageWaitJob
 from shorelens.streaming.indexing import SearchIndexJob
-from shorelens.streaming.ingest import SpoolIngestJob
+from shorelens.streaming.ingest import SpoolIngestJob, own_topic, quarantine_of
 from shorelens.streaming.job import StreamJob
+from shorelens.streaming.photos import PhotoIngestJob
 from shorelens.streaming.statistics import DetectionMonitorJob, HourlyStatisticsJob
 from shorelens.streaming.system import CoastWatch
 
@@ -97,10 +107,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     spool, detector, chat = SpoolFolders.under(options.spool), _detector(spark, options), _chat(spark, options)
     system = CoastWatch(spark, spool, detector, *chat, options.state, _search_service(options), options.pattern)
-    if options.once:
-        system.run()
-    else:
-        serve(system.start(options.interval))
+    _run_all(system.jobs, options)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,10 +115,39 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     _run(SpoolIngestJob(spark, spool, options.state, topics and topics.events, pattern=options.pattern), options)
 
 
+def _gather(spark: SparkSession, options: argparse.Namespace) -> None:
+    _run(PhotoIngestJob(spark, options.uploads, options.photo_root, options.state), options)
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    topic = topics.events if (topics := _topics(spark, options)) else own_topic(spark, options.ingest)
+    unreadable = spark.createDataFrame([], TABLES["event_messages"])
+    if options.detection:
+        unreadable = DetectionOutputs(spark, options.detection).unreadable.read()
+    replay = QuarantineReplay(spark, options.state, _registry(spark, options), topic)
+    replay.admit(quarantine_of(spark, options.ingest).read(), unreadable)
+    replay.run(_catalog(spark, options).table("spool_repairs"))
+    print(f"Published {replay.outbox.read_batch(replay.outbox.last_batch()).count()} events. Still in quarantine:")
+    replay.remaining.read().groupBy("reason").count().show()
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    catalog, photos, chat = _catalog(spark, options), _photos(spark, options), _chat(spark, options)
+    job = CorrectionDeliveryJob(catalog.stream("image_reviews"), photos, *chat, options.state, _search_service(options))
+    _run(job.load(keep_existing(classified_events(catalog), catalog.table("image_files"))), options)
+
+
+def _register_schema(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not options.file and options.subject != ALERT_SUBJECT:
+        raise SystemExit(f"Only {ALERT_SUBJECT} has a built-in schema; name a file for any other subject")
+    definition = json.loads(Path(options.file).read_bytes()) if options.file else ALERT_DEFINITION
+    print(f"{options.subject} version {RegistryTable(spark, options.registry).register(options.subject, definition)}")
+
+
 def _detect(spark: SparkSession, options: argparse.Namespace) -> None:
     messages = _stream(spark, options, "event_messages", DETECTION_BATCH_BYTES)
     settings = {"remember_verdicts": options.remember_verdicts, **_output_topics(spark, options)}
-    registry, detector = _catalog(spark, options).registry, _detector(spark, options)
+    registry, detector = _registry(spark, options), _detector(spark, options)
     _run(TopicDetectionJob(messages, registry, detector, options.state, **settings), options)
 
 
@@ -128,11 +164,11 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.name in MONITORS:
         job, tables = MONITORS[options.name]
         _run(job(*(_stream(spark, options, table) for table in tables), options.state), options)
-    elif options.detection and not options.kafka:
+    elif options.detection:
         outputs = DetectionOutputs(spark, options.detection, **_output_topics(spark, options))
         _run(DetectionMonitorJob(outputs, options.state), options)
     else:
-        raise SystemExit("This monitor needs --detection, the state folder of a detector that writes topic tables")
+        raise SystemExit("This monitor needs --detection, the state folder of the detector to follow")
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,10 +193,17 @@ def _build_jar(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(job: StreamJob, options: argparse.Namespace) -> None:
+    _run_all([job], options)
+
+
+def _run_all(jobs: Sequence[StreamJob], options: argparse.Namespace) -> None:
+    if options.expire_after is not None:
+        jobs = [job.expiring(timedelta(minutes=options.expire_after)) for job in jobs]
     if options.once:
-        job.run()
+        for job in jobs:
+            job.run()
     else:
-        serve([job.start(options.interval)])
+        serve([job.start(options.interval) for job in jobs])
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
@@ -169,13 +212,17 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
     return Catalog(spark, options.data)
 
 
+def _registry(spark: SparkSession, options: argparse.Namespace) -> Callable[[], SchemaRegistry]:
+    return RegistryTable(spark, options.registry) if options.registry else lambda: _catalog(spark, options).registry()
+
+
 def _topics(spark: SparkSession, options: argparse.Namespace) -> KafkaTopics | TableTopics | None:
     if options.kafka:
         settings = {"kafka.bootstrap.servers": options.kafka}
-        return KafkaTopics.connect(spark, options.topics, settings, _catalog(spark, options).registry())
+        return KafkaTopics.connect(spark, options.topics, settings, _registry(spark, options))
     if options.topic_folder:
         paths = [f"{options.topic_folder}/{name}" for name in options.topics]
-        return TableTopics.open(spark, paths, lambda: _catalog(spark, options).registry())
+        return TableTopics.open(spark, paths, _registry(spark, options), options.framed)
     return None
 
 
@@ -184,7 +231,9 @@ def _output_topics(spark: SparkSession, options: argparse.Namespace) -> dict[str
     return {"alerts": topics.alerts, "tracking": topics.tracking} if topics else {}
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace, table: str, batch_bytes: int | None = None) -> DataFrame:
+def _stream(
+    spark: SparkSession, options: argparse.Namespace, table: str, batch_bytes: int | None = None
+) -> DataFrame | Feed:
     """The live topic that the options name in place of a stored table, or else that table."""
     if table in TOPIC_OF_TABLE and (topics := _topics(spark, options)):
         return getattr(topics, TOPIC_OF_TABLE[table]).stream()
@@ -200,16 +249,22 @@ def _detector(spark: SparkSession, options: argparse.Namespace) -> Detector:
         model = LinearModel.from_table(spark.read.parquet(options.models), options.model)
     else:
         model = _catalog(spark, options).model(options.model)
-    images = ImageFolder(options.photos, options.photo_root) if options.photos else _catalog(spark, options).images()
-    return Detector(images, model, options.watch_list, options.fail_on_undecodable)
+    return Detector(_photos(spark, options), model, options.watch_list, options.fail_on_undecodable)
+
+
+def _photos(spark: SparkSession, options: argparse.Namespace) -> ImageStore:
+    if options.photo_table:
+        return PhotoTable(spark, options.photo_table)
+    return ImageFolder(options.photos, options.photo_root) if options.photos else _catalog(spark, options).images()
 
 
 def _chat(spark: SparkSession, options: argparse.Namespace) -> tuple[Chat, Transport]:
     if not options.telegram_chat:
-        return Chat("folder"), FolderTransport(Folder(spark, f"{options.state}/chat").uri)
+        transcripts = Folder(spark, f"{options.state}/chat").uri
+        return Chat("folder", per_second=options.chat_rate), FolderTransport(transcripts)
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the bot's token")
-    return Chat(options.telegram_chat, os.environ[TOKEN_VARIABLE]), TelegramTransport()
+    return Chat(options.telegram_chat, os.environ[TOKEN_VARIABLE], options.chat_rate), TelegramTransport()
 
 
 def _search_service(options: argparse.Namespace) -> SearchService | None:
@@ -217,8 +272,8 @@ def _search_service(options: argparse.Namespace) -> SearchService | None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, extra_data, spool, streaming, topics, detector, chat, search = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    data, extra_data, spool, streaming, topics, photos, detector, chat, search = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     data.add_argument("--data", required=True, help="folder of the stored tables")
     extra_data.add_argument("--data", help="folder of the stored tables, if models, photos or schemas come from there")
@@ -227,6 +282,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--state", required=True, help="folder for the job's progress and tables")
     streaming.add_argument("--interval", default="1 minute", help="how often to look for input")
     streaming.add_argument("--once", action="store_true", help="work off the present input and stop")
+    summary = "clear the scratch data and superseded tables that this run wrote, so long after their last use"
+    streaming.add_argument("--expire-after", type=float, metavar="MINUTES", help=summary)
+    topics.add_argument("--registry", help="Parquet table of Avro schemas, instead of the table writer_schemas")
+    topics.add_argument("--framed", action="store_true", help="the output topic tables hold Avro values, as on Kafka")
     topics.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of the stored tables")
     topics.add_argument("--topic-folder", help="use topic tables in this folder instead of the stored tables")
     topics.add_argument("--topics", nargs=3, default=KafkaTopics._fields, metavar=("EVENTS", "ALERTS", "TRACKING"))
@@ -240,11 +299,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, role in (("mean", "subtracted from"), ("scale", "that then divides")):
         summary = f"number {role} the network's input, which is from 0 to 255; or three for R, G and B"
         detector.add_argument(f"--{name}", nargs="+", type=float, default=[getattr(Preprocessing, name)], help=summary)
-    detector.add_argument("--photos", help="folder of photo files, instead of the table image_files")
-    detector.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
+    photos.add_argument("--photos", help="folder of photo files, instead of the table image_files")
+    photos.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
+    photos.add_argument("--photo-table", help="the subfolder `photos` of a `gather` job's state, instead of either")
     detector.add_argument("--watch-list", nargs="+", default=DEFAULT_WATCH_LIST, help="labels that raise an alert")
     detector.add_argument("--fail-on-undecodable", action="store_true", help="stop at a photo that is no whole JPEG")
     chat.add_argument("--telegram-chat", help=f"chat id, with the token in {TOKEN_VARIABLE}; else alerts go to files")
+    chat.add_argument("--chat-rate", type=float, help="the most requests per second, for all senders together")
     search.add_argument("--search-url", help="also post documents to this bulk endpoint")
 
     parser = argparse.ArgumentParser(prog="shorelens", description="Classify, route and analyse coastal camera events.")
@@ -259,16 +320,28 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query", data)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
-    command("watch", _watch, "run the whole system", spool, extra_data, streaming, detector, chat, search)
+    command("watch", _watch, "run the whole system", spool, extra_data, streaming, photos, detector, chat, search)
     command("ingest", _ingest, "publish dropped CSV files as events", spool, extra_data, streaming, topics)
-    detect = command("detect", _detect, "classify and route the input topic", data, streaming, topics, detector)
+    gather = command("gather", _gather, "store uploaded photo files in a photo table", streaming)
+    gather.add_argument("--uploads", required=True, help="folder into which the cameras upload")
+    gather.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
+    detect = command("detect", _detect, "classify and route the input topic", data, streaming, topics, photos, detector)
     detect.add_argument("--remember-verdicts", action="store_true", help="score no path twice; photos must not change")
     command("deliver", _deliver, "send the alerts topic to the chat", extra_data, streaming, topics, chat)
     command("index", _index, "load the tracking topic into the search index", extra_data, streaming, topics, search)
     monitor = command("monitor", _monitor, "keep a derived table current", extra_data, streaming, topics)
     monitor.add_argument("name", choices=[*MONITORS, "detections"])
     monitor.add_argument("--detection", help="for `detections`: the state folder of the detector to follow")
-    backfill = command("backfill", _backfill, "classify and route the stored events", data, detector)
+    replay = command("replay", _replay, "publish mended quarantined input to the input topic", data, topics)
+    replay.add_argument("--state", required=True, help="folder for the record of what has been replayed")
+    replay.add_argument("--ingest", required=True, help="state folder of the ingest job, whose topic is the default")
+    replay.add_argument("--detection", help="state folder of the detector, to try its unreadable messages again too")
+    command("correct", _correct, "deliver reviewers' corrections", data, streaming, photos, chat, search)
+    register = command("register-schema", _register_schema, "add a schema version, which running jobs pick up")
+    register.add_argument("subject")
+    register.add_argument("file", nargs="?", help="an Avro record schema as JSON")
+    register.add_argument("--registry", required=True, help="Parquet folder of the schemas")
+    backfill = command("backfill", _backfill, "classify and route the stored events", data, photos, detector)
     backfill.add_argument("--output", required=True, help="folder for the tables")
     train = command("train", _train, "learn a classifier from all reviewed photos", data)
     train.add_argument("--model", default="current", help="name for the new model")

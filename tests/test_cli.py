@@ -1,9 +1,11 @@
+import json
 import os
 import signal
 import threading
 import time
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shorelens.cli import main
@@ -11,7 +13,7 @@ from shorelens.plans import all_queries
 from tests.support import expected, networks
 from tests.support.awkward import HEADER
 from tests.support.formats import flat_jpeg
-from tests.support.rows import add_to_table
+from tests.support.rows import add_to_table, at, read_table
 
 
 def test_list_describes_every_query(capsys):
@@ -36,12 +38,12 @@ def test_the_running_system_alerts_on_a_dropped_file_and_stops_on_sigterm(spark,
         (tmp_path / "input/new.tmp").write_text(f"{HEADER}\nc1,North Mole,41.2,-33.6,noon,{path}\n")
         (tmp_path / "input/new.tmp").rename(tmp_path / "input/new.csv")
         deadline = time.monotonic() + 180
-        while not (tmp_path / "state/delivery/log/batch_id=0").exists() and time.monotonic() < deadline:
+        while not any(map(len, map(pq.read_table, tmp_path.glob(log_files)))) and time.monotonic() < deadline:
             if finished.wait(0.2):
                 return
         os.kill(os.getpid(), signal.SIGTERM)
 
-    finished = threading.Event()
+    finished, log_files = threading.Event(), "state/delivery/log/batch_id=*/*.parquet"
     threading.Thread(target=drop_wait_and_stop).start()
     try:
         folders = ["--spool", str(tmp_path), "--data", tiny_dir, "--state", f"{tmp_path}/state"]
@@ -87,6 +89,37 @@ def test_the_stages_and_monitors_chain_through_topic_tables(spark, tiny_dir, tmp
     assert {table: spark.read.parquet(f"{tmp_path}/{table}").count() for table in sizes} == sizes
 
 
+def test_gathered_photos_and_replayed_records_reach_chat_and_index_through_framed_topics(spark, tiny_dir, tmp_path):
+    def run(name: str, *options: str) -> None:
+        topics = ["--topic-folder", f"{tmp_path}/topics", "--framed"]
+        main([name, "--data", str(tmp_path), *topics, "--state", f"{tmp_path}/{name}", *options])
+
+    (tmp_path / "input").mkdir()
+    (tmp_path / "uploads").mkdir()
+    paths = {expected.verdict(tiny_dir, path).outcome: path for path in expected.photos(tiny_dir)}
+    for kind in ("alert", "tracked"):
+        (tmp_path / "uploads" / kind).write_bytes(expected.photos(tiny_dir)[paths[kind]])
+    alert, tracked = (f"c1,Mole,41.2,-33.6,noon,/srv/shots/{kind}" for kind in ("alert", "tracked"))
+    (tmp_path / "input/sound.csv").write_text("\n".join([HEADER, alert, tracked]))
+    (tmp_path / "input/faulty.csv").write_text("\n".join([HEADER, alert, "cut short"]))
+    repair = {"repair_id": 1, "file_name": "faulty.csv", "row_no": 2, "repaired_at": at(), "new_record": tracked}
+    add_to_table(tmp_path, "spool_repairs", [repair])
+    for table in ("writer_schemas", "classifier_models"):
+        add_to_table(tmp_path, table, read_table(tiny_dir, table))
+
+    main(["register-schema", "alerts-value", "--registry", f"{tmp_path}/writer_schemas.parquet"])
+    main(["gather", "--uploads", f"{tmp_path}/uploads", "--state", f"{tmp_path}/gather", "--once"])
+    run("ingest", "--spool", str(tmp_path), "--once")
+    for _ in range(2):
+        run("replay", "--ingest", f"{tmp_path}/ingest")
+    run("detect", "--photo-table", f"{tmp_path}/gather/photos", "--expire-after", "0", "--once")
+    run("deliver", "--chat-rate", "50", "--once")
+    run("index", "--once")
+    sent = [json.loads(line) for file in tmp_path.glob("deliver/chat/*") for line in file.read_text().splitlines()]
+    documents = spark.read.parquet(f"{tmp_path}/index/index").select("doc_id").collect()
+    assert len({request["request_id"] for request in sent}) == len(sent) == len(set(documents)) == len(documents) == 2
+
+
 def test_a_network_runs_with_its_own_output_and_preprocessing(spark, tmp_path):
     weights = networks.convolutional_weights(n_classes=9)
     (tmp_path / "network.onnx").write_bytes(networks.convolutional_network(weights))
