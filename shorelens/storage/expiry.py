@@ -13,12 +13,22 @@ from datetime import timedelta
 
 Removal = Callable[[], None]
 
-_given_up: ContextVar[list[Removal] | None] = ContextVar("given_up", default=None)
+
+class _PresentBatch:
+    def __init__(self):
+        self.given_up: ContextVar[list[Removal] | None] = ContextVar("given_up", default=None)
+
+    def __reduce__(self) -> tuple:
+        # Task code is pickled with everything that it names, and a context variable cannot be.
+        return _PresentBatch, ()
+
+
+_present = _PresentBatch()
 
 
 def give_up(removal: Removal) -> None:
     """Offer to remove a folder of the caller's own making after the present batch. Without an `Expiry` it stays."""
-    if (removals := _given_up.get()) is not None:
+    if (removals := _present.given_up.get()) is not None:
         removals.append(removal)
 
 
@@ -36,9 +46,9 @@ class Expiry:
             for remove in self._waiting.popleft()[2]:
                 remove()
         removals = []
-        token = _given_up.set(removals)
+        token = _present.given_up.set(removals)
         try:
             yield
         finally:
-            _given_up.reset(token)
+            _present.given_up.reset(token)
         self._waiting.append((batch_id, time.monotonic() + self._grace, removals))
