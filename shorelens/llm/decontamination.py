@@ -1,19 +1,23 @@
 """Finding benchmark items inside documents, verbatim or lightly edited, by SimHash over item-sized windows.
 
-Texts are read as shingles of words, regardless of case and punctuation. A shingle weighs as much as its words have
-bytes, so runs of short function words count for little. For each length that an item has, the windows of that length
-are fingerprinted and looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): a fingerprint within r bits
-of an item's is within r // m bits of it in one of m blocks, so none is missed. The exact weighted Jaccard similarity of
-the two bags of shingles then decides.
-
-The index goes to the workers, and the documents are not shuffled.
+Texts are read as shingles of words, regardless of case and punctuation; in scripts without spaces each character is a
+word. A shingle weighs as much as its words have bytes, so runs of short function words count for little. Windows as
+long as an item are fingerprinted and looked up by multi-index hashing (Norouzi, Punjani and Fleet, 2012): a fingerprint
+within r bits of an item's is within r // m bits of it in one of m blocks, so none is missed. The exact weighted Jaccard
+similarity of the two bags of shingles then decides.
+
+Items are indexed in small groups. A window is fingerprinted for a group only if an exact bound leaves it a chance with
+one of that group's items, so the cost follows the text and its leaks rather than the size of the benchmark. The index
+goes to the workers, and the documents are not shuffled.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shorelens.llm.batches import PerWorker, borders_of, bounded_slices, expand_ranges, map_texts, text_bytes
-from shorelens.llm.words import hash_rows, hash_words, plain_words, shifted, shingle_starts, split_texts
+from shorelens.llm.words import hash_rows, hash_words, segmented_words, shifted, shingle_starts, split_texts
 from shorelens.operators.ordering import KeyedOrder, sum_before
+from shorelens.session import saved
 
 _LEAK = pa.struct(
     [
@@ -35,47 +40,55 @@ _LEAK = pa.struct(
         ("n_words", pa.int64()),
     ]
 )
-# What the Hamming index needs for an item at the default radius, and the shingle arrays for a byte of its text.
-_INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_BYTE = 6000, 8
-_WINDOWS_PER_STEP = 1 << 13
+_INDEX_BYTES_PER_BYTE = 8
+# A shingle that more items have is costly to follow, so the bound takes some of them as present instead.
+_COMMON_HOLDERS = 4
+_HITS_PER_STEP = 1 << 18
+_SHINGLES_PER_STEP = 1 << 12
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """A window leaks an item of its length if it is within `radius` bits and at least `min_similarity` alike.
 
-    The default radius admits about 99% of the windows that are 0.8 alike, and 80% of those that are 0.6 alike.
-    A benchmark whose index would exceed `max_index_bytes` is searched in parts, with the same result.
+    The default radius admits about 95% of the windows that are just 0.6 alike, and nearly all from 0.7 on.
+    A benchmark whose index would exceed `max_index_bytes` is searched in parts, one at a time, with the same result.
     """
 
     shingle_words: int = 3
     min_similarity: float = 0.6
-    radius: int = 17
-    blocks: int = 6
-    max_index_bytes: int = 128 << 20
+    radius: int = 20
+    blocks: int = 7
+    max_index_bytes: int = 256 << 20
 
     def __post_init__(self):
-        if self.shingle_words < 1 or self.radius < 0 or not 2 <= self.blocks <= 64 or not 0 < self.min_similarity <= 1:
-            raise ValueError("Need shingle_words >= 1, radius >= 0, 2 to 64 blocks and 0 < min_similarity <= 1")
+        if self.shingle_words < 1 or self.radius < 0 or not 4 <= self.blocks <= 64 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Need shingle_words >= 1, radius >= 0, 4 to 64 blocks and 0 < min_similarity <= 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row for each row of `docs` and each item of `benchmark` (`item_id`, `text`) that it holds.
 
-    The row describes the most similar window, the first of them on a tie; words count from 0. Null, empty and other
-    texts shorter than one shingle match nothing, on either side. A document shorter than an item is compared with it
-    whole, and long texts are searched to their end. Repeated items count once, and repeated documents each time. Ids
-    may be null. Other columns are ignored, and if either table is empty so is the result.
+    The row describes the most similar window, the first of them on a tie; words count from 0. An item of fewer words
+    than a shingle is one shorter shingle, so even a single word is found. Null, empty and wordless texts match nothing,
+    on either side. A document shorter than an item is compared with it whole, and long texts are searched to their end.
+    Repeated items count once, and repeated documents each time. Ids may be null. Other columns are ignored, and if
+    either table is empty so is the result.
     """
-    parts = (docs.select("doc_id", leaks.alias("leaks")) for leaks in _leak_columns(benchmark, search))
-    return reduce(DataFrame.union, parts).select("doc_id", F.inline("leaks"))
+
+    def leaks_in(items: DataFrame) -> DataFrame:
+        return docs.select("doc_id", _leaks(items, search).alias("leaks")).select("doc_id", F.inline("leaks"))
+
+    *earlier, last = _parts(benchmark, search)
+    return reduce(DataFrame.union, [*(saved(leaks_in(items)) for items in earlier), leaks_in(last)])
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of `docs` in which `find_leaks` finds nothing, unchanged."""
-    for leaks in _leak_columns(benchmark, search):
-        docs = docs.where(F.size(leaks) == 0)
-    return docs
+    *earlier, last = _parts(benchmark, search)
+    for items in earlier:
+        docs = saved(docs.where(F.size(_leaks(items, search)) == 0))
+    return docs.where(F.size(_leaks(last, search)) == 0)
 
 
 class Shingles(NamedTuple):
@@ -86,30 +99,75 @@ class Shingles(NamedTuple):
     borders: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, size: int) -> "Shingles":
-        words, word_borders = split_texts(texts, plain_words)
-        starts, borders = shingle_starts(word_borders, size)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        return cls(hash_rows(shifted(hash_words(words), size))[starts], sum(shifted(lengths, size))[starts], borders)
-
-    def votes(self, places: np.ndarray | slice) -> np.ndarray:
-        """For each chosen shingle and each bit, its weight if its hash has the bit, and minus that if not."""
-        bits = np.unpackbits(self.hashes[places].view(np.uint8), bitorder="little").reshape(-1, 64)
-        return (2 * bits.view(np.int8) - 1) * self.weights[places, None]
-
-    def bag(self, start: int, length: int) -> Counter:
-        """The total weight of each distinct shingle of a window."""
-        bag = Counter()
-        window = slice(start, start + length)
-        for shingle, weight in zip(self.hashes[window].tolist(), self.weights[window].tolist()):
-            bag[shingle] += weight
-        return bag
+    def words(cls, texts: pa.Array) -> "Shingles":
+        words, borders = split_texts(texts, segmented_words)
+        return cls(hash_words(words), np.fromiter(map(len, words), np.int32, len(words)), borders)
+
+    def joined(self, size: int) -> "Shingles":
+        """Every `size` consecutive ones as one."""
+        starts, borders = shingle_starts(self.borders, size)
+        hashes, weights = hash_rows(shifted(self.hashes, size)), sum(shifted(self.weights, size))
+        return Shingles(hashes[starts], weights[starts], borders)
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.borders, places, side="right") - 1
+
+    def fingerprints(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The SimHash of windows with rising starts: the bits that more than half of a window's weight has."""
+        reach = np.maximum.accumulate(stops)
+        fresh = np.minimum(reach, np.append(starts[1:], reach[-1:])) - starts
+        found = np.empty(len(starts), np.uint64)
+        for part in bounded_slices(fresh + 1, _SHINGLES_PER_STEP):
+            # Running sums over just the shingles that some window covers give each window's votes by one subtraction.
+            last = part.stop - 1
+            covered = expand_ranges(starts[part], np.append(fresh[part][:-1], reach[last] - starts[last]))[1]
+            bits = np.unpackbits(self.hashes[covered].view(np.uint8), bitorder="little").reshape(-1, 64)
+            sums = np.zeros((len(covered) + 1, 64), np.int32)
+            np.cumsum((2 * bits.view(np.int8) - 1) * self.weights[covered, None], axis=0, out=sums[1:])
+            votes = sums[np.searchsorted(covered, stops[part])] - sums[np.searchsorted(covered, starts[part])]
+            found[part] = np.packbits(votes > 0, bitorder="little").view("<u8")
+        return found
+
+    def similarities(self, windows: Iterable[tuple[int, int]], other: Iterable[tuple[int, int]]) -> Iterator[float]:
+        """The weighted Jaccard similarity of each of some advancing windows to the `other` hashes and weights.
+
+        Only the shingles that enter or leave are looked at.
+        """
+        lacking = defaultdict(int)
+        for shingle, weight in other:
+            lacking[shingle] += weight
+        hashes, weights = memoryview(self.hashes), memoryview(self.weights)
+        shared, united, low, high = 0, sum(lacking.values()), 0, 0
+        for start, stop in windows:
+            for at in range(low, min(start, high)):
+                lacking[hashes[at]] += weights[at]
+                if lacking[hashes[at]] > 0:
+                    shared -= weights[at]
+                else:
+                    united -= weights[at]
+            for at in range(max(start, high), stop):
+                if lacking[hashes[at]] > 0:
+                    shared += weights[at]
+                else:
+                    united += weights[at]
+                lacking[hashes[at]] -= weights[at]
+            low, high = start, stop
+            yield shared / united
+
+    def weighted(self, text: int) -> Iterable[tuple[int, int]]:
+        own = slice(*self.borders[text : text + 2])
+        return zip(self.hashes[own].tolist(), self.weights[own].tolist())
 
 
 class HammingIndex:
-    """Finds all fingerprints within `radius` bits of a query, among those of the query's own group."""
+    """Finds all fingerprints within `radius` bits of a query, in the query's own group of `GROUP` consecutive ones.
 
-    def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int, blocks: int):
+    For each block and group, a table marks the fingerprints that are near enough to each value of that block.
+    """
+
+    GROUP = 32
+
+    def __init__(self, fingerprints: np.ndarray, radius: int, blocks: int):
         self._fingerprints = fingerprints
         self._radius = radius
         self._tables = []
@@ -119,112 +177,150 @@ class HammingIndex:
                 for count in range(radius // blocks + 1)
                 for flipped in combinations(range(high - low), count)
             ]
-            keys = (self._keys(fingerprints, groups, low, high)[:, None] ^ np.array(flips)).ravel()
-            order = np.argsort(keys)
-            self._tables.append((low, high, keys[order], (order // len(flips)).astype(np.int32)))
+            marks = np.zeros((math.ceil(len(fingerprints) / self.GROUP), 1 << high - low), np.uint32)
+            for member in range(self.GROUP):
+                near = self._block(fingerprints[member :: self.GROUP], low, high)[:, None] ^ np.array(flips)
+                marks[np.arange(len(near))[:, None], near] |= 1 << member
+            self._tables.append((low, high, marks))
+
+    @staticmethod
+    def bytes_per_fingerprint(blocks: int) -> int:
+        return blocks * 2 ** math.ceil(64 / blocks) // 8
 
     def search(self, queries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each match, the number of the query, the number of the fingerprint, and their distance."""
-        pairs = []
-        for low, high, keys, owners in self._tables:
-            wanted = self._keys(queries, groups, low, high)
-            firsts = np.searchsorted(keys, wanted)
-            asking, places = expand_ranges(firsts, np.searchsorted(keys, wanted, side="right") - firsts)
-            is_near = np.bitwise_count(queries[asking] ^ self._fingerprints[owners[places]]) <= self._radius
-            pairs.append(asking[is_near] << 32 | owners[places[is_near]])
-        asking, found = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
-        return asking, found, np.bitwise_count(queries[asking] ^ self._fingerprints[found])
+        marked = np.zeros(len(queries), "<u4")
+        for low, high, marks in self._tables:
+            marked |= marks[groups, self._block(queries, low, high)]
+        asking, members = np.divmod(np.flatnonzero(np.unpackbits(marked.view(np.uint8), bitorder="little")), self.GROUP)
+        found = self.GROUP * groups[asking] + members
+        distances = np.bitwise_count(queries[asking] ^ self._fingerprints[found])
+        near = np.flatnonzero(distances <= self._radius)
+        return asking[near], found[near], distances[near]
 
     @staticmethod
-    def _keys(fingerprints: np.ndarray, groups: np.ndarray, low: int, high: int) -> np.ndarray:
-        return groups << 32 | fingerprints.view(np.int64) >> low & (1 << high - low) - 1
+    def _block(fingerprints: np.ndarray, low: int, high: int) -> np.ndarray:
+        return fingerprints.view(np.int64) >> low & (1 << high - low) - 1
 
 
-class _ItemIndex:
+class BenchmarkIndex:
+    """All `items` (`item_id`, binary `text`) that have words, apart by the size of their shingles."""
+
     def __init__(self, items: pa.Table, search: LeakSearch):
-        self._search = search
-        self._shingles = Shingles.of(items["text"].combine_chunks(), search.shingle_words)
-        usable = np.flatnonzero(np.diff(self._shingles.borders))
-        self._ids = items["item_id"].take(usable).to_pylist()
-        self._starts = self._shingles.borders[usable]
-        lengths = np.diff(self._shingles.borders)[usable]
-        self._lengths = np.unique(lengths)
-
-        votes = [self._shingles.votes(slice(at, at + length)).sum(axis=0) for at, length in zip(self._starts, lengths)]
-        self._index = HammingIndex(_fingerprints(np.array(votes)), lengths, search.radius, search.blocks)
-        self._slot_shift = np.uint64(64 - max(20, (16 * len(self._shingles.hashes)).bit_length()))
-        self._may_be_known = np.zeros(1 << 64 - int(self._slot_shift), bool)
-        self._may_be_known[self._shingles.hashes >> self._slot_shift] = True
+        n_words = np.array([len(segmented_words(text)) for text in items["text"].to_pylist()], int)
+        by_length = np.argsort(n_words, kind="stable")
+        sizes = np.minimum(n_words[by_length], search.shingle_words)
+        self._indexes = [
+            _ItemIndex(items.take(by_length[sizes == size]), size, search) for size in set(sizes.tolist()) - {0}
+        ]
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        shingles = Shingles.of(texts, self._search.shingle_words)
-        best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        item_bags: dict[int, Counter] = {}
-        for length, starts, sizes, fingerprints in self._windows(shingles):
-            windows, items, distances = self._index.search(fingerprints, np.full(len(starts), length))
-            starts, sizes = starts[windows], sizes[windows]
-            owners = np.searchsorted(shingles.borders, starts, side="right") - 1
-            candidates = np.stack([owners, starts, sizes, items, distances], axis=1)
-            for owner, start, size, item, distance in candidates.tolist():
-                if item not in item_bags:
-                    item_bags[item] = self._shingles.bag(self._starts[item], length)
-                similarity = weighted_jaccard(shingles.bag(start, size), item_bags[item])
-                if similarity >= self._search.min_similarity and similarity > best[owner].get(item, (None, 0))[1]:
-                    place = (start - int(shingles.borders[owner]), size + self._search.shingle_words - 1)
-                    best[owner][item] = (self._ids[item], similarity, distance, *place)
-        return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
-
-    def _windows(self, shingles: Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """An item length, with the rising starts, the sizes and the fingerprints of some of the windows for it.
-
-        A window is no more similar to any item than the share of its weight that the benchmark knows at all. Windows
-        that this bound rules out are not fingerprinted, which changes no result.
+        words, found = Shingles.words(texts), [[] for _ in range(len(texts))]
+        for index in self._indexes:
+            for text, leak in index.leaks(words):
+                found[text].append(leak)
+        return pa.array(found, pa.list_(_LEAK))
+
+
+class _ItemIndex:
+    """Items of rising length, as shingles of `size` words."""
+
+    def __init__(self, items: pa.Table, size: int, search: LeakSearch):
+        self._size = size
+        self._min_similarity = search.min_similarity
+        self._ids = items["item_id"].to_pylist()
+        self._items = own = Shingles.words(items["text"].combine_chunks()).joined(size)
+        self._lengths = np.diff(own.borders)
+        self._index = HammingIndex(own.fingerprints(own.borders[:-1], own.borders[1:]), search.radius, search.blocks)
+        # Items of one length and group ask for the same windows, so the first stands for them all.
+        group_starts = np.arange(len(items)) // HammingIndex.GROUP * HammingIndex.GROUP
+        self._leaders = np.maximum(np.searchsorted(self._lengths, self._lengths), group_starts)
+
+        self._keys, self._holders, self._needed = self._telling_shingles()
+        self._slot_shift = np.uint64(64 - max(20, (8 * len(self._keys)).bit_length()))
+        self._may_be_known = np.zeros(1 << 64 - int(self._slot_shift), bool)
+        self._may_be_known[self._keys >> self._slot_shift] = True
+
+    def leaks(self, words: Shingles) -> Iterator[tuple[int, tuple]]:
+        """The number of a text and a `_LEAK`, for each item in each text."""
+        shingles, best = words.joined(self._size), {}
+        for starts, items in self._hopeful_windows(shingles):
+            for (item, text), rows in groupby(self._near_windows(shingles, starts, items), itemgetter(0, 1)):
+                *_, firsts, stops, distances = zip(*rows)
+                alike = list(shingles.similarities(zip(firsts, stops), self._items.weighted(item)))
+                at = alike.index(max(alike))
+                if alike[at] >= self._min_similarity:
+                    window = (-alike[at], firsts[at], stops[at], distances[at])
+                    best[item, text] = min(window, best.get((item, text), window))
+        for (item, text), (unlike, start, stop, distance) in best.items():
+            place = start - int(shingles.borders[text]), stop - start + self._size - 1
+            yield text, (self._ids[item], -unlike, distance, *place)
+
+    def _telling_shingles(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Shingles in rising order, an item that has each, and the weight of its own that a window needs for each item.
+
+        A window must share `min_similarity` of an item's weight. Common shingles are granted for up to half of that.
         """
-        if not len(self._lengths):
-            return
-        weight = borders_of(shingles.weights)
-        known = borders_of(shingles.weights * self._may_be_known[(shingles.hashes >> self._slot_shift).view(np.int64)])
-        text_ends = np.repeat(shingles.borders[1:], np.diff(shingles.borders))
-        shortest, reaches = (np.minimum(np.arange(len(text_ends)) + self._lengths[end], text_ends) for end in (0, -1))
-        least = (weight[shortest] - weight[:-1]) * (self._search.min_similarity - 1e-9)
-        hopeful = np.flatnonzero(known[reaches] - known[:-1] >= least)
-
-        for part in bounded_slices(np.ones(len(hopeful), int), _WINDOWS_PER_STEP):
-            starts, ends = hopeful[part], reaches[hopeful[part]]
-            # Running sums over just the shingles within reach give any window's votes by one subtraction.
-            covered = expand_ranges(starts, np.minimum(ends, np.append(starts[1:], ends[-1])) - starts)[1]
-            sums = np.vstack([np.zeros(64, np.int64), np.cumsum(shingles.votes(covered), axis=0)])
-            rows, opens_text = np.searchsorted(covered, starts), np.isin(starts, shingles.borders)
-            for length in self._lengths.tolist():
-                sizes = np.minimum(ends - starts, length)
-                fits = np.flatnonzero((sizes == length) | opens_text)
-                first, stop = starts[fits], starts[fits] + sizes[fits]
-                bound = (known[stop] - known[first]) / (weight[stop] - weight[first])
-                if len(chosen := fits[bound >= self._search.min_similarity]):
-                    votes = sums[rows[chosen] + sizes[chosen]] - sums[rows[chosen]]
-                    yield length, starts[chosen], sizes[chosen], _fingerprints(votes)
-
-
-def weighted_jaccard(one: Counter, other: Counter) -> float:
-    shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
-    return shared / (one.total() + other.total() - shared)
-
-
-def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    return np.packbits(votes > 0, bitorder="little").view("<u8")
-
-
-def _leak_columns(benchmark: DataFrame, search: LeakSearch) -> list[Column]:
-    """For each part of the benchmark, the column of a text's leaks. There is at least one part."""
+        hashes, weights, borders = self._items
+        holders = np.repeat(np.arange(len(self._lengths), dtype=np.int32), self._lengths)
+        _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((-counts[codes], holders))
+        codes, weights, spent = codes[order], weights[order], borders_of(weights[order])
+        needed = np.diff(spent[borders]) * (self._min_similarity * (1 - 1e-9))
+        is_granted = (counts[codes] > _COMMON_HOLDERS) & (spent[1:] - spent[borders[holders]] <= needed[holders] / 2)
+        needed -= np.add.reduceat(weights * is_granted, borders[:-1])
+
+        kept = np.flatnonzero(~is_granted)
+        kept = kept[np.unique(codes[kept] << 32 | holders[kept], return_index=True)[1]]
+        return hashes[order[kept]], holders[kept], np.ceil(needed).astype(np.int64)
+
+    def _hopeful_windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The starts and items of all windows that hold the weight which their item needs, a bounded lot at a time."""
+        places = np.flatnonzero(self._may_be_known[(shingles.hashes >> self._slot_shift).view(np.int64)])
+        wanted, codes = np.unique(shingles.hashes[places], return_inverse=True)
+        firsts, ends = (np.searchsorted(self._keys, wanted, side)[codes] for side in ("left", "right"))
+        for part in bounded_slices(ends - firsts, _HITS_PER_STEP):
+            in_reach = slice(part.start, np.searchsorted(places, places[part.stop - 1] + self._lengths[-1]))
+            asking, entries = expand_ranges(firsts[in_reach], ends[in_reach] - firsts[in_reach])
+            # Hits are ordered by item and place, and those of different items lie farther apart than any window.
+            hits = np.sort(self._holders[entries].astype(np.int64) << 32 | places[in_reach][asking])
+            items, at = hits >> 32, hits & 0xFFFFFFFF
+            weight = borders_of(shingles.weights[at])
+            completing = np.append(hits, 1 << 62)[np.searchsorted(weight[1:], weight[:-1] + self._needed[items])]
+
+            # A window whose first hit is this one starts after the hit before, and late enough to reach the completing.
+            leeway = np.minimum(np.diff(hits, prepend=-(1 << 32)), self._lengths[items] - (completing - hits))
+            items, at, leeway = (values[leeway > 0] for values in (items, at, leeway))
+            opening, closing = (shingles.borders[shingles.text_of(at) + side] for side in (0, 1))
+            earliest = np.maximum(at - leeway + 1, opening)
+            latest = np.minimum(at, np.maximum(closing - self._lengths[items], opening))
+            chosen, starts = expand_ranges(earliest, np.maximum(latest - earliest + 1, 0))
+            yield starts, items[chosen]
+
+    def _near_windows(self, shingles: Shingles, starts: np.ndarray, items: np.ndarray) -> Iterable[tuple[int, ...]]:
+        """Item, text, start, stop and bit distance of the windows within an item's radius, by item and start."""
+        windows = np.sort(starts << 32 | self._leaders[items])
+        starts, leaders = np.divmod(windows[np.diff(windows, prepend=-1) > 0], 1 << 32)
+        texts, lengths = shingles.text_of(starts), self._lengths[leaders]
+        stops = np.minimum(starts + lengths, shingles.borders[texts + 1])
+        near, found, distances = self._index.search(shingles.fingerprints(starts, stops), leaders // HammingIndex.GROUP)
+        fits = np.flatnonzero(self._lengths[found] == lengths[near])
+        columns = np.stack([found, texts[near], starts[near], stops[near], distances])
+        return zip(*columns[:, fits[np.argsort(found[fits], kind="stable")]].tolist())
+
+
+def _parts(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    """The distinct items, in as many parts as their index calls for, and at least one."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
     order = KeyedOrder(keys=["benchmark"], order=["item_id", "text"])
-    cost = f"{_INDEX_BYTES_PER_ITEM}L + {_INDEX_BYTES_PER_BYTE}L * length(text)"
+    cost = f"{HammingIndex.bytes_per_fingerprint(search.blocks) + 100}L + {_INDEX_BYTES_PER_BYTE}L * length(text)"
     costed = order.accumulate(order.slice(items.withColumn("benchmark", F.lit(0))), spent=sum_before(cost))
     parted = costed.selectExpr("item_id", "text", f"spent DIV {search.max_index_bytes} AS part")
+    numbers = sorted(row.part for row in parted.select("part").distinct().collect()) or [0]
+    return [parted.where(F.col("part") == number).drop("part") for number in numbers]
 
-    def leaks(part: int) -> Column:
-        own = parted.where(F.col("part") == part).drop("part").toArrow()
-        index = PerWorker(benchmark.sparkSession, partial(_ItemIndex, own, search))
-        return map_texts(lambda texts: index.get().leaks(texts), from_arrow_type(pa.list_(_LEAK)).simpleString())
 
-    return [leaks(part) for part in sorted(row.part for row in parted.select("part").distinct().collect()) or [0]]
+def _leaks(items: DataFrame, search: LeakSearch) -> Column:
+    """A text's leaks of one part of the benchmark, whose size is bounded."""
+    index = PerWorker(items.sparkSession, partial(BenchmarkIndex, items.toArrow(), search))
+    return map_texts(lambda texts: index.get().leaks(texts), from_arrow_type(pa.list_(_LEAK)).simpleString())

@@ -13,6 +13,10 @@ from shorelens.llm.batches import as_bytes, borders_of
 
 _ASCII_WORDS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, Hiragana, Katakana and Han.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])"
+)
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -25,9 +29,13 @@ def spaced_words(text: bytes) -> list[bytes]:
 
 def plain_words(text: bytes) -> list[bytes]:
     """Runs of letters and digits of any script, regardless of case, Unicode form and punctuation."""
+    return (text if text.isascii() else _folded(text).encode()).translate(_ASCII_WORDS).split()
+
+
+def segmented_words(text: bytes) -> list[bytes]:
+    """Like `plain_words`, but in a script without spaces each character is a word."""
     if not text.isascii():
-        folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
-        text = _OTHER_SEPARATORS.sub(" ", folded).encode()
+        text = " ".join(_UNSPACED.split(_folded(text))).encode()
     return text.translate(_ASCII_WORDS).split()
 
 
@@ -63,3 +71,7 @@ def shingle_starts(borders: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     counts = np.maximum(np.diff(borders) - size + 1, 0)
     new_borders = borders_of(counts)
     return np.arange(new_borders[-1]) + np.repeat((borders - new_borders)[:-1], counts), new_borders
+
+
+def _folded(text: bytes) -> str:
+    return _OTHER_SEPARATORS.sub(" ", unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold())

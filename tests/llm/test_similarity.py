@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from shorelens.llm import queries
-from shorelens.llm.decontamination import HammingIndex, LeakSearch, Shingles, drop_leaks, find_leaks
+from shorelens.llm import decontamination, queries
+from shorelens.llm.decontamination import BenchmarkIndex, HammingIndex, LeakSearch, Shingles, drop_leaks, find_leaks
 from shorelens.llm.near_duplicates import SimHash
 from tests.llm.corpus import ITEM, documents, prose, texts_of
 from tests.support.rows import assert_same_rows, read_table, rows_of
@@ -62,20 +62,20 @@ def test_no_link_is_lost_or_invented_in_crowds_that_span_many_blocks(spark, dist
     assert components(nodes, links) == components(nodes, close_pairs(nodes, distance))
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (17, 6), (9, 3), (20, 21)])
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5), (17, 6), (20, 7), (9, 3), (20, 21)])
 def test_the_hamming_index_finds_exactly_what_lies_within_its_radius(radius, blocks):
     draw = np.random.default_rng(radius)
-    stored, groups = draw.integers(0, 2**64, 200, np.uint64), draw.integers(1, 3, 200)
+    stored, groups = draw.integers(0, 2**64, 200, np.uint64), np.arange(200) // HammingIndex.GROUP
     noise = [sum(1 << bit for bit in draw.permutation(64)[: radius + at % 2].tolist()) for at in range(200)]
     asked = stored ^ np.array(noise, np.uint64)
-    found = HammingIndex(stored, groups, radius, blocks).search(asked, groups)
+    found = HammingIndex(stored, radius, blocks).search(asked, groups)
     is_near = (np.bitwise_count(asked[:, None] ^ stored) <= radius) & (groups[:, None] == groups)
     assert np.array_equal(found[:2], np.nonzero(is_near)) and is_near.sum() >= 100
 
 
-def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(spark):
+def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(spark, monkeypatch):
     def shingles(text: str) -> list[tuple[int, int]]:
-        found = Shingles.of(pa.array([text], pa.binary()), 3)
+        found = Shingles.words(pa.array([text], pa.binary())).joined(3)
         return list(zip(found.hashes.tolist(), found.weights.tolist()))
 
     def weight(bag: Counter) -> int:
@@ -89,6 +89,9 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(
         texts.append(" ".join([prose(at, at % 3 * 4), *words, prose(-at, at % 2 * 6)]))
     texts += [" ".join(items[3].split()[:20]), " ".join(items[3].split()[20:])]
     texts += [" ".join(item.split()[lost:]) for item in items for lost in (1, 4)]
+    # Many items with one opening, and one that repeats itself.
+    items += [f"{prose(700, 5 + at % 9)} {prose(701 + at, 6)}" for at in range(40)] + ["one two " * 8]
+    texts += [f"{items[at]} {prose(700, 13)} {items[at + 9]}" for at in (4, 12)] + ["one two " * 6, "two one " * 20]
 
     wanted = {}
     for doc_id, own in enumerate(map(shingles, texts)):
@@ -102,9 +105,11 @@ def test_leaks_equal_a_comparison_of_every_window_with_every_item_also_in_parts(
     assert 12 < sum(doc_id < 26 for doc_id, _ in wanted) < 24 and sum(doc_id >= 26 for doc_id, _ in wanted) >= 4
 
     docs, benchmark = documents(spark, texts), documents(spark, items).withColumnRenamed("doc_id", "item_id")
-    in_parts = LeakSearch(max_index_bytes=12_000)
+    in_parts = LeakSearch(max_index_bytes=24_000)
     for search in (LeakSearch(), in_parts):
         assert {row[:2]: row[2:] for row in find_leaks(docs, benchmark, search).collect()} == wanted
+        monkeypatch.setattr(decontamination, "_HITS_PER_STEP", 50)
+        monkeypatch.setattr(decontamination, "_SHINGLES_PER_STEP", 20)
     clean = {row.doc_id for row in drop_leaks(docs, benchmark, in_parts).collect()}
     assert clean == set(range(len(texts))) - {doc_id for doc_id, _ in wanted}
 
@@ -135,7 +140,47 @@ def test_nearly_all_items_with_one_word_replaced_are_found(spark):
 
 def test_a_leak_at_the_end_of_a_long_text_is_found_once_per_distinct_item(spark, odd_dir):
     leak = dict(doc_id=41, similarity=1.0, bit_distance=0, first_word=30_000, n_words=30)
-    assert_same_rows(queries.benchmark_leaks(spark, odd_dir), [leak | {"item_id": 7}, leak | {"item_id": None}])
+    short = leak | dict(doc_id=34, item_id=10, first_word=0, n_words=2)
+    assert_same_rows(queries.benchmark_leaks(spark, odd_dir), [leak | {"item_id": 7}, leak | {"item_id": None}, short])
+
+
+def test_short_items_and_those_in_scripts_without_spaces_are_found(spark):
+    # Made-up questions.
+    items = ["Photosynthesis", "Boyle's", "一列火车以每小时六十公里的速度行驶，三小时后走了多远？", "รถไฟวิ่งได้ไกลเท่าใดในสามชั่วโมง"]
+    texts = ["On photosynthesis.", "By Boyle's law", f"请问{items[2]}答案", f"คำถาม{items[3]}", items[2].replace("六", "八")]
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    leaks = find_leaks(documents(spark, [*texts, "Boyle photosynthesises 火车"]), benchmark)
+    found = sorted(leaks.selectExpr("doc_id", "item_id", "similarity = 1").collect())
+    assert found == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (4, 2, False)]
+
+
+def index_of(items: list[str], search: LeakSearch = LeakSearch()) -> BenchmarkIndex:
+    return BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": pa.array(items, pa.binary())}), search)
+
+
+def test_nine_in_ten_windows_are_found_that_are_only_just_similar_enough():
+    items = [prose(at, 25).split() for at in range(2000)]
+    texts = pa.array([" ".join([*own[:7], "other", *own[8:16], "words", *own[17:]]) for own in items], pa.binary())
+    found, everything = (
+        index_of(list(map(" ".join, items)), search).leaks(texts).flatten().field("similarity").to_numpy()
+        for search in (LeakSearch(), LeakSearch(radius=64))
+    )
+    recall = (found < 0.62).sum() / (everything < 0.62).sum()
+    print(f"Recall at the threshold: {recall:.3f} of {(everything < 0.62).sum()}")
+    assert (everything < 0.62).sum() > 200 and recall >= 0.9
+
+
+def test_a_far_larger_benchmark_has_no_more_windows_fingerprinted(monkeypatch):
+    def note_and_search(index, fingerprints, groups):
+        asked.append(len(fingerprints))
+        return search(index, fingerprints, groups)
+
+    asked, search = [], HammingIndex.search
+    items = [f"Which of these {prose(at, 20 + at % 30)}" for at in range(15_000)]
+    monkeypatch.setattr(HammingIndex, "search", note_and_search)
+    texts = pa.array([f"Which of these {prose(10**6 + at, 500)} {items[at]}" for at in range(100)], pa.binary())
+    assert [len(index_of(items[:size]).leaks(texts).flatten()) for size in (200, 15_000)] == [100, 100]
+    assert asked[1] < 1.2 * asked[0]
 
 
 def test_the_sample_corpus_leaks_just_its_quoted_items(spark, sample_dir):
