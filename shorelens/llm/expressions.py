@@ -1,5 +1,7 @@
 """Building blocks for operators that are written in Spark SQL alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def with_steps(rows: DataFrame, **steps: Column | str) -> DataFrame:
     return rows
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a `value` that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
 def total(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 

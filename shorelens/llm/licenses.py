@@ -2,16 +2,17 @@
 
 Every word k-gram of a text is joined to the places where the templates have it. A match votes for a diagonal: its place
 in the text minus its place in the template. A copy of a template puts all votes on one diagonal, and each inserted or
-dropped word moves the rest to a neighbouring one. So neighbouring diagonals are merged into bands, and a band with
-enough votes is verified by the edit distance between its words and the template's.
+dropped word moves the rest to a neighbouring one. So each diagonal is merged with its neighbours into a band as wide as
+the edits that are allowed. A band with enough votes is verified by the edit distance between the template and the spans
+around it. Every span that is similar enough has such a band, so stray votes cost time but hide nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shorelens.llm.expressions import identity, whole_text, with_steps
+from shorelens.llm.expressions import identity, let, whole_text, with_steps
 from shorelens.llm.license_templates import TEMPLATES, Template
 from shorelens.operators.joins import look_up, possibly_among, surely_not_among
 from shorelens.session import saved
@@ -25,9 +26,12 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
     A match also has its `template` (an index), `label`, `n_words` and `similarity`: 1 minus the word edits as a share
     of the longer of span and template. Words are runs of ASCII letters, digits and any characters beyond ASCII, in
-    either case. A null or empty text has no words and no matches, and a long one is searched whole. Matches of
-    different templates may overlap. Null and repeated ids are carried along, other columns are ignored, and an empty
-    table gives no rows.
+    either case. Of a template's spans that start within twice its allowed edits of each other, the most similar one
+    is the match: on a tie the nearest to the template's length, then the first. Matches of different templates may
+    overlap.
+
+    A null or empty text has no words and no matches, and a long one is searched whole. Null and repeated ids are
+    carried along, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(identity(), whole_text())
     known = _template_table(docs.sparkSession, templates, gram_words)
@@ -45,9 +49,12 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    """The templates that have words. `max_edits` is the most that a span can have and still be similar enough."""
-    if not templates or gram_words < 1 or not all(0 < one.min_similarity <= 1 for one in templates):
-        raise ValueError("Need at least one template, gram_words >= 1 and 0 < min_similarity <= 1")
+    """The templates that have words. `max_edits` is the most that a span can have and still be similar enough.
+
+    `k` is small enough for one k-gram to survive that many edits.
+    """
+    if not templates or gram_words < 1 or not all(0.5 < one.min_similarity <= 1 for one in templates):
+        raise ValueError("Need at least one template, gram_words >= 1 and 0.5 < min_similarity <= 1")
     rows = [F.struct(*map(F.lit, (at, one.label, one.text, one.min_similarity))) for at, one in enumerate(templates)]
     return (
         spark.range(1, numPartitions=1)
@@ -55,8 +62,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_wor
         .selectExpr(
             "* EXCEPT (text)",
             f"{_WORDS} AS wording",
-            f"least(size(wording), {gram_words}) AS k",
             "int(size(wording) * (1 / min_similarity - 1) + 1e-9) AS max_edits",
+            f"least(int(size(wording) DIV (max_edits + 1)), {gram_words}) AS k",
         )
         .where("k > 0")
     )
@@ -84,41 +91,69 @@ def _votes(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _bands(votes: DataFrame, known: DataFrame) -> DataFrame:
-    """For each text with any, the `spans` where a band of neighbouring diagonals puts a template."""
-    along = "OVER (PARTITION BY identity, template ORDER BY diagonal)"
+    """For each text with any, the `bands` with enough votes, each named by its lowest diagonal."""
+    (width,) = known.selectExpr("coalesce(max(max_edits), 0)").first()
+    band = f"OVER (PARTITION BY identity, template ORDER BY diagonal RANGE BETWEEN CURRENT ROW AND {width} FOLLOWING)"
     return (
-        votes.join(F.broadcast(known.select("template", "max_edits")), "template")
-        .withColumn("opens", F.expr(f"int(coalesce(diagonal - lag(diagonal) {along} > max_edits, true))"))
-        .withColumn("band", F.expr(f"sum(opens) {along}"))
-        .groupBy("identity", "template", "band")
-        .agg(
-            F.sum("votes").alias("votes"),
-            F.expr("greatest(min_by(diagonal, struct(first, -votes, diagonal)), 0) AS start"),
-            F.expr("max_by(diagonal, struct(last, votes, diagonal)) AS closing"),
-        )
-        .join(F.broadcast(known), "template")
+        votes.join(F.broadcast(known), "template")
+        .withColumn("votes", F.expr(f"if(max_edits = 0, votes, sum(votes) {band})"))
         # An edit spoils at most k of the template's k-grams.
         .where("votes >= size(wording) - k + 1 - k * max_edits")
-        .withColumn("length", F.expr("greatest(closing + size(wording) - start, 0)"))
         .groupBy("identity")
-        .agg(F.expr("collect_list(struct(start, length, template, label, wording, min_similarity)) AS spans"))
+        .agg(F.expr("collect_list(struct(diagonal, template, label, wording, min_similarity, max_edits)) AS bands"))
     )
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    def spelled(words: str) -> str:
-        # One character for each word of the template and one for any other word, so character edits are word edits.
-        character = "decode(unhex(lpad(hex(65536 + array_position(span.wording, word)), 8, '0')), 'UTF-32')"
-        return f"array_join(transform({words}, word -> {character}), '')"
-
+    is_rival = """other.template = one.template AND abs(other.start - one.start) <= 2 * one.max_edits
+                  AND other.span < one.span"""
+    # Each diagonal gives one span, so all rivals are among a few neighbours in this order.
+    neighbours = "slice(best, greatest(i + 1 - 4 * one.max_edits, 1), 8 * one.max_edits + 1)"
     return with_steps(
         candidates,
         words=_WORDS,
-        cut="transform(spans, span -> slice(words, span.start + 1, span.length))",
-        measured=f"""transform(spans, (span, i) -> struct(
-            bigint(span.start) AS first_word, span.template AS template, span.label AS label,
-            bigint(size(cut[i])) AS n_words,
-            1 - levenshtein({spelled('cut[i]')}, {spelled('span.wording')})
-                / greatest(size(cut[i]), size(span.wording)) AS similarity))""",
-        matches="sort_array(filter(measured, (match, i) -> match.similarity + 1e-9 >= spans[i].min_similarity))",
+        spans=F.transform("bands", _best_span),
+        best="""sort_array(array_distinct(array_compact(transform(spans, (span, i) ->
+            CASE WHEN 1 - span.unlike + 1e-9 >= bands[i].min_similarity THEN struct(
+                bands[i].template AS template, span.start AS start, span AS span,
+                bands[i].label AS label, bands[i].max_edits AS max_edits) END))))""",
+        matches=f"""sort_array(transform(filter(best, (one, i) -> NOT exists({neighbours}, other -> {is_rival})),
+            one -> struct(bigint(one.start) AS first_word, one.template AS template, one.label AS label,
+                bigint(one.span.size) AS n_words, 1 - one.span.unlike AS similarity)))""",
     ).selectExpr("identity", "size(words) AS n_words", "matches")
+
+
+def _best_span(band: Column) -> Column:
+    """The best of all spans whose alignment can run along a band's diagonal, as (`unlike`, `misfit`, `start`, `size`).
+
+    Each word by which a span's ends lie off the diagonal costs an edit. So the span that lies on it bounds how far off
+    a better one can be, and a verbatim copy is compared with nothing else.
+    """
+    diagonal, max_edits, length = band["diagonal"], band["max_edits"], F.size(band["wording"])
+    first, end = F.greatest(diagonal - max_edits, F.lit(0)), F.least(diagonal + length + max_edits, F.size("words"))
+
+    def spelled(words: Column) -> Column:
+        # One character for each word of the template and one for any other word, so character edits are word edits.
+        codes = F.transform(words, lambda one: F.lpad(F.hex(0x10000 + F.array_position(band["wording"], one)), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+    def search(texts: Column) -> Column:
+        def measured(left: Column | int, right: Column | int) -> Column:
+            start = F.greatest(diagonal + left, first)
+            size = F.least(diagonal + length + right, end) - start
+            edits = F.levenshtein(F.substring(texts["window"], start - first + 1, size), texts["wording"])
+            fields = dict(unlike=edits / F.greatest(size, length), misfit=F.abs(size - length), start=start, size=size)
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        def within(reach: Column) -> Column:
+            def starting(left: Column) -> Column:
+                rights = F.sequence(F.abs(left) - reach, reach - F.abs(left))
+                return F.array_min(F.transform(rights, lambda right: measured(left, right)))
+
+            return F.array_min(F.transform(F.sequence(-reach, reach), starting))
+
+        most_edits = length * (F.try_divide(F.lit(1), 1 - measured(0, 0)["unlike"]) - 1) + 1e-9
+        return let(F.least(most_edits, max_edits).cast("int"), within)
+
+    window = spelled(F.slice("words", first + 1, F.greatest(end - first, F.lit(0)))).alias("window")
+    return let(F.struct(window, spelled(band["wording"]).alias("wording")), search)
