@@ -6,16 +6,19 @@ lists and other text without function words move the second. Two plain rules com
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.llm.expressions import restored, set_aside, total, whole_text, with_steps
+from shorelens.llm.expressions import let, restored, set_aside, total, whole_text, with_steps
 from shorelens.operators.joins import look_up
 from shorelens.session import saved
 
 CHARACTER_CLASSES = ["small letter", "white space", "capital", "digit", "punctuation", "other"]
 WINDOW_WORDS = 5
+# The corpus-wide reference knows the common words of about so many languages, and no more.
+_POOLED_LANGUAGES = 32
 _AFTER_WORD = ".,;:!?"
 # The text with all ASCII white space as spaces. Plain searches are several times faster than regular expressions.
 _SPACED = r"""if(contains(text, '\t') OR contains(text, '\r') OR contains(text, char(11)) OR contains(text, char(12)),
@@ -40,21 +43,20 @@ class QualityRules:
     min_words_compared: int = 30
 
 
-def language_references(docs: DataFrame, common_words: int = 16, min_documents: int = 10) -> DataFrame:
-    """For each `lang` with at least `min_documents` texts that are not empty, its histograms over all of them.
+def language_references(docs: DataFrame, common_words: int = 16, prior_documents: float = 10) -> DataFrame:
+    """The histograms of each `lang` over all its texts that are not empty, and under a null `lang` the whole corpus's.
 
     `char_shares` are the medians over the texts, so junk among them does not shift the reference. `word_shares` are
-    those of the `common` words, the first by code point on a tie, and last that of all other words.
+    those of the `common` words by rank, the first by code point on a tie, and last that of all other words. A word
+    seen once is not common. In the corpus-wide reference, a rank stands for the words that have it in their language.
+
+    Every language is drawn towards the corpus as if it had `prior_documents` more texts that are like the whole. So a
+    language of a few texts is not measured against itself alone, while a large one keeps its own histograms.
     """
-    texts = docs.select("lang", whole_text()).where("lang IS NOT NULL AND text <> ''")
+    texts = docs.select(_language(docs), whole_text()).where("text <> ''")
     # Rounded shares have few distinct values, which keeps the exact median's state small.
     medians = [F.median(F.expr(f"round(classes[{at}] / n_chars, 3)")) for at in range(len(CHARACTER_CLASSES))]
-    characters = (
-        _with_classes(texts)
-        .groupBy("lang")
-        .agg(F.array(*medians).alias("char_shares"), F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") >= min_documents)
-    )
+    characters = _with_classes(texts).groupBy("lang").agg(F.array(*medians).alias("chars"), F.expr("count(*) n_docs"))
     counts = saved(
         texts.selectExpr("lang", f"explode(split(lower({_SPACED}), ' ')) AS word")
         .where("word <> ''")
@@ -66,27 +68,43 @@ def language_references(docs: DataFrame, common_words: int = 16, min_documents:
         .where("word <> ''")
         .groupBy("lang", "word")
         .agg(F.sum("count").alias("count"))
+        .where("count > 1")
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY lang ORDER BY count DESC, word)"))
         .where(F.col("place") <= common_words)
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS top"))
     )
-    references = characters.join(commonest, "lang").join(counts.groupBy("lang").agg(F.sum("count").alias("n")), "lang")
-    word_counts = F.array_append("top.count", F.col("n") - total(F.col("top.count")))
-    word_shares = F.transform(word_counts, lambda count: count / F.col("n")).alias("word_shares")
-    return saved(references.select("lang", "char_shares", F.col("top.word").alias("common"), word_shares))
+    # Unlike a join, this keeps the texts without a language together.
+    measures = [characters, commonest, counts.groupBy("lang").agg(F.sum("count").alias("n_words"))]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), measures).groupBy("lang")
+    languages = saved(
+        merged.agg(*(F.max(name).alias(name) for name in ("chars", "n_docs", "top", "n_words"))).selectExpr(
+            "*",
+            f"transform(sequence(0, {common_words - 1}), at -> coalesce(get(top, at).count / n_words, 0)) AS ranked",
+            "array_append(ranked, abs(aggregate(ranked, 1D, (rest, share) -> rest - share))) AS words",
+        )
+    )
+
+    sizes = {"chars": len(CHARACTER_CLASSES), "words": common_words + 1}
+    corpus = {name: _mean_shares(languages, name, size) for name, size in sizes.items()}
+    trust = F.col("n_docs") / (F.col("n_docs") + prior_documents)
+    shrunk = [F.zip_with(name, usual, lambda own, mean: mean + trust * (own - mean)) for name, usual in corpus.items()]
+    by_rank = F.expr(f"transform(sequence(1, {common_words}), at -> nvl(filter(top, w -> w.place = at).word, array()))")
+    whole = _pooled(languages, common_words).select(F.lit(None), by_rank, *corpus.values())
+    named = languages.where("lang IS NOT NULL").select("lang", by_rank, *shrunk)
+    return saved(named.union(whole).toDF("lang", "common", "char_shares", "word_shares"))
 
 
 def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per row of `docs`, which also needs `lang`: its measures, whether it is `kept`, and else the `reason`.
+    """One row per row of `docs`: its measures, whether it is `kept`, and else the `reason`.
 
     Words stand between ASCII white space. `n_dup_lines` counts lines with a word that equal an earlier line, and
     `n_repeat_words` the words in 5-word windows that occur more than once. A null or empty text has no words and is too
-    short; a long one is measured whole. A text whose language is null or has no reference gets null distances and only
-    the plain rules. A value just at a limit passes. Null and repeated ids are carried along, other columns are
+    short; a long one is measured whole. A text whose `lang` is null, missing or without a reference is compared with
+    the whole corpus. A value just at a limit passes. Null and repeated ids are carried along, other columns are
     ignored, and an empty table gives no rows.
     """
-    return _judged(docs.select("doc_id", "lang", whole_text()), references, rules).select(
+    return _judged(docs.select("doc_id", _language(docs), whole_text()), references, rules).select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", F.isnull("reason").alias("kept"), "char_distance", "word_distance", "reason"),
@@ -95,7 +113,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
 
 def drop_low_quality(docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, unchanged."""
-    rows = docs.select(*set_aside(docs), "lang", whole_text())
+    rows = docs.select(*set_aside(docs), _language(docs), whole_text())
     return restored(_judged(rows, references, rules).where("reason IS NULL"), docs)
 
 
@@ -110,7 +128,24 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
         return F.sqrt(F.abs(total(F.zip_with(one, other, bits), "double")) / 2)
 
     sums = F.struct(total(one, "double").alias("one"), total(other, "double").alias("other"))
-    return F.transform(F.array(sums), within)[0]
+    return let(sums, within)
+
+
+def _language(docs: DataFrame) -> Column:
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+
+
+def _mean_shares(languages: DataFrame, histogram: str, size: int) -> Column:
+    """A histogram averaged over the languages by their numbers of texts, as a constant."""
+    means = languages.selectExpr(*(f"sum({histogram}[{at}] * n_docs) / sum(n_docs)" for at in range(size))).first()
+    return F.lit([mean or 0.0 for mean in means])
+
+
+def _pooled(languages: DataFrame, common_words: int) -> DataFrame:
+    """One row with the `top` words of all languages, each at its place in the language that uses it most."""
+    words = languages.select(F.inline("top")).groupBy("word").agg(F.expr("max(struct(count, place)) AS best"))
+    frequent = words.orderBy(F.desc("best.count"), "word").limit(_POOLED_LANGUAGES * common_words)
+    return frequent.agg(F.expr("sort_array(collect_list(struct(best.place, word))) AS top"))
 
 
 def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
@@ -122,15 +157,18 @@ def _judged(rows: DataFrame, references: DataFrame, rules: QualityRules) -> Data
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     odd_chars = too_far("char_distance", n_chars, rules.min_chars_compared, rules.max_char_distance, rules.char_noise)
     odd_words = too_far("word_distance", n_words, rules.min_words_compared, rules.max_word_distance, rules.word_noise)
-    pattern = f"concat(' (', array_join(common, '|'), ')[{_AFTER_WORD}]*+(?= )')"
+    pattern = f"concat(' (', array_join(flatten(common), '|'), ')[{_AFTER_WORD}]*+(?= )')"
+    whole = references.where("lang IS NULL").drop("lang").first()
+    own_or_whole = {name: F.coalesce(name, F.lit(value)) for name, value in whole.asDict().items()}
     return with_steps(
-        _with_measures(_with_classes(look_up(rows, references, "lang", how="left"))),
+        _with_measures(_with_classes(look_up(rows, references, "lang", how="left").withColumns(own_or_whole))),
         found=f"regexp_extract_all(concat(' ', lower(spaced), ' '), {pattern}, 1)",
         # Cutting a word out of one string counts it much faster than comparing it with each element of an array.
         listed="concat('<', array_join(found, '><'), '>')",
-        word_counts="""array_append(transform(common, word ->
+        ranked="""transform(common, words -> aggregate(words, 0L, (sum, word) -> sum +
             (octet_length(listed) - octet_length(replace(listed, concat('<', word, '>')))) DIV (octet_length(word) + 2)
-        ), n_words - size(found))""",
+        ))""",
+        word_counts=F.array_append("ranked", n_words - total(F.col("ranked"))),
         char_distance=jensen_shannon_distance(F.col("classes"), F.col("char_shares")),
         word_distance=jensen_shannon_distance(F.col("word_counts"), F.col("word_shares")),
         reason=F.when(too_short, "too_short")
