@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shorelens.llm.expressions import bounded_sample, restored, running, set_aside, total, whole_text, with_steps
+from shorelens.llm.expressions import bounded_sample, let, restored, running, set_aside, total, whole_text, with_steps
 
 # The characters of hexadecimal, Base32, Base64 and URL-safe keys, in classes that identifiers treat alike.
 KEY_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
@@ -47,6 +47,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+# The same without runs that are plain numbers, such as the digits of a measurement, which a text must not lose.
+MASKED_RULES = (*RULES[:-1], Rule("hex", r"(?<![0-9a-f])(?![0-9]++(?:e[0-9]*+)?(?![0-9a-f]))[0-9a-f]{16,}"))
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ class RandomnessModel:
             return total(ratios, "double") / (F.size(codes) - 1)
 
         codes = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(KEY_CHARACTERS), character) - 1)
-        return F.transform(F.array(codes), mean)[0]
+        return let(codes, mean)
 
 
 def train_randomness_model(samples: DataFrame, class_weight: float = 0.15) -> RandomnessModel:
@@ -97,7 +99,8 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Samples for `train_randomness_model` where nobody has labelled any.
 
     The words of at most `max_documents` texts are joined into identifiers of the usual styles, so the ordinary model
-    speaks the corpus's languages. A digest of each identifier, in one of the usual key alphabets, is a random sample.
+    speaks the corpus's languages. Numbers and ruled lines are ordinary too. A digest of each identifier, in one of the
+    usual key alphabets, is a random sample.
     """
     code_words = docs.sparkSession.range(1).select(F.lit(CODE_WORDS).alias("text"), F.lit(1).alias("stride"))
     texts = bounded_sample(docs.select(whole_text()), max_documents).withColumn("stride", F.lit(6)).union(code_words)
@@ -112,8 +115,10 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     key = """elt(int(pmod(draw, 7)) + 1,
         md5(phrase), upper(md5(phrase)), digest, translate(digest, '+/', '-_'), translate(digest, '+/', ''),
         lower(translate(digest, '+/', '')), upper(translate(digest, '+/', '')))"""
+    layout = """get(array(repeat('-', 40), repeat('_', 40), repeat('+----', 4), repeat('+', 20), repeat('/', 40),
+        string(draw)), int(pmod(draw, 61)))"""
     return drawn.selectExpr("phrase", "xxhash64(phrase) AS draw", "base64(unhex(md5(phrase))) AS digest").selectExpr(
-        f"stack(2, {identifier}, false, {key}, true) AS (token, is_random)"
+        f"stack(3, {identifier}, false, {layout}, false, {key}, true) AS (token, is_random)"
     )
 
 
@@ -129,21 +134,26 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule]
 
 
 def mask_secrets(
-    docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
+    docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = MASKED_RULES, mask: str = "[SECRET]"
 ) -> DataFrame:
     """All rows of `docs`, with each value that `find_secrets` finds replaced by `mask`; overlapping ones by one mask.
 
-    Texts without secrets, null ones included, and all other columns stay as they are.
+    Texts without secrets, null ones included, and all other columns stay as they are. The time is linear in a text's
+    length however many secrets it holds.
     """
     found = _with_secrets(docs.select(*set_aside(docs), F.isnull("text").alias("is_null"), whole_text()), model, rules)
+    # A substring of text is found by walking from its start, so gaps are cut from a copy with four bytes per character.
+    # The byte-order mark keeps the decoder from taking one that opens a gap for its own.
+    gap = "decode(concat(X'0000FEFF', substring(wide, 4 * {} + 1, {})), 'UTF-32')".format
     masked = with_steps(
         found.withColumn("mask", F.lit(mask)),
         places="sort_array(transform(secrets, secret -> struct(secret.start AS start, secret.end AS end)))",
         reached=f"concat(array(0), {running('places.end', 'greatest({}, {})')})",
-        masked="""if(is_null, NULL, concat(
+        masked=f"""CASE WHEN size(places) > 0 THEN transform(array(encode(text, 'UTF-32')), wide -> concat(
             array_join(transform(places, (place, i) -> if(place.start < reached[i], '',
-                concat(substring(text, reached[i] + 1, place.start - reached[i]), mask))), ''),
-            substring(text, element_at(reached, -1) + 1)))""",
+                concat({gap('reached[i]', '4 * (place.start - reached[i])')}, mask))), ''),
+            {gap('element_at(reached, -1)', 'length(wide)')}))[0]
+            WHEN NOT is_null THEN text END""",
     )
     return restored(masked, docs, text="masked")
 

@@ -1,9 +1,11 @@
 """The operators that are written in Spark SQL alone: quality rules, secrets and licences."""
 
 import base64
+import codecs
 import math
 import random
 import re
+import time
 from hashlib import sha256
 
 import pytest
@@ -88,6 +90,21 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     assert [row.reason for row in sorted(verdicts)] == list(reasons.values())
 
 
+def test_junk_is_rejected_and_prose_kept_in_a_rare_unknown_or_null_language(spark):
+    def rows(*texts: tuple[str | None, str]):
+        return spark.createDataFrame([(0, *row) for row in texts], "doc_id long, lang string, text string")
+
+    # A made-up language: the same prose with its letters shifted.
+    dump, foreign = " ".join(str(number**3) for number in range(200)), codecs.encode(prose(50, 300), "rot13")
+    keywords = " ".join({word.lower().strip(".,"): word for word in foreign.split()}.values())
+    junk = [("xx", dump), ("yy", dump), (None, dump), ("zz", keywords)]
+    clean = [("xx", foreign), (None, foreign), *(("en", prose(seed, 300)) for seed in range(40))]
+    references = language_references(rows(*junk, *clean))
+    reasons = [row.reason for row in judge_quality(rows(("new", dump), *junk), references).collect()]
+    assert reasons == ["odd_characters"] * 4 + ["odd_words"]
+    assert {row.kept for row in judge_quality(rows(*clean, ("new", prose(99, 300))), references).collect()} == {True}
+
+
 def test_quality_verdicts_agree_with_people(spark, sample_dir):
     good = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
     rows = [row for row in rows_of(queries.quality_verdicts(spark, sample_dir)) if not row["base_failed"]]
@@ -138,6 +155,9 @@ def test_overlapping_secrets_get_one_mask_and_other_text_stays(spark, randomness
     masked = {
         f'🚤 token = "x{digits}.{digits}y", then {digits}': '🚤 token = "[SECRET]", then [SECRET]',
         f"{digits} password: short": "[SECRET] password: short",
+        f"\ufeff{digits}\ufeff": "\ufeff[SECRET]\ufeff",
+        **{ruled: ruled for ruled in ("-" * 30, "_" * 30, "+-----" * 5, "/" * 30)},
+        **{number: number for number in ("3.14159265358979323846", "6.0221407600000001e23", str(7**40))},
         "nothing here": "nothing here",
         "": "",
         None: None,
@@ -146,6 +166,21 @@ def test_overlapping_secrets_get_one_mask_and_other_text_stays(spark, randomness
     assert [row.text for row in sorted(rows)] == list(masked.values())
 
 
+def test_masking_a_long_list_of_checksums_costs_about_as_much_as_finding_them(spark, randomness):
+    def timed(rows) -> tuple:
+        start = time.perf_counter()
+        return rows.first()[0], time.perf_counter() - start
+
+    # Made-up checksums, 5 MB of them.
+    lines = [f"{sha256(str(number).encode()).hexdigest()} é{number}" for number in range(70_000)]
+    docs = documents(spark, ["\n".join(lines)])
+    n_found, finding = timed(find_secrets(docs, randomness).select(F.size("secrets")))
+    text, masking = timed(mask_secrets(docs, randomness).select("text"))
+    print(f"Finding took {finding:.1f} s and masking {masking:.1f} s")
+    assert text.splitlines() == [f"[SECRET] é{number}" for number in range(70_000)]
+    assert n_found >= 70_000 and masking < 5 * finding
+
+
 def test_license_phrases(spark, corpus_dir, capsys):
     labelled, wanted = queries.license_labels(spark, corpus_dir), run_statement(corpus_dir, "license_phrases")
     rows = rows_of(labelled)
