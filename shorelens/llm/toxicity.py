@@ -36,15 +36,14 @@ class ToxicityTraining:
     A word's texts are shared between toxic and clean under a Dirichlet prior worth `prior_texts` texts. The prior's
     mean is the share of the whole sample, or that of the other words with the same first `stem_chars` characters if
     those lean toxic, so rare forms of a bad word count too. Words and stems need a log-likelihood ratio of
-    `min_evidence` and log-odds of `min_log_odds` to score. A lexicon keeps the `max_terms` most frequent.
+    `min_evidence` and log-odds of `min_log_odds` to score. All that do are kept, however rare.
     """
 
     max_examples: int = 200_000
-    max_terms: int = 100_000
     prior_texts: float = 1.0
     stem_chars: int = 4
     min_evidence: float = 7.0
-    min_log_odds: float = 1.5
+    min_log_odds: float = 1.0
     significance: float = 0.05
 
 
@@ -89,8 +88,9 @@ class ToxicityModel:
         """One row per row of `docs`: its `score` from 0 to 1, `predicted` (1 from 0.5 up) and significant `passages`.
 
         Only the text counts, regardless of case and punctuation. A null or empty one has the lowest score, like any
-        other without a scoring word, and a long one is scanned whole. Null and repeated ids are carried along, other
-        columns are ignored, and an empty table gives no rows.
+        other without a scoring word, and a long one is scanned whole. Of overlapping segments with equal sums the
+        shortest counts, and equal ones that lie apart all do. Null and repeated ids are carried along, other columns
+        are ignored, and an empty table gives no rows.
         """
         scanned = docs.select("doc_id", self.lexicon.scan().alias("scan"))
         score = 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p("surprise")))
@@ -182,8 +182,8 @@ def _lexicons(examples: DataFrame, training: ToxicityTraining) -> list[Lexicon]:
     terms = saved(_scoring_terms(counts, F.lit([toxic / (toxic + clean) for toxic, clean in totals]), training))
     lexicons = []
     for fold, (all_toxic, all_clean) in enumerate(totals):
-        frequent_first = terms.where(F.col("fold") == fold).orderBy(F.expr("-(toxic + clean)"), "term", "is_stem")
-        rows = frequent_first.limit(training.max_terms).collect()
+        # These come from the words of at most `max_examples` texts.
+        rows = terms.where(F.col("fold") == fold).collect()
         scoring = [row for row in rows if row.log_odds is not None and not row.is_stem]
         toxic_rest = 1 - sum(row.toxic for row in scoring) / all_toxic
         clean_rest = 1 - sum(row.clean for row in scoring) / all_clean
