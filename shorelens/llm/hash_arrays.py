@@ -1,6 +1,7 @@
 """A map from 64-bit hashes to rows of counts, kept as sorted arrays in shard files and read through memory maps."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ import pyarrow as pa
 from shorelens.llm.array_files import read_arrays
 from shorelens.llm.words import hash_rows
 
+# The files of one folder that stay mapped at a time. Linux allows a process about 65,000 maps.
+MAX_OPEN_SHARDS = 2048
 _KEYS_PER_BUCKET = 16
 
 
@@ -43,12 +46,12 @@ def sorted_hash_arrays(keys: np.ndarray, values: Sequence[np.ndarray], kept_bits
 
 
 class HashArrays:
-    """The shards in one folder, each opened when it is first needed."""
+    """The shards in one folder, with rows of `width` values. Each is opened when a key first needs it."""
 
-    def __init__(self, folder: str, n_shards: int):
-        self._folder = folder
+    def __init__(self, folder: str, n_shards: int, width: int, max_open: int = MAX_OPEN_SHARDS):
         self._n_shards = n_shards
-        self._open: dict[int, dict[str, np.ndarray]] = {}
+        self._width = width
+        self._shard = lru_cache(max_open)(lambda shard: read_arrays(folder, shard_file(shard)))
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The row of values of each key; zeros for an absent one."""
@@ -56,18 +59,13 @@ class HashArrays:
         distinct = coded.dictionary.to_numpy()
         shards = shard_of(distinct, self._n_shards)
         order = np.argsort(shards, kind="stable")
-        rows = np.zeros((len(distinct), self._shard(0)["rows"].shape[1]), np.uint64)
+        rows = np.zeros((len(distinct), self._width), np.uint64)
         for members in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1) if len(order) else []:
             arrays = self._shard(int(shards[members[0]]))
             found, places = _search(arrays["directory"], arrays["remainders"], distinct[members])
             rows[members[found]] = arrays["rows"].take(arrays["codes"][places], axis=0)
         return rows.take(coded.indices.to_numpy(), axis=0)
 
-    def _shard(self, shard: int) -> dict[str, np.ndarray]:
-        if shard not in self._open:
-            self._open[shard] = read_arrays(self._folder, shard_file(shard))
-        return self._open[shard]
-
 
 def _split(keys: np.ndarray, bucket_bits: int, kept_bits: int) -> tuple[np.ndarray, np.ndarray]:
     remainders = (keys << np.uint64(bucket_bits)) >> np.uint64(64 - kept_bits)

@@ -6,14 +6,16 @@ preceded by as many start symbols as its first token needs for a full context. N
 The model is a folder of sorted hash arrays. `words` maps a token's hash to its number and frequency. `grams-n` maps an
 n-gram's hash to its adjusted count: its frequency at the highest order, and below that the number of distinct words
 seen before it. The lower orders also hold what follows the n-gram: the sum of those adjusted counts, and how many of
-them are 1, 2 and more. Discounts are applied while scoring, so each order is counted by one shuffle and no join.
+them are 1, 2 and more. Discounts are applied while scoring, so each order is counted without a join.
+
+No worker needs more of a model than `MAX_MAPPED_BYTES`. Where the words exceed that, n-grams are made of their hashes
+instead of their numbers. Where the whole model does, scoring sends its look-ups to the tasks that map each shard.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from shorelens.llm.array_files import read_arrays, write_arrays
 from shorelens.llm.batches import CHUNK_BYTES, PerWorker, map_texts, struct_of, text_bytes, text_chunks
-from shorelens.llm.hash_arrays import HashArrays, narrowed, shard_file, sorted_hash_arrays
+from shorelens.llm.hash_arrays import MAX_OPEN_SHARDS, HashArrays, narrowed, shard_file, sorted_hash_arrays
+from shorelens.llm.routed_lookups import LookUp, map_with_lookups
 from shorelens.llm.tallies import BLOCKS, Tally, reduce_shards, to_blocks
 from shorelens.llm.words import hash_rows, hash_words, shifted, shingle_starts, spaced_words, split_texts
 from shorelens.session import task_count
@@ -31,11 +34,14 @@ from shorelens.storage.folders import Folder
 
 # For counts of 1, 2 and more, where a corpus is too small or too regular to estimate the discounts.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+MAX_MAPPED_BYTES = 16 << 30
 
 # No word is a space. An unknown word has the number 0.
 _END = b" "
 _START_NO, _FIRST_WORD_NO = 1, 2
-_SUMMARY = ["total", "distinct", "n1", "n2", "n3", "n4"]
+# Prose brings a new word every few hundred bytes, so this leaves room for a corpus of ids and checksums.
+_BYTES_PER_NEW_WORD = 32
+_SUMMARY = ["total", "distinct", "n1", "n2", "n3", "n4", "bytes"]
 _SCORES = "struct<n_tokens long, n_known long, base_score double, score double>"
 
 
@@ -47,6 +53,8 @@ class KneserNeyModel:
     order: int
     word_shards: int
     gram_shards: int
+    has_word_numbers: bool
+    size_bytes: int
     train_tokens: int
     vocabulary_size: int
     discounts: list[list[float]]
@@ -56,23 +64,24 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         return cls(**json.loads(Folder(spark, folder).read("model.json")))
 
-    def score(self, docs: DataFrame, copy_to_workers: bool | None = None) -> DataFrame:
+    def score(
+        self, docs: DataFrame, copy_to_workers: bool | None = None, max_mapped_bytes: int = MAX_MAPPED_BYTES
+    ) -> DataFrame:
         """One row per row of `docs`, with the text's log10 probability as `score` and its `perplexity` per token.
 
         `base_score` is the log10 probability under word frequencies with 0.5 added, and `n_known` counts the tokens
         seen in training. A null or empty text is one end token, and a long one is scored whole. Null and repeated ids
         are carried along, and other columns are ignored.
 
-        Workers map the arrays into memory, so the documents are not shuffled. Arrays on a mounted file system are
-        mapped where they lie. From any other store Spark copies them to each worker, whose disk must then hold them.
+        Up to `max_mapped_bytes`, every worker maps the whole model and nothing is shuffled. Arrays on a mounted file
+        system are mapped where they lie, and from any other store Spark copies them to each worker's disk. A larger
+        model gives the same scores through `routed_lookups`.
         """
-        if copy_to_workers is None:
-            copy_to_workers = not self.arrays.startswith("file:")
-        if copy_to_workers:
-            docs.sparkSession.sparkContext.addFile(self.arrays, recursive=True)
-        scorer = PerWorker(docs.sparkSession, partial(_Scorer, self, copy_to_workers))
-        scores = map_texts(lambda texts: scorer.get().score(texts), _SCORES, 2 * CHUNK_BYTES)
-        return docs.select("doc_id", scores.alias("scores")).selectExpr(
+        if _can_map(self.size_bytes, max(self.word_shards, self.gram_shards), max_mapped_bytes):
+            scored = self._score_in_place(docs, copy_to_workers)
+        else:
+            scored = self._score_routed(docs)
+        return scored.selectExpr(
             "doc_id",
             "scores.n_tokens",
             "scores.n_known",
@@ -82,9 +91,48 @@ class KneserNeyModel:
             "pow(10, -scores.score / scores.n_tokens) AS perplexity",
         )
 
+    def _score_in_place(self, docs: DataFrame, copy_to_workers: bool | None) -> DataFrame:
+        is_copied = not self.arrays.startswith("file:") if copy_to_workers is None else copy_to_workers
+        if is_copied:
+            docs.sparkSession.sparkContext.addFile(self.arrays, recursive=True)
+
+        def open_tables() -> dict[str, HashArrays]:
+            arrays = f"file:{SparkFiles.get(self.arrays.rpartition('/')[2])}" if is_copied else self.arrays
+            return {name: HashArrays(f"{arrays}/{name}", *shape) for name, shape in self._shapes().items()}
+
+        tables = PerWorker(docs.sparkSession, open_tables)
+        scores = map_texts(lambda texts: _score(self, texts, tables.get()), _SCORES, 2 * CHUNK_BYTES)
+        return docs.select("doc_id", scores.alias("scores"))
+
+    def _score_routed(self, docs: DataFrame) -> DataFrame:
+        shapes = self._shapes()
+        words = _word_numbers(docs.sparkSession, self.arrays, self.word_shards, self.has_word_numbers)
+        if self.has_word_numbers:
+            del shapes["words"]
+
+        def keys(texts: pa.Array) -> dict[str, np.ndarray]:
+            hashes, borders = _tokens(texts)
+            padded, _ = _padded(_numbered(hashes, words.get()), borders, self.order)
+            grams = {f"grams-{n}": hash_rows(shifted(padded, n)) for n in range(1, self.order + 1)}
+            return {"words": hash_rows([hashes]), **grams}
+
+        def score(texts: pa.Array, answers: Mapping[str, LookUp]) -> pa.StructArray:
+            return _score(self, texts, {"words": words.get(), **answers})
+
+        return map_with_lookups(docs, self.arrays, shapes, keys, score, _SCORES).toDF("doc_id", "scores")
+
+    def _shapes(self) -> dict[str, tuple[int, int]]:
+        """Each table's number of shards, and of values in a row."""
+        grams = {f"grams-{n}": (self.gram_shards, _n_counts(n, self.order)) for n in range(1, self.order + 1)}
+        return {"words": (self.word_shards, 2), **grams}
+
 
 def train_language_model(
-    docs: DataFrame, folder: str, order: int = 3, tokens_per_shard: int = 2_000_000
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    tokens_per_shard: int = 2_000_000,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
 ) -> KneserNeyModel:
     """Count all texts, repeated ones as often as they occur, into a new model in `folder`.
 
@@ -98,12 +146,14 @@ def train_language_model(
     arrays = f"{home.uri}/arrays-{uuid.uuid4().hex}"
     texts = docs.select(text_bytes().alias("text"))
 
-    word_shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (text_size,) = texts.selectExpr("coalesce(sum(length(text)), 0)").first()
+    word_shards = max(task_count(spark), text_size // (_BYTES_PER_NEW_WORD * tokens_per_shard))
     _count_words(texts, arrays, word_shards)
     words = _summaries(spark, arrays, ["words"], word_shards)["words"]
 
     gram_shards = max(task_count(spark), -(-words["total"] // tokens_per_shard))
-    _count_grams(texts, arrays, order, word_shards, gram_shards)
+    has_word_numbers = _can_map(words["bytes"], word_shards, max_mapped_bytes)
+    _count_grams(texts, arrays, order, _word_numbers(spark, arrays, word_shards, has_word_numbers), gram_shards)
     tables = [f"grams-{n}" for n in range(1, order + 1)]
     grams = _summaries(spark, arrays, tables, gram_shards)
 
@@ -113,9 +163,11 @@ def train_language_model(
         order=order,
         word_shards=word_shards,
         gram_shards=gram_shards,
+        has_word_numbers=has_word_numbers,
+        size_bytes=sum(table["bytes"] for table in (words, *grams.values())),
         train_tokens=words["total"],
         vocabulary_size=words["distinct"],
-        discounts=[estimate_discounts(*(grams[table][name] for name in _SUMMARY[2:])) for table in tables],
+        discounts=[estimate_discounts(*(grams[table][name] for name in _SUMMARY[2:6])) for table in tables],
         empty_context=[total, n1, n2, distinct - n1 - n2],
     )
     home.write("model.json", json.dumps(asdict(model), indent=1).encode())
@@ -131,38 +183,39 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-class _Scorer:
-    def __init__(self, model: KneserNeyModel, is_copied: bool):
-        arrays = f"file:{SparkFiles.get(model.arrays.rpartition('/')[2])}" if is_copied else model.arrays
-        self._model = model
-        self._words = HashArrays(f"{arrays}/words", model.word_shards)
-        self._grams = [HashArrays(f"{arrays}/grams-{n + 1}", model.gram_shards) for n in range(model.order)]
-
-    def score(self, texts: pa.Array) -> pa.StructArray:
-        model = self._model
-        numbers, frequencies, borders = _look_up_tokens(texts, self._words)
-        padded, starts = _padded(numbers, borders, model.order)
-
-        probabilities = np.full(len(numbers), 1 / (model.vocabulary_size + 1))
-        contexts = np.array([model.empty_context], float)
-        for n, (table, discounts) in enumerate(zip(self._grams, model.discounts), start=1):
-            rows = table.get(hash_rows(shifted(padded, n))).view(np.int64)
-            # The n-gram that ends in a token is its count; the one just before is its context at the next order.
-            own = starts + model.order - n
-            counts = rows[:, 0][own]
-            kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-            totals, spared = contexts[:, 0], contexts[:, 1:] @ discounts
-            np.divide(kept + spared * probabilities, totals, out=probabilities, where=totals > 0)
-            if n < model.order:
-                contexts = rows.take(own - 1, axis=0)[:, 1:].astype(float)
-
-        shares = (frequencies + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
-        return struct_of(
-            n_tokens=np.diff(borders),
-            n_known=np.add.reduceat(frequencies > 0, borders[:-1], dtype=np.int64),
-            base_score=np.add.reduceat(np.log10(shares), borders[:-1]),
-            score=np.add.reduceat(np.log10(probabilities), borders[:-1]),
-        )
+def _can_map(size_bytes: int, n_shards: int, max_mapped_bytes: int) -> bool:
+    return size_bytes <= max_mapped_bytes and n_shards <= MAX_OPEN_SHARDS
+
+
+def _n_counts(n: int, order: int) -> int:
+    return 1 if n == order else 5
+
+
+def _score(model: KneserNeyModel, texts: pa.Array, tables: Mapping[str, LookUp]) -> pa.StructArray:
+    hashes, borders = _tokens(texts)
+    numbers, frequencies = tables["words"].get(hash_rows([hashes])).T
+    padded, starts = _padded(narrowed(numbers) if model.has_word_numbers else hashes, borders, model.order)
+
+    probabilities = np.full(len(numbers), 1 / (model.vocabulary_size + 1))
+    contexts = np.array([model.empty_context], float)
+    for n, discounts in enumerate(model.discounts, start=1):
+        rows = tables[f"grams-{n}"].get(hash_rows(shifted(padded, n))).view(np.int64)
+        # The n-gram that ends in a token is its count; the one just before is its context at the next order.
+        own = starts + model.order - n
+        counts = rows[:, 0][own]
+        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+        totals, spared = contexts[:, 0], contexts[:, 1:] @ discounts
+        np.divide(kept + spared * probabilities, totals, out=probabilities, where=totals > 0)
+        if n < model.order:
+            contexts = rows.take(own - 1, axis=0)[:, 1:].astype(float)
+
+    shares = (frequencies + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
+    return struct_of(
+        n_tokens=np.diff(borders),
+        n_known=np.add.reduceat(frequencies > 0, borders[:-1], dtype=np.int64),
+        base_score=np.add.reduceat(np.log10(shares), borders[:-1]),
+        score=np.add.reduceat(np.log10(probabilities), borders[:-1]),
+    )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,11 +223,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(tokens), borders
 
 
-def _look_up_tokens(texts: pa.Array, words: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's number and frequency in training, and the borders between the texts."""
-    hashes, borders = _tokens(texts)
-    numbers, frequencies = words.get(hash_rows([hashes])).T
-    return narrowed(numbers), frequencies, borders
+def _word_numbers(spark: SparkSession, arrays: str, n_shards: int, are_used: bool) -> PerWorker[HashArrays | None]:
+    return PerWorker(spark, lambda: HashArrays(f"{arrays}/words", n_shards, 2) if are_used else None)
+
+
+def _numbered(hashes: np.ndarray, words: HashArrays | None) -> np.ndarray:
+    """What stands for each token in an n-gram."""
+    return narrowed(words.get(hash_rows([hashes]))[:, 0]) if words else hashes
 
 
 def _padded(numbers: np.ndarray, borders: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,22 +255,20 @@ def _count_words(texts: DataFrame, arrays: str, n_shards: int) -> None:
     reduce_shards(blocks, n_shards, (1, 1), store).write.format("noop").mode("append").save()
 
 
-def _count_grams(texts: DataFrame, arrays: str, order: int, word_shards: int, n_shards: int) -> None:
-    words = PerWorker(texts.sparkSession, partial(HashArrays, f"{arrays}/words", word_shards))
-
+def _count_grams(texts: DataFrame, arrays: str, order: int, words: PerWorker[HashArrays | None], n_shards: int) -> None:
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for chunk in text_chunks(batches):
-            numbers, _, borders = _look_up_tokens(chunk["text"], words.get())
-            padded, starts = _padded(numbers, borders, order)
+            hashes, borders = _tokens(chunk["text"])
+            padded, starts = _padded(_numbered(hashes, words.get()), borders, order)
             yield Tally([column[starts] for column in shifted(padded, order)], [np.ones(len(starts), np.uint8)])
 
     def store(shard: int, grams: Tally) -> Iterator[pa.RecordBatch]:
         _write_shard(f"{arrays}/grams-{len(grams.keys)}", shard, grams, grams.counts, kept_bits=32)
-        return to_blocks(_shorter_grams(grams) if len(grams.keys) > 1 else [], n_shards)
+        return to_blocks(_shorter_grams(grams) if len(grams.keys) > 1 else [], n_shards, sender=shard)
 
     blocks = texts.mapInArrow(lambda batches: to_blocks(tallies(batches), n_shards), BLOCKS)
     for n in range(order, 0, -1):
-        blocks = reduce_shards(blocks, n_shards, (n, 1 if n == order else 5), store)
+        blocks = reduce_shards(blocks, n_shards, (n, _n_counts(n, order)), store)
     blocks.write.format("noop").mode("append").save()
 
 
@@ -232,6 +285,7 @@ def _write_shard(folder: str, shard: int, tally: Tally, values: list[np.ndarray]
     counts = tally.counts[0]
     summary = [int(counts.sum()), np.count_nonzero(counts), *(np.count_nonzero(counts == k) for k in range(1, 5))]
     content = sorted_hash_arrays(hash_rows(tally.keys), values, kept_bits)
+    summary.append(sum(array.nbytes for array in content.values()))
     write_arrays(folder, shard_file(shard), {"summary": np.array(summary, "<i8"), **content})
 
 

@@ -3,25 +3,35 @@
 As Spark rows, such counts take some 25 bytes each in a shuffle. Here tasks sum what they can, and hand Spark one
 compressed block of columns per target shard, at 3 to 5 bytes a key. Shards are chosen by a hash of the whole key,
 so a frequent word or phrase is one row per block and makes no shard larger.
+
+A block for every shard from every task would make ever more and smaller blocks as a corpus grows. So a task writes to
+at most `MAX_FAN_OUT` targets. Beyond that, keys travel in several hops, each of which narrows their range of shards.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shorelens.llm.batches import as_bytes
 from shorelens.llm.hash_arrays import narrowed, shard_of
 from shorelens.llm.words import hash_rows
 
-BLOCKS = "shard long, columns array<array<binary>>"
+BLOCKS = "shard long, widths binary, planes binary"
+MAX_FAN_OUT = 256
 # A task sums its rows whenever it holds this many, and sends them off if that leaves more than half.
 BUFFER_ROWS = 1 << 21
 
+_BLOCK_COLUMNS = ["shard", "widths", "planes"]
+# From this length on, a code of its own for each plane of bytes pays.
+_OWN_CODE_ROWS = 512
+
 
 class Tally(NamedTuple):
     """Equally long columns of unsigned integers: some form the key, the others are counts."""
@@ -34,20 +44,9 @@ class Tally(NamedTuple):
         return len(self.keys[0])
 
 
-def to_blocks(parts: Iterable[Tally], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Sum a task's tallies as far as its buffer allows, and cut them into `BLOCKS`."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for tally in _partly_summed(parts, send_at=BUFFER_ROWS // 2):
-        shards = shard_of(hash_rows(tally.keys), n_shards)
-        order = np.argsort(tally.keys[0])
-        order = order[np.argsort(shards[order], kind="stable")]
-        targets, blocks = [], []
-        for members in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            first, *others = (column[members] for column in (*tally.keys, *tally.counts))
-            gaps = np.diff(first, prepend=first.dtype.type(0))
-            targets.append(int(shards[members[0]]))
-            blocks.append([[compressor.compress(plane) for plane in _planes(column)] for column in (gaps, *others)])
-        yield pa.record_batch({"shard": targets, "columns": blocks})
+def to_blocks(parts: Iterable[Tally], n_shards: int, sender: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Sum tallies as far as the buffer allows, and cut them into `BLOCKS`. The `sender` is by default the task."""
+    return _cut(parts, n_shards, _spans(n_shards)[0], TaskContext.get().partitionId() if sender is None else sender)
 
 
 def reduce_shards(
@@ -59,21 +58,72 @@ def reduce_shards(
     """
     n_keys, n_counts = shape
 
-    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        for block in (block for batch in batches for block in batch["columns"].drop_null()):
-            gaps, *others = (_joined([decompress(plane) for plane in as_bytes(column.values)]) for column in block)
-            yield Tally([narrowed(np.cumsum(gaps, dtype=np.uint64)), *others[: n_keys - 1]], others[n_keys - 1 :])
-
     def reduce(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(0, np.uint8)
-        (sums,) = list(_partly_summed(tallies(batches), math.inf)) or [Tally([nothing] * n_keys, [nothing] * n_counts)]
+        empty = Tally(*([np.zeros(0, np.uint8)] * count for count in (n_keys, n_counts)))
+        (sums,) = list(_partly_summed(_unpacked(batches, n_keys), math.inf)) or [empty]
         yield from finish(key[0].as_py(), sums)
 
+    for span in _spans(n_shards)[1:]:
+        blocks = _hop(blocks, n_keys, n_shards, span)
     every_shard = blocks.sparkSession.range(n_shards, numPartitions=1).toDF("shard")
     return blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(reduce, BLOCKS)
 
 
+def _spans(n_shards: int) -> list[int]:
+    """For each hop, the size of the ranges of shards that it tells apart. The last is 1."""
+    hops = max(1, math.ceil(math.log2(n_shards) / math.log2(MAX_FAN_OUT)))
+    return [math.ceil(n_shards ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+
+def _hop(blocks: DataFrame, n_keys: int, n_shards: int, span: int) -> DataFrame:
+    def forward(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _cut(_unpacked(batches, n_keys), n_shards, span, sender=key[0].as_py())
+
+    return blocks.groupBy("shard").applyInArrow(forward, BLOCKS)
+
+
+def _cut(parts: Iterable[Tally], n_shards: int, span: int, sender: int) -> Iterator[pa.RecordBatch]:
+    """One block for each range of `span` shards. Different senders address different members of that range."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for tally in _partly_summed(parts, send_at=BUFFER_ROWS // 2):
+        ranges = shard_of(hash_rows(tally.keys), n_shards) // span
+        order = np.argsort(tally.keys[0])
+        order = order[np.argsort(ranges[order], kind="stable")]
+        ranges, first, *others = (column[order] for column in (ranges, *tally.keys, *tally.counts))
+        starts = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))
+        gaps = np.diff(first, prepend=first.dtype.type(0))
+        gaps[starts] = first[starts]
+
+        # The lowest byte of all values of a column, then the next, and so on. Apart, they compress far better.
+        columns = [narrowed(column) for column in (gaps, *others)]
+        planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T.copy() for column in columns])
+        blocks = [_compressed(compressor, planes[:, start:end]) for start, end in pairwise([*starts, tally.size])]
+        lowest = ranges[starts].astype(np.int64) * span
+        targets = lowest + sender % np.minimum(span, n_shards - lowest)
+        widths = [bytes(column.itemsize for column in columns)] * len(blocks)
+        yield pa.record_batch([targets, *(pa.array(one, pa.binary()) for one in (widths, blocks))], _BLOCK_COLUMNS)
+
+
+def _compressed(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
+    if planes.shape[1] < _OWN_CODE_ROWS:
+        return compressor.compress(planes.tobytes())
+    stream = compressor.compressobj(planes.size)
+    coded = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*coded, stream.flush()])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[Tally]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for widths, block in zip(*(as_bytes(batch[name].drop_null()) for name in _BLOCK_COLUMNS[1:])):
+            planes = np.frombuffer(decompress(block), np.uint8).reshape(sum(widths), -1)
+            gaps, *others = (
+                planes[start:end].T.copy().view(f"u{end - start}").ravel()
+                for start, end in pairwise(accumulate(widths, initial=0))
+            )
+            yield Tally([narrowed(np.cumsum(gaps, dtype=np.uint64)), *others[: n_keys - 1]], others[n_keys - 1 :])
+
+
 def _partly_summed(parts: Iterable[Tally], send_at: float) -> Iterator[Tally]:
     held, unsummed = [], 0
     for part in (part for part in parts if part.size):
@@ -99,13 +149,3 @@ def _summed(parts: list[Tally]) -> Tally:
         [column[firsts] for column in keys],
         [narrowed(np.add.reduceat(column, starts, dtype=np.uint64)) for column in counts],
     )
-
-
-def _planes(column: np.ndarray) -> list[bytes]:
-    """The lowest byte of all values, then the next, and so on. Apart, they compress far better."""
-    column = narrowed(column)
-    return [plane.tobytes() for plane in column.view(np.uint8).reshape(-1, column.itemsize).T]
-
-
-def _joined(planes: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(plane, np.uint8) for plane in planes], axis=1).view(f"u{len(planes)}").ravel()

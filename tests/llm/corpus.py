@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
@@ -86,6 +87,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS["documents"]))
 
 
+def fold(doc_id: int | None) -> int | None:
+    return None if doc_id is None else zlib.crc32(str(doc_id).encode()) % 5
+
+
 def texts_of(folder: str) -> list[tuple[int | None, str]]:
     table = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"])
     return [(row["doc_id"], row["text"] or "") for row in table.to_pylist()]
