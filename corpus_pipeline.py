@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the `documents` and `benchmark` tables. All but
 the last return the columns that they were given, whatever those are called, and an empty table stays empty. Texts of
-any length are read whole.
+any length are read whole. Repeated rows are treated alike and each by itself, except in the stage that removes copies.
 
 As a script, this writes every stage below `--output`, and a second start goes on after the last finished stage.
 """
@@ -24,7 +24,7 @@ from shorelens.session import build_session, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or unlike their language. A null language is not compared."""
+    """Drop texts that are null, too short, repetitive, or unlike their language or, lacking one, the whole corpus."""
     return drop_low_quality(docs, language_references(docs))
 
 
@@ -39,9 +39,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked. `n_chars` becomes the new length, and is null for a null text."""
+    """Keep every row, with its secrets masked. An `n_chars` column gets the new length, or null for a null text."""
     masked = mask_secrets(docs, train_randomness_model(labelled_samples(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
