@@ -55,7 +55,10 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
 
 
 def truncated_totals(sums: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each `context_limit`, the documents that it cuts and the tokens that it keeps and loses."""
+    """For each `context_limit`, the documents that it cuts and the tokens that it keeps and loses.
+
+    The empty histogram of an empty table gives no rows.
+    """
     # The sums of the shortest length above the limit cover exactly the documents that are cut.
     cut = "struct(longer_docs + n_docs AS docs, longer_tokens + n_docs * length AS tokens)"
     return (
@@ -72,6 +75,9 @@ def truncated_totals(sums: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(sums: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each `share`, the least `length` that at least this share of the documents does not exceed."""
+    """For each `share`, the least `length` that at least this share of the documents does not exceed.
+
+    An empty table has no quantiles, and gives no rows.
+    """
     asked = sums.withColumn("share", F.explode(F.lit(list(shares)).cast("array<double>")))
     return asked.where("quantile >= share").groupBy("share").agg(F.min("length").alias("length"))

@@ -1,10 +1,12 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from shorelens.llm import queries
 from shorelens.session import saved
-from tests.llm.corpus import CLASHING, ITEM, odd_documents, plain_ids, prose, write_corpus
+from tests.llm.corpus import CLASHING, ITEM, documents, odd_documents, plain_ids, prose, write_corpus
 from tests.support.rows import assert_same_rows, rows_of
 
 
@@ -35,7 +37,7 @@ def test_each_stage_removes_what_it_is_for_and_the_rest_is_packed(spark, tmp_pat
     [
         (corpus_pipeline.keep_good_quality, [30, 31, 32, 33, 34, 35, 37, 38, 39]),
         (corpus_pipeline.keep_one_of_each, [3, 3, 31, 32, 42, 43]),
-        (corpus_pipeline.keep_uncontaminated, [41]),
+        (corpus_pipeline.keep_uncontaminated, [34, 41]),
     ],
 )
 def test_filters_pass_odd_rows_and_clashing_columns_on_unchanged(spark, odd_dir, stage, dropped_ids):
@@ -57,6 +59,19 @@ def test_masking_changes_only_secrets_and_lengths(spark, odd_dir):
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def test_packing_keeps_every_id_of_every_odd_row(spark, odd_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, queries.read_table(spark, odd_dir, "documents"), odd_dir).collect()
+    packed = Counter((piece.doc_id, number) for piece in pieces for number in np.frombuffer(piece.ids, "<u4").tolist())
+    ids = [(row["doc_id"], [*plain_ids(queries.BYTE_VOCABULARY, row["text"] or ""), 0]) for row in odd_documents()]
+    assert packed == Counter((doc_id, number) for doc_id, numbers in ids for number in numbers)
+
+
+def test_a_table_of_only_ids_and_texts_passes_with_just_those_columns(spark, odd_dir):
+    docs = documents(spark, [prose(seed, 200) for seed in range(5)]).select("doc_id", "text")
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.hide_secrets):
+        assert_same_rows(stage(spark, docs, odd_dir), rows_of(docs))
+
+
 @pytest.mark.parametrize(
     "query",
     [
