@@ -46,7 +46,7 @@ class QualityRules:
 def language_references(docs: DataFrame, common_words: int = 16, prior_documents: float = 10) -> DataFrame:
     """The histograms of each `lang` over all its texts that are not empty, and under a null `lang` the whole corpus's.
 
-    `char_shares` are the medians over the texts, so junk among them does not shift the reference. `word_shares` are
+    `char_shares` are the lower medians over the texts, so junk among them does not shift them. `word_shares` are
     those of the `common` words by rank, the first by code point on a tie, and last that of all other words. A word
     seen once is not common. In the corpus-wide reference, a rank stands for the words that have it in their language.
 
@@ -55,7 +55,8 @@ def language_references(docs: DataFrame, common_words: int = 16, prior_documents
     """
     texts = docs.select(_language(docs), whole_text()).where("text <> ''")
     # Rounded shares have few distinct values, which keeps the exact median's state small.
-    medians = [F.median(F.expr(f"round(classes[{at}] / n_chars, 3)")) for at in range(len(CHARACTER_CLASSES))]
+    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY round(classes[{}] / n_chars, 3))"
+    medians = [F.expr(median.format(at)) for at in range(len(CHARACTER_CLASSES))]
     characters = _with_classes(texts).groupBy("lang").agg(F.array(*medians).alias("chars"), F.expr("count(*) n_docs"))
     counts = saved(
         texts.selectExpr("lang", f"explode(split(lower({_SPACED}), ' ')) AS word")
@@ -86,9 +87,9 @@ def language_references(docs: DataFrame, common_words: int = 16, prior_documents
     )
 
     sizes = {"chars": len(CHARACTER_CLASSES), "words": common_words + 1}
-    corpus = {name: _mean_shares(languages, name, size) for name, size in sizes.items()}
+    corpus = {name: _usual_shares(languages, name, size) for name, size in sizes.items()}
     trust = F.col("n_docs") / (F.col("n_docs") + prior_documents)
-    shrunk = [F.zip_with(name, usual, lambda own, mean: mean + trust * (own - mean)) for name, usual in corpus.items()]
+    shrunk = [F.zip_with(name, usual, lambda own, base: base + trust * (own - base)) for name, usual in corpus.items()]
     by_rank = F.expr(f"transform(sequence(1, {common_words}), at -> nvl(filter(top, w -> w.place = at).word, array()))")
     whole = _pooled(languages, common_words).select(F.lit(None), by_rank, *corpus.values())
     named = languages.where("lang IS NOT NULL").select("lang", by_rank, *shrunk)
@@ -135,10 +136,10 @@ def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
 
 
-def _mean_shares(languages: DataFrame, histogram: str, size: int) -> Column:
-    """A histogram averaged over the languages by their numbers of texts, as a constant."""
-    means = languages.selectExpr(*(f"sum({histogram}[{at}] * n_docs) / sum(n_docs)" for at in range(size))).first()
-    return F.lit([mean or 0.0 for mean in means])
+def _usual_shares(languages: DataFrame, histogram: str, size: int) -> Column:
+    """The median of the languages' histograms by their numbers of texts, so that no small one shifts it."""
+    medians = languages.selectExpr(*(f"percentile({histogram}[{at}], 0.5, n_docs)" for at in range(size))).first()
+    return F.lit([median or 0.0 for median in medians])
 
 
 def _pooled(languages: DataFrame, common_words: int) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cache
 from itertools import pairwise
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +62,11 @@ def test_quality_references_distances_and_verdicts(spark, corpus_dir):
         counts = Counter(word for text in texts for word in bare_words(text))
         top = [word for _, word in sorted((-count, word) for word, count in counts.items() if word and count > 1)][:16]
         shares = [counts[word] / counts.total() for word in top] + [0] * (16 - len(top))
-        medians = np.median([[rounded(share) for share in classes(text) / len(text)] for text in texts], axis=0)
+        medians = map(median_low, zip(*(map(rounded, classes(text) / len(text)) for text in texts)))
         histograms[language] = np.array([*medians, *shares, 1 - sum(shares)])
         ranks[language] = {word: rank for rank, word in enumerate(top)}
         pooled += [(counts[word], rank, word) for rank, word in enumerate(top)]
-    corpus = sum(histograms[language] * size for language, size in sizes.items()) / sizes.total()
+    corpus = np.median([histograms[language] for language in sizes.elements()], axis=0)
     ranks[None] = {word: rank for _, rank, word in sorted(pooled)}
 
     wanted = []
