@@ -141,7 +141,8 @@ def compress_vectors(
 
     A row is dropped if its `embedding` is null or empty, holds a null or a number that is not finite, or has another
     length than most. Repeated rows count and are returned each time. Other columns are ignored whatever their names,
-    and an empty table gives no codes and codebooks without entries.
+    and an empty table gives no codes and codebooks without entries. A vector too long for 64-bit distances on the grid,
+    by default one of length 2^20, is an error.
     """
     rows, dimension = usable_vectors(embeddings)
     first = rows.orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(settings.entries).select("embedding").toArrow()

@@ -75,6 +75,7 @@ def fit_whitening(embeddings: DataFrame, components: int = 8, grid: Grid = Grid(
 
     A row is left out if its `embedding` is null or empty, holds a null or a number that is not finite, or has another
     length than most. Repeated rows count each time, ids may be null, and other columns of any name are ignored.
+    A vector too long for 64-bit distances on the grid, by default one of length 2^20, is an error.
 
     Components with equal variances are any orthonormal ones in their space, but always the same. A direction without
     variance cannot be scaled to 1 and gives no component, so an empty table, or copies of one vector, give none at all.
