@@ -12,7 +12,7 @@ from shorelens.operators.messages import alert_caption, key_by_camera, with_trac
 from shorelens.operators.ordering import KeyedOrder, last_before
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
 from shorelens.schemas import EVENT, MESSAGE_ID
-from shorelens.session import cached, in_parallel, saved
+from shorelens.session import cached, in_parallel
 from shorelens.sinks.chat import Chat, Transport
 from shorelens.sinks.search import DOCUMENT, INDEX_NAME, SearchService, delete_requests, typed_requests
 from shorelens.sources.images import ImageStore
@@ -22,11 +22,13 @@ from shorelens.streaming.corrections import ReviewJob, latest_verdicts
 from shorelens.streaming.delivery import WaveSender
 
 _CHANGE = "event_id bigint, review_id bigint, old_label string, new_label string"
-CORRECTION = f"{_CHANGE}, {EVENT}, probability float, index_action string"
+_NAMES = "doc_id string, alert_name string"
+CORRECTION = f"{_CHANGE}, {_NAMES}, {EVENT}, probability float, index_action string"
 DELIVERED = (
     "event_id bigint, review_id bigint, message_key string, old_label string, new_label string,"
     " index_action string, chat_action string, caption string, photo_sha256 string"
 )
+_REQUEST_ID = "concat(alert_name, '+review-', review_id)"
 _REVIEW_ORDER = KeyedOrder(["source_file"], ["reviewed_at", "review_id"])
 
 
@@ -44,6 +46,8 @@ class CorrectionDeliveryJob(ReviewJob):
     do. A review that is older than one already applied to its photo is outdated and changes nothing.
     """
 
+    event_columns = f"{ReviewJob.event_columns}, {_NAMES}"
+
     def __init__(
         self,
         reviews: DataFrame,
@@ -58,17 +62,26 @@ class CorrectionDeliveryJob(ReviewJob):
         self._sender = WaveSender(self.spark, chat, transport, f"{folder}/receipts")
         self._service = service
         self.corrections = TableTopic(self.spark, f"{folder}/corrections", CORRECTION)
-        # The load is batch 0, so the stream's batch n is batch n + 1. A document's highest version is in force.
+        # Here and in `rejects` the load is batch 0, and the stream's batch n is batch n + 1.
         requests = f"{DOCUMENT}, event_id bigint, review_id bigint, index_action string, version bigint"
         self._index = UpsertTable(self.spark, f"{folder}/index", requests, key="doc_id", version="version")
         self.log = BatchTable(self.spark, f"{folder}/log", DELIVERED)
-        self.rejects = BatchTable(self.spark, f"{folder}/rejects", f"{_CHANGE}, destination string, reason string")
+        self.rejects = BatchTable(self.spark, f"{folder}/rejects", "destination string, id string, reason string")
 
     def load(self, classified: DataFrame) -> Self:
-        """Take events as already alerted or indexed by their `label`. Doing so again changes nothing."""
-        tracked = self._store(classified).where(~is_suspicious("predicted_label", self._watch_list))
+        """Take events as already alerted or indexed by their `label`. Doing so again changes nothing.
+
+        Events that carry their message's partition and offset keep the ids under which delivery and indexing sent them.
+        Others are named by `event_id`, and the service, which cannot know them yet, gets their documents now.
+        """
+        is_live = set(MESSAGE_ID) <= set(classified.columns)
+        name = F.concat_ws("+", *MESSAGE_ID) if is_live else F.concat(F.lit("event-"), "event_id")
+        named = classified.withColumns({"alert_name": name, "doc_id": F.concat_ws("+", F.lit(INDEX_NAME), name)})
+        tracked = self._store(named).where(~is_suspicious("predicted_label", self._watch_list))
         first = ("predicted_label AS new_label", "NULL AS review_id", "'insert' AS index_action", "-1 AS log_offset")
         self._index.append(_index_requests(tracked.selectExpr("*", *first)), 0)
+        if self._service and not is_live:
+            self.rejects.append(self._tell_service(self._index.read_batch(0)), 0)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -112,9 +125,7 @@ class CorrectionDeliveryJob(ReviewJob):
         return key_by_camera(changed.where("old_label <> new_label").withColumn("index_action", action))
 
     def _tell_chat(self, due: DataFrame, batch_id: int) -> DataFrame:
-        told = due.where("index_action <> 'update'").selectExpr(
-            "*", "concat('event-', event_id) AS alert_name", "concat(alert_name, '+review-', review_id) AS request_id"
-        )
+        told = due.where("index_action <> 'update'").selectExpr("*", f"{_REQUEST_ID} AS request_id")
         paths = told.selectExpr("source_file AS path").distinct()
         with cached(self._images.fetch(paths).where("length(content) > 0")) as photos:
             alerts = attach_bytes(told.where("index_action = 'delete'"), photos).withColumns(
@@ -137,25 +148,21 @@ class CorrectionDeliveryJob(ReviewJob):
         chat_action = F.when(is_alert, "alert").when(F.col("is_sent"), "retraction")
         entries = handed.withColumns({"chat_action": chat_action, "caption": F.when(is_alert, _caption("new_label"))})
 
-        refused = handed.dropna(subset="refusal").selectExpr("*", "'chat' AS destination", "refusal AS reason")
-        if self._service:
-            refused = refused.unionByName(self._tell_service(due), allowMissingColumns=True)
-        self.rejects.append(refused, batch_id)
+        refused = handed.selectExpr("'chat' AS destination", f"{_REQUEST_ID} AS id", "refusal AS reason").dropna()
+        self.rejects.append(refused.union(self._tell_service(indexed)) if self._service else refused, batch_id + 1)
         self.log.append(entries, batch_id)
 
-    def _tell_service(self, due: DataFrame) -> DataFrame:
-        """Post each event's last correction, since bulk requests keep no order. Return those that are refused."""
-        last = due.groupBy("event_id").agg(F.max_by(F.struct("*"), "log_offset").alias("last")).select("last.*")
-        documents = _index_requests(last)
-        requests = typed_requests(documents.where("index_action <> 'delete'")).union(
-            delete_requests(documents.where("index_action = 'delete'"))
-        )
-        return documents.join(saved(self._service.load(requests)), "doc_id").withColumn("destination", F.lit("index"))
+    def _tell_service(self, indexed: DataFrame) -> DataFrame:
+        """Post each document's last version, since bulk requests keep no order. The result is what was refused."""
+        last = indexed.groupBy("doc_id").agg(F.max_by(F.struct("*"), "version").alias("last")).select("last.*")
+        is_gone = F.col("index_action") == "delete"
+        refused = self._service.load(typed_requests(last.where(~is_gone)).union(delete_requests(last.where(is_gone))))
+        return refused.selectExpr("'index' AS destination", "doc_id AS id", "reason")
 
 
 def _index_requests(corrections: DataFrame) -> DataFrame:
     documents = with_typed_fields(with_tracking_record(corrections.withColumn("label", F.col("new_label"))))
-    return documents.selectExpr("*", f"concat('{INDEX_NAME}+event+', event_id) AS doc_id", "log_offset AS version")
+    return documents.withColumnRenamed("log_offset", "version")
 
 
 def _caption(label: str) -> Column:

@@ -10,7 +10,6 @@ from shorelens.operators.images import attach_bytes
 from shorelens.operators.joins import look_up
 from shorelens.operators.messages import alert_caption, key_by_camera, with_tracking_record
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
-from shorelens.schemas import EVENT_FIELDS
 from shorelens.session import cached, in_parallel
 from shorelens.sources.images import ImageStore
 from shorelens.storage.lookup import BucketedTable
@@ -20,22 +19,22 @@ from shorelens.streaming.job import StreamJob
 # `label` is the one in force. `probability` is the network's, for `predicted_label`.
 _ROUTED = "event_id bigint, message_key string, label string, predicted_label string, probability float, review_id long"
 _TRUTH = "source_file string, truth struct<reviewed_at: timestamp, review_id: bigint, true_label: string>"
-_PREDICTED = ", ".join(
-    [
-        "source_file string, event_id bigint, predicted_label string, probability float",
-        *(f"{name} string" for name in EVENT_FIELDS if name != "source_file"),
-    ]
+_PREDICTED = (
+    "source_file string, event_id bigint, camera_id string, location string, latitude string, longitude string,"
+    " timestamp string, predicted_label string, probability float"
 )
 
 
 class ReviewJob(StreamJob):
     """A job on reviews. It keeps events and verdicts by their photo, so a batch reads only those it names."""
 
+    event_columns = _PREDICTED
+
     def __init__(self, reviews: DataFrame, images: ImageStore, folder: str, watch_list: Sequence[str]):
         super().__init__(reviews.dropna(subset="true_label"), folder)
         self._images = images
         self._watch_list = watch_list
-        self._events = BucketedTable(self.spark, f"{folder}/events", _PREDICTED, {"predicted_label": "newest"})
+        self._events = BucketedTable(self.spark, f"{folder}/events", self.event_columns, {"predicted_label": "newest"})
         self._truths = BucketedTable(self.spark, f"{folder}/truths", _TRUTH, {"truth": "max"})
 
     def _store(self, classified: DataFrame) -> DataFrame:

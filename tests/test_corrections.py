@@ -12,7 +12,7 @@ from shorelens.plans.inputs import classified_events
 from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sinks.chat import Chat, MailboxTransport
-from shorelens.sinks.search import SearchService
+from shorelens.sinks.search import INDEX_NAME, SearchService
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.registry import SchemaRegistry
 from shorelens.sources.topics import EventTopic
@@ -115,12 +115,18 @@ def test_corrections_arrive_once_and_in_order_across_batches_and_crashes(spark,
         last_place[row["event_id"]] = places[row["review_id"]]
 
 
-@pytest.mark.parametrize("content", [b"photo", b""])
-def test_one_events_corrections_worked_out_by_hand(spark, tmp_path, content):
+@pytest.mark.parametrize(
+    ("content", "place", "name", "posted"),
+    [
+        (b"photo", ["3 AS partition_no", "40 AS log_offset"], "3+40", "delete index "),
+        (b"", [], "event-7", "index delete index "),
+    ],
+)
+def test_one_events_corrections_worked_out_by_hand(spark, tmp_path, content, place, name, posted):
     def post(url, body, headers):
         (verb,) = json.loads(body.splitlines()[0])
-        with (tmp_path / "posted").open("a") as posted:
-            posted.write(f"{verb} ")
+        with (tmp_path / "posted").open("a") as calls:
+            calls.write(f"{verb} ")
         result = {"status": 404, "result": "not_found"} if verb == "delete" else {"status": 400}
         return json.dumps({"items": [{verb: result}]})
 
@@ -135,7 +141,7 @@ def test_one_events_corrections_worked_out_by_hand(spark, tmp_path, content):
     live, chat = Catalog(spark, str(tmp_path)), (Chat("watch"), MailboxTransport(f"{tmp_path}/chat"))
     service = SearchService("", post=post)
     job = CorrectionDeliveryJob(live.stream("image_reviews"), live.images(), *chat, f"{tmp_path}/job", service)
-    job.load(live.table("camera_events").selectExpr("*", "'kayak' AS label", "50F AS probability"))
+    job.load(live.table("camera_events").selectExpr("*", "'kayak' AS label", "50F AS probability", *place))
     assert job.run().documents().isEmpty()
 
     review((4, "outdated"), (6, "yawl"))
@@ -146,5 +152,6 @@ def test_one_events_corrections_worked_out_by_hand(spark, tmp_path, content):
         (6, "speedboat", "insert", retraction),
     ]
     assert job.documents().select("predictionlabel", "lat", "event_time").collect() == [("yawl", 41.2, None)]
-    assert len(mailbox(tmp_path / "chat")) == 2 * bool(content) and (tmp_path / "posted").read_text() == "delete index "
-    assert job.rejects.read().select("review_id", "destination").collect() == [(6, "index")]
+    assert [request.get("withdraws") for request in mailbox(tmp_path / "chat")] == [None, name] * bool(content)
+    assert (tmp_path / "posted").read_text() == posted
+    assert set(job.rejects.read().select("destination", "id").collect()) == {("index", f"{INDEX_NAME}+{name}")}
