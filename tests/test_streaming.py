@@ -77,26 +77,42 @@ def alert(offset: int, minutes: float, photo: bytes = b"photo") -> dict:
     return envelope | {"message_type": "PHOTO", "photo_message": {"photo": {"contents": photo}}}
 
 
+def arrive(case: Case, source: str, target, part: int) -> None:
+    """Let a third of each of the case's tables arrive."""
+    for table in case.tables:
+        rows = read_table(source, table)
+        rows = sorted(rows, key=itemgetter(*case.order)) if case.order else rows
+        add_to_table(target, table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_batches_restarts_and_a_crash_do_not_change_the_result(run, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(FoldedTable, "RUNS_PER_FOLD", 2)
     case = CASES[name]
-
-    def arrive(part: int) -> None:
-        for table in case.tables:
-            rows = read_table(awkward_dir, table)
-            rows = sorted(rows, key=itemgetter(*case.order)) if case.order else rows
-            add_to_table(tmp_path, table, rows[part * len(rows) // 3 : (part + 1) * len(rows) // 3])
-
-    arrive(0)
+    arrive(case, awkward_dir, tmp_path, 0)
     run(case.job, *case.tables)
-    arrive(1)
+    arrive(case, awkward_dir, tmp_path, 1)
     with crash_before_commit(case.crash_at):
         run(case.job, *case.tables)
-    arrive(2)
+    arrive(case, awkward_dir, tmp_path, 2)
     assert_same_rows(case.result(run(case.job, *case.tables)), run_sql(awkward_dir, statements()[name]))
 
 
+@pytest.mark.parametrize("name", ["alert_delivery_job", "stream_alert_incidents", "stream_wait_for_image"])
+def test_expiry_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(FoldedTable, "RUNS_PER_FOLD", 2)
+    case = CASES[name]
+    arrive(case, awkward_dir, tmp_path, 0)
+    job = case.job(*map(Catalog(spark, str(tmp_path)).stream, case.tables), f"{tmp_path}/job").expiring(timedelta(0))
+    job.run()
+    arrive(case, awkward_dir, tmp_path, 1)
+    with crash_before_commit(case.crash_at):
+        job.run()
+    arrive(case, awkward_dir, tmp_path, 2)
+    assert_same_rows(case.result(job.run()), run_sql(awkward_dir, statements()[name]))
+    assert any(not any(run.iterdir()) for run in tmp_path.glob("job/*/batch_id=0"))
+
+
 def test_state_survives_a_crash_after_the_table_was_written(run, awkward_dir, tmp_path):
     class Crashing(DistinctEventsJob):
         def store(self, changes, batch_id):
