@@ -47,9 +47,9 @@ from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.detection import DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, ImageWaitJob
 from shorelens.streaming.indexing import SearchIndexJob
-from shorelens.streaming.ingest import SpoolIngestJob, own_topic, quarantine_of
+from shorelens.streaming.ingest import SpoolIngestJob, own_topic, quarantined_uploads
 from shorelens.streaming.job import StreamJob
-from shorelens.streaming.photos import PhotoIngestJob
+from shorelens.streaming.photos import PhotoImportJob, PhotoIngestJob
 from shorelens.streaming.statistics import DetectionMonitorJob, HourlyStatisticsJob
 from shorelens.streaming.system import CoastWatch
 
@@ -116,7 +116,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _gather(spark: SparkSession, options: argparse.Namespace) -> None:
-    _run(PhotoIngestJob(spark, options.uploads, options.photo_root, options.state), options)
+    if options.uploads:
+        _run(PhotoIngestJob(spark, options.uploads, options.photo_root, options.state), options)
+    else:
+        _run(PhotoImportJob(_catalog(spark, options).stream("image_files", MAX_BATCH_BYTES), options.state), options)
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +128,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.detection:
         unreadable = DetectionOutputs(spark, options.detection).unreadable.read()
     replay = QuarantineReplay(spark, options.state, _registry(spark, options), topic)
-    replay.admit(quarantine_of(spark, options.ingest).read(), unreadable)
+    replay.admit(quarantined_uploads(spark, options.ingest), unreadable)
     replay.run(_catalog(spark, options).table("spool_repairs"))
     print(f"Published {replay.outbox.read_batch(replay.outbox.last_batch()).count()} events. Still in quarantine:")
     replay.remaining.read().groupBy("reason").count().show()
@@ -322,8 +325,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new Parquet folder for the result, which is otherwise shown")
     command("watch", _watch, "run the whole system", spool, extra_data, streaming, photos, detector, chat, search)
     command("ingest", _ingest, "publish dropped CSV files as events", spool, extra_data, streaming, topics)
-    gather = command("gather", _gather, "store uploaded photo files in a photo table", streaming)
-    gather.add_argument("--uploads", required=True, help="folder into which the cameras upload")
+    gather = command("gather", _gather, "store photos in a table indexed by path", extra_data, streaming)
+    gather.add_argument("--uploads", help="folder into which the cameras upload, instead of the table image_files")
     gather.add_argument("--photo-root", default=IMAGE_ROOT, help="the path by which events know that folder")
     detect = command("detect", _detect, "classify and route the input topic", data, streaming, topics, photos, detector)
     detect.add_argument("--remember-verdicts", action="store_true", help="score no path twice; photos must not change")

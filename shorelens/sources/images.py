@@ -26,7 +26,8 @@ class ImageStore(Protocol):
 class ImageTable:
     """Photos held in a table of (`path`, `content`). Every fetch scans it, so it suits few, large batches.
 
-    A DataFrame keeps the list of files that it was made with, so `read` is called anew each time to see later uploads.
+    For many small ones, import it into a `PhotoTable`. A DataFrame keeps the list of files that it was made with, so
+    `read` is called anew each time to see later uploads.
     """
 
     read: Callable[[], DataFrame]

@@ -60,6 +60,9 @@ class BlobTable:
     name of the file with the blob, also go to a `BucketedTable`, so a search opens only the files that it needs.
     """
 
+    # A file is the least that a search reads.
+    FILE_BYTES = 32 << 20
+
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, blob: str):
         self._key, self._blob = key, blob
         fields = StructType.fromDDL(schema)
@@ -70,6 +73,8 @@ class BlobTable:
         self.index = BucketedTable(spark, f"{path}/index", entry.toDDL(), newest)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        sizes = [size or 0 for (size,) in rows.select(F.length(self._blob)).take(200)]
+        self._files.rows_per_file = math.ceil(self.FILE_BYTES * len(sizes) / (sum(sizes) + 100 * len(sizes) + 1))
         self._files.append(rows.withColumn("has_blob", F.isnotnull(self._blob)), batch_id)
         self.index.add(_with_place(self._files.read_batch(batch_id)), batch_id)
 

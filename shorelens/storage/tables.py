@@ -46,6 +46,9 @@ class SnapshotTable:
 class _BatchFolders:
     """The `batch_id=N` folders of a table, each with an optional note that is committed together with its rows."""
 
+    # The most rows that one file gets; 0 for no limit.
+    rows_per_file = 0
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path).create()
@@ -104,7 +107,8 @@ class _BatchFolders:
 
     def _write(self, rows: DataFrame, uri: str, split_by: Sequence[str] = ()) -> dict:
         """Write a batch's files, and return what its note must say about their layout."""
-        rows.selectExpr(*self._as_declared).write.partitionBy(*split_by).parquet(uri)
+        writer = rows.selectExpr(*self._as_declared).write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.partitionBy(*split_by).parquet(uri)
         return {}
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:

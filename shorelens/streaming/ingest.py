@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators import spool
+from shorelens.operators.joins import look_up
 from shorelens.operators.messages import key_by_camera
 from shorelens.schemas import EVENT
 from shorelens.session import cached, in_parallel, saved
@@ -32,6 +33,9 @@ class SpoolSortJob(FolderJob):
     `FolderJob`.
     """
 
+    # This also bounds what one camera's sender gets, where the events go to a broker.
+    default_batch_bytes = 1 << 30
+
     def __init__(
         self, spark: SparkSession, folders: SpoolFolders, folder: str, pattern: str = spool.FILE_PATTERN, **limits
     ):
@@ -67,7 +71,7 @@ class SpoolIngestJob(SpoolSortJob):
     def __init__(self, spark: SparkSession, folders: SpoolFolders, folder: str, topic: Topic | None = None, **watching):
         super().__init__(spark, folders, folder, **watching)
         self.topic = (topic or own_topic(spark, folder)).for_producer(Folder(spark, folder).identity())
-        self.quarantine = quarantine_of(spark, folder)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED)
 
     def _writes(self, judged: DataFrame, batch_id: int) -> list[Callable[[], None]]:
         arrival_order = ["modified_ns", "file_name", "row_no"]
@@ -84,5 +88,12 @@ def own_topic(spark: SparkSession, folder: str) -> TableTopic:
     return TableTopic(spark, f"{folder}/events", SPOOLED_EVENT)
 
 
-def quarantine_of(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, f"{folder}/quarantine", QUARANTINED)
+def quarantined_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the ingest job in `folder` has quarantined, under file names that repairs can tell apart.
+
+    A name that an earlier faulty file had becomes `batch-N/name`, as it does in the error folder.
+    """
+    records = BatchTable(spark, f"{folder}/quarantine", QUARANTINED).with_batch_ids()
+    firsts = records.where("row_no = 0").groupBy("file_name").agg(F.min("batch_id").alias("first"))
+    name = F.expr("if(batch_id = first, file_name, concat('batch-', batch_id, '/', file_name))")
+    return look_up(records, firsts, "file_name").withColumn("file_name", name).drop("batch_id", "first")

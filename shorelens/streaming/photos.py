@@ -1,9 +1,10 @@
-"""From the cameras' upload folder to the photo table."""
+"""From the cameras' upload folder, or from a plain table of files, to the photo table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.sources.images import PhotoTable
+from shorelens.streaming.job import StreamJob
 from shorelens.streaming.watching import FolderJob
 
 
@@ -31,3 +32,18 @@ class PhotoIngestJob(FolderJob):
         modified_at = F.timestamp_millis(F.floor(F.col("modified_ns").cast("decimal(19)") / 10**6).cast("long"))
         added = {"path": self._path, "modified_at": modified_at, "load_no": F.lit(page_no)}
         self.photos.append(files.withColumns(added), page_no)
+
+
+class PhotoImportJob(StreamJob):
+    """Copies a stream of (`path`, `modified_at`, `content`), with unique paths, to `photos` without a shuffle.
+
+    This costs one pass over a plain table, where detection on that table would make one for every batch.
+    """
+
+    def __init__(self, files: DataFrame, folder: str):
+        super().__init__(files, folder)
+        self.photos = PhotoTable(self.spark, f"{folder}/photos")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        added = ["1000 * unix_micros(modified_at) modified_ns", "length(content) size_bytes", f"{batch_id} load_no"]
+        self.photos.append(batch.selectExpr("*", *added), batch_id)

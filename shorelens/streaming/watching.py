@@ -36,6 +36,7 @@ class FolderJob(StreamJob):
 
     recursive = False
     bytes_per_task = 32 << 20
+    default_batch_bytes = 64 << 30
 
     def __init__(
         self,
@@ -43,12 +44,12 @@ class FolderJob(StreamJob):
         watched: str,
         folder: str,
         max_batch_files: int = 100_000,
-        max_batch_bytes: int = 16 << 30,
+        max_batch_bytes: int | None = None,
     ):
         super().__init__(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), folder)
         self._watched = Folder(spark, watched).create().uri
         self._max_batch_files = max_batch_files
-        self._max_batch_bytes = max_batch_bytes
+        self._max_batch_bytes = max_batch_bytes or self.default_batch_bytes
         self._listings = BatchTable(spark, f"{folder}/listings", f"{FILE}, page bigint")
         self._last_due = None
         self._is_caught_up = False

@@ -2,16 +2,22 @@
 
 import os
 import random
+from itertools import batched
 from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
+from shorelens.operators.detection import Detector
+from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import PhotoTable
 from shorelens.storage.lookup import BlobTable, BucketedTable
-from shorelens.streaming.photos import PhotoIngestJob
+from shorelens.streaming.detection import DetectionJob
+from shorelens.streaming.photos import PhotoImportJob, PhotoIngestJob
+from tests.support import expected
 from tests.support.crashes import crash_before_commit
+from tests.support.rows import add_to_table
 
 
 def upload(folder: Path, files: dict[str, bytes]) -> dict[str, bytes]:
@@ -49,26 +55,42 @@ def test_every_upload_is_stored_once_across_crashes_and_a_changed_one_anew(spark
     assert sorted(reader.fetch(named(spark, "path", *wanted, "/shots/lost")).collect()) == sorted(wanted.items())
 
 
-def test_a_few_rows_cost_a_small_share_of_a_store_that_has_grown_tenfold(spark, tmp_path, monkeypatch):
-    def add(batch_id: int) -> None:
-        noise = "unhex(array_join(transform(sequence(1, 32), part -> sha2(concat(id, '/', part), 256)), ''))"
-        rows = spark.range(600 * batch_id, 600 * (batch_id + 1), numPartitions=12)
-        table.append(rows.selectExpr("string(id) AS key", "id", f"if(id % 5 = 0, NULL, {noise}) AS blob"), batch_id)
-
-    def bytes_of_search() -> int:
-        found = table.find(named(spark, "key", 1, 302, 555))
-        assert sorted(found.selectExpr("id", "length(blob)").collect()) == [(1, 1024), (302, 1024), (555, None)]
-        return bytes_behind(found)
-
-    monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 100)
-    table = BlobTable(spark, str(tmp_path), "key string, id bigint, blob binary", key="key", blob="blob")
-    add(0)
-    small = bytes_of_search()
-    for batch_id in range(1, 10):
-        add(batch_id)
-    large, whole = bytes_of_search(), bytes_behind(table.read())
-    print(f"Three rows cost {small} bytes, and {large} of {whole} in ten times the store")
-    assert large < 2 * small and large < whole / 30
+def test_a_small_batch_reads_a_small_share_of_ten_times_the_store_and_history(spark, tiny_dir, tmp_path, monkeypatch):
+    def photo(number: int) -> bytes:
+        """A sample photo, of which every fourth raises an alert, made unlike all others by a comment."""
+        plain = expected.photos(tiny_dir)[samples["tracked" if number % 4 else "alert"]]
+        return plain[:2] + b"\xff\xfe\x04\x02" + random.Random(number).randbytes(1024) + plain[2:]
+
+    def bytes_read_and_stored(n_photos: int) -> tuple[int, int]:
+        def report(numbers) -> None:
+            add_to_table(home, "camera_events", [{"event_id": one, "source_file": str(one)} for one in numbers])
+
+        home, opened, read = tmp_path / str(n_photos), [], DataFrameReader.parquet
+        for numbers in batched(range(n_photos), 100):
+            add_to_table(home, "image_files", [{"path": str(number), "content": photo(number)} for number in numbers])
+        report(range(2, n_photos))
+        live = Catalog(spark, str(home))
+        detector = Detector(PhotoImportJob(live.stream("image_files"), f"{home}/job").run().photos, model)
+        settings = {"remember_verdicts": True, "carried": "event_id long"}
+        job = DetectionJob(live.stream("camera_events"), detector, f"{home}/job/detection", **settings).run()
+
+        # Two photos are new to the detector, and it remembers the other two.
+        report([0, 1, 300, 501])
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", lambda *given: opened.append(rows := read(*given)) or rows)
+            job.run()
+        alerts = job.alerts.read_batch(1).select("event_id", "photo_message.photo.contents")
+        assert dict(alerts.collect()) == {0: photo(0), 300: photo(300)} and job.tracking.read_batch(1).count() == 2
+        stored = [*home.glob("job/photos/**/*.parquet"), *home.glob("job/detection/verdicts/**/*.parquet")]
+        return sum(map(bytes_behind, opened)), sum(map(os.path.getsize, stored))
+
+    monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 500)
+    monkeypatch.setattr(BlobTable, "FILE_BYTES", 100_000)
+    samples = {expected.verdict(tiny_dir, path).outcome: path for path in expected.photos(tiny_dir)}
+    model = Catalog(spark, tiny_dir).model()
+    (small, _), (large, whole) = bytes_read_and_stored(1000), bytes_read_and_stored(10_000)
+    print(f"Four events cost {small} bytes, and {large} of {whole} with ten times the store and history")
+    assert large < 1.5 * small and large < whole / 30
 
 
 @pytest.mark.parametrize("key_type", ["string", "int"])

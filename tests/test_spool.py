@@ -202,3 +202,10 @@ def test_restarts_publish_each_file_once_even_under_a_used_name(spark, tmp_path)
         events_of("x", "x", "y"),
         events_of("x"),
     ]
+
+
+def test_faulty_files_of_one_name_are_told_apart_as_in_the_error_folder(spark, tmp_path):
+    for content in ("first", "second"):
+        SpoolIngestJob(spark, drop(tmp_path, {"a.csv": content}), f"{tmp_path}/job").run()
+    records = dict(ingest.quarantined_uploads(spark, f"{tmp_path}/job").select("file_name", "raw_record").collect())
+    assert records == {name: (tmp_path / "error" / name).read_text() for name in ("a.csv", "batch-1/a.csv")}
