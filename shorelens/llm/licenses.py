@@ -19,6 +19,10 @@ from shorelens.session import saved
 
 _WORD = r"r'[0-9A-Za-z\x{80}-\x{10FFFF}]+'"
 _WORDS = f"regexp_extract_all(lower(text), {_WORD}, 0)"
+# A changed or dropped word spoils k of a template's k-grams. An inserted one spoils k - 1, but lengthens the span and
+# so allows more edits.
+_KEPT_GRAMS = """size(wording) - k + 1
+    - int((1 - min_similarity) * size(wording) * greatest(k, (k - 1) / min_similarity) + 1e-9)"""
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
@@ -51,7 +55,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """The templates that have words. `max_edits` is the most that a span can have and still be similar enough.
 
-    `k` is small enough for one k-gram to survive that many edits.
+    `k` is the greatest size of gram of which such a span keeps any, and `min_votes` is how many it keeps at least.
     """
     if not templates or gram_words < 1 or not all(0.5 < one.min_similarity <= 1 for one in templates):
         raise ValueError("Need at least one template, gram_words >= 1 and 0.5 < min_similarity <= 1")
@@ -63,9 +67,10 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_wor
             "* EXCEPT (text)",
             f"{_WORDS} AS wording",
             "int(size(wording) * (1 / min_similarity - 1) + 1e-9) AS max_edits",
-            f"least(int(size(wording) DIV (max_edits + 1)), {gram_words}) AS k",
+            f"array_max(filter(sequence(1, {gram_words}), k -> {_KEPT_GRAMS} > 0)) AS k",
         )
         .where("k > 0")
+        .withColumn("min_votes", F.expr(_KEPT_GRAMS))
     )
 
 
@@ -95,10 +100,10 @@ def _bands(votes: DataFrame, known: DataFrame) -> DataFrame:
     (width,) = known.selectExpr("coalesce(max(max_edits), 0)").first()
     band = f"OVER (PARTITION BY identity, template ORDER BY diagonal RANGE BETWEEN CURRENT ROW AND {width} FOLLOWING)"
     return (
-        votes.join(F.broadcast(known), "template")
+        votes.join(F.broadcast(known.select("template", "max_edits", "min_votes")), "template")
         .withColumn("votes", F.expr(f"if(max_edits = 0, votes, sum(votes) {band})"))
-        # An edit spoils at most k of the template's k-grams.
-        .where("votes >= size(wording) - k + 1 - k * max_edits")
+        .where("votes >= min_votes")
+        .join(F.broadcast(known.drop("max_edits", "min_votes")), "template")
         .groupBy("identity")
         .agg(F.expr("collect_list(struct(diagonal, template, label, wording, min_similarity, max_edits)) AS bands"))
     )
