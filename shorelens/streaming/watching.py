@@ -75,8 +75,8 @@ class FolderJob(StreamJob):
             names = self._listings.read_parts([f"batch_id={listing}/page={page}"]).repartition(n_tasks, "file_name")
             files = names.drop("page").withColumn("content", file_content(self._watched, "file_name"))
             self.handle(files.dropna(subset="content"), backlog.first_page + page)
-            if page + 1 == backlog.n_pages:
-                self._listings.give_up(listing)
+            # The last listing must stay even when it is done, since its note says how the pages count on.
+            self._listings.give_up(listing - 1)
         self._is_caught_up = self._last_due is not None and batch_id >= self._last_due
 
     def run(self) -> Self:

@@ -1,6 +1,7 @@
 import os
 import random
 from collections import Counter
+from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
 
@@ -209,3 +210,12 @@ def test_faulty_files_of_one_name_are_told_apart_as_in_the_error_folder(spark, t
         SpoolIngestJob(spark, drop(tmp_path, {"a.csv": content}), f"{tmp_path}/job").run()
     records = dict(ingest.quarantined_uploads(spark, f"{tmp_path}/job").select("file_name", "raw_record").collect())
     assert records == {name: (tmp_path / "error" / name).read_text() for name in ("a.csv", "batch-1/a.csv")}
+
+
+def test_with_expiry_only_the_last_listing_is_kept(spark, tmp_path):
+    job = SpoolSortJob(spark, drop(tmp_path, {}), f"{tmp_path}/job").expiring(timedelta(0))
+    for files in ({"a.csv": events_of("x")}, {}, {"b.csv": events_of("x")}, {}, {}):
+        drop(tmp_path, files)
+        job.run()
+    assert dict(job.dispositions.with_batch_ids().select("file_name", "batch_id").collect()) == {"a.csv": 0, "b.csv": 1}
+    assert [any(stored.iterdir()) for stored in sorted(tmp_path.glob("job/listings/*"))] == [False, True]
