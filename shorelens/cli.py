@@ -31,7 +31,7 @@ from shorelens.plans.detection import IMAGE_ROOT
 from shorelens.plans.inputs import DETECTION_BATCH_BYTES, MAX_BATCH_BYTES, classified_events
 from shorelens.schemas import TABLES
 from shorelens.session import build_session
-from shorelens.sinks.chat import Chat, FolderTransport, TelegramTransport, Transport
+from shorelens.sinks.chat import Chat, FolderTransport, MailboxTransport, TelegramTransport, Transport
 from shorelens.sinks.search import SearchService
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder, ImageStore, PhotoTable
@@ -135,7 +135,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog, photos, chat = _catalog(spark, options), _photos(spark, options), _chat(spark, options)
+    catalog, photos, chat = _catalog(spark, options), _photos(spark, options), _chat(spark, options, MailboxTransport)
     job = CorrectionDeliveryJob(catalog.stream("image_reviews"), photos, *chat, options.state, _search_service(options))
     _run(job.load(keep_existing(classified_events(catalog), catalog.table("image_files"))), options)
 
@@ -261,10 +261,11 @@ def _photos(spark: SparkSession, options: argparse.Namespace) -> ImageStore:
     return ImageFolder(options.photos, options.photo_root) if options.photos else _catalog(spark, options).images()
 
 
-def _chat(spark: SparkSession, options: argparse.Namespace) -> tuple[Chat, Transport]:
+def _chat(
+    spark: SparkSession, options: argparse.Namespace, stand_in: Callable[[str], Transport] = FolderTransport
+) -> tuple[Chat, Transport]:
     if not options.telegram_chat:
-        transcripts = Folder(spark, f"{options.state}/chat").uri
-        return Chat("folder", per_second=options.chat_rate), FolderTransport(transcripts)
+        return Chat("folder", per_second=options.chat_rate), stand_in(Folder(spark, f"{options.state}/chat").uri)
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the bot's token")
     return Chat(options.telegram_chat, os.environ[TOKEN_VARIABLE], options.chat_rate), TelegramTransport()

@@ -18,7 +18,7 @@ from shorelens.sources.images import ImageFolder
 from shorelens.sources.spool import SpoolFolders
 from shorelens.streaming.detection import DetectionJob, DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.statistics import DetectionMonitorJob
-from shorelens.streaming.system import CoastWatch
+from shorelens.streaming.system import CoastWatch, file_receipts
 from tests.support import expected
 from tests.support.crashes import crash_before_commit
 from tests.support.expected import DECODER_TOLERANCE, pick
@@ -217,7 +217,8 @@ def test_whole_system_from_files_to_chat_and_index_across_a_crash(spark, catalog
         run()
     for name, text in files[3:]:
         put(f"input/{name}", text.encode())
-    arrivals = run().arrivals()
+    system = run()
+    arrivals = system.arrivals()
 
     wanted, photos = [], []
     for event in expected.spooled_events(awkward_dir):
@@ -231,3 +232,10 @@ def test_whole_system_from_files_to_chat_and_index_across_a_crash(spark, catalog
     assert_same_rows(arrivals.drop("lat", "lon", "event_time"), wanted, DECODER_TOLERANCE)
     sent = [json.loads(line) for file in (tmp_path / "chat").iterdir() for line in file.read_text().splitlines()]
     assert photos and sorted(base64.b64decode(request["photo"]) for request in sent) == sorted(photos)
+
+    receipts = rows_of(file_receipts(*system.jobs))
+    ends = Counter((row["file_name"], row["destination"]) for row in wanted)
+    assert sorted(row["file_name"] for row in receipts) == [name for name, _ in files]
+    for row in receipts:
+        assert (row["n_delivered"], row["n_indexed"]) == tuple(ends[row["file_name"], end] for end in ("chat", "index"))
+        assert row["n_published"] == sum(row[f"n_{end}"] for end in ("missing", "rejected", "delivered", "indexed"))
