@@ -91,8 +91,8 @@ def kept_indexes(size: int, target: int) -> np.ndarray:
 def sample_points(size: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each output index of a resize, which two of the `kept_indexes` it blends and the weight of the second."""
     low, remainder = np.divmod(np.arange(target) * size, target)
-    first, second = np.searchsorted(kept_indexes(size, target), [low, np.minimum(low + 1, size - 1)])
-    return first, second, (remainder / target).astype(np.float32)
+    first = low if size <= 2 * target else 2 * np.arange(target)
+    return first, np.minimum(first + 1, size - 1), (remainder / target).astype(np.float32)
 
 
 def kept_pixels(pictures: pa.Array, target: tuple[int, int]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
