@@ -3,23 +3,28 @@
 import copy
 import itertools
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators import wire
+from shorelens.operators.joins import look_up
 from shorelens.operators.ordering import KeyedOrder
-from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, TRACKING
+from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, MESSAGE_ID, TRACKING
 from shorelens.sources.codec import AvroCodec
 from shorelens.sources.registry import SchemaRegistry
-from shorelens.storage.feed import MAX_BATCH_BYTES, Feed
+from shorelens.storage.feed import MAX_BATCH_BYTES, SHARES, Feed, FollowedTable
 from shorelens.storage.folders import Folder
 from shorelens.storage.tables import NOTE_FILE, BatchTable
 
 # Which kind of job published an event, and from which record.
 ORIGIN = "producer string, file_name string, row_no bigint"
+# A smaller slice of a batch would read about as much as a larger one, since Parquet skips whole row groups.
+MIN_SLICE_BYTES = 128 << 20
 
 
 class Topic(Protocol):
@@ -63,11 +68,26 @@ class TableTopic(BatchTable):
         self._first_partition = first_partition
         self._producer = "default"
         self.codec = codec
-
-    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> Feed:
-        messages = super().stream(max_batch_bytes)
+        # A batch never changes, so its borders are found once for all its slices.
+        self._borders = lru_cache(1)(self._find_borders)
+
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES, min_slice_bytes: int = MIN_SLICE_BYTES) -> Feed:
+        """All messages in order. A batch above both sizes, such as a producer's whole backlog, comes in slices."""
+        slice_bytes = max(max_batch_bytes, min_slice_bytes)
+        table = FollowedTable(self._folder.uri, max_batch_bytes, self.read_batches, slice_bytes, self.read_shares)
+        messages = Feed.following(self._spark, table)
         return messages.transform(self.codec.decode) if self.codec else messages
 
+    def read_shares(self, batch_id: int, shares: range) -> DataFrame:
+        """A slice of a batch, whose every partition is cut by offset into `SHARES` with equally many messages."""
+        stretches = []
+        for partition_no, filled in self._borders(batch_id):
+            first, end = (bisect_left(filled, (share,)) for share in (shares.start, shares.stop))
+            if first < end:
+                offsets = f"{filled[first].lowest} AND {filled[end - 1].highest}"
+                stretches.append(f"partition_no = {partition_no} AND log_offset BETWEEN {offsets}")
+        return self.read_batch(batch_id).where(" OR ".join(stretches) or "false")
+
     def for_producer(self, name: str) -> Self:
         own = copy.copy(self)
         own._producer = name
@@ -99,6 +119,19 @@ class TableTopic(BatchTable):
         if batch_id > (progress := self._progress())["batch_id"]:
             self._take_turn(self._encoded(rows), progress | {"batch_id": batch_id})
 
+    def _find_borders(self, batch_id: int) -> list[Row]:
+        """For each partition, the offsets of its shares that hold a message. Ranks decide, so gaps do not matter."""
+        in_partition = KeyedOrder(["partition_no"], ["log_offset"])
+        ids = in_partition.slice(self.read_batch(batch_id).select(*MESSAGE_ID).distinct())
+        return (
+            look_up(in_partition.numbered(ids, "place"), ids.groupBy("partition_no").count(), "partition_no")
+            .groupBy("partition_no", F.expr(f"(place - 1) * {SHARES} DIV count AS share"))
+            .agg(F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest"))
+            .groupBy("partition_no")
+            .agg(F.expr("sort_array(collect_list(struct(share, lowest, highest)))"))
+            .collect()
+        )
+
     def _encoded(self, rows: DataFrame) -> DataFrame:
         return self.codec.encode(rows) if self.codec else rows
 

@@ -3,12 +3,14 @@
 Spark's file stream would list a table's whole history at each trigger, and cut a backlog between any two files. Here
 an offset is a batch id instead. A trigger only asks whether the next batches exist, and admits whole ones up to a size,
 so the order of the table is kept. The stream carries just these ranges, and their rows are read by plain Parquet scans.
+A batch that is too large by itself is admitted a few of its `SHARES` at a time, if its table can cut it in order.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +22,30 @@ from shorelens.storage.files import folder_bytes
 MAX_BATCH_BYTES = 4 << 30
 # Many tiny batches cost more in listing than in bytes.
 MAX_BATCHES_AT_ONCE = 1000
+# Progress within a batch is stored in these units, so that a job may restart with another limit. Never change it.
+SHARES = 1024
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 class FollowedTable(NamedTuple):
-    """A folder of batches numbered from 0 without gaps. One that exceeds `max_batch_bytes` is admitted alone."""
+    """A folder of batches numbered from 0 without gaps.
+
+    One that exceeds `max_batch_bytes` is admitted alone, and one that exceeds `slice_bytes` through `read_shares`.
+    """
 
     uri: str
     max_batch_bytes: int
     read: Callable[[Iterable[int]], DataFrame]
+    slice_bytes: int | None = None
+    read_shares: Callable[[int, range], DataFrame] | None = None
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The rows between two positions, which count `SHARES` to a batch."""
+        batch_id, share = divmod(start, SHARES)
+        if share or end % SHARES:
+            return self.read_shares(batch_id, range(share, share + end - start))
+        return self.read(range(batch_id, end // SHARES))
 
 
 @dataclass(frozen=True)
@@ -63,7 +79,7 @@ class Feed:
         streams = [stream for stream, _ in self.streams]
         if self.tables:
             self.spark.dataSource.register(_BatchRanges)
-            limits = json.dumps([(table.uri, table.max_batch_bytes) for table, _ in self.tables])
+            limits = json.dumps([(table.uri, table.max_batch_bytes, table.slice_bytes) for table, _ in self.tables])
             streams.append(self.spark.readStream.load(format=_BatchRanges.name(), limits=limits))
         if len(streams) == 1:
             return streams[0]
@@ -71,14 +87,15 @@ class Feed:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        def share(number: int) -> DataFrame:
+        def part_of(number: int) -> DataFrame:
             is_alone = len(self.streams) + bool(self.tables) == 1
             return batch if is_alone else batch.dropna(subset=f"stream_{number}").select(f"stream_{number}.*")
 
-        parts = [(share(number), steps) for number, (_, steps) in enumerate(self.streams)]
+        parts = [(part_of(number), steps) for number, (_, steps) in enumerate(self.streams)]
         if self.tables:
-            ranges = {number: range(first, end) for number, first, end in share(len(self.streams)).collect()}
-            parts += [(table.read(ranges.get(number, ())), steps) for number, (table, steps) in enumerate(self.tables)]
+            ranges = {number: ends for number, *ends in part_of(len(self.streams)).collect()}
+            for number, (table, steps) in enumerate(self.tables):
+                parts.append((table.between(*ranges.get(number, (0, 0))), steps))
         return reduce(DataFrame.union, (reduce(DataFrame.transform, steps, rows) for rows, steps in parts))
 
 
@@ -95,23 +112,40 @@ class _BatchRanges(DataSource):
 
 
 class _RangeReader(SimpleDataSourceStreamReader):
-    """An offset holds, for each table, the first batch id that has not been admitted yet."""
+    """An offset holds, for each table, the first batch not yet admitted whole, and how many of its shares have been."""
 
-    def __init__(self, limits: list[tuple[str, int]]):
+    def __init__(self, limits: list[tuple[str, int, int | None]]):
         self._limits = limits
 
     def initialOffset(self) -> dict:
         return {"next": [0] * len(self._limits)}
 
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        end = {"next": [_admit(first, *limit) for first, limit in zip(start["next"], self._limits, strict=True)]}
+        before = _positions(start)
+        after = [_advance(position, *limit) for position, limit in zip(before, self._limits, strict=True)]
+        batch_ids, shares = zip(*(divmod(position, SHARES) for position in after))
+        end = start if after == before else {"next": list(batch_ids), "shares": list(shares)}
         return self.readBetweenOffsets(start, end), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        ranges = enumerate(zip(start["next"], end["next"]))
+        ranges = enumerate(zip(_positions(start), _positions(end)))
         return iter([(number, first, stop) for number, (first, stop) in ranges if first < stop])
 
 
+def _positions(offset: dict) -> list[int]:
+    shares = offset.get("shares") or repeat(0)
+    return [batch_id * SHARES + share for batch_id, share in zip(offset["next"], shares)]
+
+
+def _advance(position: int, uri: str, max_bytes: int, slice_bytes: int | None) -> int:
+    """The position after the next slice of one batch, or else after the next range of whole ones."""
+    batch_id, share = divmod(position, SHARES)
+    size = slice_bytes and folder_bytes(f"{uri}/batch_id={batch_id}")
+    if share or size and size > slice_bytes:
+        return position + min(max(SHARES * slice_bytes // size, 1), SHARES - share)
+    return _admit(batch_id, uri, max_bytes) * SHARES
+
+
 def _admit(first: int, uri: str, max_bytes: int) -> int:
     """Where a range of batches that starts at `first` ends."""
     spent = 0

@@ -93,6 +93,39 @@ def test_a_backlog_is_read_in_order_in_bounded_ranges_and_a_crash_repeats_one(sp
     assert taken == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3]), (2, [4]), (3, [5])]
 
 
+def test_shares_are_even_despite_gaps_and_a_hot_partition_and_keep_redeliveries_together(spark, topic):
+    place = "least(id % 6, 2) AS partition_no", "id * id * id + if(id > 2000, 1L << 40, 0) AS log_offset"
+    messages = spark.range(3000).selectExpr("id", "'c' AS message_key", *place, "NULL AS appended_at")
+    topic.append(messages.union(messages.where("id % 7 = 0")), 0)
+    quarters = [range(start, start + feed.SHARES // 4) for start in range(0, feed.SHARES, feed.SHARES // 4)]
+    for number, shares in enumerate(quarters):
+        wanted = {own: 1 + (own % 7 == 0) for own in range(750 * number, 750 * number + 750)}
+        assert Counter(row.id for row in topic.read_shares(0, shares).collect()) == wanted
+
+
+def test_a_huge_batch_comes_in_ordered_slices_across_a_crash_and_a_new_limit(spark, topic, tmp_path):
+    class NotingJob(StreamJob):
+        def process(self, batch, batch_id: int) -> None:
+            taken.append(batch.orderBy(*MESSAGE_ID).select("message_key", "id").collect())
+            if len(taken) == 2:
+                raise OSError("power cut")
+
+    def run(n_slices: int) -> None:
+        limit = folder_bytes(f"{tmp_path}/topic/batch_id=0") // n_slices + 1
+        NotingJob(topic.stream(limit, min_slice_bytes=1), f"{tmp_path}/job").run()
+
+    taken = []
+    topic.publish(spark.range(5120).selectExpr("id", "string(least(id % 8, 4)) AS message_key"), ["id"], 0)
+    topic.publish(records(spark, 512), ["id"], 1)
+    with pytest.raises(Exception, match="power cut"):
+        run(n_slices=8)
+    run(n_slices=2)
+    assert taken.pop(1) == taken[1] and list(map(len, taken)) == [640, 640, 2560, 1280, 10]
+    arrived = [row for rows in taken for row in rows]
+    assert sorted(arrived, key=lambda row: row.message_key) == sorted(arrived)
+    assert sorted(row.id for row in arrived) == list(range(5130))
+
+
 def test_batch_500_makes_as_many_file_system_calls_as_batch_5(spark, tmp_path, monkeypatch):
     def calls_of_batch(batch_id: int) -> Counter:
         home = tmp_path / str(batch_id)
