@@ -39,7 +39,7 @@ from shorelens.sources.kafka import KafkaTopics
 from shorelens.sources.registry import RegistryTable, SchemaRegistry
 from shorelens.sources.spool import SpoolFolders
 from shorelens.sources.topics import TableTopics, Topic
-from shorelens.storage.feed import Feed
+from shorelens.storage import feed
 from shorelens.storage.folders import Folder
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
 from shorelens.streaming.correction_delivery import CorrectionDeliveryJob
@@ -49,6 +49,7 @@ from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, Ima
 from shorelens.streaming.indexing import SearchIndexJob
 from shorelens.streaming.ingest import SpoolIngestJob, own_topic, quarantined_uploads
 from shorelens.streaming.job import StreamJob
+from shorelens.streaming.live_corrections import LiveCorrectionJob, StageFolders
 from shorelens.streaming.photos import PhotoImportJob, PhotoIngestJob
 from shorelens.streaming.statistics import DetectionMonitorJob, HourlyStatisticsJob
 from shorelens.streaming.system import CoastWatch
@@ -136,8 +137,13 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
     catalog, photos, chat = _catalog(spark, options), _photos(spark, options), _chat(spark, options, MailboxTransport)
-    job = CorrectionDeliveryJob(catalog.stream("image_reviews"), photos, *chat, options.state, _search_service(options))
-    _run(job.load(keep_existing(classified_events(catalog), catalog.table("image_files"))), options)
+    reviews, settings = catalog.stream("image_reviews"), (options.state, _search_service(options), options.watch_list)
+    if options.stages or options.system:
+        stages = StageFolders(*options.stages) if options.stages else StageFolders.under(options.system)
+        _run(LiveCorrectionJob(reviews, stages, photos, *chat, *settings), options)
+    else:
+        stored = keep_existing(classified_events(catalog), catalog.table("image_files"))
+        _run(CorrectionDeliveryJob(reviews, photos, *chat, *settings).load(stored), options)
 
 
 def _register_schema(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -236,10 +242,11 @@ def _output_topics(spark: SparkSession, options: argparse.Namespace) -> dict[str
 
 def _stream(
     spark: SparkSession, options: argparse.Namespace, table: str, batch_bytes: int | None = None
-) -> DataFrame | Feed:
+) -> DataFrame | feed.Feed:
     """The live topic that the options name in place of a stored table, or else that table."""
     if table in TOPIC_OF_TABLE and (topics := _topics(spark, options)):
-        return getattr(topics, TOPIC_OF_TABLE[table]).stream()
+        topic = getattr(topics, TOPIC_OF_TABLE[table])
+        return topic.stream() if options.kafka else topic.stream(options.batch_mib << 20)
     return _catalog(spark, options).stream(table, batch_bytes)
 
 
@@ -292,6 +299,8 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--framed", action="store_true", help="the output topic tables hold Avro values, as on Kafka")
     topics.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of the stored tables")
     topics.add_argument("--topic-folder", help="use topic tables in this folder instead of the stored tables")
+    summary = "how much of a topic table's backlog to take at a time"
+    topics.add_argument("--batch-mib", type=int, default=feed.MAX_BATCH_BYTES >> 20, help=summary)
     topics.add_argument("--topics", nargs=3, default=KafkaTopics._fields, metavar=("EVENTS", "ALERTS", "TRACKING"))
     detector.add_argument("--model", default="current", help="name of a model in the table classifier_models")
     detector.add_argument("--models", help="look for that name in this Parquet table instead, as `train` writes it")
@@ -340,7 +349,12 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--state", required=True, help="folder for the record of what has been replayed")
     replay.add_argument("--ingest", required=True, help="state folder of the ingest job, whose topic is the default")
     replay.add_argument("--detection", help="state folder of the detector, to try its unreadable messages again too")
-    command("correct", _correct, "deliver reviewers' corrections", data, streaming, photos, chat, search)
+    correct = command("correct", _correct, "deliver reviewers' corrections", data, streaming, photos, chat, search)
+    correct.add_argument("--watch-list", nargs="+", default=DEFAULT_WATCH_LIST, help="labels that raise an alert")
+    live = correct.add_mutually_exclusive_group()
+    live.add_argument("--system", help="correct the events of the `watch` run with this state folder, not stored ones")
+    summary = "the same for three jobs that are joined by topic tables"
+    live.add_argument("--stages", nargs=3, metavar=("DETECT", "DELIVER", "INDEX"), help=summary)
     register = command("register-schema", _register_schema, "add a schema version, which running jobs pick up")
     register.add_argument("subject")
     register.add_argument("file", nargs="?", help="an Avro record schema as JSON")

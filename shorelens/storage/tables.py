@@ -146,6 +146,10 @@ class BatchTable(_BatchFolders):
         """All batches, present and future, in order. A job takes as many whole ones at a time as fit the size."""
         return Feed.following(self._spark, FollowedTable(self._folder.uri, max_batch_bytes, self.read_batches))
 
+    def stream_after(self, other: "BatchTable") -> Feed:
+        """All batches in order, each as soon as the `other` table, which is written later, has one of the same id."""
+        return Feed.following(self._spark, FollowedTable(other._folder.uri, MAX_BATCH_BYTES, self.read_batches))
+
 
 class UpsertTable(BatchTable):
     """A batch table in which a row replaces those with the same key and a lower `version`, by default its batch id.

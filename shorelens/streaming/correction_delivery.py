@@ -74,13 +74,10 @@ class CorrectionDeliveryJob(ReviewJob):
         Events that carry their message's partition and offset keep the ids under which delivery and indexing sent them.
         Others are named by `event_id`, and the service, which cannot know them yet, gets their documents now.
         """
-        is_live = set(MESSAGE_ID) <= set(classified.columns)
-        name = F.concat_ws("+", *MESSAGE_ID) if is_live else F.concat(F.lit("event-"), "event_id")
-        named = classified.withColumns({"alert_name": name, "doc_id": F.concat_ws("+", F.lit(INDEX_NAME), name)})
-        tracked = self._store(named).where(~is_suspicious("predicted_label", self._watch_list))
+        tracked = self._store(with_names(classified)).where(~is_suspicious("predicted_label", self._watch_list))
         first = ("predicted_label AS new_label", "NULL AS review_id", "'insert' AS index_action", "-1 AS log_offset")
         self._index.append(_index_requests(tracked.selectExpr("*", *first)), 0)
-        if self._service and not is_live:
+        if self._service and not _are_live(classified):
             self.rejects.append(self._tell_service(self._index.read_batch(0)), 0)
         return self
 
@@ -106,6 +103,12 @@ class CorrectionDeliveryJob(ReviewJob):
         return look_up(self.log.read(), indexed, "event_id", how="left")
 
     def _decide(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        changed = self._changes(batch, batch_id).where("old_label <> new_label")
+        is_alert, was_alert = (is_suspicious(label, self._watch_list) for label in ("new_label", "old_label"))
+        action = F.when(is_alert, "delete").when(was_alert, "insert").otherwise("update")
+        return key_by_camera(changed.withColumn("index_action", action))
+
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Reviews are compared with each other first, so only those that change a label are multiplied by events."""
         reviews = batch.withColumnRenamed("path", "source_file")
         applied = self._truths.read(before=batch_id, among=reviews.select("source_file"))
@@ -117,12 +120,9 @@ class CorrectionDeliveryJob(ReviewJob):
             .withColumn("previous", F.coalesce("previous", "truth.true_label"))
             .where("previous IS DISTINCT FROM true_label")
         )
-        changed = look_up(self._events.read(among=reviews.select("source_file")), turns, "source_file").selectExpr(
+        return look_up(self._events.read(among=reviews.select("source_file")), turns, "source_file").selectExpr(
             "*", "coalesce(previous, predicted_label) AS old_label", "true_label AS new_label"
         )
-        is_alert, was_alert = (is_suspicious(label, self._watch_list) for label in ("new_label", "old_label"))
-        action = F.when(is_alert, "delete").when(was_alert, "insert").otherwise("update")
-        return key_by_camera(changed.where("old_label <> new_label").withColumn("index_action", action))
 
     def _tell_chat(self, due: DataFrame, batch_id: int) -> DataFrame:
         told = due.where("index_action <> 'update'").selectExpr("*", f"{_REQUEST_ID} AS request_id")
@@ -160,6 +160,16 @@ class CorrectionDeliveryJob(ReviewJob):
         return refused.selectExpr("'index' AS destination", "doc_id AS id", "reason")
 
 
+def with_names(events: DataFrame) -> DataFrame:
+    """Add the `alert_name` and the `doc_id` under which the chat and the index know each event."""
+    name = F.concat_ws("+", *MESSAGE_ID) if _are_live(events) else F.concat(F.lit("event-"), "event_id")
+    return events.withColumns({"alert_name": name, "doc_id": F.concat_ws("+", F.lit(INDEX_NAME), name)})
+
+
+def _are_live(events: DataFrame) -> bool:
+    return set(MESSAGE_ID) <= set(events.columns)
+
+
 def _index_requests(corrections: DataFrame) -> DataFrame:
     documents = with_typed_fields(with_tracking_record(corrections.withColumn("label", F.col("new_label"))))
     return documents.withColumnRenamed("log_offset", "version")

@@ -12,6 +12,7 @@ from shorelens.operators.messages import alert_caption, key_by_camera, with_trac
 from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
 from shorelens.session import cached, in_parallel
 from shorelens.sources.images import ImageStore
+from shorelens.storage.feed import Feed
 from shorelens.storage.lookup import BucketedTable
 from shorelens.storage.tables import KeyedTable
 from shorelens.streaming.job import StreamJob
@@ -31,12 +32,15 @@ class ReviewJob(StreamJob):
     event_columns = _PREDICTED
 
     def __init__(self, reviews: DataFrame, images: ImageStore, folder: str, watch_list: Sequence[str]):
-        super().__init__(reviews.dropna(subset="true_label"), folder)
+        super().__init__(self._inputs(reviews.dropna(subset="true_label")), folder)
         self._images = images
         self._watch_list = watch_list
         self._events = BucketedTable(self.spark, f"{folder}/events", self.event_columns, {"predicted_label": "newest"})
         self._truths = BucketedTable(self.spark, f"{folder}/truths", _TRUTH, {"truth": "max"})
 
+    def _inputs(self, reviews: DataFrame) -> Feed:
+        return Feed.of(reviews)
+
     def _store(self, classified: DataFrame) -> DataFrame:
         self._events.add(classified.withColumnRenamed("label", "predicted_label"), 0)
         return self._events.read()

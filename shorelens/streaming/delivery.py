@@ -28,6 +28,11 @@ _DESCRIPTION = (*MESSAGE_ID, "message_key", "photo_message.caption", "photo_mess
 _IN_PARTITION = KeyedOrder(["partition_no"], ["log_offset"])
 
 
+def delivery_log(spark: SparkSession, folder: str) -> BatchTable:
+    """The log of the delivery job in `folder`. A message appears there after it has been sent or rejected."""
+    return BatchTable(spark, f"{folder}/log", DELIVERY)
+
+
 class WaveSender:
     """Sends a batch's chat requests at least once, each camera's in offset order.
 
@@ -89,7 +94,7 @@ class AlertDeliveryJob(OutputConsumer):
         super().__init__(alerts, folder)
         self._sender = WaveSender(self.spark, chat, transport, f"{folder}/receipts", wave_size)
         self._ledger = OffsetLedger(self.spark, f"{folder}/ledger")
-        self.log = BatchTable(self.spark, f"{folder}/log", DELIVERY)
+        self.log = delivery_log(self.spark, folder)
         self.quarantine = BatchTable(self.spark, f"{folder}/quarantine", f"{ENVELOPE}, reason string, {ALERT}")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:

@@ -18,7 +18,7 @@ from shorelens.storage.tables import BatchTable
 from shorelens.streaming.job import StreamJob
 from shorelens.streaming.ledger import OffsetLedger
 
-LOG_ENTRY = "stage string, source_file string, location string, label string, probability float, outcome string"
+LOG_ENTRY = f"stage string, {EVENT}, label string, probability float, outcome string"
 
 
 class DetectionOutputs:
@@ -26,7 +26,7 @@ class DetectionOutputs:
 
     `carried` declares the columns that identify an event and go with it to every output, its key among them. Each event
     ends in one of `alerts`, `tracking`, `rejects` and, if its photo does not exist, `dropped`. A message that gives no
-    event ends in `unreadable`, with its bytes. `log` has each file about to be scored, and then its best match.
+    event ends in `unreadable`, with its bytes. `log` has each event about to be scored, and then its best match.
     """
 
     def __init__(

@@ -1,6 +1,6 @@
 """From the tracking topic to the search index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shorelens.operators.messages import distinct_messages
 from shorelens.schemas import TRACKING_FIELDS
@@ -13,7 +13,20 @@ from shorelens.streaming.consumer import OutputConsumer
 QUALITY = "n_documents bigint, n_invalid_time bigint, n_invalid_position bigint"
 
 
-class SearchIndexJob(OutputConsumer):
+class IndexOutputs:
+    """The tables of the indexing job in `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.index = UpsertTable(spark, f"{folder}/index", DOCUMENT, key="doc_id")
+        self.quality = BatchTable(spark, f"{folder}/quality", QUALITY)
+        self.rejects = BatchTable(spark, f"{folder}/rejects", "doc_id string, reason string")
+
+    def finished(self) -> Feed:
+        """Each batch's documents once the service has answered for all of them, which is when its rejects are known."""
+        return self.index.stream_after(self.rejects)
+
+
+class SearchIndexJob(OutputConsumer, IndexOutputs):
     """Upserts one typed document per tracking message into the table `index`, and into `service` if one is given.
 
     A document's id is its message's place in the topic, so replaying any part of the topic changes nothing. No
@@ -25,12 +38,10 @@ class SearchIndexJob(OutputConsumer):
     def __init__(
         self, records: DataFrame | Feed, folder: str, name: str = INDEX_NAME, service: SearchService | None = None
     ):
-        super().__init__(records, folder)
+        OutputConsumer.__init__(self, records, folder)
+        IndexOutputs.__init__(self, self.spark, folder)
         self._name = name
         self._service = service
-        self.index = UpsertTable(self.spark, f"{folder}/index", DOCUMENT, key="doc_id")
-        self.quality = BatchTable(self.spark, f"{folder}/quality", QUALITY)
-        self.rejects = BatchTable(self.spark, f"{folder}/rejects", "doc_id string, reason string")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         self.index.append(typed_documents(distinct_messages(records, *TRACKING_FIELDS), self._name), batch_id)
