@@ -5,6 +5,7 @@ split by `backtracking` once per worker, and nothing is shuffled.
 """
 
 import os
+import re
 from array import array
 from functools import partial
 from pathlib import Path
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from shorelens.llm.backtracking import Backtracker
-from shorelens.llm.batches import PerWorker, as_bytes, borders_of, cut_bytes, flat_bytes, map_texts, struct_of
+from shorelens.llm.batches import (
+    PerWorker,
+    as_bytes,
+    borders_of,
+    cut_bytes,
+    expand_ranges,
+    flat_bytes,
+    map_texts,
+    struct_of,
+)
 from shorelens.llm.memo import Memo
 
 # The memory in which one worker remembers encoded stretches, enough for about two million.
@@ -35,14 +45,18 @@ class PieceCodec:
     def __init__(self, definition: bytes):
         model, kinds = _parse(definition), model_format.ModelProto.SentencePiece
         self._adds_space = model.normalizer_spec.add_dummy_prefix
+        self._trims_spaces = model.normalizer_spec.remove_extra_whitespaces
+        self._unknown_id = [entry.type for entry in model.pieces].index(kinds.UNKNOWN)
         self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
-        scores, surfaces = {}, []
+        scores, surfaces, spelled_out = {}, [], (kinds.NORMAL, kinds.USER_DEFINED)
         for number, entry in enumerate(model.pieces):
-            if entry.type == kinds.NORMAL:
+            if entry.type in spelled_out:
                 piece = entry.piece.replace(_SPACE_MARK, " ")
-                self._ids[piece], scores[piece] = number, entry.score
+                self._ids[piece] = number
                 surfaces.append(piece.encode())
+                if entry.type == kinds.NORMAL:
+                    scores[piece] = entry.score
             elif entry.type == kinds.BYTE:
                 surfaces.append(bytes.fromhex(entry.piece[3:-1]))
                 self._byte_ids[surfaces[-1][0]] = number
@@ -50,20 +64,25 @@ class PieceCodec:
                 surfaces.append(model.trainer_spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
 
         self._backtracker = Backtracker(scores)
+        # User-defined pieces, such as the markers of a chat, are taken whole, the longest first, and never merged.
+        reserved = sorted(self._ids.keys() - scores.keys(), key=len, reverse=True)
+        self._reserved = re.compile(f"({'|'.join(map(re.escape, reserved))})") if reserved else None
         self._memo = Memo(self._encode_anew, MEMO_BYTES)
-        self._may_cut = _cuts_between_bytes([piece.encode() for piece in scores])
+        self._may_cut = _cuts_between_bytes([piece.encode() for piece in self._ids])
         self._is_silent = np.array([not surface for surface in surfaces])
         self._continues = np.array([b"\x80" <= surface < b"\xc0" for surface in surfaces])
+        opening_space = b" " if self._adds_space or self._trims_spaces else b""
         # What each id stands for, then the same at the start of a text, and last a byte that is never valid.
         openings = [
-            surface.removeprefix(b" ") if self._adds_space and entry.type == kinds.NORMAL else surface
+            surface.removeprefix(opening_space) if entry.type in spelled_out else surface
             for surface, entry in zip(surfaces, model.pieces)
         ]
+        self._starts_text = np.array(list(map(bool, openings if self._trims_spaces else surfaces)))
         self._surfaces = pa.array([*surfaces, *openings, b"\xff"], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each of some binary `texts`."""
-        content, borders = flat_bytes(pc.replace_substring(_as_text(texts), _SPACE_MARK, " "))
+        content, borders = flat_bytes(self._normalized(_as_text(texts)))
         if self._adds_space:
             has_text = np.diff(borders) > 0
             content, borders = np.insert(content, borders[:-1][has_text], ord(" ")), borders + borders_of(has_text)
@@ -75,7 +94,10 @@ class PieceCodec:
         stretches = cut_bytes(content, cuts).dictionary_encode()
         id_bytes, ends = flat_bytes(self._memo(stretches.dictionary).take(stretches.indices))
         ids = id_bytes.view(np.int32)
-        return pa.ListArray.from_arrays(np.int32(ends[np.searchsorted(cuts, borders)] // ids.itemsize), ids)
+        borders = ends[np.searchsorted(cuts, borders)] // ids.itemsize
+        if not self._byte_ids:
+            ids, borders = _without_repeats(ids, borders, self._unknown_id)
+        return pa.ListArray.from_arrays(np.int32(borders), ids)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids. A null list counts as empty."""
@@ -85,22 +107,37 @@ class PieceCodec:
         borders = borders_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
         rows, is_silent = ids.astype(np.int32), self._is_silent[ids]
-        visible = np.append(np.flatnonzero(~is_silent), len(ids))
-        firsts = visible[np.searchsorted(visible, borders[:-1])]
-        rows[firsts[firsts < borders[1:]]] += size
+        starters = np.append(np.flatnonzero(self._starts_text[ids]), len(ids))
+        opening_ends = np.minimum(starters[np.searchsorted(starters, borders[:-1])] + 1, borders[1:])
+        rows[expand_ranges(borders[:-1], opening_ends - borders[:-1])[1]] += size
         # A control id leaves no trace, except that the bytes on its two sides form no character together.
         rows[1:][is_silent[:-1] & self._continues[ids[1:]]] = 2 * size
         content, ends = flat_bytes(self._surfaces.take(rows))
         return _as_text(cut_bytes(content, ends[borders]))
 
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if not self._trims_spaces:
+            return pc.replace_substring(texts, _SPACE_MARK, " ")
+        # A space mark in the text itself counts as an extra space only at the very end.
+        single_spaced = pc.replace_substring_regex(pc.ascii_ltrim(texts, " "), "  +", " ")
+        return pc.ascii_rtrim(pc.replace_substring(single_spaced, _SPACE_MARK, " "), " ")
+
+    def _split(self, text: str) -> list[str]:
+        if self._reserved is None:
+            return self._backtracker.split(text)
+        parts = enumerate(self._reserved.split(text))
+        return [piece for place, part in parts for piece in ([part] if place % 2 else self._backtracker.split(part))]
+
     def _encode_anew(self, stretches: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]
         for stretch in as_bytes(stretches):
-            for piece in self._backtracker.split(stretch.decode()):
+            for piece in self._split(stretch.decode()):
                 if piece in self._ids:
                     ids.append(self._ids[piece])
-                else:
+                elif self._byte_ids:
                     ids.extend(self._byte_ids[byte] for byte in piece.replace(" ", _SPACE_MARK).encode())
+                else:
+                    ids.append(self._unknown_id)
             ends.append(len(ids))
         return cut_bytes(np.array(ids, np.int32), ids.itemsize * np.array(ends))
 
@@ -109,7 +146,8 @@ def load_piece_model(spark: SparkSession, file: str, folder: str | None = None)
     """The codec of a model `file`, which executors need not be able to read.
 
     A relative name is looked for in `folder`, by default the one that the variable TOKENIZER_DIR names. The model must
-    be of the usual kind for language models: BPE with byte fallback, which keeps the text as it is. Others are refused.
+    be of type BPE and rewrite no characters; others are refused. It may have user-defined pieces and remove extra
+    spaces. Without byte fallback, each run of characters that it lacks becomes one unknown id.
     """
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_bytes()
     _parse(definition)
@@ -151,11 +189,10 @@ def _parse(definition: bytes):
     trainer, normalizer, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
     traits = {
         "is not of type BPE": trainer.model_type != trainer.BPE,
-        "has no byte fallback": not trainer.byte_fallback,
         "rewrites characters": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
-        "drops or does not mark spaces": normalizer.remove_extra_whitespaces or not normalizer.escape_whitespaces,
+        "does not mark spaces": not normalizer.escape_whitespaces or any(" " in one.piece for one in model.pieces),
         "puts spaces after words": trainer.treat_whitespace_as_suffix,
-        "has user-defined or unused pieces": {one.type for one in model.pieces} & {kinds.USER_DEFINED, kinds.UNUSED},
+        "has unused pieces": any(one.type == kinds.UNUSED for one in model.pieces),
     }
     if found := [trait for trait, is_present in traits.items() if is_present]:
         raise ValueError(f"This SentencePiece model is not supported: it {' and '.join(found)}")
@@ -172,6 +209,14 @@ def _cuts_between_bytes(pieces: list[bytes]) -> np.ndarray:
     return may_cut.ravel()
 
 
+def _without_repeats(ids: np.ndarray, borders: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same lists of ids and their borders, with each run of `number` cut to one."""
+    is_repeat = np.zeros(len(ids) + 1, bool)
+    is_repeat[1:-1] = (ids[1:] == number) & (ids[:-1] == number)
+    is_repeat[borders] = False
+    return ids[~is_repeat[:-1]], borders - np.cumsum(is_repeat)[borders]
+
+
 def _as_text(values: pa.Array) -> pa.Array:
     try:
         return values.cast(pa.string())

@@ -17,16 +17,37 @@ from shorelens.llm.sentence_pieces import PieceCodec, decode_documents, encode_d
 from tests.llm.corpus import ODD_TEXTS, documents, texts_of
 from tests.support.rows import assert_same_rows
 
+MARKERS = ["<turn>", "<turn>user", "</turn>", "[x]▁", "▁▁\t", "\n\n", "(.*)"]
+VARIANTS = [
+    "as published",
+    "no leading space",
+    "trimmed",
+    "markers",
+    "no bytes",
+    "no leading space, trimmed, markers, no bytes",
+]
+
 
 @pytest.fixture(scope="module")
 def definition() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL).read_bytes()
 
 
-@pytest.fixture(scope="module", params=[True, False], ids=["leading space", "no leading space"])
+@pytest.fixture(scope="module", params=VARIANTS)
 def codec_and_library(definition, request) -> tuple[PieceCodec, SentencePieceProcessor]:
-    model = ModelProto.FromString(definition)
-    model.normalizer_spec.add_dummy_prefix = request.param
+    model, kinds = ModelProto.FromString(definition), ModelProto.SentencePiece
+    model.normalizer_spec.add_dummy_prefix = "no leading space" not in request.param
+    model.normalizer_spec.remove_extra_whitespaces = "trimmed" in request.param
+    if "markers" in request.param:
+        for entry in model.pieces:
+            if entry.piece in ("ing", "▁the", "="):
+                entry.type = kinds.USER_DEFINED
+        for marker in MARKERS:
+            model.pieces.add(piece=marker, type=kinds.USER_DEFINED)
+    if "no bytes" in request.param:
+        model.trainer_spec.byte_fallback = False
+        first_byte = [entry.type for entry in model.pieces].index(kinds.BYTE)
+        del model.pieces[first_byte : first_byte + 256]
     return PieceCodec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
@@ -63,19 +84,29 @@ def test_any_bytes_encode_as_in_the_library(codec_and_library):
     draw, pieces = random.Random(0), [library.id_to_piece(number).encode() for number in range(len(library))]
     odd = [b" ", b" " * 17, b"\n", b"\0", b"=" * 9, b"\xff", b"\xe2\x96", b"\xed\xa0\x80", "\U0001f6a4".encode()]
     texts = [b"".join(draw.choice(draw.choice([pieces, pieces, odd])) for _ in range(at % 9)) for at in range(20_000)]
+    marked = [*odd, *(part.encode() for part in (*MARKERS, "<tu", "rn>", "[x]", "▁", "\t", "thing"))]
+    texts += [b"".join(draw.choices(marked, k=at % 7)) for at in range(10_000)]
     texts += [*pieces, *(b"a" + b" " * size + b"b" for size in range(100)), b" " * 3001, b"-" * 3001, b"ab" * 20_000]
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
 
 def test_any_ids_decode_as_in_the_library(codec_and_library):
     codec, library = codec_and_library
-    names = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁a", "b", "é"]
+    names = ["<unk>", "<s>", "</s>", "▁", "▁▁", "▁a", "b", "é", "▁the", *MARKERS[2:5]]
     names += [f"<0x{byte:02X}>" for byte in (0, 0x20, 0x41, 0x81, 0x96, 0xA9, 0xC3, 0xE2, 0xED, 0xF0, 0xFF)]
     draw, numbers = random.Random(0), [library.piece_to_id(name) for name in names]
     lists = [draw.choices(numbers, k=at % 7) for at in range(30_000)] + [[number] for number in range(len(library))]
     assert codec.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
-    with pytest.raises(ValueError, match="from 0 to 31999"):
-        codec.decode(pa.array([[32_000]]))
+    with pytest.raises(ValueError, match=f"from 0 to {len(library) - 1}"):
+        codec.decode(pa.array([[len(library)]]))
+
+
+@pytest.mark.parametrize("texts", [[b""], [b"", b""], [b" "], [b"a"]])
+def test_a_batch_of_hardly_any_text_goes_there_and_back(codec_and_library, texts):
+    codec, library = codec_and_library
+    encoded = codec.encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode(text) for text in texts]
+    assert codec.decode(encoded).to_pylist() == [library.decode(ids) for ids in encoded.to_pylist()]
 
 
 def test_stored_ids_decode_to_their_texts(spark):
