@@ -152,3 +152,18 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
         .withColumn("ids_crc32", F.crc32("ids"))
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "size_class", "ids")
     )
+
+
+def padded_sequences(pieces: DataFrame, packing: HarmonicPacking = HarmonicPacking()) -> DataFrame:
+    """The sequences that a table of `pieces_of` came from, each with `n_tokens` and with its `ids` padded again.
+
+    The capacity bounds every group. Other columns are ignored, and no pieces give no sequences.
+    """
+    pad, n_tokens = np.array(packing.pad_id, TOKEN_ID).tobytes(), F.col("n_tokens")
+    joined = "reduce(sort_array(collect_list(struct(offset, ids))), X'', (before, piece) -> concat(before, piece.ids))"
+    size = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(packing.capacity) * TOKEN_ID.itemsize
+    return (
+        pieces.groupBy("sequence_id", "size_class")
+        .agg(F.sum("length").alias("n_tokens"), F.expr(joined).alias("ids"))
+        .withColumn("ids", F.rpad("ids", size.cast("int"), F.lit(pad)))
+    )
