@@ -4,7 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the `doc
 the last return the columns that they were given, whatever those are called, and an empty table stays empty. Texts of
 any length are read whole. Repeated rows are treated alike and each by itself, except in the stage that removes copies.
 
-As a script, this writes every stage below `--output`, and a second start goes on after the last finished stage.
+As a script, this writes every stage below `--output`, and then the padded `sequences` that a trainer reads. A second
+start goes on after the last finished table.
 """
 
 import argparse
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shorelens.llm.decontamination import drop_leaks
 from shorelens.llm.near_duplicates import SimHash, drop_near_duplicates
-from shorelens.llm.packing import HarmonicPacking, pack, pieces_of
+from shorelens.llm.packing import HarmonicPacking, pack, padded_sequences, pieces_of
 from shorelens.llm.quality import drop_low_quality, language_references
 from shorelens.llm.queries import BYTE_VOCABULARY, read_table
 from shorelens.llm.secret_scan import labelled_samples, mask_secrets, train_randomness_model
@@ -22,6 +23,8 @@ from shorelens.llm.stages import run_stages
 from shorelens.llm.tokenizer import load_encoder
 from shorelens.session import build_session, work_folder
 
+PACKING = HarmonicPacking(capacity=1024)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive, or unlike their language or, lacking one, the whole corpus."""
@@ -46,7 +49,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows, with their ids and their places in sequences. A null or empty text is one end id."""
-    return pieces_of(pack(docs, load_encoder(spark, BYTE_VOCABULARY, end_id=0), HarmonicPacking(capacity=1024)))
+    return pieces_of(pack(docs, load_encoder(spark, BYTE_VOCABULARY, end_id=0), PACKING))
+
+
+def join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    """One row for each training sequence, with its ids and padding."""
+    return padded_sequences(pieces, PACKING)
 
 
 STAGES = [
@@ -68,7 +76,8 @@ def main() -> None:
     parser.add_argument("--data", required=True, help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="a shared folder that gets one table for each stage")
     options = parser.parse_args()
-    for name, table in run_stages(build_session(), STAGES, options.data, options.output).items():
+    steps = [*STAGES, ("sequences", join_pieces)]
+    for name, table in run_stages(build_session(), steps, options.data, options.output).items():
         print(f"{name}: {table.count()} rows")
 
 
