@@ -5,6 +5,8 @@ import pytest
 
 import corpus_pipeline
 from shorelens.llm import queries
+from shorelens.llm.packing import HarmonicPacking, pack, padded_sequences, pieces_of
+from shorelens.llm.tokenizer import load_encoder
 from shorelens.session import saved
 from tests.llm.corpus import CLASHING, ITEM, documents, odd_documents, plain_ids, prose, write_corpus
 from tests.support.rows import assert_same_rows, rows_of
@@ -66,6 +68,15 @@ def test_packing_keeps_every_id_of_every_odd_row(spark, odd_dir):
     assert packed == Counter((doc_id, number) for doc_id, numbers in ids for number in numbers)
 
 
+@pytest.mark.parametrize("packing", [corpus_pipeline.PACKING, HarmonicPacking(capacity=12, classes=3, pad_id=258)])
+def test_pieces_in_any_order_join_into_the_padded_sequences_that_they_came_from(spark, odd_dir, packing):
+    encoder = load_encoder(spark, queries.BYTE_VOCABULARY, end_id=0)
+    sequences = saved(pack(queries.read_table(spark, odd_dir, "documents"), encoder, packing))
+    pieces = pieces_of(sequences).repartition(3, "ids_crc32")
+    assert_same_rows(padded_sequences(pieces, packing), rows_of(sequences.drop("pieces")))
+    assert padded_sequences(pieces.where("false"), packing).isEmpty()
+
+
 def test_a_table_of_only_ids_and_texts_passes_with_just_those_columns(spark, odd_dir):
     docs = documents(spark, [prose(seed, 200) for seed in range(5)]).select("doc_id", "text")
     for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.hide_secrets):
