@@ -4,13 +4,15 @@ By the triangle inequality, a point and an entry lie at least as far apart as th
 Entries are evaluated in the order of that bound, until it exceeds the best distance found.
 """
 
+from itertools import accumulate, chain, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 
-# Entries that are evaluated between two looks at the bound, and points whose bounds fit the processor's cache.
-_ENTRIES_PER_STEP = 8
-_POINTS_PER_STEP = 1024
+# Entries that are evaluated between two looks at the bound. The first few settle most points that pivots can help.
+_FIRST_STEPS, _LATER_STEPS = (8, 8, 8, 8), 32
+# Points whose bounds fit the processor's cache.
+_POINTS_PER_STEP = 512
 
 
 class Nearest(NamedTuple):
@@ -40,14 +42,20 @@ def pivot_distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def nearest_entries(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, pivots: np.ndarray) -> Nearest:
     """Search `entries` for integer `points`, whose `pivot_distances` are `to_pivots`. Ties go to the lower index."""
-    from_pivots = np.ascontiguousarray(pivot_distances(entries, pivots).T)
+    from_pivots = pivot_distances(entries, pivots).T
+    # The narrowest types that hold every result are several times faster, and just as exact.
+    for_gaps = _integers_up_to(max(to_pivots.max(), from_pivots.max()))
+    for_errors = _integers_up_to(4 * int(max(_squared_lengths(points).max(), _squared_lengths(entries).max())) + 1)
+    to_pivots, from_pivots = (np.ascontiguousarray(distances, for_gaps) for distances in (to_pivots, from_pivots))
+    points, entries = points.astype(for_errors), entries.astype(for_errors)
+
     steps = [slice(start, start + _POINTS_PER_STEP) for start in range(0, len(points), _POINTS_PER_STEP)]
-    found = [_search(points[step], entries, _lower_bounds(to_pivots[step], from_pivots)) for step in steps]
-    return Nearest(*map(np.concatenate, zip(*found)))
+    found = [_search(points[step], entries, *_ranked(_lower_bounds(to_pivots[step], from_pivots))) for step in steps]
+    return Nearest(*(np.concatenate(column, dtype=np.int64) for column in zip(*found)))
 
 
 def _lower_bounds(to_pivots: np.ndarray, from_pivots: np.ndarray) -> np.ndarray:
-    widest = np.ones((len(to_pivots), from_pivots.shape[1]), np.int32)
+    widest = np.ones((len(to_pivots), from_pivots.shape[1]), to_pivots.dtype)
     gaps = np.empty_like(widest)
     for of_points, of_entries in zip(to_pivots.T, from_pivots):
         np.subtract(of_points[:, None], of_entries, out=gaps)
@@ -56,25 +64,40 @@ def _lower_bounds(to_pivots: np.ndarray, from_pivots: np.ndarray) -> np.ndarray:
     return widest - 1
 
 
-def _search(points: np.ndarray, entries: np.ndarray, bounds: np.ndarray) -> Nearest:
-    order, own_lengths, entry_lengths = np.argsort(bounds, axis=1), _squared_lengths(points), _squared_lengths(entries)
-    best = Nearest(*(np.full(len(points), start) for start in (0, np.iinfo(np.int64).max, 0)))
+def _ranked(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, its entries by rising bound, and those bounds. Sorting both as one number beats an `argsort`."""
+    bits = (bounds.shape[1] - 1).bit_length()
+    kind = np.promote_types(_integers_up_to(int(bounds.max()) + 1 << bits), np.int32)
+    keys = bounds.astype(kind) << bits | np.arange(bounds.shape[1], dtype=kind)
+    keys.sort(axis=1)
+    return keys & (1 << bits) - 1, keys >> bits
+
+
+def _search(points: np.ndarray, entries: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> Nearest:
+    own_lengths, entry_lengths = _squared_lengths(points), _squared_lengths(entries)
+    unbeaten = np.full(len(points), np.iinfo(points.dtype).max, points.dtype)
+    best = Nearest(np.zeros(len(points), order.dtype), unbeaten, np.zeros(len(points), np.int64))
     open_rows = np.arange(len(points))
-    for place in range(0, len(entries), _ENTRIES_PER_STEP):
+    for start, end in pairwise(accumulate(chain(_FIRST_STEPS, repeat(_LATER_STEPS)), initial=0)):
+        if start >= len(entries):
+            break
         # An entry whose bound only equals the best distance may still win by its index.
-        next_bounds = bounds[open_rows, order[open_rows, place]].astype(np.int64)
-        open_rows = open_rows[next_bounds**2 <= best.errors[open_rows]]
+        open_rows = open_rows[bounds[open_rows, start].astype(np.int64) ** 2 <= best.errors[open_rows]]
         if not len(open_rows):
             break
-        candidates = np.ascontiguousarray(order[open_rows, place : place + _ENTRIES_PER_STEP].T)
+        candidates = np.ascontiguousarray(order[open_rows, start:end].T)
         products = np.einsum("kij,ij->ki", entries.take(candidates, axis=0), points[open_rows])
-        errors = np.vstack([own_lengths[open_rows] + entry_lengths[candidates] - 2 * products, best.errors[open_rows]])
-        rivals, least = np.vstack([candidates, best.entries[open_rows]]), errors.min(axis=0)
+        errors = own_lengths[open_rows] + entry_lengths.take(candidates) - 2 * products
+        errors, rivals = np.vstack([errors, best.errors[open_rows]]), np.vstack([candidates, best.entries[open_rows]])
+        best.errors[open_rows] = least = errors.min(axis=0)
         best.entries[open_rows] = np.where(errors == least, rivals, len(entries)).min(axis=0)
-        best.errors[open_rows] = least
         best.evaluations[open_rows] += len(candidates)
     return best
 
 
+def _integers_up_to(reach: int) -> type[np.signedinteger]:
+    return next(kind for kind in (np.int16, np.int32, np.int64) if reach <= np.iinfo(kind).max)
+
+
 def _squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
