@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shorelens.operators.joins import look_up
-from shorelens.operators.routing import DEFAULT_WATCH_LIST
+from shorelens.operators.routing import DEFAULT_WATCH_LIST, is_suspicious
 from shorelens.schemas import EVENT, TABLES
 from shorelens.sinks.chat import Chat, Transport
 from shorelens.sinks.search import SearchService, document_id
@@ -88,6 +88,31 @@ class LiveCorrectionJob(CorrectionDeliveryJob):
         untouched = self._indexing.index.read().join(self._index.with_batch_ids(), "doc_id", "left_anti")
         return super().documents().unionByName(untouched, allowMissingColumns=True)
 
+    def standing(self) -> DataFrame:
+        """Each event that has joined, with its `label` in force and what the two destinations have been told.
+
+        Unlike the log, this does not depend on whether an event came before its reviews or after them.
+        """
+        places = self.corrections.read().select("event_id", "review_id", "log_offset")
+        latest = (
+            self.log.read()
+            .join(places, ["event_id", "review_id"])
+            .groupBy("event_id")
+            .agg(
+                F.expr("max_by(new_label, log_offset) AS label"),
+                F.expr("max_by(chat_action, log_offset) FILTER (WHERE chat_action IS NOT NULL) = 'alert' AS is_raised"),
+            )
+        )
+        indexed = self.documents().selectExpr("doc_id", "predictionlabel AS indexed_label")
+        events = self._events.read().join(latest, "event_id", "left").join(indexed, "doc_id", "left")
+        return events.select(
+            "doc_id",
+            "predicted_label",
+            F.coalesce("label", "predicted_label").alias("label"),
+            F.coalesce("is_raised", is_suspicious("predicted_label", self._watch_list)).alias("is_alerted"),
+            "indexed_label",
+        )
+
     def _inputs(self, reviews: DataFrame) -> Feed:
         matched = self._predictions.stream().transform(lambda log: log.where("stage = 'matched'"))
         feeds = [
