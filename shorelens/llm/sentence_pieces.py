@@ -1,7 +1,8 @@
 """Encoding and decoding with a SentencePiece BPE model, id for id as the `sentencepiece` library does.
 
-The library only parses the model file. Texts are cut wherever no piece can span two bytes, each distinct stretch is
-split by `backtracking` once per worker, and nothing is shuffled.
+The library only parses the model file and, if that has a table for rewriting characters, applies it. Texts are cut
+wherever no piece can span two bytes, each distinct stretch is split by `backtracking` once per worker, and nothing is
+shuffled.
 """
 
 import os
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from shorelens.llm.backtracking import Backtracker
@@ -46,6 +48,12 @@ class PieceCodec:
         model, kinds = _parse(definition), model_format.ModelProto.SentencePiece
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._trims_spaces = model.normalizer_spec.remove_extra_whitespaces
+        self._rewrite = self._rewrite_back = None
+        if model.normalizer_spec.precompiled_charsmap:
+            # Unlike a bare normaliser, a processor leaves user-defined pieces as they are.
+            self._rewrite = SentencePieceProcessor(model_proto=definition).normalize
+        if model.denormalizer_spec.precompiled_charsmap:
+            self._rewrite_back = SentencePieceNormalizer(normalizer_spec=model.denormalizer_spec).normalize
         self._unknown_id = [entry.type for entry in model.pieces].index(kinds.UNKNOWN)
         self._ids: dict[str, int] = {}
         self._byte_ids: dict[int, int] = {}
@@ -82,10 +90,7 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each of some binary `texts`."""
-        content, borders = flat_bytes(self._normalized(_as_text(texts)))
-        if self._adds_space:
-            has_text = np.diff(borders) > 0
-            content, borders = np.insert(content, borders[:-1][has_text], ord(" ")), borders + borders_of(has_text)
+        content, borders = self._normalized(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = self._may_cut.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         is_cut[borders] = True
@@ -113,9 +118,21 @@ class PieceCodec:
         # A control id leaves no trace, except that the bytes on its two sides form no character together.
         rows[1:][is_silent[:-1] & self._continues[ids[1:]]] = 2 * size
         content, ends = flat_bytes(self._surfaces.take(rows))
-        return _as_text(cut_bytes(content, ends[borders]))
-
-    def _normalized(self, texts: pa.Array) -> pa.Array:
+        texts = _as_text(cut_bytes(content, ends[borders]))
+        return pa.array(self._rewrite_back(texts.to_pylist()), pa.string()) if self._rewrite_back else texts
+
+    def _normalized(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that are split into pieces, with plain spaces for space marks, and the borders of the texts."""
+        if self._rewrite:
+            rewritten = pa.array(map(self._rewrite, as_bytes(texts)), pa.large_binary())
+            return flat_bytes(pc.replace_substring(rewritten, _SPACE_MARK, " "))
+        content, borders = flat_bytes(self._respaced(_as_text(texts)))
+        if not self._adds_space:
+            return content, borders
+        has_text = np.diff(borders) > 0
+        return np.insert(content, borders[:-1][has_text], ord(" ")), borders + borders_of(has_text)
+
+    def _respaced(self, texts: pa.Array) -> pa.Array:
         if not self._trims_spaces:
             return pc.replace_substring(texts, _SPACE_MARK, " ")
         # A space mark in the text itself counts as an extra space only at the very end.
@@ -146,8 +163,8 @@ def load_piece_model(spark: SparkSession, file: str, folder: str | None = None)
     """The codec of a model `file`, which executors need not be able to read.
 
     A relative name is looked for in `folder`, by default the one that the variable TOKENIZER_DIR names. The model must
-    be of type BPE and rewrite no characters; others are refused. It may have user-defined pieces and remove extra
-    spaces. Without byte fallback, each run of characters that it lacks becomes one unknown id.
+    be of type BPE and put spaces before words; others are refused. It may have user-defined pieces, remove extra spaces
+    and rewrite characters, as by NFKC. Without byte fallback, each run of characters that it lacks is one unknown id.
     """
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_bytes()
     _parse(definition)
@@ -189,7 +206,6 @@ def _parse(definition: bytes):
     trainer, normalizer, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
     traits = {
         "is not of type BPE": trainer.model_type != trainer.BPE,
-        "rewrites characters": normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
         "does not mark spaces": not normalizer.escape_whitespaces or any(" " in one.piece for one in model.pieces),
         "puts spaces after words": trainer.treat_whitespace_as_suffix,
         "has unused pieces": any(one.type == kinds.UNUSED for one in model.pieces),

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from shorelens.llm import queries
@@ -25,6 +25,8 @@ VARIANTS = [
     "markers",
     "no bytes",
     "no leading space, trimmed, markers, no bytes",
+    "folded",
+    "folded, trimmed, markers, no bytes, rewritten back",
 ]
 
 
@@ -38,6 +40,13 @@ def codec_and_library(definition, request) -> tuple[PieceCodec, SentencePiecePro
     model, kinds = ModelProto.FromString(definition), ModelProto.SentencePiece
     model.normalizer_spec.add_dummy_prefix = "no leading space" not in request.param
     model.normalizer_spec.remove_extra_whitespaces = "trimmed" in request.param
+    if "folded" in request.param:
+        model.normalizer_spec.precompiled_charsmap = rewriting_table(rule_name="nmt_nfkc_cf")
+        model.pieces.add(piece="<TURN>", type=kinds.USER_DEFINED)
+    if "rewritten back" in request.param:
+        back = model.denormalizer_spec
+        back.precompiled_charsmap = rewriting_table(rule_name="nfkc_cf")
+        back.add_dummy_prefix = back.remove_extra_whitespaces = back.escape_whitespaces = False
     if "markers" in request.param:
         for entry in model.pieces:
             if entry.piece in ("ing", "▁the", "="):
@@ -51,6 +60,11 @@ def codec_and_library(definition, request) -> tuple[PieceCodec, SentencePiecePro
     return PieceCodec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
 
 
+def rewriting_table(rule_name: str) -> bytes:
+    rules = SentencePieceNormalizer(rule_name=rule_name).serialized_model_proto()
+    return ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+
+
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     symbols = list(text)
     while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
@@ -86,6 +100,8 @@ def test_any_bytes_encode_as_in_the_library(codec_and_library):
     texts = [b"".join(draw.choice(draw.choice([pieces, pieces, odd])) for _ in range(at % 9)) for at in range(20_000)]
     marked = [*odd, *(part.encode() for part in (*MARKERS, "<tu", "rn>", "[x]", "▁", "\t", "thing"))]
     texts += [b"".join(draw.choices(marked, k=at % 7)) for at in range(10_000)]
+    unusual = [*marked, b"<TURN>", *(character.encode() for character in "ﬁＡe\u0301¨\u3000\x01\ufffd")]
+    texts += [b"".join(draw.choices(unusual, k=at % 7)) for at in range(5000)]
     texts += [*pieces, *(b"a" + b" " * size + b"b" for size in range(100)), b" " * 3001, b"-" * 3001, b"ab" * 20_000]
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
