@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.functions.tensors import as_lists
@@ -23,6 +24,10 @@ from shorelens.llm.vectors import Grid, as_matrix, usable_vectors
 from shorelens.operators.joins import look_up
 from shorelens.session import saved
 
+_STORED_PART = (
+    "start int, end int, entries array<array<bigint>>, pivots array<array<bigint>>, scale bigint, offset bigint"
+)
+
 
 @dataclass(frozen=True)
 class Quantization:
@@ -48,19 +53,47 @@ class Codebooks:
     pivots: tuple[np.ndarray, ...]
     grid: Grid
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Codebooks":
+        """The codebooks that `to_table` stored."""
+        rows = table.orderBy("start", "end").collect()
+        if not rows or [row.start for row in rows] != [0, *(row.end for row in rows[:-1])]:
+            raise ValueError("The table must hold the parts of exactly one set of codebooks")
+        entries, pivots = (
+            tuple(np.array(row[name], np.int64).reshape(len(row[name]), row.end - row.start) for row in rows)
+            for name in ("entries", "pivots")
+        )
+        parts = tuple(slice(row.start, row.end) for row in rows)
+        return cls(parts, entries, pivots, Grid(rows[0].scale, rows[0].offset))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per part. Store it beside the codes, which mean nothing without it."""
+        rows = [
+            (part.start, part.stop, entries.tolist(), pivots.tolist(), self.grid.scale, self.grid.offset)
+            for part, entries, pivots in zip(self.parts, self.entries, self.pivots)
+        ]
+        return spark.createDataFrame(rows, _STORED_PART)
+
     def encode(self, embeddings: DataFrame, carried: Sequence[str] = ("vec_id",)) -> DataFrame:
         """The codes of further vectors, as `compress_vectors` gives them."""
         rows, _ = usable_vectors(embeddings, self.parts[-1].stop)
         return self._coded(self._measured(rows, carried))
 
     def decode(self, code: Column | str) -> Column:
-        """The vector that a code, which must not be null, stands for: the middles of its entries' grid cells."""
+        """The vector that a code stands for: the middles of its entries' grid cells.
+
+        It is null for a code that is null, has another length, or names an entry that these codebooks lack.
+        """
 
         @F.arrow_udf("array<float>")
         def rebuild(codes: pa.Array) -> pa.Array:
-            indexes = flat_bytes(codes)[0].reshape(len(codes), len(self.parts))
-            points = np.hstack([entries[chosen] for entries, chosen in zip(self.entries, indexes.T)])
-            return as_lists(np.float32((points - self.grid.offset + 0.5) / self.grid.scale))
+            whole = np.flatnonzero(pc.binary_length(codes).fill_null(0).to_numpy() == len(self.parts))
+            indexes = flat_bytes(codes.take(whole))[0].reshape(len(whole), len(self.parts))
+            is_known = (indexes < len(self.entries[0])).all(axis=1)
+            points = np.hstack([entries[chosen] for entries, chosen in zip(self.entries, indexes[is_known].T)])
+            places = np.full(len(codes), -1)
+            places[whole[is_known]] = np.arange(len(points))
+            return self.grid.vectors(points).take(pa.array(places, mask=places < 0))
 
         return rebuild(code)
 

@@ -25,6 +25,11 @@ class Grid:
             raise OverflowError(f"A vector is too long for 64-bit arithmetic on {self}; choose a smaller scale")
         return values.astype(np.int64)
 
+    def vectors(self, points: np.ndarray) -> pa.Array:
+        """The way back: for each row, the middle of its grid cell."""
+        middles = np.float32((points - self.offset + 0.5) / self.scale)
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * points.shape[1], middles.ravel())
+
 
 def usable_vectors(rows: DataFrame, dimension: int | None = None) -> tuple[DataFrame, int]:
     """The rows whose `embedding` holds `dimension` finite numbers and nothing else, and that dimension.

@@ -7,10 +7,11 @@ laid out. `spectrum` finds its components.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -22,6 +23,10 @@ from shorelens.llm.vectors import Grid, as_matrix, exact_product, usable_vectors
 # The scatter matrix is collected and sent to tasks, so its size is checked first.
 MAX_DIMENSION = 2048
 _WHOLE_NUMBER = pa.decimal128(38, 0)
+_STORED_MODEL = (
+    "scale bigint, offset bigint, n bigint, sums array<decimal(38, 0)>,"
+    " components array<array<double>>, variances array<double>, total_variance double"
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +40,23 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Whitening":
+        """The model that `to_table` stored."""
+        rows = table.take(2)
+        if len(rows) != 1:
+            raise ValueError("The table must hold exactly one model")
+        (row,) = rows
+        sums = np.array([int(total) for total in row.sums], object)
+        components = np.array(row.components).reshape(len(row.components), len(sums))
+        return cls(Grid(row.scale, row.offset), row.n, sums, components, np.array(row.variances), row.total_variance)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row that loses no digit, so that vectors which come later are whitened exactly like these."""
+        sums, spectrum = [Decimal(total) for total in self.sums], (self.components.tolist(), self.variances.tolist())
+        row = (self.grid.scale, self.grid.offset, self.n, sums, *spectrum, float(self.total_variance))
+        return spark.createDataFrame([row], _STORED_MODEL)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""

@@ -12,9 +12,10 @@ import pytest
 
 from shorelens.llm import queries, spectrum
 from shorelens.llm.pivots import choose_pivots, nearest_entries, pivot_distances
-from shorelens.llm.vector_codes import Quantization, compress_vectors
+from shorelens.llm.vector_codes import Codebooks, Quantization, compress_vectors
 from shorelens.llm.vectors import Grid, exact_product
-from shorelens.llm.whitening import fit_whitening
+from shorelens.llm.whitening import Whitening, fit_whitening
+from shorelens.session import saved
 from tests.llm.corpus import write_corpus
 from tests.support.rows import assert_same_rows, rows_of
 
@@ -102,6 +103,29 @@ def test_codebooks_encode_further_vectors_and_decode_them(spark, tmp_path):
     assert np.abs(decoded - vectors).max() < 0.501 / 1024
 
 
+def test_a_code_that_the_codebooks_cannot_have_made_decodes_to_null(spark, tmp_path):
+    embeddings = queries.read_table(spark, table_of(tmp_path, [[1.0, 2.0], [3.0, 4.0]]), "embeddings")
+    codebooks, _ = compress_vectors(embeddings, Quantization(parts=2, rounds=0, grid=Grid(scale=1, offset=9)))
+    wanted = {None: None, b"": None, b"\1\0": [3.5, 2.5], b"\0\2": None, b"\0\0\0": None, b"\0\1": [1.5, 4.5]}
+    codes = spark.createDataFrame([(code,) for code in wanted], "code binary")
+    for layout in (codes, codes.coalesce(1)):
+        assert dict(layout.select("code", codebooks.decode("code")).collect()) == wanted
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_stored_models_give_the_same_results_to_the_last_digit(spark, tmp_path, count):
+    vectors, grid = np.random.default_rng(0).normal(size=(30, 7)), Grid(scale=500, offset=10**8)
+    embeddings = queries.read_table(spark, table_of(tmp_path, vectors), "embeddings")
+    fitted = embeddings.where(f"vec_id < {count}")
+    codebooks, _ = compress_vectors(fitted, Quantization(parts=3, entries=8, rounds=1, grid=grid))
+    for model, apply in ((codebooks, Codebooks.encode), (fit_whitening(fitted, 3, grid), Whitening.whiten)):
+        table = saved(model.to_table(spark))
+        results = apply(type(model).from_table(table), embeddings).collect()
+        assert results == apply(model, embeddings).collect() and len(results) == (30 if count else 0)
+        with pytest.raises(ValueError, match="exactly one"):
+            type(model).from_table(table.union(table) if count else table.limit(0))
+
+
 def test_a_vector_too_long_for_exact_arithmetic_is_an_error():
     with pytest.raises(OverflowError, match="smaller scale"):
         Grid().points(pa.array([[1e30, 0.0]]))
