@@ -228,7 +228,9 @@ def _registry(spark: SparkSession, options: argparse.Namespace) -> Callable[[],
 def _topics(spark: SparkSession, options: argparse.Namespace) -> KafkaTopics | TableTopics | None:
     if options.kafka:
         settings = {"kafka.bootstrap.servers": options.kafka}
-        return KafkaTopics.connect(spark, options.topics, settings, _registry(spark, options))
+        return KafkaTopics.connect(spark, options.topics, settings, _registry(spark, options), options.outbox)
+    if options.outbox:
+        raise SystemExit("--outbox needs --kafka; topic tables keep their messages' ids anyway")
     if options.topic_folder:
         paths = [f"{options.topic_folder}/{name}" for name in options.topics]
         return TableTopics.open(spark, paths, _registry(spark, options), options.framed)
@@ -298,6 +300,8 @@ def _parser() -> argparse.ArgumentParser:
     topics.add_argument("--registry", help="Parquet table of Avro schemas, instead of the table writer_schemas")
     topics.add_argument("--framed", action="store_true", help="the output topic tables hold Avro values, as on Kafka")
     topics.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead of the stored tables")
+    summary = "with --kafka, one folder for all jobs: events get ids there, by which repeated messages are dropped"
+    topics.add_argument("--outbox", help=summary)
     topics.add_argument("--topic-folder", help="use topic tables in this folder instead of the stored tables")
     summary = "how much of a topic table's backlog to take at a time"
     topics.add_argument("--batch-mib", type=int, default=feed.MAX_BATCH_BYTES >> 20, help=summary)
@@ -353,7 +357,7 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("--watch-list", nargs="+", default=DEFAULT_WATCH_LIST, help="labels that raise an alert")
     live = correct.add_mutually_exclusive_group()
     live.add_argument("--system", help="correct the events of the `watch` run with this state folder, not stored ones")
-    summary = "the same for three jobs that are joined by topic tables"
+    summary = "the same for three jobs that are joined by topic tables, or by Kafka with --outbox"
     live.add_argument("--stages", nargs=3, metavar=("DETECT", "DELIVER", "INDEX"), help=summary)
     register = command("register-schema", _register_schema, "add a schema version, which running jobs pick up")
     register.add_argument("subject")

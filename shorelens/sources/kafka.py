@@ -1,60 +1,119 @@
-"""Topics in Kafka. This needs Spark's Kafka connector, `spark-sql-kafka-0-10`, on the class path."""
+"""Topics in Kafka. This needs Spark's Kafka connector, `spark-sql-kafka-0-10`, on the class path.
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+The connector writes at least once, and the broker gives every repeat a new offset. So a message can carry an id of
+its own in a header, by which readers drop the repeats. New events get theirs from an outbox table, and whatever
+derives from an event keeps it.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators import wire
-from shorelens.schemas import MESSAGE_ID
+from shorelens.operators.ordering import KeyedOrder
+from shorelens.schemas import ENCODED, MESSAGE_ID
+from shorelens.session import work_folder
 from shorelens.sources.codec import AvroCodec
 from shorelens.sources.registry import SchemaRegistry
+from shorelens.sources.topics import TableTopic
 from shorelens.storage.feed import Feed
 
-# A backlog is taken in batches of this size. That also bounds what one camera's sender gets from a detection batch.
+# A backlog is taken in batches of this size, and one task sends at most so many messages of a key.
 MAX_BATCH_MESSAGES = 1_000_000
 
+ID_HEADER = "shorelens-id"
+# Where ids are kept, the partition numbers of events start here, far above a broker's own: first for the events that
+# other programs send, then for those from the outbox. So no id equals one under which an older output message was read.
+FIRST_FOREIGN_PARTITION, FIRST_OUTBOX_PARTITION = 1 << 13, 1 << 14
+
+_ID = "struct<partition_no: int, log_offset: bigint, micros: bigint>"
+_ID_AS_JSON = "to_json(struct(partition_no, log_offset, unix_micros(appended_at) AS micros))"
+_HEADERS = f"array(struct('{ID_HEADER}' AS key, binary({_ID_AS_JSON}) AS value)) AS headers"
+_CARRIED_ID = f"from_json(string(try_element_at(filter(headers, one -> one.key = '{ID_HEADER}'), -1).value), '{_ID}')"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Writes are at least once, since a replayed batch is sent again.
 
     `options` go to the connector and must name `kafka.bootstrap.servers`.
+
+    If it `keeps_ids`, a message is read with the partition, offset and time that it had when it was appended or left
+    the `outbox`, so a repeat is a plain redelivery. Any other message, also one whose header is damaged, is named by
+    its place on the broker, with partitions counted from `first_partition`.
     """
 
     spark: SparkSession
     name: str
     options: Mapping[str, str] = field(repr=False)
     codec: AvroCodec
+    keeps_ids: bool = False
+    outbox: TableTopic | None = None
+    first_partition: int = 0
+    wave_size: int = MAX_BATCH_MESSAGES
 
     def stream(self) -> Feed:
         defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES)}
         options = {"subscribe": self.name, **defaults, **self.options}
-        messages = self.spark.readStream.load(format="kafka", **options).selectExpr(
-            "partition AS partition_no",
-            "offset AS log_offset",
-            "timestamp AS appended_at",
-            "CAST(key AS string) AS message_key",
-            "value AS message_value",
+        place = F.expr(f"struct(partition + {self.first_partition}, offset, unix_micros(timestamp))").cast(_ID)
+        if self.keeps_ids:
+            options["includeHeaders"] = "true"
+            carried = F.expr(_CARRIED_ID)
+            place = F.when(carried.partition_no.isNotNull() & carried.log_offset.isNotNull(), carried).otherwise(place)
+        messages = (
+            self.spark.readStream.load(format="kafka", **options)
+            .withColumn("place", place)
+            .selectExpr(
+                "place.partition_no",
+                "place.log_offset",
+                "timestamp_micros(place.micros) AS appended_at",
+                "CAST(key AS string) AS message_key",
+                "value AS message_value",
+            )
         )
         return Feed.of(messages).transform(self.codec.decode)
 
     def for_producer(self, name: str) -> Self:
-        """The broker gives every message a place of its own, whoever sends it."""
-        return self
+        """Only an outbox tells writers apart. The broker gives every message a place of its own, whoever sends it."""
+        return replace(self, outbox=self.outbox.for_producer(name)) if self.outbox else self
 
     def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        # The broker numbers messages as they come, so each key needs one sender. Keyless records have no order.
-        sender = F.coalesce("message_key", F.xxhash64(*order).cast("string"))
-        in_order = self.codec.encode(records).repartition(sender).sortWithinPartitions(*order)
-        in_order.selectExpr("message_key AS key", "message_value AS value").write.save(
-            format="kafka", mode="append", topic=self.name, **self.options
-        )
+        if self.outbox:
+            self.outbox.publish(records, order, batch_id)
+            self._send(self.outbox.just_written(batch_id), MESSAGE_ID, _HEADERS)
+        else:
+            self._send(self.codec.encode(records), order)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.publish(rows, MESSAGE_ID, batch_id)
+        headers = [_HEADERS] if self.keeps_ids else []
+        self._send(self.codec.encode(rows), MESSAGE_ID, *headers)
+
+    def _send(self, messages: DataFrame, order: Sequence[str], *extra: str) -> None:
+        # The broker numbers messages as they come, so each key needs one sender. Keyless records have no order.
+        sender = F.coalesce("message_key", F.xxhash64(*order).cast("string"))
+        for wave in self._waves(messages, order):
+            in_order = wave.repartition(sender).sortWithinPartitions(*order)
+            in_order.selectExpr("message_key AS key", "message_value AS value", *extra).write.save(
+                format="kafka", mode="append", topic=self.name, **self.options
+            )
+
+    def _waves(self, messages: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+        """Parts to send in turn, so that a task sorts, and its retry repeats, a bounded share of a busy key."""
+        queues = messages.dropna(subset="message_key").groupBy("message_key").count()
+        (longest_queue,) = queues.selectExpr("coalesce(max(count), 0)").first()
+        if longest_queue <= self.wave_size:
+            yield messages
+            return
+        in_key, folder = KeyedOrder(["message_key"], order), work_folder(self.spark, "waves")
+        wave = F.expr(f"if(message_key IS NULL, 0, (_place - 1) DIV {self.wave_size})")
+        numbered = in_key.numbered(in_key.slice(messages), "_place")
+        numbered.select(*messages.columns, wave.alias("wave")).write.partitionBy("wave").parquet(folder)
+        for number in range(math.ceil(longest_queue / self.wave_size)):
+            yield self.spark.read.schema(messages.schema).parquet(f"{folder}/wave={number}")
 
 
 class KafkaTopics(NamedTuple):
@@ -71,6 +130,15 @@ class KafkaTopics(NamedTuple):
         names: Sequence[str],
         options: Mapping[str, str],
         registry: Callable[[], SchemaRegistry],
+        outbox: str | None = None,
     ) -> "KafkaTopics":
+        """With an `outbox`, a folder that all writers of events share, every topic keeps its messages' ids."""
         subjects = zip(names, (wire.EVENT_SUBJECT, wire.ALERT_SUBJECT, wire.TRACKING_SUBJECT), strict=True)
-        return cls(*(KafkaTopic(spark, name, options, AvroCodec(registry, subject)) for name, subject in subjects))
+        events, *outputs = (
+            KafkaTopic(spark, name, options, AvroCodec(registry, subject), keeps_ids=bool(outbox))
+            for name, subject in subjects
+        )
+        if outbox:
+            table = TableTopic(spark, outbox, ENCODED, first_partition=FIRST_OUTBOX_PARTITION, codec=events.codec)
+            events = replace(events, outbox=table, first_partition=FIRST_FOREIGN_PARTITION)
+        return cls(events, *outputs)

@@ -119,6 +119,11 @@ class TableTopic(BatchTable):
         if batch_id > (progress := self._progress())["batch_id"]:
             self._take_turn(self._encoded(rows), progress | {"batch_id": batch_id})
 
+    def just_written(self, batch_id: int) -> DataFrame:
+        """The messages of this producer's `batch_id`, or none once it has gone on to a later one."""
+        progress = self._progress()
+        return self.read_batches([progress["place"]] if progress["batch_id"] == batch_id else [])
+
     def _find_borders(self, batch_id: int) -> list[Row]:
         """For each partition, the offsets of its shares that hold a message. Ranks decide, so gaps do not matter."""
         in_partition = KeyedOrder(["partition_no"], ["log_offset"])
@@ -151,7 +156,7 @@ class TableTopic(BatchTable):
     def _take_turn(self, rows: DataFrame, progress: dict) -> None:
         def as_next_batch(staging: Folder) -> str:
             place = self.next_batch()
-            note = self.last_note(before=place) | {self._producer: progress}
+            note = self.last_note(before=place) | {self._producer: progress | {"place": place}}
             staging.write(NOTE_FILE, json.dumps(note).encode(), replace=True)
             return f"batch_id={place}"
 

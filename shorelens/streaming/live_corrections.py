@@ -48,7 +48,7 @@ class LiveCorrectionJob(CorrectionDeliveryJob):
     overtakes what it corrects. If its photo has been reviewed by then, it gets one correction at once, to the verdict
     in force. An `event_id` is made of the message's partition and offset.
 
-    A broker gives output messages new offsets, by which their events cannot be found, so the stages must use tables.
+    Outputs are traced to their events by id, so the stages must be joined by tables, or by a broker with an outbox.
     """
 
     def __init__(

@@ -2,8 +2,12 @@ import os
 
 import pytest
 
+from shorelens.operators.wire import ALERT_DEFINITION, ALERT_SUBJECT
 from shorelens.session import build_session
+from shorelens.sources.registry import RegistryTable
 from tests.support.awkward import write_awkward_catalog
+from tests.support.broker import Broker
+from tests.support.rows import add_to_table, read_table
 
 # The tests run thousands of short jobs, which gain nothing from a large heap or from the optimising compiler.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
@@ -54,3 +58,16 @@ def awkward_dir(spark, tiny_dir, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of two catalogs: a realistic one, and one of awkward rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def registry(spark, tiny_dir, tmp_path) -> RegistryTable:
+    add_to_table(tmp_path, "writer_schemas", read_table(tiny_dir, "writer_schemas"))
+    table = RegistryTable(spark, f"{tmp_path}/writer_schemas.parquet")
+    table.register(ALERT_SUBJECT, ALERT_DEFINITION)
+    return table
+
+
+@pytest.fixture
+def broker(spark, tmp_path, monkeypatch) -> Broker:
+    return Broker(spark, tmp_path, monkeypatch)

@@ -1,18 +1,15 @@
 """Framed output topics, as tables and on a stand-in for a broker, with schemas that change while jobs run."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader
 
 from shorelens.jobs.replay import QuarantineReplay
 from shorelens.operators.detection import Detector
-from shorelens.operators.wire import ALERT_DEFINITION, ALERT_SUBJECT, TRACKING_SUBJECT
+from shorelens.operators.wire import ALERT_SUBJECT, TRACKING_SUBJECT
 from shorelens.schemas import ENCODED
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.codec import AvroCodec
 from shorelens.sources.kafka import KafkaTopic, KafkaTopics
-from shorelens.sources.registry import RegistryTable
 from shorelens.sources.topics import TableTopic
 from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.detection import TopicDetectionJob
@@ -21,47 +18,11 @@ from shorelens.streaming.statistics import DetectionMonitorJob
 from shorelens.streaming.system import arrivals_by_version
 from tests.support import expected
 from tests.support.awkward import HEADER
-from tests.support.rows import add_to_table, read_table
 
 ALERT = "'PHOTO' message_type, struct(text caption, struct('speedboat' name, X'01' contents) photo) photo_message"
 TRACKED = "text locationname, '41.2,2' latitudelongitude, '' timestamp, 'ferry' predictionlabel, 70F probability"
 
 
-@pytest.fixture
-def registry(spark, tiny_dir, tmp_path) -> RegistryTable:
-    add_to_table(tmp_path, "writer_schemas", read_table(tiny_dir, "writer_schemas"))
-    table = RegistryTable(spark, f"{tmp_path}/writer_schemas.parquet")
-    table.register(ALERT_SUBJECT, ALERT_DEFINITION)
-    return table
-
-
-@pytest.fixture
-def broker(spark, tmp_path, monkeypatch) -> None:
-    """The Kafka connector is not installed, so each topic is a Parquet folder with the connector's columns."""
-    columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    plain_save, plain_load = DataFrameWriter.save, DataStreamReader.load
-
-    def folder(topic: str) -> str:
-        (tmp_path / topic).mkdir(exist_ok=True)
-        return str(tmp_path / topic)
-
-    def save(writer, **options):
-        if options.get("format") != "kafka":
-            return plain_save(writer, **options)
-        log = folder(options["topic"])
-        offset = f"{spark.read.schema(columns).parquet(log).count()} + monotonically_increasing_id() AS offset"
-        rows = writer._df.coalesce(1).selectExpr("binary(key) key", "value", "0 partition", offset, "now() timestamp")
-        return rows.write.parquet(log, mode="append")
-
-    def load(reader, **options):
-        if options.get("format") != "kafka":
-            return plain_load(reader, **options)
-        return reader.schema(columns).parquet(folder(options["subscribe"]))
-
-    monkeypatch.setattr(DataFrameWriter, "save", save)
-    monkeypatch.setattr(DataStreamReader, "load", load)
-
-
 def message(spark, columns: str, offset: int):
     envelope = f"0 partition_no, {offset}L log_offset, now() appended_at, 'c' message_key"
     return spark.sql(f"SELECT {envelope}, {columns} FROM VALUES ('text {offset}') AS given (text)")
