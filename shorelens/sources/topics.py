@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple, Protocol, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from shorelens.operators import wire
 from shorelens.operators.joins import look_up
-from shorelens.operators.ordering import KeyedOrder
+from shorelens.operators.ordering import KeyedOrder, sum_before
 from shorelens.schemas import DETECTED_ALERT, ENCODED, ENVELOPE, MESSAGE_ID, TRACKING
 from shorelens.sources.codec import AvroCodec
 from shorelens.sources.registry import SchemaRegistry
@@ -79,7 +80,7 @@ class TableTopic(BatchTable):
         return messages.transform(self.codec.decode) if self.codec else messages
 
     def read_shares(self, batch_id: int, shares: range) -> DataFrame:
-        """A slice of a batch, whose every partition is cut by offset into `SHARES` with equally many messages."""
+        """A slice of a batch, whose every partition is cut by offset into `SHARES` of about equally many bytes."""
         stretches = []
         for partition_no, filled in self._borders(batch_id):
             first, end = (bisect_left(filled, (share,)) for share in (shares.start, shares.stop))
@@ -125,12 +126,14 @@ class TableTopic(BatchTable):
         return self.read_batches([progress["place"]] if progress["batch_id"] == batch_id else [])
 
     def _find_borders(self, batch_id: int) -> list[Row]:
-        """For each partition, the offsets of its shares that hold a message. Ranks decide, so gaps do not matter."""
-        in_partition = KeyedOrder(["partition_no"], ["log_offset"])
-        ids = in_partition.slice(self.read_batch(batch_id).select(*MESSAGE_ID).distinct())
+        """For each partition, the offsets of its shares that hold a message. Sizes decide, so gaps do not matter."""
+        in_partition, messages = KeyedOrder(["partition_no"], ["log_offset"]), self.read_batch(batch_id)
+        size = sum(_plain_bytes(F.col(field.name), field.dataType) for field in messages.schema)
+        sizes = in_partition.slice(messages.groupBy(*MESSAGE_ID).agg(F.max(size).alias("size")))
+        totals = sizes.groupBy("partition_no").agg(F.sum("size").alias("total"))
         return (
-            look_up(in_partition.numbered(ids, "place"), ids.groupBy("partition_no").count(), "partition_no")
-            .groupBy("partition_no", F.expr(f"(place - 1) * {SHARES} DIV count AS share"))
+            look_up(in_partition.accumulate(sizes, earlier=sum_before("size")), totals, "partition_no")
+            .groupBy("partition_no", F.expr(f"earlier * {SHARES} DIV total AS share"))
             .agg(F.min("log_offset").alias("lowest"), F.max("log_offset").alias("highest"))
             .groupBy("partition_no")
             .agg(F.expr("sort_array(collect_list(struct(share, lowest, highest)))"))
@@ -195,3 +198,12 @@ class TableTopics(NamedTuple):
             for path, (subject, columns) in zip(outputs, kinds, strict=True)
         )
         return cls(EventTopic(spark, events, registry), alerts, tracking)
+
+
+def _plain_bytes(value: Column, kind: DataType) -> Column:
+    """A value's size before compression. Stored progress counts shares of these sizes, so the rule must stay."""
+    if isinstance(kind, StructType):
+        return sum(_plain_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint")
+    return F.lit(8)

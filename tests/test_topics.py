@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from shorelens.schemas import MESSAGE_ID
+from shorelens.schemas import ALERT, MESSAGE_ID
 from shorelens.session import in_parallel, saved
 from shorelens.sources.topics import TableTopic
 from shorelens.storage import feed
@@ -103,6 +103,18 @@ def test_shares_are_even_despite_gaps_and_a_hot_partition_and_keep_redeliveries_
         assert Counter(row.id for row in topic.read_shares(0, shares).collect()) == wanted
 
 
+def test_shares_hold_equally_many_bytes_where_large_photos_come_in_a_row(spark, tmp_path):
+    photo = "struct('boat' name, binary(repeat('x', if(id < 40, 100000, 10))) contents)"
+    alert = "'PHOTO' message_type", f"if(id < 900, struct('' caption, {photo} photo), NULL) photo_message"
+    envelope = "0 partition_no", "id log_offset", "NULL appended_at", "NULL message_key"
+    topic, step = TableTopic(spark, f"{tmp_path}/alerts", ALERT), feed.SHARES // 4
+    topic.append(spark.range(1000).selectExpr(*envelope, *alert), 0)
+    quarters = [topic.read_shares(0, range(start, start + step)) for start in range(0, feed.SHARES, step)]
+    offsets = [sorted(row.log_offset for row in quarter.select("log_offset").collect()) for quarter in quarters]
+    assert sum(offsets, []) == list(range(1000))
+    assert [sum(offset < 40 for offset in own) for own in offsets] == [11, 10, 10, 9]
+
+
 def test_a_huge_batch_comes_in_ordered_slices_across_a_crash_and_a_new_limit(spark, topic, tmp_path):
     class NotingJob(StreamJob):
         def process(self, batch, batch_id: int) -> None:
