@@ -98,7 +98,9 @@ class FolderJob(StreamJob):
                 paged = self._paged(saved(files))
                 (n_pages,) = paged.selectExpr("max(page) + 1").first()
             backlog = backlog._replace(n_pages=n_pages, page_bytes=min(size, self._max_batch_bytes))
-            self._listings.append(paged, self._listings.next_batch(), ["page"], backlog._asdict())
+            # Otherwise every listing task would add a tiny file of its own to the page.
+            gathered = paged.hint("rebalance", "page")
+            self._listings.append(gathered, self._listings.next_batch(), ["page"], backlog._asdict())
         return backlog
 
     def _paged(self, files: DataFrame) -> DataFrame:

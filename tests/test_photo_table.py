@@ -106,3 +106,13 @@ def test_a_bucketed_table_finds_each_key_in_runs_of_any_size(spark, tmp_path, mo
     found = table.read(among=among).join(among, "key").selectExpr("int(key)", "n")
     assert dict(found.collect()) == {key: sum(key < size for size in sizes) for key in keys if key < max(sizes)}
     assert table.read().count() == 100 and len(found.inputFiles()) < len(table.read().inputFiles()) / 2
+
+
+@pytest.mark.parametrize(("max_batch_files", "n_pages"), [(12, 1), (6, 2)])
+def test_a_listing_of_many_subfolders_is_stored_as_one_file_per_page(spark, tmp_path, max_batch_files, n_pages):
+    for camera in range(12):
+        (tmp_path / f"uploads/{camera}").mkdir(parents=True)
+        (tmp_path / f"uploads/{camera}/a.jpg").write_bytes(b"x")
+    job = PhotoIngestJob(spark, f"{tmp_path}/uploads", "/shots", f"{tmp_path}/job", max_batch_files=max_batch_files)
+    assert job.run().photos.read().count() == 12
+    assert len(list((tmp_path / "job/listings").rglob("*.parquet"))) == n_pages
