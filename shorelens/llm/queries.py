@@ -10,7 +10,7 @@ from shorelens.llm.licenses import find_licenses
 from shorelens.llm.near_duplicates import near_duplicate_groups
 from shorelens.llm.packing import pack, pieces_of
 from shorelens.llm.quality import judge_quality, language_references
-from shorelens.llm.secret_scan import RULES, find_secrets, labelled_samples, train_randomness_model
+from shorelens.llm.secret_scan import RULES, WHOLE_MATCH_RULES, find_secrets, labelled_samples, train_randomness_model
 from shorelens.llm.sentence_pieces import load_piece_model, round_trip
 from shorelens.llm.token_counts import length_histogram, with_suffix_sums
 from shorelens.llm.token_store import read_token_store, write_token_store
@@ -51,7 +51,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the patterns alone find."""
     docs = read_table(spark, data_dir, "documents")
-    found = find_secrets(docs, train_randomness_model(labelled_samples(docs)))
+    found = find_secrets(docs, train_randomness_model(labelled_samples(docs)), WHOLE_MATCH_RULES)
     listed = "array_join(transform({}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')".format
     return found.selectExpr(
         "doc_id",

@@ -8,7 +8,7 @@ import math
 import string
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +33,14 @@ CODE_WORDS = """
 class Rule:
     """Leftmost matches of `pattern`, without overlap, whose `group` is the secret and has `min_length` characters.
 
-    The group must end the match.
+    The group must end the match. A span covers the group alone, or with `whole_match` what leads up to it too.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 RULES = (
@@ -47,7 +48,9 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# The same without runs that are plain numbers, such as the digits of a measurement, which a text must not lose.
+# The same with each assignment reported from its name on.
+WHOLE_MATCH_RULES = tuple(replace(rule, whole_match=True) for rule in RULES)
+# `RULES` without runs that are plain numbers, such as the digits of a measurement, which a text must not lose.
 MASKED_RULES = (*RULES[:-1], Rule("hex", r"(?<![0-9a-f])(?![0-9]++(?:e[0-9]*+)?(?![0-9a-f]))[0-9a-f]{16,}"))
 
 
@@ -125,10 +128,10 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
 def find_secrets(docs: DataFrame, model: RandomnessModel, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per row of `docs`, with its `secrets` as (`start`, `kind`, `end`) in code points.
 
-    A span covers the secret itself, without the name that it is assigned to. The model's spans are of kind
-    `random`. Kinds may overlap; spans are in order of their start, then of the rules, with the model last. A null or
-    empty text has none, and a long one is scanned whole. Null and repeated ids are carried along, other columns are
-    ignored, and an empty table gives no rows.
+    A span covers the secret itself, without the name that it is assigned to, unless its rule asks for the whole
+    match. The model's spans are of kind `random`. Kinds may overlap; spans are in order of their start, then of the
+    rules, with the model last. A null or empty text has none, and a long one is scanned whole. Null and repeated ids
+    are carried along, other columns are ignored, and an empty table gives no rows.
     """
     return _with_secrets(docs.select("doc_id", whole_text()), model, rules).select("doc_id", "secrets")
 
@@ -167,7 +170,8 @@ def _with_secrets(rows: DataFrame, model: RandomnessModel, rules: Sequence[Rule]
             value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
             counts = model.bits(value) >= model.min_bits if rule is long_runs else F.length(value) >= rule.min_length
             end = F.col("ends")[at]
-            fields = {"start": end - F.length(value), "rank": F.lit(rank), "kind": F.lit(rule.kind), "end": end}
+            start = end - F.length(match if rule.whole_match else value)
+            fields = {"start": start, "rank": F.lit(rank), "kind": F.lit(rule.kind), "end": end}
             return F.when(counts, F.struct(*(field.alias(name) for name, field in fields.items())))
 
         # Spark gives no positions of matches, but they follow from the lengths of the matches and the gaps.

@@ -30,7 +30,7 @@ PLAIN_RULES = {
 
 def plain_secrets(doc_id: int | None, text: str) -> dict:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -136,6 +136,22 @@ def test_secret_patterns_at_their_borders_and_in_crowds(spark, tmp_path):
     assert_same_rows(queries.secret_spans(spark, folder).drop("spans"), wanted)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, randomness, tmp_path):
+    # Made-up credentials.
+    base_spans = {
+        '🚤 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "my_api_key:AKIAAAAAAAAAAAAAAA": "assign:3:29,access:11:29",
+        "password=twelve.chars": "assign:0:21",
+        "password=eleven.char": "",
+    }
+    folder = write_corpus(tmp_path, documents=[{"doc_id": at, "text": text} for at, text in enumerate(base_spans)])
+    for row, wanted in zip(sorted(queries.secret_spans(spark, folder).collect()), base_spans.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == wanted
+        assert row.base_sha256 == sha256(wanted.encode()).hexdigest()
+    value_only = find_secrets(documents(spark, ["password=twelve.chars"]), randomness).first().secrets
+    assert value_only == [(9, "assign", 21)]
+
+
 def test_the_markov_models_tell_unseen_keys_from_unseen_identifiers(spark, randomness):
     # Made-up keys in three alphabets.
     draw, encodings = random.Random(0), [base64.b64encode, base64.urlsafe_b64encode, lambda key: key.hex().encode()]
