@@ -11,11 +11,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from shorelens.session import limit_python_batches
+
 # Takes a batch of float32 tensors and returns one value for each.
 TensorConsumer = Callable[[np.ndarray], pa.Array]
 
@@ -115,6 +117,7 @@ def map_tensors(
     A picture is a struct of `height`, `width` and `pixels`, as bytes or as an array. They are all of its pixels, or
     only those that this resize reads. `open_consumer` is called once per task.
     """
+    limit_python_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
     batch_size = max(1, BATCH_BYTES // (4 * math.prod(preprocessing.shape)))

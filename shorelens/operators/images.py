@@ -12,6 +12,7 @@ from shorelens.functions.once import computed_once
 from shorelens.functions.paths import is_below, resolve_path
 from shorelens.functions.tensors import Preprocessing, as_lists, map_tensors, whole_tensor
 from shorelens.operators.joins import look_up
+from shorelens.session import limit_python_batches
 
 
 def keep_existing(events: DataFrame, files: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ def with_picture(files: DataFrame, only_for: Preprocessing | None = None) -> Dat
     size then takes no more memory than that tensor.
     """
     spark = files.sparkSession
+    limit_python_batches(spark)
     picture = decode_for_resize(spark, "content", *only_for.size) if only_for else decode_jpeg(spark, "content")
     return files.withColumn("picture", picture)
 

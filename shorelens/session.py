@@ -28,6 +28,10 @@ _BRIEF_CACHE = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What a Python worker is sent at a time. It holds a few copies of that, and every core has a worker of its own.
+PYTHON_BATCH_BYTES = 4 << 20
+_PYTHON_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +77,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Send rows to Python `PYTHON_BATCH_BYTES` at a time instead of 64 MB, unless the session has a limit of its own.
+
+    The setting stays, because Spark reads it only when a result is computed. A larger row is still sent whole.
+    """
+    if spark.conf.get(_PYTHON_BATCH_SETTING, None) is None:
+        spark.conf.set(_PYTHON_BATCH_SETTING, str(PYTHON_BATCH_BYTES))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in shared scratch space, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -272,3 +272,29 @@ def test_each_worker_loads_a_model_once_over_many_tasks_and_jobs(spark, tiny_dir
         files.mapInArrow(lambda batches: batches, files.schema).count()
     loads = Counter(file.read_text() for file in tmp_path.iterdir())
     assert set(loads.values()) == {1} and len(loads) < 24
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_worker_holds_a_few_megabytes_of_pixels_however_many_its_task_has(spark, from_files):
+    class HeldBytes(Preprocessing):
+        """In place of a tensor, the share of a gigabyte that the picture's whole batch takes."""
+
+        def converter(self):
+            return lambda pictures: np.full((len(pictures), 1), pictures.get_total_buffer_size() / 2**30)
+
+    class EchoModel:
+        labels, preprocessing = ("kayak",), HeldBytes()
+
+        def load(self):
+            return lambda tensors: tensors
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(200, numPartitions=1)
+    if from_files:
+        files = rows.selectExpr(f"X'{jpeg_file(spark, np.full((200, 200, 3), 90)).hex()}' AS content")
+        scored = inference.with_scores(files, EchoModel())
+    else:
+        pictures = rows.selectExpr("struct(200 height, 200 width, binary(repeat('x', 120000)) pixels) AS picture")
+        scored = pictures.withColumn("scores", inference.picture_scores(EchoModel()))
+    held = [row.scores[0] * 2**30 for row in scored.select("scores").collect()]
+    assert len(held) == 200 and 1 << 20 < max(held) < 5 << 20
