@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shorelens.functions.avro import WriterSchema, encode_record, frame_schema_id
 from shorelens.functions.avro_reader import decode_record
 from shorelens.schemas import EVENT_FIELDS, TRACKING_FIELDS
+from shorelens.session import limit_python_batches
 
 EVENT_SUBJECT = "camera-events-value"
 TRACKING_SUBJECT = "tracking-value"
@@ -117,5 +118,6 @@ def _status(schemas: list[WriterSchema], texts: Sequence[str], required: Sequenc
 
 
 def _decode(messages: DataFrame, schemas: list[WriterSchema], wanted: dict[str, str]) -> DataFrame:
+    limit_python_batches(messages.sparkSession)
     framed = messages.withColumn("schema_id", frame_schema_id("message_value"))
     return framed.withColumn("record", decode_record("message_value", "schema_id", schemas, wanted))

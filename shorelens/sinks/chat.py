@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shorelens.schemas import MESSAGE_ID
-from shorelens.session import task_count
+from shorelens.session import limit_python_batches, task_count
 from shorelens.sinks import http
 from shorelens.sinks.pacing import Pacer
 from shorelens.storage.files import open_folder
@@ -166,6 +166,7 @@ def send_requests(requests: DataFrame, chat: Chat, transport: Transport) -> Data
     Its receipt holds the size and digest of the photo, or why the service refused it for good. Cameras are served in
     parallel, each by one sender in offset order. Sending happens whenever the result is computed, so store it at once.
     """
+    limit_python_batches(requests.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(RECEIPT))
     needed = (*MESSAGE_ID, "sender", "request_id", "caption", "photo_name", "photo", "withdraws")
     dealt_out, rates = _deal_out(requests, chat)

@@ -3,13 +3,14 @@
 import fcntl
 import json
 import time
+import tracemalloc
 from collections import Counter
 from contextlib import contextmanager
 from urllib.error import HTTPError
 
 import pytest
 
-from shorelens.sinks.chat import Chat
+from shorelens.sinks.chat import Chat, send_requests
 from shorelens.sinks.pacing import Pacer
 from shorelens.sinks.search import SearchService
 from shorelens.sources.catalog import Catalog
@@ -104,3 +105,25 @@ def test_a_call_that_is_too_large_is_halved_until_one_document_is_to_blame(spark
 def test_a_missing_right_stops_the_load_at_once(spark, tmp_path):
     with pytest.raises(Exception, match="did not take 3: .*403"):
         bulk_load(spark, tmp_path, lambda number, tries: 403 if number == 3 else 201)
+
+
+def test_a_sender_holds_a_few_megabytes_of_photos_however_many_its_camera_has(spark, tmp_path):
+    class Weighing:
+        """Notes the most memory that its sender took."""
+
+        @contextmanager
+        def connect(self, chat):
+            tracemalloc.start()
+            try:
+                yield lambda request: None
+                (tmp_path / "peak").write_text(str(tracemalloc.get_traced_memory()[1]))
+            finally:
+                tracemalloc.stop()
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    requests = spark.sql("""
+        SELECT 0 partition_no, id log_offset, 'busy' message_key, string(id) request_id, '' caption,
+            'speedboat' photo_name, binary(repeat('x', 100000)) photo, string(NULL) withdraws FROM range(400)""")
+    receipts = send_requests(requests, Chat("watch"), Weighing()).select("log_offset", "photo_bytes").collect()
+    assert receipts == [(offset, 100_000) for offset in range(400)]
+    assert int((tmp_path / "peak").read_text()) < 20 << 20

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shorelens.functions import avro_reader
 from shorelens.jobs.replay import QuarantineReplay
 from shorelens.operators.detection import Detector
 from shorelens.operators.wire import ALERT_SUBJECT, TRACKING_SUBJECT
@@ -60,6 +61,22 @@ def test_running_consumers_read_old_and_new_writers_side_by_side(spark, registry
     ]
 
 
+def test_a_backlog_of_alerts_is_decoded_a_few_megabytes_at_a_time(spark, registry, tmp_path, monkeypatch):
+    class NotingReader(avro_reader._BatchReader):
+        def __init__(self, values, *rest):
+            (tmp_path / f"{values.nbytes}.bytes").touch()
+            super().__init__(values, *rest)
+
+    monkeypatch.setattr(avro_reader, "_BatchReader", NotingReader)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    columns = ALERT.replace("X'01'", "binary(repeat('x', 100000))")
+    alerts = spark.sql(f"SELECT {columns} FROM (SELECT string(id) text FROM range(0, 200, 1, 1))")
+    codec = AvroCodec(registry, ALERT_SUBJECT)
+    decoded = codec.decode(codec.encode(alerts)).selectExpr("status", "length(photo_message.photo.contents)")
+    assert decoded.collect() == [("ok", 100_000)] * 200
+    assert max(int(file.stem) for file in tmp_path.glob("*.bytes")) < 5 << 20
+
+
 def test_values_that_cannot_be_read_are_set_aside_with_their_bytes(spark, registry, tmp_path):
     codec, raw = AvroCodec(registry, TRACKING_SUBJECT), TableTopic(spark, f"{tmp_path}/topic", ENCODED)
     sound = codec.encode(message(spark, TRACKED, 0)).first().message_value
