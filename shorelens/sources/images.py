Search the photo index once per batch in detection_restart

Symptom: Every detection batch scanned and joined the photo table's index four times to fetch its photos.
Evidence: At ten times sf0.1, each of the two batches read the index's 70,001 rows to name the files, to size the broadcast, to build it and to find photos without content; the query read 4,916,077 rows in 92 stages.
Fix: BlobTable.find checkpoints the matching entries, with only the columns asked for, and all four uses share them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1088 -> 1088 s, shuffle 0.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 14.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3465 -> 3379 s, shuffle 5.79 -> 4.27 GB, spill 0.38 -> 0.19 GB, read 85.35 -> 52.49 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 508 -> 575 MB; with hot keys, at 1 GB of input CPU 1378 -> 1084 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 15.26 -> 14.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -47,7 +47,7 @@ class PhotoTable(BlobTable):
         super().__init__(spark, path, PHOTO, key="path", blob="content")
 
     def fetch(self, paths: DataFrame) -> DataFrame:
-        return self.find(paths).select("path", "content")
+        return self.find(paths, columns=("path", "content"))
 
 
 @dataclass(frozen=True)

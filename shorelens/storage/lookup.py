@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shorelens.operators.joins import only_named
+from shorelens.session import checkpoint
 from shorelens.storage.tables import FoldedTable, UpsertTable
 
 
@@ -81,13 +82,16 @@ class BlobTable:
     def read(self) -> DataFrame:
         return self._files.read().drop("has_blob")
 
-    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows whose key is among `keys`, optionally as they stood before a batch."""
-        entries = self.index.read(before, among=keys).join(keys, self._key, "left_semi")
+    def find(self, keys: DataFrame, before: int | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key is among `keys`, optionally as they stood before a batch and with only some `columns`."""
+        columns = columns or self._columns
+        unwanted = set(self._columns) - {self._key, *columns}
+        # The entries name the files, pick the rows in them and stand for rows without a blob, so they are found once.
+        entries = checkpoint(self.index.read(before, among=keys).join(keys, self._key, "left_semi").drop(*unwanted))
         places = entries.select(self._key, "stored_in").dropna()
         files = self._files.read_parts(name for (name,) in places.select("stored_in").distinct().collect())
         with_blobs, without = only_named(_with_place(files), places), entries.where("stored_in IS NULL")
-        return with_blobs.unionByName(without, allowMissingColumns=True).select(self._columns)
+        return with_blobs.unionByName(without, allowMissingColumns=True).select(*columns)
 
 
 def _with_place(stored: DataFrame) -> DataFrame:

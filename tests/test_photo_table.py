@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import batched
 from pathlib import Path
 from urllib.parse import unquote
@@ -17,6 +18,7 @@ from shorelens.streaming.detection import DetectionJob
 from shorelens.streaming.photos import PhotoImportJob, PhotoIngestJob
 from tests.support import expected
 from tests.support.crashes import crash_before_commit
+from tests.support.passes import counted
 from tests.support.rows import add_to_table
 
 
@@ -93,6 +95,31 @@ def test_a_small_batch_reads_a_small_share_of_ten_times_the_store_and_history(sp
     assert large < 1.5 * small and large < whole / 30
 
 
+def test_a_fetch_reads_the_index_once(spark, tmp_path, monkeypatch):
+    files = [{"path": str(number), "content": b"x" if number else None} for number in range(20)]
+    add_to_table(tmp_path, "image_files", files)
+    photos = PhotoImportJob(Catalog(spark, str(tmp_path)).stream("image_files"), f"{tmp_path}/job").run().photos
+    tally, scan = spark.sparkContext.accumulator(0), photos.index._scan
+    monkeypatch.setattr(photos.index, "_scan", lambda parts: counted(scan(parts), tally))
+    assert dict(photos.fetch(named(spark, "path", 0, 1, "lost")).collect()) == {"0": None, "1": b"x"}
+    assert tally.value == len(files)
+
+
+def test_a_search_copes_with_null_repeated_and_replaced_keys(spark, tmp_path):
+    def found(*keys: str | None, **settings) -> Counter:
+        rows = table.find(spark.createDataFrame([(key,) for key in keys], "key string"), **settings)
+        return Counter(map(tuple, rows.collect()))
+
+    schema = "key string, n int, blob binary"
+    table = BlobTable(spark, str(tmp_path), schema, "key", "blob")
+    first = [("a", 1, b"1"), ("a", 1, b"1"), ("", 2, b""), ("b", None, None), (None, 3, b"3"), (None, 4, None)]
+    table.append(spark.createDataFrame(first, schema).coalesce(1), 0)
+    table.append(spark.createDataFrame([("a", 5, None), ("b", 6, b"6")], schema), 1)
+    assert found("a", "a", "", "b", None, "lost", before=1) == Counter(first[:4])
+    assert found("a", "a", "b", None) == Counter([("a", 5, None), ("b", 6, b"6")])
+    assert not found()
+
+
 @pytest.mark.parametrize("key_type", ["string", "int"])
 def test_a_bucketed_table_finds_each_key_in_runs_of_any_size(spark, tmp_path, monkeypatch, key_type):
     monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 8)
