@@ -107,7 +107,8 @@ class AlertDeliveryJob(OutputConsumer):
 
         def handle(messages: DataFrame) -> None:
             receipts = self._sender.send(messages.where("reason IS NULL").select(*MESSAGE_ID), requests, batch_id)
-            ended = messages.join(receipts, list(MESSAGE_ID), "left")
+            # Refusals are rare, so Parquet skips most files of receipts.
+            ended = messages.join(receipts.where("refusal IS NOT NULL"), list(MESSAGE_ID), "left")
             rejected = ended.select(*MESSAGE_ID, F.coalesce("reason", "refusal").alias("reason")).dropna()
             in_parallel(
                 self.spark,
@@ -120,9 +121,10 @@ class AlertDeliveryJob(OutputConsumer):
     def _write_log(self, messages: DataFrame, sent: DataFrame, batch_id: int) -> None:
         noted = self.log.last_note(before=batch_id)
         sent_before = Counter({int(partition): count for partition, count in noted.items()})
-        sent_now = Counter(dict(sent.groupBy("partition_no").count().collect()))
+        sliced = _IN_PARTITION.slice(sent)
+        sent_now = Counter(dict(sliced.groupBy("partition_no").count().collect()))
         earlier = ", ".join(f"{partition}, {count}L" for partition, count in sent_before.items())
-        numbered = _IN_PARTITION.numbered(_IN_PARTITION.slice(sent), "place")
+        numbered = _IN_PARTITION.numbered(sliced, "place")
         entries = messages.join(numbered, list(MESSAGE_ID), "left").selectExpr(
             "*",
             "if(place IS NULL, 'rejected', 'sent') AS status",

@@ -1,6 +1,7 @@
 """From the tracking topic to the search index."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shorelens.operators.messages import distinct_messages
 from shorelens.schemas import TRACKING_FIELDS
@@ -11,6 +12,11 @@ from shorelens.storage.tables import BatchTable, UpsertTable
 from shorelens.streaming.consumer import OutputConsumer
 
 QUALITY = "n_documents bigint, n_invalid_time bigint, n_invalid_position bigint"
+_QUALITY_COUNTS = (
+    "count(*) AS n_documents",
+    "count_if(event_time IS NULL) AS n_invalid_time",
+    "count_if(lat IS NULL) AS n_invalid_position",
+)
 
 
 class IndexOutputs:
@@ -44,13 +50,8 @@ class SearchIndexJob(OutputConsumer, IndexOutputs):
         self._service = service
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
-        self.index.append(typed_documents(distinct_messages(records, *TRACKING_FIELDS), self._name), batch_id)
+        counts = self._store(typed_documents(distinct_messages(records, *TRACKING_FIELDS), self._name), batch_id)
         documents = self.index.read_batch(batch_id)
-        counts = documents.selectExpr(
-            "count(*) AS n_documents",
-            "count_if(event_time IS NULL) AS n_invalid_time",
-            "count_if(lat IS NULL) AS n_invalid_position",
-        )
         rejects = documents.where("predictionlabel IS NULL").selectExpr("doc_id", "'unreadable' AS reason")
         if self._service:
             readable = documents.dropna(subset="predictionlabel")
@@ -58,3 +59,11 @@ class SearchIndexJob(OutputConsumer, IndexOutputs):
         in_parallel(
             self.spark, lambda: self.quality.append(counts, batch_id), lambda: self.rejects.append(rejects, batch_id)
         )
+
+    def _store(self, documents: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch to the index and return its `QUALITY`. Only a replay has to read the batch back for that."""
+        if self.index.has(batch_id):
+            return self.index.read_batch(batch_id).selectExpr(*_QUALITY_COUNTS)
+        counts, stored = Observation(), documents.select(*self.index.columns)
+        self.index.append(stored.observe(counts, *map(F.expr, _QUALITY_COUNTS)), batch_id)
+        return self.spark.range(1, numPartitions=1).withColumns({name: F.lit(n) for name, n in counts.get.items()})

@@ -19,9 +19,10 @@ from shorelens.sinks import http, search
 from shorelens.sinks.chat import Chat, FolderTransport, PhotoRequest, Retraction, TelegramTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.kafka import KafkaTopics
-from shorelens.streaming.delivery import AlertDeliveryJob
+from shorelens.streaming.delivery import AlertDeliveryJob, WaveSender
 from shorelens.streaming.indexing import SearchIndexJob
 from tests.support import expected
+from tests.support.passes import counted
 from tests.support.rows import add_to_table, assert_same_rows, read_table, rows_of, run_sql
 
 # A made-up chat and token.
@@ -116,6 +117,22 @@ def test_a_refused_alert_is_quarantined_and_the_later_ones_go_out(spark, tmp_pat
     assert (refused.log_offset, refused.reason, refused.photo_message.photo.contents) == (3, "refused_400", b"photo")
 
 
+def test_receipts_are_read_only_to_number_them_despite_copies_and_nulls(spark, tmp_path, monkeypatch):
+    tally, send = spark.sparkContext.accumulator(0), WaveSender.send
+    monkeypatch.setattr(WaveSender, "send", lambda *given: counted(send(*given), tally))
+    alert = {"partition_no": 0, "message_type": "PHOTO", "photo_message": {"photo": {"contents": b"photo"}}}
+    odd = [alert | {"log_offset": 3, "photo_message": None}, alert | {"log_offset": 4, "message_type": None}]
+    add_to_table(tmp_path, "alert_records", 2 * [*(alert | {"log_offset": offset} for offset in range(3)), *odd])
+    alerts = Catalog(spark, str(tmp_path)).stream("alert_records")
+    job = AlertDeliveryJob(alerts, CHAT, FolderTransport(f"{tmp_path}/chat"), f"{tmp_path}/job").run()
+    assert [row.send_no for row in sorted(job.log.read().collect())] == [1, 2, 3, None, None]
+    assert job.log.note(0) == {"0": 3}
+    reasons = job.quarantine.read().select("log_offset", "reason")
+    assert sorted(reasons.collect()) == [(3, "no_contents"), (4, "not_a_photo")]
+    # Slicing takes two passes, of which the first finds the borders.
+    assert tally.value == 2 * 3
+
+
 @pytest.mark.parametrize(("answer", "error"), [(b"chat not found", PermissionError), (b"PHOTO_INVALID", HTTPError)])
 def test_a_wrong_chat_is_not_taken_for_a_bad_photo(answer, error):
     def post(url, body, headers):

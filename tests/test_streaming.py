@@ -15,7 +15,7 @@ from shorelens.plans.sql import statements
 from shorelens.schemas import MESSAGE_ID
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
-from shorelens.storage.tables import FoldedTable
+from shorelens.storage.tables import BatchTable, FoldedTable
 from shorelens.streaming.alerts import AlertCooldownJob, AlertIncidentJob, AlertSurgeJob
 from shorelens.streaming.delivery import AlertDeliveryJob
 from shorelens.streaming.events import CameraRegistryJob, DistinctEventsJob, ImageWaitJob
@@ -184,3 +184,25 @@ def test_index_counts_documents_with_invalid_values(spark, awkward_dir, tmp_path
             "n_invalid_position": sum(document["lat"] is None for document in documents),
         }
     ]
+
+
+def test_index_quality_is_read_back_only_in_a_replay_and_is_right_for_odd_batches(spark, tmp_path, monkeypatch):
+    def append(counts, batch_id: int) -> None:
+        reads_files.append(bool(counts.inputFiles()))
+        BatchTable.append(job.quality, counts, batch_id)
+
+    sound = {"partition_no": 0, "log_offset": 0, "latitudelongitude": "1,2", "timestamp": "2024-02-01T00:00:00Z"}
+    odd = [sound | {"log_offset": 1, "timestamp": "never"}, {"partition_no": 0, "log_offset": 2}]
+    add_to_table(tmp_path, "tracking_records", [sound, sound, *odd])
+    catalog, reads_files = Catalog(spark, str(tmp_path)), []
+    job = SearchIndexJob(catalog.stream("tracking_records"), f"{tmp_path}/job")
+    monkeypatch.setattr(job.quality, "append", append)
+    records = catalog.table("tracking_records")
+    for batch_id, batch in enumerate([records, records.where("log_offset < 0"), records.limit(0)]):
+        job.process(batch, batch_id)
+    with crash_before_commit("quality"):
+        job.process(records, 3)
+    job.process(records, 3)
+    stored = job.quality.with_batch_ids().orderBy("batch_id").drop("batch_id")
+    assert stored.collect() == [(3, 2, 1), (0, 0, 0), (0, 0, 0), (3, 2, 1)]
+    assert reads_files == [False, False, False, False, True]
