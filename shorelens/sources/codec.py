@@ -37,7 +37,7 @@ class AvroCodec:
     def decode(self, messages: DataFrame) -> DataFrame:
         """Add the record's columns, its `status` and its writer's `version_no`.
 
-        Events stay as they are, because the detector drops redeliveries before it decodes them.
+        Events stay as they are, because the detector drops the copies within a batch before it decodes them.
         """
         if self.subject not in _DECODERS:
             return messages

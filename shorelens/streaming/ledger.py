@@ -4,15 +4,21 @@ A redelivery may come at any time, so no watermark can bound this memory, and `d
 per message for ever. Offsets are nearly consecutive, so 64 of them share one row here.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shorelens.operators.messages import OFFSET_SET, OFFSET_WORD, offset_set, outside_offsets
 from shorelens.session import cached, in_parallel
+from shorelens.storage.feed import Step
 from shorelens.storage.tables import FoldedTable
 
+_IN_SPAN = "partition_no = {0} AND word BETWEEN {1} AND {2}"
+# A batch mostly begins in the word in which the last one ended, but at a later bit.
+_ENDS_BEFORE_SPAN = "partition_no = {0} AND word = {1} AND shiftrightunsigned(bits, {3}) = 0"
+
 
 class OffsetLedger:
     def __init__(self, spark: SparkSession, path: str):
@@ -20,17 +26,34 @@ class OffsetLedger:
 
     def take(self, rows: DataFrame, batch_id: int, handle: Callable[[DataFrame], None]) -> None:
         """Hand the `unseen` messages to `handle`, and record them. They are shuffled, so leave photos out."""
-        with cached(self.unseen(rows, batch_id)) as messages:
+        with self.unseen(rows, batch_id) as messages:
             in_parallel(rows.sparkSession, lambda: handle(messages), lambda: self.record(messages, batch_id))
 
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each message that no earlier batch recorded."""
-        if self._table.last_batch(before=batch_id) is None:
-            return rows.distinct()
-        # A live batch holds a short stretch of each partition, and Parquet skips the rest of the ledger.
-        spans = rows.groupBy("partition_no").agg(F.expr(f"min({OFFSET_WORD})"), F.expr(f"max({OFFSET_WORD})"))
-        near = " OR ".join("partition_no = {} AND word BETWEEN {} AND {}".format(*span) for span in spans.collect())
-        return outside_offsets(rows.distinct(), self._table.read(before=batch_id).where(near or "false"))
+    @contextmanager
+    def unseen(self, rows: DataFrame, batch_id: int, decode: Step | None = None) -> Iterator[DataFrame]:
+        """One copy of each message that no earlier batch recorded, kept at hand until the block ends.
+
+        `rows` are read once. `decode` may change each message's columns, other than its partition and offset.
+        """
+        with cached(decode(rows.distinct()) if decode else rows.distinct()) as messages:
+            if self._table.last_batch(before=batch_id) is None:
+                yield messages
+            elif (recorded := self._recorded_near(messages, batch_id)).isEmpty():
+                # Spark plans no join with a set that it knows to be empty, so there is nothing more to cache.
+                yield outside_offsets(messages, recorded.limit(0))
+            else:
+                with cached(outside_offsets(messages, recorded)) as new:
+                    messages.unpersist()
+                    yield new
 
     def record(self, messages: DataFrame, batch_id: int) -> None:
         self._table.add(offset_set(messages), batch_id)
+
+    def _recorded_near(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The words of earlier batches that may hold one of `messages`; none if each partition has only moved on."""
+        ends = (f"min({OFFSET_WORD})", f"max({OFFSET_WORD})", "min(log_offset) & 63")
+        spans = messages.groupBy("partition_no").agg(*map(F.expr, ends)).collect()
+        # A live batch holds a short stretch of each partition, and Parquet skips the rest of the ledger.
+        near = " OR ".join(_IN_SPAN.format(*span) for span in spans)
+        passed = " OR ".join(_ENDS_BEFORE_SPAN.format(*span) for span in spans)
+        return self._table.read(before=batch_id).where(f"({near}) AND NOT ({passed})" if spans else "false")
