@@ -20,9 +20,20 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
     return rows.join(table.withColumn(keys[0], computed_once(F.col(keys[0]))), list(keys), how)
 
 
-def only_named(rows: DataFrame, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The wide `rows` that equal a row of `names` in its text columns. They are shuffled only if the names are many."""
-    (size,) = names.select(F.sum(sum(F.octet_length(name) + 32 for name in names.columns))).first()
+def broadcast_size(names: DataFrame) -> Column:
+    """An aggregate of about how many bytes the rows of `names`, whose columns are all text, take in a broadcast."""
+    return F.sum(sum(F.octet_length(name) + 32 for name in names.columns))
+
+
+def only_named(
+    rows: DataFrame, names: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, size: int | None = None
+) -> DataFrame:
+    """The wide `rows` that equal a row of `names` in its text columns. They are shuffled only if the names are many.
+
+    Passing the `broadcast_size` of the names as `size` spares a pass over them.
+    """
+    if size is None:
+        (size,) = names.select(broadcast_size(names)).first()
     if (size or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(names), names.columns, "left_semi")
     return possibly_among(rows, names.columns[0], names.select(names[0])).join(names, names.columns, "left_semi")

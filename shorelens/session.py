@@ -108,7 +108,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions inside the block. Lineage is kept, so lost partitions are rebuilt."""
     try:
         with overridden(rows.sparkSession, _BRIEF_CACHE):
-            rows.persist().count()
+            # This fills the cache like a count, but without the shuffle and the stage that add a count up.
+            rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -4,11 +4,11 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shorelens.operators.joins import only_named
+from shorelens.operators.joins import broadcast_size, only_named
 from shorelens.session import checkpoint
 from shorelens.storage.tables import FoldedTable, UpsertTable
 
@@ -26,9 +26,16 @@ class BucketedTable(FoldedTable):
         super().__init__(spark, path, schema, measures)
         # A run never changes, so it is listed once.
         self._layout = lru_cache(self._read_layout)
+        self._counted: dict[DataFrame, int | None] = {}
+
+    def add(self, changes: DataFrame, batch_id: int, note: dict | None = None, n_rows: int | None = None) -> None:
+        """Fold in `changes`. Given their `n_rows`, a run is counted only if it also takes in earlier ones."""
+        self._counted = {changes: n_rows}
+        super().add(changes, batch_id, note)
 
     def _write(self, rows: DataFrame, uri: str, split_by: Sequence[str] = ()) -> dict:
-        n_buckets = 2 ** math.ceil(math.log2(max(rows.count() / self.ROWS_PER_BUCKET, 1)))
+        n_rows = self._counted.get(rows) or rows.count()
+        n_buckets = 2 ** math.ceil(math.log2(max(n_rows / self.ROWS_PER_BUCKET, 1)))
         bucketed = rows.selectExpr(*self._as_declared).withColumn("bucket", self._bucket(n_buckets))
         # Unlike a repartition, this splits the bucket of a hot key.
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(uri)
@@ -76,8 +83,8 @@ class BlobTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         sizes = [size or 0 for (size,) in rows.select(F.length(self._blob)).take(200)]
         self._files.rows_per_file = math.ceil(self.FILE_BYTES * len(sizes) / (sum(sizes) + 100 * len(sizes) + 1))
-        self._files.append(rows.withColumn("has_blob", F.isnotnull(self._blob)), batch_id)
-        self.index.add(_with_place(self._files.read_batch(batch_id)), batch_id)
+        n_rows = self._store(rows.withColumn("has_blob", F.isnotnull(self._blob)), batch_id)
+        self.index.add(_with_place(self._files.read_batch(batch_id)), batch_id, n_rows=n_rows)
 
     def read(self) -> DataFrame:
         return self._files.read().drop("has_blob")
@@ -89,9 +96,17 @@ class BlobTable:
         # The entries name the files, pick the rows in them and stand for rows without a blob, so they are found once.
         entries = checkpoint(self.index.read(before, among=keys).join(keys, self._key, "left_semi").drop(*unwanted))
         places = entries.select(self._key, "stored_in").dropna()
-        files = self._files.read_parts(name for (name,) in places.select("stored_in").distinct().collect())
-        with_blobs, without = only_named(_with_place(files), places), entries.where("stored_in IS NULL")
-        return with_blobs.unionByName(without, allowMissingColumns=True).select(*columns)
+        by_file = dict(places.groupBy("stored_in").agg(broadcast_size(places)).collect())
+        with_blobs = only_named(_with_place(self._files.read_parts(by_file)), places, size=sum(by_file.values()))
+        return with_blobs.unionByName(entries.where("stored_in IS NULL"), allowMissingColumns=True).select(*columns)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> int | None:
+        """Write a batch's files and count its rows on the way. None if an earlier attempt has written them."""
+        if self._files.has(batch_id):
+            return None
+        written = Observation()
+        self._files.append(rows.observe(written, F.count("*").alias("n_rows")), batch_id)
+        return written.get.get("n_rows")
 
 
 def _with_place(stored: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
 """Counting how often Spark computes the rows of a DataFrame."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +16,15 @@ def counted(rows: DataFrame, tally: Accumulator) -> DataFrame:
         return True
 
     return rows.where(F.udf(note, "boolean")())
+
+
+def n_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that `action` starts. With adaptive execution, each shuffle is one."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

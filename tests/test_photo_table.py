@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameReader
 
 from shorelens.operators.detection import Detector
+from shorelens.operators.joins import only_named
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import PhotoTable
 from shorelens.storage.lookup import BlobTable, BucketedTable
@@ -18,7 +19,7 @@ from shorelens.streaming.detection import DetectionJob
 from shorelens.streaming.photos import PhotoImportJob, PhotoIngestJob
 from tests.support import expected
 from tests.support.crashes import crash_before_commit
-from tests.support.passes import counted
+from tests.support.passes import counted, n_jobs
 from tests.support.rows import add_to_table
 
 
@@ -105,6 +106,38 @@ def test_a_fetch_reads_the_index_once(spark, tmp_path, monkeypatch):
     assert tally.value == len(files)
 
 
+def test_a_fetch_sizes_its_broadcast_while_it_names_the_files(spark, tmp_path, monkeypatch):
+    def watched(rows: DataFrame, names: DataFrame, **settings) -> DataFrame:
+        calls.append((settings, n_jobs(spark, lambda: only_named(rows, names, **settings))))
+        return only_named(rows, names, **settings)
+
+    calls, table = [], BlobTable(spark, str(tmp_path), "key string, blob binary", "key", "blob")
+    table.append(spark.range(8).selectExpr("string(id) AS key", "X'01' AS blob"), 0)
+    monkeypatch.setattr("shorelens.storage.lookup.only_named", watched)
+    assert table.find(named(spark, "key", *range(8))).count() == 8
+    size = sum(len(key) + len(file) + 64 for key, file in table.index.read().collect())
+    assert calls == [({"size": size}, 0)]
+
+
+def test_stored_files_are_read_back_once_and_every_run_is_bucketed_by_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BucketedTable, "ROWS_PER_BUCKET", 2)
+    monkeypatch.setattr(BucketedTable, "RUNS_PER_FOLD", 4)
+    schema = "key string, blob binary"
+    table = BlobTable(spark, str(tmp_path), schema, "key", "blob")
+    tally, read = spark.sparkContext.accumulator(0), table._files.read_batch
+    monkeypatch.setattr(table._files, "read_batch", lambda batch_id: counted(read(batch_id), tally))
+    table.append(spark.createDataFrame([("a", b"1"), ("a", b"1"), ("", b""), ("b", None), (None, b"3")], schema), 0)
+    assert tally.value == 5
+
+    table.append(spark.createDataFrame([], schema), 1)
+    interrupted = spark.createDataFrame([(key, b"4") for key in "cde"], schema)
+    with crash_before_commit("index"):
+        table.append(interrupted, 2)
+    table.append(interrupted, 2)
+    table.append(spark.createDataFrame([("a", b"5")], schema), 3)
+    assert [table.index.note(run)["n_buckets"] for run in range(4)] == [4, 1, 2, 4]
+
+
 def test_a_search_copes_with_null_repeated_and_replaced_keys(spark, tmp_path):
     def found(*keys: str | None, **settings) -> Counter:
         rows = table.find(spark.createDataFrame([(key,) for key in keys], "key string"), **settings)
