Join and cache only stored event columns in detection_restart

Symptom: The second pass over each batch shuffled and cached event columns that no output keeps, such as received_at.
Fix: DetectionJob drops those columns before it detects. Framed and broker topics still get all columns, since their extra fields may use any.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1088 -> 1088 s, shuffle 0.70 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 14.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3465 -> 3379 s, shuffle 5.79 -> 4.27 GB, spill 0.38 -> 0.19 GB, read 85.35 -> 52.49 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 508 -> 575 MB; with hot keys, at 1 GB of input CPU 1378 -> 1084 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 15.26 -> 14.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -72,7 +72,7 @@ class DetectionJob(StreamJob, DetectionOutputs):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         named = batch.select("source_file").distinct()
         known = self._verdicts.find(named, before=batch_id) if self._verdicts and batch_id else None
-        with self._detector.detect(batch, known) as found:
+        with self._detector.detect(self._needed(batch), known) as found:
             writes = [
                 (self.alerts, found.alerts()),
                 (self.tracking, found.tracking()),
@@ -83,6 +83,15 @@ class DetectionJob(StreamJob, DetectionOutputs):
             ]
             in_parallel(self.spark, *(partial(table.append, rows, batch_id) for table, rows in writes if table))
 
+    def _needed(self, events: DataFrame) -> DataFrame:
+        """`events` without the columns that no output stores. Spark cannot prune them through the detector's cache."""
+        outputs = (self.alerts, self.tracking, self.dropped)
+        # A codec's extra fields, or a topic that is no table, may use any column.
+        if self.is_framed or not all(isinstance(output, BatchTable) for output in outputs):
+            return events
+        stored = {name.lower() for output in outputs for name in output.columns}
+        return events.drop(*(name for name in events.columns if name.lower() not in stored))
+
 
 class TopicDetectionJob(DetectionJob):
     """Detects on a topic of framed Avro values, taking each message once.

@@ -11,11 +11,12 @@ from shorelens.functions.tensors import Preprocessing
 from shorelens.jobs.backfill import Backfill
 from shorelens.operators.detection import Detector, UndecodableImage
 from shorelens.plans import detection
-from shorelens.schemas import MESSAGE_ID
+from shorelens.schemas import EVENT, EVENT_FIELDS, MESSAGE_ID, TRACKING
 from shorelens.sinks.chat import Chat, FolderTransport
 from shorelens.sources.catalog import Catalog
 from shorelens.sources.images import ImageFolder
 from shorelens.sources.spool import SpoolFolders
+from shorelens.storage.tables import BatchTable
 from shorelens.streaming.detection import DetectionJob, DetectionOutputs, TopicDetectionJob
 from shorelens.streaming.statistics import DetectionMonitorJob
 from shorelens.streaming.system import CoastWatch, file_receipts
@@ -62,6 +63,30 @@ def test_a_strict_backfill_fails_before_it_writes(spark, catalog, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_only_stored_columns_are_joined_and_cached(spark, tiny_dir, tmp_path):
+    class WatchedDetector(Detector):
+        def detect(self, events, known=None):
+            given.append(events.columns)
+            return super().detect(events, known)
+
+    # Made-up events: one that comes twice, one of nulls, and one without a photo.
+    path = next(path for path in expected.photos(tiny_dir) if expected.verdict(tiny_dir, path).outcome == "tracked")
+    events = [(1, "gull", "unused", "cam", "Pier", "1", "2", "noon", path)] * 2
+    events += [(None,) * 9, (2, None, None, "", "", "", "", "", "")]
+    schema = f"Event_Id long, remark string, spare string, {EVENT}"
+    spark.createDataFrame(events, schema).write.parquet(f"{tmp_path}/events")
+
+    given, catalog = [], Catalog(spark, tiny_dir)
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/events")
+    detector = WatchedDetector(catalog.images(), catalog.model())
+    job = DetectionJob(stream, detector, f"{tmp_path}/job", carried="event_id long")
+    job.tracking = BatchTable(spark, f"{tmp_path}/tracking", f"event_id long, remark string, {TRACKING}")
+    job.run()
+    assert given == [["Event_Id", "remark", *EVENT_FIELDS]]
+    assert job.tracking.read().select("event_id", "remark", "locationname").collect() == [(1, "gull", "Pier")] * 2
+    assert Counter(job.dropped.read().select("event_id", "source_file").collect()) == Counter([(None, None), (2, "")])
+
+
 def test_each_named_photo_is_scored_once(spark, catalog, awkward_dir, tmp_path):
     def score(tensors: np.ndarray) -> np.ndarray:
         (tmp_path / f"{uuid.uuid4().hex}.scored").write_text(str(len(tensors)))
